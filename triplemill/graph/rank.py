@@ -1,6 +1,6 @@
 """Score the importance of entities with PageRank."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.scale.joins import SkewedSide, balanced_join
@@ -20,18 +20,16 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ends = links.select("subject", "object").toDF("id", "target")
     edges = pin(ends.where(F.col("id") != F.col("target")).distinct()).frame
     nodes = _degrees(edges)
-    adjacency = _adjacency(edges, nodes)
-    senders, size = SkewedSide(adjacency, "id"), max(nodes.rows, 1)
+    senders, size = SkewedSide(_adjacency(edges, nodes), "id"), max(nodes.rows, 1)
 
-    scored, score = adjacency, F.lit(1 / size)
+    scores = nodes.view(nodes.frame.select("id", F.lit(1 / size).alias("score")))
     for _ in range(iterations):
-        inflow = _spread(scored, score)
+        inflow = _spread(senders.join(scores))
         # What did not flow along an edge is the total score of the dead ends.
         stranded = 1 - (inflow.metrics["total"] or 0)
-        score = F.zeroifnull("inflow") * damping + (1 - damping + damping * stranded) / size
-        scored = senders.join(inflow, "left")
-    ranked = balanced_join(nodes.frame, inflow, "id", "left")
-    return ranked.select("id", score.alias("score"), "in_degree", "out_degree")
+        score = F.col("inflow") * damping + (1 - damping + damping * stranded) / size
+        scores = inflow.view(inflow.frame.select("id", score.alias("score")))
+    return balanced_join(nodes.frame, scores, "id").select("id", "score", "in_degree", "out_degree")
 
 
 def _degrees(edges: DataFrame) -> Pinned:
@@ -41,11 +39,14 @@ def _degrees(edges: DataFrame) -> Pinned:
 
 
 def _adjacency(edges: DataFrame, nodes: Pinned) -> DataFrame:
+    """Lists of targets, each led by the sender itself, so that a node without incoming edges keeps a row."""
     part = F.pmod(F.xxhash64("target"), F.ceil(F.col("out_degree") / _TARGETS_PER_ROW))
     lists = balanced_join(edges, nodes, "id").groupBy("id", "out_degree", part.alias("part"))
-    return pin(lists.agg(F.collect_list("target").alias("targets")).drop("part")).frame
+    receivers = F.concat(F.array("id"), F.collect_list("target"))
+    return pin(lists.agg(receivers.alias("receivers")).drop("part")).frame
 
 
-def _spread(scored: DataFrame, score: Column) -> Pinned:
-    shares = scored.select(F.explode("targets").alias("id"), (score / F.col("out_degree")).alias("share"))
-    return pin(shares.groupBy("id").agg(F.sum("share").alias("inflow")), total=F.sum("inflow"))
+def _spread(scored: DataFrame) -> Pinned:
+    shares = scored.selectExpr("posexplode(receivers) AS (position, id)", "score / out_degree AS share")
+    inflow = shares.groupBy("id").agg(F.expr("sum(if(position = 0, 0, share)) AS inflow"))
+    return pin(inflow, total=F.sum("inflow"))

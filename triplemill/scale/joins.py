@@ -80,13 +80,16 @@ def balanced_join(
 def tiled_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) -> DataFrame:
     """Inner join of two tables of distinct rows, either or both of which may have many rows per key.
 
-    The matches of a hot key form a rectangle, which is cut into tiles of one task each.
+    The matches of a hot key form a rectangle, which is cut into tiles of one task each. Such a join can be
+    small going in and large coming out, so its partitions are fixed in number and never coalesced.
     """
     on, left, right = _names(on), as_pinned(left), as_pinned(right)
+    partitions = int(left.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if right.fits_broadcast:
+        strips = left.frame.repartition(partitions, *left.frame.columns)
+        return strips.join(F.broadcast(right.frame), on)
     hot = _hot_rectangles(left.frame, right.frame, on)
     if hot is None:
-        if right.fits_broadcast:
-            return left.frame.join(F.broadcast(right.frame), on)
         return _shuffle_join(left.frame, right.frame, on, "inner")
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -96,9 +99,7 @@ def tiled_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) ->
             .withColumn(other, _each_way(other))
         )
 
-    # Tiles are small before the join and large after it, so their partitions must not be coalesced.
     keys = [*on, "_left", "_right"]
-    partitions = int(left.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left_tiles = tiles(left.frame, "_left", "_right").repartition(partitions, *keys)
     return _shuffle_join(left_tiles, tiles(right.frame, "_right", "_left"), keys, "inner").drop(*keys[-2:])
 

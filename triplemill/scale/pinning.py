@@ -87,12 +87,12 @@ def as_pinned(table: DataFrame | Pinned) -> Pinned:
 
 def _observe(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    payloads = (_payload(F.col(field.name), field.dataType) for field in frame.schema)
-    row_size = sum((size for size in payloads if size is not None), F.lit(0).cast("long"))
+    payloads = filter(None, (_payload(f"`{field.name}`", field.dataType) for field in frame.schema))
+    row_size = " + ".join(["0L", *(f"coalesce({payload}, 0)" for payload in payloads)])
     observed = frame.observe(
         observation,
         F.count("*").alias("_rows"),
-        F.sum(row_size).alias("_payload"),
+        F.expr(f"sum({row_size})").alias("_payload"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
     return observed, observation
@@ -105,14 +105,15 @@ def _pinned(frame: DataFrame, observation: Observation, folder: ScratchFolder |
     return Pinned(frame, rows, size, metrics, folder)
 
 
-def _payload(value: Column, data_type: DataType) -> Column | None:
-    """The bytes that a value takes beyond its slot in the row; None for types of fixed width."""
-    if isinstance(data_type, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StringType):
-        return F.octet_length(F.concat_ws(" " * _FIELD_OVERHEAD, value))
-    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
-        return F.zeroifnull(F.array_size(value)) * _FIELD_OVERHEAD
-    if isinstance(data_type, ArrayType | MapType | StructType):
-        return _payload(value.cast("string"), StringType())
+def _payload(column: str, data_type: DataType) -> str | None:
+    """SQL for the bytes that a value takes beyond its slot in the row; None for types of fixed width."""
+    match data_type:
+        case StringType() | BinaryType():
+            return f"octet_length({column})"
+        case ArrayType(elementType=StringType()):
+            return f"octet_length(concat_ws(space({_FIELD_OVERHEAD}), {column}))"
+        case ArrayType(elementType=NumericType()):
+            return f"array_size({column}) * {_FIELD_OVERHEAD}"
+        case ArrayType() | MapType() | StructType():
+            return f"octet_length(cast({column} AS string))"
     return None

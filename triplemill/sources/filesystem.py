@@ -1,6 +1,8 @@
 """File operations through the session's Hadoop settings, so any path that Spark can read works here too."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -14,6 +16,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def input_file_names(frame: DataFrame) -> list[str]:
+    """The names of the files behind a frame, including those of zero bytes, which scans skip."""
+    return [unquote(uri.rpartition("/")[2]) for uri in frame.inputFiles()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if the path exists."""
     filesystem, location = locate(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triplemill.functions.text import trim_space
 from triplemill.rules import RuleBook
+from triplemill.sources import filesystem
 from triplemill.sources.versions import resolve
 
 # Rules become part of a job's filters. More than this is a data file given by mistake.
@@ -22,6 +23,13 @@ def read_rules(spark: SparkSession, path: str) -> DataFrame:
     return parse_rules(lines).groupBy("list_name", "rule").agg(F.count("*").alias("copies"))
 
 
+def read_rule_book(spark: SparkSession, path: str) -> RuleBook:
+    """Read rule files as settings for jobs. A file without rules gives an empty list of its name."""
+    rules = read_rules(spark, path)
+    empty = RuleBook({name.removesuffix(".txt"): () for name in filesystem.input_file_names(rules)})
+    return empty.overridden_by(to_rule_book(rules))
+
+
 def parse_rules(rule_lines: DataFrame) -> DataFrame:
     """Turn ``(list_name, line)`` into ``(list_name, rule)``, dropping the lines that hold no rule."""
     rule = F.regexp_replace(trim_space(F.col("line")), r"^<|>\z", "")
