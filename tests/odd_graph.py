@@ -114,7 +114,7 @@ class _Draw(random.Random):
         subject, entity = ns(self.skewed(ENTITIES)), ns(self.skewed([*ENTITIES[1:], "m.gone", "m.lost"]))
         typed, text, date = ns(self.choice(TYPES)), self.literal(TEXTS), self.literal(DATES)
         linking = (ids.BIRTH_PLACE, ids.PARENTS, ids.CHILDREN, ids.CONTAINED_BY, "film.actor.film", "film.actors.rival")
-        noting = ("people.person.quotations", "location.location.motto", "People.person.note", "nodots", "a.b.c.d", "..")
+        noting = ("people.person.quotations", "location.location.motto", "People.person.x", "nodots", "a.b.c.d", "..")
         terms = list(
             self.choice(
                 [
@@ -162,7 +162,7 @@ class _Draw(random.Random):
 
     def person_fact(self) -> tuple:
         marriage, film = f"m.w{self.skewed(range(30))}", f"m.f{self.skewed(range(45))}"
-        relatives = (f"m.p{self.randrange(160):x}" for _ in range(2))
+        spouse, relatives = self.person(), (f"m.p{self.randrange(160):x}" for _ in range(2))
         return self.choice(
             [
                 (self.person(), self.choice(ids.FILM_CREDITS), film),
@@ -171,7 +171,7 @@ class _Draw(random.Random):
                 (self.person(), self.choice([ids.NATIONALITY, ids.PROFESSION, ids.GENDER]), self.skewed("abcdefgh")),
                 ("m.0e01", "people.person.quotations", "long\n" * 12 + str(self.random())),
                 (next(relatives), self.choice([ids.PARENTS, ids.CHILDREN]), next(relatives)),
-                self.choice([(self.person(), ids.PERSON_MARRIAGE, marriage), (marriage, ids.MARRIAGE_SPOUSE, self.person())]),
+                self.choice([(spouse, ids.PERSON_MARRIAGE, marriage), (marriage, ids.MARRIAGE_SPOUSE, spouse)]),
                 (marriage, self.choice([ids.MARRIAGE_FROM, ids.MARRIAGE_TO]), self.choice(DATES)),
             ]
         )

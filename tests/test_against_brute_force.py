@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.support import bag, rows, settings
+from tests.support import LINKS, bag, rows, settings
 from triplemill.graph.ancestry import transitive_closure
 from triplemill.graph.components import connected_components
 from triplemill.graph.encoding import encode_graph
@@ -65,7 +65,8 @@ def test_communities_do_not_depend_on_which_casts_count_as_large(spark, films_of
 
 def test_components_of_long_chains_and_a_hub_across_many_tasks(spark):
     draw = random.Random(4)
-    chains = [[f"a{n:04d}" for n in range(400)], [f"b{n}" for n in draw.sample(range(400), 400)], ["\U0001f600", "\uff21"]]
+    ascending, shuffled = [f"a{n:04d}" for n in range(400)], [f"b{n}" for n in draw.sample(range(400), 400)]
+    chains = [ascending, shuffled, ["\U0001f600", "\uff21"]]
     star = ["hub", *(f"h{n}" for n in range(400))]
     edges = [*(edge for chain in chains for edge in pairwise(chain)), *(("hub", leaf) for leaf in star), ("", "")]
     draw.shuffle(edges)
@@ -84,14 +85,14 @@ def test_closure_finds_the_fewest_steps_around_a_long_loop(spark):
 def test_long_chains_of_replacements_resolve_and_loops_do_not(spark):
     steps = [(f"c{n}", f"c{n + 1}") for n in range(70)] + [(f"t{n}", f"t{n + 1}") for n in range(9)] + [("t9", "t6")]
     links = [(pos, old, REPLACED_BY, new) for pos, (old, new) in enumerate([*steps, ("self", "self"), ("c0", "later")])]
-    found = resolve_replaced_ids(literal_table(spark, links, "pos long, subject string, predicate string, object string"))
+    found = resolve_replaced_ids(literal_table(spark, links, f"pos long, {LINKS}"))
     looping = [(f"t{n}", None, None) for n in range(10)] + [("self", None, None)]
     assert bag(found) == Counter([(f"c{n}", "c70", 70 - n) for n in range(70)] + looping)
 
 
 def test_saved_dictionaries_decode_the_saved_edges(spark, tmp_path):
     links = [("b", "q", "a"), ("b", "q", "a"), ("\U0001f600", "p", "\uff21"), ("a", "a", "a"), ("", "", "b")]
-    table = literal_table(spark, links, "subject string, predicate string, object string")
+    table = literal_table(spark, links, LINKS)
     graph = export_graph(encode_graph(table), str(tmp_path))
     entity, predicate = ({number: id_ for id_, number in rows(part)} for part in (graph.entities, graph.predicates))
     assert entity == dict(enumerate(["", "a", "b", "\uff21", "\U0001f600"]))
@@ -125,12 +126,13 @@ def test_nearest_places_from_millimetres_to_continents(spark):
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_similar_names_misses_no_pair_at_any_length(spark, threshold):
-    draw, names = random.Random(6), [None, "", "ab", "abc", "aaa", "AAAA", "abab", "baba", "a\nb\U0001f600c", "A\nB\U0001f600C!"]
+    draw = random.Random(6)
+    names = [None, "", "ab", "abc", "aaa", "AAAA", "abab", "baba", "a\nb\U0001f600c", "A\nB\U0001f600C!"]
     for length in (5, 6, 7, 11, 20, 33, 36, 39, 44, 70, 150, 160, 400):
         text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzé ", k=length))
         for _ in range(12):
-            cut = draw.randrange(length)
-            names += [text[: length - draw.randrange(1 + length // 4)], f"{text[:cut]}x{text[cut + 1 :]}", f"{text} county"]
+            cut, lost = draw.randrange(length), draw.randrange(1 + length // 4)
+            names += [text[: length - lost], f"{text[:cut]}x{text[cut + 1 :]}", f"{text} county"]
     lowered = sorted({name.lower() for name in names if name and len(name) >= 3})
     grams = {name: {name[at : at + 3] for at in range(len(name) - 2)} for name in lowered}
     scored = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(lowered, 2))

@@ -66,7 +66,8 @@ PEOPLE = Counter(
         *[("m.a", "people.person.place_of_birth", "m.b", "Zoë Lane", "Port Town")] * 2,
         ("m.a", BORN, "1986-03-15", "Zoë Lane", None),
         ("m.a", "people.person.height_meters", "1.8", "Zoë Lane", None),
-        *(("m.a", QUOTE, text, "Zoë Lane", None) for text in ('say "hi",\nbye', None, "m.b", r"a\nbb", "\U0001f600" * 2)),
+        *(("m.a", QUOTE, text, "Zoë Lane", None) for text in ('say "hi",\nbye', None, "m.b", r"a\nbb")),
+        ("m.a", QUOTE, "\U0001f600" * 2, "Zoë Lane", None),
     ]
 )
 LOCATIONS = Counter(

@@ -95,7 +95,8 @@ def test_domain_cardinalities_are_close(spark, data_root, odd_dir):
         """
     )
     for folder in (str(data_root / "sf0.1"), odd_dir):
-        assert_estimates_are_close(rows(profiles.approx_domain_cardinalities(spark, folder)), run_sql(folder, sql)[1], 2)
+        _, exact = run_sql(folder, sql)
+        assert_estimates_are_close(rows(profiles.approx_domain_cardinalities(spark, folder)), exact, 2)
 
 
 def test_table_shape_is_close_or_exact(spark, data_root, odd_dir):

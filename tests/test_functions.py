@@ -96,7 +96,8 @@ def test_dates_of_mixed_precision(spark):
     valid = {"1986": (1986, None, None), "-0480-09": (-480, 9, None), "0001-02-03Tany\nthing": (1, 2, 3)}
     parts = evaluate(spark, lambda date: F.struct(dates.year_of(date), dates.month_of(date), dates.day_of(date)), valid)
     assert parts == valid
-    invalid = ["86", "19860", "+1986", " 1986", "1986\n", "1986-3", "1986-03T", "1986-03-15 08:00", "\u0661\u0669\u0668\u0666"]
+    arabic_digits = "\u0661\u0669\u0668\u0666"
+    invalid = ["86", "19860", "+1986", " 1986", "1986\n", "1986-3", "1986-03T", "1986-03-15 08:00", arabic_digits]
     assert not any(evaluate(spark, dates.is_valid_date, invalid).values())
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_graph import write_tables
-from tests.support import bag, facts_frame, ns, rows
+from tests.support import LINKS, bag, facts_frame, ns, rows
 from triplemill import vocabulary as ids
 from triplemill.jobs import models
 from triplemill.jobs.catalog import Catalog
@@ -25,8 +25,6 @@ from triplemill.operators.facts import pairs_of
 from triplemill.operators.triples import extract_links
 from triplemill.scale.frames import concurrently, literal_table
 
-LINKS = "subject string, predicate string, object string"
-
 
 @pytest.fixture(scope="module")
 def data(spark, data_root) -> Catalog:
@@ -140,10 +138,10 @@ def test_clusters_explain_much_of_the_variety(data):
     for subject, predicate in rows(people.select("subject", "predicate").dropna()):
         shapes[subject].add(predicate)
     predicates = sorted(set().union(*shapes.values()))
-    vectors = np.array([[predicate in shapes[subject] for predicate in predicates] for subject, _, _ in clustered], float)
+    vectors = np.array([[name in shapes[subject] for name in predicates] for subject, _, _ in clustered], float)
     clusters = np.array([cluster for _, _, cluster in clustered])
 
-    assert {subject: count for subject, count, _ in clustered} == {subject: len(shape) for subject, shape in shapes.items()}
+    assert sorted(row[:2] for row in clustered) == sorted((subject, len(shape)) for subject, shape in shapes.items())
     assert set(clusters) == set(range(8))
     assert len({(*vector, cluster) for vector, cluster in zip(vectors, clusters)}) == len(np.unique(vectors, axis=0))
     within = sum(vectors[clusters == cluster].var(axis=0).sum() * (clusters == cluster).mean() for cluster in range(8))

@@ -64,13 +64,15 @@ def test_first_titles(huge, odd_dir, tmp_path):
     data = Catalog(huge, odd_dir)
     job = run_with_a_crash(huge, FirstTitles, data.path("dump_lines"), tmp_path)
     assert bag(job.result().select("id", "name")) == bag(build_names(data.triples))
-    assert bag(job.result().drop("name")) == bag(select_titles(data.triples).groupBy("id").agg(F.min("pos"), F.count("*")))
+    titles = select_titles(data.triples).groupBy("id").agg(F.min("pos"), F.count("*"))
+    assert bag(job.result().drop("name")) == bag(titles)
 
 
 def test_events_are_appended_once(spark, odd_dir, tmp_path):
     data = Catalog(spark, odd_dir)
     names = parse_name_entries(data.table("name_file_lines"))
-    job = run_with_a_crash(spark, partial(EventAppender, rules=data.rules, names=names), data.path("dump_lines"), tmp_path)
+    make_job = partial(EventAppender, rules=data.rules, names=names)
+    job = run_with_a_crash(spark, make_job, data.path("dump_lines"), tmp_path)
     assert bag(job.result()) == bag(build_events(data.filtered_triples, names, data.rules["dates"]))
 
 
@@ -105,7 +107,8 @@ def test_uploads_are_loaded_or_quarantined_exactly_once(spark, tmp_path):
     landing.mkdir()
     job = UploadIngest(spark, str(landing), str(tmp_path / "out"), default_rules()["exclude"])
     assert rows(job.result()) == []
-    for delivery in ({"a": content, "cut": content[:-5], "zero": b""}, {"resent": content, "blank": gzip.compress(b"")}):
+    deliveries = [{"a": content, "cut": content[:-5], "zero": b""}, {"resent": content, "blank": gzip.compress(b"")}]
+    for delivery in deliveries:
         for name, data in delivery.items():
             (landing / name).write_bytes(data)
         job.catch_up()

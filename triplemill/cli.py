@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.jobs import analyses, audits, builds, graphs, models, profiles, reports, searches, updates
+from triplemill.jobs import analyses, audits, builds, graphs, models, profiles, reports, searches, steps, updates
 from triplemill.operators import blocks, profiling, search, timeline
 from triplemill.operators import reports as table_reports
 from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
@@ -27,7 +27,7 @@ from triplemill.sources.versions import MissingInputError
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (builds, searches, profiles, audits, reports, analyses, updates, graphs, models)
+    for module in (builds, steps, searches, profiles, audits, reports, analyses, updates, graphs, models)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }

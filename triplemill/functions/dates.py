@@ -6,9 +6,6 @@ Casting would invent a month and a day, so the parts are kept as separate number
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MIN_YEAR = -9999
-MAX_YEAR = 9999
-
 _MONTH = r"(?:0[1-9]|1[0-2])"
 _COMMON_DAY = rf"{_MONTH}-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 _MULTIPLE_OF_FOUR = r"(?:[02468][048]|[13579][26])"

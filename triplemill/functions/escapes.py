@@ -17,16 +17,15 @@ _LOW_SURROGATE = r"[dD][c-fC-F]\p{XDigit}{2}"
 _LONE_SURROGATE = r"(?i)^d[89a-f]..$"
 _SCALAR_VALUE = r"(?i)^(?!0000d[89a-f])00(0.|10)"
 
-_LITERAL_TOKEN = "|".join(
-    [
-        r"[^\\]+",
-        rf"\\u{_HIGH_SURROGATE}\\u{_LOW_SURROGATE}",
-        rf"\\u{_UNIT}",
-        r"\\U\p{XDigit}{8}",
-        r"\\[^\n\r\u2028\u2029]?",
-    ]
-)
-_TITLE_TOKEN = "|".join([r"[^$]+", rf"\${_HIGH_SURROGATE}\${_LOW_SURROGATE}", rf"\${_UNIT}", r"\$"])
+
+def _utf16_token(marker: str) -> str:
+    """A pattern for a whole run of well-formed UTF-16 units, or else for a single surrogate."""
+    character = f"{marker}(?:{_HIGH_SURROGATE}{marker}{_LOW_SURROGATE}|(?![dD][89a-fA-F]){_UNIT})"
+    return f"(?:{character})++|{marker}{_UNIT}"
+
+
+_LITERAL_TOKEN = "|".join([r"[^\\]+", _utf16_token(r"\\u"), r"\\U\p{XDigit}{8}", r"\\[^\n\r\u2028\u2029]?"])
+_TITLE_TOKEN = "|".join([r"[^$]+", _utf16_token(r"\$"), r"\$"])
 
 
 def decode_literal(raw: Column) -> Column:

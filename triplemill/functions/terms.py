@@ -13,14 +13,14 @@ def in_namespace(term: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> C
 
 def local_id(term: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     """The short id of a term that is known to lie in the namespace."""
-    return _unwrap(term, len(vocabulary.prefix))
+    return _unwrap(term, vocabulary.prefix)
 
 
 def short_id(term: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     """A term without its namespace and brackets. Terms without brackets stay whole."""
     return (
         F.when(in_namespace(term, vocabulary), local_id(term, vocabulary))
-        .when(term.startswith("<"), _unwrap(term, 1))
+        .when(term.startswith("<"), _unwrap(term, "<"))
         .otherwise(term)
     )
 
@@ -43,7 +43,7 @@ def object_kind(term: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Co
 
 def raw_text(literal: Column) -> Column:
     """The text between a literal's first and last quote, still escaped."""
-    return F.substring(literal, 2, F.length(literal) - F.length(_suffix(literal)) - 2)
+    return _trim_bytes(literal, 1, F.octet_length(_suffix(literal)) + 1)
 
 
 def language(literal: Column) -> Column:
@@ -56,8 +56,15 @@ def datatype(literal: Column) -> Column:
     return _annotation(literal, "^^")
 
 
-def _unwrap(term: Column, opening_chars: int) -> Column:
-    return F.substring(term, opening_chars + 1, F.length(term) - (opening_chars + 1))
+def _unwrap(term: Column, opening: str) -> Column:
+    """Drop the opening and the last character, which in a term that was cut off may be of any width."""
+    cut_off = F.substring(term, len(opening) + 1, F.length(term) - (len(opening) + 1))
+    return F.when(term.endswith(">"), _trim_bytes(term, len(opening.encode()), 1)).otherwise(cut_off)
+
+
+def _trim_bytes(text: Column, front: int, back: Column | int) -> Column:
+    # Slicing bytes spares the two walks over the text that slicing characters takes.
+    return F.substring(text.cast("binary"), front + 1, F.octet_length(text) - (back + front)).cast("string")
 
 
 def _suffix(literal: Column) -> Column:

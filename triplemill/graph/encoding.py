@@ -10,9 +10,6 @@ from triplemill.scale.joins import balanced_join
 from triplemill.scale.ordering import number_rows
 from triplemill.scale.pinning import Pinned, pin
 
-EDGES = "src bigint, rel bigint, dst bigint"
-DICTIONARY = "id string, number bigint"
-
 
 class EncodedGraph(NamedTuple):
     """Integer edges, and the two dictionaries that decode them."""
@@ -33,7 +30,7 @@ def encode_graph(links: DataFrame) -> EncodedGraph:
     entities, predicates = concurrently(
         links.sparkSession, lambda: dictionary("subject", "object"), lambda: dictionary("predicate")
     )
-    edges = distinct
-    for table, column, number in (predicates, "predicate", "rel"), (entities, "subject", "src"), (entities, "object", "dst"):
-        edges = balanced_join(edges, table.renamed(column, number), column, profile=distinct)
+    edges = balanced_join(distinct, predicates.renamed("predicate", "rel"), "predicate")
+    edges = balanced_join(edges, entities.renamed("subject", "src"), "subject", profile=distinct)
+    edges = balanced_join(edges, entities.renamed("object", "dst"), "object", profile=distinct)
     return EncodedGraph(entities.frame, predicates.frame, edges.select("src", "rel", "dst"))

@@ -19,7 +19,9 @@ WITH classified AS (
            list_transform(
                [s, p, o, if(starts_with(annotation, '^^'), annotation[3:], NULL)],
                lambda term: if(
-                   starts_with(term, '<'), left(regexp_replace(term, '^<(http://rdf\.graph\.example/ns/)?', ''), -1), term
+                   starts_with(term, '<'),
+                   left(regexp_replace(term, '^<(http://rdf\.graph\.example/ns/)?', ''), -1),
+                   term
                )
            ) AS ids,
            if(NOT contains(raw, '\'), raw, array_to_string(list_transform(

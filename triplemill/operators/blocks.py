@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from triplemill.functions.text import is_data_line, spaced_field
 from triplemill.operators.triples import format_triple
 from triplemill.scale.frames import literal_table
-from triplemill.scale.joins import balanced_join
+from triplemill.scale.joins import balanced_join, sparse_join
 from triplemill.scale.ordering import number_rows, running_min, scan_in_order
 from triplemill.scale.pinning import pin
 from triplemill.schemas import STATEMENT_COLUMNS
@@ -60,5 +60,5 @@ def _first_violation(data: DataFrame, extents: DataFrame) -> Row | None:
     interrupted = pin(followed.where(F.col("end") > F.col("next_start")), latest=F.min("end"))
     if not interrupted.rows:
         return None
-    early = balanced_join(data.where(F.col("pos") <= interrupted.metrics["latest"]), interrupted, "subject")
+    early = sparse_join(data.where(F.col("pos") <= interrupted.metrics["latest"]), interrupted, "subject")
     return early.where(F.col("pos") > F.col("next_start")).orderBy("pos").select("pos", "subject").first()

@@ -7,7 +7,6 @@ from triplemill.operators.facts import shown_names
 from triplemill.scale.groups import OrderedGroups
 from triplemill.scale.joins import balanced_join
 
-DOCUMENTS = "subject string, page int, name string, facts array<struct<predicate:string,object:string>>"
 FACTS_PER_PAGE = 200
 
 

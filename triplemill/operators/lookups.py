@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from triplemill.functions.text import fold_name
 from triplemill.operators.reports import CARD_COLUMNS, CARD_FACTS, CARD_WIDTH, card_order, card_rows
-from triplemill.scale.frames import union_all
+from triplemill.scale.frames import union_all, with_column_once
 from triplemill.scale.groups import top_per_group
-from triplemill.scale.joins import balanced_join
+from triplemill.scale.joins import balanced_join, sparse_join
 from triplemill.scale.ordering import running_max, running_min, running_sum, scan_in_order
-from triplemill.scale.pinning import Pinned, pin
+from triplemill.scale.pinning import Pinned, pin, pin_all
 
 
 def entity_cards(
@@ -17,7 +17,7 @@ def entity_cards(
 ) -> DataFrame:
     """For each ``(request_id, entity_id)``, the entity's first ``k`` facts and its number of ``total_facts``."""
     asked = requests.select("request_id", F.col("entity_id").alias("subject")).dropna()
-    wanted = card_rows(balanced_join(facts, asked.select("subject").distinct(), "subject", "left_semi"), width)
+    wanted = card_rows(sparse_join(facts, asked.select("subject").distinct(), "subject", "left_semi"), width)
     totals = wanted.groupBy("subject").agg(F.count("*").alias("total_facts"))
     cards = top_per_group(wanted, ["subject"], card_order(), k).join(totals.hint("merge"), "subject")
     return balanced_join(asked, cards, "subject").select("request_id", "rank", *CARD_COLUMNS, "total_facts")
@@ -28,20 +28,17 @@ def resolve_names(requests: DataFrame, mentions: DataFrame) -> DataFrame:
 
     ``mentions`` has a ``(subject, subject_name)`` row for every fact. Case, underscores and spacing are ignored.
     """
-    spellings = pin(mentions.where(F.col("subject").isNotNull()).groupBy("subject", "subject_name").count()).frame
-    sizes = spellings.groupBy("subject").agg(F.sum("count").alias("facts"))
-    folded = spellings.select("subject", fold_name(F.col("subject_name")).alias("folded"))
-    answers = (
-        balanced_join(folded.where(F.col("folded") != ""), sizes, "subject")
-        .distinct()
-        .groupBy("folded")
-        .agg(
-            F.min_by("subject", F.struct(-F.col("facts"), "subject")).alias("best_id"),
-            F.count("*").alias("candidates"),
-        )
+    typed = F.col("entity_name")
+    asked = requests.where(typed.isNotNull()).select("request_id", fold_name(typed).alias("folded"))
+    spellings, questions = pin_all(
+        mentions.where(F.col("subject").isNotNull()).groupBy("subject", "subject_name").count(),
+        asked.select("folded").distinct().where(F.col("folded") != ""),
     )
-    name = F.col("entity_name")
-    asked = requests.where(name.isNotNull()).select("request_id", fold_name(name).alias("folded"))
+    folded = with_column_once(spellings.frame, "folded", fold_name(F.col("subject_name")))
+    candidates = sparse_join(folded.select("subject", "folded"), questions, "folded", "left_semi").distinct()
+    sizes = spellings.frame.groupBy("subject").agg(F.sum("count").alias("facts"))
+    best = F.min_by("subject", F.struct(-F.col("facts"), "subject")).alias("best_id")
+    answers = sparse_join(sizes, candidates, "subject").groupBy("folded").agg(best, F.count("*").alias("candidates"))
     answered = balanced_join(asked, answers, "folded", "left")
     return answered.select("request_id", "best_id", F.zeroifnull("candidates").alias("candidates"))
 

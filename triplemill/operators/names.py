@@ -8,7 +8,7 @@ from triplemill.functions.escapes import decode_literal, decode_title
 from triplemill.functions.text import null_if_empty, without_qualifier
 from triplemill.operators.cleaning import ENGLISH
 from triplemill.scale.frames import with_column_once
-from triplemill.scale.joins import balanced_join
+from triplemill.scale.joins import balanced_join, sparse_join
 from triplemill.scale.ordering import top_rows
 from triplemill.scale.pinning import Pinned, as_pinned, pin
 from triplemill.vocabulary import DEFAULT_VOCABULARY, OBJECT_NAME, Vocabulary, bracketed
@@ -60,6 +60,9 @@ def join_object_names(
 def join_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
     """Add both ``subject_name`` and ``object_name``."""
     names = as_pinned(names)
+    if not names.fits_broadcast:
+        # Two searches for hot keys and the joins themselves would each clean the statements anew.
+        statements = pin(statements).frame
     return join_object_names(join_subject_names(statements, names), names, profile=statements)
 
 
@@ -74,7 +77,7 @@ def replace_names(
     entries = names.view(names.frame.select(F.col("id").alias(id_column), F.struct("name").alias("_entry")))
     old = F.col(name_column)
     new = F.when(F.col("_entry").isNull(), old).otherwise(null_if_empty(F.col("_entry.name")))
-    renamed = balanced_join(rows, entries, id_column, "left").withColumns(
+    renamed = sparse_join(rows, entries, id_column, "left").withColumns(
         {"changed": ~new.eqNullSafe(old), name_column: new}
     )
     return renamed.select(*rows.columns, "changed")

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from triplemill.operators.triples import split_terms
 from triplemill.scale.frames import union_all
 from triplemill.scale.groups import OrderedGroups
-from triplemill.scale.joins import SkewedSide, balanced_join
+from triplemill.scale.joins import sparse_join
 from triplemill.scale.pinning import Pinned, as_pinned, pin
 from triplemill.schemas import STATEMENT_COLUMNS
 
 STATEMENT = list(STATEMENT_COLUMNS)
-HISTORY = "s string, p string, o string, version int, valid_from timestamp_ntz, valid_to timestamp_ntz"
 LAST_PATCHES = "s string, p string, o string, present boolean, patch_id bigint, changed_at timestamp_ntz"
 
 
@@ -50,11 +49,10 @@ def last_patches(patches: DataFrame) -> DataFrame:
 def split_changes(table: DataFrame, last: DataFrame | Pinned) -> tuple[DataFrame, DataFrame]:
     """The rows of a table with ``s``, ``p`` and ``o`` that are not deleted, and the adds that it lacks."""
     last = as_pinned(last)
-    adds, deletes = last.frame.where("present"), last.frame.where("not present")
-    rows = SkewedSide(table, STATEMENT)
-    held = rows.join(last.view(adds), "left_semi").select(*STATEMENT).distinct()
-    kept = rows.join(last.view(deletes), "left_anti").select(*table.columns)
-    return kept, adds.join(held.hint("merge"), STATEMENT, "left_anti").drop("present")
+    marked = sparse_join(table, last.view(last.frame.select(*STATEMENT, "present")), STATEMENT, "left")
+    kept = marked.where(F.coalesce("present", F.lit(True))).select(*table.columns)
+    held = marked.where("present").select(*STATEMENT).distinct()
+    return kept, last.frame.where("present").join(held.hint("merge"), STATEMENT, "left_anti").drop("present")
 
 
 def apply_patches(triples: DataFrame, last: DataFrame | Pinned) -> DataFrame:
@@ -73,7 +71,7 @@ def statement_history(triples: DataFrame, patches: DataFrame) -> DataFrame:
     ``valid_from`` is null for a statement that the dump holds, and ``valid_to`` while it still holds.
     """
     edits = pin(usable_patches(patches).distinct()).frame
-    in_dump = balanced_join(triples.select(*STATEMENT), edits.select(*STATEMENT).distinct(), STATEMENT, "left_semi")
+    in_dump = sparse_join(triples.select(*STATEMENT), edits.select(*STATEMENT).distinct(), STATEMENT, "left_semi")
     # The dump acts as an add without a time, which sorts ahead of every patch.
     log = union_all([edits, in_dump.distinct().withColumn("present", F.lit(True))])
 

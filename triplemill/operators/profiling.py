@@ -14,7 +14,7 @@ from triplemill.functions.text import null_if_empty, spaced_field
 from triplemill.operators.cleaning import ENGLISH, in_language
 from triplemill.operators.triples import predicate_in, split_terms
 from triplemill.rules import PREFIX_LISTS, RuleBook
-from triplemill.scale.frames import literal_table, union_all
+from triplemill.scale.frames import literal_table, union_all, with_column_once
 from triplemill.scale.pinning import pin
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary, bracketed
 
@@ -103,10 +103,11 @@ def language_profile(triples: DataFrame, language: str = ENGLISH) -> DataFrame:
     """
     literals = triples.where(terms.is_literal(F.col("o")))
     tagged = literals.groupBy("s", "p", terms.language(F.col("o")).alias("lang")).count()
-    # The window sees one row per language, however many literals a subject has.
+    # A subject now has one row per property and language, however many literals it has, so it fits a task.
     survives = F.max(in_language(F.col("lang"), language)).over(Window.partitionBy("s", "p"))
     return (
-        tagged.withColumn("lost", ~survives)
+        tagged.repartition("s")
+        .withColumn("lost", ~survives)
         .groupBy("lang")
         .agg(
             F.sum("count").alias("literals"),
@@ -138,21 +139,27 @@ def discover_date_predicates(
 def predicate_rollup(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Triples and distinct subjects per ``domain.type.property`` (level 3), type (2), domain (1) and in all (0)."""
     usage = triples.where(terms.in_namespace(F.col("p"), vocabulary)).groupBy("p", "s").count()
-    split = usage.withColumn("parts", F.split(terms.local_id(F.col("p"), vocabulary), r"\."))
-    levels = split.where(F.size("parts") >= 3).withColumn("level", F.explode(F.lit([0, 1, 2, 3])))
+    # A subject now has one row per predicate. With those in one task, all four levels count it there.
+    split = with_column_once(usage.repartition("s"), "parts", F.split(terms.local_id(F.col("p"), vocabulary), r"\."))
     path = {
         "domain": F.array_join(F.slice("parts", 1, F.size("parts") - 2), "."),
         "type_name": F.element_at("parts", -2),
         "property": F.element_at("parts", -1),
     }
-    masked = levels.withColumns(
-        {name: F.when(F.col("level") > depth, part) for depth, (name, part) in enumerate(path.items())}
+    masks = {name: F.when(F.col("level") > depth, F.col(name)) for depth, name in enumerate(path)}
+    per_subject = (
+        split.where(F.size("parts") >= 3)
+        .withColumns(path)
+        .withColumn("level", F.explode(F.lit([0, 1, 2, 3])))
+        .withColumns(masks)
+        .groupBy("s", "level", *path)
+        .agg(F.sum("count").alias("count"))
     )
     empty_total = literal_table(triples.sparkSession, [(0, 0)], "level int, count bigint")
     return (
-        union_all([masked, empty_total])
+        union_all([per_subject, empty_total])
         .groupBy("level", *path)
-        .agg(F.sum("count").alias("triples"), F.count_distinct("s").alias("subjects"))
+        .agg(F.sum("count").alias("triples"), F.count("s").alias("subjects"))
     )
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from triplemill.functions import terms
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
-SUMMARIES = "shard string, domain string, triples bigint, subjects binary, objects binary"
-
 # 2^14 registers: at most 16 KB per sketch, and a standard error of about 0.8%.
 _REGISTER_BITS = 14
 

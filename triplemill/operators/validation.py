@@ -7,7 +7,7 @@ from triplemill.functions import terms
 from triplemill.functions.text import is_data_line
 from triplemill.operators.triples import extract_links, format_triple, is_link, split_terms
 from triplemill.scale.frames import union_all
-from triplemill.scale.joins import balanced_join
+from triplemill.scale.joins import balanced_join, sparse_join
 from triplemill.scale.pinning import Pinned, pin
 from triplemill.vocabulary import (
     DEFAULT_VOCABULARY,
@@ -20,8 +20,6 @@ from triplemill.vocabulary import (
     bracketed,
 )
 
-FAULTY_LINES = "pos bigint, problem string, line string"
-
 
 def audit_lines(lines: DataFrame) -> DataFrame:
     """The data lines that a build would silently drop or misread, each with its first ``problem``."""
@@ -148,5 +146,5 @@ def _wrong_types(facts: DataFrame, schema: Pinned) -> DataFrame:
     targets = balanced_join(links, expected, "predicate", "left_semi").select("predicate", "object").distinct()
     typed = balanced_join(balanced_join(types, targets, "object"), expected, ["predicate", "type_id"], "left")
     misfits = typed.groupBy("predicate", "object").agg(F.count("fits").alias("fits")).where(F.col("fits") == 0)
-    wrong = balanced_join(links, misfits, ["predicate", "object"], "left_semi")
+    wrong = sparse_join(links, misfits, ["predicate", "object"], "left_semi")
     return wrong.groupBy("subject", "predicate").agg(F.count_distinct("object").alias("count"))

@@ -23,7 +23,7 @@ from triplemill.operators.triples import exclude_predicates, predicate_under, se
 from triplemill.plans.build import TABLES, save_sorted_events
 from triplemill.rules import RuleBook
 from triplemill.scale.frames import concurrently, union_all
-from triplemill.scale.joins import balanced_join
+from triplemill.scale.joins import sparse_join
 from triplemill.scale.pinning import Pinned, pin
 from triplemill.sources import filesystem
 from triplemill.sources.tables import read_table, write_table
@@ -138,7 +138,7 @@ class DomainTable(PatchedTable):
         title_patches = last.view(last.frame.where(naming.is_title(self.vocabulary)))
         titles = patching.apply_patches(self._read("titles"), title_patches)
         renames = self._renames(titles, title_patches.frame)
-        names = pin(balanced_join(self.names(), renames, "id", "left_anti").union(renames.frame.dropna()))
+        names = pin(sparse_join(self.names(), renames, "id", "left_anti").union(renames.frame.dropna()))
 
         kept, added = patching.split_changes(self._read("facts"), last)
         for end in ("subject", "object"):
@@ -158,7 +158,7 @@ class DomainTable(PatchedTable):
     def _renames(self, titles: DataFrame, title_patches: DataFrame) -> Pinned:
         """The new name of each entity with a patched title; null if it has no title left."""
         touched = pin(naming.select_titles(title_patches, self.vocabulary).select("id").distinct())
-        remaining = balanced_join(naming.select_titles(titles, self.vocabulary), touched, "id", "left_semi")
+        remaining = sparse_join(naming.select_titles(titles, self.vocabulary), touched, "id", "left_semi")
         named = naming.decode_titles(naming.first_title(remaining, patching.patched_order()))
         return pin(union_all([named, touched.frame]).groupBy("id").agg(F.max("name").alias("name")))
 

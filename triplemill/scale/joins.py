@@ -10,8 +10,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplemill.scale.frames import union_all, with_column_once
 from triplemill.scale.pinning import Pinned, as_pinned, pin
-from triplemill.session import rows_per_task
+from triplemill.session import broadcast_limit, rows_per_task
 
 # Bounds the broadcast list of hot keys. Keys beyond the hottest are left to adaptive execution.
 MAX_HOT_KEYS = 100_000
@@ -19,6 +20,10 @@ MAX_HOT_KEYS = 100_000
 # How many rows of a barely hot key the search expects to see. Sampling only steers the partitioning.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
+# A Bloom filter is a table of 64-bit words, as many as fit the broadcast limit.
+_BYTES_PER_BLOOM_WORD = 48
+_MIN_BLOOM_WORDS = 1024
+
 Keys = str | Sequence[str]
 
 
@@ -77,6 +82,30 @@ def balanced_join(
     return SkewedSide(rows, on, profile).join(table, how)
 
 
+def sparse_join(rows: DataFrame, table: DataFrame | Pinned, on: Keys, how: str = "inner") -> DataFrame:
+    """Like :func:`balanced_join`, for when few of the ``rows`` have a partner. Keys must agree in type.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, so that only the
+    rows which pass it are shuffled.
+    """
+    table = as_pinned(table)
+    if table.fits_broadcast:
+        return balanced_join(rows, table, on, how)
+    affordable = max(_MIN_BLOOM_WORDS, broadcast_limit(rows.sparkSession) // _BYTES_PER_BLOOM_WORD)
+    digest = F.xxhash64(*_names(on))
+    word = F.pmod("_digest", min(table.rows // 4 + 1, affordable))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {at}) & 63))" for at in (40, 46, 52, 58)))
+    bloom = table.frame.withColumn("_digest", digest).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
+
+    probed = with_column_once(rows, "_digest", digest).withColumn("_word", word)
+    probed = probed.join(F.broadcast(pin(bloom).frame), "_word", "left")
+    passes = F.zeroifnull("_set").bitwiseAND(bits) == bits
+    joined = balanced_join(pin(probed.where(passes).select(*rows.columns)).frame, table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return union_all([joined, probed.where(~passes).select(*rows.columns)])
+
+
 def tiled_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) -> DataFrame:
     """Inner join of two tables of distinct rows, either or both of which may have many rows per key.
 

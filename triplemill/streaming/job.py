@@ -19,6 +19,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass
 class StreamingJob(ABC):
@@ -58,7 +60,9 @@ class StreamingJob(ABC):
                 query.stop()
 
     def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
-        apply_defaults(self.spark, STATE_DEFAULTS)
+        # Spark would otherwise spend one task on looking up each file of a batch.
+        listing_tasks = max(self.spark.sparkContext.defaultParallelism, 16)
+        apply_defaults(self.spark, {**STATE_DEFAULTS, _LISTING_TASKS: str(listing_tasks)})
         return [
             writer.trigger(**trigger).start(checkpointLocation=self._path("checkpoints", name))
             for name, writer in self._writers().items()
