@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from triplemill.operators.facts import pairs_of
 from triplemill.scale.frames import literal_table, union_all
 from triplemill.scale.groups import top_per_group
-from triplemill.scale.joins import SkewedSide, balanced_join, tiled_join
+from triplemill.scale.joins import ResidentSide, SkewedSide, balanced_join, tiled_join
 from triplemill.scale.pinning import Pinned, pin, pin_all, pin_as_table
 from triplemill.vocabulary import FILM_CREDITS
 
@@ -62,16 +62,16 @@ def film_communities(credits: DataFrame, iterations: int = 10, small_cast: int =
         ties = ties.union(large.credits.frame.select("person", "person", F.lit(-1)))
     ties, labels = pin_all(ties, people.withColumn("choice", F.col("person")))
 
-    neighbours = SkewedSide(ties.frame, "other")
-    for _ in range(iterations):
-        heard = neighbours.join(labels.renamed("other", "choice"))
-        votes = heard.groupBy("person", "choice").agg(F.sum("shared").alias("votes"))
-        if large is not None:
-            # Two, since the person's own label may fall behind the runner-up once their vote is taken off.
-            votes = large.add_votes(votes, large.by_person.join(labels), 2)
-        winner = F.min_by("choice", F.struct(-F.col("votes"), "choice")).alias("choice")
-        previous, labels = labels, pin_as_table(votes.groupBy("person").agg(winner))
-        previous.release()
+    with ResidentSide(ties.frame, "other") as neighbours:
+        for _ in range(iterations):
+            heard = neighbours.join(labels.renamed("other", "choice"))
+            votes = heard.groupBy("person", "choice").agg(F.sum("shared").alias("votes"))
+            if large is not None:
+                # Two, since the person's own label may fall behind the runner-up once their vote is taken off.
+                votes = large.add_votes(votes, large.by_person.join(labels), 2)
+            winner = F.min_by("choice", F.struct(-F.col("votes"), "choice")).alias("choice")
+            previous, labels = labels, pin_as_table(votes.groupBy("person").agg(winner))
+            previous.release()
 
     communities = labels.frame.toDF("person", "community")
     sizes = communities.groupBy("community").agg(F.count("*").alias("members"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.scale.joins import SkewedSide, balanced_join
+from triplemill.scale.joins import ResidentSide, balanced_join
 from triplemill.scale.pinning import Pinned, pin
 
 # A node's targets are packed into lists of about this length, so a hub makes many rows, not one huge one.
@@ -20,15 +20,16 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ends = links.select("subject", "object").toDF("id", "target")
     edges = pin(ends.where(F.col("id") != F.col("target")).distinct()).frame
     nodes = _degrees(edges)
-    senders, size = SkewedSide(_adjacency(edges, nodes), "id"), max(nodes.rows, 1)
+    size = max(nodes.rows, 1)
 
     scores = nodes.view(nodes.frame.select("id", F.lit(1 / size).alias("score")))
-    for _ in range(iterations):
-        inflow = _spread(senders.join(scores))
-        # What did not flow along an edge is the total score of the dead ends.
-        stranded = 1 - (inflow.metrics["total"] or 0)
-        score = F.col("inflow") * damping + (1 - damping + damping * stranded) / size
-        scores = inflow.view(inflow.frame.select("id", score.alias("score")))
+    with ResidentSide(_adjacency(edges, nodes), "id") as senders:
+        for _ in range(iterations):
+            inflow = _spread(senders.join(scores))
+            # What did not flow along an edge is the total score of the dead ends.
+            stranded = 1 - (inflow.metrics["total"] or 0)
+            score = F.col("inflow") * damping + (1 - damping + damping * stranded) / size
+            scores = inflow.view(inflow.frame.select("id", score.alias("score")))
     return balanced_join(nodes.frame, scores, "id").select("id", "score", "in_degree", "out_degree")
 
 

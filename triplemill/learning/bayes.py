@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplemill.learning.holdout import Learned, is_held_out
+from triplemill.scale.frames import union_all
 from triplemill.scale.groups import top_per_group
 from triplemill.scale.joins import balanced_join, tiled_join
 from triplemill.scale.pinning import Pinned, pin, pin_all
@@ -18,57 +19,60 @@ SMOOTHING = 4.0
 LABELS_PER_FEATURE = 12
 
 _SCALE = 1_000_000
-_EVERY_ENTITY = ""
 
+# A feature that every case has. It puts the commonest labels forward when nothing else speaks for any.
+_CONSTANT = ""
 
-def classify(entities: DataFrame, features: DataFrame, labels: DataFrame) -> Learned:
-    """Predict a label for each ``id`` from ``(id, feature)``, learning from the ``(id, label)`` not held out.
 
-    Predictions are ``(id, held_out, label, confidence)``. The label is null only if there was none to learn
-    from, and the confidence is its probability against the runner-up.
+def classify(entities: Pinned, features: DataFrame, labels: DataFrame) -> Learned:
+    """Predict a label for each entity, learning from the distinct ``(id, label)`` that are not held out.
+
+    ``entities`` is ``(id, case)`` and ``features`` is ``(case, feature)``, so that entities which look alike can
+    share a case and be scored once. Predictions are ``(id, held_out, label, confidence)``. The label is null
+    only if there was none to learn from, and the confidence is its probability against the runner-up.
     """
-    training = ~is_held_out("id")
-    constant = entities.select("id").union(labels.where(training).select("id"))
-    features, labels = pin_all(
-        features.union(constant.withColumn("feature", F.lit(_EVERY_ENTITY))).distinct(), labels.distinct()
-    )
-    model = _train(features, labels.view(labels.frame.where(training)))
-    guesses = _best_labels(balanced_join(features.frame, model, "feature"))
-    predictions = pin(
-        entities.join(guesses.hint("merge"), "id", "left").select(
-            "id", is_held_out("id").alias("held_out"), "label", F.zeroifnull("confidence").alias("confidence")
-        )
+    constant = entities.frame.select("case", F.lit(_CONSTANT))
+    features, labelled = pin_all(features.union(constant).distinct(), balanced_join(labels, entities, "id", "left"))
+    model = _train(features, labelled.frame.where(~is_held_out("id")))
+    guesses = pin(_best_labels(balanced_join(features.frame, model, "feature")))
+    predictions = balanced_join(entities.frame, guesses, "case", "left").select(
+        "id", is_held_out("id").alias("held_out"), "label", F.zeroifnull("confidence").alias("confidence")
     )
-    return Learned(predictions.frame, _accuracy(predictions, labels.frame.where(~training)))
+    return Learned(predictions, _accuracy(guesses, labelled.frame.where(is_held_out("id")).dropna()))
 
 
-def _train(features: Pinned, labels: Pinned) -> DataFrame:
+def _train(features: Pinned, labelled: DataFrame) -> DataFrame:
     """``(feature, label, weight, prior)``, the last two as scaled logarithms."""
-    sizes = pin(labels.frame.groupBy("label").agg(F.count("*").alias("size")), total=F.sum("size"))
-    share = F.col("size") / (sizes.metrics["total"] or 1)
-    together = tiled_join(features, labels, "id").groupBy("feature", "label").count()
-    lifts = balanced_join(together, sizes, "label").withColumn("lift", F.log1p(F.col("count") / (share * SMOOTHING)))
-
-    strongest = top_per_group(lifts, ["feature"], [_whole(-F.col("lift")), F.desc("size"), "label"], LABELS_PER_FEATURE)
+    examples = pin(labelled.groupBy("case", "label").count(), total=F.sum("count"))
+    share = F.sum("count") / (examples.metrics["total"] or 1)
+    priors = pin(examples.frame.groupBy("label").agg(share.alias("share")))
+    together = tiled_join(features, examples, "case").groupBy("feature", "label").agg(F.sum("count").alias("count"))
+    lift = _whole(F.log1p(F.col("count") / (F.col("share") * SMOOTHING)))
+    lifts = balanced_join(together, priors, "label").withColumn("lift", lift)
+
+    commonest_first = [F.desc("share"), "label"]
+    strongest = top_per_group(lifts, ["feature"], [F.desc("lift"), *commonest_first], LABELS_PER_FEATURE)
     # The labels that are left out count like the last one that is kept.
     floor = F.max(F.when(F.col("rank") == LABELS_PER_FEATURE, F.col("lift"))).over(Window.partitionBy("feature"))
-    weight = F.when(F.col("feature") == _EVERY_ENTITY, 0).otherwise(_whole(F.col("lift") - F.zeroifnull(floor)))
-    return strongest.select("feature", "label", weight.alias("weight"), _whole(F.log(share)).alias("prior"))
+    weights = strongest.withColumn("weight", F.col("lift") - F.zeroifnull(floor))
+    defaults = priors.frame.orderBy(*commonest_first).limit(2).withColumn("feature", F.lit(_CONSTANT))
+    return union_all([weights, defaults]).select(
+        "feature", "label", F.zeroifnull("weight").alias("weight"), _whole(F.log("share")).alias("prior")
+    )
 
 
 def _best_labels(evidence: DataFrame) -> DataFrame:
-    scores = evidence.groupBy("id", "label").agg((F.sum("weight") + F.max("prior")).alias("score"))
-    finalists = top_per_group(scores, ["id"], [F.desc("score"), "label"], 2)
+    scores = evidence.groupBy("case", "label").agg((F.sum("weight") + F.max("prior")).alias("score"))
+    finalists = top_per_group(scores, ["case"], [F.desc("score"), "label"], 2)
     odds_against = F.when(F.count("*") == 2, F.exp((F.min("score") - F.max("score")) / _SCALE)).otherwise(0.0)
-    return finalists.groupBy("id").agg(
+    return finalists.groupBy("case").agg(
         F.min_by("label", "rank").alias("label"), (1 / (1 + odds_against)).alias("confidence")
     )
 
 
-def _accuracy(predictions: Pinned, truth: DataFrame) -> dict[str, float | None]:
-    guesses = predictions.view(predictions.frame.select("id", F.col("label").alias("guess")))
-    right = F.max(F.col("guess").eqNullSafe(F.col("label")).cast("int")).alias("right")
-    judged = balanced_join(truth, guesses, "id").groupBy("id").agg(right)
+def _accuracy(guesses: Pinned, truth: DataFrame) -> dict[str, float | None]:
+    right = F.max(F.col("confidence").isNotNull().cast("int")).alias("right")
+    judged = balanced_join(truth, guesses, ["case", "label"], "left").groupBy("id").agg(right)
     return judged.agg(F.count("*").alias("held_out"), F.avg("right").alias("accuracy")).first().asDict()
 
 

@@ -21,32 +21,31 @@ UNIVERSAL_TYPE = "common.topic"
 
 def predict_entity_types(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Learned:
     """Type every subject that has other facts, from the predicates that leave it and that lead to it."""
-    object_type = vocabulary.term(ids.OBJECT_TYPE)
-    typing = F.col("p").isin(object_type, vocabulary.term(ids.TYPE_INSTANCE), bracketed(vocabulary.rdf_type))
+    typing = [vocabulary.term(ids.OBJECT_TYPE), vocabulary.term(ids.TYPE_INSTANCE), bracketed(vocabulary.rdf_type)]
     ends = F.array("s", F.when(is_link(vocabulary), F.col("o")))
-    uses = pin(
-        triples.where(~typing & terms.in_namespace(F.col("s"), vocabulary))
+    # An entity has at most two features per predicate of the schema, and most entities share all of theirs.
+    uses = F.sort_array(F.collect_set(F.concat_ws(" ", "incoming", terms.short_id(F.col("p"), vocabulary))))
+    described = (
+        triples.where(~F.col("p").isin(typing) & terms.in_namespace(F.col("s"), vocabulary))
         .select("p", F.posexplode(ends).alias("incoming", "term"))
         .where(F.col("term").isNotNull())
-        .distinct()
-        .select(
-            terms.local_id(F.col("term"), vocabulary).alias("id"),
-            F.concat_ws(" ", "incoming", terms.short_id(F.col("p"), vocabulary)).alias("feature"),
-            "incoming",
-        )
-    ).frame
-    types = extract_links(triples.where(F.col("p") == object_type), vocabulary)
-    labels = types.where(F.col("object") != UNIVERSAL_TYPE).select("subject", "object").toDF("id", "label")
-    return classify(uses.where(F.col("incoming") == 0).select("id").distinct(), uses.drop("incoming"), labels)
+        .groupBy(terms.local_id(F.col("term"), vocabulary).alias("id"))
+        .agg(F.array_join(uses, "\t").alias("case"), F.bool_or(F.col("incoming") == 0).alias("is_subject"))
+    )
+    types = pairs_of(extract_links(triples, vocabulary), ids.OBJECT_TYPE).toDF("id", "label")
+    entities = pin(described.where("is_subject").select("id", "case"))
+    features = entities.frame.select("case").distinct().withColumn("feature", F.explode(F.split("case", "\t")))
+    return classify(entities, features, types.where(F.col("label") != UNIVERSAL_TYPE))
 
 
 def predict_nationalities(people: DataFrame, locations: DataFrame) -> Learned:
     """Give every person a nationality, from their places and what contains those, their languages and their kin."""
     labels = pairs_of(people, ids.NATIONALITY).toDF("id", "label")
     parents = two_way_pairs(people, ids.PARENTS, ids.CHILDREN)
-    regions, stays, kin, known = concurrently(
+    regions, persons, stays, kin, known = concurrently(
         people.sparkSession,
         lambda: transitive_closure(two_way_pairs(locations, ids.CONTAINED_BY, ids.CONTAINS)),
+        lambda: pin(subjects_under(people, ids.PERSON_PREFIX).selectExpr("subject AS id", "subject AS case")),
         lambda: pin(rows_of(people, ids.BIRTH_PLACE, ids.DEATH_PLACE, ids.PLACES_LIVED).distinct()),
         lambda: pin(parents.select(F.stack(F.lit(2), "subject", "object", "object", "subject"))),
         lambda: pin(labels.where(~is_held_out("id"))),
@@ -62,8 +61,8 @@ def predict_nationalities(people: DataFrame, locations: DataFrame) -> Learned:
             _feature(relatives, F.lit("relative"), "label"),
         ]
     )
-    return classify(subjects_under(people, ids.PERSON_PREFIX).toDF("id"), features, labels)
+    return classify(persons, features, labels)
 
 
 def _feature(rows: DataFrame, kind: Column | str, value: str) -> DataFrame:
-    return rows.select("id", F.concat_ws(" ", kind, value).alias("feature"))
+    return rows.select(F.col("id").alias("case"), F.concat_ws(" ", kind, value).alias("feature"))

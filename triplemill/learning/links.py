@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.scale.groups import top_per_group
-from triplemill.scale.joins import balanced_join
+from triplemill.scale.joins import balanced_join, sparse_join
 from triplemill.scale.pinning import Pinned, pin, pin_all
 
 # A rule is taken to have failed this many more times than it did, so that a few lucky cases count for little.
@@ -59,7 +59,7 @@ def _paths(links: DataFrame) -> DataFrame:
 
 def _mine_rules(paths: DataFrame, links: Pinned, min_confidence: float) -> DataFrame:
     """The ``(path, predicate)`` for which enough of the path's ends are linked by the predicate."""
-    support = balanced_join(paths, links, ["subject", "object"]).groupBy("path", "predicate").count()
+    support = sparse_join(paths, links, ["subject", "object"]).groupBy("path", "predicate").count()
     rules = balanced_join(support, paths.groupBy("path").agg(F.count("*").alias("cases")), "path", profile=paths)
     confident = F.col("count") / (F.col("cases") + _IMAGINED_FAILURES) >= min_confidence
     return rules.where(confident & (F.col("path") != F.col("predicate"))).select("path", "predicate")

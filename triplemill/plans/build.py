@@ -24,7 +24,7 @@ from triplemill.rules import RuleBook
 from triplemill.scale.frames import concurrently
 from triplemill.scale.pinning import Pinned, pin_as_table
 from triplemill.sources import filesystem
-from triplemill.sources.dump import read_dump, rewrite_dump
+from triplemill.sources.dump import copy_dump, read_dump
 from triplemill.sources.names import read_names, write_names
 from triplemill.sources.tables import counted, read_table, write_sorted, write_table
 from triplemill.sources.versions import publishing
@@ -61,9 +61,8 @@ def save_triples(lines: DataFrame, excluded: Sequence[str], path: str) -> StepRe
 
 def save_filtered_dump(spark: SparkSession, dump: str, excluded: Sequence[str], path: str) -> StepReport:
     """Copy a dump as gzip text without the lines of the excluded predicates."""
-    survivors = exclude_lines(read_dump(spark, dump), excluded)
     with publishing(spark, path) as folder:
-        return _logged(path, rewrite_dump(survivors, folder))
+        return _logged(path, copy_dump(spark, dump, folder, partial(exclude_lines, rules=excluded)))
 
 
 def save_names(names: DataFrame, path: str, layout: str = "parquet") -> StepReport:

@@ -60,19 +60,55 @@ class SkewedSide:
     def _hot(self) -> DataFrame | None:
         return hot_keys(self.profile, self.on)
 
+    @cached_property
+    def _salted(self) -> DataFrame:
+        if self._hot is None:
+            return self.rows
+        # The source partition also separates identical rows, and is the same when a task is retried.
+        salt = F.spark_partition_id() % F.col("_ways")
+        return _with_ways(self.rows, self._hot, self.on).withColumn("_salt", salt).drop("_ways")
+
+    @property
+    def _shuffle_keys(self) -> list[str]:
+        return self.on if self._hot is None else [*self.on, "_salt"]
+
     def join(self, table: DataFrame | Pinned, how: str = "inner") -> DataFrame:
         """Join a table that has few rows per key. ``how`` is inner, left, left_semi or left_anti."""
         table = as_pinned(table)
         if table.fits_broadcast:
             return self.rows.join(F.broadcast(table.frame), self.on, how)
-        if self._hot is None:
-            return _shuffle_join(self.rows, table.frame, self.on, how)
-        # The source partition also separates identical rows, and is the same when a task is retried.
-        dealt = _with_ways(self.rows, self._hot, self.on).withColumn(
-            "_salt", F.spark_partition_id() % F.col("_ways")
-        )
-        copied = _with_ways(table.frame, self._hot, self.on).withColumn("_salt", _each_way("_ways"))
-        return _shuffle_join(dealt, copied, [*self.on, "_salt"], how).drop("_salt", "_ways")
+        partners = table.frame
+        if self._hot is not None:
+            partners = _with_ways(partners, self._hot, self.on).withColumn("_salt", _each_way("_ways"))
+        return _shuffle_join(self._for_shuffle(), partners, self._shuffle_keys, how).drop("_salt", "_ways")
+
+    def _for_shuffle(self) -> DataFrame:
+        return self._salted
+
+
+class ResidentSide(SkewedSide):
+    """The side that a loop joins again and again. It is shuffled and sorted once, and then stays in place.
+
+    Use it as a context manager around the loop. The copy is only a cache, which Spark rebuilds from ``rows``
+    if an executor is lost.
+    """
+
+    _cached: DataFrame | None = None
+
+    def __enter__(self) -> "ResidentSide":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+
+    def _for_shuffle(self) -> DataFrame:
+        if self._cached is None:
+            placed = self._salted.repartition(_shuffle_partitions(self.rows), *self._shuffle_keys)
+            self._cached = placed.sortWithinPartitions(*self._shuffle_keys).persist()
+            # The planner learns how a cache is partitioned only once it has been filled.
+            self._cached.count()
+        return self._cached
 
 
 def balanced_join(
@@ -113,7 +149,7 @@ def tiled_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) ->
     small going in and large coming out, so its partitions are fixed in number and never coalesced.
     """
     on, left, right = _names(on), as_pinned(left), as_pinned(right)
-    partitions = int(left.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(left.frame)
     if right.fits_broadcast:
         strips = left.frame.repartition(partitions, *left.frame.columns)
         return strips.join(F.broadcast(right.frame), on)
@@ -171,5 +207,9 @@ def _shuffle_join(left: DataFrame, right: DataFrame, on: list[str], how: str) ->
     return left.join(right.hint("merge"), on, how)
 
 
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)

@@ -1,6 +1,7 @@
 """Read and write dumps: UTF-8 text, usually gzipped, in which the order of the lines carries meaning."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,42 +16,30 @@ from triplemill.sources.versions import resolve
 _COUNTER_BITS = 33
 _SPLIT_NUMBERS = 2 ** (63 - _COUNTER_BITS)
 
-# Gzip cannot be split, so a huge input is cut into files of this many lines for its later readers.
-LINES_PER_FILE = 10_000_000
+# Gzip cannot be split, so copies are cut into files of at most this many lines for their later readers.
+_LINES_PER_FILE = 8_000_000
 
+# A dump with too few files to occupy the cluster is dealt out in runs of this many lines.
+_LINES_PER_RUN = 250_000
+
+_REMEDY = "check the path of the dump"
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def read_dump(spark: SparkSession, path: str, remedy: str = "check the path of the dump") -> DataFrame:
+def read_dump(spark: SparkSession, path: str, remedy: str = _REMEDY) -> DataFrame:
     """Read a file, folder or glob as ``(pos, line)``, files taken in path order.
 
     Only LF ends a line, and ill-formed UTF-8 becomes U+FFFD. ``pos`` ascends with gaps. Its order is the
     same in every action, but its values depend on how Spark groups the files, so save the lines or use
     :func:`read_numbered_lines` before comparing positions across actions.
     """
-    text = spark.read.text(resolve(spark, path, remedy), lineSep="\n", recursiveFileLookup=True)
-    files = sorted(_as_scanned(uri) for uri in text.inputFiles())
-    splits_per_file = _SPLIT_NUMBERS // max(len(files), 1)
-    first_splits = literal_table(
-        spark, [(file, rank * splits_per_file) for rank, file in enumerate(files)], "file string, first long"
-    )
-    scanned = text.select(
-        F.make_valid_utf8("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        _split_in_file(splits_per_file).alias("split"),
-        F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1).alias("counter"),
-    )
-    # One row per file, which is less than Spark itself keeps in memory to plan the scan.
-    located = scanned.join(F.broadcast(first_splits), "file", "left")
-    first = F.coalesce("first", F.raise_error(F.concat(F.lit("file is not in the listing: "), "file")))
-    pos = F.shiftleft(first + F.col("split"), _COUNTER_BITS) + F.col("counter")
-    return located.select(pos.alias("pos"), "line")
+    return _read_bytes_as_lines(spark, path, remedy).withColumn("line", F.make_valid_utf8("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, name: str = "line_no") -> DataFrame:
     """Read a dump with gapless line numbers from 1, without shuffling the lines."""
     lines = pin(read_dump(spark, path)).frame
-    blocks = lines.select(_split_of("pos").alias("_block"), F.col("pos").alias("_index"), "line")
+    blocks = lines.select(F.shiftright("pos", _COUNTER_BITS).alias("_block"), F.col("pos").alias("_index"), "line")
     return number_blocks(blocks, name).select(name, "line")
 
 
@@ -65,19 +54,51 @@ def write_dump(lines: DataFrame, path: str, order: Order | None = ("pos",), gzip
     return observation.get["rows"]
 
 
-def rewrite_dump(lines: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> int:
-    """Write what is left of lines from :func:`read_dump` as gzip text, in order and without a shuffle.
+def copy_dump(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    keep: Callable[[DataFrame], DataFrame],
+    lines_per_file: int | None = None,
+) -> int:
+    """Copy the lines that ``keep`` leaves of a dump as gzip text, byte for byte, and return their number.
 
-    Each split of the input gets a subfolder, and the paths ascend in dump order. Returns the line count.
+    Each run of consecutive lines gets a subfolder, and the paths ascend in dump order, so no global sort is
+    needed. A dump of many files is not shuffled at all. With only a few gzip files, their readers do nothing
+    but inflate, and all other tasks share the filtering and compressing.
     """
-    split = F.lpad(_split_of("pos").cast("string"), len(str(_SPLIT_NUMBERS)), "0")
-    observed, observation = counted(lines.select(split.alias("split"), "pos", "line"))
-    ordered = observed.sortWithinPartitions("split", "pos").drop("pos")
-    writer = ordered.write.partitionBy("split").options(maxRecordsPerFile=lines_per_file, **_FAST_GZIP)
-    writer.text(str(path), lineSep="\n")
+    lines = _read_bytes_as_lines(spark, source, _REMEDY)
+    files = lines.inputFiles()
+    starved = 2 * len(files) <= spark.sparkContext.defaultParallelism and all(file.endswith(".gz") for file in files)
+    length = lines_per_file or (_LINES_PER_RUN if starved else _LINES_PER_FILE)
+    run = F.col("pos") - F.col("pos").bitwiseAND(2**_COUNTER_BITS - 1) % length
+
+    kept, observation = counted(keep(lines.repartition(run) if starved else lines))
+    named = kept.withColumn("from", F.lpad(F.hex(run), 16, "0")).sortWithinPartitions("from", "pos")
+    named.select("from", "line").write.partitionBy("from").options(**_FAST_GZIP).text(str(target), lineSep="\n")
     return observation.get["rows"]
 
 
+def _read_bytes_as_lines(spark: SparkSession, path: str, remedy: str) -> DataFrame:
+    text = spark.read.text(resolve(spark, path, remedy), lineSep="\n", recursiveFileLookup=True)
+    files = sorted(_as_scanned(uri) for uri in text.inputFiles())
+    splits_per_file = _SPLIT_NUMBERS // max(len(files), 1)
+    first_splits = literal_table(
+        spark, [(file, rank * splits_per_file) for rank, file in enumerate(files)], "file string, first long"
+    )
+    scanned = text.select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        _split_in_file(splits_per_file).alias("split"),
+        F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1).alias("counter"),
+    )
+    # One row per file, which is less than Spark itself keeps in memory to plan the scan.
+    located = scanned.join(F.broadcast(first_splits), "file", "left")
+    first = F.coalesce("first", F.raise_error(F.concat(F.lit("file is not in the listing: "), "file")))
+    pos = F.shiftleft(first + F.col("split"), _COUNTER_BITS) + F.col("counter")
+    return located.select(pos.alias("pos"), "line")
+
+
 def _as_scanned(uri: str) -> str:
     """Spell a listed file as the scan does, which leaves out an empty authority."""
     return re.sub(r"^([^:/]+):///", r"\1:/", uri)
@@ -90,7 +111,3 @@ def _split_in_file(splits_per_file: int) -> Column:
     stride = F.floor(size / splits_per_file) + 1
     too_fine = F.raise_error("too many splits to keep line order: raise spark.sql.files.maxPartitionBytes")
     return F.when((length >= stride) | (start + length == size), F.floor(start / stride)).otherwise(too_fine)
-
-
-def _split_of(pos: str) -> Column:
-    return F.shiftright(pos, _COUNTER_BITS)
