@@ -163,6 +163,12 @@ def test_operators_give_the_same_tables_without_files(spark):
     assert rows(tables.sort_events(tables.build_events(triples, names, default_rules()["dates"]))) == EVENTS
 
 
+def test_a_few_facts_are_named_from_a_dictionary_too_large_to_broadcast(huge):
+    triples = triples_frame(huge, DUMP)
+    names = build_names(triples).union(huge.range(500).selectExpr("concat('m.', id)", "'Unused'"))
+    assert bag(tables.build_people(triples, names)) == PEOPLE
+
+
 def test_literals_are_cut_after_decoding_and_counted(spark, tmp_path):
     texts = {'"abcd"': "abcd", '"abcde"': "abcd", r'"\t\r\n\t\t"': "\t\n\t\t", "bare_and_long": "bare_and_long"}
     texts['"' + "\U0001f600" * 5 + '"@de'] = "\U0001f600" * 4
@@ -195,6 +201,7 @@ def test_filters_reach_the_parquet_scan(spark, dump, built, tmp_path):
         ("count {dump}", ["|33 |"]),
         ("histogram {dump} --save {tmp}", [QUOTE]),
         ("blocks {dump}", ["|not_sorted|31     |33     |"]),
+        ("peek {dump} --start 2 --size 1", ["Another", "|3 "]),
         ("peek {dump} --start 32 --size 5", ["|32     |# note", "|33 "]),
         ("search {dump} --entity m.b --compact", ["</m.b>", "|7  |"]),
         ("search {dump} --subject m.b --save {tmp}", ["|4  |"]),

@@ -127,6 +127,6 @@ def test_compaction_bounds_what_a_reader_opens(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], compact_every=2)
     for batch_id in (0, 1, 1, 2, 3, 4):
         changes = literal_table(spark, [(-1, batch_id), (batch_id, 0)], "key int, value int")
-        table.upsert(changes.coalesce(1), batch_id)
+        table.apply(changes.coalesce(1), batch_id)
     assert sorted(rows(table.read())) == [(-1, 4), *((key, 0) for key in range(5))]
     assert len(table.read().inputFiles()) == 2

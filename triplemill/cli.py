@@ -20,7 +20,7 @@ from triplemill.plans.exports import export_histogram, export_lines, export_tabl
 from triplemill.rules import RuleBook, default_rules
 from triplemill.scale.pinning import pin
 from triplemill.session import create_session, session_vocabulary
-from triplemill.sources.dump import read_dump
+from triplemill.sources.dump import read_beginning, read_dump
 from triplemill.sources.names import read_names
 from triplemill.sources.rule_lists import read_rule_book
 from triplemill.sources.versions import MissingInputError
@@ -96,7 +96,8 @@ def _blocks(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame
 
 def _peek(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
     """Show a slice of a dump, from a given or a random line."""
-    yield search.peek(pin(read_dump(spark, args.dump)).frame, args.start, args.size)
+    start = search.random_start() if args.start is None else args.start
+    yield search.peek(read_beginning(spark, args.dump, max(start + args.size, 1)), start, args.size)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:

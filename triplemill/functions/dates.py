@@ -6,6 +6,8 @@ Casting would invent a month and a day, so the parts are kept as separate number
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from triplemill.functions.reuse import column_function
+
 _MONTH = r"(?:0[1-9]|1[0-2])"
 _COMMON_DAY = rf"{_MONTH}-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 _MULTIPLE_OF_FOUR = r"(?:[02468][048]|[13579][26])"
@@ -14,31 +16,37 @@ _FULL_DATE = rf"\d{{4}}-(?:{_COMMON_DAY})|(?:{_LEAP_YEAR})-02-29"
 _VALID_DATE = rf"^-?(?:\d{{4}}(?:-{_MONTH})?\z|(?:{_FULL_DATE})(?:T|\z))"
 
 
+@column_function
 def is_valid_date(date: Column) -> Column:
     """Whether a text is a year, month or day of the proleptic Gregorian calendar, which has a year 0."""
     return date.rlike(_VALID_DATE)
 
 
+@column_function
 def valid_year(date: Column) -> Column:
     """The signed year of a valid date; null for any other text."""
     return F.when(is_valid_date(date), year_of(date))
 
 
+@column_function
 def year_of(valid_date: Column) -> Column:
     """The signed year of a date that is known to be valid."""
     return F.substring(valid_date, 1, _sign_width(valid_date) + 4).try_cast("int")
 
 
+@column_function
 def month_of(valid_date: Column) -> Column:
     """The month of a valid date; null if it names only a year."""
     return _two_digits(valid_date, 6)
 
 
+@column_function
 def day_of(valid_date: Column) -> Column:
     """The day of a valid date; null if it names only a year or month."""
     return _two_digits(valid_date, 9)
 
 
+@column_function
 def decade_of(year: Column) -> Column:
     """The multiple of ten at or below a year, so -5 gives -10."""
     return year - F.pmod(year, 10)

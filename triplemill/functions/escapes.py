@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from triplemill.functions.reuse import column_function
+
 REPLACEMENT_CHARACTER = "\ufffd"
 
 _UNIT = r"\p{XDigit}{4}"
@@ -28,6 +30,7 @@ _LITERAL_TOKEN = "|".join([r"[^\\]+", _utf16_token(r"\\u"), r"\\U\p{XDigit}{8}",
 _TITLE_TOKEN = "|".join([r"[^$]+", _utf16_token(r"\$"), r"\$"])
 
 
+@column_function
 def decode_literal(raw: Column) -> Column:
     r"""Resolve ``\n``, ``\t``, ``\r``, ``\uXXXX`` and ``\UXXXXXXXX``; any other ``\x`` gives ``x``.
 
@@ -37,6 +40,7 @@ def decode_literal(raw: Column) -> Column:
     return _decode_tokens(raw, "\\", _LITERAL_TOKEN, _literal_token)
 
 
+@column_function
 def decode_title(raw: Column) -> Column:
     """Turn a title key into a name: literal escapes first, then ``$XXXX`` units, then ``_`` as a space."""
     # The one-element array binds the decoded text to a variable, so that it is computed only once.

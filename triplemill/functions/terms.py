@@ -3,19 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from triplemill.functions.reuse import column_function
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 
+@column_function
 def in_namespace(term: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     """Whether a term names one of the graph's own entities or predicates."""
     return term.startswith(vocabulary.prefix)
 
 
+@column_function
 def local_id(term: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     """The short id of a term that is known to lie in the namespace."""
     return _unwrap(term, vocabulary.prefix)
 
 
+@column_function
 def short_id(term: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     """A term without its namespace and brackets. Terms without brackets stay whole."""
     return (
@@ -25,11 +29,13 @@ def short_id(term: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Colum
     )
 
 
+@column_function
 def is_literal(term: Column) -> Column:
     """Whether a term opens with a quote and has another one later."""
     return term.startswith('"') & (F.octet_length(_suffix(term)) < F.octet_length(term) - 1)
 
 
+@column_function
 def object_kind(term: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     """Classify a term as ``entity``, ``uri``, ``literal``, ``invalid`` (an unclosed quote) or ``bare``."""
     return (
@@ -41,16 +47,19 @@ def object_kind(term: Column, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Co
     )
 
 
+@column_function
 def raw_text(literal: Column) -> Column:
     """The text between a literal's first and last quote, still escaped."""
     return _trim_bytes(literal, 1, F.octet_length(_suffix(literal)) + 1)
 
 
+@column_function
 def language(literal: Column) -> Column:
     """A literal's language tag as written, possibly empty; null if it has none."""
     return _annotation(literal, "@")
 
 
+@column_function
 def datatype(literal: Column) -> Column:
     """A literal's datatype term as written; null if it has none."""
     return _annotation(literal, "^^")

@@ -3,38 +3,47 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from triplemill.functions.reuse import column_function
 
+
+@column_function
 def trim_space(text: Column) -> Column:
     """Remove white space from both ends."""
     return F.btrim(text, F.lit(" \t\n\v\f\r"))
 
 
+@column_function
 def is_data_line(line: Column) -> Column:
     """Whether a line is neither a comment nor blank."""
     return line.startswith("<") | (~line.startswith("#") & line.rlike(r"\S"))
 
 
+@column_function
 def spaced_field(line: Column, number: int) -> Column:
     """The n-th field, from 1, of a line split at runs of spaces and tabs; empty if there are fewer."""
     return F.regexp_extract(line, r"^[ \t]*+" + r"[^ \t]++[ \t]++" * (number - 1) + r"([^ \t]++)", 1)
 
 
+@column_function
 def unix_newlines(text: Column) -> Column:
     """Delete U+0001, then turn CRLF and CR into LF."""
     cleaned = F.regexp_replace(F.replace(text, F.lit("\x01")), "\r\n?", "\n")
     return F.when(text.contains("\r") | text.contains("\x01"), cleaned).otherwise(text)
 
 
+@column_function
 def null_if_empty(text: Column) -> Column:
     """Null in place of the empty string."""
     return F.when(text != "", text)
 
 
+@column_function
 def fold_name(name: Column) -> Column:
     """A name as typed and as stored, made comparable: lower case, with single spaces between words."""
     return F.lower(F.trim(F.regexp_replace(name, r"[\s_]+", " ")))
 
 
+@column_function
 def without_qualifier(name: Column) -> Column:
     """A name without one closing qualifier such as `` (writer)``."""
     return F.regexp_replace(name, r" \([^()]*+\)\z", "")

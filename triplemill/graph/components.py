@@ -31,16 +31,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def connected_components(edges: DataFrame) -> Pinned:
     """``(node, component)`` for two columns of non-null text ids. A component is named by its smallest id."""
-    edges, layers = edges.toDF("a", "b"), []
+    local, layers = _merge_in_tasks(edges), []
     for iteration in count():
-        local = pin_as_table(edges.mapInArrow(_merge_locally, "node string, root string"))
         roots = local.frame.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("largest"))
         layer = pin(roots, disputed=F.count_if(F.col("component") != F.col("largest")))
         layers.append(layer.view(layer.frame.drop("largest")))
-        if not layer.metrics["disputed"]:
-            break
-        bridges = balanced_join(local.frame, layer, "node").where(F.col("root") != F.col("component"))
-        edges = _gather_neighbours(bridges.select("root", "component").toDF("a", "b").distinct(), iteration)
+        with local:
+            if not layer.metrics["disputed"]:
+                break
+            bridges = balanced_join(local.frame, layer, "node").where(F.col("root") != F.col("component"))
+            local = _merge_in_tasks(_gather_neighbours(bridges.select("root", "component").distinct(), iteration))
 
     labels = layers.pop()
     for layer in reversed(layers):
@@ -84,8 +84,13 @@ def family_trees(people: DataFrame) -> DataFrame:
 
 def _gather_neighbours(edges: DataFrame, iteration: int) -> DataFrame:
     """Send each edge to the range of one of its ends, drawn anew each time, so that even a chain shrinks."""
-    owner = F.least(F.xxhash64(F.lit(iteration), "a"), F.xxhash64(F.lit(iteration), "b"))
-    return edges.repartitionByRange(owner, F.xxhash64("a", "b"))
+    owner = F.least(*(F.xxhash64(F.lit(iteration), end) for end in edges.columns))
+    return edges.repartitionByRange(owner, F.xxhash64(*edges.columns))
+
+
+def _merge_in_tasks(edges: DataFrame) -> Pinned:
+    """``(node, root)``: for each task that saw a node, the smallest node that it found connected to it."""
+    return pin_as_table(edges.toDF("a", "b").mapInArrow(_merge_locally, "node string, root string"))
 
 
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,27 +8,27 @@ from triplemill.plans.exports import export_documents
 
 
 def person_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn one row per fact into one row per person."""
+    """Pivot people into records with dates, gender, birthplace, nationalities and professions."""
     return people.person_profiles(Catalog(spark, data_dir).table("people_facts"))
 
 
 def married_couples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the nameless marriage nodes into couples with dates."""
+    """Pair up the spouses that share a marriage node, with their names and the period of the marriage."""
     return people.married_couples(Catalog(spark, data_dir).table("people_facts"))
 
 
 def top_professions_by_nationality(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Show the commonest professions of each nationality."""
+    """Rank professions within each nationality, as head counts and as shares of its people."""
     return people.top_professions_by_nationality(Catalog(spark, data_dir).table("people_facts"), k)
 
 
 def place_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each place with its name, checked coordinates and containers."""
+    """Pivot places into records for maps, leaving out coordinates that are ambiguous or out of range."""
     return places.place_gazetteer(Catalog(spark, data_dir).table("location_facts"))
 
 
 def nearest_place(spark: SparkSession, data_dir: str, max_km: float = 50.0) -> DataFrame:
-    """Find each located place's nearest neighbour, to spot duplicates and give context."""
+    """Match every place that has coordinates with the closest other one; a distance near 0 hints at a double."""
     return places.nearest_places(places.place_positions(Catalog(spark, data_dir).table("location_facts")), max_km)
 
 
@@ -38,28 +38,33 @@ def chronological_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count events per predicate and decade, with the precision of their dates."""
+    """Show how the events of each predicate spread over time, and how many dates are vague or unusable."""
     return timeline.events_per_decade(Catalog(spark, data_dir).table("event_facts"))
 
 
 def lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute ages at death, flag impossible ones, and compare each with the same birth decade."""
+    """Subtract birth from death years, with a plausibility flag and the median age of the birth cohort."""
     return timeline.lifespans(Catalog(spark, data_dir).table("event_facts"))
 
 
 def people_alive_during_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each historical event the people whose known lifetime overlaps it."""
+    """Tell how many recorded contemporaries each historical event had."""
     return timeline.people_alive_during_events(Catalog(spark, data_dir).table("event_facts"))
 
 
+def date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the lives and events whose dates contradict each other, allowing for their differing precision."""
+    return timeline.date_conflicts(Catalog(spark, data_dir).table("event_facts"))
+
+
 def similar_names(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Find nearly identical names of people and places, which hint at misspellings and duplicates."""
+    """Pair up names that share most of their trigrams, as leads for an editor who is hunting typos."""
     return similarity.similar_names(Catalog(spark, data_dir).facts.select("subject_name").toDF("name"), threshold)
 
 
 def export_entity_documents(
     spark: SparkSession, data_dir: str, out: str | None = None, page_size: int = documents.FACTS_PER_PAGE
 ) -> DataFrame:
-    """Save people and places as nested JSON documents for a search index, huge ones in several pages."""
+    """Write each subject's facts as JSON lines of bounded size, which a search engine can ingest."""
     data = Catalog(spark, data_dir)
     return export_documents(documents.entity_documents(data.facts, page_size), data.output(out, "documents"))

@@ -8,7 +8,7 @@ from triplemill.plans.exports import export_lines, export_table
 
 
 def check_subject_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each subject's lines are contiguous, and name the first subject that reappears."""
+    """Tell whether the dump can be read one subject at a time, and if not, on which line that first fails."""
     return blocks.check_subject_blocks(Catalog(spark, data_dir).lines)
 
 
@@ -21,19 +21,19 @@ def regroup_dump(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def audit_dump_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Quarantine the lines that a build would silently drop or misread."""
+    """Save every malformed line with the reason, since a build passes over such lines without a word."""
     data = Catalog(spark, data_dir)
     return export_table(validation.audit_lines(data.lines), data.output(out, "quarantine"))
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the entities that the dump points to but says nothing about."""
+    """List link targets that never occur as a subject, a sign of a truncated or partial dump."""
     data = Catalog(spark, data_dir)
     return validation.dangling_references(data.triples, data.vocabulary)
 
 
 def type_mirror_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where the three ways of stating a type disagree, before dropping any of them as redundant."""
+    """List typings that lack one of their three mirrored statements, which excluding the others could lose."""
     data = Catalog(spark, data_dir)
     return validation.type_mirror_gaps(data.triples, data.vocabulary)
 
@@ -45,30 +45,33 @@ def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_reverse_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the inverse facts that the schema calls for and the dump lacks."""
+    """List the links to add so that each pair of reverse properties holds in both directions."""
     data = Catalog(spark, data_dir)
     return validation.missing_reverse_links(data.triples, data.vocabulary)
 
 
 def title_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the entities whose name depends on line order, with the titles that lose."""
+    """List ids with competing titles, which would be renamed if the dump were reordered."""
     data = Catalog(spark, data_dir)
     return names.title_conflicts(data.triples, data.vocabulary)
 
 
 def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the entities that share a name and need telling apart."""
+    """List ids whose names coincide once case and a closing qualifier are ignored."""
     data = Catalog(spark, data_dir)
     return names.ambiguous_names(names.build_names(data.triples, data.vocabulary))
 
 
 def names_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name more entities, by falling back from the title to names and labels."""
+    """Build a wider dictionary, in which names and labels stand in for a missing title.
+
+    Each row says in ``source`` where its name came from, so that users can decide how far to trust it.
+    """
     data = Catalog(spark, data_dir)
     return names.names_with_fallback(data.triples, data.vocabulary)
 
 
 def most_cited_unnamed(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """List the most linked entities without a name, for which a title would help most."""
+    """Rank nameless ids by how many subjects link to them, as a to-do list for editors."""
     data = Catalog(spark, data_dir)
-    return names.most_cited_unnamed(data.filtered_links, names.build_names(data.filtered_triples, data.vocabulary), k)
+    return names.most_cited_unnamed(data.filtered_links, data.names, k)

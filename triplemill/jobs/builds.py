@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplemill import schemas
 from triplemill.jobs.catalog import Catalog
-from triplemill.operators import cleaning, names, tables, timeline
+from triplemill.operators import cleaning, tables, timeline
 from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
 from triplemill.plans import build
 from triplemill.sources.names import read_names
@@ -14,7 +14,10 @@ from triplemill.sources.tables import read_numbered, read_table
 
 
 def stage_triples(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Parse the filtered dump once into a splittable table of triples that keeps file order."""
+    """Save the triples that are not excluded as Parquet, so that later work skips the parsing.
+
+    Terms stay exactly as written, and ``pos`` records the order that they had in the dump.
+    """
     data = Catalog(spark, data_dir)
     out = data.output(out, "triples")
     build.save_triples(data.lines, data.rules["exclude"], out)
@@ -25,10 +28,18 @@ def build_names(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """Name each entity by its first title, and save the dictionary as JSON."""
     data = Catalog(spark, data_dir)
     out = data.output(out, "names")
-    build.save_names(names.build_names(data.filtered_triples, data.vocabulary), out, "json")
+    build.save_names(data.names, out, "json")
     return read_names(spark, out, "json")
 
 
+def export_names_object(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save the dictionary as one JSON object from id to name, for programs that load it as a map."""
+    data = Catalog(spark, data_dir)
+    out = data.output(out, "names")
+    build.save_names(data.names, out, "object")
+    return read_names(spark, out, "object")
+
+
 def build_people(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the cleaned English facts about people, with the names of both ends."""
     data = Catalog(spark, data_dir)
@@ -56,10 +67,14 @@ def build_custom_domain(
 
 
 def build_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Save one row per date fact, unsorted, with the name of its subject."""
+    """Save the literals of the ``dates`` predicates as named events, ready to be sorted.
+
+    A date is kept as its raw text, whatever its language, type or validity.
+    """
     data = Catalog(spark, data_dir)
     out = data.output(out, "events-unsorted")
-    build.save_events(_events(data), out)
+    events = tables.build_events(data.filtered_triples, data.names, data.rules["dates"], data.vocabulary)
+    build.save_events(events, out)
     return read_table(spark, out, schemas.EVENTS)
 
 
@@ -75,7 +90,9 @@ def named_month_from_dump(
     spark: SparkSession, data_dir: str, start: str = "1986-03", end: str = "1986-04"
 ) -> DataFrame:
     """Tell what happened in a month and to whom, straight from the dump and without saving a table."""
-    return timeline.events_between(_events(Catalog(spark, data_dir)), start, end, named_only=True)
+    data = Catalog(spark, data_dir)
+    dated = tables.date_facts(data.filtered_triples, data.rules["dates"], data.vocabulary)
+    return tables.name_events(timeline.events_between(dated, start, end), data.names).dropna(subset="subject_name")
 
 
 def clean_statements(spark: SparkSession, data_dir: str, max_chars: int = MAX_LITERAL_CHARS) -> DataFrame:
@@ -85,18 +102,15 @@ def clean_statements(spark: SparkSession, data_dir: str, max_chars: int = MAX_LI
 
 
 def pass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each pass of the build how many triples it selects, rows it keeps and literals it cuts."""
+    """Preview a build: what its four passes would scan, keep and truncate.
+
+    Nothing is written, so this is a cheap way to try out a change to the rule lists.
+    """
     data = Catalog(spark, data_dir)
     return tables.pass_metrics(data.filtered_triples, data.rules, vocabulary=data.vocabulary)
 
 
 def _build_domain(data: Catalog, prefixes: Sequence[str], language: str | None, max_chars: int, out: str) -> DataFrame:
-    triples = data.filtered_triples
-    dictionary = names.build_names(triples, data.vocabulary)
-    build.save_facts(tables.build_domain(triples, dictionary, prefixes, language, max_chars, data.vocabulary), out)
+    facts = tables.build_domain(data.filtered_triples, data.names, prefixes, language, max_chars, data.vocabulary)
+    build.save_facts(facts, out)
     return read_table(data.spark, out, schemas.FACTS)
-
-
-def _events(data: Catalog) -> DataFrame:
-    dictionary = names.build_names(data.filtered_triples, data.vocabulary)
-    return tables.build_events(data.filtered_triples, dictionary, data.rules["dates"], data.vocabulary)

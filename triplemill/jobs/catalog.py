@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from triplemill import schemas
+from triplemill.operators.names import build_names
 from triplemill.operators.triples import exclude_predicates, extract_links, parse_triples
 from triplemill.plans.build import TABLES as BUILT_TABLES
 from triplemill.rules import RuleBook
@@ -76,6 +77,11 @@ class Catalog:
         """The links among those triples."""
         return extract_links(self.filtered_triples, self.vocabulary)
 
+    @cached_property
+    def names(self) -> DataFrame:
+        """The dictionary that those triples give."""
+        return build_names(self.filtered_triples, self.vocabulary)
+
     @cached_property
     def fact_tables(self) -> dict[str, DataFrame]:
         """The people and locations tables, by label."""

@@ -14,33 +14,33 @@ def place_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def births_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the people born in each place, or anywhere inside it."""
+    """Roll birthplaces up the hierarchy of containers, counting a person once in each region."""
     data = Catalog(spark, data_dir)
     return ancestry.births_by_region(data.table("people_facts"), data.table("location_facts"))
 
 
 def ancestor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each person's known ancestry, and flag those recorded as their own ancestor."""
+    """Tell how many forebears and generations are known for each person, and where descent runs in a circle."""
     return ancestry.ancestor_counts(Catalog(spark, data_dir).table("people_facts"))
 
 
 def family_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group people into families that are connected by descent or marriage."""
+    """Label everyone with their extended family, following parents, children and spouses without limit."""
     return components.family_trees(Catalog(spark, data_dir).table("people_facts"))
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the main body of the filtered graph and each island that is cut off from it."""
+    """Split the filtered graph into its connected parts; small ones usually lack a link to the rest."""
     return components.graph_components(Catalog(spark, data_dir).filtered_links)
 
 
 def entity_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Score the importance of every entity with PageRank, for ordering search results."""
+    """Run PageRank over the filtered links, so that prominent entities can be shown first."""
     return rank.page_rank(Catalog(spark, data_dir).filtered_links, iterations)
 
 
 def resolve_replaced_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each chain of replaced ids to the id that is current."""
+    """Map every retired id to its final successor, for rewriting old links in one join."""
     data = Catalog(spark, data_dir)
     return redirects.resolve_replaced_ids(extract_links(data.triples, data.vocabulary))
 
@@ -52,17 +52,17 @@ def encode_graph_ids(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def film_collaborators(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Find each film person's closest collaborators by shared films."""
+    """Rank, for each actor or film maker, the ``k`` people they have made the most films with."""
     return films.top_collaborators(_credits(spark, data_dir), k)
 
 
 def degrees_of_separation(spark: SparkSession, data_dir: str, origin: str = "m.0e01") -> DataFrame:
-    """Tell how many shared films separate every film person from one of them."""
+    """Trace the shortest chain of common films from ``origin`` to everyone who can be reached."""
     return films.degrees_of_separation(_credits(spark, data_dir), origin)
 
 
 def film_communities(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """Find circles of film people who keep working together."""
+    """Sort actors and film makers into troupes, by propagating labels along their common films."""
     return films.film_communities(_credits(spark, data_dir), iterations)
 
 

@@ -15,7 +15,10 @@ def count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicate_histogram(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Count the lines of every predicate, and save the counts as text, largest first."""
+    """Tally lines by their second field, to see what the bulk of a dump consists of.
+
+    The tally is also saved as ``count predicate`` text in descending order.
+    """
     data = Catalog(spark, data_dir)
     counts = pin(profiling.predicate_counts(data.lines)).frame
     export_histogram(counts, data.output(out, "histogram"))
@@ -23,13 +26,16 @@ def predicate_histogram(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def dump_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many lines and bytes the dump has, and how many each excluded predicate takes."""
+    """Weigh the exclude list: lines and bytes per rule, next to what is kept and the total."""
     data = Catalog(spark, data_dir)
     return profiling.size_report(data.lines, data.rules["exclude"])
 
 
 def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each rule selects, to find dead rules and overly broad ones."""
+    """Test the rule lists against the dump: zero hits mean a typo, and very many a loose prefix.
+
+    A triple counts for every rule that it matches, and nothing is excluded beforehand.
+    """
     data = Catalog(spark, data_dir)
     return profiling.rule_hit_counts(data.triples, data.rules)
 
@@ -46,13 +52,13 @@ def language_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_date_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the predicates that hold dates, and tell which of them the date list lacks."""
+    """Suggest additions to the ``dates`` list, from the datatypes of each predicate's literals."""
     data = Catalog(spark, data_dir)
     return profiling.discover_date_predicates(data.triples, data.rules["dates"], data.vocabulary)
 
 
 def predicate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the graph by domain, type and property, to choose prefixes for new tables."""
+    """Break triples and subjects down along the dots of predicate ids, showing what a prefix would select."""
     data = Catalog(spark, data_dir)
     return profiling.predicate_rollup(data.triples, data.vocabulary)
 
@@ -65,12 +71,12 @@ def approx_domain_cardinalities(spark: SparkSession, data_dir: str, out: str | N
 
 
 def literal_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how long each predicate's literals are, to choose a safe length cap."""
+    """Give the median, 90th and 99th percentile and maximum of literal length, for setting ``max_chars``."""
     data = Catalog(spark, data_dir)
     return profiling.literal_length_quantiles(data.triples, vocabulary=data.vocabulary)
 
 
 def frequent_entities(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
-    """Find the hubs that dominate the links of the dump."""
+    """List the ids at the ends of a large share of all links, which are the hot keys of any join."""
     data = Catalog(spark, data_dir)
     return profiling.frequent_entities(extract_links(data.triples, data.vocabulary), min_share)

@@ -14,12 +14,15 @@ def row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
-    """Count rows, predicates and, by estimate unless ``exact``, subjects of the people and locations tables."""
+    """Size up both fact tables after a build: rows, predicates and subjects.
+
+    Subjects are estimated from a sketch unless ``exact`` is set.
+    """
     return reports.table_shape(Catalog(spark, data_dir).fact_tables, exact)
 
 
 def top_predicates(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """List the commonest predicates of the people table and of the locations table."""
+    """Show which ``k`` predicates fill each fact table, to catch a prefix that lets in too much."""
     return reports.top_predicates(Catalog(spark, data_dir).fact_tables, k)
 
 
@@ -41,13 +44,13 @@ def events_in_month(
 
 
 def batch_entity_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the spot-check card for every requested entity id."""
+    """Answer each id in ``entity_lookups`` with its first facts and its total number of them."""
     data = Catalog(spark, data_dir)
     return lookups.entity_cards(data.table("entity_lookups"), data.facts)
 
 
 def resolve_name_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every typed name to an id, preferring the best-described of several namesakes."""
+    """Answer each name in ``entity_lookups`` with the matching id that has the most facts."""
     data = Catalog(spark, data_dir)
     return lookups.resolve_names(data.table("entity_lookups"), union_all([data.facts, data.table("event_facts")]))
 

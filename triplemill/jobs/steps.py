@@ -97,14 +97,16 @@ def decode_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_subject_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the name of every statement's subject."""
     data = Catalog(spark, data_dir)
-    named = names.join_subject_names(_statements(data), names.build_names(data.triples, data.vocabulary))
+    subjects = _statements(data).select("pos", "subject")
+    named = names.join_subject_names(subjects, names.build_names(data.triples, data.vocabulary))
     return named.select("pos", "subject", "subject_name")
 
 
 def join_object_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the name of every statement's object, if that is an entity."""
     data = Catalog(spark, data_dir)
-    named = names.join_object_names(_statements(data), names.build_names(data.triples, data.vocabulary))
+    objects = _statements(data).select("pos", "object_id")
+    named = names.join_object_names(objects, names.build_names(data.triples, data.vocabulary))
     return named.select("pos", "object_id", "object_name")
 
 

@@ -1,6 +1,7 @@
-"""Jobs that save a table and then bring it up to date."""
+"""Jobs that bring saved tables up to date, and that look into the patch feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplemill.jobs.catalog import Catalog
 from triplemill.operators import patches
@@ -30,12 +31,25 @@ def refresh_event_names(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def statement_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Save when each patched statement held, so that the graph can be read as of any time."""
+    """Turn the patch feed into a saved table of the periods in which each edited statement was true."""
     data = Catalog(spark, data_dir)
     history = patches.statement_history(data.triples, data.table("dump_patches"))
     return export_table(history, data.output(out, "history"))
 
 
+def graph_as_of(spark: SparkSession, data_dir: str, moment: str = "2024-03-15 00:00:00") -> DataFrame:
+    """Give the triples as they stood at a moment, to reproduce a result that was computed then."""
+    data = Catalog(spark, data_dir)
+    made = data.table("dump_patches").where(F.col("changed_at") <= F.lit(moment).cast("timestamp_ntz"))
+    return patches.apply_patches(data.triples, patches.last_patches(made)).select(*patches.STATEMENT)
+
+
+def editor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how many of each editor's patches took effect and how many were undone, to expose idle or warring bots."""
+    data = Catalog(spark, data_dir)
+    return patches.editor_impact(data.triples, data.table("dump_patches"))
+
+
 def _merge_feed(data: Catalog, table: merges.PatchedTable) -> DataFrame:
     if not table.exists():
         table.save(data.triples)

@@ -67,7 +67,7 @@ def _clues(people: DataFrame, events: DataFrame) -> DataFrame:
     facts = people.select("subject", "predicate", "object").dropna().where(visible)
     years = pin(
         facts.union(events.select("subject", "predicate", "date").dropna().where(visible))
-        .withColumn("year", valid_year(F.col("object")))
+        .withColumn("year", valid_year("object"))
         .where(F.col("year").isNotNull())
         .groupBy("subject", "predicate")
         .agg(F.min("year").alias("year"))

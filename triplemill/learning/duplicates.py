@@ -74,17 +74,17 @@ def match_duplicate_people(
 def _records(triples: DataFrame, personal: Column, vocabulary: Vocabulary) -> Pinned:
     """One row per person, with an ``id`` and one value for each attribute."""
     values = (
-        F.min(F.when(F.col("p") == vocabulary.term(predicate), null_if_empty(F.col("object")))).alias(name)
+        F.min(F.when(F.col("p") == vocabulary.term(predicate), null_if_empty("object"))).alias(name)
         for name, predicate in _FACTS.items()
     )
     about_people = personal | F.col("p").isin(*map(vocabulary.term, _FACTS.values()))
     facts = (
-        classify_objects(triples.where(about_people & terms.in_namespace(F.col("s"), vocabulary)), vocabulary)
-        .groupBy(terms.local_id(F.col("s"), vocabulary).alias("id"))
+        classify_objects(triples.where(about_people & terms.in_namespace("s", vocabulary)), vocabulary)
+        .groupBy(terms.local_id("s", vocabulary).alias("id"))
         .agg(F.bool_or(personal).alias("is_person"), *values)
     )
     named = facts.where("is_person").join(names_with_fallback(triples, vocabulary).hint("merge"), "id", "left")
-    bare_name = F.regexp_replace(fold_name(without_qualifier(F.col("name"))), r",? (i{2,3}|iv|[js]r\.?)\z", "")
+    bare_name = F.regexp_replace(fold_name(without_qualifier("name")), r",? (i{2,3}|iv|[js]r\.?)\z", "")
     words = {"given_name": F.substring_index("name", " ", 1), "family_name": F.substring_index("name", " ", -1)}
     return pin(with_column_once(named, "name", bare_name).withColumns(words).select("id", *_ATTRIBUTES))
 

@@ -24,12 +24,12 @@ def predict_entity_types(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VO
     typing = [vocabulary.term(ids.OBJECT_TYPE), vocabulary.term(ids.TYPE_INSTANCE), bracketed(vocabulary.rdf_type)]
     ends = F.array("s", F.when(is_link(vocabulary), F.col("o")))
     # An entity has at most two features per predicate of the schema, and most entities share all of theirs.
-    uses = F.sort_array(F.collect_set(F.concat_ws(" ", "incoming", terms.short_id(F.col("p"), vocabulary))))
+    uses = F.sort_array(F.collect_set(F.concat_ws(" ", "incoming", terms.short_id("p", vocabulary))))
     described = (
-        triples.where(~F.col("p").isin(typing) & terms.in_namespace(F.col("s"), vocabulary))
+        triples.where(~F.col("p").isin(typing) & terms.in_namespace("s", vocabulary))
         .select("p", F.posexplode(ends).alias("incoming", "term"))
         .where(F.col("term").isNotNull())
-        .groupBy(terms.local_id(F.col("term"), vocabulary).alias("id"))
+        .groupBy(terms.local_id("term", vocabulary).alias("id"))
         .agg(F.array_join(uses, "\t").alias("case"), F.bool_or(F.col("incoming") == 0).alias("is_subject"))
     )
     types = pairs_of(extract_links(triples, vocabulary), ids.OBJECT_TYPE).toDF("id", "label")

@@ -20,8 +20,7 @@ def check_subject_blocks(lines: DataFrame) -> DataFrame:
     Blocks need not be in alphabetical order. Comments and blank lines interrupt no block, but they count
     in ``line_no``.
     """
-    line = F.col("line")
-    data = lines.where(is_data_line(line)).select("pos", spaced_field(line, 1).alias("subject"))
+    data = lines.where(is_data_line("line")).select("pos", spaced_field("line", 1).alias("subject"))
     extents = pin(
         data.groupBy("subject").agg(
             F.min("pos").alias("start"), F.max("pos").alias("end"), F.count("*").alias("lines")

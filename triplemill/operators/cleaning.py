@@ -15,7 +15,7 @@ ENGLISH = "en"
 
 def shorten_ids(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Add ``subject`` and ``predicate``, the short ids of ``s`` and ``p``."""
-    ids = {"subject": F.col("s"), "predicate": F.col("p")}
+    ids = {"subject": "s", "predicate": "p"}
     return triples.withColumns({name: terms.short_id(term, vocabulary) for name, term in ids.items()})
 
 
@@ -25,16 +25,13 @@ def classify_objects(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABU
     ``object`` is a literal's raw text, any other term's short id, or null if invalid. ``object_id`` is set
     for entities only, so that a literal which happens to spell an id is never taken for one.
     """
-    term, kind = F.col("o"), F.col("object_kind")
-    literal = _is_literal()
-    return with_column_once(triples, "object_kind", terms.object_kind(term, vocabulary)).withColumns(
+    kind, literal = F.col("object_kind"), _is_literal()
+    return with_column_once(triples, "object_kind", terms.object_kind("o", vocabulary)).withColumns(
         {
-            "object": F.when(literal, terms.raw_text(term)).when(
-                kind != "invalid", terms.short_id(term, vocabulary)
-            ),
-            "object_id": F.when(kind == "entity", terms.local_id(term, vocabulary)),
-            "lang": F.when(literal, terms.language(term)),
-            "datatype": F.when(literal, terms.datatype(term)),
+            "object": F.when(literal, terms.raw_text("o")).when(kind != "invalid", terms.short_id("o", vocabulary)),
+            "object_id": F.when(kind == "entity", terms.local_id("o", vocabulary)),
+            "lang": F.when(literal, terms.language("o")),
+            "datatype": F.when(literal, terms.datatype("o")),
         }
     )
 
@@ -56,12 +53,12 @@ def filter_language(statements: DataFrame, language: str | None = ENGLISH) -> Da
 
 def decode_literals(statements: DataFrame) -> DataFrame:
     """Resolve the escapes in the ``object`` of literals."""
-    return _rewrite_literals(statements, decode_literal(F.col("object")))
+    return _rewrite_literals(statements, decode_literal("object"))
 
 
 def normalize_newlines(statements: DataFrame) -> DataFrame:
     """In literals, delete U+0001 and turn CRLF and CR into LF."""
-    return _rewrite_literals(statements, unix_newlines(F.col("object")))
+    return _rewrite_literals(statements, unix_newlines("object"))
 
 
 def truncate_literals(statements: DataFrame, max_chars: int = MAX_LITERAL_CHARS) -> DataFrame:
@@ -84,7 +81,7 @@ def extract_dates(statements: DataFrame) -> DataFrame:
 def empty_to_null(frame: DataFrame, *columns: str) -> DataFrame:
     """Turn empty strings into null, in the given columns or else in all text columns."""
     names = columns or [name for name, data_type in frame.dtypes if data_type == "string"]
-    return frame.withColumns({name: null_if_empty(F.col(name)) for name in names})
+    return frame.withColumns({name: null_if_empty(name) for name in names})
 
 
 def clean_statements(
@@ -92,7 +89,7 @@ def clean_statements(
 ) -> DataFrame:
     """Clean every triple without dropping any, keeping each object's kind, language and datatype."""
     cleaned = clean_literals(classify_objects(shorten_ids(triples, vocabulary), vocabulary), max_chars)
-    datatype = terms.short_id(F.col("datatype"), vocabulary).alias("datatype")
+    datatype = terms.short_id("datatype", vocabulary).alias("datatype")
     return empty_to_null(
         cleaned.select("pos", "subject", "predicate", "object_kind", "object", "lang", datatype, "truncated")
     )

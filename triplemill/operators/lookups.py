@@ -29,12 +29,12 @@ def resolve_names(requests: DataFrame, mentions: DataFrame) -> DataFrame:
     ``mentions`` has a ``(subject, subject_name)`` row for every fact. Case, underscores and spacing are ignored.
     """
     typed = F.col("entity_name")
-    asked = requests.where(typed.isNotNull()).select("request_id", fold_name(typed).alias("folded"))
+    asked = requests.where(typed.isNotNull()).select("request_id", fold_name("entity_name").alias("folded"))
     spellings, questions = pin_all(
         mentions.where(F.col("subject").isNotNull()).groupBy("subject", "subject_name").count(),
         asked.select("folded").distinct().where(F.col("folded") != ""),
     )
-    folded = with_column_once(spellings.frame, "folded", fold_name(F.col("subject_name")))
+    folded = with_column_once(spellings.frame, "folded", fold_name("subject_name"))
     candidates = sparse_join(folded.select("subject", "folded"), questions, "folded", "left_semi").distinct()
     sizes = spellings.frame.groupBy("subject").agg(F.sum("count").alias("facts"))
     best = F.min_by("subject", F.struct(-F.col("facts"), "subject")).alias("best_id")

@@ -13,19 +13,22 @@ from triplemill.scale.ordering import top_rows
 from triplemill.scale.pinning import Pinned, as_pinned, pin
 from triplemill.vocabulary import DEFAULT_VOCABULARY, OBJECT_NAME, Vocabulary, bracketed
 
+# With more names than this per statement, as for a batch of patches, only the names in use enter the join.
+_NAMES_PER_FEW_ROWS = 8
+
 
 def is_title(vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     """Whether a triple gives an entity a literal title, in any language."""
     return (
         (F.col("p") == bracketed(vocabulary.title))
-        & terms.in_namespace(F.col("s"), vocabulary)
-        & terms.is_literal(F.col("o"))
+        & terms.in_namespace("s", vocabulary)
+        & terms.is_literal("o")
     )
 
 
 def select_titles(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Keep the title triples, and add the entity's ``id`` and the still escaped ``title``."""
-    columns = {"id": terms.local_id(F.col("s"), vocabulary), "title": terms.raw_text(F.col("o"))}
+    columns = {"id": terms.local_id("s", vocabulary), "title": terms.raw_text("o")}
     return triples.where(is_title(vocabulary)).withColumns(columns)
 
 
@@ -36,7 +39,7 @@ def first_title(titles: DataFrame, order: Column | str = "pos") -> DataFrame:
 
 def decode_titles(titles: DataFrame) -> DataFrame:
     """Replace ``title`` by the readable ``name``."""
-    return with_column_once(titles, "name", decode_title(F.col("title"))).drop("title")
+    return with_column_once(titles, "name", decode_title("title")).drop("title")
 
 
 def build_names(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
@@ -46,24 +49,17 @@ def build_names(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY)
 
 def join_subject_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
     """Add ``subject_name``, null where the subject has no name."""
-    return balanced_join(statements, as_pinned(names).renamed("subject", "subject_name"), "subject", "left")
+    return _look_up(statements, names, subject="subject_name")
 
 
-def join_object_names(
-    statements: DataFrame, names: DataFrame | Pinned, profile: DataFrame | None = None
-) -> DataFrame:
+def join_object_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
     """Add ``object_name`` by ``object_id``. The null id of all literals is spread like any hot key."""
-    dictionary = as_pinned(names).renamed("object_id", "object_name")
-    return balanced_join(statements, dictionary, "object_id", "left", profile)
+    return _look_up(statements, names, object_id="object_name")
 
 
 def join_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
     """Add both ``subject_name`` and ``object_name``."""
-    names = as_pinned(names)
-    if not names.fits_broadcast:
-        # Two searches for hot keys and the joins themselves would each clean the statements anew.
-        statements = pin(statements).frame
-    return join_object_names(join_subject_names(statements, names), names, profile=statements)
+    return _look_up(statements, names, subject="subject_name", object_id="object_name")
 
 
 def replace_names(
@@ -96,7 +92,7 @@ def title_conflicts(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABUL
 
 def ambiguous_names(names: DataFrame) -> DataFrame:
     """The ids that share a ``base_name`` (no qualifier, lower case), with their number of ``namesakes``."""
-    based = pin(names.withColumn("base_name", F.lower(without_qualifier(F.col("name"))))).frame
+    based = pin(names.withColumn("base_name", F.lower(without_qualifier("name")))).frame
     counts = based.where(F.col("base_name") != "").groupBy("base_name").agg(F.count("*").alias("namesakes"))
     shared = balanced_join(based, counts.where(F.col("namesakes") > 1), "base_name")
     return shared.select("id", "name", "base_name", "namesakes")
@@ -108,19 +104,19 @@ def names_with_fallback(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOC
     ``source`` says which: ``title``, ``name_en``, ``label_en`` or ``other``. Empty texts do not count.
     """
     title, name, label = bracketed(vocabulary.title), vocabulary.term(OBJECT_NAME), bracketed(vocabulary.label)
-    predicate, literal = F.col("p"), F.col("o")
+    predicate = F.col("p")
     sources = F.array(*map(F.lit, ("title", "name_en", "label_en", "other")))
-    english = terms.language(literal) == ENGLISH
+    english = terms.language("o") == ENGLISH
     preference = F.when(predicate == title, 0).when(english & (predicate == name), 1).when(english, 2)
     texts = triples.where(
         predicate.isin(title, name, label)
-        & terms.in_namespace(F.col("s"), vocabulary)
-        & terms.is_literal(literal)
+        & terms.in_namespace("s", vocabulary)
+        & terms.is_literal("o")
     ).select(
-        terms.local_id(F.col("s"), vocabulary).alias("id"),
+        terms.local_id("s", vocabulary).alias("id"),
         preference.otherwise(3).alias("preference"),
         "pos",
-        terms.raw_text(literal).alias("text"),
+        terms.raw_text("o").alias("text"),
     )
 
     # An empty first title hides the later ones, so titles compete before the empty texts are dropped.
@@ -131,7 +127,7 @@ def names_with_fallback(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOC
     chosen = winners.where(F.col("winner").isNotNull()).select("id", "winner.*")
     return chosen.select(
         "id",
-        F.when(titled, decode_title(F.col("text"))).otherwise(decode_literal(F.col("text"))).alias("name"),
+        F.when(titled, decode_title("text")).otherwise(decode_literal("text")).alias("name"),
         F.get(sources, "preference").alias("source"),
     )
 
@@ -149,3 +145,19 @@ def most_cited_unnamed(links: DataFrame, names: DataFrame, k: int = 100) -> Data
     )
     unnamed = balanced_join(cited, names.where(F.col("name") != "").select("id"), "id", "left_anti")
     return top_rows(unnamed, [F.desc("referrers"), "id"], k)
+
+
+def _look_up(statements: DataFrame, names: DataFrame | Pinned, **name_columns: str) -> DataFrame:
+    """Add a column of names for each given column of ids."""
+    names = as_pinned(names)
+    if not names.fits_broadcast:
+        # Each search for hot keys, and the joins themselves, would otherwise clean the statements anew.
+        cleaned = pin(statements)
+        statements = cleaned.frame
+        if cleaned.rows * _NAMES_PER_FEW_ROWS < names.rows:
+            used = statements.select(F.explode(F.array(*name_columns)).alias("id")).distinct()
+            names = pin(sparse_join(names.frame, used, "id", "left_semi"))
+    named = statements
+    for id_column, name_column in name_columns.items():
+        named = balanced_join(named, names.renamed(id_column, name_column), id_column, "left", profile=statements)
+    return named

@@ -33,10 +33,10 @@ def unusable_patches(patches: DataFrame) -> DataFrame:
 
 
 def usable_patches(patches: DataFrame) -> DataFrame:
-    """The other patches, as ``(s, p, o, present, patch_id, changed_at)``."""
+    """The other patches, as ``(s, p, o, present, patch_id, changed_at, editor)``."""
     present = (F.col("op") == "add").alias("present")
     usable = judge_patches(patches).where(F.col("problem").isNull())
-    return usable.select(*STATEMENT, present, "patch_id", "changed_at")
+    return usable.select(*STATEMENT, present, "patch_id", "changed_at", "editor")
 
 
 def last_patches(patches: DataFrame) -> DataFrame:
@@ -70,21 +70,45 @@ def statement_history(triples: DataFrame, patches: DataFrame) -> DataFrame:
 
     ``valid_from`` is null for a statement that the dump holds, and ``valid_to`` while it still holds.
     """
-    edits = pin(usable_patches(patches).distinct()).frame
-    in_dump = sparse_join(triples.select(*STATEMENT), edits.select(*STATEMENT).distinct(), STATEMENT, "left_semi")
-    # The dump acts as an add without a time, which sorts ahead of every patch.
-    log = union_all([edits, in_dump.distinct().withColumn("present", F.lit(True))])
-
-    statements = OrderedGroups(edits, STATEMENT, ["changed_at", "patch_id"])
+    log, statements = _edit_log(triples, usable_patches(patches).drop("editor"))
     present = F.col("present")
-    flips = statements.lag(log, "present", "before").where(present != F.coalesce("before", F.lit(False)))
-    # Flips alternate, beginning with an add, so each two of them open and close one interval.
-    version = F.ceil(F.col("flip") / 2).cast("int")
+    # Effective edits alternate, beginning with an add, so each two of them open and close one interval.
+    version = F.ceil(F.col("number") / 2).cast("int")
     return (
-        statements.row_number(flips, "flip")
+        statements.row_number(log.where("effective"), "number")
         .groupBy(*STATEMENT, version.alias("version"))
         .agg(
             F.max(F.when(present, F.col("changed_at"))).alias("valid_from"),
             F.max(F.when(~present, F.col("changed_at"))).alias("valid_to"),
         )
     )
+
+
+def editor_impact(triples: DataFrame, patches: DataFrame) -> DataFrame:
+    """Per editor: usable ``patches``, the ``effective`` ones that changed the graph, and how many were ``undone``.
+
+    An edit is undone by the next effective edit of the same statement, whoever makes that.
+    """
+    log, statements = _edit_log(triples, usable_patches(patches))
+    edits = pin(log.where(F.col("patch_id").isNotNull()).withColumn("author", F.struct("editor"))).frame
+    undoing = statements.lag(edits.where("effective"), "author", "undone").where(F.col("undone").isNotNull())
+    return (
+        union_all([edits.select("editor", "effective"), undoing.select("undone.editor")])
+        .groupBy("editor")
+        .agg(
+            F.count("effective").alias("patches"),
+            F.count_if("effective").alias("effective"),
+            F.count_if(F.col("effective").isNull()).alias("undone"),
+        )
+    )
+
+
+def _edit_log(triples: DataFrame, usable: DataFrame) -> tuple[DataFrame, OrderedGroups]:
+    """Each distinct patch with whether it was ``effective``, and the order of the patches of a statement."""
+    edits = pin(usable.distinct()).frame
+    in_dump = sparse_join(triples.select(*STATEMENT), edits.select(*STATEMENT).distinct(), STATEMENT, "left_semi")
+    # The dump acts as an add without a time, which sorts ahead of every patch.
+    log = union_all([edits, in_dump.distinct().withColumn("present", F.lit(True))])
+    statements = OrderedGroups(edits, STATEMENT, ["changed_at", "patch_id"])
+    effective = F.col("present") != F.coalesce("before", F.lit(False))
+    return statements.lag(log, "present", "before").withColumn("effective", effective), statements

@@ -28,7 +28,7 @@ def count_lines(lines: DataFrame) -> DataFrame:
 
 def predicate_counts(lines: DataFrame) -> DataFrame:
     """Count lines by their second field, split at spaces or tabs so that space-aligned lines count too."""
-    return lines.groupBy(spaced_field(F.col("line"), 2).alias("predicate")).agg(F.count("*").alias("n"))
+    return lines.groupBy(spaced_field("line", 2).alias("predicate")).agg(F.count("*").alias("n"))
 
 
 def size_report(lines: DataFrame, excluded: Sequence[str]) -> DataFrame:
@@ -80,19 +80,19 @@ def rule_hit_counts(
 
 def predicate_profile(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Per predicate: its size, distinct statements, subjects and objects, largest fan-out and object kinds."""
-    statements = triples.groupBy(terms.short_id(F.col("p"), vocabulary).alias("predicate"), "s", "o").count()
+    statements = triples.groupBy(terms.short_id("p", vocabulary).alias("predicate"), "s", "o").count()
     ends = statements.groupingSets([["predicate", "s"], ["predicate", "o"]], "predicate", "s", "o").agg(
         F.sum("count").alias("triples"), F.count("*").alias("statements")
     )
-    per_subject, term = F.col("s").isNotNull(), F.col("o")
+    per_subject = F.col("s").isNotNull()
     return ends.groupBy("predicate").agg(
         _sum_if(per_subject, "triples").alias("triples"),
         _sum_if(per_subject, "statements").alias("statements"),
         F.count("s").alias("subjects"),
         F.count("o").alias("objects"),
         F.max(F.when(per_subject, F.col("statements"))).alias("max_fan_out"),
-        _sum_if(terms.in_namespace(term, vocabulary), "triples").alias("entity_objects"),
-        _sum_if(terms.is_literal(term), "triples").alias("literal_objects"),
+        _sum_if(terms.in_namespace("o", vocabulary), "triples").alias("entity_objects"),
+        _sum_if(terms.is_literal("o"), "triples").alias("literal_objects"),
     )
 
 
@@ -101,8 +101,8 @@ def language_profile(triples: DataFrame, language: str = ENGLISH) -> DataFrame:
 
     A subject's property is lost if none of its literals is in ``language`` or without a tag.
     """
-    literals = triples.where(terms.is_literal(F.col("o")))
-    tagged = literals.groupBy("s", "p", terms.language(F.col("o")).alias("lang")).count()
+    literals = triples.where(terms.is_literal("o"))
+    tagged = literals.groupBy("s", "p", terms.language("o").alias("lang")).count()
     # A subject now has one row per property and language, however many literals it has, so it fits a task.
     survives = F.max(in_language(F.col("lang"), language)).over(Window.partitionBy("s", "p"))
     return (
@@ -121,16 +121,15 @@ def discover_date_predicates(
     triples: DataFrame, listed: Sequence[str], vocabulary: Vocabulary = DEFAULT_VOCABULARY
 ) -> DataFrame:
     """The predicates with literals typed as dates, their range of dates, and whether they are ``listed``."""
-    term = F.col("o")
     datatypes = [bracketed(vocabulary.xsd + name) for name in DATE_DATATYPES]
-    date = F.when(terms.is_literal(term) & terms.datatype(term).isin(datatypes), terms.raw_text(term))
+    date = F.when(terms.is_literal("o") & terms.datatype("o").isin(datatypes), terms.raw_text("o"))
     # Counting first keeps the scan in a hash aggregate; the extremes of a text column need a sorting one.
     dates = triples.groupBy("p", date.alias("date")).count()
     profile = dates.groupBy("p").agg(
         F.sum("count").alias("triples"),
         _sum_if(F.col("date").isNotNull(), "count").alias("dated"),
-        F.min(null_if_empty(F.col("date"))).alias("first_date"),
-        F.max(null_if_empty(F.col("date"))).alias("last_date"),
+        F.min(null_if_empty("date")).alias("first_date"),
+        F.max(null_if_empty("date")).alias("last_date"),
     )
     flagged = profile.where(F.col("dated") > 0).withColumn("listed", predicate_in(listed))
     return flagged.withColumnRenamed("p", "predicate")
@@ -138,9 +137,9 @@ def discover_date_predicates(
 
 def predicate_rollup(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Triples and distinct subjects per ``domain.type.property`` (level 3), type (2), domain (1) and in all (0)."""
-    usage = triples.where(terms.in_namespace(F.col("p"), vocabulary)).groupBy("p", "s").count()
+    usage = triples.where(terms.in_namespace("p", vocabulary)).groupBy("p", "s").count()
     # A subject now has one row per predicate. With those in one task, all four levels count it there.
-    split = with_column_once(usage.repartition("s"), "parts", F.split(terms.local_id(F.col("p"), vocabulary), r"\."))
+    split = with_column_once(usage.repartition("s"), "parts", F.split(terms.local_id("p", vocabulary), r"\."))
     path = {
         "domain": F.array_join(F.slice("parts", 1, F.size("parts") - 2), "."),
         "type_name": F.element_at("parts", -2),
@@ -168,10 +167,10 @@ def literal_length_quantiles(
 ) -> DataFrame:
     """Per predicate: the number of literals, quantiles of their raw length, and the greatest length."""
     histogram = (
-        triples.where(terms.is_literal(F.col("o")))
-        .groupBy("p", F.length(terms.raw_text(F.col("o"))).alias("length"))
+        triples.where(terms.is_literal("o"))
+        .groupBy("p", F.length(terms.raw_text("o")).alias("length"))
         .count()
-        .withColumn("predicate", terms.short_id(F.col("p"), vocabulary))
+        .withColumn("predicate", terms.short_id("p", vocabulary))
     )
     # One row per distinct length, and n distinct lengths take about n * n / 2 characters of input.
     per_predicate = Window.partitionBy("predicate")

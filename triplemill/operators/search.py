@@ -36,13 +36,17 @@ def compact_lines(lines: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY)
     return lines.withColumn("line", F.regexp_replace(local, r"(?<!\s)\s++\.\z", ""))
 
 
+def random_start(seed: int | None = None) -> int:
+    """A line number below a million."""
+    return random.Random(seed).randrange(1, MAX_RANDOM_START)
+
+
 def peek(lines: DataFrame, start: int | None = None, size: int = 25, seed: int | None = None) -> DataFrame:
     """Lines ``start`` to ``start + size``, both inclusive and counted from 1, as ``(line_no, line)``.
 
-    Without a ``start``, one below a million is drawn.
+    Without a ``start``, a random one is drawn.
     """
-    if start is None:
-        start = random.Random(seed).randrange(1, MAX_RANDOM_START)
+    start = random_start(seed) if start is None else start
     if start < 1 or size < 0:
         raise ValueError("start must be at least 1, and size at least 0")
     first = _position_of_line(lines, start)

@@ -18,9 +18,9 @@ def distinct_sketch(column: str) -> Column:
 
 def summarize_domains(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Per ``shard`` and domain, the first part of a predicate's id: a count and two sketches."""
-    domain = F.substring_index(terms.local_id(F.col("p"), vocabulary), ".", 1)
+    domain = F.substring_index(terms.local_id("p", vocabulary), ".", 1)
     return (
-        triples.where(terms.in_namespace(F.col("p"), vocabulary))
+        triples.where(terms.in_namespace("p", vocabulary))
         .groupBy("shard", domain.alias("domain"))
         .agg(
             F.count("*").alias("triples"),

@@ -80,6 +80,11 @@ def date_facts(
     )
 
 
+def name_events(dated: DataFrame, names: DataFrame | Pinned) -> DataFrame:
+    """Complete date facts to rows of the events table."""
+    return cleaning.empty_to_null(join_subject_names(dated, names).select(*EVENT_COLUMNS))
+
+
 def build_events(
     triples: DataFrame,
     names: DataFrame | Pinned,
@@ -87,8 +92,7 @@ def build_events(
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
 ) -> DataFrame:
     """The unsorted events table: one row per date fact, with the name of its subject."""
-    events = join_subject_names(date_facts(triples, predicates, vocabulary), names)
-    return cleaning.empty_to_null(events.select(*EVENT_COLUMNS))
+    return name_events(date_facts(triples, predicates, vocabulary), names)
 
 
 def date_order() -> list[Column]:
@@ -110,21 +114,21 @@ def pass_metrics(
 ) -> DataFrame:
     """What each pass of a build would select, keep and cut, from one scan and without building anything."""
     term = F.col("o")
-    literal = terms.is_literal(term)
-    wanted = literal & cleaning.in_language(terms.language(term), language)
+    literal = terms.is_literal("o")
+    wanted = literal & cleaning.in_language(terms.language("o"), language)
     # Decoding never lengthens a text, so only the few that are too long beforehand need it.
-    long_text = F.when(wanted & (F.octet_length(term) > max_chars), terms.raw_text(term))
+    long_text = F.when(wanted & (F.octet_length(term) > max_chars), terms.raw_text("o"))
     flagged = triples.select(
         predicate_in([vocabulary.title]).alias("names"),
         predicate_under(rules["people"]).alias("people"),
         predicate_under(rules["locations"]).alias("locations"),
         predicate_in(rules["dates"]).alias("events"),
-        F.when(is_title(vocabulary), terms.local_id(F.col("s"), vocabulary)).alias("named_id"),
+        F.when(is_title(vocabulary), terms.local_id("s", vocabulary)).alias("named_id"),
         literal.alias("literal"),
         (wanted | ~term.startswith('"')).alias("fact"),
         long_text.alias("long_text"),
-    ).withColumn("long_text", decode_literal(F.col("long_text")))
-    cut = F.length(unix_newlines(F.col("long_text"))) > max_chars
+    ).withColumn("long_text", decode_literal("long_text"))
+    cut = F.length(unix_newlines("long_text")) > max_chars
 
     def row(name: str, kept: Column, truncated: Column) -> Column:
         return F.struct(F.lit(name), F.count_if(name), kept, F.count_if(F.col(name) & truncated))

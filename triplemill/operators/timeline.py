@@ -1,8 +1,9 @@
 """Query and analyse the events table."""
 
+from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplemill import vocabulary as ids
@@ -13,6 +14,9 @@ from triplemill.scale.pinning import pin
 
 MAX_PLAUSIBLE_AGE = 120
 
+# The predicates that start and end each kind of period.
+PERIODS = {"life": (ids.BIRTH_DATE, ids.DEATH_DATE), "event": (ids.EVENT_START, ids.EVENT_END)}
+
 
 def events_between(events: DataFrame, start: str, end: str, named_only: bool = False) -> DataFrame:
     """Events from ``start`` up to but not including ``end``, compared as text.
@@ -28,9 +32,8 @@ def chronological_timeline(events: DataFrame) -> DataFrame:
 
     ``years_since_previous`` is the time since the same subject's preceding event.
     """
-    date = F.col("date")
-    valid = events.where(F.col("subject").isNotNull() & dates.is_valid_date(date))
-    parts = {"year": dates.year_of(date), "month": dates.month_of(date), "day": dates.day_of(date)}
+    valid = events.where(F.col("subject").isNotNull() & dates.is_valid_date("date"))
+    parts = {"year": dates.year_of("date"), "month": dates.month_of("date"), "day": dates.day_of("date")}
     parsed = valid.select("date", "subject", "predicate").distinct().withColumns(parts)
     timeline = number_rows(parsed, [*parts, "date", "subject", "predicate"], "seq")
 
@@ -50,11 +53,11 @@ def events_per_decade(events: DataFrame) -> DataFrame:
 
     Null and invalid dates are counted under a null decade.
     """
-    date, dated = F.col("date"), F.col("decade").isNotNull()
-    has_month, has_day = dates.month_of(date).isNotNull(), dates.day_of(date).isNotNull()
+    dated = F.col("decade").isNotNull()
+    has_month, has_day = dates.month_of("date").isNotNull(), dates.day_of("date").isNotNull()
     counts = (
-        events.withColumn("year", dates.valid_year(date))
-        .withColumn("decade", dates.decade_of(F.col("year")))
+        events.withColumn("year", dates.valid_year("date"))
+        .withColumn("decade", dates.decade_of("year"))
         .groupBy("predicate", "decade")
         .agg(
             F.count("*").alias("event_count"),
@@ -75,7 +78,7 @@ def lifespans(events: DataFrame) -> DataFrame:
         .dropna()
         .withColumns({"age": age, "plausible": age.between(0, MAX_PLAUSIBLE_AGE)})
     ).frame
-    by_decade = lives.withColumn("decade", dates.decade_of(F.col("birth_year")))
+    by_decade = lives.withColumn("decade", dates.decade_of("birth_year"))
     # A median is kept as a count per distinct age, and four-digit years make at most 2,000 decades.
     cohorts = by_decade.where("plausible").groupBy("decade").agg(F.median("age").alias("cohort_median"))
     return by_decade.join(F.broadcast(cohorts), "decade", "left").drop("decade")
@@ -103,12 +106,50 @@ def people_alive_during_events(events: DataFrame) -> DataFrame:
     )
 
 
+def date_conflicts(events: DataFrame, periods: Mapping[str, tuple[str, str]] = PERIODS) -> DataFrame:
+    """``(subject, period, problem)`` where the valid dates of a period contradict each other.
+
+    A date stands for all the days it may mean, so ``1986`` agrees with ``1986-03-15``. ``starts_disagree`` or
+    ``ends_disagree`` means that no day fits all of them, and ``ends_before_start`` that no choice of them helps.
+    """
+    predicate = F.col("predicate")
+    roles = literal_table(
+        events.sparkSession,
+        [(id_, period, id_ == bounds[1]) for period, bounds in periods.items() for id_ in bounds],
+        "predicate string, period string, is_end boolean",
+    )
+
+    def day_number(month: int, day: int) -> Column:
+        month, day = F.coalesce(dates.month_of("date"), F.lit(month)), F.coalesce(dates.day_of("date"), F.lit(day))
+        return dates.year_of("date") * 10_000 + month * 100 + day
+
+    def among(ends: bool, column: str) -> Column:
+        return F.when(F.col("is_end") == ends, F.col(column))
+
+    checks = {
+        "starts_disagree": F.max(among(False, "earliest")) > F.min(among(False, "latest")),
+        "ends_disagree": F.max(among(True, "earliest")) > F.min(among(True, "latest")),
+        "ends_before_start": F.max(among(True, "latest")) < F.min(among(False, "earliest")),
+    }
+    problems = F.array(*(F.when(fails, problem) for problem, fails in checks.items()))
+    listed = predicate.isin([id_ for bounds in periods.values() for id_ in bounds])
+    return (
+        events.where(listed & F.col("subject").isNotNull() & dates.is_valid_date("date"))
+        .join(F.broadcast(roles), "predicate")
+        .withColumns({"earliest": day_number(1, 1), "latest": day_number(12, 31)})
+        .groupBy("subject", "period")
+        .agg(problems.alias("problems"))
+        .select("subject", "period", F.explode("problems").alias("problem"))
+        .dropna()
+    )
+
+
 def _earliest_years(events: DataFrame, **predicates: str) -> DataFrame:
     """One row per subject, with a column for each predicate that holds its smallest valid year."""
     predicate = F.col("predicate")
     relevant = events.where(F.col("subject").isNotNull() & predicate.isin(*predicates.values()))
     return (
-        relevant.withColumn("year", dates.valid_year(F.col("date")))
+        relevant.withColumn("year", dates.valid_year("date"))
         .groupBy("subject")
         .agg(*(F.min(F.when(predicate == id_, F.col("year"))).alias(name) for name, id_ in predicates.items()))
     )

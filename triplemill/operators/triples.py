@@ -8,6 +8,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplemill.functions.reuse import column_function
 from triplemill.functions.terms import in_namespace, local_id
 from triplemill.scale.frames import with_column_once
 from triplemill.schemas import STATEMENT_COLUMNS
@@ -37,17 +38,12 @@ def format_triple() -> Column:
 
 def predicate_in(rules: Sequence[str]) -> Column:
     """Whether ``p`` is exactly one of the rules; null for a line that is no triple."""
-    return F.col("p").isin([bracketed(rule) for rule in rules])
+    return _equals_any("p", tuple(rules))
 
 
 def predicate_under(prefixes: Sequence[str]) -> Column:
     """Whether ``p`` starts with one of the rules, literally and case-sensitively."""
-    openings = sorted({f"<{prefix}" for prefix in prefixes}, key=lambda opening: (len(opening), opening))
-    if len(openings) <= _MAX_PUSHED_PREFIXES:
-        tests = [F.col("p").startswith(opening) for opening in openings]
-    else:
-        tests = [F.substring("p", 1, length).isin(*alike) for length, alike in groupby(openings, len)]
-    return reduce(operator.or_, tests, F.lit(False))
+    return _starts_with_any("p", tuple(prefixes))
 
 
 def exclude_predicates(triples: DataFrame, rules: Sequence[str]) -> DataFrame:
@@ -77,11 +73,26 @@ def include_lines(lines: DataFrame, rules: Sequence[str]) -> DataFrame:
 
 def is_link(vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     """Whether all three terms of a triple lie in the namespace."""
-    return reduce(operator.and_, (in_namespace(F.col(term), vocabulary) for term in ("o", "p", "s")))
+    return reduce(operator.and_, (in_namespace(term, vocabulary) for term in ("o", "p", "s")))
 
 
 def extract_links(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The triples that lead from one entity to another, with short ids in place of the terms."""
     terms = {"subject": "s", "predicate": "p", "object": "o"}
-    ids = {name: local_id(F.col(term), vocabulary) for name, term in terms.items()}
+    ids = {name: local_id(term, vocabulary) for name, term in terms.items()}
     return triples.where(is_link(vocabulary)).withColumns(ids).drop(*STATEMENT_COLUMNS)
+
+
+@column_function
+def _equals_any(term: Column, rules: tuple[str, ...]) -> Column:
+    return term.isin([bracketed(rule) for rule in rules])
+
+
+@column_function
+def _starts_with_any(term: Column, prefixes: tuple[str, ...]) -> Column:
+    openings = sorted({f"<{prefix}" for prefix in prefixes}, key=lambda opening: (len(opening), opening))
+    if len(openings) <= _MAX_PUSHED_PREFIXES:
+        tests = [term.startswith(opening) for opening in openings]
+    else:
+        tests = [F.substring(term, 1, length).isin(*alike) for length, alike in groupby(openings, len)]
+    return reduce(operator.or_, tests, F.lit(False))

@@ -28,7 +28,7 @@ def audit_lines(lines: DataFrame) -> DataFrame:
         return F.col(name).startswith("<") & F.col(name).endswith(">")
 
     term = F.col("o")
-    unclosed = (term.startswith('"') & ~terms.is_literal(term)) | (term.startswith("<") & ~term.endswith(">"))
+    unclosed = (term.startswith('"') & ~terms.is_literal("o")) | (term.startswith("<") & ~term.endswith(">"))
     problem = (
         F.when(term.isNull(), "too_few_fields")
         .when(~is_uri("s"), "bad_subject")
@@ -36,16 +36,16 @@ def audit_lines(lines: DataFrame) -> DataFrame:
         .when((term == "") | unclosed, "bad_object")
         .when(F.col("line") != format_triple(), "bad_ending")
     )
-    judged = split_terms(lines.where(is_data_line(F.col("line")))).withColumn("problem", problem)
+    judged = split_terms(lines.where(is_data_line("line"))).withColumn("problem", problem)
     return judged.where(F.col("problem").isNotNull()).select("pos", "problem", "line")
 
 
 def dangling_references(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The ids that links lead to but that are the subject of no triple, with who points to them."""
-    described = triples.where(terms.in_namespace(F.col("s"), vocabulary)).select(
+    described = triples.where(terms.in_namespace("s", vocabulary)).select(
         "pos",
-        terms.local_id(F.col("s"), vocabulary).alias("subject"),
-        F.when(is_link(vocabulary), terms.local_id(F.col("o"), vocabulary)).alias("object"),
+        terms.local_id("s", vocabulary).alias("subject"),
+        F.when(is_link(vocabulary), terms.local_id("o", vocabulary)).alias("object"),
     )
     # A mention without a referrer says that the id is described. One scan serves both, and there is no join.
     ends = described.select("pos", "subject", F.posexplode(F.array("subject", "object")).alias("end", "id"))
@@ -88,15 +88,15 @@ def schema_violations(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCAB
     ``multiple_values``: a single-valued property has ``n`` distinct objects. ``wrong_type``: ``n`` objects
     have types, but none that the property expects.
     """
-    term, predicate = F.col("o"), F.col("predicate")
-    local = terms.in_namespace(F.col("s"), vocabulary) & terms.in_namespace(F.col("p"), vocabulary)
+    predicate = F.col("predicate")
+    local = terms.in_namespace("s", vocabulary) & terms.in_namespace("p", vocabulary)
     facts = triples.where(local).select(
-        terms.local_id(F.col("s"), vocabulary).alias("subject"),
-        terms.local_id(F.col("p"), vocabulary).alias("predicate"),
-        F.when(terms.in_namespace(term, vocabulary), terms.local_id(term, vocabulary)).alias("object"),
+        terms.local_id("s", vocabulary).alias("subject"),
+        terms.local_id("p", vocabulary).alias("predicate"),
+        F.when(terms.in_namespace("o", vocabulary), terms.local_id("o", vocabulary)).alias("object"),
         "o",
     )
-    is_unique = (predicate == UNIQUE_PROPERTY) & terms.is_literal(term) & (terms.raw_text(term) == "true")
+    is_unique = (predicate == UNIQUE_PROPERTY) & terms.is_literal("o") & (terms.raw_text("o") == "true")
     expects = (predicate == EXPECTED_TYPE) & F.col("object").isNotNull()
     # One row per constraint; a null ``type_id`` stands for "single-valued".
     schema = pin(facts.where(is_unique | expects).select("subject", "object").distinct())

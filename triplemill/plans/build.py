@@ -25,7 +25,7 @@ from triplemill.scale.frames import concurrently
 from triplemill.scale.pinning import Pinned, pin_as_table
 from triplemill.sources import filesystem
 from triplemill.sources.dump import copy_dump, read_dump
-from triplemill.sources.names import read_names, write_names
+from triplemill.sources.names import Layout, read_names, write_names
 from triplemill.sources.tables import counted, read_table, write_sorted, write_table
 from triplemill.sources.versions import publishing
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -65,7 +65,7 @@ def save_filtered_dump(spark: SparkSession, dump: str, excluded: Sequence[str],
         return _logged(path, copy_dump(spark, dump, folder, partial(exclude_lines, rules=excluded)))
 
 
-def save_names(names: DataFrame, path: str, layout: str = "parquet") -> StepReport:
+def save_names(names: DataFrame, path: str, layout: Layout = "parquet") -> StepReport:
     """Save the name dictionary."""
     with publishing(names.sparkSession, path) as folder:
         return _logged(path, write_names(names, folder, layout))

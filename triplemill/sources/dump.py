@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,18 @@ def read_numbered_lines(spark: SparkSession, path: str, name: str = "line_no") -
     return number_blocks(blocks, name).select(name, "line")
 
 
+def read_beginning(spark: SparkSession, path: str, count: int) -> DataFrame:
+    """At least the first ``count`` lines of a dump, with fixed positions, for a quick look into a huge one."""
+    lines = read_dump(spark, path)
+    first_file = min(lines.inputFiles(), default="")
+    if first_file.endswith(".gz") and count <= _LINES_PER_FILE:
+        # One task reads a gzip file from its start, and stops at the limit.
+        beginning = pin(read_dump(spark, unquote(first_file)).limit(count))
+        if beginning.rows == count:
+            return beginning.frame
+    return pin(lines).frame
+
+
 def write_dump(lines: DataFrame, path: str, order: Order | None = ("pos",), gzip: bool = True) -> int:
     """Write the ``line`` column as text files whose names ascend with ``order``; return the line count.
 

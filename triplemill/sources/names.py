@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill import schemas
-from triplemill.scale.frames import with_column_once
-from triplemill.sources.dump import read_dump
+from triplemill.scale.frames import literal_table, with_column_once
+from triplemill.scale.pinning import pin
+from triplemill.sources.dump import read_dump, write_dump
 from triplemill.sources.tables import counted, read_table, write_table
 from triplemill.sources.versions import resolve
 
+# "json" is one record per line. "object" is an entry per line, in files that together make one JSON object.
+Layout = Literal["parquet", "json", "object"]
+
 _REMEDY = "run step 2 (names) first"
 
 _JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
 _ENTRY = rf"^\s*+({_JSON_STRING})\s*+:\s*+({_JSON_STRING})\s*+,?\s*+\z"
 
 
-def write_names(names: DataFrame, path: str, layout: Literal["parquet", "json"] = "parquet") -> int:
-    """Save a dictionary as Parquet or as one JSON record per line, and return the number of names."""
+def write_names(names: DataFrame, path: str, layout: Layout = "parquet") -> int:
+    """Save a dictionary, and return the number of names."""
     names = names.select("id", "name")
     if layout == "parquet":
         return write_table(names, path)["rows"]
@@ -26,20 +30,20 @@ def write_names(names: DataFrame, path: str, layout: Literal["parquet", "json"]
         observed, observation = counted(names)
         observed.write.json(str(path))
         return observation.get["rows"]
-    raise ValueError(f"unknown layout {layout!r}: use parquet or json")
+    if layout == "object":
+        return _write_object(names, path)
+    raise ValueError(f"unknown layout {layout!r}")
 
 
-def read_names(
-    spark: SparkSession, path: str, layout: Literal["parquet", "json", "object"] = "parquet"
-) -> DataFrame:
-    """Load a dictionary as ``(id, name)``. The ``object`` layout is one JSON object, an entry per line."""
+def read_names(spark: SparkSession, path: str, layout: Layout = "parquet") -> DataFrame:
+    """Load a dictionary as ``(id, name)``."""
     if layout == "parquet":
         return read_table(spark, path, schemas.NAMES, _REMEDY)
     if layout == "json":
         return spark.read.json(resolve(spark, path, _REMEDY), schemas.NAMES, mode="FAILFAST")
     if layout == "object":
         return parse_name_entries(read_dump(spark, path, _REMEDY))
-    raise ValueError(f"unknown layout {layout!r}: use parquet, json or object")
+    raise ValueError(f"unknown layout {layout!r}")
 
 
 def parse_name_entries(lines: DataFrame) -> DataFrame:
@@ -51,3 +55,13 @@ def parse_name_entries(lines: DataFrame) -> DataFrame:
     entries = with_column_once(lines.where(F.col("line").rlike(_ENTRY)), "entry", pair)
     latest = F.max_by(F.get("entry", 1), "pos")
     return entries.groupBy(F.get("entry", 0).alias("id")).agg(latest.alias("name"))
+
+
+def _write_object(names: DataFrame, path: str) -> int:
+    entries = pin(names, last=F.max("id"))
+    braced = F.to_json(F.create_map("id", "name"))
+    comma = F.when(F.col("id") == entries.metrics["last"], "").otherwise(",")
+    line = F.concat(F.substring(braced, 2, F.length(braced) - 2), comma)
+    braces = literal_table(names.sparkSession, [(0, None, "{"), (2, None, "}")], "part int, id string, line string")
+    write_dump(braces.union(entries.frame.select(F.lit(1), "id", line)), path, ["part", "id"], gzip=False)
+    return entries.rows

@@ -32,7 +32,7 @@ def read_rule_book(spark: SparkSession, path: str) -> RuleBook:
 
 def parse_rules(rule_lines: DataFrame) -> DataFrame:
     """Turn ``(list_name, line)`` into ``(list_name, rule)``, dropping the lines that hold no rule."""
-    rule = F.regexp_replace(trim_space(F.col("line")), r"^<|>\z", "")
+    rule = F.regexp_replace(trim_space("line"), r"^<|>\z", "")
     return rule_lines.select("list_name", rule.alias("rule")).where(F.col("rule") != "")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from triplemill import schemas
 from triplemill.operators.patches import LAST_PATCHES, STATEMENT, judge_patches, last_patches, unusable_patches
 from triplemill.streaming.job import StreamingJob
-from triplemill.streaming.sinks import BatchTables, UpsertTable
+from triplemill.streaming.sinks import BatchTables, CounterTable, UpsertTable
 
 
 class PatchState(StreamingJob):
@@ -32,7 +32,7 @@ class PatchState(StreamingJob):
     def _writers(self) -> Mapping[str, DataStreamWriter]:
         feed = self._source(schemas.PATCHES)
         return {
-            "state": last_patches(feed).writeStream.outputMode("update").foreachBatch(self._state().upsert),
+            "state": last_patches(feed).writeStream.outputMode("update").foreachBatch(self._state().apply),
             "unusable": unusable_patches(feed).writeStream.foreachBatch(
                 lambda patches, batch_id: self._set_aside().append(batch_id, {"patches": patches})
             ),
@@ -48,13 +48,13 @@ class PatchRates(StreamingJob):
         hours = self._activity().read().groupBy("hour_start")
         return hours.agg(*sums, F.count("editor").alias("editors"), F.sum("late").alias("late"))
 
-    def _activity(self) -> UpsertTable:
+    def _activity(self) -> CounterTable:
         """Counts per hour and editor, from which the number of distinct editors follows exactly."""
         schema = "hour_start timestamp_ntz, editor string, adds long, deletes long, unusable long, late long"
-        return UpsertTable(self.spark, self._path("activity"), schema, ["hour_start", "editor"])
+        return CounterTable(self.spark, self._path("activity"), schema, ["hour_start", "editor"])
 
     def _writers(self) -> Mapping[str, DataStreamWriter]:
-        changed, outcome = F.col("changed_at"), F.col("outcome")
+        changed = F.col("changed_at")
         # Built from the date and the hour, since truncating would pass through the session's time zone.
         hour_start = F.timestamp_add("HOUR", F.hour(changed), changed.cast("date").cast("timestamp_ntz"))
         patches = judge_patches(self._source(schemas.PATCHES).where(changed.isNotNull())).select(
@@ -64,14 +64,14 @@ class PatchRates(StreamingJob):
             F.when(F.col("problem").isNull(), F.col("op")).otherwise("unusable").alias("outcome"),
             (F.col("received_at") > changed + F.expr("INTERVAL 1 HOUR")).alias("late"),
         )
-        activity = (
-            patches.dropDuplicates(["patch_id"])
-            .groupBy("hour_start", "editor")
-            .agg(
-                F.count_if(outcome == "add").alias("adds"),
-                F.count_if(outcome == "delete").alias("deletes"),
-                F.count_if(outcome == "unusable").alias("unusable"),
-                F.count_if("late").alias("late"),
-            )
-        )
-        return {"activity": activity.writeStream.outputMode("update").foreachBatch(self._activity().upsert)}
+        # Unlike dropDuplicates, an aggregation merges a flood of redeliveries before the shuffle. A stream's
+        # clock stands still within a batch, so a patch is new if it has been seen at only one time.
+        sightings = patches.withColumn("seen", F.current_timestamp()).groupBy(*patches.columns)
+        judged = sightings.agg((F.min("seen") == F.max("seen")).alias("new"))
+        return {"activity": judged.writeStream.outputMode("update").foreachBatch(self._count_new)}
+
+    def _count_new(self, patches: DataFrame, batch_id: int) -> None:
+        outcomes = {"adds": "add", "deletes": "delete", "unusable": "unusable"}
+        counts = (F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items())
+        activity = patches.where("new").groupBy("hour_start", "editor").agg(*counts, F.count_if("late").alias("late"))
+        self._activity().apply(activity, batch_id)

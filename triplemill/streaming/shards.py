@@ -33,7 +33,7 @@ class PredicateCounts(StreamingJob):
         counts = triples.groupBy(F.col("p").alias("predicate")).agg(
             F.count("*").alias("n"), F.min("pos").alias("first_pos"), F.min_by("shard", "pos").alias("first_shard")
         )
-        return {"counts": counts.writeStream.outputMode("update").foreachBatch(self._counts().upsert)}
+        return {"counts": counts.writeStream.outputMode("update").foreachBatch(self._counts().apply)}
 
 
 class FirstTitles(StreamingJob):
@@ -51,7 +51,7 @@ class FirstTitles(StreamingJob):
         firsts = titles.groupBy("id").agg(
             F.min_by("title", "pos").alias("title"), F.min("pos").alias("pos"), F.count("*").alias("titles")
         )
-        return {"names": decode_titles(firsts).writeStream.outputMode("update").foreachBatch(self._names().upsert)}
+        return {"names": decode_titles(firsts).writeStream.outputMode("update").foreachBatch(self._names().apply)}
 
 
 @dataclass
