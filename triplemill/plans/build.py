@@ -21,7 +21,7 @@ from triplemill.operators.triples import (
     predicate_under,
 )
 from triplemill.rules import RuleBook
-from triplemill.scale.frames import concurrently
+from triplemill.scale.frames import cached, concurrently
 from triplemill.scale.pinning import Pinned, pin_as_table
 from triplemill.sources import filesystem
 from triplemill.sources.dump import copy_dump, read_dump
@@ -121,14 +121,14 @@ class Build:
             self.rules["people"] + self.rules["locations"]
         )
         with (
-            pin_as_table(self._filtered_triples().where(used)) as triples,
-            pin_as_table(build_names(triples.frame, self.vocabulary)) as names,
+            cached(self._filtered_triples().where(used)) as triples,
+            pin_as_table(build_names(triples, self.vocabulary)) as names,
         ):
             concurrently(
                 self.spark,
-                partial(self._save_domain, "people", triples.frame, names),
-                partial(self._save_domain, "locations", triples.frame, names),
-                partial(self._save_timeline, triples.frame, names),
+                partial(self._save_domain, "people", triples, names),
+                partial(self._save_domain, "locations", triples, names),
+                partial(self._save_timeline, triples, names),
             )
         return row_report({table: self.read(table) for table in ("people", "locations", "events")})
 
@@ -176,5 +176,5 @@ class Build:
 
 
 def _logged(path: str, rows: int, truncated: int = 0) -> StepReport:
-    log.info("saved %d rows to %s, with %d literals cut", rows, path, truncated)
+    log.info("saved %d rows to %s%s", rows, path, f", with {truncated} literals cut" if truncated else "")
     return StepReport(rows, truncated)

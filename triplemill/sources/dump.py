@@ -96,20 +96,20 @@ def _read_bytes_as_lines(spark: SparkSession, path: str, remedy: str) -> DataFra
     text = spark.read.text(resolve(spark, path, remedy), lineSep="\n", recursiveFileLookup=True)
     files = sorted(_as_scanned(uri) for uri in text.inputFiles())
     splits_per_file = _SPLIT_NUMBERS // max(len(files), 1)
-    first_splits = literal_table(
-        spark, [(file, rank * splits_per_file) for rank, file in enumerate(files)], "file string, first long"
-    )
-    scanned = text.select(
+    counter = F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1)
+    lines = text.select(
+        (F.shiftleft(_split_in_file(splits_per_file), _COUNTER_BITS) + counter).alias("pos"),
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
-        _split_in_file(splits_per_file).alias("split"),
-        F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1).alias("counter"),
     )
+    if len(files) <= 1:
+        return lines.drop("file")
+
     # One row per file, which is less than Spark itself keeps in memory to plan the scan.
-    located = scanned.join(F.broadcast(first_splits), "file", "left")
-    first = F.coalesce("first", F.raise_error(F.concat(F.lit("file is not in the listing: "), "file")))
-    pos = F.shiftleft(first + F.col("split"), _COUNTER_BITS) + F.col("counter")
-    return located.select(pos.alias("pos"), "line")
+    starts = [(file, rank * splits_per_file << _COUNTER_BITS) for rank, file in enumerate(files)]
+    located = lines.join(F.broadcast(literal_table(spark, starts, "file string, start long")), "file", "left")
+    start = F.coalesce("start", F.raise_error(F.concat(F.lit("file is not in the listing: "), "file")))
+    return located.select((start + F.col("pos")).alias("pos"), "line")
 
 
 def _as_scanned(uri: str) -> str:
