@@ -198,6 +198,7 @@ def test_filters_reach_the_parquet_scan(spark, dump, built, tmp_path):
     [
         ("check {built} people --subject m.a", ["|people|9   |4         |1       |", "22.2", "Port Town"]),
         ("events {built} 1986-03 1986-04 --named-only", ["1986-03-15"]),
+        ("sql {built} SELECT(min(date))FROM(events)", ["-0044"]),
         ("count {dump}", ["|33 |"]),
         ("histogram {dump} --save {tmp}", [QUOTE]),
         ("blocks {dump}", ["|not_sorted|31     |33     |"]),
@@ -219,6 +220,30 @@ def test_command_line(spark, dump, built, data_root, tmp_path, capsys, command,
     assert all(text in output for text in printed), output
 
 
+def test_command_line_takes_a_raw_dump_to_the_jobs(spark, dump, tmp_path, capsys):
+    folder = str(tmp_path)
+    assert cli.main(["load", dump, folder], spark) == 0
+    assert cli.main(["job", "build_people", folder, "--set", f"out={folder}/people_facts.parquet"], spark) == 0
+    capsys.readouterr()
+    assert cli.main(["job", "person_profiles", folder], spark) == 0
+    assert "|m.a    |Zoë Lane|1986-03-15|" in capsys.readouterr().out
+
+
+def test_command_line_builds_a_domain_of_ones_own_with_saved_names(spark, dump, tmp_path):
+    rules, names, out = tmp_path / "rivers.txt", tmp_path / "names.json", str(tmp_path / "out")
+    rules.write_text(f"{DEFAULT_VOCABULARY.prefix}geography.river.\n")
+    names.write_text('{\n"m.b":"Harbour"\n}\n')
+    assert cli.main(["build", out, "--step", "1", "--dump", dump], spark) == 0
+    assert cli.main(["build", out, "--domain", "rivers", "--rules", str(rules), "--names", str(names)], spark) == 0
+    expected = [("m.b", "geography.river.origin", "http://example.org/r", "Harbour", None)]
+    assert rows(read_table(spark, f"{out}/rivers", schemas.FACTS)) == expected
+
+
+def test_command_line_catches_up_with_a_landing_folder(spark, dump, tmp_path, capsys):
+    assert cli.main(["stream", "uploads", dump.rpartition("/")[0], str(tmp_path)], spark) == 0
+    assert "|dump.nt.gz|loaded|33   |30     |29  |" in capsys.readouterr().out
+
+
 def test_command_line_explains_a_missing_step(spark, tmp_path, capsys):
     assert cli.main(["build", str(tmp_path), "--step", "6"], spark) == 1
     assert "run step 5" in capsys.readouterr().err

@@ -17,6 +17,7 @@ from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
 from triplemill.operators.triples import include_lines
 from triplemill.plans.build import STEPS, Build, read_built
 from triplemill.plans.exports import export_histogram, export_lines, export_table
+from triplemill.plans.loading import load_dump
 from triplemill.rules import RuleBook, default_rules
 from triplemill.scale.pinning import pin
 from triplemill.session import create_session, session_vocabulary
@@ -24,6 +25,9 @@ from triplemill.sources.dump import read_beginning, read_dump
 from triplemill.sources.names import read_names
 from triplemill.sources.rule_lists import read_rule_book
 from triplemill.sources.versions import MissingInputError
+from triplemill.streaming.patches import PatchRates, PatchState
+from triplemill.streaming.shards import EventAppender, FirstTitles, PredicateCounts
+from triplemill.streaming.uploads import UploadIngest
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -32,6 +36,15 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
 
+STREAMS = {
+    "uploads": UploadIngest,
+    "predicate-counts": PredicateCounts,
+    "first-titles": FirstTitles,
+    "events": EventAppender,
+    "patch-state": PatchState,
+    "patch-rates": PatchRates,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, in a new session unless one is given, and print its results. Returns the exit status."""
@@ -52,8 +65,13 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]
     """Build the people, locations and events tables, or run one step of that."""
     language = None if args.all_languages else ENGLISH
     build = Build(spark, args.out, _rules(spark, args), session_vocabulary(spark), language, args.max_chars)
-    if args.step is not None:
-        build.run_step(args.step, args.dump, read_names(spark, args.names, "object") if args.names else None)
+    names = read_names(spark, args.names, "object") if args.names else None
+    if args.domain:
+        if args.domain not in build.rules.lists:
+            raise ValueError(f"there is no list {args.domain}.txt among the rules")
+        build.run_domain(args.domain, names)
+    elif args.step is not None:
+        build.run_step(args.step, args.dump, names)
     elif args.dump is None or args.names:
         raise ValueError("a whole build needs --dump, and takes its names from there")
     else:
@@ -76,6 +94,13 @@ def _events(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame
     yield timeline.events_between(events, args.start, args.end, args.named_only).orderBy(*events.columns)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
+    """Query the built tables people, locations and events with Spark SQL."""
+    for table in ("people", "locations", "events"):
+        read_built(spark, args.out, table).createOrReplaceTempView(table)
+    yield spark.sql(args.query)
+
+
 def _count(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
     """Count the lines of a dump."""
     yield profiling.count_lines(read_dump(spark, args.dump))
@@ -118,6 +143,11 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame
     yield profiling.count_lines(hits)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
+    """Save a dump and its rule lists as the tables of a data folder."""
+    yield profiling.count_lines(load_dump(spark, args.dump, _rules(spark, args), args.data_dir))
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
     """Run one of the ready-made jobs over a data folder."""
     job = JOBS[args.name]
@@ -131,6 +161,25 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
     yield export_table(result, args.save) if args.save else result
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
+    """Process the files that have arrived in a landing folder since the last run."""
+    kind, inputs = STREAMS[args.name], []
+    if kind is UploadIngest:
+        inputs = [_rules(spark, args)["exclude"]]
+    elif kind is EventAppender:
+        if args.names is None:
+            raise ValueError("appending events needs --names")
+        inputs = [_rules(spark, args), read_names(spark, args.names, "object")]
+    options = {"files_per_batch": args.files_per_batch, "vocabulary": session_vocabulary(spark)}
+    job = kind(spark, args.landing, args.out, *inputs, **options)
+    if args.every:
+        job.start(args.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up()
+    yield job.result()
+
+
 def _rules(spark: SparkSession, args: argparse.Namespace) -> RuleBook:
     built_in = default_rules(session_vocabulary(spark))
     return built_in.overridden_by(read_rule_book(spark, args.rules)) if args.rules else built_in
@@ -161,7 +210,9 @@ def _parser() -> argparse.ArgumentParser:
 
     build = add("build", _build, "out")
     build.add_argument("--dump", help="the raw dump: a file, a folder or a glob")
-    build.add_argument("--step", type=int, help=", ".join(f"{step} {name}" for step, name in STEPS.items()))
+    part = build.add_mutually_exclusive_group()
+    part.add_argument("--domain", help="after steps 1 and 2, build a table for the prefix list of this name")
+    part.add_argument("--step", type=int, help=", ".join(f"{step} {name}" for step, name in STEPS.items()))
     build.add_argument("--rules", help=rules_help)
     build.add_argument("--names", help="for steps 3 to 5, a JSON object of names to use instead of step 2's")
     build.add_argument("--all-languages", action="store_true", help="keep literals that are not English")
@@ -174,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     events = add("events", _events, "out", "start", "end")
     events.add_argument("--named-only", action="store_true", help="leave out subjects without a name")
 
+    add("sql", _sql, "out", "query")
     add("count", _count, "dump")
     add("histogram", _histogram, "dump").add_argument("--save", help="a folder for the whole histogram as text")
     add("blocks", _blocks, "dump")
@@ -192,9 +244,20 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--compact", action="store_true", help="remove the namespace and the closing dot")
     find.add_argument("--save", help="a folder for all hits as text")
 
+    add("load", _load, "dump", "data_dir").add_argument("--rules", help=rules_help)
+
     job = add("job", _job)
     job.add_argument("name", choices=sorted(JOBS), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("data_dir")
     job.add_argument("--set", help="an option of the job", **assignments)
     job.add_argument("--save", help="a folder for the whole result as Parquet")
+
+    stream = add("stream", _stream)
+    stream.add_argument("name", choices=list(STREAMS))
+    stream.add_argument("landing")
+    stream.add_argument("out")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, at an interval such as "1 minute"')
+    stream.add_argument("--files-per-batch", type=int, help="the most files to take at a time")
+    stream.add_argument("--rules", help=rules_help)
+    stream.add_argument("--names", help="for events, a JSON object of names")
     return parser

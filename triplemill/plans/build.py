@@ -148,10 +148,15 @@ class Build:
             return save_names(build_names(self._filtered_triples(), self.vocabulary), target)
         if step == 6:
             return save_sorted_events(self.read("events-unsorted"), target)
-        names = read_names(self.spark, self._path("names")) if names is None else names
         if step == 5:
+            names = self._saved_names() if names is None else names
             return save_events(self._events(self._filtered_triples(), names), target)
-        return self._save_domain(STEPS[step], self._filtered_triples(), names)
+        return self.run_domain(STEPS[step], names)
+
+    def run_domain(self, domain: str, names: DataFrame | None = None) -> StepReport:
+        """After steps 1 and 2, build the fact table of any prefix list, in a folder named after the list."""
+        names = self._saved_names() if names is None else names
+        return self._save_domain(domain, self._filtered_triples(), names)
 
     def read(self, table: str) -> DataFrame:
         """Read one of the saved :data:`TABLES`."""
@@ -160,6 +165,9 @@ class Build:
     def _path(self, output: str) -> str:
         return filesystem.join(self.out, output)
 
+    def _saved_names(self) -> DataFrame:
+        return read_names(self.spark, self._path("names"))
+
     def _filtered_triples(self) -> DataFrame:
         return parse_triples(read_dump(self.spark, self._path("filtered"), "run step 1 (filter the dump) first"))
 

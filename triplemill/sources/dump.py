@@ -34,6 +34,11 @@ def read_dump(spark: SparkSession, path: str, remedy: str = _REMEDY) -> DataFram
     same in every action, but its values depend on how Spark groups the files, so save the lines or use
     :func:`read_numbered_lines` before comparing positions across actions.
     """
+    return read_shards(spark, path, remedy).drop("shard")
+
+
+def read_shards(spark: SparkSession, path: str, remedy: str = _REMEDY) -> DataFrame:
+    """Like :func:`read_dump`, as ``(pos, shard, line)`` with the name of the file that each line came from."""
     return _read_bytes_as_lines(spark, path, remedy).withColumn("line", F.make_valid_utf8("line"))
 
 
@@ -99,6 +104,7 @@ def _read_bytes_as_lines(spark: SparkSession, path: str, remedy: str) -> DataFra
     counter = F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1)
     lines = text.select(
         (F.shiftleft(_split_in_file(splits_per_file), _COUNTER_BITS) + counter).alias("pos"),
+        F.col("_metadata.file_name").alias("shard"),
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
     )
@@ -109,7 +115,7 @@ def _read_bytes_as_lines(spark: SparkSession, path: str, remedy: str) -> DataFra
     starts = [(file, rank * splits_per_file << _COUNTER_BITS) for rank, file in enumerate(files)]
     located = lines.join(F.broadcast(literal_table(spark, starts, "file string, start long")), "file", "left")
     start = F.coalesce("start", F.raise_error(F.concat(F.lit("file is not in the listing: "), "file")))
-    return located.select((start + F.col("pos")).alias("pos"), "line")
+    return located.select((start + F.col("pos")).alias("pos"), "shard", "line")
 
 
 def _as_scanned(uri: str) -> str:
