@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_graph import write_odd_graph
-from triplemill.session import BROADCAST_BYTES, ROWS_PER_TASK, create_session
+from triplemill.session import BROADCAST_BYTES, MIN_HOT_KEY_ROWS, create_session
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +42,7 @@ def huge(spark: SparkSession) -> SparkSession:
     """A session in which small tables take the paths of huge ones: nothing is broadcast, and small keys are hot."""
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, "0")
-    session.conf.set(ROWS_PER_TASK, "12")
+    session.conf.set(MIN_HOT_KEY_ROWS, "12")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.leafNodeDefaultParallelism", "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -13,10 +13,10 @@ from triplemill.scale.groups import OrderedGroups, top_per_group
 from triplemill.scale.joins import ResidentSide, balanced_join, sparse_join, tiled_join
 from triplemill.scale.ordering import number_rows, running_max, running_min, running_sum, scan_in_order
 from triplemill.scale.pinning import pin, pin_as_table
-from triplemill.session import BROADCAST_BYTES, ROWS_PER_TASK
+from triplemill.session import BROADCAST_BYTES, MIN_HOT_KEY_ROWS
 from triplemill.sources.scratch import shared_root
 
-MANY_TASKS = {"spark.sql.shuffle.partitions": "16", ROWS_PER_TASK: "300"}
+MANY_TASKS = {"spark.sql.shuffle.partitions": "16", MIN_HOT_KEY_ROWS: "300"}
 
 
 def skewed_rows(spark, count):

@@ -2,15 +2,16 @@
 
 This is prefix filtering (Bayardo, Ma and Srikant, 2007) with keys of several tokens (Wang, Li and Feng,
 2012). With trigrams listed rarest first, two similar names must have their first few shared trigrams near
-the start of both lists. Names meet only under such a combination, which a common word alone never forms.
+the start of both lists. Names meet only under such a combination, for which a common word comes too late.
 Every pair that meets is then measured on the whole names, so none is missed and none is wrong.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplemill.scale.frames import with_column_once
 from triplemill.scale.joins import balanced_join, tiled_join
-from triplemill.scale.pinning import Pinned, pin, pin_all
+from triplemill.scale.pinning import pin, pin_all
 
 # Guards the bounds against floating-point error, always in favour of more candidates.
 _SLACK = 1e-9
@@ -24,42 +25,43 @@ def similar_names(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     lowered = names.select(F.lower("name").alias("name")).where(F.length("name") >= 3).distinct()
-    ranked = _rarest_first(pin(lowered).frame)
+    candidates = _candidate_pairs(_rarest_first(pin(lowered).frame), threshold)
+    measured = candidates.withColumns({"a": _trigrams("name_a"), "b": _trigrams("name_b")})
+    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
+    return with_column_once(measured, "similarity", similarity).where(F.col("similarity") >= threshold).drop("a", "b")
+
+
+def _trigrams(column: str) -> Column:
+    """The distinct runs of three code points in a text."""
+    return F.array_distinct(F.regexp_extract_all(column, F.lit(r"(?s)(?=(...))."), 1))
+
 
-    # Of a pair, the name with more trigrams shares at least the first fraction of them, the other the second.
+def _candidate_pairs(ranked: DataFrame, threshold: float) -> DataFrame:
+    """The distinct ``(name_a, name_b)`` that share a key early enough to have a chance."""
+    # Similar names share this fraction of their two sizes added up. For the larger of them that is at least
+    # ``threshold`` of its own size, and for the smaller at least twice the fraction.
+    shared = threshold / (1 + threshold)
     larger, smaller = pin_all(
-        _keys(ranked.frame, threshold, overlap=threshold, partner=threshold),
-        _keys(ranked.frame, threshold, overlap=2 * threshold / (1 + threshold), partner=1.0),
-    )
-    met = tiled_join(
-        larger.renamed("key", "a", "size_a", "left_a"), smaller.renamed("key", "b", "size_b", "left_b"), "key"
+        _keys(ranked, threshold, overlap=threshold, partner=threshold).toDF("key", "a", "size_a", "left_a"),
+        _keys(ranked, threshold, overlap=2 * shared, partner=1.0).toDF("key", "b", "size_b", "left_b"),
     )
-    needed = (F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold) - _SLACK)
-    in_order = F.struct("size_a", "a").cast("struct<n:int,t:string>") > F.struct("size_b", "b").cast(
-        "struct<n:int,t:string>"
-    )
-    candidates = (
-        met.where(in_order & (F.least("left_a", "left_b") >= needed))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    a_is_larger = (size_a > size_b) | ((size_a == size_b) & (F.col("a") > F.col("b")))
+    enough_left = F.least("left_a", "left_b") >= (size_a + size_b) * (shared - _SLACK)
+    return (
+        tiled_join(larger, smaller, "key")
+        .where(a_is_larger & enough_left)
         .select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"))
         .distinct()
     )
-    measured = candidates.withColumns({"a": trigrams(F.col("name_a")), "b": trigrams(F.col("name_b"))})
-    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    scored = measured.select("name_a", "name_b", F.explode(F.array(similarity)).alias("similarity"))
-    return scored.where(F.col("similarity") >= threshold)
-
-
-def trigrams(text: Column) -> Column:
-    """The distinct runs of three code points in a text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(...))."), 1))
 
 
-def _rarest_first(names: DataFrame) -> Pinned:
+def _rarest_first(names: DataFrame) -> DataFrame:
     """``(name, tokens)``: each name's trigrams, ordered by how many names have them."""
-    grams = names.select("name", F.explode(trigrams(F.col("name"))).alias("gram"))
+    grams = names.select("name", F.explode(_trigrams("name")).alias("gram"))
     weighed = balanced_join(grams, grams.groupBy("gram").count(), "gram")
     ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    return pin(weighed.groupBy("name").agg(ordered.alias("tokens")))
+    return pin(weighed.groupBy("name").agg(ordered.alias("tokens"))).frame
 
 
 def _key_length(size: Column, threshold: float) -> Column:

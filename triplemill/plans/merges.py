@@ -44,7 +44,7 @@ _PARTS = {
 
 @dataclass(frozen=True)
 class PatchedTable(ABC):
-    """Tables that change together, as the subfolders of one version."""
+    """A saved table that takes patches. Its parts are the subfolders of one version, so they change together."""
 
     spark: SparkSession
     path: str

@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplemill.scale.joins import hot_keys, key_struct
 from triplemill.scale.ordering import Order, number_rows
+from triplemill.scale.skew import hot_keys
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -55,7 +55,7 @@ class OrderedGroups:
         windowed = function.over(Window.partitionBy(*self.keys).orderBy(*self.order))
         if self._hot is None:
             return frame.withColumn(name, windowed)
-        keyed, hot = frame.withColumn("_key", key_struct(self.keys)), F.broadcast(self._hot)
+        keyed, hot = frame.withColumn("_key", F.struct(*self.keys)), F.broadcast(self._hot)
         ordinary = keyed.join(hot, "_key", "left_anti").withColumn(name, windowed)
         numbered = number_rows(keyed.join(hot, "_key", "left_semi"), [*self.keys, *self.order], "_number")
         columns = [*frame.columns, name]

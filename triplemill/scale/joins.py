@@ -12,13 +12,8 @@ from pyspark.sql import functions as F
 
 from triplemill.scale.frames import union_all, with_column_once
 from triplemill.scale.pinning import Pinned, as_pinned, pin
-from triplemill.session import broadcast_limit, rows_per_task
-
-# Bounds the broadcast list of hot keys. Keys beyond the hottest are left to adaptive execution.
-MAX_HOT_KEYS = 100_000
-
-# How many rows of a barely hot key the search expects to see. Sampling only steers the partitioning.
-_SAMPLED_ROWS_PER_HOT_KEY = 200
+from triplemill.scale.skew import hot_keys, hot_rectangles, with_ways
+from triplemill.session import broadcast_limit, shuffle_partitions
 
 # A Bloom filter is a table of 64-bit words, as many as fit the broadcast limit.
 _BYTES_PER_BLOOM_WORD = 48
@@ -27,24 +22,6 @@ _MIN_BLOOM_WORDS = 1024
 Keys = str | Sequence[str]
 
 
-def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame | None:
-    """Find the keys with more rows than one task should take; None if there are none.
-
-    The result has the key as one struct ``_key``, so that null is a key like any other, and the number of
-    tasks it needs as ``_ways``.
-    """
-    capacity = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / capacity)
-    sample = rows.sample(fraction, seed=0).groupBy(key_struct(keys).alias("_key"))
-    ways = sample.agg(F.ceil(F.count("*") / (capacity * fraction)).cast("int").alias("_ways"))
-    return _hottest(ways, F.col("_ways"))
-
-
-def key_struct(keys: Keys) -> Column:
-    """The value that :func:`hot_keys` lists for a row."""
-    return F.struct(*_names(keys))
-
-
 class SkewedSide:
     """The large side of one or more joins, whose hot keys are searched for at most once.
 
@@ -66,7 +43,7 @@ class SkewedSide:
             return self.rows
         # The source partition also separates identical rows, and is the same when a task is retried.
         salt = F.spark_partition_id() % F.col("_ways")
-        return _with_ways(self.rows, self._hot, self.on).withColumn("_salt", salt).drop("_ways")
+        return with_ways(self.rows, self._hot, self.on).withColumn("_salt", salt).drop("_ways")
 
     @property
     def _shuffle_keys(self) -> list[str]:
@@ -79,7 +56,7 @@ class SkewedSide:
             return self.rows.join(F.broadcast(table.frame), self.on, how)
         partners = table.frame
         if self._hot is not None:
-            partners = _with_ways(partners, self._hot, self.on).withColumn("_salt", _each_way("_ways"))
+            partners = with_ways(partners, self._hot, self.on).withColumn("_salt", _each_way("_ways"))
         return _shuffle_join(self._for_shuffle(), partners, self._shuffle_keys, how).drop("_salt", "_ways")
 
     def _for_shuffle(self) -> DataFrame:
@@ -104,7 +81,7 @@ class ResidentSide(SkewedSide):
 
     def _for_shuffle(self) -> DataFrame:
         if self._cached is None:
-            placed = self._salted.repartition(_shuffle_partitions(self.rows), *self._shuffle_keys)
+            placed = self._salted.repartition(shuffle_partitions(self.rows.sparkSession), *self._shuffle_keys)
             self._cached = placed.sortWithinPartitions(*self._shuffle_keys).persist()
             # The planner learns how a cache is partitioned only once it has been filled.
             self._cached.count()
@@ -149,17 +126,17 @@ def tiled_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) ->
     small going in and large coming out, so its partitions are fixed in number and never coalesced.
     """
     on, left, right = _names(on), as_pinned(left), as_pinned(right)
-    partitions = _shuffle_partitions(left.frame)
+    partitions = min(shuffle_partitions(left.frame.sparkSession), left.rows * right.rows + 1)
     if right.fits_broadcast:
         strips = left.frame.repartition(partitions, *left.frame.columns)
         return strips.join(F.broadcast(right.frame), on)
-    hot = _hot_rectangles(left.frame, right.frame, on)
+    hot = hot_rectangles(left.frame, right.frame, on)
     if hot is None:
         return _shuffle_join(left.frame, right.frame, on, "inner")
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            _with_ways(side, hot, on)
+            with_ways(side, hot, on)
             .withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(own)).cast("int"))
             .withColumn(other, _each_way(other))
         )
@@ -169,35 +146,6 @@ def tiled_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) ->
     return _shuffle_join(left_tiles, tiles(right.frame, "_right", "_left"), keys, "inner").drop(*keys[-2:])
 
 
-def _hot_rectangles(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame | None:
-    """Into how many parts each side of a key must be cut, for the keys with too many matches."""
-    capacity = rows_per_task(left.sparkSession)
-    sides = left.select(key_struct(on).alias("_key"), F.lit(True).alias("is_left")).union(
-        right.select(key_struct(on), F.lit(False))
-    )
-    height, width = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-
-    def parts(own: Column, other: Column) -> Column:
-        rows_per_tile = capacity / F.least(F.greatest(other, F.lit(1)), F.lit(capacity**0.5))
-        return F.ceil(own / rows_per_tile).cast("int")
-
-    sizes = sides.groupBy("_key").agg(
-        parts(height, width).alias("_left"),
-        parts(width, height).alias("_right"),
-    )
-    return _hottest(sizes, F.col("_left").cast("long") * F.col("_right"))
-
-
-def _hottest(keys: DataFrame, tasks: Column) -> DataFrame | None:
-    hot = pin(keys.where(tasks > 1).orderBy(tasks.desc()).limit(MAX_HOT_KEYS))
-    return hot.frame if hot.rows else None
-
-
-def _with_ways(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
-    marked = rows.withColumn("_key", key_struct(on)).join(F.broadcast(hot), "_key", "left")
-    return marked.drop("_key").fillna(1, hot.columns[1:])
-
-
 def _each_way(ways: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(ways) - 1))
 
@@ -207,9 +155,5 @@ def _shuffle_join(left: DataFrame, right: DataFrame, on: list[str], how: str) ->
     return left.join(right.hint("merge"), on, how)
 
 
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)

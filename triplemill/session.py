@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 BROADCAST_BYTES = "spark.triplemill.broadcastBytes"
-ROWS_PER_TASK = "spark.triplemill.rowsPerTask"
+MIN_HOT_KEY_ROWS = "spark.triplemill.minHotKeyRows"
 VOCABULARY_PREFIX = "spark.triplemill.vocabulary."
 
 SQL_DEFAULTS = {
@@ -50,9 +50,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows beyond which a key is hot and gets split over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+def min_hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a key is never worth splitting over several tasks."""
+    return int(spark.conf.get(MIN_HOT_KEY_ROWS, "10000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def session_vocabulary(spark: SparkSession) -> Vocabulary:

@@ -17,11 +17,14 @@ from triplemill.sources.versions import resolve
 _COUNTER_BITS = 33
 _SPLIT_NUMBERS = 2 ** (63 - _COUNTER_BITS)
 
-# Gzip cannot be split, so copies are cut into files of at most this many lines for their later readers.
-_LINES_PER_FILE = 8_000_000
+# Gzip cannot be split, so a copy is cut into files of bounded length for its later readers. Within these
+# bounds the length is chosen to give every core a few files, at about a dozen compressed bytes per line.
+_MIN_LINES_PER_FILE = 100_000
+_MAX_LINES_PER_FILE = 8_000_000
+_BYTES_PER_FEW_LINES = 32
 
-# A dump with too few files to occupy the cluster is dealt out in runs of this many lines.
-_LINES_PER_RUN = 250_000
+# A gzip file that is this many times a core's share of the input holds up the whole job.
+_OVERSIZED_SHARES = 4
 
 _REMEDY = "check the path of the dump"
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
@@ -39,7 +42,7 @@ def read_dump(spark: SparkSession, path: str, remedy: str = _REMEDY) -> DataFram
 
 def read_shards(spark: SparkSession, path: str, remedy: str = _REMEDY) -> DataFrame:
     """Like :func:`read_dump`, as ``(pos, shard, line)`` with the name of the file that each line came from."""
-    return _read_bytes_as_lines(spark, path, remedy).withColumn("line", F.make_valid_utf8("line"))
+    return _read_bytes_as_lines(spark, resolve(spark, path, remedy)).withColumn("line", F.make_valid_utf8("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, name: str = "line_no") -> DataFrame:
@@ -53,7 +56,7 @@ def read_beginning(spark: SparkSession, path: str, count: int) -> DataFrame:
     """At least the first ``count`` lines of a dump, with fixed positions, for a quick look into a huge one."""
     lines = read_dump(spark, path)
     first_file = min(lines.inputFiles(), default="")
-    if first_file.endswith(".gz") and count <= _LINES_PER_FILE:
+    if first_file.endswith(".gz") and count <= _MAX_LINES_PER_FILE:
         # One task reads a gzip file from its start, and stops at the limit.
         beginning = pin(read_dump(spark, unquote(first_file)).limit(count))
         if beginning.rows == count:
@@ -82,23 +85,31 @@ def copy_dump(
     """Copy the lines that ``keep`` leaves of a dump as gzip text, byte for byte, and return their number.
 
     Each run of consecutive lines gets a subfolder, and the paths ascend in dump order, so no global sort is
-    needed. A dump of many files is not shuffled at all. With only a few gzip files, their readers do nothing
-    but inflate, and all other tasks share the filtering and compressing.
+    needed, and evenly sized files are not shuffled at all. If one gzip file is oversized, readers do nothing but
+    inflate, and all tasks share the filtering and compressing.
     """
-    lines = _read_bytes_as_lines(spark, source, _REMEDY)
-    files = lines.inputFiles()
-    starved = 2 * len(files) <= spark.sparkContext.defaultParallelism and all(file.endswith(".gz") for file in files)
-    length = lines_per_file or (_LINES_PER_RUN if starved else _LINES_PER_FILE)
+    source = resolve(spark, source, _REMEDY)
+    total, largest = _sizes(spark, source)
+    per_core = total // spark.sparkContext.defaultParallelism
+    length = lines_per_file or max(_MIN_LINES_PER_FILE, min(_MAX_LINES_PER_FILE, per_core // _BYTES_PER_FEW_LINES))
     run = F.col("pos") - F.col("pos").bitwiseAND(2**_COUNTER_BITS - 1) % length
 
-    kept, observation = counted(keep(lines.repartition(run) if starved else lines))
+    lines = _read_bytes_as_lines(spark, source)
+    kept, observation = counted(keep(lines.repartition(run) if largest >= _OVERSIZED_SHARES * per_core else lines))
     named = kept.withColumn("from", F.lpad(F.hex(run), 16, "0")).sortWithinPartitions("from", "pos")
     named.select("from", "line").write.partitionBy("from").options(**_FAST_GZIP).text(str(target), lineSep="\n")
     return observation.get["rows"]
 
 
-def _read_bytes_as_lines(spark: SparkSession, path: str, remedy: str) -> DataFrame:
-    text = spark.read.text(resolve(spark, path, remedy), lineSep="\n", recursiveFileLookup=True)
+def _sizes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes of all files of a dump, and of its largest gzip file. No file is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    total, largest = files.agg(F.sum("length"), F.max(F.when(F.col("path").endswith(".gz"), F.col("length")))).first()
+    return total or 0, largest or 0
+
+
+def _read_bytes_as_lines(spark: SparkSession, path: str) -> DataFrame:
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     files = sorted(_as_scanned(uri) for uri in text.inputFiles())
     splits_per_file = _SPLIT_NUMBERS // max(len(files), 1)
     counter = F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1)

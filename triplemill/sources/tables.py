@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triplemill.scale.ordering import Order, number_blocks
+from triplemill.session import shuffle_partitions
 from triplemill.sources.versions import resolve
 
 ROW_GROUP_BYTES = 64 * 1024 * 1024
@@ -53,7 +54,7 @@ def in_file_order(frame: DataFrame, order: Order) -> DataFrame:
     """Sort a frame for writing. Rows that tie may span files, so a hot value makes no oversized file."""
     ranges = [*order, "_source"]
     tagged = frame.withColumn("_source", F.spark_partition_id())
-    if int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_FILES:
+    if shuffle_partitions(frame.sparkSession) > MAX_ORDERED_FILES:
         ranges = [MAX_ORDERED_FILES, *ranges]
     return tagged.repartitionByRange(*ranges).sortWithinPartitions(*order).drop("_source")
 
