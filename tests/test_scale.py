@@ -44,6 +44,14 @@ def test_balanced_join_spreads_hot_and_null_keys(huge):
         assert largest_share(balanced_join(facts, table, "key", "left")) < 0.2
 
 
+def test_balanced_join_spreads_a_hot_key_that_comes_as_one_block_or_as_copies(huge):
+    block = huge.range(0, 4000, 1, 1).withColumn("key", F.lit(0))
+    copies = huge.range(0, 4000, 1, 32).selectExpr("0 key")
+    with settings(huge, MANY_TASKS):
+        for facts in (block, copies):
+            assert largest_share(balanced_join(facts, huge.range(5).toDF("key"), "key")) < 0.25
+
+
 def test_a_table_is_broadcast_only_up_to_the_measured_limit(spark):
     table = pin(spark.range(100).selectExpr("id AS key", "repeat('é', 500) AS name"))
     assert table.rows == 100

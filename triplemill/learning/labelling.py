@@ -12,7 +12,7 @@ from triplemill.operators.facts import pairs_of, rows_of, subjects_under, two_wa
 from triplemill.operators.triples import extract_links, is_link
 from triplemill.scale.frames import concurrently, union_all
 from triplemill.scale.joins import tiled_join
-from triplemill.scale.pinning import pin
+from triplemill.scale.pinning import pin, pin_all
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary, bracketed
 
 # Nearly everything has this type, so it tells nothing.
@@ -30,12 +30,15 @@ def predict_entity_types(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VO
         .select("p", F.posexplode(ends).alias("incoming", "term"))
         .where(F.col("term").isNotNull())
         .groupBy(terms.local_id("term", vocabulary).alias("id"))
-        .agg(F.array_join(uses, "\t").alias("case"), F.bool_or(F.col("incoming") == 0).alias("is_subject"))
+        .agg(uses.alias("features"), F.bool_or(F.col("incoming") == 0).alias("is_subject"))
     )
     types = pairs_of(extract_links(triples, vocabulary), ids.OBJECT_TYPE).toDF("id", "label")
-    entities = pin(described.where("is_subject").select("id", "case"))
-    features = entities.frame.select("case").distinct().withColumn("feature", F.explode(F.split("case", "\t")))
-    return classify(entities, features, types.where(F.col("label") != UNIVERSAL_TYPE))
+    subjects, labels = pin_all(
+        described.where("is_subject").select("id", F.xxhash64("features").alias("case"), "features"),
+        types.where(F.col("label") != UNIVERSAL_TYPE),
+    )
+    features = subjects.frame.drop("id").distinct().select("case", F.explode("features").alias("feature"))
+    return classify(subjects.view(subjects.frame.drop("features")), features, labels.frame)
 
 
 def predict_nationalities(people: DataFrame, locations: DataFrame) -> Learned:

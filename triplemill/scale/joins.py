@@ -41,8 +41,9 @@ class SkewedSide:
     def _salted(self) -> DataFrame:
         if self._hot is None:
             return self.rows
-        # The source partition also separates identical rows, and is the same when a task is retried.
-        salt = F.spark_partition_id() % F.col("_ways")
+        # The source partition separates even identical rows. Unlike a random number, it survives a retry.
+        lot = F.pmod(F.hash(F.spark_partition_id(), *self.rows.columns), "_ways")
+        salt = F.when(F.col("_ways") > 1, lot).otherwise(0)
         return with_ways(self.rows, self._hot, self.on).withColumn("_salt", salt).drop("_ways")
 
     @property

@@ -36,7 +36,7 @@ class Pinned:
         return self.size <= broadcast_limit(self.frame.sparkSession)
 
     def view(self, frame: DataFrame) -> "Pinned":
-        """Wrap a filter or renaming of this frame, for which the measurements hold as upper bounds."""
+        """Wrap some of this frame's rows and columns, for which the measurements hold as upper bounds."""
         return Pinned(frame, self.rows, self.size, self.metrics)
 
     def renamed(self, *names: str) -> "Pinned":

@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Cached terms are mostly distinct, so searching them for repeats costs time and saves little.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Jobs consist of many short actions, and each of these three takes some time off every one of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

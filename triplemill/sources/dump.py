@@ -92,12 +92,13 @@ def copy_dump(
     total, largest = _sizes(spark, source)
     per_core = total // spark.sparkContext.defaultParallelism
     length = lines_per_file or max(_MIN_LINES_PER_FILE, min(_MAX_LINES_PER_FILE, per_core // _BYTES_PER_FEW_LINES))
-    run = F.col("pos") - F.col("pos").bitwiseAND(2**_COUNTER_BITS - 1) % length
+    # The offset gives all run numbers the same count of digits, so that their folders sort by name.
+    run = F.call_function("div", "pos", F.lit(max(length, 2))) + 10**18
 
     lines = _read_bytes_as_lines(spark, source)
     kept, observation = counted(keep(lines.repartition(run) if largest >= _OVERSIZED_SHARES * per_core else lines))
-    named = kept.withColumn("from", F.lpad(F.hex(run), 16, "0")).sortWithinPartitions("from", "pos")
-    named.select("from", "line").write.partitionBy("from").options(**_FAST_GZIP).text(str(target), lineSep="\n")
+    ordered = kept.withColumn("run", run).sortWithinPartitions("run", "pos").select("run", "line")
+    ordered.write.partitionBy("run").options(**_FAST_GZIP).text(str(target), lineSep="\n")
     return observation.get["rows"]
 
 
