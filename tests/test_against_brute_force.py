@@ -3,21 +3,23 @@
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 
 import pytest
 
-from tests.support import LINKS, bag, rows, settings
+from tests.support import LINKS, bag, facts_frame, rows, settings
 from triplemill.graph.ancestry import transitive_closure
 from triplemill.graph.components import connected_components
 from triplemill.graph.encoding import encode_graph
 from triplemill.graph.films import film_communities, top_collaborators
 from triplemill.graph.redirects import resolve_replaced_ids
+from triplemill.operators.people import top_professions_by_nationality
 from triplemill.operators.places import nearest_places
 from triplemill.operators.similarity import similar_names
 from triplemill.plans.exports import export_graph
-from triplemill.scale.frames import literal_table
-from triplemill.vocabulary import REPLACED_BY
+from triplemill.scale.frames import concurrently, literal_table
+from triplemill.vocabulary import NATIONALITY, PROFESSION, REPLACED_BY
 
 
 @pytest.fixture(scope="module")
@@ -38,19 +40,18 @@ def credits_frame(spark, films_of):
     return literal_table(spark, credits, "person string, film string")
 
 
-@pytest.mark.parametrize("small_cast", [0, 4, 30])
-def test_collaborators_do_not_depend_on_which_casts_count_as_large(spark, films_of, small_cast):
+def test_collaborators_do_not_depend_on_which_casts_count_as_large(spark, films_of):
     expected = Counter()
     for person, films in films_of.items():
         others = sorted((-len(films & theirs), other) for other, theirs in films_of.items() if other != person)
         for rank, (negated, other) in enumerate(others[:5], start=1):
             if negated:
                 expected[person, rank, other, -negated, -negated / len(films | films_of[other])] = 1
-    assert bag(top_collaborators(credits_frame(spark, films_of), small_cast=small_cast)) == expected
+    runs = (partial(top_collaborators, credits_frame(spark, films_of), small_cast=size) for size in (0, 4, 30))
+    assert [bag(found) for found in concurrently(spark, *runs)] == [expected] * 3
 
 
-@pytest.mark.parametrize(("small_cast", "iterations"), [(0, 1), (4, 2), (30, 3)])
-def test_communities_do_not_depend_on_which_casts_count_as_large(spark, films_of, small_cast, iterations):
+def propagate_labels(films_of, iterations) -> set[tuple]:
     labels = {person: person for person in films_of}
     for _ in range(iterations):
         heard = {person: Counter([label]) for person, label in labels.items()}
@@ -59,8 +60,30 @@ def test_communities_do_not_depend_on_which_casts_count_as_large(spark, films_of
             heard[b][labels[a]] += len(films_of[a] & films_of[b])
         labels = {person: min((-n, label) for label, n in votes.items())[1] for person, votes in heard.items()}
     sizes = Counter(labels.values())
-    found = film_communities(credits_frame(spark, films_of), iterations, small_cast)
-    assert set(rows(found)) == {(person, label, sizes[label]) for person, label in labels.items()}
+    return {(person, label, sizes[label]) for person, label in labels.items()}
+
+
+def test_communities_do_not_depend_on_which_casts_count_as_large(spark, films_of):
+    cases = [(1, 0), (2, 4), (3, 30)]
+    results = concurrently(spark, *(partial(film_communities, credits_frame(spark, films_of), *case) for case in cases))
+    for (iterations, _), found in zip(cases, results, strict=True):
+        assert set(rows(found)) == propagate_labels(films_of, iterations)
+
+
+def test_professions_of_people_with_hundreds_of_nationalities(spark):
+    draw, facts, counts, population = random.Random(2), [], defaultdict(Counter), Counter()
+    for person, size in enumerate([140, 130, 120, *[1, 2, 3] * 40]):
+        lands, trades = ([f"{kind}{n}" for n in draw.sample(range(150), size)] for kind in ("land", "trade"))
+        facts += [(str(person), NATIONALITY, land) for land in lands] + [(str(person), PROFESSION, t) for t in trades]
+        population.update(lands)
+        for land in lands:
+            counts[land].update(trades)
+    expected = Counter(
+        (land, rank, trade, trades[trade], trades[trade] / population[land])
+        for land, trades in counts.items()
+        for rank, (_, trade) in enumerate(sorted((-n, trade) for trade, n in trades.items())[:5], start=1)
+    )
+    assert bag(top_professions_by_nationality(facts_frame(spark, facts))) == expected
 
 
 def test_components_of_long_chains_and_a_hub_across_many_tasks(spark):

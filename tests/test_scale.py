@@ -118,6 +118,20 @@ def test_top_per_group_drops_rows_before_the_shuffle(spark):
     assert "row_number(), 3, Partial" in plan
 
 
+def test_partitions_are_rebuilt_identically_after_losing_shuffle_files_and_caches(huge):
+    unrepeatable = pin(skewed_rows(huge, 600).withColumn("tag", F.expr("reflect('java.util.UUID', 'randomUUID')")))
+    with ResidentSide(unrepeatable.frame, "key") as side:
+        results = [side.join(huge.range(100).toDF("key"), "left"), number_rows(unrepeatable.frame, ["tag"], "number")]
+        placed = [result.withColumn("partition", F.spark_partition_id()) for result in results]
+        before = [bag(frame) for frame in placed]
+
+        environment = huge._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cache in huge.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cache, True)
+        assert [bag(frame) for frame in placed] == before
+
+
 def test_pinned_data_lies_in_the_shared_folder_until_released(spark):
     assert shared_root(spark) in pin(spark.range(3)).frame._jdf.logicalPlan().rdd().getCheckpointFile().get()
     with pin_as_table(spark.range(3), top=F.max("id")) as table:

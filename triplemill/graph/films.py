@@ -1,7 +1,7 @@
 """The network of people who share films. Results are exact for casts of any size.
 
 Only the members of small casts are paired up, which costs a bounded number of rows per credit. Large casts
-are handled by :class:`_LargeCasts`, and the search for degrees of separation needs no pairs at all.
+are left to ``scale.crowds``, and the search for degrees of separation needs no pairs at all.
 """
 
 from itertools import count
@@ -10,30 +10,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.operators.facts import pairs_of
+from triplemill.scale.crowds import SMALL_GROUP, split_crowds
 from triplemill.scale.frames import literal_table, union_all
 from triplemill.scale.groups import top_per_group
-from triplemill.scale.joins import ResidentSide, SkewedSide, balanced_join, tiled_join
+from triplemill.scale.joins import ResidentSide, balanced_join
 from triplemill.scale.pinning import Pinned, pin, pin_all, pin_as_table
 from triplemill.vocabulary import FILM_CREDITS
 
-# The largest cast that is paired up. It steers the method only, never the result.
-SMALL_CAST = 100
-
 
 def film_credits(people: DataFrame) -> DataFrame:
     """The distinct ``(person, film)`` of actors, directors, producers and writers."""
     return pairs_of(people, *FILM_CREDITS).toDF("person", "film")
 
 
-def top_collaborators(credits: DataFrame, k: int = 5, small_cast: int = SMALL_CAST) -> DataFrame:
+def top_collaborators(credits: DataFrame, k: int = 5, small_cast: int = SMALL_GROUP) -> DataFrame:
     """Each person's ``k`` collaborators with the most ``shared_films``; ties go to the smaller id."""
     credits = pin(credits).frame
-    pairs, large = _split_casts(credits, small_cast)
-    votes = pairs.toDF("person", "choice", "votes")
-    if large is not None:
+    small, crowds = split_crowds(credits, small_cast)
+    votes = _cast_mates(small).toDF("voter", "choice", "votes")
+    if crowds is not None:
         # One more than k, since a person is among the best partners of their own films.
-        votes = large.add_votes(votes, large.credits.frame.withColumnRenamed("person", "choice"), k + 1)
-    others = votes.where(F.col("person") != F.col("choice")).toDF("person", "collaborator", "shared_films")
+        votes = crowds.add_votes(votes, crowds.memberships.frame.toDF("choice", "group"), k + 1)
+    others = votes.where(F.col("voter") != F.col("choice")).toDF("person", "collaborator", "shared_films")
     top, films = pin_all(
         top_per_group(others, ["person"], [F.desc("shared_films"), "collaborator"], k),
         credits.groupBy("person").count(),
@@ -42,35 +40,34 @@ def top_collaborators(credits: DataFrame, k: int = 5, small_cast: int = SMALL_CA
     for end in ("person", "collaborator"):
         sized = balanced_join(sized, films.renamed(end, f"{end}_films"), end, profile=top.frame)
     either = F.col("person_films") + F.col("collaborator_films") - F.col("shared_films")
-    return sized.select(
-        "person", "rank", "collaborator", "shared_films", (F.col("shared_films") / either).alias("jaccard")
-    )
+    jaccard = (F.col("shared_films") / either).alias("jaccard")
+    return sized.select("person", "rank", "collaborator", "shared_films", jaccard)
 
 
-def film_communities(credits: DataFrame, iterations: int = 10, small_cast: int = SMALL_CAST) -> DataFrame:
+def film_communities(credits: DataFrame, iterations: int = 10, small_cast: int = SMALL_GROUP) -> DataFrame:
     """``(person, community, members)`` by label propagation, weighted by shared films.
 
     Everyone starts with their own id, and all at once take the label with the greatest weight among their
     collaborators. The current label counts one extra, and ties go to the smallest.
     """
     credits = pin(credits).frame
-    pairs, large = _split_casts(credits, small_cast)
+    small, crowds = split_crowds(credits, small_cast)
     people = credits.select("person").distinct()
-    ties = pairs.union(people.select("person", "person", F.lit(1)))
-    if large is not None:
-        # A large cast votes as a whole, so each member's own vote in it is taken off again.
-        ties = ties.union(large.credits.frame.select("person", "person", F.lit(-1)))
+    ties = _cast_mates(small).union(people.select("person", "person", F.lit(1)))
+    if crowds is not None:
+        # A large cast votes as a whole, so each member's own ballot in it is taken off again.
+        ties = ties.union(crowds.memberships.frame.select("voter", "voter", F.lit(-1)))
     ties, labels = pin_all(ties, people.withColumn("choice", F.col("person")))
 
+    winner = F.min_by("choice", F.struct(-F.col("votes"), "choice")).alias("choice")
     with ResidentSide(ties.frame, "other") as neighbours:
         for _ in range(iterations):
             heard = neighbours.join(labels.renamed("other", "choice"))
-            votes = heard.groupBy("person", "choice").agg(F.sum("shared").alias("votes"))
-            if large is not None:
-                # Two, since the person's own label may fall behind the runner-up once their vote is taken off.
-                votes = large.add_votes(votes, large.by_person.join(labels), 2)
-            winner = F.min_by("choice", F.struct(-F.col("votes"), "choice")).alias("choice")
-            previous, labels = labels, pin_as_table(votes.groupBy("person").agg(winner))
+            votes = heard.groupBy("voter", "choice").agg(F.sum("shared").alias("votes"))
+            if crowds is not None:
+                # Two, since the voter's own label may fall behind the runner-up once their ballot is taken off.
+                votes = crowds.add_votes(votes, crowds.by_voter.join(labels.renamed("voter", "choice")), 2)
+            previous, labels = labels, pin_as_table(votes.groupBy("voter").agg(winner))
             previous.release()
 
     communities = labels.frame.toDF("person", "community")
@@ -85,16 +82,16 @@ def degrees_of_separation(credits: DataFrame, origin: str) -> DataFrame:
     closer, the smallest id is named.
     """
     credits = pin(credits).frame
-    by_person, by_film = SkewedSide(credits, "person"), SkewedSide(credits, "film")
     people = pin(literal_table(credits.sparkSession, [(origin, None)], "person string, via string"))
     films, levels = None, []
-    for degrees in count():
-        levels.append(people.frame.select("person", F.lit(degrees).alias("degrees"), "via"))
-        reached = by_person.join(people, "left_semi").select("film", F.col("person").alias("via"))
-        films = _next_level(reached, "film", films)
-        people = _next_level(by_film.join(films).select("person", "via"), "person", people)
-        if not people.rows:
-            return union_all(levels)
+    with ResidentSide(credits, "person") as by_person, ResidentSide(credits, "film") as by_film:
+        for degrees in count():
+            levels.append(people.frame.select("person", F.lit(degrees).alias("degrees"), "via"))
+            reached = by_person.join(people, "left_semi").select("film", F.col("person").alias("via"))
+            films = _next_level(reached, "film", films)
+            people = _next_level(by_film.join(films).select("person", "via"), "person", people)
+            if not people.rows:
+                return union_all(levels)
 
 
 def _next_level(reached: DataFrame, node: str, behind: Pinned | None) -> Pinned:
@@ -104,67 +101,14 @@ def _next_level(reached: DataFrame, node: str, behind: Pinned | None) -> Pinned:
     return pin(level.where("new").drop("new"))
 
 
-def _split_casts(credits: DataFrame, small_cast: int) -> tuple[DataFrame, "_LargeCasts | None"]:
-    """``(person, other, shared)`` over the small casts, and the large casts if there are any."""
-    crowded = pin(credits.groupBy("film").count().where(F.col("count") > small_cast))
-    by_film = SkewedSide(credits, "film")
-    casts = by_film.join(crowded, "left_anti").groupBy("film").agg(F.collect_list("person").alias("cast"))
-    pairs = (
-        casts.withColumn("person", F.explode("cast"))
-        .select("person", F.explode("cast").alias("other"))
-        .where(F.col("person") != F.col("other"))
-        .groupBy("person", "other")
+def _cast_mates(small_casts: DataFrame) -> DataFrame:
+    """``(voter, other, shared)`` from the ``(voter, group)`` rows of casts whose size has been checked."""
+    return (
+        small_casts.groupBy("group")
+        .agg(F.collect_list("voter").alias("cast"))
+        .withColumn("voter", F.explode("cast"))
+        .select("voter", F.explode("cast").alias("other"))
+        .where(F.col("voter") != F.col("other"))
+        .groupBy("voter", "other")
         .agg(F.count("*").alias("shared"))
     )
-    return pairs, _LargeCasts(by_film.join(crowded)) if crowded.rows else None
-
-
-class _LargeCasts:
-    """Tallies what the members of large casts vote for, without pairing the members up.
-
-    People with the same large films, a *portfolio*, hear the same votes, which are tallied once for all of
-    them. And a portfolio's largest film is never listed in full: a choice that none of its other films
-    offers can be among the best only if it is among that film's own best.
-    """
-
-    def __init__(self, sized_credits: DataFrame):
-        sized = pin(sized_credits)
-        self.credits = sized.view(sized.frame.select("person", "film"))
-        self.by_person = SkewedSide(self.credits.frame, "person")
-
-        # A 128-bit digest stands for the set of films, so that no list of them has to be gathered.
-        digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "film")) for half in range(2)))
-        self._owners = pin(
-            sized.frame.groupBy("person").agg(
-                digest.alias("portfolio"), F.max_by("film", F.struct("count", "film")).alias("largest")
-            )
-        )
-        self._holdings = pin(self.by_person.join(self._owners).select("portfolio", "largest", "film").distinct())
-
-    def add_votes(self, votes: DataFrame, ballots: DataFrame, k: int) -> DataFrame:
-        """Add the large casts' ``(film, choice)`` ballots to ``(person, choice, votes)``.
-
-        Returns exact totals for each choice that was given, and for the ``k`` best of a person's large films.
-        """
-        tallies = pin(ballots.groupBy("film", "choice").agg(F.count("*").alias("votes")))
-        favourites = balanced_join(self._owners.frame, self._favourites(tallies, k), "portfolio")
-        candidates = pin(_total(votes.union(favourites.select("person", "choice", F.lit(0))), "person"))
-        wanted = tiled_join(candidates.view(candidates.frame.drop("votes")), self.credits, "person")
-        found = balanced_join(wanted, tallies, ["film", "choice"]).select("person", "choice", "votes")
-        return _total(candidates.frame.union(found), "person")
-
-    def _favourites(self, tallies: Pinned, k: int) -> DataFrame:
-        """Each portfolio's ``k`` choices with the most votes."""
-        best_first = [F.desc("votes"), "choice"]
-        holdings, is_largest = self._holdings.frame, F.col("film") == F.col("largest")
-        offered = tiled_join(self._holdings.view(holdings.where(~is_largest)), tallies, "film")
-        leading = top_per_group(tallies.frame, ["film"], best_first, k).withColumn("votes", F.lit(0))
-        nominated = balanced_join(holdings.where(is_largest), leading, "film")
-        partial = pin(_total(union_all([offered, nominated]), "portfolio", "largest")).frame
-        complete = balanced_join(partial, tallies.renamed("largest", "choice", "more"), ["largest", "choice"], "left")
-        totals = complete.withColumn("votes", F.col("votes") + F.zeroifnull("more"))
-        return top_per_group(totals, ["portfolio"], best_first, k).select("portfolio", "choice")
-
-
-def _total(votes: DataFrame, *voter: str) -> DataFrame:
-    return votes.groupBy(*voter, "choice").agg(F.sum("votes").alias("votes"))

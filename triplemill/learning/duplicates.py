@@ -1,8 +1,9 @@
 """Find people who are entered twice, with a Fellegi-Sunter model learned from known merges.
 
-People are grouped by every combination of their key attributes, and each meets one other member of each of
-their groups. Whoever agrees with a person on more attributes is met in the group of that larger combination.
-So the closest candidates are always found, and a crowded group costs no more per member than a small one.
+People are grouped by every combination of two or more key attributes, and each meets one other member of each
+of their groups. Whoever agrees with a person on more attributes is in the group of that larger combination. So
+for every way of agreeing on key attributes, a person meets someone who agrees at least that much, and a crowded
+group costs no more per member than a small one.
 """
 
 import math
@@ -35,7 +36,8 @@ _FACTS = {
     "profession": ids.PROFESSION,
 }
 _KEY_ATTRIBUTES = ("given_name", "family_name", "born", "died", "birth_place", "nationality")
-_ATTRIBUTES = ("given_name", "family_name", *_FACTS)
+_NAMES = ("name", "given_name", "family_name")
+_ATTRIBUTES = (*_NAMES, *_FACTS)
 
 # How two values of an attribute compare, and how many merges are imagined to have shown each outcome before
 # any is seen. The imagined ones keep a model sensible that has only a handful to learn from.
@@ -131,7 +133,7 @@ def _compare(candidates: DataFrame, merges: DataFrame, people: Pinned) -> DataFr
 
 def _outcome(attribute: str, a: Column, b: Column) -> Column:
     outcome = F.when(a.isNull() | b.isNull(), "unknown").when(a == b, "same")
-    if attribute in ("given_name", "family_name"):
+    if attribute in _NAMES:
         outcome = outcome.when(F.levenshtein(a, b, 2) >= 0, "close")
     elif attribute in ("born", "died"):
         outcome = outcome.when(a.startswith(b) | b.startswith(a), "close")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from triplemill import vocabulary as ids
 from triplemill.operators.facts import pairs_of, rows_of, shown_names, two_way_pairs, value_of
+from triplemill.scale.crowds import split_crowds
 from triplemill.scale.groups import top_per_group
 from triplemill.scale.joins import balanced_join, tiled_join
 from triplemill.scale.pinning import pin, pin_all
@@ -54,14 +55,17 @@ def married_couples(people: DataFrame) -> DataFrame:
 
 def top_professions_by_nationality(people: DataFrame, k: int = 5) -> DataFrame:
     """Each nationality's ``k`` commonest professions, and the ``share`` of all its people who have them."""
-    citizens, workers = pin_all(
-        pairs_of(people, ids.NATIONALITY).toDF("person", "nationality"),
-        pairs_of(people, ids.PROFESSION).toDF("person", "profession"),
-    )
-    both = tiled_join(citizens, workers, "person")
-    counts = both.groupBy("nationality", "profession").agg(F.count("*").alias("people"))
-    top = top_per_group(counts, ["nationality"], [F.desc("people"), "profession"], k)
-    population = citizens.frame.groupBy("nationality").count()
-    return top.join(population.hint("merge"), "nationality").select(
-        "nationality", "rank", "profession", "people", (F.col("people") / F.col("count")).alias("share")
-    )
+    # Each person is a group that casts their professions as ballots for all their nationalities. That keeps a
+    # botched record with very many of both from being multiplied out.
+    citizens = pin(pairs_of(people, ids.NATIONALITY).select("object", "subject").toDF("voter", "group"))
+    ballots = pairs_of(people, ids.PROFESSION).toDF("group", "choice")
+    ordinary, crowds = split_crowds(citizens.frame)
+    both = balanced_join(ballots, citizens.view(ordinary), "group")
+    votes = both.groupBy("voter", "choice").agg(F.count("*").alias("votes"))
+    if crowds is not None:
+        votes = crowds.add_votes(votes, ballots, k)
+
+    top = top_per_group(votes, ["voter"], [F.desc("votes"), "choice"], k)
+    sized = top.join(citizens.frame.groupBy("voter").count().hint("merge"), "voter")
+    shares = sized.select("voter", "rank", "choice", "votes", F.col("votes") / F.col("count"))
+    return shares.toDF("nationality", "rank", "profession", "people", "share")

@@ -70,6 +70,7 @@ def rule_hit_counts(
         *(F.struct(F.lit(True).alias("is_prefix"), F.substring("p", 1, n).alias("text")) for n in lengths),
     )
     probes = triples.groupBy("p").count().select("count", F.inline(F.array_distinct(spellings)))
+    # The rules are settings, whose number is checked when they are loaded.
     hits = probes.join(F.broadcast(table), ["is_prefix", "text"])
     return (
         union_all([hits, table])

@@ -11,7 +11,8 @@ from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 MAX_RANDOM_START = 1_000_000
 
-# Each pass of the search for a line number narrows the range of positions by this many bits.
+# Each pass of the search for a line number narrows the range of positions by this many bits, and so gathers
+# a histogram of at most 65,537 rows.
 _BITS_PER_PASS = 16
 
 

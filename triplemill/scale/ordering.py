@@ -1,4 +1,4 @@
-"""Row numbers and running aggregates over a whole table, without a single-partition window.
+"""Row numbers and running aggregates over a whole table, without sending it through one task.
 
 The table is cut into consecutive blocks. Only one summary row per block is gathered, and what each block
 needs to know about the others is sent back to it.
@@ -95,9 +95,8 @@ def scan_in_order(
 
 def top_rows(frame: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of a table, with their ``rank`` from 1."""
-    # A top-k ends in one sorted partition of k rows, whose row ids count from 0.
-    rank = (F.monotonically_increasing_id() + 1).cast("int")
-    return frame.orderBy(*order).limit(k).coalesce(1).select(rank.alias("rank"), "*")
+    # The window comes after the limit, so it sees k rows and not the table.
+    return frame.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
 def _sorted_blocks(frame: DataFrame, order: Order) -> DataFrame:

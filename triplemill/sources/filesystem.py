@@ -16,6 +16,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a pattern."""
+    filesystem, location = locate(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def input_file_names(frame: DataFrame) -> list[str]:
     """The names of the files behind a frame, including those of zero bytes, which scans skip."""
     return [unquote(uri.rpartition("/")[2]) for uri in frame.inputFiles()]

@@ -33,7 +33,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest published version of ``path``, if there is one."""
     newest_first = reversed(_all_versions(spark, path))
-    return next((folder for folder in newest_first if filesystem.glob(spark, filesystem.join(folder, MARKER))), None)
+    return next((folder for folder in newest_first if filesystem.exists(spark, filesystem.join(folder, MARKER))), None)
 
 
 def resolve(spark: SparkSession, path: str, remedy: str) -> str:
@@ -42,7 +42,7 @@ def resolve(spark: SparkSession, path: str, remedy: str) -> str:
         return current
     if _all_versions(spark, path):
         raise MissingInputError(f"{path} is incomplete: {remedy}")
-    if not filesystem.glob(spark, path):
+    if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} is missing: {remedy}")
     return str(path)
 
