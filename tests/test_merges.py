@@ -7,7 +7,7 @@ from tests.support import TITLE, bag, line, ns, rows, triples_frame
 from triplemill import schemas
 from triplemill.jobs import updates
 from triplemill.operators.patches import last_patches
-from triplemill.plans.merges import DomainTable, TripleTable, refresh_event_names
+from triplemill.plans.merges import DomainTable, TripleTable
 from triplemill.rules import default_rules
 from triplemill.scale.frames import literal_table
 from triplemill.vocabulary import PARENTS
@@ -57,9 +57,7 @@ def test_title_patches_rename_both_ends_over_several_merges(spark, tmp_path):
 
 
 def test_a_second_refresh_in_place_changes_no_name(spark, odd_dir, tmp_path):
-    names = literal_table(spark, [("m.0e01", "Renamed"), ("m.p1", ""), ("m.absent", "Unused")], schemas.NAMES)
-    first = refresh_event_names(spark, f"{odd_dir}/event_facts.parquet", names, str(tmp_path))
-    second = refresh_event_names(spark, str(tmp_path), names, str(tmp_path))
+    first, second = (updates.refresh_event_names(spark, odd_dir, str(tmp_path)) for _ in range(2))
     assert first.where("changed").count() > 0
     assert second.where("changed").count() == 0
     assert bag(first.drop("changed")) == bag(second.drop("changed"))

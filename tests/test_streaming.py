@@ -123,6 +123,21 @@ def test_uploads_are_loaded_or_quarantined_exactly_once(spark, tmp_path):
     assert rows(job.quarantine().drop("problem")) == [("cut", content[:-5])]
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(huge, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = PredicateCounts(huge, str(landing), str(tmp_path / "out"))
+    (query,) = job.start("100 milliseconds")
+    try:
+        for count, pos in enumerate([9, 4], start=1):
+            shard = literal_table(huge, [(pos, f"shard-{pos}", "s\tp\to")], schemas.DUMP_LINES)
+            shard.coalesce(1).write.parquet(str(landing / str(pos)))
+            query.processAllAvailable()
+            assert rows(job.result()) == [("p", count, pos, f"shard-{pos}")]
+    finally:
+        query.stop()
+
+
 def test_compaction_bounds_what_a_reader_opens(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], compact_every=2)
     for batch_id in (0, 1, 1, 2, 3, 4):

@@ -8,6 +8,7 @@ from triplemill.operators import patches
 from triplemill.plans import merges
 from triplemill.plans.exports import export_table
 from triplemill.sources.names import parse_name_entries
+from triplemill.sources.versions import current_version
 
 
 def apply_patches(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -24,10 +25,14 @@ def merge_people_patches(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def refresh_event_names(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Save a copy of the events table with the names of the hand-kept dictionary, and flag what changed."""
+    """Apply the hand-kept dictionary to the copy of the events table at ``out``, and flag the rows it changes.
+
+    If there is no copy yet, it starts from ``event_facts``, which itself stays as it is.
+    """
     data = Catalog(spark, data_dir)
-    names = parse_name_entries(data.table("name_file_lines"))
-    return merges.refresh_event_names(spark, data.path("event_facts"), names, data.output(out, "events"))
+    out = data.output(out, "events")
+    source = current_version(spark, out) or data.path("event_facts")
+    return merges.refresh_event_names(spark, source, parse_name_entries(data.table("name_file_lines")), out)
 
 
 def statement_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -117,11 +117,10 @@ class Build:
         The raw and the filtered dump are each read once. Names and unsorted events are not kept.
         """
         self.run_step(1, dump)
-        used = predicate_in([self.vocabulary.title, *self.rules["dates"]]) | predicate_under(
-            self.rules["people"] + self.rules["locations"]
-        )
+        listed = predicate_in([self.vocabulary.title, *self.rules["dates"]])
+        prefixed = predicate_under([*self.rules["people"], *self.rules["locations"]])
         with (
-            cached(self._filtered_triples().where(used)) as triples,
+            cached(self._filtered_triples().where(listed | prefixed)) as triples,
             pin_as_table(build_names(triples, self.vocabulary)) as names,
         ):
             concurrently(

@@ -40,13 +40,21 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> None:
+def apply_defaults(spark: SparkSession, further: Mapping[str, str] | None = None) -> None:
     """Set the SQL options that suit this workload, except where the session already has a value."""
-    for key, value in defaults.items():
+    # Spark's 200 shuffle partitions are too many for one machine, and too few for a large cluster.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = 2 * cores if is_local(spark) else max(200, 3 * cores)
+    for key, value in {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions), **(further or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The measured size in bytes up to which a table is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))

@@ -8,6 +8,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from triplemill.session import is_local
 from triplemill.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(context.master))
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(spark))
         return context.getCheckpointDir()
 
 
@@ -45,9 +46,9 @@ class ScratchFolder:
         store.delete(location, True)
 
 
-def _local_folder(master: str) -> str:
-    if master.partition("[")[0] not in ("local", "local-cluster"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors of {master} share")
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="triplemill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
