@@ -3,6 +3,7 @@
 from collections.abc import Callable, Hashable
 from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,12 +14,15 @@ def column_function(build: Callable[..., Column]) -> Callable[..., Column]:
     Every node of an expression costs several calls to the JVM, which adds up to a second for a whole decoder.
     """
 
+    # An expression lives in one JVM, so it is reused only within the Spark context that it was built for.
     @lru_cache(maxsize=64)
-    def for_name(name: str, *args: Hashable, **options: Hashable) -> Column:
+    def for_name(_context: SparkContext, name: str, *args: Hashable, **options: Hashable) -> Column:
         return build(F.col(name), *args, **options)
 
     @wraps(build)
     def apply(column: Column | str, *args: Hashable, **options: Hashable) -> Column:
-        return (for_name if isinstance(column, str) else build)(column, *args, **options)
+        if isinstance(column, str):
+            return for_name(SparkContext.getOrCreate(), column, *args, **options)
+        return build(column, *args, **options)
 
     return apply

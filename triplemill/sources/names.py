@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill import schemas
+from triplemill.functions.escapes import REPLACEMENT_CHARACTER
 from triplemill.scale.frames import literal_table, with_column_once
 from triplemill.scale.pinning import pin
 from triplemill.sources.dump import read_dump, write_dump
@@ -20,6 +21,9 @@ _REMEDY = "run step 2 (names) first"
 _JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
 _ENTRY = rf"^\s*+({_JSON_STRING})\s*+:\s*+({_JSON_STRING})\s*+,?\s*+\z"
 
+# All text up to the next escaped surrogate that has no partner, and then that escape.
+_UNPAIRED = r"(?i)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+)\\u...."
+
 
 def write_names(names: DataFrame, path: str, layout: Layout = "parquet") -> int:
     """Save a dictionary, and return the number of names."""
@@ -51,7 +55,8 @@ def parse_name_entries(lines: DataFrame) -> DataFrame:
 
     Other lines are skipped. Of an id's entries, the one with the highest ``pos`` wins.
     """
-    pair = F.from_json(F.regexp_replace("line", _ENTRY, "[$1,$2]"), "array<string>")
+    array = F.regexp_replace("line", _ENTRY, "[$1,$2]")
+    pair = F.from_json(F.regexp_replace(array, _UNPAIRED, f"$1{REPLACEMENT_CHARACTER}"), "array<string>")
     entries = with_column_once(lines.where(F.col("line").rlike(_ENTRY)), "entry", pair)
     latest = F.max_by(F.get("entry", 1), "pos")
     return entries.groupBy(F.get("entry", 0).alias("id")).agg(latest.alias("name"))
