@@ -1,7 +1,8 @@
 """Read and write dumps: UTF-8 text, usually gzipped, in which the order of the lines carries meaning."""
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+from os.path import commonprefix
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,28 +112,31 @@ def _sizes(spark: SparkSession, path: str) -> tuple[int, int]:
 
 def _read_bytes_as_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    files = sorted(_as_scanned(uri) for uri in text.inputFiles())
+    files = sorted(uri.encode() for uri in text.inputFiles())
     splits_per_file = _SPLIT_NUMBERS // max(len(files), 1)
-    counter = F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1)
-    lines = text.select(
-        (F.shiftleft(_split_in_file(splits_per_file), _COUNTER_BITS) + counter).alias("pos"),
-        F.col("_metadata.file_name").alias("shard"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-    )
+    pos = F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1)
+    if not all(file.endswith(b".gz") for file in files):
+        pos += F.shiftleft(_split_in_file(splits_per_file), _COUNTER_BITS)
+    columns = pos.alias("pos"), F.col("_metadata.file_name").alias("shard"), F.col("value").alias("line")
     if len(files) <= 1:
-        return lines.drop("file")
+        return text.select(*columns)
+
+    # Copying and hashing a whole path for every line would take longer than inflating the line.
+    part = _distinguishing_part(files)
+    key = F.substring(F.input_file_name().cast("binary"), part.start + 1, part.stop - part.start)
+    lines = text.select(*columns, key.alias("file"))
 
     # One row per file, which is less than Spark itself keeps in memory to plan the scan.
-    starts = [(file, rank * splits_per_file << _COUNTER_BITS) for rank, file in enumerate(files)]
-    located = lines.join(F.broadcast(literal_table(spark, starts, "file string, start long")), "file", "left")
-    start = F.coalesce("start", F.raise_error(F.concat(F.lit("file is not in the listing: "), "file")))
+    starts = [(file[part], rank * splits_per_file << _COUNTER_BITS) for rank, file in enumerate(files)]
+    located = lines.join(F.broadcast(literal_table(spark, starts, "file binary, start long")), "file", "left")
+    start = F.coalesce("start", F.raise_error(f"a file of {path} is not in its listing"))
     return located.select((start + F.col("pos")).alias("pos"), "shard", "line")
 
 
-def _as_scanned(uri: str) -> str:
-    """Spell a listed file as the scan does, which leaves out an empty authority."""
-    return re.sub(r"^([^:/]+):///", r"\1:/", uri)
+def _distinguishing_part(paths: Sequence[bytes]) -> slice:
+    """The bytes from the first to the last place at which one of the sorted paths departs from the next."""
+    shared = [len(commonprefix(neighbours)) for neighbours in pairwise(paths)]
+    return slice(min(shared), max(shared) + 1)
 
 
 def _split_in_file(splits_per_file: int) -> Column:
