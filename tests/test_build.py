@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from triplemill.operators.timeline import events_between
 from triplemill.operators.triples import include_predicates, select_prefixes
 from triplemill.plans.build import Build, StepReport, save_facts, save_triples
 from triplemill.rules import RuleBook, default_rules
+from triplemill.scale.joins import balanced_join
 from triplemill.session import VOCABULARY_PREFIX
 from triplemill.sources.dump import read_dump
 from triplemill.sources.tables import read_numbered, read_table
@@ -169,6 +171,13 @@ def test_a_few_facts_are_named_from_a_dictionary_too_large_to_broadcast(huge):
     assert bag(tables.build_people(triples, names)) == PEOPLE
 
 
+def test_only_entities_are_shuffled_to_find_object_names(huge):
+    triples = triples_frame(huge, DUMP)
+    with patch("triplemill.operators.names.balanced_join", wraps=balanced_join) as join:
+        assert bag(tables.build_people(triples, build_names(triples))) == PEOPLE
+    assert {call.args[2]: call.args[0].count() for call in join.call_args_list} == {"object_id": 2, "subject": 9}
+
+
 def test_literals_are_cut_after_decoding_and_counted(spark, tmp_path):
     texts = {'"abcd"': "abcd", '"abcde"': "abcd", r'"\t\r\n\t\t"': "\t\n\t\t", "bare_and_long": "bare_and_long"}
     texts['"' + "\U0001f600" * 5 + '"@de'] = "\U0001f600" * 4

@@ -7,7 +7,7 @@ from triplemill.functions import terms
 from triplemill.functions.escapes import decode_literal, decode_title
 from triplemill.functions.text import null_if_empty, without_qualifier
 from triplemill.operators.cleaning import ENGLISH
-from triplemill.scale.frames import with_column_once
+from triplemill.scale.frames import union_all, with_column_once
 from triplemill.scale.joins import balanced_join, sparse_join
 from triplemill.scale.ordering import top_rows
 from triplemill.scale.pinning import Pinned, as_pinned, pin
@@ -49,17 +49,18 @@ def build_names(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY)
 
 def join_subject_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
     """Add ``subject_name``, null where the subject has no name."""
-    return _look_up(statements, names, subject="subject_name")
+    return _name_subjects(*_ready_to_join(statements, names, "subject"))
 
 
 def join_object_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
-    """Add ``object_name`` by ``object_id``. The null id of all literals is spread like any hot key."""
-    return _look_up(statements, names, object_id="object_name")
+    """Add ``object_name`` by ``object_id``, null where the object is no entity or has no name."""
+    return _name_objects(*_ready_to_join(statements, names, "object_id"))
 
 
 def join_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
     """Add both ``subject_name`` and ``object_name``."""
-    return _look_up(statements, names, subject="subject_name", object_id="object_name")
+    statements, names = _ready_to_join(statements, names, "subject", "object_id")
+    return _name_subjects(_name_objects(statements, names), names, profile=statements)
 
 
 def replace_names(
@@ -147,17 +148,28 @@ def most_cited_unnamed(links: DataFrame, names: DataFrame, k: int = 100) -> Data
     return top_rows(unnamed, [F.desc("referrers"), "id"], k)
 
 
-def _look_up(statements: DataFrame, names: DataFrame | Pinned, **name_columns: str) -> DataFrame:
-    """Add a column of names for each given column of ids."""
+def _ready_to_join(statements: DataFrame, names: DataFrame | Pinned, *id_columns: str) -> tuple[DataFrame, Pinned]:
+    """Measure the dictionary and, if it is too large to broadcast, prepare both sides for a shuffle."""
     names = as_pinned(names)
-    if not names.fits_broadcast:
-        # Each search for hot keys, and the joins themselves, would otherwise clean the statements anew.
-        cleaned = pin(statements)
-        statements = cleaned.frame
-        if cleaned.rows * _NAMES_PER_FEW_ROWS < names.rows:
-            used = statements.select(F.explode(F.array(*name_columns)).alias("id")).distinct()
-            names = pin(sparse_join(names.frame, used, "id", "left_semi"))
-    named = statements
-    for id_column, name_column in name_columns.items():
-        named = balanced_join(named, names.renamed(id_column, name_column), id_column, "left", profile=statements)
-    return named
+    if names.fits_broadcast:
+        return statements, names
+    # Each search for hot keys, and the joins themselves, would otherwise clean the statements anew.
+    cleaned = pin(statements)
+    if cleaned.rows * _NAMES_PER_FEW_ROWS < names.rows:
+        used = cleaned.frame.select(F.explode(F.array(*id_columns)).alias("id")).distinct()
+        names = pin(sparse_join(names.frame, used, "id", "left_semi"))
+    return cleaned.frame, names
+
+
+def _name_subjects(statements: DataFrame, names: Pinned, profile: DataFrame | None = None) -> DataFrame:
+    return balanced_join(statements, names.renamed("subject", "subject_name"), "subject", "left", profile)
+
+
+def _name_objects(statements: DataFrame, names: Pinned) -> DataFrame:
+    names = names.renamed("object_id", "object_name")
+    if names.fits_broadcast:
+        return balanced_join(statements, names, "object_id", "left")
+    # Literals are the longest objects and never get a name, so they go around the shuffle.
+    is_entity = F.col("object_id").isNotNull()
+    named = balanced_join(statements.where(is_entity), names, "object_id", "left")
+    return union_all([named, statements.where(~is_entity)])
