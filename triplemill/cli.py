@@ -6,16 +6,17 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.jobs import analyses, audits, builds, graphs, models, profiles, reports, searches, steps, updates
-from triplemill.operators import blocks, profiling, search, timeline
+from triplemill.operators import blocks, differences, profiling, search, timeline
 from triplemill.operators import reports as table_reports
 from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
-from triplemill.operators.triples import include_lines
-from triplemill.plans.build import STEPS, Build, read_built
+from triplemill.operators.triples import include_lines, parse_triples
+from triplemill.plans.build import STEPS, Build, read_built, save_repaired_dump
 from triplemill.plans.exports import export_histogram, export_lines, export_table
 from triplemill.plans.loading import load_dump
 from triplemill.rules import RuleBook, default_rules
@@ -143,6 +144,20 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame
     yield profiling.count_lines(hits)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
+    """Copy a dump with its space-separated statements rewritten with tabs."""
+    save_repaired_dump(spark, args.dump, args.out)
+    yield from ()
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
+    """Save the patch feed that turns one dump into another, and count its adds and deletes."""
+    old, new = (parse_triples(read_dump(spark, dump)) for dump in (args.old, args.new))
+    now = datetime.now(UTC).replace(tzinfo=None)
+    feed = differences.as_patch_feed(differences.diff_statements(old, new), now, args.first_id)
+    yield export_table(feed, args.out).groupBy("op").count().orderBy("op")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
     """Save a dump and its rule lists as the tables of a data folder."""
     yield profiling.count_lines(load_dump(spark, args.dump, _rules(spark, args), args.data_dir))
@@ -244,6 +259,10 @@ def _parser() -> argparse.ArgumentParser:
     find.add_argument("--compact", action="store_true", help="remove the namespace and the closing dot")
     find.add_argument("--save", help="a folder for all hits as text")
 
+    add("repair", _repair, "dump", "out")
+    diff = add("diff", _diff, "old", "new", "out")
+    diff.add_argument("--first-id", type=int, default=1, help="where to start numbering the patches")
+
     add("load", _load, "dump", "data_dir").add_argument("--rules", help=rules_help)
 
     job = add("job", _job)

@@ -1,10 +1,11 @@
-"""Jobs that check the dump's form, its consistency and its names, and repair its order."""
+"""Jobs that check the dump's form, its consistency and its names, and repair its layout and order."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from triplemill.jobs.catalog import Catalog
-from triplemill.operators import blocks, names, validation
+from triplemill.operators import blocks, names, repair, validation
 from triplemill.plans.exports import export_lines, export_table
+from triplemill.scale.pinning import pin
 
 
 def check_subject_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,14 @@ def audit_dump_lines(spark: SparkSession, data_dir: str, out: str | None = None)
     return export_table(validation.audit_lines(data.lines), data.output(out, "quarantine"))
 
 
+def repair_dump_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save the dump with its space-separated statements rewritten with tabs, so that a build takes them in."""
+    data = Catalog(spark, data_dir)
+    lines = pin(repair.repair_lines(data.lines)).frame
+    export_lines(lines, data.output(out, "repaired"), gzip=True)
+    return lines
+
+
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List link targets that never occur as a subject, a sign of a truncated or partial dump."""
     data = Catalog(spark, data_dir)

@@ -12,6 +12,7 @@ from triplemill import schemas
 from triplemill.operators import tables
 from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
 from triplemill.operators.names import build_names
+from triplemill.operators.repair import repair_lines
 from triplemill.operators.reports import row_report
 from triplemill.operators.triples import (
     exclude_lines,
@@ -65,6 +66,12 @@ def save_filtered_dump(spark: SparkSession, dump: str, excluded: Sequence[str],
         return _logged(path, copy_dump(spark, dump, folder, partial(exclude_lines, rules=excluded)))
 
 
+def save_repaired_dump(spark: SparkSession, dump: str, path: str) -> StepReport:
+    """Copy a dump as gzip text with every whole statement in the tab-separated form that the build reads."""
+    with publishing(spark, path) as folder:
+        return _logged(path, copy_dump(spark, dump, folder, repair_lines))
+
+
 def save_names(names: DataFrame, path: str, layout: Layout = "parquet") -> StepReport:
     """Save the name dictionary."""
     with publishing(names.sparkSession, path) as folder:
