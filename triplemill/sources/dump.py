@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from itertools import pairwise
-from os.path import commonprefix
+from posixpath import basename, commonprefix
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -111,26 +111,31 @@ def _sizes(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def _read_bytes_as_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Add position and shard without copying or hashing a whole path for every line, which would slow the scan.
+
+    Any use of ``_metadata`` makes such a copy, so it is read only where files can be split.
+    """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    files = sorted(uri.encode() for uri in text.inputFiles())
-    splits_per_file = _SPLIT_NUMBERS // max(len(files), 1)
+    files = sorted(uri.encode() for uri in text.inputFiles()) or [b""]
+    splits_per_file = _SPLIT_NUMBERS // len(files)
     pos = F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1)
     if not all(file.endswith(b".gz") for file in files):
         pos += F.shiftleft(_split_in_file(splits_per_file), _COUNTER_BITS)
-    columns = pos.alias("pos"), F.col("_metadata.file_name").alias("shard"), F.col("value").alias("line")
-    if len(files) <= 1:
-        return text.select(*columns)
+    if len(files) == 1:
+        return text.select(pos, F.lit(basename(files[0]).decode()), "value").toDF("pos", "shard", "line")
 
-    # Copying and hashing a whole path for every line would take longer than inflating the line.
     part = _distinguishing_part(files)
     key = F.substring(F.input_file_name().cast("binary"), part.start + 1, part.stop - part.start)
-    lines = text.select(*columns, key.alias("file"))
+    lines = text.select(pos, key, "value").toDF("pos", "file", "line")
 
     # One row per file, which is less than Spark itself keeps in memory to plan the scan.
-    starts = [(file[part], rank * splits_per_file << _COUNTER_BITS) for rank, file in enumerate(files)]
-    located = lines.join(F.broadcast(literal_table(spark, starts, "file binary, start long")), "file", "left")
-    start = F.coalesce("start", F.raise_error(f"a file of {path} is not in its listing"))
-    return located.select((start + F.col("pos")).alias("pos"), "shard", "line")
+    listing = literal_table(
+        spark,
+        [(file[part], basename(file).decode(), n * splits_per_file << _COUNTER_BITS) for n, file in enumerate(files)],
+        "file binary, shard string, start long",
+    )
+    start = F.coalesce("start", F.raise_error("a file of the dump is not in its listing"))
+    return lines.join(F.broadcast(listing), "file", "left").select((start + F.col("pos")).alias("pos"), "shard", "line")
 
 
 def _distinguishing_part(paths: Sequence[bytes]) -> slice:
