@@ -6,11 +6,14 @@ from datetime import datetime
 from tests.support import TITLE, bag, line, ns, rows, triples_frame
 from triplemill import schemas
 from triplemill.jobs import updates
+from triplemill.operators.names import build_names, label_nameless_nodes, replace_names
 from triplemill.operators.patches import last_patches
+from triplemill.operators.tables import build_people
+from triplemill.operators.triples import extract_links
 from triplemill.plans.merges import DomainTable, TripleTable
 from triplemill.rules import default_rules
 from triplemill.scale.frames import literal_table
-from triplemill.vocabulary import PARENTS
+from triplemill.vocabulary import MARRIAGE_FROM, PARENTS, PERSON_MARRIAGE
 
 
 def feed(spark, *edits):
@@ -56,6 +59,15 @@ def test_title_patches_rename_both_ends_over_several_merges(spark, tmp_path):
     assert_called(None)
 
 
+def test_labels_from_the_first_named_owner_fill_in_missing_names(spark):
+    titles = [line(person, TITLE, f'"{title}"') for person, title in {"m.a": "", "m.b": "Zed", "m.c": "Abel"}.items()]
+    spouses = [line(person, PERSON_MARRIAGE, ns("m.node")) for person in ("m.a", "m.b", "m.c")]
+    triples = triples_frame(spark, [*titles, *spouses, line("m.node", MARRIAGE_FROM, '"1986"')])
+    names = build_names(triples)
+    people = replace_names(build_people(triples, names), label_nameless_nodes(extract_links(triples), names))
+    assert rows(people.where("changed").select("subject", "subject_name")) == [("m.node", "Zed (spouse s)")]
+
+
 def test_a_second_refresh_in_place_changes_no_name(spark, odd_dir, tmp_path):
     first, second = (updates.refresh_event_names(spark, odd_dir, str(tmp_path)) for _ in range(2))
     assert first.where("changed").count() > 0

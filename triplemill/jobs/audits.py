@@ -80,6 +80,12 @@ def names_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.names_with_fallback(data.triples, data.vocabulary)
 
 
+def label_nameless_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe marriages, coordinates and other nodes without a title by the named entity that they hang on."""
+    data = Catalog(spark, data_dir)
+    return names.label_nameless_nodes(data.filtered_links, data.names)
+
+
 def most_cited_unnamed(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Rank nameless ids by how many subjects link to them, as a to-do list for editors."""
     data = Catalog(spark, data_dir)

@@ -133,6 +133,22 @@ def names_with_fallback(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOC
     )
 
 
+def label_nameless_nodes(links: DataFrame, names: DataFrame) -> DataFrame:
+    """``(id, name, owner, predicate)`` for each id without a name that a named entity links to.
+
+    The first such link by ``pos`` gives the ``owner``, and a ``name`` such as ``Port Town (geolocation)``. The
+    result can be passed to :func:`replace_names`, to make the rows of these ids readable in a saved table.
+    """
+    named = pin(names.where(F.col("name") != ""))
+    owned = balanced_join(links, named.renamed("subject", "owner_name"), "subject")
+    first_link = F.min_by(F.struct("subject", "predicate", "owner_name"), "pos").alias("link")
+    firsts = owned.groupBy(F.col("object").alias("id")).agg(first_link)
+    nameless = balanced_join(firsts, named, "id", "left_anti", profile=named.frame).select("id", "link.*")
+    role = F.translate(F.substring_index("predicate", ".", -1), "_", " ")
+    label = F.concat("owner_name", F.lit(" ("), role, F.lit(")"))
+    return nameless.select("id", label.alias("name"), F.col("subject").alias("owner"), "predicate")
+
+
 def most_cited_unnamed(links: DataFrame, names: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` nameless ids that the most subjects link to, each with its commonest incoming predicate."""
     tallies = links.groupingSets(
