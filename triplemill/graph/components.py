@@ -24,13 +24,14 @@ from triplemill.scale.pinning import Pinned, pin, pin_as_table
 
 # A task merges at most about this many edges at a time, which bounds its memory.
 _EDGES_PER_MERGE = 2_000_000
+_EDGES_PER_TASK = _EDGES_PER_MERGE // 10
 
 # Ship the task-side functions with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame) -> Pinned:
-    """``(node, component)`` for two columns of non-null text ids. A component is named by its smallest id."""
+    """``(node, component)`` for two columns of non-null ids of one type. A component is named by its smallest id."""
     local, layers = _merge_in_tasks(edges), []
     for iteration in count():
         roots = local.frame.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("largest"))
@@ -40,7 +41,9 @@ def connected_components(edges: DataFrame) -> Pinned:
             if not layer.metrics["disputed"]:
                 break
             bridges = balanced_join(local.frame, layer, "node").where(F.col("root") != F.col("component"))
-            local = _merge_in_tasks(_gather_neighbours(bridges.select("root", "component").distinct(), iteration))
+            gathered = _gather_neighbours(bridges.select("root", "component").distinct(), iteration)
+            # The more edges a task holds, the fewer iterations follow, so tasks are filled up.
+            local = _merge_in_tasks(gathered.coalesce((local.rows - layer.rows) // _EDGES_PER_TASK + 1))
 
     labels = layers.pop()
     for layer in reversed(layers):
@@ -90,7 +93,8 @@ def _gather_neighbours(edges: DataFrame, iteration: int) -> DataFrame:
 
 def _merge_in_tasks(edges: DataFrame) -> Pinned:
     """``(node, root)``: for each task that saw a node, the smallest node that it found connected to it."""
-    return pin_as_table(edges.toDF("a", "b").mapInArrow(_merge_locally, "node string, root string"))
+    id_type = edges.dtypes[0][1]
+    return pin_as_table(edges.toDF("a", "b").mapInArrow(_merge_locally, f"node {id_type}, root {id_type}"))
 
 
 def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
@@ -19,6 +19,8 @@ from triplemill.sources.scratch import ScratchFolder, shared_root
 _ROW_OVERHEAD = 32
 _FIELD_OVERHEAD = 8
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Pinned:
@@ -75,6 +77,34 @@ def pin_as_table(frame: DataFrame, **metrics: Column) -> Pinned:
     return _pinned(spark.read.schema(frame.schema).parquet(folder.path), observation, folder)
 
 
+class Workspace:
+    """The intermediate tables of one computation, which are all removed when its ``with`` block ends.
+
+    Nothing reads a shuffle again once its result is a table, so within the block Spark drops the shuffle files of
+    each finished step at once, instead of at some later garbage collection.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: list[Pinned] = []
+
+    def pin(self, frame: DataFrame, **metrics: Column) -> Pinned:
+        """:func:`pin_as_table` until the block ends."""
+        table = pin_as_table(frame, **metrics)
+        self._tables.append(table)
+        return table
+
+    def __enter__(self) -> "Workspace":
+        self._earlier_setting = self._spark.conf.get(_DROP_SHUFFLE_FILES)
+        self._spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._spark.conf.set(_DROP_SHUFFLE_FILES, self._earlier_setting)
+        for table in self._tables:
+            table.release()
+
+
 def pin_all(*frames: DataFrame) -> list[Pinned]:
     """Pin independent frames at the same time."""
     return concurrently(frames[0].sparkSession, *(partial(pin, frame) for frame in frames))
