@@ -10,9 +10,9 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from triplemill.llm.arrays import hash_strings, lockstep, offsets_of, owners
+from triplemill.llm.arrays import hash_strings, lockstep, offsets_of, owners, sigmoid
 from triplemill.llm.html_blocks import Block
-from triplemill.llm.lstm import LstmPass, sigmoid
+from triplemill.llm.lstm import LstmPass
 from triplemill.llm.tokens import split_words
 
 _PATH_CELLS, _WORD_CELLS, _MEASURES = 1 << 16, 32, 3

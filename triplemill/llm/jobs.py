@@ -11,7 +11,7 @@ from triplemill.llm.packing import Limits, load_encoder, pack_examples
 from triplemill.llm.quality import judge_quality
 from triplemill.llm.spans import describe_spans
 from triplemill.llm.tables import read_corpus_table, vocabulary_path
-from triplemill.llm.toxicity import learn_insults, score_toxicity
+from triplemill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from triplemill.llm.vector_search import quantise, top_inner_products
 from triplemill.scale.joins import balanced_join
 
@@ -21,6 +21,22 @@ _END_OF_DOCUMENT = 1
 _SMALLEST_CUT = 8
 _QUERY_EVERY = 100
 
+# What nearest_embeddings returns, in DuckDB's dialect.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document by byte-level BPE, and give digests of the ids and of the decoded bytes."""
@@ -88,20 +104,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, with a lexicon learned from the labels that are not held out."""
-    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), corpus_insults(spark, data_dir))
+    """Score every document for toxicity, with a model learned from the labels that are not held out."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     score = F.col("toxicity")
     predicted = (score >= TOXIC_FROM).cast("int").alias("predicted")
     clauses = F.size("toxic_clauses").alias("n_clauses")
     return scored.select("doc_id", _held_out().alias("held_out"), score.alias("score"), predicted, clauses)
 
 
-def corpus_insults(spark: SparkSession, data_dir: str) -> dict[str, float]:
-    """The lexicon that the folder's labels teach. A fifth of the documents is held out for measuring."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labels teach. A fifth of the documents is held out for measuring."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
     toxic = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return learn_insults(balanced_join(documents, toxic, "doc_id"))
+    return train_toxicity(balanced_join(documents, toxic, "doc_id"))
 
 
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,7 @@
 
 import numpy as np
 
-
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+from triplemill.llm.arrays import sigmoid
 
 
 class LstmPass:

@@ -1,29 +1,32 @@
 """Score toxicity by the clauses that a weighted finite-state grammar matches.
 
-The grammar (:mod:`triplemill.llm.transducers`) and its function words are fixed. Which words insult, and how
-strongly, is learned from labelled documents, so it carries over to any language that has labels.
+The grammar (:mod:`triplemill.llm.transducers`) and its function words are fixed. Which words insult, and how much
+abuse makes a text toxic, is learned from labelled documents, so it carries over to any language that has labels.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.arrays import firsts, list_offsets, owners, runs
+from triplemill.llm.arrays import sigmoid
 from triplemill.llm.columns import text_of, with_computed
+from triplemill.llm.insult_lexicon import learn_insults, matching_entries
 from triplemill.llm.tokens import split_words_and_marks
 from triplemill.llm.transducers import Symbol, abuse_grammar
+from triplemill.scale.pinning import pin_as_table
 
 # The words and marks of each grammatical part, in English, German, French and Spanish.
 GRAMMAR_WORDS = {
     Symbol.INTENSIFIER: "absolute complete damn total totally utter utterly verdammter völlig espèce sale maldito",
     Symbol.INTENT: "going gonna i'll shall we'll will werde werden allons vais vamos voy",
     Symbol.VIOLENCE: "hurt kill murder shoot stab strangle töten umbringen étrangler tuer apuñalar matar",
-    Symbol.TARGET: "you you're your yourself dich dir du te toi tu vous eres tú usted",
+    Symbol.TARGET: "you you're your yourself bist dich dir toi tu vous eres tú usted",
     Symbol.NEGATION: "ain't aren't don't isn't never not wasn't weren't won't kein keine nicht nie jamais pas no nunca",
     Symbol.REPORT: "called claimed said says shouted told wrote nannte sagte schrieb dit écrit dijo escribió llamó",
     Symbol.QUOTE: '" “ ” „ « »',
@@ -32,66 +35,48 @@ GRAMMAR_WORDS = {
     Symbol.LINE_END: "\n",
 }
 
-# Violence alone stays below the threshold; with both intent and a target it is above.
-_VIOLENCE_WEIGHT = 0.5
+_CALIBRATION_STEPS = 300
+_CLAUSES = "array<struct<start: int, end: int, kind: string, weight: double>>"
 
-# An entry of the lexicon is a word, or a stem of one of these lengths followed by a star.
-_STEM_LENGTHS = (4, 5, 6)
 
-# An entry needs this many toxic documents, and this share of toxic ones among those that hold it.
-_MIN_TOXIC_DOCUMENTS = 2
-_MIN_PRECISION = 0.8
-_MAX_CERTAINTY = 0.95
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Insults in lower case, as words or starred stems, with weights of which 1 is a sure insult.
 
-_RESULT = "toxicity double, toxic_clauses array<struct<start: int, end: int, kind: string, weight: double>>"
+    The ``calibration`` is that of a logistic curve: a bias, a slope for the logarithm of the summed weight of a
+    text's clauses, and one for that of its length. By default one sure insult makes a text of any length toxic.
+    """
+
+    insults: Mapping[str, float]
+    calibration: tuple[float, ...] = (1.0, 3.0, 0.0)
 
 
-def learn_insults(
+def train_toxicity(
     labelled: DataFrame, text: str = "text", label: str = "toxic", max_examples: int = 50_000
-) -> dict[str, float]:
-    """Learn a lexicon of insulting words and stems, each with the weight of one plain mention.
+) -> ToxicityModel:
+    """Learn the insults and the calibration from at most about ``max_examples`` rows, chosen by a hash of the row.
 
-    It is fitted on at most about ``max_examples`` rows, chosen by a hash of the row, and as many candidates: the
-    entries that clean documents hardly use. They are admitted one by one, each time the one that explains the most
-    toxic documents not yet explained, which keeps out the innocent words of a toxic document that was copied many
-    times. Ties go to the longer entry. Rows with a null label are ignored; without toxic rows the lexicon is empty.
+    Rows with a null label are ignored. Without toxic rows there are no insults, and only threats are found.
     """
     rows = labelled.where(F.col(label).isNotNull())
     chosen = rows.where(F.pmod(F.xxhash64("*"), math.ceil(rows.count() / max_examples) or 1) == 0)
-    sample = chosen.select(text_of(text).alias("text"), (F.col(label).cast("int") == 1).alias("toxic"))
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    candidates = (
-        sample.mapInArrow(_count_entries, "entry string, toxic long, clean long")
-        .groupBy("entry")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic >= _MIN_PRECISION * (toxic + clean)))
-        .orderBy((toxic - clean).desc(), F.length("entry").desc(), "entry")
-        .take(max_examples)
-    )
-    entries = pa.array([row.entry for row in candidates], pa.string())
-
-    def candidates_held(texts: pa.Array) -> dict:
-        names, text_numbers, entry_numbers = _entries_of(texts)
-        held = pc.index_in(names, entries).fill_null(-1).to_numpy()[entry_numbers]
-        offsets = np.searchsorted(text_numbers[held >= 0], np.arange(len(texts) + 1))
-        return {"held": pa.ListArray.from_arrays(offsets, held[held >= 0])}
-
-    held = with_computed(sample.where("toxic"), F.col("text"), candidates_held, "held array<int>")
-    return _explain(held.select("held").limit(max_examples).toArrow()["held"].combine_chunks(), candidates)
-
-
-def score_toxicity(docs: DataFrame, insults: Mapping[str, float], text: str = "text") -> DataFrame:
-    """Add the ``toxic_clauses`` of each whole text, as ranges of tokens, and its ``toxicity`` from 0 to 1.
-
-    ``insults`` is a lexicon from :func:`learn_insults`, or one written by hand in lower case. Clauses are independent
-    evidence: the toxicity is one minus the exponential of minus their summed weight, so a weight of 0.7 gives a
-    half. A text without a matched clause, such as a null or empty one, scores 0.
+    examples = chosen.select(text_of(text).alias("text"), (F.col(label).cast("int") == 1).alias("toxic"))
+    with pin_as_table(examples) as sample:
+        model = ToxicityModel(learn_insults(sample.frame, max_examples))
+        scored = score_toxicity(sample.frame, model).groupBy("clause_weight", "n_tokens", "toxic").count()
+        weights, lengths, labels, counts = np.array(sorted(scored.collect()), float).reshape(-1, 4).T
+    return ToxicityModel(model.insults, _calibrate(_evidence(weights, lengths), labels, counts, model.calibration))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """Add the ``toxic_clauses`` of each whole text, their summed ``clause_weight``, and its ``toxicity``, 0 to 1.
+
+    Clauses are ranges of the text's ``n_tokens``. A null or empty text has none, and scores like any text without.
     """
     grammar = abuse_grammar()
-    lexicon = {entry: (Symbol.INSULT, weight) for entry, weight in insults.items()}
+    lexicon = {entry: (Symbol.INSULT, weight) for entry, weight in model.insults.items()}
     for symbol, words in GRAMMAR_WORDS.items():
-        lexicon |= dict.fromkeys(words.split(" "), (symbol, _VIOLENCE_WEIGHT * (symbol == Symbol.VIOLENCE)))
+        lexicon |= dict.fromkeys(words.split(" "), (symbol, float(symbol == Symbol.VIOLENCE)))
     entries = pa.array(list(lexicon))
     symbols, weights = map(np.array, zip(*lexicon.values(), (Symbol.WORD, 0.0), strict=True))
 
@@ -99,63 +84,30 @@ def score_toxicity(docs: DataFrame, insults: Mapping[str, float], text: str = "t
         tokens, offsets = split_words_and_marks(texts)
         encoded = tokens.dictionary_encode()
         distinct = pc.replace_substring_regex(encoded.dictionary, r"^([.!?\n])[.!?\n]+", r"\1")
-        most_specific = pc.coalesce(*(pc.index_in(form, entries) for form in _forms(distinct)))
+        most_specific = pc.coalesce(*(pc.index_in(form, entries) for form in matching_entries(distinct)))
         entry = most_specific.fill_null(-1).to_numpy()[encoded.indices.to_numpy()]
         clauses = [[] for _ in range(len(texts))]
         # Without a token that carries weight, every path through the grammar weighs nothing.
         for number in np.unique(np.searchsorted(offsets, np.flatnonzero(weights[entry]), "right") - 1):
             own = entry[offsets[number] : offsets[number + 1]]
             clauses[number] = list(grammar.clauses(symbols[own].tolist(), weights[own]))
-        toxicity = [1 - math.exp(-sum(clause.weight for clause in found)) for found in clauses]
-        return {"toxicity": toxicity, "toxic_clauses": clauses}
-
-    return with_computed(docs, text_of(text), score, _RESULT)
-
-
-def _forms(words: pa.Array) -> list[pa.Array]:
-    """The entries that would match each word: itself, then its stems from the longest; null where it is too short."""
-    lengths = pc.utf8_length(words)
-
-    def stems(size: int) -> pa.Array:
-        starred = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "*", "")
-        return pc.if_else(pc.greater_equal(lengths, size), starred, None)
-
-    return [words, *map(stems, reversed(_STEM_LENGTHS))]
-
-
-def _entries_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The entries that match in any text, and each distinct pair of a text's number and an entry's, in order."""
-    tokens, offsets = split_words_and_marks(texts)
-    words = tokens.dictionary_encode()
-    forms = _forms(words.dictionary)
-    entries = pa.concat_arrays(forms).dictionary_encode()
-    by_token = entries.indices.fill_null(-1).to_numpy().reshape(len(forms), -1)[:, words.indices.to_numpy()]
-    pairs = np.sort((owners(offsets) << 32 | by_token)[by_token >= 0])
-    pairs = pairs[firsts(pairs)]
-    return entries.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
-
-
-def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for run in runs(pc.binary_length(batch["text"]).to_numpy()):
-            entries, text_numbers, entry_numbers = _entries_of(batch["text"][run])
-            toxic = batch["toxic"][run].to_numpy(zero_copy_only=False)[text_numbers]
-            counts = (np.bincount(entry_numbers[chosen], minlength=len(entries)) for chosen in (toxic, ~toxic))
-            yield pa.record_batch([entries, *counts], names=["entry", "toxic", "clean"])
-
-
-def _explain(held: pa.ListArray, candidates: list[Row]) -> dict[str, float]:
-    """Greedily cover the toxic documents, each given as the numbers of the candidates that it holds."""
-    documents, entries = owners(list_offsets(held)), held.flatten().to_numpy()
-    clean = np.array([row.clean for row in candidates])
-    lexicon = {}
-    while len(entries):
-        gains = np.bincount(entries, minlength=len(candidates)) - clean
-        best = int(gains.argmax())
-        if gains[best] <= 0:
-            break
-        row = candidates[best]
-        lexicon[row.entry] = -math.log(1 - min(row.toxic / (row.toxic + row.clean + 1), _MAX_CERTAINTY))
-        unexplained = ~np.isin(documents, documents[entries == best])
-        documents, entries = documents[unexplained], entries[unexplained]
-    return lexicon
+        totals, lengths = np.array([sum(clause.weight for clause in own) for own in clauses], float), np.diff(offsets)
+        toxicity = sigmoid(_evidence(totals, lengths) @ model.calibration)
+        return {"toxic_clauses": clauses, "clause_weight": totals, "n_tokens": lengths, "toxicity": toxicity}
+
+    fields = f"toxic_clauses {_CLAUSES}, clause_weight double, n_tokens long, toxicity double"
+    return with_computed(docs, text_of(text), score, fields)
+
+
+def _evidence(clause_weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(lengths)), np.log(clause_weights + 0.1), np.log1p(lengths / 200)])
+
+
+def _calibrate(evidence: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: tuple) -> tuple[float, ...]:
+    """Logistic regression, drawn towards the prior. The curvature is Jaakkola and Jordan's bound, so each step gains."""
+    slopes = np.array(prior)
+    for _ in range(_CALIBRATION_STEPS):
+        margins = np.abs(evidence @ slopes) + 1e-9
+        curvature = (evidence.T * (counts * np.tanh(margins / 2) / (2 * margins))) @ evidence + np.eye(len(prior))
+        slopes = np.linalg.solve(curvature, evidence.T @ (counts * (labels - 0.5)) + prior)
+    return tuple(slopes.tolist())
