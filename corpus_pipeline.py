@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.llm.jobs import TOXIC_FROM, corpus_insults, packed_pieces
+from triplemill.llm.jobs import TOXIC_FROM, packed_pieces, toxicity_model
 from triplemill.llm.near_duplicates import drop_near_duplicates
 from triplemill.llm.quality import judge_quality
 from triplemill.llm.secret_scan import redact_secrets
@@ -25,8 +25,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores as toxic by the lexicon that the corpus folder's labels teach. Null and empty texts stay."""
-    scored = score_toxicity(docs, corpus_insults(spark, sf_dir))
+    """Drop what scores as toxic by the model that the corpus folder's labels teach. Null and empty texts stay."""
+    scored = score_toxicity(docs, toxicity_model(spark, sf_dir))
     return scored.where(F.col("toxicity") < TOXIC_FROM).select(*DOCUMENT_COLUMNS)
 
 
