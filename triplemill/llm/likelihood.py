@@ -5,7 +5,6 @@ the vocabulary and the network come from the whole corpus. In each phase of trai
 copy of the network on its share of the rows, and Spark averages the copies. A lost task just trains again.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.arrays import owners, runs
+from triplemill.llm.arrays import owners, runs, text_bytes
 from triplemill.llm.columns import text_of, with_computed
 from triplemill.llm.tokens import Tokens, split_words_and_marks
 from triplemill.llm.window_network import VOCABULARY_SIZE, WindowNetwork
@@ -25,9 +24,6 @@ from triplemill.llm.window_network import VOCABULARY_SIZE, WindowNetwork
 # No token is empty, so the empty string can stand for all tokens outside the vocabulary.
 _UNKNOWN = ""
 
-# Such a token is then spelled out, each byte and its end being one of 256 equally likely choices.
-_NATS_PER_BYTE = math.log(256)
-
 # Copies of the network are averaged in parts of this many weights, so that many tasks share the work.
 _WEIGHTS_PER_PART = 128
 
@@ -50,6 +46,16 @@ class MaskedModel:
         """The id of each token."""
         return pc.index_in(tokens.values, self.vocabulary).fill_null(self.unknown_id).to_numpy()
 
+    def log_probabilities(self, tokens: Tokens) -> np.ndarray:
+        """Of each token, given its window. An unknown one is also spelled out, in the bytes of the known ones."""
+        ids = self.ids(tokens)
+        found, unknown = self.network.log_probabilities(ids, tokens.offsets), ids == self.unknown_id
+        uses = np.append(np.bincount(text_bytes(self.vocabulary)[0], minlength=256) + 1, len(self.vocabulary))
+        *by_byte, at_end = np.log(uses / uses.sum())
+        data, offsets = text_bytes(tokens.values.filter(unknown))
+        found[unknown] += np.add.reduceat(np.take(by_byte, data), offsets[:-1]) + at_end
+        return found
+
 
 def train_masked_model(
     docs: DataFrame, phases: int = 3, epochs: int = 1, key: str = "doc_id", text: str = "text"
@@ -74,9 +80,7 @@ def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") ->
 
     def score(texts: pa.Array) -> dict:
         tokens = split_words_and_marks(texts)
-        ids, lengths = model.ids(tokens), np.diff(tokens.offsets)
-        spelling = (ids == model.unknown_id) * (pc.binary_length(tokens.values).to_numpy() + 1) * _NATS_PER_BYTE
-        each = model.network.log_probabilities(ids, tokens.offsets) - spelling
+        lengths, each = np.diff(tokens.offsets), model.log_probabilities(tokens)
         totals = np.bincount(owners(tokens.offsets), each, len(texts)).astype(float)
         per_token = pa.array(-totals / lengths.clip(1), mask=lengths == 0)
         return {"n_tokens": lengths, "pseudo_log_likelihood": totals, "nats_per_token": per_token}

@@ -3,7 +3,8 @@
 Token ids are ranks by frequency. The output is a hierarchical softmax over the octal digits of the id, so a
 prediction costs five softmaxes of eight, not one over the vocabulary. The corpus counts give each digit its prior,
 given the digits before it. An untrained network is therefore exactly the unigram model, and training only has to
-learn what the context adds.
+learn what the context adds. The logits are twice the inverse hyperbolic sine of the outputs, whose exponential needs
+just a square root and cannot overflow.
 """
 
 import math
@@ -16,17 +17,17 @@ _DIGITS, _BASE = 5, 8
 VOCABULARY_SIZE = _BASE**_DIGITS
 _SAME_DIGIT = np.eye(_DIGITS, dtype=np.float32).repeat(_BASE, axis=0)
 
-_NEIGHBOURS = np.array([-2, -1, 1, 2])
-_RADIUS = int(_NEIGHBOURS.max())
+_NEIGHBOURS = (-2, -1, 1, 2)
+_RADIUS = max(_NEIGHBOURS)
 
 # As context, the commonest tokens have an embedding each, rarer ones one per band of ranks, and text edges the last.
 _OWN_EMBEDDINGS, _BAND = 2048, 1024
 _EDGE = _OWN_EMBEDDINGS + VOCABULARY_SIZE // _BAND
 
 _EMBEDDING, _HIDDEN = 8, 16
-_SHAPES = ((_EDGE + 1, _EMBEDDING), (len(_NEIGHBOURS) * _EMBEDDING, _HIDDEN), (_HIDDEN,), (_HIDDEN, _DIGITS * _BASE))
+_SHAPES = ((_EDGE + 1, _EMBEDDING), (len(_NEIGHBOURS) * _EMBEDDING, _HIDDEN), (_HIDDEN, _DIGITS * _BASE))
 
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 1536
 _LEARNING_RATE = 0.1
 
 
@@ -47,47 +48,48 @@ class WindowNetwork:
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of every token of some texts, given its window."""
-        stream, places = _context_stream(ids, offsets)
-        layers, found = _layers(self.weights), np.empty(len(ids))
+        windows, layers, digits = _windows(ids, offsets), _layers(self.weights), np.empty((len(ids), _DIGITS))
         for start in range(0, len(ids), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            _, _, odds, totals = self._forward(layers, stream[places[batch, None] + _NEIGHBOURS], ids[batch])
-            digits = odds.ravel().take(self._true_outputs(ids[batch])) / totals
-            found[batch] = np.log(math.prod(digits.reshape(-1, _DIGITS).T.astype(float)))
-        return found
+            *_, odds, totals = self._forward(layers, windows[batch], ids[batch])
+            digits[batch] = odds.ravel().take(self._true_outputs(ids[batch])).reshape(totals.shape) / totals
+        return np.log(math.prod(digits.T))
 
     def train(self, ids: np.ndarray, offsets: np.ndarray, squares: np.ndarray) -> None:
         """Take Adagrad steps over every token of some texts. ``squares`` sums the squared gradients so far."""
-        stream, places = _context_stream(ids, offsets)
-        steps = math.ceil(len(ids) / _BATCH_TOKENS)
+        windows, steps = _windows(ids, offsets), math.ceil(len(ids) / _BATCH_TOKENS)
         for step in range(steps):
             # Each batch draws from all the texts, so none of them pulls a whole step its way.
-            gradient = self.gradient(stream[places[step::steps, None] + _NEIGHBOURS], ids[step::steps])
+            gradient = self.gradient(windows[step::steps].astype(np.intp), ids[step::steps].astype(np.intp))
             squares += gradient * gradient
             self.weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probability of the targets."""
-        layers = embeddings, hidden_weights, _, output_weights = _layers(self.weights)
-        inputs, hidden, errors, totals = self._forward(layers, windows, targets)
-        errors *= (1 / totals).reshape(-1, _DIGITS) @ _SAME_DIGIT.T
-        errors.ravel()[self._true_outputs(targets)] -= 1
+        layers = embeddings, hidden_weights, output_weights = _layers(self.weights)
+        inputs, hidden, roots, errors, totals = self._forward(layers, windows, targets)
+        errors *= (2 / totals) @ _SAME_DIGIT.T
+        errors.ravel()[self._true_outputs(targets)] -= 2
+        errors /= roots
         hidden_errors = errors @ output_weights.T * np.square(1 - np.abs(hidden))
-        input_errors = (hidden_errors @ hidden_weights.T).reshape(-1, _EMBEDDING)
-        by_embedding = [np.bincount(windows.ravel(), column, len(embeddings)) for column in input_errors.T]
-        bias = np.ones(len(targets), np.float32) @ hidden_errors
-        parts = np.stack(by_embedding, axis=1), inputs.T @ hidden_errors, bias, hidden.T @ errors
+        input_errors = (hidden_weights @ hidden_errors.T).reshape(len(_NEIGHBOURS), _EMBEDDING, -1).transpose(1, 0, 2)
+        used = windows.T.ravel()
+        by_embedding = [np.bincount(used, own.ravel(), len(embeddings)) for own in input_errors.astype(float, "C")]
+        parts = np.stack(by_embedding, axis=1), inputs.T @ hidden_errors, hidden.T @ errors
         return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
 
     def _forward(self, layers: list[np.ndarray], windows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The inputs, the hidden layer, the odds of each value of each digit, and their total per digit."""
-        embeddings, hidden_weights, hidden_bias, output_weights = layers
+        """The inputs, the hidden layer, the square roots, the odds of each value of each digit, and their totals."""
+        embeddings, hidden_weights, output_weights = layers
         inputs = embeddings.take(windows, axis=0).reshape(len(windows), -1)
-        hidden = inputs @ hidden_weights + hidden_bias
+        hidden = inputs @ hidden_weights
         hidden /= 1 + np.abs(hidden)
-        odds = np.exp(hidden @ output_weights)
+        odds = hidden @ output_weights
+        roots = np.sqrt(np.square(odds) + 1)
+        odds += roots
+        odds *= odds
         odds *= self._priors.take(self._nodes.take(targets, axis=0), axis=0).reshape(odds.shape)
-        return inputs, hidden, odds, (odds @ _SAME_DIGIT).ravel()
+        return inputs, hidden, roots, odds, odds @ _SAME_DIGIT
 
     def _true_outputs(self, targets: np.ndarray) -> np.ndarray:
         """Where the digits of each target lie in the flattened outputs."""
@@ -102,13 +104,13 @@ def _layers(weights: np.ndarray) -> list[np.ndarray]:
 
 def _initial_weights() -> np.ndarray:
     random = np.random.default_rng(0)
-    parts = (random.normal(0, spread, shape).ravel() for spread, shape in zip((0.3, 0.3, 0, 0), _SHAPES, strict=True))
+    parts = (random.normal(0, spread, shape).ravel() for spread, shape in zip((0.3, 0.3, 0), _SHAPES, strict=True))
     return np.concatenate(list(parts), dtype=np.float32)
 
 
-def _context_stream(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The embedding number of every token, with edge marks around each text, and the place of each token there."""
+def _windows(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each token, the embedding numbers of its neighbours within its own text."""
     places = np.arange(len(ids)) + _RADIUS * (owners(offsets) + 1)
-    stream = np.full(len(ids) + _RADIUS * len(offsets), _EDGE)
-    stream[places] = np.where(ids < _OWN_EMBEDDINGS, ids, _OWN_EMBEDDINGS + ids // _BAND)
-    return stream, places
+    stream = np.full(len(ids) + _RADIUS * len(offsets), _EDGE, np.int16)
+    stream[places] = np.minimum(ids, _OWN_EMBEDDINGS + ids // _BAND)
+    return np.stack([stream.take(places + step) for step in _NEIGHBOURS], axis=1)
