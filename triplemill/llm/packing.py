@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 from triplemill.llm.arrays import list_offsets, offsets_of, runs
 from triplemill.llm.columns import text_of
 from triplemill.llm.word_cache import ID_LISTS, WordCache
+from triplemill.scale.frames import with_column_once
 
 # A pool is packed when it has this many examples or tokens. Only its last sequence lacks a choice of pieces.
 _POOL_EXAMPLES = 2048
@@ -115,8 +116,9 @@ def pack_examples(
         F.col(key).alias("key"),
         (text_of(prompt) if prompt else F.lit("")).alias("prompt"),
         text_of(text).alias("text"),
-        F.spark_partition_id().alias("partition"),
     )
+    # As a plain column, the number would be 0 for all partitions of a local table.
+    rows = with_column_once(rows, "partition", F.spark_partition_id())
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = 0
