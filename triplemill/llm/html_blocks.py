@@ -50,8 +50,8 @@ class Block(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space collapsed. Any input will do."""
     reader = _BlockReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    # The last tag flushes all text. A comment or tag that never ends stays unread, as it does in a browser.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "</html>")
     reader.end_block()
     return reader.blocks
 
@@ -103,6 +103,10 @@ class _BlockReader(HTMLParser):
         if not self._open[-1].unseen:
             self._pieces.append((data, self._open[-1].path))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` like a comment. Some versions of Python would fail on keywords they do not know."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         """Make a block of the text read since the last one. It takes the path of its longest piece."""
         pieces, self._pieces = self._pieces, []
