@@ -44,7 +44,7 @@ PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 }
 
 
-def train_tagger(labelled: DataFrame | None = None, max_examples: int = 5000, epochs: int = 1) -> SemiMarkovTagger:
+def train_tagger(labelled: DataFrame | None = None, max_examples: int = 8000, epochs: int = 1) -> SemiMarkovTagger:
     """Fit a tagger on at most ``max_examples`` lines.
 
     ``labelled`` has a ``line`` and its ``spans``, of which a sample is chosen by hash. Without it, the lines are

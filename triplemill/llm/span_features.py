@@ -119,6 +119,7 @@ class LineTokens:
         luhn = total(np.where(odd, traits.luhn_odd[members], traits.luhn_even[members])) % 10 == 0
         checked = luhn & (total(digits) > 12)
         shape, cue = pattern(traits.shape), word_before(first)
+        earlier_cue = at(traits.word, word_before(cue))
         left = at(traits.shape, first - 1), self._spaced[first], traits.shape[first]
         right = traits.shape[last], at(self._spaced, last + 1), at(traits.shape, last + 1)
         return [
@@ -136,5 +137,6 @@ class LineTokens:
             [*right, at(self._spaced, last + 2), at(traits.shape, last + 2)],
             [at(traits.word, cue)],
             [at(traits.word, cue), shape],
-            [at(traits.word, cue), at(traits.word, word_before(cue))],
+            [at(traits.word, cue), earlier_cue],
+            [earlier_cue, shape],
         ]
