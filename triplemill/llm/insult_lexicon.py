@@ -30,6 +30,9 @@ _MIN_PRECISION, _MIN_GAIN, _MIN_DOCUMENTS = 0.75, 0.5, 2
 # Doubt about an entry, counted as so many doses in clean documents.
 _DOUBT = 1.0
 
+# A shorter stem matches more innocent words, so each letter less must supply this much more.
+_GAIN_PER_LETTER = 1.05
+
 
 class _Doses(NamedTuple):
     """The entries that match in some texts, and the dose for each pair of a text and an entry, in order of text."""
@@ -110,6 +113,8 @@ def _cover(holders: pa.Table, candidates: pa.Table) -> dict[str, float]:
     toxic, clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
     documents = owners(list_offsets(holders["numbers"].combine_chunks()))
     numbers, amounts = (holders[name].combine_chunks().flatten().to_numpy() for name in ("numbers", "amounts"))
+    letters = pc.utf8_length(pc.utf8_rtrim(candidates["entry"], "*")).to_numpy()
+    preference = _GAIN_PER_LETTER ** letters.clip(0, max(_STEM_LENGTHS))
     lacking, lexicon = np.ones(len(holders)), {}
     while len(numbers):
         gains = np.round(np.bincount(numbers, np.minimum(amounts, lacking[documents]), len(clean)) - clean, 3)
@@ -117,7 +122,7 @@ def _cover(holders: pa.Table, candidates: pa.Table) -> dict[str, float]:
         hopeful = (gains >= _MIN_GAIN) & (np.bincount(numbers, minlength=len(clean)) >= _MIN_DOCUMENTS)
         if not hopeful.any():
             break
-        best = int((gains * hopeful).argmax())
+        best = int((gains * hopeful * preference).argmax())
         entry = candidates["entry"][best].as_py()
         lexicon[entry] = float(toxic[best] / (toxic[best] + clean[best] + _DOUBT))
         supplied = np.bincount(documents, amounts * (numbers == best), len(lacking))

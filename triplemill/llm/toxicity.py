@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from triplemill.llm.arrays import sigmoid
 from triplemill.llm.columns import text_of, with_computed
 from triplemill.llm.insult_lexicon import learn_insults, matching_entries
+from triplemill.llm.shingles import shingle_hashes
 from triplemill.llm.tokens import split_words_and_marks
 from triplemill.llm.transducers import Symbol, abuse_grammar
-from triplemill.scale.pinning import pin_as_table
+from triplemill.scale.joins import balanced_join
+from triplemill.scale.pinning import Workspace
 
 # The words and marks of each grammatical part, in English, German, French and Spanish.
 GRAMMAR_WORDS = {
@@ -35,6 +37,7 @@ GRAMMAR_WORDS = {
     Symbol.LINE_END: "\n",
 }
 
+_SHINGLE_WORDS = 5
 _CALIBRATION_STEPS = 300
 _CLAUSES = "array<struct<start: int, end: int, kind: string, weight: double>>"
 
@@ -56,14 +59,19 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn the insults and the calibration from at most about ``max_examples`` rows, chosen by a hash of the row.
 
-    Rows with a null label are ignored. Without toxic rows there are no insults, and only threats are found.
+    A group of copies or near copies counts about once, so that its innocent words are not taken for insults. Rows
+    with a null label are ignored. Without toxic rows there are no insults, and only threats are found.
     """
     rows = labelled.where(F.col(label).isNotNull())
     chosen = rows.where(F.pmod(F.xxhash64("*"), math.ceil(rows.count() / max_examples) or 1) == 0)
     examples = chosen.select(text_of(text).alias("text"), (F.col(label).cast("int") == 1).alias("toxic"))
-    with pin_as_table(examples) as sample:
-        model = ToxicityModel(learn_insults(sample.frame, max_examples))
-        scored = score_toxicity(sample.frame, model).groupBy("clause_weight", "n_tokens", "toxic").count()
+    sketched = with_computed(examples, F.col("text"), _extreme_shingles, "lowest long, highest long")
+    with Workspace(labelled.sparkSession) as workspace:
+        row = F.struct(F.xxhash64("text"), F.monotonically_increasing_id())
+        sample = workspace.pin(sketched.withColumn("row", row))
+        originals = balanced_join(sample.frame, workspace.pin(_one_per_group(sample.frame)), "row", "left_semi")
+        model = ToxicityModel(learn_insults(originals.select("text", "toxic"), max_examples))
+        scored = score_toxicity(originals, model).groupBy("clause_weight", "n_tokens", "toxic").count()
         weights, lengths, labels, counts = np.array(sorted(scored.collect()), float).reshape(-1, 4).T
     return ToxicityModel(model.insults, _calibrate(_evidence(weights, lengths), labels, counts, model.calibration))
 
@@ -99,12 +107,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return with_computed(docs, text_of(text), score, fields)
 
 
+def _extreme_shingles(texts: pa.Array) -> dict:
+    """The lowest and the highest hash of each text's shingles. Near copies nearly always share one of them."""
+    hashes, text_numbers = shingle_hashes(texts, _SHINGLE_WORDS)
+    lowest, highest = np.full(len(texts), 2**63 - 1), np.full(len(texts), -(2**63))
+    np.minimum.at(lowest, text_numbers, hashes.view(np.int64))
+    np.maximum.at(highest, text_numbers, hashes.view(np.int64))
+    return {"lowest": lowest, "highest": highest}
+
+
+def _one_per_group(sample: DataFrame) -> DataFrame:
+    by_lowest = sample.groupBy("toxic", "lowest").agg(F.min(F.struct("row", "highest")).alias("first"))
+    return by_lowest.groupBy("toxic", "first.highest").agg(F.min("first.row").alias("row")).select("row")
+
+
 def _evidence(clause_weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(lengths)), np.log(clause_weights + 0.1), np.log1p(lengths / 200)])
 
 
 def _calibrate(evidence: np.ndarray, labels: np.ndarray, counts: np.ndarray, prior: tuple) -> tuple[float, ...]:
-    """Logistic regression, drawn towards the prior. The curvature is Jaakkola and Jordan's bound, so each step gains."""
+    """Logistic regression, drawn towards the prior. Each step maximises Jaakkola and Jordan's lower bound."""
     slopes = np.array(prior)
     for _ in range(_CALIBRATION_STEPS):
         margins = np.abs(evidence @ slopes) + 1e-9
