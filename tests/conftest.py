@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,38 @@ from pyspark.sql import SparkSession
 from tests.odd_graph import write_odd_graph
 from triplemill.session import BROADCAST_BYTES, MIN_HOT_KEY_ROWS, create_session
 
+UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="session")
+def event_folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Where Spark logs every plan that it runs."""
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="module")
+def scalable_plans(spark: SparkSession, event_folder: Path) -> Iterator[None]:
+    """Fails if a module's tests run any plan, final or not, that pairs all rows or calls Python for each."""
+
+    def flushed_log() -> Path:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return next(event_folder.glob("local-*"))
+
+    start = flushed_log().stat().st_size
+    yield
+    plans = 0
+    with flushed_log().open(errors="replace") as events:
+        events.seek(start)
+        for event in events:
+            if '"sparkPlanInfo"' in event:
+                plans += 1
+                assert not [step for step in UNWANTED_STEPS if f'"nodeName":"{step}"' in event], event[:3000]
+    assert plans
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(event_folder: Path) -> SparkSession:
     session = create_session(
         "local[*]",
         {
@@ -19,6 +49,12 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.ui.explainMode": "simple",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": event_folder.as_uri(),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": "SparkListenerTaskStart,SparkListenerTaskEnd,SparkListenerJobStart,"
+            "SparkListenerStageSubmitted,SparkListenerStageCompleted",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -28,6 +64,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

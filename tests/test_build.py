@@ -1,6 +1,7 @@
 """The build, from gzip files to tables, on a dump whose awkward lines are made up for the tests."""
 
 import gzip
+import json
 from collections import Counter
 from unittest.mock import patch
 
@@ -15,11 +16,14 @@ from triplemill.operators.timeline import events_between
 from triplemill.operators.triples import include_predicates, select_prefixes
 from triplemill.plans.build import Build, StepReport, save_facts, save_triples
 from triplemill.rules import RuleBook, default_rules
+from triplemill.scale import pinning
 from triplemill.scale.joins import balanced_join
+from triplemill.scale.pinning import pin
 from triplemill.session import VOCABULARY_PREFIX
 from triplemill.sources.dump import read_dump
+from triplemill.sources.rule_lists import read_rule_book
 from triplemill.sources.tables import read_numbered, read_table
-from triplemill.sources.versions import MissingInputError
+from triplemill.sources.versions import MissingInputError, superseded
 from triplemill.vocabulary import DEFAULT_VOCABULARY
 
 QUOTE, BORN, START, END = (
@@ -126,6 +130,30 @@ def test_second_build_replaces_the_tables_however_the_dump_is_cut(spark, dump, t
     assert_tables_are_right(spark, out)
 
 
+def test_other_readers_see_only_the_latest_build(spark, dump, tmp_path):
+    for _ in range(2):
+        Build(spark, str(tmp_path), default_rules()).run(dump)
+    people = str(tmp_path / "people")
+    assert pq.read_table(people).num_rows == PEOPLE.total()
+    assert bag(spark.read.parquet(people)) == bag(spark.read.parquet(people, recursiveFileLookup=True)) == PEOPLE
+
+
+def test_excluded_lines_of_one_large_file_are_not_shuffled(spark, dump, tmp_path):
+    frames, shuffled = type(spark.range(0)), []
+    repartition = frames.repartition
+    with patch.object(frames, "repartition", lambda frame, *keys: shuffled.append(frame) or repartition(frame, *keys)):
+        Build(spark, str(tmp_path), default_rules()).run_step(1, dump)
+    assert all(frame.count() == len(DUMP) - 1 for frame in shuffled)
+
+
+def test_facts_are_not_saved_in_order_to_join_a_large_dictionary(huge):
+    triples = triples_frame(huge, DUMP)
+    names = pin(build_names(triples))
+    with patch("triplemill.scale.pinning._observe", wraps=pinning._observe) as saved:
+        assert bag(tables.build_people(triples, names)) == PEOPLE
+    assert [call.args[0].columns for call in saved.call_args_list] == [["_key", "load"]]
+
+
 def test_steps_run_alone_and_resume_after_a_stop(spark, dump, tmp_path):
     build = Build(spark, str(tmp_path), default_rules())
     with pytest.raises(MissingInputError, match="step 1"):
@@ -142,9 +170,13 @@ def test_steps_run_alone_and_resume_after_a_stop(spark, dump, tmp_path):
     (tmp_path / "locations" / "v000001" / "part-00000.parquet").write_bytes(b"PAR1")
     with pytest.raises(MissingInputError, match="step 4"):
         build.read("locations")
-    assert [build.run_step(step).rows for step in (4, 5, 6, 6)] == [2, 7, 7, 7]
+    assert [build.run_step(step).rows for step in (4, 5, 6, 5, 6)] == [2, 7, 7, 7, 7]
+    with pytest.raises(MissingInputError, match="step 5"):
+        build.run_step(6)
+    assert len(superseded(spark, build.path("events-unsorted"))) == 2
     assert_tables_are_right(spark, tmp_path)
-    assert (tmp_path / "names").exists()
+    saved = "".join(part.read_text(encoding="utf-8") for part in sorted(tmp_path.glob("names/*/part-*")))
+    assert json.loads(saved) == {"m.a": "Zoë Lane", "m.b": "Port Town", "m.c": ""}
 
 
 def test_unknown_steps_and_missing_dumps_are_refused(spark, tmp_path):
@@ -208,6 +240,8 @@ def test_filters_reach_the_parquet_scan(spark, dump, built, tmp_path):
         ("check {built} people --subject m.a", ["|people|9   |4         |1       |", "22.2", "Port Town"]),
         ("events {built} 1986-03 1986-04 --named-only", ["1986-03-15"]),
         ("sql {built} SELECT(min(date))FROM(events)", ["-0044"]),
+        ("path {built}/filtered", ["filtered/v000001"]),
+        ("path {built}/people", ["/people\n"]),
         ("count {dump}", ["|33 |"]),
         ("histogram {dump} --save {tmp}", [QUOTE]),
         ("blocks {dump}", ["|not_sorted|31     |33     |"]),
@@ -248,6 +282,25 @@ def test_command_line_builds_a_domain_of_ones_own_with_saved_names(spark, dump,
     assert rows(read_table(spark, f"{out}/rivers", schemas.FACTS)) == expected
 
 
+def test_command_line_takes_back_its_own_rule_files_and_names(spark, dump, tmp_path):
+    rules, out = tmp_path / "rules", str(tmp_path / "out")
+    assert cli.main(["rules", str(rules)], spark) == 0
+    assert read_rule_book(spark, str(rules)).lists == default_rules().lists
+    (rules / "people.txt").write_text((rules / "locations.txt").read_text())
+    for options in (["1", "--dump", dump], ["2"], ["3", "--names", f"{out}/names"]):
+        assert cli.main(["build", out, "--rules", str(rules), "--step", *options], spark) == 0
+    assert bag(spark.read.parquet(f"{out}/people")) == LOCATIONS
+
+
+def test_command_line_warns_of_a_vocabulary_that_does_not_fit(spark, dump, tmp_path, caplog, capsys):
+    with settings(spark, {VOCABULARY_PREFIX + "namespace": "http://other.example/id/"}):
+        assert cli.main(["build", str(tmp_path), "--dump", dump], spark) == 0
+        assert "people is empty" in caplog.text and "triplemill vocabulary" in caplog.text
+        assert cli.main(["vocabulary", dump], spark) == 0
+    assert "expected namespace 'http://other.example/id/'" in caplog.text
+    assert "|unknown|" in capsys.readouterr().out
+
+
 def test_command_line_catches_up_with_a_landing_folder(spark, dump, tmp_path, capsys):
     assert cli.main(["stream", "uploads", dump.rpartition("/")[0], str(tmp_path)], spark) == 0
     assert "|dump.nt.gz|loaded|33   |30     |29  |" in capsys.readouterr().out

@@ -15,7 +15,7 @@ from triplemill.operators.names import build_names
 from triplemill.operators.tables import build_people
 from triplemill.plans.merges import DomainTable
 from triplemill.rules import default_rules
-from triplemill.scale.joins import sparse_join
+from triplemill.scale.joins import balanced_join
 from triplemill.sources.tables import read_table
 from triplemill.vocabulary import PARENTS
 
@@ -40,7 +40,7 @@ def test_differences_are_those_of_the_two_sets_of_statements(request, session):
 
 def test_only_subjects_that_changed_are_compared_statement_by_statement(spark):
     old = [line(f"m.{number % 50}", PARENTS, f'"{number}"') for number in range(200)]
-    with patch("triplemill.operators.differences.sparse_join", wraps=sparse_join) as join:
+    with patch("triplemill.operators.differences.balanced_join", wraps=balanced_join) as join:
         found = diff_statements(triples_frame(spark, old), triples_frame(spark, old[:0:-1]))
     assert rows(found.select("op", "o")) == [("delete", '"0"')]
     assert join.call_args.args[1].count() == 1

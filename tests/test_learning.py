@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_graph import write_tables
-from tests.support import LINKS, bag, facts_frame, ns, rows
+from tests.support import LINKS, TITLE, bag, facts_frame, line, ns, rows, triples_frame
 from triplemill import vocabulary as ids
 from triplemill.jobs import models
 from triplemill.jobs.catalog import Catalog
+from triplemill.learning.bayes import classify
 from triplemill.learning.birth_years import estimate_birth_years
 from triplemill.learning.clustering import cluster_subjects
 from triplemill.learning.duplicates import match_duplicate_people
@@ -24,6 +25,9 @@ from triplemill.learning.links import predict_links
 from triplemill.operators.facts import pairs_of
 from triplemill.operators.triples import extract_links
 from triplemill.scale.frames import concurrently, literal_table
+from triplemill.scale.pinning import pin
+
+pytestmark = pytest.mark.usefixtures("scalable_plans")
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +89,19 @@ def test_nationalities(spark, data):
     assert bag(misled.predictions) == bag(learned.predictions)
 
 
+def test_a_label_that_is_thirteenth_for_each_feature_can_win(spark):
+    training = [(f"{feature}{n}", feature, copy) for feature in "fgh" for n in range(12) for copy in "abc"]
+    training += [("all-round", feature, "a") for feature in "fgh"]
+    entities = [(f"{label} {feature}{copy}", feature) for label, feature, copy in training]
+    labels = [(id_, label) for (id_, _), (label, _, _) in zip(entities, training, strict=True)]
+    learned = classify(
+        pin(literal_table(spark, [*entities, ("asked", "fgh")], "id string, case string")),
+        literal_table(spark, [(case, own) for case in (*"fgh", "fgh") for own in case], "case string, feature string"),
+        literal_table(spark, labels, "id string, label string"),
+    )
+    assert rows(learned.predictions.where("id = 'asked'").select("label")) == [("all-round",)]
+
+
 def test_birth_years(spark, data):
     people, events = data.table("people_facts"), data.table("event_facts")
     learned, misled = concurrently(
@@ -132,6 +149,19 @@ def test_duplicates(spark, data_root):
     assert bag(misled.predictions) == Counter(matches[: math.ceil(len(people) / 100)])
 
 
+@pytest.mark.parametrize("namesakes", [2, 40])
+def test_duplicates_find_each_other_among_namesakes(spark, namesakes):
+    # These people are made up for the test. The second pair differs in one fact.
+    middle_names = {f"m.{'az'[n % 2]}{n}x": f"{n}" * 5 for n in range(namesakes)}
+    middle_names |= {"m.p": "Quincy", "m.q": "Quincy", "m.r": "Bartholomew", "m.s": "Bartholomew"}
+    facts = {ids.BIRTH_DATE: '"1950"', ids.BIRTH_PLACE: ns("m.town"), ids.NATIONALITY: ns("m.land")}
+    lines = [line(id_, TITLE, f'"John_{name}_Smith"') for id_, name in middle_names.items()]
+    lines += [line(id_, *fact) for id_ in middle_names for fact in facts.items()]
+    triples = triples_frame(spark, [*lines, line("m.s", ids.PROFESSION, ns("m.smith"))])
+    found = {row[:2] for row in rows(match_duplicate_people(triples, min_score=0, max_share=1).predictions)}
+    assert {("m.p", "m.q"), ("m.q", "m.p"), ("m.r", "m.s"), ("m.s", "m.r")} <= found
+
+
 def test_clusters_explain_much_of_the_variety(data):
     people = data.table("people_facts")
     clustered, shapes = rows(cluster_subjects(people)), defaultdict(set)
@@ -186,6 +216,20 @@ def test_hidden_links_are_proposed_more_often_than_by_popularity(spark, split_li
     assert statistics.mean(link in proposed for link in hidden) > naive + 0.2
 
 
+def test_a_parent_with_two_nationalities_speaks_for_both(huge):
+    links = [(f"child{n}", ids.PARENTS, f"parent{n}") for n in range(21)]
+    links += [(f"{role}{n}", ids.NATIONALITY, f"land{n}") for n in range(20) for role in ("child", "parent")]
+    links += [("parent20", ids.NATIONALITY, land) for land in ("far", "land0")]
+    found = rows(predict_links(literal_table(huge, links, LINKS)).where(F.col("predicate") == ids.NATIONALITY))
+    score, rule = pytest.approx(20 / (22 + 5)), f"{ids.PARENTS} {ids.NATIONALITY}"
+    assert sorted(found) == [("child20", ids.NATIONALITY, *ranked, score, rule) for ranked in ((1, "land0"), (2, "far"))]
+
+
+def test_related_entities_are_looked_up_in_saved_vectors(spark, odd_dir, tmp_path):
+    first = rows(models.related_entities(spark, odd_dir, vectors=str(tmp_path)))
+    assert first and rows(models.related_entities(spark, "no such folder", vectors=str(tmp_path))) == first
+
+
 @pytest.mark.parametrize("is_empty", [False, True], ids=["odd", "empty"])
 def test_models_cope_with_odd_and_empty_tables(spark, odd_dir, tmp_path, is_empty):
     folder = write_tables(tmp_path, {}) if is_empty else odd_dir

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
-from unittest.mock import Mock, patch
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, plan_of, rows, settings
 from triplemill.scale.groups import OrderedGroups, top_per_group
-from triplemill.scale.joins import ResidentSide, balanced_join, sparse_join, tiled_join
+from triplemill.scale.joins import ResidentSide, balanced_join, tiled_join
 from triplemill.scale.ordering import number_rows, running_max, running_min, running_sum, scan_in_order
 from triplemill.scale.pinning import pin, pin_as_table
 from triplemill.session import BROADCAST_BYTES, MIN_HOT_KEY_ROWS
@@ -31,10 +31,9 @@ def largest_share(frame) -> float:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("join", [balanced_join, sparse_join])
-def test_joins_equal_a_plain_join(huge, join, how):
+def test_joins_equal_a_plain_join(huge, how):
     facts, table = skewed_rows(huge, 600), huge.range(200).selectExpr("id % 100 AS key", "id AS name")
-    assert bag(join(facts, table, "key", how)) == bag(facts.join(table, "key", how))
+    assert bag(balanced_join(facts, table, "key", how)) == bag(facts.join(table, "key", how))
 
 
 def test_balanced_join_spreads_hot_and_null_keys(huge):
@@ -61,13 +60,6 @@ def test_a_table_is_broadcast_only_up_to_the_measured_limit(spark):
             assert expected in plan_of(balanced_join(skewed_rows(spark, 60), table, "key"))
 
 
-def test_sparse_join_shuffles_little_more_than_the_rows_with_a_partner(huge):
-    table = huge.range(0, 50_000, 100).toDF("key")
-    with settings(huge, MANY_TASKS), patch("triplemill.scale.joins.balanced_join", wraps=balanced_join) as shuffle:
-        assert sparse_join(huge.range(50_000).toDF("key"), table, "key", "left_anti").count() == 49_500
-    assert 500 <= shuffle.call_args.args[0].count() < 1500
-
-
 def test_a_resident_side_is_not_shuffled_again(huge):
     facts, table = skewed_rows(huge, 600), pin(huge.range(100).toDF("key"))
     with ResidentSide(facts, "key") as side:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.jobs import analyses, audits, builds, graphs, models, profiles, reports, searches, steps, updates
-from triplemill.operators import blocks, differences, profiling, search, timeline
+from triplemill.operators import blocks, differences, namespaces, profiling, search, timeline
 from triplemill.operators import reports as table_reports
 from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
 from triplemill.operators.triples import include_lines, parse_triples
-from triplemill.plans.build import STEPS, Build, read_built, save_repaired_dump
+from triplemill.plans.build import RELEASED_TABLES, STEPS, Build, read_built, save_repaired_dump
 from triplemill.plans.exports import export_histogram, export_lines, export_table
 from triplemill.plans.loading import load_dump
 from triplemill.rules import RuleBook, default_rules
@@ -24,8 +24,8 @@ from triplemill.scale.pinning import pin
 from triplemill.session import create_session, session_vocabulary
 from triplemill.sources.dump import read_beginning, read_dump
 from triplemill.sources.names import read_names
-from triplemill.sources.rule_lists import read_rule_book
-from triplemill.sources.versions import MissingInputError
+from triplemill.sources.rule_lists import read_rule_book, write_rule_lists
+from triplemill.sources.versions import MissingInputError, resolve
 from triplemill.streaming.patches import PatchRates, PatchState
 from triplemill.streaming.shards import EventAppender, FirstTitles, PredicateCounts
 from triplemill.streaming.uploads import UploadIngest
@@ -97,11 +97,30 @@ def _events(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
     """Query the built tables people, locations and events with Spark SQL."""
-    for table in ("people", "locations", "events"):
+    for table in RELEASED_TABLES:
         read_built(spark, args.out, table).createOrReplaceTempView(table)
     yield spark.sql(args.query)
 
 
+def _path(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
+    """Print the folder that holds the current files of any saved output."""
+    print(resolve(spark, args.output, "check the path, or run the job that writes it"))
+    yield from ()
+
+
+def _export_rules(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
+    """Write the rule lists as text files, to be edited and passed back with --rules."""
+    write_rule_lists(spark, _rules(spark, args).lists, args.folder)
+    yield from ()
+
+
+def _vocabulary(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
+    """Compare the namespaces that a dump uses with those that the settings and rules expect."""
+    triples = parse_triples(read_dump(spark, args.dump))
+    report = namespaces.check_vocabulary(triples, _rules(spark, args), session_vocabulary(spark))
+    yield report.orderBy("status", F.desc("triples"), "namespace")
+
+
 def _count(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
     """Count the lines of a dump."""
     yield profiling.count_lines(read_dump(spark, args.dump))
@@ -241,6 +260,9 @@ def _parser() -> argparse.ArgumentParser:
     events.add_argument("--named-only", action="store_true", help="leave out subjects without a name")
 
     add("sql", _sql, "out", "query")
+    add("path", _path, "output")
+    add("rules", _export_rules, "folder").add_argument("--rules", help=rules_help)
+    add("vocabulary", _vocabulary, "dump").add_argument("--rules", help=rules_help)
     add("count", _count, "dump")
     add("histogram", _histogram, "dump").add_argument("--save", help="a folder for the whole histogram as text")
     add("blocks", _blocks, "dump")

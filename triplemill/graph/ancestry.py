@@ -14,17 +14,17 @@ def transitive_closure(steps: DataFrame) -> Pinned:
     """``(node, ancestor, depth)`` for all that distinct ``(node, parent)`` steps reach, by the fewest steps.
 
     A node on a loop is its own ancestor. The known depth doubles in every iteration: a shortest path that is
-    longer than ``reach`` begins with a shortest path of exactly that length.
+    longer than ``reach`` begins with a shortest path of exactly that length. Each iteration writes only its new pairs.
     """
-    paths = pin_as_table(steps.toDF("node", "ancestor").withColumn("depth", F.lit(1)), deepest=F.max("depth"))
+    paths = new = pin_as_table(steps.toDF("node", "ancestor").withColumn("depth", F.lit(1)), deepest=F.max("depth"))
     reach = 1
-    while paths.metrics["deepest"] == reach:
-        frontier = paths.frame.where(F.col("depth") == reach).select("node", F.col("ancestor").alias("via"))
-        longer = tiled_join(paths.view(frontier), paths.renamed("via", "ancestor", "depth"), "via")
+    while new.metrics["deepest"] == reach:
+        frontier = new.frame.where(F.col("depth") == reach).select("node", F.col("ancestor").alias("via"))
+        longer = tiled_join(new.view(frontier), paths.renamed("via", "ancestor", "depth"), "via")
         known = paths.frame.union(longer.select("node", "ancestor", F.col("depth") + reach))
         shortest = known.groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
-        previous, paths = paths, pin_as_table(shortest, deepest=F.max("depth"))
-        previous.release()
+        new = pin_as_table(shortest.where(F.col("depth") > reach), deepest=F.max("depth"))
+        paths = paths.union(new)
         reach *= 2
     return paths
 
@@ -37,13 +37,19 @@ def place_ancestors(locations: DataFrame) -> DataFrame:
 
 def ancestor_counts(people: DataFrame) -> DataFrame:
     """Per person with a parent: known ``ancestors``, ``generations``, and whether they descend from themselves."""
-    closure = transitive_closure(two_way_pairs(people, ids.PARENTS, ids.CHILDREN))
+    # The closure is far larger than the steps, so it is computed on numbers instead of ids.
+    steps = named_steps = pin(two_way_pairs(people, ids.PARENTS, ids.CHILDREN)).frame
+    persons = named_steps.select(F.explode(F.array("subject", "object")).alias("person")).distinct()
+    numbers = pin(persons.withColumn("node", F.monotonically_increasing_id()))
+    for end, number in (("subject", "node"), ("object", "parent")):
+        steps = balanced_join(steps, numbers.renamed(end, number), end, profile=named_steps)
     other = F.col("ancestor") != F.col("node")
-    return closure.frame.groupBy(F.col("node").alias("person")).agg(
+    counts = transitive_closure(steps.select("node", "parent")).frame.groupBy("node").agg(
         F.count_if(other).alias("ancestors"),
         F.max(F.when(other, F.col("depth")).otherwise(0)).alias("generations"),
         F.bool_or(~other).alias("own_ancestor"),
     )
+    return balanced_join(counts, numbers, "node", profile=numbers.frame).select("person", *counts.columns[1:])
 
 
 def births_by_region(people: DataFrame, locations: DataFrame) -> DataFrame:

@@ -14,7 +14,10 @@ from triplemill.scale.crowds import SMALL_GROUP, split_crowds
 from triplemill.scale.frames import literal_table, union_all
 from triplemill.scale.groups import top_per_group
 from triplemill.scale.joins import ResidentSide, balanced_join
-from triplemill.scale.pinning import Pinned, pin, pin_all, pin_as_table
+from triplemill.scale.pinning import pin, pin_all, pin_as_table, pin_at
+from triplemill.session import overriding
+from triplemill.sources import filesystem
+from triplemill.sources.scratch import ScratchFolder
 from triplemill.vocabulary import FILM_CREDITS
 
 
@@ -79,26 +82,29 @@ def degrees_of_separation(credits: DataFrame, origin: str) -> DataFrame:
     """How many shared films separate each reachable person from ``origin``, and ``via`` whom.
 
     A breadth-first search that alternates between people and films. Of several people who are one degree
-    closer, the smallest id is named.
+    closer, the smallest id is named. Each degree is written once, as one more partition of the result.
     """
-    credits = pin(credits).frame
-    people = pin(literal_table(credits.sparkSession, [(origin, None)], "person string, via string"))
-    films, levels = None, []
-    with ResidentSide(credits, "person") as by_person, ResidentSide(credits, "film") as by_film:
-        for degrees in count():
-            levels.append(people.frame.select("person", F.lit(degrees).alias("degrees"), "via"))
-            reached = by_person.join(people, "left_semi").select("film", F.col("person").alias("via"))
-            films = _next_level(reached, "film", films)
-            people = _next_level(by_film.join(films).select("person", "via"), "person", people)
+    spark, credits = credits.sparkSession, pin(credits).frame
+    table = ScratchFolder(spark, "degrees").path
+    start = literal_table(spark, [(origin, None)], "person string, via string")
+    behind = people = pin_at(start, filesystem.join(table, "degrees=0"))
+    # Both sides stay in place, so there is nothing to adapt, and a whole step can run as one job.
+    fixed_plans = overriding(spark, "spark.sql.adaptive.enabled", "false")
+    with ResidentSide(credits, "person") as by_person, ResidentSide(credits, "film") as by_film, fixed_plans:
+        for degrees in count(1):
+            films = by_person.join(people, "left_semi").groupBy("film").agg(F.min("person").alias("via"))
+            level = _newcomers(by_film.shuffle_join(films), people.union(behind).frame)
+            behind, people = people, pin_at(level, filesystem.join(table, f"degrees={degrees}"))
             if not people.rows:
-                return union_all(levels)
+                break
+    return spark.read.schema("person string, via string, degrees int").parquet(table).select("person", "degrees", "via")
 
 
-def _next_level(reached: DataFrame, node: str, behind: Pinned | None) -> Pinned:
-    """The nodes that are new. Neighbours of a level lie either in the next one or in the one ``behind`` it."""
-    arrivals = reached if behind is None else union_all([reached, behind.frame.select(node)])
-    level = arrivals.groupBy(node).agg(F.min("via").alias("via"), F.every(F.col("via").isNotNull()).alias("new"))
-    return pin(level.where("new").drop("new"))
+def _newcomers(reached: DataFrame, known: DataFrame) -> DataFrame:
+    """The people reached who are in neither of the last two levels. Earlier levels cannot be reached again."""
+    arrivals = union_all([reached.select("person", "via"), known.select("person")])
+    level = arrivals.groupBy("person").agg(F.min("via").alias("via"), F.every(F.col("via").isNotNull()).alias("new"))
+    return level.where("new").drop("new")
 
 
 def _cast_mates(small_casts: DataFrame) -> DataFrame:

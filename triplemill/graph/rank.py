@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.scale.joins import ResidentSide, balanced_join
-from triplemill.scale.pinning import Pinned, pin
+from triplemill.scale.pinning import Pinned, Workspace, pin
 
 # A node's targets are packed into lists of about this length, so a hub makes many rows, not one huge one.
 _TARGETS_PER_ROW = 500
@@ -18,25 +18,27 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     ends = links.select("subject", "object").toDF("id", "target")
-    edges = pin(ends.where(F.col("id") != F.col("target")).distinct()).frame
-    nodes = _degrees(edges)
-    size = max(nodes.rows, 1)
-
-    scores = nodes.view(nodes.frame.select("id", F.lit(1 / size).alias("score")))
-    with ResidentSide(_adjacency(edges, nodes), "id") as senders:
-        for _ in range(iterations):
-            inflow = _spread(senders.join(scores))
-            # What did not flow along an edge is the total score of the dead ends.
-            stranded = 1 - (inflow.metrics["total"] or 0)
-            score = F.col("inflow") * damping + (1 - damping + damping * stranded) / size
-            scores = inflow.view(inflow.frame.select("id", score.alias("score")))
-    return balanced_join(nodes.frame, scores, "id").select("id", "score", "in_degree", "out_degree")
-
-
-def _degrees(edges: DataFrame) -> Pinned:
+    with Workspace(links.sparkSession) as workspace:
+        edges = workspace.pin(ends.where(F.col("id") != F.col("target")).distinct()).frame
+        nodes = workspace.pin(_degrees(edges))
+        size = max(nodes.rows, 1)
+
+        inflow = scores = nodes.view(nodes.frame.select("id", F.lit(1 / size).alias("score")))
+        with ResidentSide(workspace.pin(_adjacency(edges, nodes)).frame, "id") as senders:
+            for _ in range(iterations):
+                previous, inflow = inflow, workspace.pin(_spread(senders.join(scores)), total=F.sum("inflow"))
+                previous.release()
+                # What did not flow along an edge is the total score of the dead ends.
+                stranded = 1 - (inflow.metrics["total"] or 0)
+                score = F.col("inflow") * damping + (1 - damping + damping * stranded) / size
+                scores = inflow.view(inflow.frame.select("id", score.alias("score")))
+        return pin(balanced_join(nodes.frame, scores, "id").select("id", "score", "in_degree", "out_degree")).frame
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.posexplode(F.array("id", "target")).alias("incoming", "id"))
     degrees = F.sum("incoming").alias("in_degree"), F.count_if(F.col("incoming") == 0).alias("out_degree")
-    return pin(ends.groupBy("id").agg(*degrees))
+    return ends.groupBy("id").agg(*degrees)
 
 
 def _adjacency(edges: DataFrame, nodes: Pinned) -> DataFrame:
@@ -44,10 +46,9 @@ def _adjacency(edges: DataFrame, nodes: Pinned) -> DataFrame:
     part = F.pmod(F.xxhash64("target"), F.ceil(F.col("out_degree") / _TARGETS_PER_ROW))
     lists = balanced_join(edges, nodes, "id").groupBy("id", "out_degree", part.alias("part"))
     receivers = F.concat(F.array("id"), F.collect_list("target"))
-    return pin(lists.agg(receivers.alias("receivers")).drop("part")).frame
+    return lists.agg(receivers.alias("receivers")).drop("part")
 
 
-def _spread(scored: DataFrame) -> Pinned:
+def _spread(scored: DataFrame) -> DataFrame:
     shares = scored.selectExpr("posexplode(receivers) AS (position, id)", "score / out_degree AS share")
-    inflow = shares.groupBy("id").agg(F.expr("sum(if(position = 0, 0, share)) AS inflow"))
-    return pin(inflow, total=F.sum("inflow"))
+    return shares.groupBy("id").agg(F.expr("sum(if(position = 0, 0, share)) AS inflow"))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.scale.joins import balanced_join
-from triplemill.scale.pinning import pin_as_table
-from triplemill.vocabulary import REPLACED_BY
+from triplemill.scale.joins import KeyProfile, balanced_join
+from triplemill.scale.pinning import pin, pin_as_table
+from triplemill.schemas import STATEMENT_COLUMNS
+from triplemill.vocabulary import DEFAULT_VOCABULARY, REPLACED_BY, Vocabulary
 
 
 def resolve_replaced_ids(links: DataFrame) -> DataFrame:
@@ -39,3 +40,23 @@ def resolve_replaced_ids(links: DataFrame) -> DataFrame:
         F.when(F.col("settled"), F.col("target")).alias("current_id"),
         F.when(F.col("settled"), F.col("hops")).cast("int").alias("hops"),
     )
+
+
+def merge_replaced_entities(
+    triples: DataFrame, redirects: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
+    """The distinct statements once every subject and object has its ``current_id`` from :func:`resolve_replaced_ids`.
+
+    The replacement links themselves stay, so that old ids can still be looked up. A statement has the lowest ``pos``
+    and the number of ``copies`` of the triples that give it, and is ``inherited`` if none of them had it as written.
+    """
+    spelled = (F.concat(F.lit(vocabulary.prefix), name, F.lit(">")).alias(name) for name in ("id", "current_id"))
+    retired = pin(redirects.dropna(subset="current_id").select(*spelled))
+    mentions = KeyProfile(triples.select(F.explode(F.array("s", "o")).alias("term")), "term")
+    for end in "so":
+        triples = balanced_join(triples, retired.renamed(end, f"new_{end}"), end, "left", mentions)
+    changed = (F.col("p") != vocabulary.term(REPLACED_BY)) & F.coalesce("new_s", "new_o").isNotNull()
+    moved = {end: F.coalesce(F.when(changed, F.col(f"new_{end}")), end) for end in "so"}
+    return triples.withColumns({**moved, "changed": changed}).groupBy(*STATEMENT_COLUMNS).agg(
+        F.min("pos").alias("pos"), F.count("*").alias("copies"), F.every("changed").alias("inherited")
+    )

@@ -1,9 +1,11 @@
 """Jobs that check the dump's form, its consistency and its names, and repair its layout and order."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from triplemill.jobs.catalog import Catalog
-from triplemill.operators import blocks, names, repair, validation
+from triplemill.operators import blocks, names, namespaces, repair, validation
 from triplemill.plans.exports import export_lines, export_table
 from triplemill.scale.pinning import pin
 
@@ -13,6 +15,18 @@ def check_subject_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.check_subject_blocks(Catalog(spark, data_dir).lines)
 
 
+def check_vocabulary(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, title: str | None = None
+) -> DataFrame:
+    """Before building from the later dump, warn where its namespaces do not fit the settings and rule lists.
+
+    ``namespace`` and the ``title`` predicate default to those of the session.
+    """
+    data = Catalog(spark, data_dir)
+    given = {name: uri for name, uri in {"namespace": namespace, "title": title}.items() if uri is not None}
+    return namespaces.check_vocabulary(data.next_triples, data.rules, replace(data.vocabulary, **given))
+
+
 def regroup_dump(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save a repaired dump, with each subject's statements together and without repeats."""
     data = Catalog(spark, data_dir)

@@ -1,16 +1,24 @@
-"""Jobs that build tables from the dump. Those that save one return it as read back."""
+"""Jobs that build tables from the dump. Those that save one return it as read back.
+
+A job with a ``stage`` option can read the table that ``stage_triples`` saved there, and then parses no line.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triplemill import schemas
 from triplemill.jobs.catalog import Catalog
-from triplemill.operators import cleaning, tables, timeline
+from triplemill.operators import cleaning, differences, tables, timeline
 from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
+from triplemill.operators.triples import exclude_predicates
 from triplemill.plans import build
+from triplemill.scale.frames import union_all
+from triplemill.sources import rule_lists
 from triplemill.sources.names import read_names
 from triplemill.sources.tables import read_numbered, read_table
+from triplemill.sources.versions import earlier_releases
 
 
 def stage_triples(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -24,9 +32,9 @@ def stage_triples(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return read_table(spark, out, schemas.TRIPLES)
 
 
-def build_names(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def build_names(spark: SparkSession, data_dir: str, out: str | None = None, stage: str | None = None) -> DataFrame:
     """Name each entity by its first title, and save the dictionary as JSON."""
-    data = Catalog(spark, data_dir)
+    data = Catalog(spark, data_dir, stage)
     out = data.output(out, "names")
     build.save_names(data.names, out, "json")
     return read_names(spark, out, "json")
@@ -40,15 +48,15 @@ def export_names_object(spark: SparkSession, data_dir: str, out: str | None = No
     return read_names(spark, out, "object")
 
 
-def build_people(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def build_people(spark: SparkSession, data_dir: str, out: str | None = None, stage: str | None = None) -> DataFrame:
     """Save the cleaned English facts about people, with the names of both ends."""
-    data = Catalog(spark, data_dir)
+    data = Catalog(spark, data_dir, stage)
     return _build_domain(data, data.rules["people"], ENGLISH, MAX_LITERAL_CHARS, data.output(out, "people"))
 
 
-def build_locations(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def build_locations(spark: SparkSession, data_dir: str, out: str | None = None, stage: str | None = None) -> DataFrame:
     """Save the cleaned English facts about places, with the names of both ends."""
-    data = Catalog(spark, data_dir)
+    data = Catalog(spark, data_dir, stage)
     return _build_domain(data, data.rules["locations"], ENGLISH, MAX_LITERAL_CHARS, data.output(out, "locations"))
 
 
@@ -59,19 +67,20 @@ def build_custom_domain(
     prefix_list: str = "media",
     english_only: bool = False,
     max_chars: int = 2000,
+    stage: str | None = None,
 ) -> DataFrame:
     """Save a fact table for any list of prefixes, with its own language switch and length cap."""
-    data = Catalog(spark, data_dir)
+    data = Catalog(spark, data_dir, stage)
     language = ENGLISH if english_only else None
     return _build_domain(data, data.rules[prefix_list], language, max_chars, data.output(out, "domain"))
 
 
-def build_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def build_events(spark: SparkSession, data_dir: str, out: str | None = None, stage: str | None = None) -> DataFrame:
     """Save the literals of the ``dates`` predicates as named events, ready to be sorted.
 
     A date is kept as its raw text, whatever its language, type or validity.
     """
-    data = Catalog(spark, data_dir)
+    data = Catalog(spark, data_dir, stage)
     out = data.output(out, "events-unsorted")
     events = tables.build_events(data.filtered_triples, data.names, data.rules["dates"], data.vocabulary)
     build.save_events(events, out)
@@ -110,6 +119,31 @@ def pass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.pass_metrics(data.filtered_triples, data.rules, vocabulary=data.vocabulary)
 
 
+def publish_next_release(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the three tables of the dump, replace them by those of the later dump, and count what changed.
+
+    Each table keeps its path, so other tools need no new settings to see the later release.
+    """
+    data = Catalog(spark, data_dir)
+    target = build.Build(spark, data.output(out, "release"), data.rules, data.vocabulary)
+    for triples in (data.triples, data.next_triples):
+        target.release(exclude_predicates(triples, data.rules["exclude"]))
+
+    def changes(table: str) -> DataFrame:
+        before = read_table(spark, earlier_releases(spark, target.path(table))[-1], *build.TABLES[table])
+        return differences.release_changes(before, target.read(table)).select(F.lit(table).alias("file"), "*")
+
+    return union_all(map(changes, build.RELEASED_TABLES))
+
+
+def export_rule_lists(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write each rule list as a clean text file, to be edited and handed back to the build; return their lines."""
+    data = Catalog(spark, data_dir)
+    out = data.output(out, "rules")
+    rule_lists.write_rule_lists(spark, rule_lists.ordered_lists(data.table("rule_lines")), out)
+    return rule_lists.read_rule_lines(spark, out)
+
+
 def _build_domain(data: Catalog, prefixes: Sequence[str], language: str | None, max_chars: int, out: str) -> DataFrame:
     facts = tables.build_domain(data.filtered_triples, data.names, prefixes, language, max_chars, data.vocabulary)
     build.save_facts(facts, out)

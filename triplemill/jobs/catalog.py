@@ -20,6 +20,7 @@ _SUPPLIED = "put the table into the data folder"
 # The schema of each table, and what to do if it is missing.
 TABLES = {
     "dump_lines": (schemas.DUMP_LINES, _SUPPLIED),
+    "next_dump_lines": (schemas.DUMP_LINES, _SUPPLIED),
     "rule_lines": (schemas.RULE_LINES, _SUPPLIED),
     "name_file_lines": (schemas.NAME_FILE_LINES, _SUPPLIED),
     "dump_patches": (schemas.PATCHES, _SUPPLIED),
@@ -32,12 +33,16 @@ TABLES = {
 
 
 class Catalog:
-    """Opens a data folder, and offers the views of it that many jobs start from."""
+    """Opens a data folder, and offers the views of it that many jobs start from.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``stage`` is a saved table of the filtered triples, to be read in place of the dump.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, stage: str | None = None):
         apply_defaults(spark)
         self.spark = spark
         self.data_dir = data_dir
+        self.stage = stage
         self.vocabulary = session_vocabulary(spark)
 
     def path(self, name: str) -> str:
@@ -67,9 +72,16 @@ class Catalog:
         """All triples of the dump."""
         return parse_triples(self.lines)
 
+    @cached_property
+    def next_triples(self) -> DataFrame:
+        """All triples of the later dump."""
+        return parse_triples(self.table("next_dump_lines").select("pos", "line"))
+
     @cached_property
     def filtered_triples(self) -> DataFrame:
         """The triples whose predicate is not excluded."""
+        if self.stage is not None:
+            return read_table(self.spark, self.stage, schemas.TRIPLES, "run stage_triples first")
         return exclude_predicates(self.triples, self.rules["exclude"])
 
     @cached_property

@@ -2,10 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplemill.graph import ancestry, components, encoding, films, rank, redirects
+from triplemill.functions.text import null_if_empty
+from triplemill.graph import ancestry, components, encoding, films, patterns, rank, redirects
 from triplemill.jobs.catalog import Catalog
+from triplemill.operators.names import build_names
 from triplemill.operators.triples import extract_links
-from triplemill.plans.exports import export_graph
+from triplemill.plans.exports import export_graph, export_table
+from triplemill.scale.joins import balanced_join
+
+# Actors directed by a compatriot who is not their parent, with the film's genres if it has any.
+COMPATRIOT_FILMS = {
+    "required": [
+        ("actor", "film.actor.film", "film"),
+        ("director", "film.director.film", "film"),
+        ("actor", "people.person.nationality", "country"),
+        ("director", "people.person.nationality", "country"),
+    ],
+    "optional": [("film", "film.film.genre", "genre")],
+    "absent": [("actor", "people.person.parents", "director")],
+    "different": [("actor", "director")],
+}
 
 
 def place_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +61,29 @@ def resolve_replaced_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return redirects.resolve_replaced_ids(extract_links(data.triples, data.vocabulary))
 
 
+def merge_replaced_entities(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save the graph with the facts and mentions of replaced entities moved to their successors, without repeats."""
+    data = Catalog(spark, data_dir)
+    merged = redirects.merge_replaced_entities(data.triples, resolve_replaced_ids(spark, data_dir), data.vocabulary)
+    return export_table(merged, data.output(out, "consolidated"))
+
+
+def match_graph_pattern(
+    spark: SparkSession, data_dir: str, pattern: dict | None = None, named: str = "film"
+) -> DataFrame:
+    """Find every match of a pattern, given as the fields of :class:`triplemill.graph.patterns.Pattern`.
+
+    The default is :data:`COMPATRIOT_FILMS`. If there is a variable called ``named``, its name is added as a column.
+    """
+    data = Catalog(spark, data_dir)
+    links = extract_links(data.triples, data.vocabulary)
+    matches = patterns.match_pattern(links, patterns.Pattern(**(pattern or COMPATRIOT_FILMS)))
+    if named not in matches.columns:
+        return matches
+    names = build_names(data.triples, data.vocabulary).select("id", null_if_empty("name")).toDF(named, f"{named}_name")
+    return balanced_join(matches, names, named, "left").select(*matches.columns, f"{named}_name")
+
+
 def encode_graph_ids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the filtered graph as integer edges with two dictionaries, and return the edges."""
     data = Catalog(spark, data_dir)

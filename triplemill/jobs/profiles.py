@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplemill.jobs.catalog import Catalog
-from triplemill.operators import profiling, sketches
+from triplemill.operators import profiling, sketches, type_schema
 from triplemill.operators.triples import extract_links, parse_triples
 from triplemill.plans.exports import export_histogram, export_table
 from triplemill.scale.pinning import pin
@@ -80,3 +80,10 @@ def frequent_entities(spark: SparkSession, data_dir: str, min_share: float = 0.0
     """List the ids at the ends of a large share of all links, which are the hot keys of any join."""
     data = Catalog(spark, data_dir)
     return profiling.frequent_entities(extract_links(data.triples, data.vocabulary), min_share)
+
+
+def infer_type_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which properties each type really has, what they lead to, and how completely they are filled."""
+    data = Catalog(spark, data_dir)
+    types = type_schema.entity_types(extract_links(data.triples, data.vocabulary))
+    return type_schema.infer_type_schema(data.filtered_triples, types, data.vocabulary)

@@ -3,11 +3,10 @@
 Weights are whole numbers, which makes every sum, and so every prediction, independent of row order.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.learning.holdout import Learned, is_held_out
-from triplemill.scale.frames import union_all
 from triplemill.scale.groups import top_per_group
 from triplemill.scale.joins import balanced_join, tiled_join
 from triplemill.scale.pinning import Pinned, pin, pin_all
@@ -15,12 +14,9 @@ from triplemill.scale.pinning import Pinned, pin, pin_all
 # A feature is taken to have been seen this many more times, with labels in their overall proportions.
 SMOOTHING = 4.0
 
-# The model is sparse: a feature speaks for its strongest labels, and treats all others alike.
-LABELS_PER_FEATURE = 12
-
 _SCALE = 1_000_000
 
-# A feature that every case has. It puts the commonest labels forward when nothing else speaks for any.
+# A feature that every case has. Its weights are the priors, so every label is scored for every case.
 _CONSTANT = ""
 
 
@@ -34,7 +30,7 @@ def classify(entities: Pinned, features: DataFrame, labels: DataFrame) -> Learne
     constant = entities.frame.select("case", F.lit(_CONSTANT))
     features, labelled = pin_all(features.union(constant).distinct(), balanced_join(labels, entities, "id", "left"))
     model = _train(features, labelled.frame.where(~is_held_out("id")))
-    guesses = pin(_best_labels(balanced_join(features.frame, model, "feature")))
+    guesses = pin(_best_labels(tiled_join(features, model, "feature")))
     predictions = balanced_join(entities.frame, guesses, "case", "left").select(
         "id", is_held_out("id").alias("held_out"), "label", F.zeroifnull("confidence").alias("confidence")
     )
@@ -42,27 +38,18 @@ def classify(entities: Pinned, features: DataFrame, labels: DataFrame) -> Learne
 
 
 def _train(features: Pinned, labelled: DataFrame) -> DataFrame:
-    """``(feature, label, weight, prior)``, the last two as scaled logarithms."""
+    """``(feature, label, weight)`` for every pair that was observed; any other pair weighs exactly 0."""
     examples = pin(labelled.groupBy("case", "label").count(), total=F.sum("count"))
     share = F.sum("count") / (examples.metrics["total"] or 1)
     priors = pin(examples.frame.groupBy("label").agg(share.alias("share")))
     together = tiled_join(features, examples, "case").groupBy("feature", "label").agg(F.sum("count").alias("count"))
     lift = _whole(F.log1p(F.col("count") / (F.col("share") * SMOOTHING)))
-    lifts = balanced_join(together, priors, "label").withColumn("lift", lift)
-
-    commonest_first = [F.desc("share"), "label"]
-    strongest = top_per_group(lifts, ["feature"], [F.desc("lift"), *commonest_first], LABELS_PER_FEATURE)
-    # The labels that are left out count like the last one that is kept.
-    floor = F.max(F.when(F.col("rank") == LABELS_PER_FEATURE, F.col("lift"))).over(Window.partitionBy("feature"))
-    weights = strongest.withColumn("weight", F.col("lift") - F.zeroifnull(floor))
-    defaults = priors.frame.orderBy(*commonest_first).limit(2).withColumn("feature", F.lit(_CONSTANT))
-    return union_all([weights, defaults]).select(
-        "feature", "label", F.zeroifnull("weight").alias("weight"), _whole(F.log("share")).alias("prior")
-    )
+    lifts = balanced_join(together, priors, "label").select("feature", "label", lift.alias("weight"))
+    return lifts.union(priors.frame.select(F.lit(_CONSTANT), "label", _whole(F.log("share"))))
 
 
 def _best_labels(evidence: DataFrame) -> DataFrame:
-    scores = evidence.groupBy("case", "label").agg((F.sum("weight") + F.max("prior")).alias("score"))
+    scores = evidence.groupBy("case", "label").agg(F.sum("weight").alias("score"))
     finalists = top_per_group(scores, ["case"], [F.desc("score"), "label"], 2)
     odds_against = F.when(F.count("*") == 2, F.exp((F.min("score") - F.max("score")) / _SCALE)).otherwise(0.0)
     return finalists.groupBy("case").agg(

@@ -1,13 +1,14 @@
 """Find people who are entered twice, with a Fellegi-Sunter model learned from known merges.
 
-People are grouped by every combination of two or more key attributes, and each meets one other member of each
-of their groups. Whoever agrees with a person on more attributes is in the group of that larger combination. So
-for every way of agreeing on key attributes, a person meets someone who agrees at least that much, and a crowded
-group costs no more per member than a small one.
+People with identical records are paired directly, and go on as one record. Records are then put into blocks: by
+every combination of two or more key attributes, and by their whole name with every combination of facts. All pairs
+within a block are compared. A crowded block is thereby split by further attributes: its members meet in the smaller
+blocks of those who also agree on one of them. A block that fixes every attribute holds a single record.
 """
 
 import math
 from collections import Counter
+from collections.abc import Collection
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,9 @@ _KEY_ATTRIBUTES = ("given_name", "family_name", "born", "died", "birth_place", "
 _NAMES = ("name", "given_name", "family_name")
 _ATTRIBUTES = (*_NAMES, *_FACTS)
 
+# A block with more records than this is compared in its parts.
+_SMALL_BLOCK = 12
+
 # How two values of an attribute compare, and how many merges are imagined to have shown each outcome before
 # any is seen. The imagined ones keep a model sensible that has only a handful to learn from.
 _PRIOR_MERGES = {"same": 3.0, "close": 0.5, "unknown": 1.4, "different": 0.1}
@@ -100,23 +104,34 @@ def _known_merges(triples: DataFrame, people: Pinned, vocabulary: Vocabulary) ->
 
 
 def _candidates(people: Pinned) -> DataFrame:
-    """``(id, match_id)``: one other member of each group that a person is in."""
-    masks = [
-        sum(1 << bit for bit in chosen)
-        for size in range(2, len(_KEY_ATTRIBUTES) + 1)
-        for chosen in combinations(range(len(_KEY_ATTRIBUTES)), size)
-    ]
-    lacking = sum(F.col(name).isNull().cast("int") * (1 << bit) for bit, name in enumerate(_KEY_ATTRIBUTES))
-    chosen = (F.when(F.getbit("mask", F.lit(bit)) == 1, F.col(name)) for bit, name in enumerate(_KEY_ATTRIBUTES))
-    members = (
-        people.frame.withColumn("mask", F.explode(F.lit(masks)))
-        .where(F.col("mask").bitwiseAND(lacking) == 0)
-        .select("id", F.xxhash64("mask", *chosen).alias("group"))
-    )
-    groups = members.groupBy("group").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    other = F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    shared = balanced_join(members, groups.where(F.col("first") != F.col("last")), "group")
-    return shared.select("id", other.alias("match_id"))
+    """``(id, match_id)``: each person with the first of their identical records, and all pairs in each block."""
+    persons = people.frame.select("id", F.struct(*_ATTRIBUTES).alias("record"))
+    lacking = sum(F.col("record")[name].isNull().cast("int") * (1 << bit) for bit, name in enumerate(_ATTRIBUTES))
+    distinct = persons.groupBy("record").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    records = pin(distinct.withColumn("lacking", lacking)).frame
+    masks = F.filter(F.lit(_block_masks()), lambda mask: mask.bitwiseAND(F.col("lacking")) == 0)
+
+    repeated = records.where((F.col("copies") > 1) & (F.size(masks) > 0)).select("record", "first")
+    twins = balanced_join(persons, repeated, "record").where("id <> first").select("id", "first")
+
+    mask = F.col("mask")
+    chosen = (F.when(F.getbit(mask, F.lit(bit)) == 1, F.col("record")[name]) for bit, name in enumerate(_ATTRIBUTES))
+    members = records.withColumn("mask", F.explode(masks)).select("first", F.xxhash64(mask, *chosen).alias("block"))
+    small = members.groupBy("block").count().where(F.col("count").between(2, _SMALL_BLOCK)).select("block")
+    blocks = balanced_join(members, small, "block", "left_semi").groupBy("block")
+    casts = blocks.agg(F.sort_array(F.collect_list("first")).alias("ids")).select("ids").distinct()
+    pairs = casts.withColumn("id", F.explode("ids")).select("id", F.explode("ids").alias("match_id"))
+    return pairs.where("id < match_id").union(twins)
+
+
+def _block_masks() -> list[int]:
+    """The attributes that each kind of block fixes, as bits in the order of the attributes."""
+
+    def subsets(names: Collection[str], smallest: int) -> list[tuple[str, ...]]:
+        return [chosen for size in range(smallest, len(names) + 1) for chosen in combinations(names, size)]
+
+    kinds = subsets(_KEY_ATTRIBUTES, 2) + [("name", *facts) for facts in subsets(_FACTS, 0)]
+    return [sum(1 << _ATTRIBUTES.index(name) for name in kind) for kind in kinds]
 
 
 def _compare(candidates: DataFrame, merges: DataFrame, people: Pinned) -> DataFrame:

@@ -10,14 +10,12 @@ from triplemill.learning.bayes import classify
 from triplemill.learning.holdout import Learned, is_held_out
 from triplemill.operators.facts import pairs_of, rows_of, subjects_under, two_way_pairs
 from triplemill.operators.triples import extract_links, is_link
+from triplemill.operators.type_schema import entity_types
 from triplemill.scale.frames import concurrently, union_all
 from triplemill.scale.joins import tiled_join
 from triplemill.scale.pinning import pin, pin_all
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary, bracketed
 
-# Nearly everything has this type, so it tells nothing.
-UNIVERSAL_TYPE = "common.topic"
-
 
 def predict_entity_types(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Learned:
     """Type every subject that has other facts, from the predicates that leave it and that lead to it."""
@@ -32,10 +30,9 @@ def predict_entity_types(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VO
         .groupBy(terms.local_id("term", vocabulary).alias("id"))
         .agg(uses.alias("features"), F.bool_or(F.col("incoming") == 0).alias("is_subject"))
     )
-    types = pairs_of(extract_links(triples, vocabulary), ids.OBJECT_TYPE).toDF("id", "label")
     subjects, labels = pin_all(
         described.where("is_subject").select("id", F.xxhash64("features").alias("case"), "features"),
-        types.where(F.col("label") != UNIVERSAL_TYPE),
+        entity_types(extract_links(triples, vocabulary)).toDF("id", "label"),
     )
     features = subjects.frame.drop("id").distinct().select("case", F.explode("features").alias("feature"))
     return classify(subjects.view(subjects.frame.drop("features")), features, labels.frame)

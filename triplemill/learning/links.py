@@ -1,65 +1,132 @@
 """Propose links that the graph lacks, from rules that it mostly obeys.
 
-A rule says that a *path* from one entity to another implies a predicate between them. A path is one link,
-followed in either direction (``^`` marks the reverse), and optionally a second step to the one value that the
-entity reached has for some relation. "A person has the nationality of their parent" is such a rule. Since
-second steps never branch, the number of paths grows in proportion to the number of links.
+A rule says that a *path* from one entity to another implies a predicate between them, as in "a person has the
+nationality of their parent". A path is one or two links, each followed in either direction (``^`` marks the reverse).
+
+Every path counts, yet those through a hub are never listed. A rule's cases are counted from the number of ways on
+from each entity, and its successes from the triangles of the graph. Proposals follow only as many of the ways on as
+can be among a subject's best, which gives the same result as following them all.
 """
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.scale.groups import top_per_group
-from triplemill.scale.joins import balanced_join, sparse_join
-from triplemill.scale.pinning import Pinned, pin, pin_all
+from triplemill.scale.groups import OrderedGroups, top_per_group
+from triplemill.scale.joins import balanced_join, tiled_join
+from triplemill.scale.pinning import Pinned, Workspace, pin
+
+MIN_CONFIDENCE = 0.1
 
 # A rule is taken to have failed this many more times than it did, so that a few lucky cases count for little.
 _IMAGINED_FAILURES = 5
 
+# The second step of a path that has only one link.
+_STAY = ""
 
-def predict_links(links: DataFrame, k: int = 3, min_confidence: float = 0.2) -> DataFrame:
+_LINK = ["subject", "predicate", "object"]
+_RULE = ["first", "second", "predicate"]
+
+
+def predict_links(links: DataFrame, k: int = 3, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The ``k`` likeliest unstated objects per subject and predicate.
 
-    ``score`` is how often the best rule holds in comparable cases, and ``rule`` is that rule's path.
+    ``score`` is how often the best rule holds in comparable cases, and ``rule`` is that rule's path. Ties go to the
+    object with more links, then to the smaller id. A proposal is likely if its rule holds in at least
+    ``min_confidence`` of all cases and of the comparable ones; with 0, every rule that ever held makes proposals.
     """
-    links = pin(links.select("subject", "predicate", "object").distinct())
-    paths = pin(_paths(links.frame)).frame
-    rules, values = pin_all(
-        _mine_rules(paths, links, min_confidence),
-        links.frame.groupBy("subject", "predicate").agg(F.count("*").alias("values")),
-    )
-    implied = balanced_join(paths, rules, "path")
-    marked = balanced_join(implied, links.view(links.frame.withColumn("stated", F.lit(1))), links.frame.columns, "left")
-    counted = balanced_join(marked, values, ["subject", "predicate"], "left", profile=implied).fillna(0)
+    with Workspace(links.sparkSession) as workspace:
+        links = workspace.pin(links.select(*_LINK).where("subject <> object").distinct())
+        backwards = F.concat(F.lit("^"), "predicate")
+        both_ways = F.stack(F.lit(2), *_LINK, "object", backwards, "subject").alias("start", "step", "end")
+        steps = links.frame.select(both_ways)
+        ways = workspace.pin(steps.groupBy("start", "step").agg(F.count("*").alias("ways")))
+        degrees = workspace.pin(ways.frame.groupBy("start").agg(F.sum("ways").alias("degree")))
+        with_degrees = balanced_join(steps, degrees.renamed("end", "degree"), "end")
+        steps = workspace.pin(with_degrees.select(*steps.columns, "degree"))
+
+        values = ways.renamed("subject", "predicate", "values")
+        successes = workspace.pin(_successes(links, steps, _triangles(steps, degrees, workspace), values))
+        rated = _rated_paths(_paths(steps, ways), successes, values, min_confidence, workspace)
+
+        # Of the ways on, the subject itself and its stated values may be the first, and k more can be proposed.
+        needed = F.sequence(F.lit(1).cast("long"), F.least("ways", F.col("values") + k + 1))
+        ends = workspace.pin(_ranked_ends(steps.frame, degrees.frame))
+        places = rated.withColumn("place", F.explode(needed))
+        reached = workspace.pin(balanced_join(places, ends, ["middle", "second", "place"]))
+        unstated = balanced_join(reached.frame.where("subject <> object"), links, _LINK, "left_anti")
+        path = F.rtrim(F.concat_ws(" ", "first", "second"))
+        proposals = unstated.groupBy(*_LINK, "degree").agg(
+            F.max("score").alias("score"), F.min_by(path, F.struct(-F.col("score"), path)).alias("rule")
+        )
+        top = top_per_group(proposals, ["subject", "predicate"], [F.desc("score"), F.desc("degree"), "object"], k)
+        return pin(top.select("subject", "predicate", "rank", "object", "score", "rule")).frame
+
+
+def _triangles(steps: Pinned, degrees: Pinned, workspace: Workspace) -> DataFrame:
+    """``(subject, middle, object)`` for every three entities linked with each other, in all six orders.
+
+    A triangle is found from its corner with the fewest links, so the neighbours of a hub are never paired up.
+    """
+    ends = balanced_join(steps.frame, degrees.renamed("start", "own_degree"), "start")
+    rising = F.struct("own_degree", "start") < F.struct("degree", "end")
+    upward = workspace.pin(ends.where(rising).select("start", "end").distinct())
+    corners = tiled_join(upward.renamed("a", "b"), upward.renamed("a", "c"), "a")
+    closed = balanced_join(corners, upward.renamed("b", "c"), ["b", "c"], "left_semi")
+    orders = (corner for order in permutations("abc") for corner in order)
+    return workspace.pin(closed).frame.select(F.stack(F.lit(6), *orders).alias("subject", "middle", "object"))
+
+
+def _successes(links: Pinned, steps: Pinned, triangles: DataFrame, values: Pinned) -> DataFrame:
+    """Per rule, how often its path ends at the ``only`` value of the predicate, and at one of ``several``."""
+    labels, longer = steps.view(steps.frame.drop("degree")), triangles
+    for start, step, end in (("subject", "first", "middle"), ("middle", "second", "object")):
+        longer = balanced_join(longer, labels.renamed(start, step, end), [start, end], profile=triangles)
+    direct = labels.frame.toDF("subject", "first", "object").withColumn("second", F.lit(_STAY))
+    closed = balanced_join(direct.unionByName(longer.drop("middle")), links, ["subject", "object"], profile=triangles)
+    telling = closed.where((F.col("second") != _STAY) | (F.col("first") != F.col("predicate")))
+    counted = balanced_join(telling, values, ["subject", "predicate"], profile=links.frame)
+    alone = F.col("values") == 1
+    return counted.groupBy(*_RULE).agg(F.count_if(alone).alias("only"), F.count_if(~alone).alias("several"))
+
+
+def _paths(steps: Pinned, ways: Pinned) -> DataFrame:
+    """One row per first step and kind of second step, with the number of ``ways`` on, and of ``cases`` among them."""
+    first = steps.frame.drop("degree").toDF("subject", "first", "middle")
+    onward = balanced_join(first, ways.renamed("middle", "second", "ways"), "middle")
+    paths = onward.unionByName(first.withColumns({"second": F.lit(_STAY), "ways": F.lit(1)}))
+    turns_back = F.expr("concat('^', first) = second OR concat('^', second) = first")
+    return paths.withColumn("cases", F.col("ways") - turns_back.cast("int")).where("cases > 0")
+
+
+def _rated_paths(
+    paths: DataFrame, successes: Pinned, values: Pinned, min_confidence: float, workspace: Workspace
+) -> DataFrame:
+    """The paths with each predicate that they make likely, the subject's stated ``values``, and the ``score``."""
+    only, several = F.col("only"), F.col("several")
+    totals = workspace.pin(paths.groupBy("first", "second").agg(F.sum(F.col("cases").cast("double")).alias("total")))
+    rules = balanced_join(successes.frame, totals, ["first", "second"])
+    likely = workspace.pin(rules.where((only + several) / (F.col("total") + _IMAGINED_FAILURES) >= min_confidence))
+    implied = balanced_join(paths, likely, ["first", "second"])
+    applied = workspace.pin(balanced_join(implied, values, ["subject", "predicate"], "left").fillna(0, "values")).frame
+
     # A second birthplace is far less likely than a first, so rules are rated apart for the two situations.
-    cases = pin(counted.withColumn("has_other", F.col("values") > F.col("stated")).drop("values")).frame
-
-    situation = ["path", "predicate", "has_other"]
-    ratings = cases.groupBy(*situation).agg((F.sum("stated") / (F.count("*") + _IMAGINED_FAILURES)).alias("score"))
-    rated = balanced_join(cases.where(F.col("stated") == 0), ratings.where(F.col("score") >= min_confidence), situation)
-    proposals = rated.groupBy("subject", "predicate", "object").agg(
-        F.max("score").alias("score"),
-        F.count("*").alias("rules"),
-        F.min_by("path", F.struct(-F.col("score"), "path")).alias("rule"),
+    has_value = F.col("values") > 0
+    lacking = F.sum(F.when(has_value, 0.0).otherwise(F.col("cases")))
+    ratings = applied.groupBy(*_RULE, "only", "several", "total").agg(
+        (only / (lacking + only + _IMAGINED_FAILURES)).alias("as_first"),
+        (several / (F.col("total") - lacking - only + _IMAGINED_FAILURES)).alias("as_further"),
     )
-    top = top_per_group(proposals, ["subject", "predicate"], [F.desc("score"), F.desc("rules"), "object"], k)
-    return top.select("subject", "predicate", "rank", "object", "score", "rule")
-
-
-def _paths(links: DataFrame) -> DataFrame:
-    """The distinct ``(subject, path, object)`` between different entities."""
-    backwards = F.concat(F.lit("^"), "predicate")
-    both_ways = F.stack(F.lit(2), "subject", "predicate", "object", "object", backwards, "subject")
-    steps = links.select(both_ways.alias("subject", "path", "object"))
-    single = steps.groupBy("subject", "path").agg(F.min("object").alias("end"), F.count("*").alias("values"))
-    onward = single.where(F.col("values") == 1).drop("values").toDF("object", "second", "end")
-    longer = balanced_join(steps, onward, "object").select("subject", F.concat_ws(" ", "path", "second"), "end")
-    return steps.union(longer.distinct()).where(F.col("subject") != F.col("object"))
-
-
-def _mine_rules(paths: DataFrame, links: Pinned, min_confidence: float) -> DataFrame:
-    """The ``(path, predicate)`` for which enough of the path's ends are linked by the predicate."""
-    support = sparse_join(paths, links, ["subject", "object"]).groupBy("path", "predicate").count()
-    rules = balanced_join(support, paths.groupBy("path").agg(F.count("*").alias("cases")), "path", profile=paths)
-    confident = F.col("count") / (F.col("cases") + _IMAGINED_FAILURES) >= min_confidence
-    return rules.where(confident & (F.col("path") != F.col("predicate"))).select("path", "predicate")
+    rated = balanced_join(applied, workspace.pin(ratings.drop("only", "several", "total")), _RULE)
+    score = F.when(has_value, F.col("as_further")).otherwise(F.col("as_first"))
+    kept = rated.withColumn("score", score).where((score > 0) & (score >= min_confidence))
+    return kept.select("subject", "middle", *_RULE, "ways", "values", "score")
+
+
+def _ranked_ends(steps: DataFrame, degrees: DataFrame) -> DataFrame:
+    """``(middle, second, place, object, degree)``: the ways on from each entity, in the order that breaks ties."""
+    ranked = OrderedGroups(steps, ["start", "step"], [F.desc("degree"), "end"]).row_number(steps, "place")
+    onward = ranked.select("start", "step", F.col("place").cast("long"), "end", "degree")
+    staying = degrees.select("start", F.lit(_STAY), F.lit(1), "start", "degree")
+    return onward.union(staying).toDF("middle", "second", "place", "object", "degree")

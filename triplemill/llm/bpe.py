@@ -6,23 +6,21 @@ standing for each byte, minus the rank as the score, and no normalisation, that
 
 import base64
 import struct
-from collections.abc import Sequence
-from itertools import chain, islice
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from triplemill.llm.arrays import from_bytes, list_offsets, text_bytes
 from triplemill.llm.columns import text_of, with_computed
-from triplemill.llm.word_cache import ID_LISTS, SPLIT_PATTERN, WordCache
+from triplemill.llm.word_cache import WordCache, spell_bytes
 
 # Byte b is written as the letter U+0100 + b, which means nothing special to SentencePiece.
-_TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
-_TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
+_BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+_TO_BYTES = {ord(letter): byte for byte, letter in enumerate(_BYTE_LETTERS)}
 
 # Field numbers and enum values of SentencePiece's model format, by message.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
@@ -30,8 +28,6 @@ _PIECE, _SCORE, _PIECE_TYPE, _UNKNOWN = 1, 2, 3, 2
 _MODEL_TYPE, _BPE = 3, 2
 _NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACES = 1, 3, 4, 5
 
-_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
-
 
 def read_vocabulary(path: str) -> list[bytes]:
     """The tokens of a ``.tiktoken`` file, in order of rank."""
@@ -46,7 +42,8 @@ def serialise_model(vocabulary: Sequence[bytes]) -> bytes:
     """A SentencePiece model in which the id of each token is its rank."""
     if len({token for token in vocabulary if len(token) == 1}) < 256:
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    pieces = [{_PIECE: _as_letters(token), _SCORE: float(-rank)} for rank, token in enumerate(vocabulary)]
+    spelled = (spell_bytes(token, _BYTE_LETTERS) for token in vocabulary)
+    pieces = [{_PIECE: piece, _SCORE: float(-rank)} for rank, piece in enumerate(spelled)]
     pieces.append({_PIECE: "<unk>", _PIECE_TYPE: _UNKNOWN})
     identity = {_NAME: "identity", _ADD_DUMMY_PREFIX: 0, _REMOVE_EXTRA_WHITESPACES: 0, _ESCAPE_WHITESPACES: 0}
     specs = _field(_TRAINER_SPEC, {_MODEL_TYPE: _BPE}) + _field(_NORMALIZER_SPEC, identity)
@@ -62,7 +59,7 @@ class BytePairCodec:
         pieces = self._processor.id_to_piece(list(range(self._unknown)))
         tokens = [piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces]
         self._tokens = pa.array([*tokens, "\N{REPLACEMENT CHARACTER}".encode()])
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_pre_tokens)
 
     @classmethod
     def from_ranks(cls, path: str) -> "BytePairCodec":
@@ -80,13 +77,11 @@ class BytePairCodec:
         data, offsets = text_bytes(self._tokens.take(flat))
         return from_bytes(data, offsets[list_offsets(ids)], pa.binary())
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        split = [_PRE_TOKEN.findall(word) for word in words]
-        pre_tokens = [_as_letters(pre_token.encode()) for pre_token in chain.from_iterable(split)]
-        whole, merged = self._processor.piece_to_id(pre_tokens), self._processor.encode(pre_tokens, num_threads=1)
+    def _encode_pre_tokens(self, pre_tokens: list[str]) -> Iterator[list[int]]:
+        spelled = [spell_bytes(pre_token.encode(), _BYTE_LETTERS) for pre_token in pre_tokens]
+        whole, merged = self._processor.piece_to_id(spelled), self._processor.encode(spelled, num_threads=1)
         # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
-        ids = (parts if one == self._unknown else [one] for one, parts in zip(whole, merged, strict=True))
-        return pa.array([list(chain.from_iterable(islice(ids, len(word)))) for word in split], ID_LISTS)
+        return (parts if one == self._unknown else [one] for one, parts in zip(whole, merged, strict=True))
 
 
 def encode(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
@@ -110,10 +105,6 @@ def round_trip(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> Dat
     return with_computed(docs, text_of(text), both, "ids array<int>, decoded binary")
 
 
-def _as_letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(_TO_LETTERS)
-
-
 def _field(number: int, value: int | float | str | dict) -> bytes:
     """One field in the wire format of protocol buffers. A dictionary is a nested message."""
     if isinstance(value, int):

@@ -22,13 +22,17 @@ from tokenizers import Tokenizer
 
 from triplemill.llm.arrays import list_offsets, offsets_of, runs
 from triplemill.llm.columns import text_of
-from triplemill.llm.word_cache import ID_LISTS, WordCache
+from triplemill.llm.word_cache import ID_LISTS, WordCache, spell_bytes
 from triplemill.scale.frames import with_column_once
 
 # A pool is packed when it has this many examples or tokens. Only its last sequence lacks a choice of pieces.
 _POOL_EXAMPLES = 2048
 _POOL_TOKENS = 4 << 20
 
+# A byte-level tokenizer writes a byte as its Latin-1 character, or if that is not visible, as the next from U+0100.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(chr(0x100 + _INVISIBLE_BYTES.index(n) if n in _INVISIBLE_BYTES else n) for n in range(256))
+
 _ID_FORMAT = np.dtype("<u4")
 _NUMBERS = ("start", "length", "loss_tokens", "example_tokens", "sequence_id", "offset")
 
@@ -77,19 +81,16 @@ def load_encoder(path: str) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encoding(sequence: str | list[str]):
+    def encode_texts(texts: pa.Array) -> pa.ListArray:
         # This option is lost when a tokenizer is sent to an executor.
         tokenizer.encode_special_tokens = True
-        return tokenizer.encode(sequence, is_pretokenized=isinstance(sequence, list), add_special_tokens=False)
+        return pa.array([tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], ID_LISTS)
 
-    def encode_words(words: list[str]) -> pa.ListArray:
-        encoded = encoding(words)
-        lengths = np.bincount(encoded.word_ids, minlength=len(words))
-        return pa.ListArray.from_arrays(offsets_of(lengths), pa.array(encoded.ids, pa.int32()))
+    def encode_pre_tokens(pre_tokens: list[str]) -> Iterator[list[int]]:
+        merge = tokenizer.model.tokenize
+        return ([token.id for token in merge(spell_bytes(own.encode(), _BYTE_LETTERS))] for own in pre_tokens)
 
-    if _is_plain_byte_level(json.loads(source)):
-        return WordCache(encode_words).encode
-    return lambda texts: pa.array([encoding(text).ids for text in texts.to_pylist()], ID_LISTS)
+    return WordCache(encode_pre_tokens).encode if _is_plain_byte_level(json.loads(source)) else encode_texts
 
 
 def pack_examples(

@@ -20,7 +20,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 
 # Most of a text is plain letters and spaces. Taking them out first leaves little to search for the other classes.
-_PLAIN = r"[ a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Those of Latin-1 are spelled out, because a list of them is tested many times faster than a Unicode category.
+_PLAIN = r"[ abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _BREAK = r"[\x09-\x0D]"
 _CAPITAL = r"[\p{Lu}\p{Lt}]"
 _DIGIT = r"\p{N}"
@@ -93,7 +94,7 @@ def judge_quality(
         balanced_join(rows, references.languages.view(table.toDF(names["lang"], names["usual"])), names["lang"], "left")
         .withColumn(names["text"], text_of(text))
         .withColumns({names["words"]: _words(whole), names["rare"]: F.regexp_replace(whole, _PLAIN, "")})
-        .withColumn(names["windows"], _sorted_windows(words))
+        .withColumn(names["windows"], _window_hashes(words))
     )
     usual_characters = F.coalesce(usual.characters, F.lit(references.characters).cast("array<double>"))
 
@@ -103,7 +104,7 @@ def judge_quality(
             (F.length(whole) - classes[CHARACTER_CLASSES.index("space")]).cast("long").alias("word_chars"),
             F.regexp_count(rare, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
             _repeated_lines(whole).cast("long").alias("n_dup_lines"),
-            _repeated_words(windows).cast("long").alias("n_repeat_words"),
+            _repeated_words(words, windows).cast("long").alias("n_repeat_words"),
             jensen_shannon_distance(classes, usual_characters).alias("character_distance"),
             jensen_shannon_distance(_word_histogram(words, usual.words), usual.shares).alias("word_distance"),
         )
@@ -171,7 +172,8 @@ def _word_references(rows: DataFrame, rules: QualityRules) -> DataFrame:
         return F.sort_array(values)[_FOLDS // 2]
 
     def share(entry: Column) -> Column:
-        return median(F.zip_with(entry.weights, F.col("top")[0].weights, lambda own, all_: own / F.greatest(all_, F.lit(1))))
+        totals = F.col("top")[0].weights
+        return median(F.zip_with(entry.weights, totals, lambda own, total: own / F.greatest(total, F.lit(1))))
 
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(median(F.col("weights")).desc(), "word"))
     commonest = weights.withColumn("rank", rank).where(F.col("rank") <= rules.common_words + 1)
@@ -206,7 +208,11 @@ def _word_histogram(words: Column, common: Column) -> Column:
         counts = F.transform(common, lambda _, index: F.size(places) - F.size(F.array_remove(places, index + 1)))
         return F.concat(counts, F.array(F.size(words) - F.size(places)))
 
-    return let(F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0), histogram)
+    def places_in_list(longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
+        return F.array_remove(F.transform(short, lambda word: F.array_position(common, word)), 0)
+
+    return let(let(F.array_max(F.transform(common, lambda word: F.octet_length(word))), places_in_list), histogram)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -214,17 +220,36 @@ def _repeated_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three neighbouring words with their position, sorted so that equal windows stand together."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    shifted = (F.slice(words, start, count).alias(name) for start, name in enumerate("abc", 1))
-    return F.sort_array(F.arrays_zip(*shifted, F.slice(F.sequence(F.lit(0), count), 1, count).alias("at")))
+def _window_hashes(words: Column) -> Column:
+    """For every three neighbouring words a number, with their hash in the upper half and their place in the lower."""
+
+    def packed(third: Column, place: Column) -> Column:
+        return F.shiftleft(F.hash(words[place], words[place + 1], third).cast("long"), 32).bitwiseOR(place)
+
+    return F.sort_array(F.transform(F.slice(words, 3, F.size(words)), packed))
+
+
+def _repeated_words(words: Column, hashes: Column) -> Column:
+    """How many words lie in windows that have a twin. Only windows that share a hash are compared as text."""
+
+    def if_same_hash(own: Column, following: Column) -> Column:
+        return F.when(F.shiftright(own, 32) == F.shiftright(following, 32), F.array(own, following))
+
+    def spelled_out(packed: Column) -> Column:
+        place = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *(words[place + step] for step in range(3))).alias("text"), place.alias("at"))
+
+    def covered(windows: Column) -> Column:
+        def by_twins(window: Column, index: Column) -> Column:
+            before = F.get(windows, index - 1)
+            both = (twin.at + step for twin in (before, window) for step in range(3))
+            return F.when(window.text == before.text, F.array(*both))
+
+        return _union(F.transform(windows, by_twins))
 
+    suspects = _union(F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), if_same_hash))
+    return F.size(let(F.sort_array(F.transform(suspects, spelled_out)), covered))
 
-def _repeated_words(windows: Column) -> Column:
-    def covered_by_both(window: Column, index: Column) -> Column:
-        before = F.get(windows, index - 1)
-        same = (window.c == before.c) & (window.b == before.b) & (window.a == before.a)
-        return F.when(same, F.array(*(twin.at + step for twin in (before, window) for step in range(3))))
 
-    return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(windows, covered_by_both)))))
+def _union(arrays: Column) -> Column:
+    return F.array_distinct(F.flatten(F.array_compact(arrays)))

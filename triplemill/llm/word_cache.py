@@ -1,36 +1,55 @@
 """Encode texts word by word, so that a tokenizer sees each distinct word only once."""
 
-from collections.abc import Callable
+import codecs
+import string
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
 from triplemill.llm.arrays import from_bytes, list_offsets, text_bytes
 
 # The pre-tokens of byte-level BPE vocabularies. Merges never cross from one match into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 
 ID_LISTS = pa.list_(pa.int32())
 
 _CACHE_BYTES = 16 << 20
 
+_LETTER, _MARK, _SPACE, _LINE_FEED = 1, 2, 4, 8
+_VISIBLE, _BLANK = _LETTER | _MARK, _SPACE | _LINE_FEED
+_MEMBERS = {_LETTER: string.ascii_letters, _MARK: string.punctuation + string.digits, _SPACE: " ", _LINE_FEED: "\n"}
+_KINDS = np.array([sum(kind for kind in _MEMBERS if chr(byte) in _MEMBERS[kind]) for byte in range(256)], np.uint8)
+
+
+def spell_bytes(data: bytes, letters: str) -> str:
+    """Write each byte as the letter at its place among 256."""
+    return codecs.charmap_decode(data, "strict", letters)[0]
+
 
 class WordCache:
-    """Speeds up any encoder that splits by :data:`SPLIT_PATTERN`, without changing its ids.
+    """Splits texts by :data:`SPLIT_PATTERN`, and has the pre-tokens of new words encoded.
 
-    A space beside a printable ASCII character always starts a match of that pattern, so texts are cut there.
+    Texts are cut where a match of that pattern is sure to start, as far as ASCII characters tell: at a space or line
+    feed beside a visible character, at a visible one after a line feed, and at a mark after a letter.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]):
-        self._encode_words = encode_words
+    def __init__(self, encode_pre_tokens: Callable[[list[str]], Iterable[list[int]]]):
+        self._encode_pre_tokens = encode_pre_tokens
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, offsets = text_bytes(texts)
-        printable = np.pad((data > 0x20) & (data < 0x7F), 1)
-        boundary = np.append((data == 0x20) & (printable[:-2] | printable[2:]), True)
+        if not len(data):
+            return pa.array([[]] * len(texts), ID_LISTS)
+        kinds = np.pad(_KINDS.take(data), (1, 2))
+        before, own, after = kinds[:-2], kinds[1:-1], kinds[2:]
+        boundary = (own & _BLANK > 0) & ((before | after) & _VISIBLE > 0)
+        boundary |= ((before == _LINE_FEED) & (own & _VISIBLE > 0)) | ((before == _LETTER) & (own == _MARK))
         boundary[offsets] = True
         cuts = np.flatnonzero(boundary)
         words = from_bytes(data, cuts).dictionary_encode()
@@ -40,7 +59,9 @@ class WordCache:
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # The known words are looked up among the few at hand, which spares building a table of them all.
+        matches, places = pc.index_in(self._words, distinct), np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
         unknown = places < 0
         if unknown.any():
             new = distinct.filter(unknown)
@@ -49,5 +70,13 @@ class WordCache:
             self._ids = pa.concat_arrays([self._ids, self._encode_words(new.to_pylist())])
         return self._ids.take(places)
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        pre_tokens, ends = [], [0]
+        for word in words:
+            pre_tokens += _PRE_TOKEN.findall(word)
+            ends.append(len(pre_tokens))
+        ids = pa.array(self._encode_pre_tokens(pre_tokens), ID_LISTS)
+        return pa.ListArray.from_arrays(list_offsets(ids)[ends], ids.flatten())
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.operators.triples import format_triple
-from triplemill.scale.joins import sparse_join
+from triplemill.scale.joins import balanced_join
 from triplemill.scale.ordering import number_rows
 from triplemill.schemas import STATEMENT_COLUMNS
 
@@ -29,7 +29,7 @@ def diff_statements(old: DataFrame, new: DataFrame) -> DataFrame:
     both = sides[0].withColumn("sign", F.lit(-1)).union(sides[1].withColumn("sign", F.lit(1)))
     both = both.withColumn("block", F.xxhash64("s"))
     statements = (
-        sparse_join(both, _changed_blocks(both), "block", "left_semi")
+        balanced_join(both, _changed_blocks(both), "block", "left_semi")
         .groupBy(*STATEMENT_COLUMNS)
         .agg(F.min("sign").alias("lowest"), F.max("sign").alias("highest"), F.min("pos").alias("pos"))
     )
@@ -53,6 +53,22 @@ def as_patch_feed(differences: DataFrame, changed_at: datetime, first_id: int =
     )
 
 
+def release_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per predicate of two releases of a table: ``rows_before``, ``rows_after``, and rows ``added`` and ``removed``.
+
+    Whole rows are compared, with their repeats, and two nulls are equal. A row that changed counts in both.
+    """
+    both = before.withColumn("_new", F.lit(False)).union(after.withColumn("_new", F.lit(True)))
+    copies = both.groupBy(*before.columns).agg(F.count_if(~both["_new"]).alias("old"), F.count_if("_new").alias("new"))
+    gain = F.col("new") - F.col("old")
+    return copies.groupBy("predicate").agg(
+        F.sum("old").alias("rows_before"),
+        F.sum("new").alias("rows_after"),
+        F.sum(F.greatest(gain, F.lit(0))).alias("added"),
+        F.sum(F.greatest(-gain, F.lit(0))).alias("removed"),
+    )
+
+
 def _changed_blocks(both: DataFrame) -> DataFrame:
     """The blocks whose old and new statements do not cancel out.
 

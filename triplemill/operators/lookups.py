@@ -7,7 +7,7 @@ from triplemill.functions.text import fold_name
 from triplemill.operators.reports import CARD_COLUMNS, CARD_FACTS, CARD_WIDTH, card_order, card_rows
 from triplemill.scale.frames import union_all, with_column_once
 from triplemill.scale.groups import top_per_group
-from triplemill.scale.joins import balanced_join, sparse_join
+from triplemill.scale.joins import balanced_join
 from triplemill.scale.ordering import running_max, running_min, running_sum, scan_in_order
 from triplemill.scale.pinning import Pinned, pin, pin_all
 
@@ -17,7 +17,7 @@ def entity_cards(
 ) -> DataFrame:
     """For each ``(request_id, entity_id)``, the entity's first ``k`` facts and its number of ``total_facts``."""
     asked = requests.select("request_id", F.col("entity_id").alias("subject")).dropna()
-    wanted = card_rows(sparse_join(facts, asked.select("subject").distinct(), "subject", "left_semi"), width)
+    wanted = card_rows(balanced_join(facts, asked.select("subject").distinct(), "subject", "left_semi"), width)
     totals = wanted.groupBy("subject").agg(F.count("*").alias("total_facts"))
     cards = top_per_group(wanted, ["subject"], card_order(), k).join(totals.hint("merge"), "subject")
     return balanced_join(asked, cards, "subject").select("request_id", "rank", *CARD_COLUMNS, "total_facts")
@@ -35,10 +35,10 @@ def resolve_names(requests: DataFrame, mentions: DataFrame) -> DataFrame:
         asked.select("folded").distinct().where(F.col("folded") != ""),
     )
     folded = with_column_once(spellings.frame, "folded", fold_name("subject_name"))
-    candidates = sparse_join(folded.select("subject", "folded"), questions, "folded", "left_semi").distinct()
+    candidates = balanced_join(folded.select("subject", "folded"), questions, "folded", "left_semi").distinct()
     sizes = spellings.frame.groupBy("subject").agg(F.sum("count").alias("facts"))
     best = F.min_by("subject", F.struct(-F.col("facts"), "subject")).alias("best_id")
-    answers = sparse_join(sizes, candidates, "subject").groupBy("folded").agg(best, F.count("*").alias("candidates"))
+    answers = balanced_join(sizes, candidates, "subject").groupBy("folded").agg(best, F.count("*").alias("candidates"))
     answered = balanced_join(asked, answers, "folded", "left")
     return answered.select("request_id", "best_id", F.zeroifnull("candidates").alias("candidates"))
 

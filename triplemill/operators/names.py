@@ -8,14 +8,11 @@ from triplemill.functions.escapes import decode_literal, decode_title
 from triplemill.functions.text import null_if_empty, without_qualifier
 from triplemill.operators.cleaning import ENGLISH
 from triplemill.scale.frames import union_all, with_column_once
-from triplemill.scale.joins import balanced_join, sparse_join
+from triplemill.scale.joins import KeyProfile, Profile, balanced_join
 from triplemill.scale.ordering import top_rows
 from triplemill.scale.pinning import Pinned, as_pinned, pin
 from triplemill.vocabulary import DEFAULT_VOCABULARY, OBJECT_NAME, Vocabulary, bracketed
 
-# With more names than this per statement, as for a batch of patches, only the names in use enter the join.
-_NAMES_PER_FEW_ROWS = 8
-
 
 def is_title(vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     """Whether a triple gives an entity a literal title, in any language."""
@@ -49,18 +46,23 @@ def build_names(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY)
 
 def join_subject_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
     """Add ``subject_name``, null where the subject has no name."""
-    return _name_subjects(*_ready_to_join(statements, names, "subject"))
+    return _name_subjects(statements, as_pinned(names))
 
 
 def join_object_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
     """Add ``object_name`` by ``object_id``, null where the object is no entity or has no name."""
-    return _name_objects(*_ready_to_join(statements, names, "object_id"))
+    return _name_objects(statements, as_pinned(names))
 
 
 def join_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
-    """Add both ``subject_name`` and ``object_name``."""
-    statements, names = _ready_to_join(statements, names, "subject", "object_id")
-    return _name_subjects(_name_objects(statements, names), names, profile=statements)
+    """Add both ``subject_name`` and ``object_name``.
+
+    With a dictionary too large to broadcast, one sample of the two id columns finds the hot keys of both joins.
+    The statements are not saved for that, so they should come from a table that is cheap to read again.
+    """
+    names = as_pinned(names)
+    ids = KeyProfile(statements.select(F.explode(F.array("subject", "object_id")).alias("id")).dropna(), "id")
+    return _name_subjects(_name_objects(statements, names, ids), names, ids)
 
 
 def replace_names(
@@ -74,7 +76,7 @@ def replace_names(
     entries = names.view(names.frame.select(F.col("id").alias(id_column), F.struct("name").alias("_entry")))
     old = F.col(name_column)
     new = F.when(F.col("_entry").isNull(), old).otherwise(null_if_empty(F.col("_entry.name")))
-    renamed = sparse_join(rows, entries, id_column, "left").withColumns(
+    renamed = balanced_join(rows, entries, id_column, "left").withColumns(
         {"changed": ~new.eqNullSafe(old), name_column: new}
     )
     return renamed.select(*rows.columns, "changed")
@@ -164,28 +166,15 @@ def most_cited_unnamed(links: DataFrame, names: DataFrame, k: int = 100) -> Data
     return top_rows(unnamed, [F.desc("referrers"), "id"], k)
 
 
-def _ready_to_join(statements: DataFrame, names: DataFrame | Pinned, *id_columns: str) -> tuple[DataFrame, Pinned]:
-    """Measure the dictionary and, if it is too large to broadcast, prepare both sides for a shuffle."""
-    names = as_pinned(names)
-    if names.fits_broadcast:
-        return statements, names
-    # Each search for hot keys, and the joins themselves, would otherwise clean the statements anew.
-    cleaned = pin(statements)
-    if cleaned.rows * _NAMES_PER_FEW_ROWS < names.rows:
-        used = cleaned.frame.select(F.explode(F.array(*id_columns)).alias("id")).distinct()
-        names = pin(sparse_join(names.frame, used, "id", "left_semi"))
-    return cleaned.frame, names
-
-
-def _name_subjects(statements: DataFrame, names: Pinned, profile: DataFrame | None = None) -> DataFrame:
+def _name_subjects(statements: DataFrame, names: Pinned, profile: Profile = None) -> DataFrame:
     return balanced_join(statements, names.renamed("subject", "subject_name"), "subject", "left", profile)
 
 
-def _name_objects(statements: DataFrame, names: Pinned) -> DataFrame:
+def _name_objects(statements: DataFrame, names: Pinned, profile: Profile = None) -> DataFrame:
     names = names.renamed("object_id", "object_name")
     if names.fits_broadcast:
         return balanced_join(statements, names, "object_id", "left")
     # Literals are the longest objects and never get a name, so they go around the shuffle.
     is_entity = F.col("object_id").isNotNull()
-    named = balanced_join(statements.where(is_entity), names, "object_id", "left")
+    named = balanced_join(statements.where(is_entity), names, "object_id", "left", profile)
     return union_all([named, statements.where(~is_entity)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from triplemill.operators.triples import split_terms
 from triplemill.scale.frames import union_all
 from triplemill.scale.groups import OrderedGroups
-from triplemill.scale.joins import sparse_join
+from triplemill.scale.joins import balanced_join
 from triplemill.scale.pinning import Pinned, as_pinned, pin
 from triplemill.schemas import STATEMENT_COLUMNS
 
@@ -49,7 +49,7 @@ def last_patches(patches: DataFrame) -> DataFrame:
 def split_changes(table: DataFrame, last: DataFrame | Pinned) -> tuple[DataFrame, DataFrame]:
     """The rows of a table with ``s``, ``p`` and ``o`` that are not deleted, and the adds that it lacks."""
     last = as_pinned(last)
-    marked = sparse_join(table, last.view(last.frame.select(*STATEMENT, "present")), STATEMENT, "left")
+    marked = balanced_join(table, last.view(last.frame.select(*STATEMENT, "present")), STATEMENT, "left")
     kept = marked.where(F.coalesce("present", F.lit(True))).select(*table.columns)
     held = marked.where("present").select(*STATEMENT).distinct()
     return kept, last.frame.where("present").join(held.hint("merge"), STATEMENT, "left_anti").drop("present")
@@ -106,7 +106,7 @@ def editor_impact(triples: DataFrame, patches: DataFrame) -> DataFrame:
 def _edit_log(triples: DataFrame, usable: DataFrame) -> tuple[DataFrame, OrderedGroups]:
     """Each distinct patch with whether it was ``effective``, and the order of the patches of a statement."""
     edits = pin(usable.distinct()).frame
-    in_dump = sparse_join(triples.select(*STATEMENT), edits.select(*STATEMENT).distinct(), STATEMENT, "left_semi")
+    in_dump = balanced_join(triples.select(*STATEMENT), edits.select(*STATEMENT).distinct(), STATEMENT, "left_semi")
     # The dump acts as an add without a time, which sorts ahead of every patch.
     log = union_all([edits, in_dump.distinct().withColumn("present", F.lit(True))])
     statements = OrderedGroups(edits, STATEMENT, ["changed_at", "patch_id"])

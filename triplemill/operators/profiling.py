@@ -20,6 +20,8 @@ from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary, bracketed
 
 DATE_DATATYPES = ("date", "dateTime", "gYear", "gYearMonth")
 
+_MOST_ROWS_OF_A_LIMIT = 2**30
+
 
 def count_lines(lines: DataFrame) -> DataFrame:
     """One row with the number of lines as ``n``."""
@@ -189,9 +191,14 @@ def literal_length_quantiles(
 
 def frequent_entities(links: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The hubs that take at least ``min_share`` of all mentions, each link mentioning both of its ends."""
-    ends = links.select(F.explode(F.array("subject", "object")).alias("id"))
-    counts = pin(ends.groupBy("id").agg(F.count("*").alias("mentions")), total=F.sum("mentions"))
-    return counts.frame.where(F.try_divide("mentions", F.lit(counts.metrics["total"])) >= min_share)
+    # Every link also mentions the null id, whose count is then half of all mentions. Only so many ids can have the
+    # share, so each task passes on just that many candidates.
+    ends = links.select(F.explode(F.array("subject", "object", F.lit(None))).alias("id"))
+    counts = ends.groupBy("id").agg(F.count("*").alias("mentions"))
+    if min_share * _MOST_ROWS_OF_A_LIMIT > 1:
+        counts = counts.orderBy(F.col("id").isNotNull(), F.desc("mentions")).limit(int(1 / min_share) + 2)
+    candidates = pin(counts, total=F.sum(F.when(F.col("id").isNull(), 2 * F.col("mentions"))))
+    return candidates.frame.dropna().where(F.try_divide("mentions", F.lit(candidates.metrics["total"])) >= min_share)
 
 
 def _sum_if(condition: Column, column: str) -> Column:

@@ -63,12 +63,12 @@ def select_prefixes(triples: DataFrame, prefixes: Sequence[str]) -> DataFrame:
 
 def exclude_lines(lines: DataFrame, rules: Sequence[str]) -> DataFrame:
     """Drop the lines of listed predicates. Blank, comment and malformed lines stay, and none is changed."""
-    return exclude_predicates(split_terms(lines), rules).select(*lines.columns)
+    return lines.where(~_states_any("line", tuple(rules)))
 
 
 def include_lines(lines: DataFrame, rules: Sequence[str]) -> DataFrame:
     """Keep the lines of listed predicates, unchanged."""
-    return include_predicates(split_terms(lines), rules).select(*lines.columns)
+    return lines.where(_states_any("line", tuple(rules)))
 
 
 def is_link(vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
@@ -88,6 +88,14 @@ def _equals_any(term: Column, rules: tuple[str, ...]) -> Column:
     return term.isin([bracketed(rule) for rule in rules])
 
 
+@column_function
+def _states_any(line: Column, rules: tuple[str, ...]) -> Column:
+    """Whether a line is a triple with one of the predicates. It is read only up to its second tab."""
+    # In a line that has no second tab, the field runs on into the added line feed, and so equals no rule.
+    first_two = F.substring_index(F.concat(line, F.lit("\n")), "\t", 2)
+    return _equals_any(F.substring_index(first_two, "\t", -1), rules)
+
+
 @column_function
 def _starts_with_any(term: Column, prefixes: tuple[str, ...]) -> Column:
     openings = sorted({f"<{prefix}" for prefix in prefixes}, key=lambda opening: (len(opening), opening))

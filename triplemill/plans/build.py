@@ -1,7 +1,8 @@
 """The build: from a gzipped dump to the people, locations and date-sorted events tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,17 +23,19 @@ from triplemill.operators.triples import (
     predicate_under,
 )
 from triplemill.rules import RuleBook
-from triplemill.scale.frames import cached, concurrently
+from triplemill.scale.frames import concurrently
 from triplemill.scale.pinning import Pinned, pin_as_table
 from triplemill.sources import filesystem
 from triplemill.sources.dump import copy_dump, read_dump
 from triplemill.sources.names import Layout, read_names, write_names
 from triplemill.sources.tables import counted, read_table, write_sorted, write_table
-from triplemill.sources.versions import publishing
+from triplemill.sources.versions import publishing, replacing, retire
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 log = logging.getLogger(__name__)
 
+_NOTHING_MATCHED = "if the dump uses other namespaces than the settings and rules, `triplemill vocabulary` shows which"
+
 # The folder that each step writes.
 STEPS = {1: "filtered", 2: "names", 3: "people", 4: "locations", 5: "events-unsorted", 6: "events"}
 
@@ -43,6 +46,10 @@ TABLES = {
     "events-unsorted": (schemas.EVENTS, "run step 5 (unsorted events) first"),
     "events": (schemas.EVENTS, "run step 5 (unsorted events) and step 6 (sort events) first"),
 }
+RELEASED_TABLES = ("people", "locations", "events")
+
+# How a table takes the place of its predecessor: as a new version, or at the same path.
+Publisher = Callable[[SparkSession, str], AbstractContextManager[str]]
 
 
 @dataclass(frozen=True)
@@ -78,10 +85,10 @@ def save_names(names: DataFrame, path: str, layout: Layout = "parquet") -> StepR
         return _logged(path, write_names(names, folder, layout))
 
 
-def save_facts(facts: DataFrame, path: str) -> StepReport:
+def save_facts(facts: DataFrame, path: str, publish: Publisher = publishing) -> StepReport:
     """Save the result of ``build_domain`` as a five-column table."""
     observed, cuts = counted(facts, truncated=F.count_if("truncated"))
-    with publishing(facts.sparkSession, path) as folder:
+    with publish(facts.sparkSession, path) as folder:
         write_table(observed.select(*schemas.FACT_COLUMNS), folder)
     return _logged(path, **cuts.get)
 
@@ -92,9 +99,9 @@ def save_events(events: DataFrame, path: str) -> StepReport:
         return _logged(path, write_table(events, folder)["rows"])
 
 
-def save_sorted_events(events: DataFrame, path: str) -> StepReport:
+def save_sorted_events(events: DataFrame, path: str, publish: Publisher = publishing) -> StepReport:
     """Save events in date order. Sorting reads them twice, so they should come from a saved table."""
-    with publishing(events.sparkSession, path) as folder:
+    with publish(events.sparkSession, path) as folder:
         return _logged(path, write_sorted(events, tables.date_order(), folder))
 
 
@@ -108,7 +115,8 @@ class Build:
     """A build into the folder ``out``, run as a whole or one step at a time.
 
     ``rules`` supplies the lists ``exclude``, ``people``, ``locations`` and ``dates``. Every output replaces
-    its predecessor only once it is complete, so any step can be repeated after a stop.
+    its predecessor only once it is complete, so any step can be repeated after a stop. A finished table always lies
+    directly in ``out/NAME``, where any Parquet reader finds exactly its latest rows.
     """
 
     spark: SparkSession
@@ -124,36 +132,45 @@ class Build:
         The raw and the filtered dump are each read once. Names and unsorted events are not kept.
         """
         self.run_step(1, dump)
+        self.release(self._filtered_triples())
+        return row_report({table: self.read(table) for table in RELEASED_TABLES})
+
+    def release(self, filtered: DataFrame) -> None:
+        """Build and publish the three tables from filtered triples, which are read once."""
         listed = predicate_in([self.vocabulary.title, *self.rules["dates"]])
         prefixed = predicate_under([*self.rules["people"], *self.rules["locations"]])
         with (
-            cached(self._filtered_triples().where(listed | prefixed)) as triples,
-            pin_as_table(build_names(triples, self.vocabulary)) as names,
+            pin_as_table(filtered.where(listed | prefixed)) as stage,
+            pin_as_table(build_names(stage.frame, self.vocabulary)) as names,
         ):
+            if not names.rows:
+                log.warning("no entity has a title under %s: %s", self.vocabulary.title, _NOTHING_MATCHED)
             concurrently(
                 self.spark,
-                partial(self._save_domain, "people", triples, names),
-                partial(self._save_domain, "locations", triples, names),
-                partial(self._save_timeline, triples, names),
+                partial(self._save_domain, "people", stage.frame, names),
+                partial(self._save_domain, "locations", stage.frame, names),
+                partial(self._save_timeline, stage.frame, names),
             )
-        return row_report({table: self.read(table) for table in ("people", "locations", "events")})
 
     def run_step(self, step: int, dump: str | None = None, names: DataFrame | None = None) -> StepReport:
         """Run one of the :data:`STEPS` from what earlier ones saved. Only step 1 reads the raw ``dump``.
 
-        Steps 3 to 5 use the dictionary of step 2, unless they are given other ``names``.
+        Step 2 saves the names as one JSON object. Steps 3 to 5 use it, unless they are given other ``names``.
+        Step 6 retires the unsorted events once the sorted ones are saved, so it cannot be repeated without step 5.
         """
         if step not in STEPS:
             raise ValueError(f"unknown step {step!r}: use 1 to {len(STEPS)}")
-        target = self._path(STEPS[step])
+        target = self.path(STEPS[step])
         if step == 1:
             if dump is None:
                 raise ValueError("step 1 needs the path of the raw dump")
             return save_filtered_dump(self.spark, dump, self.rules["exclude"], target)
         if step == 2:
-            return save_names(build_names(self._filtered_triples(), self.vocabulary), target)
+            return save_names(build_names(self._filtered_triples(), self.vocabulary), target, "object")
         if step == 6:
-            return save_sorted_events(self.read("events-unsorted"), target)
+            report = save_sorted_events(self.read("events-unsorted"), target, replacing)
+            retire(self.spark, self.path("events-unsorted"))
+            return report
         if step == 5:
             names = self._saved_names() if names is None else names
             return save_events(self._events(self._filtered_triples(), names), target)
@@ -168,27 +185,30 @@ class Build:
         """Read one of the saved :data:`TABLES`."""
         return read_built(self.spark, self.out, table)
 
-    def _path(self, output: str) -> str:
+    def path(self, output: str) -> str:
+        """Where a table, or the output of any of the :data:`STEPS`, is kept."""
         return filesystem.join(self.out, output)
 
     def _saved_names(self) -> DataFrame:
-        return read_names(self.spark, self._path("names"))
+        return read_names(self.spark, self.path("names"), "object")
 
     def _filtered_triples(self) -> DataFrame:
-        return parse_triples(read_dump(self.spark, self._path("filtered"), "run step 1 (filter the dump) first"))
+        return parse_triples(read_dump(self.spark, self.path("filtered"), "run step 1 (filter the dump) first"))
 
     def _events(self, triples: DataFrame, names: DataFrame | Pinned) -> DataFrame:
         return tables.build_events(triples, names, self.rules["dates"], self.vocabulary)
 
     def _save_domain(self, domain: str, triples: DataFrame, names: DataFrame | Pinned) -> StepReport:
         facts = tables.build_domain(triples, names, self.rules[domain], self.language, self.max_chars, self.vocabulary)
-        return save_facts(facts, self._path(domain))
+        return save_facts(facts, self.path(domain), replacing)
 
     def _save_timeline(self, triples: DataFrame, names: Pinned) -> StepReport:
         with pin_as_table(self._events(triples, names)) as unsorted:
-            return save_sorted_events(unsorted.frame, self._path("events"))
+            return save_sorted_events(unsorted.frame, self.path("events"), replacing)
 
 
 def _logged(path: str, rows: int, truncated: int = 0) -> StepReport:
     log.info("saved %d rows to %s%s", rows, path, f", with {truncated} literals cut" if truncated else "")
+    if not rows:
+        log.warning("%s is empty: %s", path, _NOTHING_MATCHED)
     return StepReport(rows, truncated)

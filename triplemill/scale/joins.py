@@ -10,32 +10,45 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.scale.frames import union_all, with_column_once
-from triplemill.scale.pinning import Pinned, as_pinned, pin
+from triplemill.scale.frames import union_all
+from triplemill.scale.pinning import Pinned, as_pinned
 from triplemill.scale.skew import hot_keys, hot_rectangles, with_ways
-from triplemill.session import broadcast_limit, shuffle_partitions
-
-# A Bloom filter is a table of 64-bit words, as many as fit the broadcast limit.
-_BYTES_PER_BLOOM_WORD = 48
-_MIN_BLOOM_WORDS = 1024
+from triplemill.session import shuffle_partitions
 
 Keys = str | Sequence[str]
 
 
+class KeyProfile:
+    """Rows that show how often each key occurs. They are searched for hot keys when needed, and at most once."""
+
+    def __init__(self, rows: DataFrame, on: Keys):
+        self._rows, self._on = rows, _names(on)
+
+    @cached_property
+    def hot(self) -> DataFrame | None:
+        """The hot keys, each with the number of ways to split it."""
+        return hot_keys(self._rows, self._on)
+
+
+Profile = DataFrame | KeyProfile | None
+
+
 class SkewedSide:
-    """The large side of one or more joins, whose hot keys are searched for at most once.
+    """The large side of one or more joins.
 
-    ``profile`` is a cheaper frame with the same distribution of keys, for when ``rows`` is costly to compute.
+    ``profile`` is a cheaper frame with the same distribution of keys, for when ``rows`` is costly to compute, or a
+    :class:`KeyProfile` that several joins share.
     """
 
-    def __init__(self, rows: DataFrame, on: Keys, profile: DataFrame | None = None):
+    def __init__(self, rows: DataFrame, on: Keys, profile: Profile = None):
         self.rows = rows
         self.on = _names(on)
-        self.profile = rows if profile is None else profile
+        profile = rows if profile is None else profile
+        self._profile = profile if isinstance(profile, KeyProfile) else KeyProfile(profile, on)
 
-    @cached_property
+    @property
     def _hot(self) -> DataFrame | None:
-        return hot_keys(self.profile, self.on)
+        return self._profile.hot
 
     @cached_property
     def _salted(self) -> DataFrame:
@@ -55,7 +68,10 @@ class SkewedSide:
         table = as_pinned(table)
         if table.fits_broadcast:
             return self.rows.join(F.broadcast(table.frame), self.on, how)
-        partners = table.frame
+        return self.shuffle_join(table.frame, how)
+
+    def shuffle_join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
+        """Like :meth:`join`, for a table that is neither saved nor measured, and so never broadcast."""
         if self._hot is not None:
             partners = with_ways(partners, self._hot, self.on).withColumn("_salt", _each_way("_ways"))
         return _shuffle_join(self._for_shuffle(), partners, self._shuffle_keys, how).drop("_salt", "_ways")
@@ -90,36 +106,12 @@ class ResidentSide(SkewedSide):
 
 
 def balanced_join(
-    rows: DataFrame, table: DataFrame | Pinned, on: Keys, how: str = "inner", profile: DataFrame | None = None
+    rows: DataFrame, table: DataFrame | Pinned, on: Keys, how: str = "inner", profile: Profile = None
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, with a ``table`` that has few rows per key."""
     return SkewedSide(rows, on, profile).join(table, how)
 
 
-def sparse_join(rows: DataFrame, table: DataFrame | Pinned, on: Keys, how: str = "inner") -> DataFrame:
-    """Like :func:`balanced_join`, for when few of the ``rows`` have a partner. Keys must agree in type.
-
-    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, so that only the
-    rows which pass it are shuffled.
-    """
-    table = as_pinned(table)
-    if table.fits_broadcast:
-        return balanced_join(rows, table, on, how)
-    affordable = max(_MIN_BLOOM_WORDS, broadcast_limit(rows.sparkSession) // _BYTES_PER_BLOOM_WORD)
-    digest = F.xxhash64(*_names(on))
-    word = F.pmod("_digest", min(table.rows // 4 + 1, affordable))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_digest, {at}) & 63))" for at in (40, 46, 52, 58)))
-    bloom = table.frame.withColumn("_digest", digest).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
-
-    probed = with_column_once(rows, "_digest", digest).withColumn("_word", word)
-    probed = probed.join(F.broadcast(pin(bloom).frame), "_word", "left")
-    passes = F.zeroifnull("_set").bitwiseAND(bits) == bits
-    joined = balanced_join(pin(probed.where(passes).select(*rows.columns)).frame, table, on, how)
-    if how in ("inner", "left_semi"):
-        return joined
-    return union_all([joined, probed.where(~passes).select(*rows.columns)])
-
-
 def tiled_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) -> DataFrame:
     """Inner join of two tables of distinct rows, either or both of which may have many rows per key.
 
@@ -147,6 +139,13 @@ def tiled_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) ->
     return _shuffle_join(left_tiles, tiles(right.frame, "_right", "_left"), keys, "inner").drop(*keys[-2:])
 
 
+def tiled_left_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) -> DataFrame:
+    """Like :func:`tiled_join`, but a left row without a partner stays, with nulls."""
+    left, right = as_pinned(left), as_pinned(right)
+    alone = balanced_join(left.frame, right.frame.select(*_names(on)).distinct(), on, "left_anti")
+    return union_all([tiled_join(left, right, on), alone])
+
+
 def _each_way(ways: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(ways) - 1))
 

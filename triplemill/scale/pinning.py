@@ -3,7 +3,8 @@
 A pinned frame survives the loss of any executor, and its measured size decides whether it is broadcast.
 """
 
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from triplemill.scale.frames import concurrently
-from triplemill.session import broadcast_limit
+from triplemill.session import broadcast_limit, overriding
 from triplemill.sources.scratch import ScratchFolder, shared_root
 
 # What a hash table spends on an entry, and a row on a field, besides the variable-length data.
@@ -45,6 +46,10 @@ class Pinned:
         """The same rows under other column names."""
         return self.view(self.frame.toDF(*names))
 
+    def union(self, other: "Pinned") -> "Pinned":
+        """The rows of both frames, with their measurements added up."""
+        return Pinned(self.frame.union(other.frame), self.rows + other.rows, self.size + other.size, {})
+
     def release(self) -> None:
         """Remove the table written by :func:`pin_as_table`. Spark's cleaner looks after checkpoints."""
         if self.folder is not None:
@@ -70,14 +75,18 @@ def pin_as_table(frame: DataFrame, **metrics: Column) -> Pinned:
     Loops that join a frame with itself need this form: a checkpoint hands its size estimate on, and
     squaring that number again and again stalls the optimizer.
     """
-    spark = frame.sparkSession
-    folder = ScratchFolder(spark, "pinned")
+    folder = ScratchFolder(frame.sparkSession, "pinned")
+    return replace(pin_at(frame, folder.path, **metrics), folder=folder)
+
+
+def pin_at(frame: DataFrame, path: str, **metrics: Column) -> Pinned:
+    """Like :func:`pin_as_table`, at a new path that stays in the caller's charge."""
     observed, observation = _observe(frame, metrics)
-    observed.write.parquet(folder.path)
-    return _pinned(spark.read.schema(frame.schema).parquet(folder.path), observation, folder)
+    observed.write.parquet(path)
+    return _pinned(frame.sparkSession.read.schema(frame.schema).parquet(path), observation)
 
 
-class Workspace:
+class Workspace(ExitStack):
     """The intermediate tables of one computation, which are all removed when its ``with`` block ends.
 
     Nothing reads a shuffle again once its result is a table, so within the block Spark drops the shuffle files of
@@ -85,24 +94,16 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession):
+        super().__init__()
         self._spark = spark
-        self._tables: list[Pinned] = []
-
-    def pin(self, frame: DataFrame, **metrics: Column) -> Pinned:
-        """:func:`pin_as_table` until the block ends."""
-        table = pin_as_table(frame, **metrics)
-        self._tables.append(table)
-        return table
 
     def __enter__(self) -> "Workspace":
-        self._earlier_setting = self._spark.conf.get(_DROP_SHUFFLE_FILES)
-        self._spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        self.enter_context(overriding(self._spark, _DROP_SHUFFLE_FILES, "true"))
         return self
 
-    def __exit__(self, *_: object) -> None:
-        self._spark.conf.set(_DROP_SHUFFLE_FILES, self._earlier_setting)
-        for table in self._tables:
-            table.release()
+    def pin(self, frame: DataFrame, **metrics: Column) -> Pinned:
+        """:func:`pin_as_table` until the block ends, or until it is released."""
+        return self.enter_context(pin_as_table(frame, **metrics))
 
 
 def pin_all(*frames: DataFrame) -> list[Pinned]:
@@ -128,11 +129,11 @@ def _observe(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, O
     return observed, observation
 
 
-def _pinned(frame: DataFrame, observation: Observation, folder: ScratchFolder | None = None) -> Pinned:
+def _pinned(frame: DataFrame, observation: Observation) -> Pinned:
     metrics = dict(observation.get)
     rows, payload = metrics.pop("_rows"), metrics.pop("_payload") or 0
     size = payload + rows * (_ROW_OVERHEAD + _FIELD_OVERHEAD * len(frame.columns))
-    return Pinned(frame, rows, size, metrics, folder)
+    return Pinned(frame, rows, size, metrics)
 
 
 def _payload(column: str, data_type: DataType) -> str | None:

@@ -12,6 +12,7 @@ DATE_LOOKUPS = "request_id bigint, date_from string, date_to string, named_only
 
 TRIPLES = "pos bigint, s string, p string, o string"
 NAMES = "id string, name string"
+VECTORS = "id string, vector array<float>"
 FACTS = "subject string, predicate string, object string, subject_name string, object_name string"
 EVENTS = "date string, subject string, predicate string, subject_name string"
 

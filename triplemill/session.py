@@ -1,6 +1,7 @@
 """Spark sessions and the settings that the library reads from them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 BROADCAST_BYTES = "spark.triplemill.broadcastBytes"
 MIN_HOT_KEY_ROWS = "spark.triplemill.minHotKeyRows"
+WHOLE_UPLOAD_BYTES = "spark.triplemill.wholeUploadBytes"
 VOCABULARY_PREFIX = "spark.triplemill.vocabulary."
 
 SQL_DEFAULTS = {
@@ -23,7 +25,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    # Cached terms are mostly distinct, so searching them for repeats costs time and saves little.
+    # Cached ids are mostly distinct, so searching them for repeats costs time and saves little.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Jobs consist of many short actions, and each of these three takes some time off every one of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -50,6 +52,19 @@ def apply_defaults(spark: SparkSession, further: Mapping[str, str] | None = None
             spark.conf.set(key, value)
 
 
+@contextmanager
+def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block. Where blocks overlap, the one that changed it restores it."""
+    before = spark.conf.get(key)
+    if before != value:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
@@ -65,6 +80,11 @@ def min_hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_KEY_ROWS, "10000"))
 
 
+def whole_upload_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which an uploaded file is read in one piece."""
+    return int(spark.conf.get(WHOLE_UPLOAD_BYTES, str(64 * 1024 * 1024)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

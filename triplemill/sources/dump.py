@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from triplemill.scale.frames import literal_table
 from triplemill.scale.ordering import Order, number_blocks
 from triplemill.scale.pinning import pin
+from triplemill.sources import filesystem
 from triplemill.sources.tables import counted, in_file_order
 from triplemill.sources.versions import resolve
 
-# A position holds the number of its file split above a counter of lines.
+# A position holds the number of its file and split above a counter of lines. Where files are split, the counter has
+# as many bits as Spark's own. Gzip files are not, so their counter gets all the bits that their number leaves free.
+_POSITION_BITS = 63
 _COUNTER_BITS = 33
-_SPLIT_NUMBERS = 2 ** (63 - _COUNTER_BITS)
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Gzip cannot be split, so a copy is cut into files of bounded length for its later readers. Within these
 # bounds the length is chosen to give every core a few files, at about a dozen compressed bytes per line.
@@ -86,8 +90,8 @@ def copy_dump(
     """Copy the lines that ``keep`` leaves of a dump as gzip text, byte for byte, and return their number.
 
     Each run of consecutive lines gets a subfolder, and the paths ascend in dump order, so no global sort is
-    needed, and evenly sized files are not shuffled at all. If one gzip file is oversized, readers do nothing but
-    inflate, and all tasks share the filtering and compressing.
+    needed, and evenly sized files are not shuffled at all. If one gzip file is oversized, its reader inflates and
+    filters, and only the lines that stay are dealt out to all tasks for compressing.
     """
     source = resolve(spark, source, _REMEDY)
     total, largest = _sizes(spark, source)
@@ -96,8 +100,8 @@ def copy_dump(
     # The offset gives all run numbers the same count of digits, so that their folders sort by name.
     run = F.call_function("div", "pos", F.lit(max(length, 2))) + 10**18
 
-    lines = _read_bytes_as_lines(spark, source)
-    kept, observation = counted(keep(lines.repartition(run) if largest >= _OVERSIZED_SHARES * per_core else lines))
+    lines = keep(_read_bytes_as_lines(spark, source))
+    kept, observation = counted(lines.repartition(run) if largest >= _OVERSIZED_SHARES * per_core else lines)
     ordered = kept.withColumn("run", run).sortWithinPartitions("run", "pos").select("run", "line")
     ordered.write.partitionBy("run").options(**_FAST_GZIP).text(str(target), lineSep="\n")
     return observation.get["rows"]
@@ -111,16 +115,37 @@ def _sizes(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def _read_bytes_as_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(pos, shard, line)`` with every byte of each line.
+
+    Hadoop's line reader drops a byte order mark at the start of a file, so that is put back. The rare dump that
+    has one is scanned a second time, to find the first line of each such file.
+    """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    uris = text.inputFiles()
+    files = sorted(uri.encode() for uri in uris) or [b""]
+    file_bits = _POSITION_BITS - (len(files) - 1).bit_length()
+    lines = _with_positions(text, files, file_bits)
+    marked = set(filesystem.starting_with(spark, uris, _BYTE_ORDER_MARK.encode()))
+    if not marked:
+        return lines
+
+    number = F.shiftright("pos", file_bits)
+    in_marked_file = number.isin([n for n, file in enumerate(files) if file.decode() in marked])
+    firsts = lines.where(in_marked_file).groupBy(number.alias("marked")).agg(F.min("pos").alias("pos"))
+    line = F.when(F.col("marked").isNull(), F.col("line")).otherwise(F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
+    return lines.join(F.broadcast(firsts), "pos", "left").select("pos", "shard", line.alias("line"))
+
+
+def _with_positions(text: DataFrame, files: Sequence[bytes], file_bits: int) -> DataFrame:
     """Add position and shard without copying or hashing a whole path for every line, which would slow the scan.
 
     Any use of ``_metadata`` makes such a copy, so it is read only where files can be split.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    files = sorted(uri.encode() for uri in text.inputFiles()) or [b""]
-    splits_per_file = _SPLIT_NUMBERS // len(files)
-    pos = F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1)
-    if not all(file.endswith(b".gz") for file in files):
-        pos += F.shiftleft(_split_in_file(splits_per_file), _COUNTER_BITS)
+    if all(file.endswith(b".gz") for file in files):
+        pos = _line_counter(file_bits)
+    else:
+        split = _split_in_file(2 ** (file_bits - _COUNTER_BITS))
+        pos = F.shiftleft(split, _COUNTER_BITS) + _line_counter(_COUNTER_BITS)
     if len(files) == 1:
         return text.select(pos, F.lit(basename(files[0]).decode()), "value").toDF("pos", "shard", "line")
 
@@ -130,14 +155,22 @@ def _read_bytes_as_lines(spark: SparkSession, path: str) -> DataFrame:
 
     # One row per file, which is less than Spark itself keeps in memory to plan the scan.
     listing = literal_table(
-        spark,
-        [(file[part], basename(file).decode(), n * splits_per_file << _COUNTER_BITS) for n, file in enumerate(files)],
+        text.sparkSession,
+        [(file[part], basename(file).decode(), n << file_bits) for n, file in enumerate(files)],
         "file binary, shard string, start long",
     )
     start = F.coalesce("start", F.raise_error("a file of the dump is not in its listing"))
     return lines.join(F.broadcast(listing), "file", "left").select((start + F.col("pos")).alias("pos"), "shard", "line")
 
 
+def _line_counter(bits: int) -> Column:
+    """How many lines the task has read before this one. It fails rather than exceed its bits."""
+    # Each mention of the id is a counter of its own, and both advance with every line.
+    count = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _COUNTER_BITS)
+    too_many = F.raise_error("too many lines in one task to keep their order: split the largest file")
+    return F.when(count <= 2**bits - 1, count).otherwise(too_many)
+
+
 def _distinguishing_part(paths: Sequence[bytes]) -> slice:
     """The bytes from the first to the last place at which one of the sorted paths departs from the next."""
     shared = [len(commonprefix(neighbours)) for neighbours in pairwise(paths)]

@@ -1,8 +1,15 @@
 """File operations through the session's Hadoop settings, so any path that Spark can read works here too."""
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import compress
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_OPEN_FILES = 64
 
 
 def join(folder: str, *names: str) -> str:
@@ -10,10 +17,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def glob(spark: SparkSession, pattern: str, files_only: bool = False) -> list[str]:
     """The paths that match a pattern, in name order."""
     filesystem, location = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+    matches = filesystem.globStatus(location) or ()
+    return sorted(status.getPath().toString() for status in matches if not files_only or status.isFile())
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -27,10 +35,50 @@ def input_file_names(frame: DataFrame) -> list[str]:
     return [unquote(uri.rpartition("/")[2]) for uri in frame.inputFiles()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if the path exists."""
+def input_paths(frame: DataFrame) -> DataFrame:
+    """Like :func:`input_file_names` for very many files: a table of each ``path``, straight from Spark's listing."""
+    spark, jvm = frame.sparkSession, frame.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(frame._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(uris, spark).select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
+
+
+def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small or empty file, failing if the path exists."""
+    filesystem, location = locate(spark, path)
+    # A local checksum file would make the file unreadable once someone has edited it.
+    stream = (filesystem.getRaw() if filesystem.getScheme() == "file" else filesystem).create(location, False)
+    with closing(stream):
+        stream.write(content)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
     filesystem, location = locate(spark, path)
-    filesystem.create(location, False).close()
+    filesystem.mkdirs(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not in use."""
+    (filesystem, old), (_, new) = locate(spark, source), locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def starting_with(spark: SparkSession, uris: Sequence[str], prefix: bytes) -> list[str]:
+    """The files whose content, once decompressed, starts with some bytes. No more than those is read."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    as_path, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(settings)
+
+    def starts(uri: str) -> bool:
+        location = as_path(unquote(uri))
+        raw, codec = location.getFileSystem(settings).open(location), codecs.getCodec(location)
+        with closing(codec.createInputStream(raw) if codec and raw.available() else raw) as stream:
+            return all(stream.read() == byte for byte in prefix)
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return list(compress(uris, (pool.map if len(uris) > _OPEN_FILES else map)(starts, uris)))
 
 
 def locate(spark: SparkSession, path: str):

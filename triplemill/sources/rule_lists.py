@@ -1,8 +1,9 @@
-"""Load hand-edited rule lists: one URI per line, bare, with a leading ``<``, or in ``<>``."""
+"""Load and write hand-edited rule lists: one URI per line, bare, with a leading ``<``, or in ``<>``."""
 
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.functions.text import trim_space
@@ -13,13 +14,16 @@ from triplemill.sources.versions import resolve
 # Rules become part of a job's filters. More than this is a data file given by mistake.
 MAX_RULES = 100_000
 
+# How the rules of a list are written: as whole terms, as the beginnings of terms, or else bare.
+_SPELLINGS = {"exclude": "<{}>", "people": "<{}", "locations": "<{}", "media": "<{}"}
+
+_REMEDY = "check the path of the rule lists"
+
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``NAME.txt`` file, or a folder of them, as ``(list_name, rule, copies)``."""
-    text = spark.read.text(resolve(spark, path, "check the path of the rule lists"), lineSep="\n")
-    # File names come as URI text, in which a plus stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = text.select(F.regexp_replace(file_name, r"\.txt\z", ""), "value").toDF("list_name", "line")
+    text = spark.read.text(resolve(spark, path, _REMEDY), lineSep="\n")
+    lines = text.select(_list_name(), F.col("value").alias("line"))
     return parse_rules(lines).groupBy("list_name", "rule").agg(F.count("*").alias("copies"))
 
 
@@ -30,18 +34,56 @@ def read_rule_book(spark: SparkSession, path: str) -> RuleBook:
     return empty.overridden_by(to_rule_book(rules))
 
 
+def read_rule_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read rule files as they are written: ``(list_name, line_no, line)``."""
+    files = spark.read.text(resolve(spark, path, _REMEDY), wholetext=True)
+    lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("index", "line")
+    return files.select(_list_name(), lines).selectExpr("list_name", "index + 1L AS line_no", "line")
+
+
+def write_rule_lists(spark: SparkSession, lists: Mapping[str, Sequence[str]], folder: str) -> None:
+    """Write each list as ``NAME.txt``, which :func:`read_rule_book` accepts. No existing file is replaced."""
+    filesystem.make_folder(spark, folder)
+    for name, rules in lists.items():
+        if "/" in name or name.startswith((".", "_")):
+            raise ValueError(f"the list {name!r} has no name that a readable file could have")
+        text = "".join(_SPELLINGS.get(name, "{}").format(rule) + "\n" for rule in rules)
+        filesystem.touch(spark, filesystem.join(folder, f"{name}.txt"), text.encode())
+
+
 def parse_rules(rule_lines: DataFrame) -> DataFrame:
     """Turn ``(list_name, line)`` into ``(list_name, rule)``, dropping the lines that hold no rule."""
-    rule = F.regexp_replace(trim_space("line"), r"^<|>\z", "")
-    return rule_lines.select("list_name", rule.alias("rule")).where(F.col("rule") != "")
+    return rule_lines.select("list_name", _rule()).where(F.col("rule") != "")
+
+
+def ordered_lists(rule_lines: DataFrame) -> dict[str, list[str]]:
+    """The distinct rules of each list in order of ``line_id``. A list of blank lines is empty, but is there."""
+    lists = defaultdict(dict)
+    for _, list_name, rule in sorted(_few(rule_lines.select("line_id", "list_name", _rule()))):
+        lists[list_name].setdefault(rule)
+    return {name: list(filter(None, rules)) for name, rules in lists.items()}
 
 
 def to_rule_book(rules: DataFrame) -> RuleBook:
     """Turn a table of ``list_name`` and ``rule`` into settings for jobs."""
-    rows = rules.select("list_name", "rule").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"the rule lists hold more than {MAX_RULES} lines")
     lists = defaultdict(list)
-    for list_name, rule in rows:
+    for list_name, rule in _few(rules.select("list_name", "rule")):
         lists[list_name].append(rule)
     return RuleBook(lists)
+
+
+def _few(rules: DataFrame) -> list[tuple]:
+    rows = rules.limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"the rule lists hold more than {MAX_RULES} lines")
+    return rows
+
+
+def _rule() -> Column:
+    return F.regexp_replace(trim_space("line"), r"^<|>\z", "").alias("rule")
+
+
+def _list_name() -> Column:
+    # File names come as URI text, in which a plus stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(file_name, r"\.txt\z", "").alias("list_name")

@@ -2,8 +2,10 @@
 
 Each write goes to a new numbered subfolder, which counts only once a marker file is in it. Readers take the
 newest marked one. So a crash leaves the last good output in place, and a job can read what it is replacing.
+Tables that other tools read are swapped in at a fixed path instead, and their earlier versions are kept beside it.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +14,8 @@ from pyspark.sql import SparkSession
 from triplemill.sources import filesystem
 
 MARKER = "_PUBLISHED"
+_RETIRED = "_RETIRED"
+_ARCHIVE = "_superseded"
 _DIGITS = 6
 VERSION_PATTERN = "v" + "[0-9]" * _DIGITS
 
@@ -23,17 +27,42 @@ class MissingInputError(FileNotFoundError):
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield the folder for the next version of ``path``, and publish it if the block succeeds."""
-    versions = _all_versions(spark, path)
-    number = int(versions[-1][-_DIGITS:]) + 1 if versions else 1
-    folder = filesystem.join(path, f"v{number:0{_DIGITS}d}")
+    folder = _next_version(spark, path)
     yield folder
     filesystem.touch(spark, filesystem.join(folder, MARKER))
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new folder, which becomes ``path`` itself if the block succeeds.
+
+    Any reader of the path, recursive or not, then finds just the new files. What was there becomes the newest of
+    the :func:`earlier_releases`. The swap is two renames, between which the path is missing for a moment.
+    """
+    incoming = f"{filesystem.join(path)}.incoming-{uuid.uuid4().hex}"
+    yield incoming
+    if filesystem.exists(spark, path):
+        filesystem.rename(spark, path, _next_version(spark, _archive_of(path)))
+    filesystem.rename(spark, incoming, path)
+
+
+def earlier_releases(spark: SparkSession, path: str) -> list[str]:
+    """What :func:`replacing` has moved away from a path, oldest first. The owner of the data may expire them."""
+    return _all_versions(spark, _archive_of(path))
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Withdraw the current version, so that readers find none until the next is published."""
+    if current := current_version(spark, path):
+        filesystem.touch(spark, filesystem.join(current, _RETIRED))
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest published version of ``path``, if there is one."""
-    newest_first = reversed(_all_versions(spark, path))
-    return next((folder for folder in newest_first if filesystem.exists(spark, filesystem.join(folder, MARKER))), None)
+    """The folder of the newest published version of ``path``, unless there is none or it is retired."""
+    for folder in reversed(_all_versions(spark, path)):
+        if filesystem.exists(spark, filesystem.join(folder, MARKER)):
+            return None if filesystem.exists(spark, filesystem.join(folder, _RETIRED)) else folder
+    return None
 
 
 def resolve(spark: SparkSession, path: str, remedy: str) -> str:
@@ -41,16 +70,28 @@ def resolve(spark: SparkSession, path: str, remedy: str) -> str:
     if current := current_version(spark, path):
         return current
     if _all_versions(spark, path):
-        raise MissingInputError(f"{path} is incomplete: {remedy}")
+        raise MissingInputError(f"{path} is used up or incomplete: {remedy}")
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"{path} is missing: {remedy}")
     return str(path)
 
 
 def superseded(spark: SparkSession, path: str) -> list[str]:
-    """The versions older than the current one, which the owner of the data may expire."""
-    current = current_version(spark, path) or ""
-    return [version for version in _all_versions(spark, path) if version < current]
+    """The versions that are retired or older than a published one, which the owner of the data may expire."""
+    markers = filesystem.glob(spark, filesystem.join(path, VERSION_PATTERN, MARKER))
+    current, last_marker = current_version(spark, path), max(markers, default="")
+    return [version for version in _all_versions(spark, path) if version < last_marker and version != current]
+
+
+def _next_version(spark: SparkSession, path: str) -> str:
+    versions = _all_versions(spark, path)
+    number = int(versions[-1][-_DIGITS:]) + 1 if versions else 1
+    return filesystem.join(path, f"v{number:0{_DIGITS}d}")
+
+
+def _archive_of(path: str) -> str:
+    parent, slash, name = filesystem.join(path).rpartition("/")
+    return f"{parent}{slash}{_ARCHIVE}/{name}"
 
 
 def _all_versions(spark: SparkSession, path: str) -> list[str]:

@@ -64,14 +64,10 @@ class PatchRates(StreamingJob):
             F.when(F.col("problem").isNull(), F.col("op")).otherwise("unusable").alias("outcome"),
             (F.col("received_at") > changed + F.expr("INTERVAL 1 HOUR")).alias("late"),
         )
-        # Unlike dropDuplicates, an aggregation merges a flood of redeliveries before the shuffle. A stream's
-        # clock stands still within a batch, so a patch is new if it has been seen at only one time.
-        sightings = patches.withColumn("seen", F.current_timestamp()).groupBy(*patches.columns)
-        judged = sightings.agg((F.min("seen") == F.max("seen")).alias("new"))
-        return {"activity": judged.writeStream.outputMode("update").foreachBatch(self._count_new)}
+        return {"activity": patches.dropDuplicates(["patch_id"]).writeStream.foreachBatch(self._count_new)}
 
     def _count_new(self, patches: DataFrame, batch_id: int) -> None:
         outcomes = {"adds": "add", "deletes": "delete", "unusable": "unusable"}
         counts = (F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items())
-        activity = patches.where("new").groupBy("hour_start", "editor").agg(*counts, F.count_if("late").alias("late"))
+        activity = patches.groupBy("hour_start", "editor").agg(*counts, F.count_if("late").alias("late"))
         self._activity().apply(activity, batch_id)
