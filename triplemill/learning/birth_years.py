@@ -41,7 +41,7 @@ def estimate_birth_years(people: DataFrame, events: DataFrame) -> Learned:
     estimate = F.coalesce("estimate", F.lit(persons.metrics["typical"]).cast("double"))
     error = F.when(F.col("held_out"), F.rint(F.abs(F.col("estimated_year") - F.col("known_year"))))
     result = pin(
-        persons.frame.join(estimates.hint("merge"), "subject", "left").select(
+        persons.frame.join(estimates, "subject", "left").select(
             "subject", "held_out", "known_year", estimate.alias("estimated_year")
         ),
         held_out=F.count(error),

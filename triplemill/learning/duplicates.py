@@ -89,7 +89,7 @@ def _records(triples: DataFrame, personal: Column, vocabulary: Vocabulary) -> Pi
         .groupBy(terms.local_id("s", vocabulary).alias("id"))
         .agg(F.bool_or(personal).alias("is_person"), *values)
     )
-    named = facts.where("is_person").join(names_with_fallback(triples, vocabulary).hint("merge"), "id", "left")
+    named = facts.where("is_person").join(names_with_fallback(triples, vocabulary), "id", "left")
     bare_name = F.regexp_replace(fold_name(without_qualifier("name")), r",? (i{2,3}|iv|[js]r\.?)\z", "")
     words = {"given_name": F.substring_index("name", " ", 1), "family_name": F.substring_index("name", " ", -1)}
     return pin(with_column_once(named, "name", bare_name).withColumns(words).select("id", *_ATTRIBUTES))

@@ -19,7 +19,7 @@ def entity_cards(
     asked = requests.select("request_id", F.col("entity_id").alias("subject")).dropna()
     wanted = card_rows(balanced_join(facts, asked.select("subject").distinct(), "subject", "left_semi"), width)
     totals = wanted.groupBy("subject").agg(F.count("*").alias("total_facts"))
-    cards = top_per_group(wanted, ["subject"], card_order(), k).join(totals.hint("merge"), "subject")
+    cards = top_per_group(wanted, ["subject"], card_order(), k).join(totals, "subject")
     return balanced_join(asked, cards, "subject").select("request_id", "rank", *CARD_COLUMNS, "total_facts")
 
 

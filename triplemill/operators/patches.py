@@ -52,7 +52,7 @@ def split_changes(table: DataFrame, last: DataFrame | Pinned) -> tuple[DataFrame
     marked = balanced_join(table, last.view(last.frame.select(*STATEMENT, "present")), STATEMENT, "left")
     kept = marked.where(F.coalesce("present", F.lit(True))).select(*table.columns)
     held = marked.where("present").select(*STATEMENT).distinct()
-    return kept, last.frame.where("present").join(held.hint("merge"), STATEMENT, "left_anti").drop("present")
+    return kept, last.frame.where("present").join(held, STATEMENT, "left_anti").drop("present")
 
 
 def apply_patches(triples: DataFrame, last: DataFrame | Pinned) -> DataFrame:

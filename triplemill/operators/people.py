@@ -66,6 +66,6 @@ def top_professions_by_nationality(people: DataFrame, k: int = 5) -> DataFrame:
         votes = crowds.add_votes(votes, ballots, k)
 
     top = top_per_group(votes, ["voter"], [F.desc("votes"), "choice"], k)
-    sized = top.join(citizens.frame.groupBy("voter").count().hint("merge"), "voter")
+    sized = top.join(citizens.frame.groupBy("voter").count(), "voter")
     shares = sized.select("voter", "rank", "choice", "votes", F.col("votes") / F.col("count"))
     return shares.toDF("nationality", "rank", "profession", "people", "share")

@@ -51,7 +51,7 @@ def place_gazetteer(locations: DataFrame) -> DataFrame:
             F.sort_array(F.collect_set(value_of(ids.CONTAINED_BY))).alias("contained_by"),
         )
     )
-    places = subjects.where("is_place").join(place_positions(locations).hint("merge"), "place", "left")
+    places = subjects.where("is_place").join(place_positions(locations), "place", "left")
     return places.select("place", "name", *_POSITION, "contained_by")
 
 

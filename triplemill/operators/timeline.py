@@ -43,7 +43,7 @@ def chronological_timeline(events: DataFrame) -> DataFrame:
     gap = F.col("year") - F.lag("year").over(Window.partitionBy("subject").orderBy("year"))
     gaps = openers.select("seq", F.struct(gap.alias("years")).alias("gap"))
     since = F.when(F.col("gap").isNull(), 0).otherwise(F.col("gap.years"))
-    return timeline.join(gaps.hint("merge"), "seq", "left").select(
+    return timeline.join(gaps, "seq", "left").select(
         "seq", *parsed.columns, since.alias("years_since_previous")
     )
 

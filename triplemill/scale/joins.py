@@ -1,7 +1,7 @@
 """Joins in which no key, however hot, lands on a single task.
 
-A side is broadcast only after its size has been measured. Beyond that size the join is shuffled, with the
-rows of each hot key dealt out over several tasks and their partners copied to each of them.
+A side is broadcast only after its size has been measured. Beyond that size, adaptive execution chooses the join,
+unless there are hot keys. Their rows are dealt out over several tasks, and their partners copied to each of them.
 """
 
 from collections.abc import Sequence
@@ -71,10 +71,11 @@ class SkewedSide:
         return self.shuffle_join(table.frame, how)
 
     def shuffle_join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
-        """Like :meth:`join`, for a table that is neither saved nor measured, and so never broadcast."""
-        if self._hot is not None:
-            partners = with_ways(partners, self._hot, self.on).withColumn("_salt", _each_way("_ways"))
-        return _shuffle_join(self._for_shuffle(), partners, self._shuffle_keys, how).drop("_salt", "_ways")
+        """Like :meth:`join`, for a table that is neither saved nor measured."""
+        if self._hot is None:
+            return self._for_shuffle().join(partners, self.on, how)
+        copies = with_ways(partners, self._hot, self.on).withColumn("_salt", _each_way("_ways"))
+        return _salted_join(self._for_shuffle(), copies, self._shuffle_keys, how).drop("_salt", "_ways")
 
     def _for_shuffle(self) -> DataFrame:
         return self._salted
@@ -125,7 +126,7 @@ def tiled_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) ->
         return strips.join(F.broadcast(right.frame), on)
     hot = hot_rectangles(left.frame, right.frame, on)
     if hot is None:
-        return _shuffle_join(left.frame, right.frame, on, "inner")
+        return left.frame.join(right.frame, on)
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -136,7 +137,7 @@ def tiled_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) ->
 
     keys = [*on, "_left", "_right"]
     left_tiles = tiles(left.frame, "_left", "_right").repartition(partitions, *keys)
-    return _shuffle_join(left_tiles, tiles(right.frame, "_right", "_left"), keys, "inner").drop(*keys[-2:])
+    return _salted_join(left_tiles, tiles(right.frame, "_right", "_left"), keys, "inner").drop(*keys[-2:])
 
 
 def tiled_left_join(left: DataFrame | Pinned, right: DataFrame | Pinned, on: Keys) -> DataFrame:
@@ -150,8 +151,8 @@ def _each_way(ways: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(ways) - 1))
 
 
-def _shuffle_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
-    # The hint keeps a low size estimate from broadcasting a table that was measured to be too large.
+def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+    # Salt spreads the rows of a key only if they are shuffled.
     return left.join(right.hint("merge"), on, how)
 
 

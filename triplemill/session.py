@@ -19,6 +19,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Broadcast by the sizes that adaptive execution measures. Estimates fall far short for text that compresses so well.
+_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCASTS = {_BY_ESTIMATE: "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB"}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -47,7 +51,10 @@ def apply_defaults(spark: SparkSession, further: Mapping[str, str] | None = None
     # Spark's 200 shuffle partitions are too many for one machine, and too few for a large cluster.
     cores = spark.sparkContext.defaultParallelism
     partitions = 2 * cores if is_local(spark) else max(200, 3 * cores)
-    for key, value in {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions), **(further or {})}.items():
+    defaults = {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions), **(further or {})}
+    if spark.conf.get(_BY_ESTIMATE, None) is None:
+        defaults |= _MEASURED_BROADCASTS
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
