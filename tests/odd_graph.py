@@ -62,6 +62,8 @@ def write_odd_graph(folder: Path, seed: int) -> str:
             (n, *(draw.choice([None, *DATES]) for _ in range(2)), draw.choice([True, False, None])) for n in range(150)
         ],
     }
+    later = [text if draw.random() < 0.9 else draw.dump_line() for text in lines]
+    tables["next_dump_lines"] = [(pos, "shard", text) for pos, text in enumerate(later[::-1])]
     for table in tables.values():
         draw.shuffle(table)
     return write_tables(folder, tables)

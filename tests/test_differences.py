@@ -6,13 +6,17 @@ from collections import Counter
 from datetime import datetime
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import TITLE, bag, line, ns, rows, triples_frame
+from tests.support import TITLE, bag, line, ns, rows, run_sql, triples_frame
 from triplemill import cli, schemas
+from triplemill.jobs.builds import publish_next_release
+from triplemill.jobs.crosscheck import job_sql
 from triplemill.operators.differences import as_patch_feed, diff_statements
 from triplemill.operators.names import build_names
 from triplemill.operators.tables import build_people
+from triplemill.plans.build import RELEASED_TABLES
 from triplemill.plans.merges import DomainTable
 from triplemill.rules import default_rules
 from triplemill.scale.joins import balanced_join
@@ -74,3 +78,15 @@ def test_command_line_saves_a_patch_feed(spark, tmp_path):
     assert cli.main(["diff", *paths, "--first-id", "7"], spark) == 0
     feed = read_table(spark, paths[-1], schemas.PATCHES)
     assert sorted(rows(feed.select("patch_id", "op", "line"))) == [(7, "add", come), (8, "delete", gone)]
+
+
+def test_a_release_reports_how_the_tables_of_the_two_dumps_differ(spark, data_root, tmp_path):
+    earlier, later = data_root / "sf0.001", tmp_path
+    (later / "dump_lines.parquet").symlink_to(earlier / "next_dump_lines.parquet")
+    (later / "rule_lines.parquet").symlink_to(earlier / "rule_lines.parquet")
+    report = publish_next_release(spark, str(earlier), str(tmp_path / "out"))
+    totals = {file: tuple(sums) for file, *sums in report.groupBy("file").sum().collect()}
+    for table in RELEASED_TABLES:
+        old, new = (Counter(run_sql(folder, job_sql(f"build_{table}"))[1]) for folder in (earlier, later))
+        assert totals[table] == (old.total(), new.total(), (new - old).total(), (old - new).total())
+        assert Counter(tuple(row.values()) for row in pq.read_table(tmp_path / "out" / table).to_pylist()) == new

@@ -222,7 +222,9 @@ def test_a_parent_with_two_nationalities_speaks_for_both(huge):
     links += [("parent20", ids.NATIONALITY, land) for land in ("far", "land0")]
     found = rows(predict_links(literal_table(huge, links, LINKS)).where(F.col("predicate") == ids.NATIONALITY))
     score, rule = pytest.approx(20 / (22 + 5)), f"{ids.PARENTS} {ids.NATIONALITY}"
-    assert sorted(found) == [("child20", ids.NATIONALITY, *ranked, score, rule) for ranked in ((1, "land0"), (2, "far"))]
+    assert sorted(found) == [
+        ("child20", ids.NATIONALITY, *ranked, score, rule) for ranked in ((1, "land0"), (2, "far"))
+    ]
 
 
 def test_related_entities_are_looked_up_in_saved_vectors(spark, odd_dir, tmp_path):

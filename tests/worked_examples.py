@@ -101,7 +101,10 @@ BUILDS = {
     "pass_metrics": Example(
         rules(exclude="people.bulk", people="people.", locations="location.", dates="people.born")
         | dump(
-            *(line(subject, TITLE, term) for subject, term in [("a", '"A"'), ("a", '"B"'), ("<x:s>", '"C"'), ("b", "1")]),
+            *(
+                line(subject, TITLE, term)
+                for subject, term in [("a", '"A"'), ("a", '"B"'), ("<x:s>", '"C"'), ("b", "1")]
+            ),
             link("a", "people.bulk", "b"),
             line("a", "people.born", '"1950"@fr'),
             link("a", "people.born", "b"),
@@ -118,7 +121,10 @@ BUILDS = {
             *(line("a", "on", f'"{date}"@fr') for date in ("1986", "1986-03", "1986-03", "1986-03-31T1", "1986-04")),
             *(line(subject, "on", '"1986-03-02"') for subject in "bc"),
             line("a", "other", '"1986-03-02"'),
-            *(line(subject, TITLE, f'"{title}"') for subject, title in [("a", "A_a"), ("a", "Z"), ("b", ""), ("b", "B")]),
+            *(
+                line(subject, TITLE, f'"{title}"')
+                for subject, title in [("a", "A_a"), ("a", "Z"), ("b", ""), ("b", "B")]
+            ),
         ),
         [("1986-03", "a", "on", "A a")] * 2 + [("1986-03-31T1", "a", "on", "A a")],
     ),
@@ -138,7 +144,11 @@ BUILDS = {
             link("a", "people.bulk", "c"),
             table="next_dump_lines",
         ),
-        [("people", "people.knows", 4, 2, 1, 3), ("locations", "location.in", 1, 0, 0, 1), ("events", "on", 1, 2, 1, 0)],
+        [
+            ("people", "people.knows", 4, 2, 1, 3),
+            ("locations", "location.in", 1, 0, 0, 1),
+            ("events", "on", 1, 2, 1, 0),
+        ],
     ),
     "export_rule_lists": Example(
         {
@@ -213,11 +223,18 @@ PROFILES = {
         ],
     ),
     "literal_length_quantiles": Example(
-        dump(*(line("a", "p", f'"{"😀" * size}"@fr') for size in range(11)), line("a", "q", r'"\n"'), link("a", "r", "b")),
+        dump(
+            *(line("a", "p", f'"{"😀" * size}"@fr') for size in range(11)), line("a", "q", r'"\n"'), link("a", "r", "b")
+        ),
         [("p", 11, 5, 9, 10, 10), ("q", 1, 2, 2, 2, 2)],
     ),
     "frequent_entities": Example(
-        dump(*[link("hub", "p", "hub")] * 998, link("two", "p", "hub"), link("two", "p", "one"), line("one", "p", '"one"')),
+        dump(
+            *[link("hub", "p", "hub")] * 998,
+            link("two", "p", "hub"),
+            link("two", "p", "one"),
+            line("one", "p", '"one"'),
+        ),
         [("hub", 1997), ("two", 2)],
     ),
     "infer_type_schema": Example(
@@ -239,7 +256,17 @@ PROFILES = {
 
 AUDITS = {
     "audit_dump_lines": Example(
-        dump("# x", " \t", "a\tb", "a\tb", "<s\tp\t\t.", "<s>\tp>\t\t.", '<s>\t<p>\t"\t.', "<s>\t<p>\t<o", "<s>\t<p>\t1\t.\r"),
+        dump(
+            "# x",
+            " \t",
+            "a\tb",
+            "a\tb",
+            "<s\tp\t\t.",
+            "<s>\tp>\t\t.",
+            '<s>\t<p>\t"\t.',
+            "<s>\t<p>\t<o",
+            "<s>\t<p>\t1\t.\r",
+        ),
         [
             (30, "too_few_fields", "a\tb"),
             (40, "too_few_fields", "a\tb"),
@@ -299,7 +326,9 @@ AUDITS = {
         [("a", "M", ("", "m"))],
     ),
     "ambiguous_names": Example(
-        dump(*(line(id_, TITLE, f'"{name}"') for id_, name in zip("abcdeff", "É é_(x) É_(x)_(y) _(x) _(y) F É".split()))),
+        dump(
+            *(line(id_, TITLE, f'"{name}"') for id_, name in zip("abcdeff", "É é_(x) É_(x)_(y) _(x) _(y) F É".split()))
+        ),
         [("a", "É", "é", 2), ("b", "é (x)", "é", 2)],
     ),
     "names_with_fallback": Example(
@@ -335,7 +364,11 @@ LOOKUPS = {
         ],
     ),
     "resolve_name_lookups": Example(
-        {"entity_lookups": [(1, "z", " ZOË_\tlee"), (2, None, "Zoe Lee"), (3, None, "_"), (4, "a", None), (5, None, "tie")]}
+        {
+            "entity_lookups": [
+                (1, "z", " ZOË_\tlee"), (2, None, "Zoe Lee"), (3, None, "_"), (4, "a", None), (5, None, "tie")
+            ]
+        }
         | people(("a", "p", "x", "Zoë Lee"), ("b", "p", "x"), ("c", "p", "x", " "), (None, "p", "x", "Zoë Lee"))
         | places(("e", "p", "x", "Tie"), ("d", "p", "x", "TIE"))
         | events(("1950", "b", "p", "zoë__lee")),
@@ -351,7 +384,9 @@ LOOKUPS = {
                 (5, "1986-04", None, False),
             ]
         }
-        | events(("1986", "a", "p", "A"), *[("1986-03", "b", "p")] * 2, ("1986-04", "a", "p", "A"), (None, "a", "p", "A")),
+        | events(
+            ("1986", "a", "p", "A"), *[("1986-03", "b", "p")] * 2, ("1986-04", "a", "p", "A"), (None, "a", "p", "A")
+        ),
         [(1, 2, "1986-03", "1986-03"), (2, 2, "1986", "1986-04"), (3, 0, None, None), (4, 0, None, None)]
         + [(5, 1, "1986-04", "1986-04")],
     ),
@@ -364,10 +399,17 @@ ANALYSES = {
             ("a", ids.PERSON_MARRIAGE, "m", "Ann"),
             ("b", "p", "x", "Zed"),
             ("b", "p", "y", "Bo"),
-            *(("m", predicate, date) for predicate in (ids.MARRIAGE_FROM, ids.MARRIAGE_TO) for date in ("1950", "later")),
+            *(
+                ("m", predicate, date)
+                for predicate in (ids.MARRIAGE_FROM, ids.MARRIAGE_TO)
+                for date in ("1950", "later")
+            ),
             ("alone", ids.MARRIAGE_SPOUSE, "a"),
         ),
-        [("m", *pair, "1950", "later") for pair in (("a", "b", "Ann", "Bo"), ("a", "c", "Ann", None), ("b", "c", "Bo", None))],
+        [
+            ("m", *pair, "1950", "later")
+            for pair in (("a", "b", "Ann", "Bo"), ("a", "c", "Ann", None), ("b", "c", "Bo", None))
+        ],
     ),
     "place_gazetteer": Example(
         places(
@@ -397,7 +439,12 @@ ANALYSES = {
             ("1985-01-01", None, "p"),
             ("1990", "a", "q"),
         ),
-        [("p", -10, 1, 1, 0, 1, 1), ("p", 1980, 4, 2, 1, 1, 5), ("p", None, 2, 0, 0, 1, None), ("q", 1990, 1, 1, 0, 1, 1)],
+        [
+            ("p", -10, 1, 1, 0, 1, 1),
+            ("p", 1980, 4, 2, 1, 1, 5),
+            ("p", None, 2, 0, 0, 1, None),
+            ("q", 1990, 1, 1, 0, 1, 1),
+        ],
     ),
     "lifespans": Example(
         events(
@@ -453,12 +500,24 @@ UPDATES = {
 GRAPHS = {
     "births_by_region": Example(
         people(*((person, ids.BIRTH_PLACE, place) for person, place in ("px", "px", "py", "qx", "rz")))
-        | places(*((place, ids.CONTAINED_BY, end, place.upper()) for place, end in ("xz", "yz", "zw", "wz", "xv", "uv"))),
+        | places(
+            *((place, ids.CONTAINED_BY, end, place.upper()) for place, end in ("xz", "yz", "zw", "wz", "xv", "uv"))
+        ),
         [("x", "X", 2, 2), ("y", "Y", 1, 1), ("z", "Z", 1, 3), ("w", "W", 0, 3), ("v", None, 0, 2)],
     ),
     "ancestor_counts": Example(
-        people(*((child, ids.PARENTS, parent) for child, parent in "ab ab ac bc ss xy yx".split()), ("d", ids.CHILDREN, "c")),
-        [("a", 3, 2, False), ("b", 2, 2, False), ("c", 1, 1, False), ("s", 0, 0, True), ("x", 1, 1, True), ("y", 1, 1, True)],
+        people(
+            *((child, ids.PARENTS, parent) for child, parent in "ab ab ac bc ss xy yx".split()),
+            ("d", ids.CHILDREN, "c"),
+        ),
+        [
+            ("a", 3, 2, False),
+            ("b", 2, 2, False),
+            ("c", 1, 1, False),
+            ("s", 0, 0, True),
+            ("x", 1, 1, True),
+            ("y", 1, 1, True),
+        ],
     ),
     "family_trees": Example(
         people(

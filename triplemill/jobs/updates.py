@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.jobs.catalog import Catalog
-from triplemill.operators import patches
+from triplemill.operators import differences, patches
 from triplemill.plans import merges
 from triplemill.plans.exports import export_table
 from triplemill.sources.names import parse_name_entries
@@ -55,6 +55,12 @@ def editor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return patches.editor_impact(data.triples, data.table("dump_patches"))
 
 
+def diff_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the statements to add and to delete so that the dump becomes the later one."""
+    data = Catalog(spark, data_dir)
+    return differences.diff_statements(data.triples, data.next_triples).drop("pos")
+
+
 def _merge_feed(data: Catalog, table: merges.PatchedTable) -> DataFrame:
     if not table.exists():
         table.save(data.triples)
