@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,9 +25,11 @@ def unused_name(purpose: str) -> str:
     return f"_{purpose}_{uuid.uuid4().hex}"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def let(*arguments: Column | Callable[..., Column]) -> Column:
+    """Compute each value once, however often it is used by the function that comes last and takes them all."""
+    value, *others, body = arguments
+    once = F.transform(F.array(value), lambda bound: let(*others, partial(body, bound)) if others else body(bound))
+    return once[0]
 
 
 def with_fields(frame: DataFrame, result: Column) -> DataFrame:

@@ -21,13 +21,18 @@ _SYMBOL = r"[#*$%&|<>]"
 
 # Most of a text is plain letters and spaces. Taking them out first leaves little to search for the other classes.
 # Those of Latin-1 are spelled out, because a list of them is tested many times faster than a Unicode category.
-_PLAIN = r"[ abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-_BREAK = r"[\x09-\x0D]"
-_CAPITAL = r"[\p{Lu}\p{Lt}]"
-_DIGIT = r"\p{N}"
-_PUNCTUATION = r"""[.,;:'"()。，、।،\p{Pd}\p{Pi}\p{Pf}]"""
-_EXCLAMATION = r"[!?¡¿！？]"
-CHARACTER_CLASSES = ("letter", "space", "capital", "digit", "punctuation", "exclamation", "symbol")
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN = rf"[ {_SMALL_LETTERS}]+|[\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
+
+# The other classes, in the order in which they are taken out. What is left in the end are symbols.
+_RARER_CLASSES = {
+    "space": r"[\x09-\x0D]+",
+    "capital": r"[\p{Lu}\p{Lt}]+",
+    "digit": r"\p{N}+",
+    "punctuation": r"""[.,;:'"()。，、।،\p{Pd}\p{Pi}\p{Pf}]+""",
+    "exclamation": r"[!?¡¿！？]+",
+}
+CHARACTER_CLASSES = ("letter", *_RARER_CLASSES, "symbol")
 
 # Word shares are averaged within folds of the corpus, and the median fold counts. Copies share a fold.
 _FOLDS = 3
@@ -54,6 +59,7 @@ class References:
 
     languages: Pinned
     characters: list[float] | None
+    common_words: int
 
 
 def fit_references(
@@ -65,7 +71,8 @@ def fit_references(
         docs.sparkSession, lambda: _character_references(rows, rules), lambda: pin(_word_references(rows, rules))
     )
     own = characters.frame.where(F.col("lang").isNotNull()).select("lang", "characters")
-    return References(pin(balanced_join(own, words, "lang", "left")), characters.metrics["overall"])
+    languages = pin(balanced_join(own, words, "lang", "left"))
+    return References(languages, characters.metrics["overall"], rules.common_words)
 
 
 def judge_quality(
@@ -86,15 +93,17 @@ def judge_quality(
     as 0.
     """
     references = references or fit_references(docs, rules, text, lang)
-    names = {role: unused_name(role) for role in ("lang", "usual", "text", "words", "rare", "windows")}
-    usual, whole, words, rare, windows = (F.col(names[role]) for role in ("usual", "text", "words", "rare", "windows"))
+    names = {role: unused_name(role) for role in ("lang", "usual", "text", "words", "rare", "windows", "ranks", "uses")}
+    _, usual, whole, words, rare, windows, ranks, uses = map(F.col, names.values())
     table = references.languages.frame.select("lang", F.struct("characters", "words", "shares"))
     rows = docs.withColumn(names["lang"], F.col(lang).cast("string"))
+    # Sorting and counting are steps of their own, because Spark compiles them only outside of lambdas.
     prepared = (
         balanced_join(rows, references.languages.view(table.toDF(names["lang"], names["usual"])), names["lang"], "left")
         .withColumn(names["text"], text_of(text))
         .withColumns({names["words"]: _words(whole), names["rare"]: F.regexp_replace(whole, _PLAIN, "")})
-        .withColumn(names["windows"], _window_hashes(words))
+        .withColumns({names["windows"]: _window_hashes(words), names["ranks"]: _places_in_list(words, usual.words)})
+        .withColumn(names["uses"], _word_histogram(words, ranks, usual.words, references.common_words))
     )
     usual_characters = F.coalesce(usual.characters, F.lit(references.characters).cast("array<double>"))
 
@@ -106,7 +115,7 @@ def judge_quality(
             _repeated_lines(whole).cast("long").alias("n_dup_lines"),
             _repeated_words(words, windows).cast("long").alias("n_repeat_words"),
             jensen_shannon_distance(classes, usual_characters).alias("character_distance"),
-            jensen_shannon_distance(_word_histogram(words, usual.words), usual.shares).alias("word_distance"),
+            jensen_shannon_distance(uses, usual.shares).alias("word_distance"),
         )
 
     measured = let(_character_histogram(whole, rare), measures)
@@ -158,7 +167,7 @@ def _character_references(rows: DataFrame, rules: QualityRules) -> Pinned:
 
 
 def _word_references(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language its commonest ``words`` and their ``shares``, followed by the share of all other words."""
+    """Per language its commonest ``words`` without a comma, and their ``shares`` followed by that of all others."""
     fold = F.pmod(F.xxhash64("text"), _FOLDS).alias("fold")
     split = rows.where(F.col("lang").isNotNull()).select("lang", fold, _words(F.col("text")).alias("words"))
     # Each document weighs the same. It also adds the empty word with its whole weight, which makes that the total.
@@ -166,7 +175,7 @@ def _word_references(rows: DataFrame, rules: QualityRules) -> DataFrame:
     uses = sized.select("lang", "fold", "size", F.explode_outer("words").alias("word"))
     weight = F.expr("CASE WHEN size = 0 THEN 0 WHEN word = '' THEN 1e7 ELSE 1e7 / size END").cast("long")
     by_fold = F.array(*(F.sum(F.when(F.col("fold") == index, weight).otherwise(0)) for index in range(_FOLDS)))
-    weights = uses.groupBy("lang", "word").agg(by_fold.alias("weights"))
+    weights = uses.where(~F.col("word").contains(",")).groupBy("lang", "word").agg(by_fold.alias("weights"))
 
     def median(values: Column) -> Column:
         return F.sort_array(values)[_FOLDS // 2]
@@ -191,28 +200,30 @@ def _words(text: Column) -> Column:
 def _character_histogram(text: Column, rare: Column) -> Column:
     """Counts by :data:`CHARACTER_CLASSES`. ``rare`` is the text without its plain letters and spaces."""
 
-    def histogram(counts: Column) -> Column:
-        spaces, breaks, *marked = (counts[index] for index in range(6))
-        symbols = F.length(rare) - breaks - sum(marked)
-        return F.array(F.length(text) - F.length(rare) - spaces, spaces + breaks, *marked, symbols)
+    def counts(rest: Column, patterns: list[str]) -> Column:
+        def after(left: Column) -> Column:
+            return F.concat(F.array(F.length(rest) - F.length(left)), counts(left, patterns[1:]))
 
-    patterns = (_BREAK, _CAPITAL, _DIGIT, _PUNCTUATION, _EXCLAMATION)
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    return let(F.array(spaces, *(F.regexp_count(rare, F.lit(pattern)) for pattern in patterns)), histogram)
+        return let(F.regexp_replace(rest, patterns[0], ""), after) if patterns else F.array(F.length(rest))
 
+    def histogram(spaces: Column, rarer: Column) -> Column:
+        breaks, *others = (rarer[index] for index in range(len(_RARER_CLASSES) + 1))
+        return F.array(F.length(text) - F.length(rare) - spaces, spaces + breaks, *others)
 
-def _word_histogram(words: Column, common: Column) -> Column:
-    """How often each of the ``common`` words occurs, followed by the count of all others."""
+    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    return let(blanks, counts(rare, list(_RARER_CLASSES.values())), histogram)
 
-    def histogram(places: Column) -> Column:
-        counts = F.transform(common, lambda _, index: F.size(places) - F.size(F.array_remove(places, index + 1)))
-        return F.concat(counts, F.array(F.size(words) - F.size(places)))
 
-    def places_in_list(longest: Column) -> Column:
-        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
-        return F.array_remove(F.transform(short, lambda word: F.array_position(common, word)), 0)
+def _places_in_list(words: Column, common: Column) -> Column:
+    """For each word that is one of the ``common`` ones, its place among them, from 1."""
+    places = let(F.array_join(common, ","), lambda listed: F.transform(words, lambda word: F.find_in_set(word, listed)))
+    return F.array_remove(places, 0)
 
-    return let(let(F.array_max(F.transform(common, lambda word: F.octet_length(word))), places_in_list), histogram)
+
+def _word_histogram(words: Column, places: Column, common: Column, most: int) -> Column:
+    """How often each of at ``most`` so many ``common`` words occurs, followed by the count of all others."""
+    counts = F.array(*(F.size(places) - F.size(F.array_remove(places, place + 1)) for place in range(most)))
+    return F.array_append(F.slice(counts, 1, F.size(common)), F.size(words) - F.size(places))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -220,24 +231,29 @@ def _repeated_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
+def _window(words: Column, first: Column, place: Column) -> tuple[Column, Column, Column]:
+    """A word and the next two. The last two windows of a text are short, so they can have no twin."""
+    return first, F.get(words, place + 1), F.get(words, place + 2)
+
+
 def _window_hashes(words: Column) -> Column:
-    """For every three neighbouring words a number, with their hash in the upper half and their place in the lower."""
+    """For every window a number, with its hash in the upper half and its place in the lower, in ascending order."""
 
-    def packed(third: Column, place: Column) -> Column:
-        return F.shiftleft(F.hash(words[place], words[place + 1], third).cast("long"), 32).bitwiseOR(place)
+    def packed(word: Column, place: Column) -> Column:
+        return F.xxhash64(*_window(words, word, place)).bitwiseAND(-(2**32)).bitwiseOR(place)
 
-    return F.sort_array(F.transform(F.slice(words, 3, F.size(words)), packed))
+    return F.sort_array(F.transform(words, packed))
 
 
 def _repeated_words(words: Column, hashes: Column) -> Column:
     """How many words lie in windows that have a twin. Only windows that share a hash are compared as text."""
 
-    def if_same_hash(own: Column, following: Column) -> Column:
-        return F.when(F.shiftright(own, 32) == F.shiftright(following, 32), F.array(own, following))
+    def index_if_repeat(own: Column, index: Column) -> Column:
+        return F.call_function("if", own.bitwiseAND(-(2**32)) <= F.get(hashes, index - 1), index, F.lit(0))
 
-    def spelled_out(packed: Column) -> Column:
-        place = packed.bitwiseAND(2**32 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *(words[place + step] for step in range(3))).alias("text"), place.alias("at"))
+    def spelled_out(index: Column) -> Column:
+        place = hashes[index].bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_window(words, words[place], place)).alias("text"), place.alias("at"))
 
     def covered(windows: Column) -> Column:
         def by_twins(window: Column, index: Column) -> Column:
@@ -247,7 +263,8 @@ def _repeated_words(words: Column, hashes: Column) -> Column:
 
         return _union(F.transform(windows, by_twins))
 
-    suspects = _union(F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), if_same_hash))
+    repeats = F.array_remove(F.transform(hashes, index_if_repeat), 0)
+    suspects = _union(F.transform(repeats, lambda index: F.array(index - 1, index)))
     return F.size(let(F.sort_array(F.transform(suspects, spelled_out)), covered))
 
 
