@@ -60,6 +60,10 @@ def test_a_third_of_the_rows_as_copies_of_junk_change_no_verdict(huge):
     assert column(judge_quality(documents(huge, CLEAN + junk)), "kept") == [True] * len(CLEAN) + [False] * len(junk)
 
 
+def test_copies_of_junk_that_outnumber_a_language_change_no_verdict(spark):
+    assert column(judge_quality(documents(spark, CLEAN + JUNK[:1] * 200)), "kept") == [True] * 60 + [False] * 200
+
+
 @pytest.mark.parametrize("lang", [None, "rare"])
 def test_a_language_without_references_is_judged_by_its_characters(spark, references, lang):
     rows = sorted(judge_quality(documents(spark, [CLEAN[0], JUNK[1]], lang), references).collect())

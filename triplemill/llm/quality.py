@@ -34,7 +34,7 @@ _RARER_CLASSES = {
 }
 CHARACTER_CLASSES = ("letter", *_RARER_CLASSES, "symbol")
 
-# Word shares are averaged within folds of the corpus, and the median fold counts. Copies share a fold.
+# Shares are taken within folds of the corpus, and the median fold counts. All copies of a text lie in one fold.
 _FOLDS = 3
 
 # A histogram of n words in k bins diverges by about k / (8 n ln 2) by chance, which is allowed on top of each limit.
@@ -67,6 +67,7 @@ def fit_references(
 ) -> References:
     """Derive the references from all rows that have any text."""
     rows = docs.select(F.col(lang).cast("string").alias("lang"), text_of(text).alias("text"))
+    rows = rows.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
     characters, words = concurrently(
         docs.sparkSession, lambda: _character_references(rows, rules), lambda: pin(_word_references(rows, rules))
     )
@@ -157,19 +158,21 @@ def _character_references(rows: DataFrame, rules: QualityRules) -> Pinned:
     counted = with_fields(rows, F.struct(histogram.alias("classes"), F.length(whole).alias("size"))).where("size > 0")
     # An exact median keeps one counter per distinct value, so rounding bounds its state.
     shares = (F.round(F.col("classes")[index] / F.col("size"), 3) for index in range(len(CHARACTER_CLASSES)))
-    medians = counted.rollup("lang").agg(
-        F.array(*map(F.median, shares)).alias("characters"),
+    folds = counted.groupingSets([["lang", "fold"], ["fold"]], "lang", "fold").agg(
+        *(F.median(share).alias(name) for name, share in zip(CHARACTER_CLASSES, shares, strict=True)),
         F.count("*").alias("documents"),
         F.grouping("lang").cast("boolean").alias("is_overall"),
     )
+    medians = folds.groupBy("lang", "is_overall").agg(
+        F.array(*map(F.median, CHARACTER_CLASSES)).alias("characters"), F.sum("documents").alias("documents")
+    )
     enough = medians.where(F.col("documents") >= rules.min_reference_documents)
     return pin(enough, overall=F.max(F.when(F.col("is_overall"), F.col("characters"))))
 
 
 def _word_references(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """Per language its commonest ``words`` without a comma, and their ``shares`` followed by that of all others."""
-    fold = F.pmod(F.xxhash64("text"), _FOLDS).alias("fold")
-    split = rows.where(F.col("lang").isNotNull()).select("lang", fold, _words(F.col("text")).alias("words"))
+    split = rows.where(F.col("lang").isNotNull()).select("lang", "fold", _words(F.col("text")).alias("words"))
     # Each document weighs the same. It also adds the empty word with its whole weight, which makes that the total.
     sized = split.select("lang", "fold", F.size("words").alias("size"), F.array_append("words", "").alias("words"))
     uses = sized.select("lang", "fold", "size", F.explode_outer("words").alias("word"))
