@@ -25,7 +25,9 @@ def with_insults(seed: int) -> str:
 
 def test_a_composition_equals_one_transducer_after_the_other():
     draw = random.Random(0)
-    first, second = (Transducer(0, lambda *_: (draw.randrange(4), draw.choice(list(Symbol)), draw.random())) for _ in "ab")
+    first, second = (
+        Transducer(0, lambda *_: (draw.randrange(4), draw.choice(list(Symbol)), draw.random())) for _ in "ab"
+    )
 
     def run(transducer: Transducer, symbols: list[int], weight: float) -> tuple[list[int], float]:
         state, written = 0, []
@@ -58,16 +60,22 @@ def test_clauses_decide_and_not_single_words(spark):
         "": False,
         None: False,
     }
-    assert {text: score >= 0.5 for text, score in zip(verdicts, toxicities(spark, list(verdicts)), strict=True)} == verdicts
+    assert {
+        text: score >= 0.5 for text, score in zip(verdicts, toxicities(spark, list(verdicts)), strict=True)
+    } == verdicts
 
 
 def test_intensifiers_and_targets_add_weight(spark):
-    scores = toxicities(spark, ["a fine day", "not an idiot", "an idiot", "a total idiot", "you idiot", "you total idiot"])
+    scores = toxicities(
+        spark, ["a fine day", "not an idiot", "an idiot", "a total idiot", "you idiot", "you total idiot"]
+    )
     assert scores == sorted(set(scores)) and 0 < scores[0] and scores[-1] < 1
 
 
 def test_clauses_are_reported_to_the_end_of_a_long_text(spark):
-    (clauses,) = column(score_toxicity(documents(spark, ["word " * 50_000 + ". I will hurt you"]), HAND_MADE), "toxic_clauses")
+    (clauses,) = column(
+        score_toxicity(documents(spark, ["word " * 50_000 + ". I will hurt you"]), HAND_MADE), "toxic_clauses"
+    )
     assert list(map(tuple, clauses)) == [(50_001, 50_005, "threat", 3.0)]
 
 
@@ -81,6 +89,12 @@ def test_learned_insults_carry_over_and_copies_teach_no_innocent_words(spark):
     assert [score >= 0.5 for score in scores] == [True] * 20 + [False] * 20
 
 
+def test_an_insult_that_never_comes_alone_is_learned(spark):
+    toxic = [f"gnarf gnarf {prose(seed, 40)} gnarf" + " zwonk zwonk" * (seed % 2) for seed in range(20)]
+    labelled = documents(spark, [*toxic, *map(prose, range(100, 150))]).withColumn("toxic", F.col("doc_id") < 20)
+    assert {entry[:3] for entry in train_toxicity(labelled).insults} == {"gna", "zwo"}
+
+
 def test_without_labels_only_threats_are_found(spark):
     model = train_toxicity(documents(spark, []).withColumn("toxic", F.lit(1)))
     assert model == ToxicityModel({})

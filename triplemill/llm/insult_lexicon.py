@@ -27,6 +27,9 @@ _MENTIONS_PER_DOSE, _TOKENS_PER_FURTHER_MENTION = 2, 200
 # An entry must have this share of its doses in toxic documents, and supply this much to this many of them.
 _MIN_PRECISION, _MIN_GAIN, _MIN_DOCUMENTS = 0.75, 0.5, 2
 
+# What a document that lacks nothing still counts, so that an insult which never comes alone is learned too.
+_SURPLUS_WORTH = 0.25
+
 # Doubt about an entry, counted as so many doses in clean documents.
 _DOUBT = 1.0
 
@@ -117,18 +120,20 @@ def _cover(holders: pa.Table, candidates: pa.Table) -> dict[str, float]:
     preference = _GAIN_PER_LETTER ** letters.clip(0, max(_STEM_LENGTHS))
     lacking, lexicon = np.ones(len(holders)), {}
     while len(numbers):
-        gains = np.round(np.bincount(numbers, np.minimum(amounts, lacking[documents]), len(clean)) - clean, 3)
+        surplus = (amounts - lacking[documents]).clip(0)
+        gains = np.round(np.bincount(numbers, amounts - (1 - _SURPLUS_WORTH) * surplus, len(clean)) - clean, 3)
+        support = np.bincount(numbers, np.where(lacking[documents] > 0, 1, _SURPLUS_WORTH), len(clean))
         # Gains only fall, so a candidate that is out once is out for good.
-        hopeful = (gains >= _MIN_GAIN) & (np.bincount(numbers, minlength=len(clean)) >= _MIN_DOCUMENTS)
+        hopeful = (gains >= _MIN_GAIN) & (support >= _MIN_DOCUMENTS)
         if not hopeful.any():
             break
         best = int((gains * hopeful * preference).argmax())
         entry = candidates["entry"][best].as_py()
         lexicon[entry] = float(toxic[best] / (toxic[best] + clean[best] + _DOUBT))
         supplied = np.bincount(documents, amounts * (numbers == best), len(lacking))
-        lacking -= supplied
+        lacking = (lacking - supplied).clip(0)
         amounts = amounts - supplied[documents] * _overlapping(entry, candidates["entry"])[numbers]
-        live = hopeful[numbers] & (amounts > 0) & (lacking[documents] > 0)
+        live = hopeful[numbers] & (amounts > 0)
         documents, numbers, amounts = documents[live], numbers[live], amounts[live]
     return lexicon
 

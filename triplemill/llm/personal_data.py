@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from triplemill.llm.arrays import list_offsets, offsets_of, owners, runs
 from triplemill.llm.columns import text_of, with_computed
 from triplemill.llm.personal_data_examples import KINDS, labelled_lines
+from triplemill.llm.sampling import fetch, hashed_sample
 from triplemill.llm.semi_crf import SemiMarkovTagger, Span
 from triplemill.llm.span_features import ANCHOR, luhn_sum
 from triplemill.llm.spans import redact
@@ -54,7 +55,7 @@ def train_tagger(labelled: DataFrame | None = None, max_examples: int = 8000, ep
     if labelled is None:
         return SemiMarkovTagger(KINDS).fit(labelled_lines(max_examples), epochs)
     lines = labelled.select(text_of("line").alias("line"), "spans")
-    sample = lines.orderBy(F.xxhash64("line", "spans")).take(max_examples)
+    sample = fetch(hashed_sample(lines, max_examples), max_examples)
     examples = [(row.line, [(span.kind, span.start, span.end) for span in row.spans or ()]) for row in sample]
     kinds = sorted({kind for _, spans in examples for kind, _, _ in spans})
     return SemiMarkovTagger(kinds or KINDS).fit(examples, epochs)

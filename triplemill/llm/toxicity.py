@@ -4,7 +4,6 @@ The grammar (:mod:`triplemill.llm.transducers`) and its function words are fixed
 abuse makes a text toxic, is learned from labelled documents, so it carries over to any language that has labels.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from triplemill.llm.arrays import sigmoid
 from triplemill.llm.columns import text_of, with_computed
 from triplemill.llm.insult_lexicon import learn_insults, matching_entries
+from triplemill.llm.sampling import hashed_sample
 from triplemill.llm.shingles import shingle_hashes
 from triplemill.llm.tokens import split_words_and_marks
 from triplemill.llm.transducers import Symbol, abuse_grammar
@@ -62,8 +62,7 @@ def train_toxicity(
     A group of copies or near copies counts about once, so that its innocent words are not taken for insults. Rows
     with a null label are ignored. Without toxic rows there are no insults, and only threats are found.
     """
-    rows = labelled.where(F.col(label).isNotNull())
-    chosen = rows.where(F.pmod(F.xxhash64("*"), math.ceil(rows.count() / max_examples) or 1) == 0)
+    chosen = hashed_sample(labelled.where(F.col(label).isNotNull()), max_examples)
     examples = chosen.select(text_of(text).alias("text"), (F.col(label).cast("int") == 1).alias("toxic"))
     sketched = with_computed(examples, F.col("text"), _extreme_shingles, "lowest long, highest long")
     with Workspace(labelled.sparkSession) as workspace:
