@@ -1,16 +1,19 @@
 """The Jaccard join finds exactly the links and groups that comparing all pairs does."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from triplemill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from triplemill.llm.prefix_join import overlap_bound
+from triplemill.llm.shingles import rare_first_sets
 from triplemill.scale.frames import literal_table
 from triplemill.scale.pinning import Workspace
 
@@ -40,10 +43,24 @@ def test_groups_equal_those_of_all_pairs(request, session, width, percent):
     assert sorted(map(tuple, found.collect())) == expected_groups(texts, width, percent)
 
 
+@pytest.mark.parametrize("max_fan", [100, 4, 3], ids=["one hop", "two hops", "three hops"])
+def test_sets_are_ordered_by_how_many_texts_of_the_whole_corpus_hold_each_shingle(spark, max_fan):
+    texts = [*drifting_texts(3, 200), "", *[prose(9)] * 100]
+    keyed = documents(spark, texts).select(F.col("text").cast("binary").alias("key"), "text")
+    found = rare_first_sets(keyed, parts=14, max_fan=max_fan, width=5, percent=1).collect()
+    holders = Counter(shingle for text in set(texts) for shingle in plain.shingle_set(text))
+    assert sorted(row.key.decode() for row in found) == sorted(set(texts))
+    for row in found:
+        doublings = sorted((holders[shingle] - 1).bit_length() for shingle in plain.shingle_set(row.key.decode()))
+        assert [token >> 57 for token in row.shared] == list(filter(None, doublings))
+
+
 def test_pairs_equal_those_of_all_pairs_down_to_the_threshold(spark):
     texts = [*dict.fromkeys(drifting_texts(7, 300)), "a b c d e f g h", "a b c d e f g h i"]
     found = similar_pairs(documents(spark, texts), Similarity(block_bytes=10_000)).collect()
-    assert sorted(((a, b), jaccard) for a, b, jaccard in found) == sorted(plain.jaccard_links(dict(enumerate(texts))).items())
+    assert sorted(((a, b), jaccard) for a, b, jaccard in found) == sorted(
+        plain.jaccard_links(dict(enumerate(texts))).items()
+    )
     assert (len(texts) - 2, len(texts) - 1, 0.8) in map(tuple, found)
 
 
@@ -66,7 +83,9 @@ def test_a_large_group_and_a_common_passage_cost_few_comparisons(spark, monkeypa
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1)
-    rows = [(5, text), (5, text), (7, text + " more"), (None, text), (8, ""), (8, ""), (9, None), (None, "alone"), (5, "b")]
+    rows = [
+        (5, text), (5, text), (7, text + " more"), (None, text), (8, ""), (8, ""), (9, None), (None, "alone"), (5, "b")
+    ]
     kept = drop_near_duplicates(literal_table(spark, [(*row, 0) for row in rows], "doc_id long, text string, key int"))
     expected = [(5, text), (8, ""), (8, ""), (9, None), (None, "alone"), (5, "b")]
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(str((*row, 0)) for row in expected)

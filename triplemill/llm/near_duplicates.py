@@ -21,16 +21,20 @@ from triplemill.scale.pinning import Pinned, Workspace, pin
 class Similarity:
     """Two texts link if their shingles of ``words`` words have a Jaccard similarity of ``percent`` or more.
 
-    ``block_bytes`` is how much text one task shingles at a time, and has no bearing on the result.
+    ``block_bytes`` is how much text one task shingles at a time, and ``max_fan`` how many blocks add up their counts
+    in one step. Neither has a bearing on the result.
     """
 
     words: int = 5
     percent: int = 80
     block_bytes: int = 3 << 20
+    max_fan: int = 8192
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.percent <= 100:
             raise ValueError("a shingle needs a word or more, and the similarity must be from 1 to 100 percent")
+        if self.block_bytes < 1 or self.max_fan < 2:
+            raise ValueError("a block needs a byte or more, and a step two blocks or more")
 
 
 def near_duplicate_groups(
@@ -102,7 +106,8 @@ def _rows_and_sets(
     texts = docs.select(F.col(key).alias("id"), _text_key(text).alias("key"), text_of(text).alias("text"))
     rows = workspace.pin(texts.select("id", "key", F.octet_length("text").alias("bytes")), bytes=F.sum("bytes"))
     blocks = math.ceil((rows.metrics["bytes"] or 1) / similarity.block_bytes)
-    return rows, workspace.pin(rare_first_sets(texts, blocks, similarity.words, similarity.percent))
+    sets = rare_first_sets(texts, blocks, similarity.max_fan, similarity.words, similarity.percent)
+    return rows, workspace.pin(sets)
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, key: str, text: str, workspace: Workspace) -> DataFrame:

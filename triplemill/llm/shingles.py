@@ -1,9 +1,7 @@
 """Turn texts into sets of word shingles, each ordered from the shingle rarest in the corpus to the commonest.
 
-Nearly all shingles occur once, and a shuffled row for each would weigh several times as much as the text. So texts
-are dealt into blocks, and shingles into as many buckets by their hash. A block sends each bucket one row that packs
-its distinct shingles and their counts. The bucket adds up all blocks and answers each with one byte per shingle.
-A block asks once about a shingle however often it holds it, so a passage that is everywhere overloads no bucket.
+Texts are dealt into blocks of bounded size, and each block learns from :mod:`triplemill.llm.rarity` how many texts of
+the whole corpus hold each of its shingles. It asks once about a shingle, however often it holds it.
 """
 
 from collections.abc import Iterator
@@ -15,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.arrays import firsts, from_bytes, hash_strings, mix, offsets_of, owners, text_bytes
+from triplemill.llm.arrays import firsts, hash_strings, mix, offsets_of, owners
+from triplemill.llm.rarity import QUESTIONS, Route, answer, rarities_in
 from triplemill.llm.tokens import split_words
 
 # A token is a shingle's rarity (0 for one text, then one more per doubling) above the leading bits of its hash.
@@ -28,30 +27,31 @@ _REMEMBERED_KEYS = 500_000
 class _Block(NamedTuple):
     """The distinct texts of a block, its distinct shingles in order of hash, and the texts that hold each."""
 
-    keys: pa.Array
+    keys: pa.ChunkedArray
     hashes: np.ndarray
     counts: np.ndarray
     holders: np.ndarray
 
 
-def rare_first_sets(texts: DataFrame, parts: int, width: int, percent: int) -> DataFrame:
+def rare_first_sets(texts: DataFrame, parts: int, max_fan: int, width: int, percent: int) -> DataFrame:
     """One row per distinct ``key`` of ``(key, text)``: the ``size`` of its set, and its ``shared`` tokens in order.
 
     Shingles that no other text has come first in the order and can be in no intersection, so they are left out.
     If they are so many that the rest is under ``percent`` of the set, ``shared`` is left empty too. ``parts`` is
-    the number of blocks and of buckets.
+    the number of blocks, and ``max_fan`` that of the buckets which one of them may ask.
     """
     thinned = texts.select("key", "text").mapInArrow(_first_copies, "key binary, text string")
-    blocks = thinned.withColumn("block", F.pmod(F.xxhash64("key"), parts)).groupBy("block")
+    dealt = thinned.withColumn("block", F.pmod(F.xxhash64("key"), parts)).repartition("block")
+    blocks, route = dealt.dropDuplicates(["block", "key"]).groupBy("block"), Route.among(parts, max_fan)
 
     def ask(block: pa.Table) -> pa.Table:
-        return _questions(block["block"][0].as_py(), _shingle(block, width), parts)
+        shingles = _shingle(block, width)
+        return route.questions(block["block"][0].as_py(), shingles.hashes, shingles.counts)
 
     def order(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _ordered_sets(_shingle(block, width), answers, percent)
+        return _ordered_sets(_shingle(block, width), rarities_in(answers), percent)
 
-    questions = blocks.applyInArrow(ask, "asker long, bucket long, checks binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_answers, "asker long, bucket long, rarities binary")
+    answers = answer(blocks.applyInArrow(ask, QUESTIONS), route)
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(order, "key binary, size long, shared array<long>")
 
 
@@ -84,41 +84,16 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _shingle(block: pa.Table, width: int) -> _Block:
-    keys = pc.unique(block["key"])
-    hashes, holders = shingle_hashes(block["text"].take(pc.index_in(keys, block["key"])).combine_chunks(), width)
+    hashes, holders = shingle_hashes(block["text"].combine_chunks(), width)
     order = np.argsort(hashes)
     hashes = hashes[order]
     first = firsts(hashes)
     pairs = np.sort((np.cumsum(first) - 1) << 32 | holders[order], kind="stable")
     pairs = pairs[firsts(pairs)]
-    return _Block(keys, hashes[first], np.bincount(pairs >> 32), pairs & 0xFFFFFFFF)
+    return _Block(block["key"], hashes[first], np.bincount(pairs >> 32), pairs & 0xFFFFFFFF)
 
 
-def _questions(asker: int, block: _Block, buckets: int) -> pa.Table:
-    """One row per bucket. Within it a shingle goes by 32 bits; if two share them, both merely seem commoner."""
-    bucket = ((block.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    starts = np.flatnonzero(firsts(bucket))
-
-    def packed(values: np.ndarray) -> pa.Array:
-        return from_bytes(values.astype(np.uint32), 4 * np.append(starts, len(bucket)), pa.binary())
-
-    addresses = {"asker": np.full(len(starts), asker), "bucket": bucket[starts]}
-    return pa.table({**addresses, "checks": packed(block.hashes), "counts": packed(block.counts)})
-
-
-def _answers(questions: pa.Table) -> pa.Table:
-    (checks, offsets), (counts, _) = (text_bytes(questions[name].combine_chunks()) for name in ("checks", "counts"))
-    checks, counts = checks.view(np.uint32), counts.view(np.uint32)
-    ordered = np.sort(checks.astype(np.int64) << 32 | np.arange(len(checks)))
-    places, shingle = ordered & 0xFFFFFFFF, np.cumsum(firsts(ordered >> 32)) - 1
-    rarities = np.empty(len(checks), np.uint8)
-    rarities[places] = np.frexp(np.bincount(shingle, counts[places]) - 1)[1][shingle]
-    packed = from_bytes(rarities, offsets // 4, pa.binary())
-    return questions.select(["asker", "bucket"]).append_column("rarities", packed)
-
-
-def _ordered_sets(block: _Block, answers: pa.Table, percent: int) -> pa.Table:
-    rarities = np.frombuffer(b"".join(answers.sort_by("bucket")["rarities"].to_pylist()), np.uint8)
+def _ordered_sets(block: _Block, rarities: np.ndarray, percent: int) -> pa.Table:
     tokens = rarities.astype(np.int64) << _HASH_BITS | (block.hashes >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
     shared = np.repeat(rarities > 0, block.counts)
     sizes = np.bincount(block.holders, minlength=len(block.keys))
