@@ -9,6 +9,7 @@ from tests.llm import plain
 from triplemill.llm.kdtree import KDTree
 from triplemill.llm.vector_search import quantise, top_inner_products
 from triplemill.scale.frames import literal_table
+from triplemill.scale.groups import top_per_group
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -28,6 +29,23 @@ def test_many_shards_and_blocks_give_the_exact_result(spark, width, spread):
     assert found == plain.top_inner_products(queries, rows, 7)
 
 
+def test_floors_from_earlier_waves_keep_the_hits_of_many_shards_few(spark, monkeypatch):
+    hits = []
+
+    def counted(candidates, *arguments):
+        hits.append(candidates.count())
+        return top_per_group(candidates, *arguments)
+
+    monkeypatch.setattr("triplemill.llm.vector_search.top_per_group", counted)
+    rows = dict(enumerate(np.random.default_rng(0).integers(-999, 999, (3000, 8)).tolist()))
+    queries = {key: rows[key] for key in range(10)}
+    assert search(
+        spark, queries.items(), rows.items(), k=3, shard_rows=10
+    ) == plain.top_inner_products(queries, rows, 3)
+    # The waves end at 1, 16, 256 and 300 shards. Without floors, each shard would give every query three hits.
+    assert len(hits) == 4 and sum(hits) < 150 * len(queries)
+
+
 def test_boxes_and_floors_spare_most_rows():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 3)).astype(float)
     ids, queries = np.arange(len(vectors)), vectors[:50]

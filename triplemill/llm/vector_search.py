@@ -1,23 +1,28 @@
 """Exact top-k search by inner product, with one KD-tree per shard of the vectors.
 
 Rows are dealt into shards and queries into blocks by a hash of their id, so equal vectors make no hot task. Each
-block first searches one shard. The k-th score that a query finds there is its floor in all other shards, where it
-prunes boxes and keeps weaker rows out of the final shuffle.
+block searches the shards in growing waves. The k-th score that a query has so far is its floor in the next wave,
+where it prunes boxes and keeps weaker rows out of the shuffle. A query therefore gets only a few hits per wave,
+however many shards there are.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.arrays import offsets_of
 from triplemill.llm.kdtree import KDTree
-from triplemill.scale.pinning import pin, pin_all
+from triplemill.scale.frames import literal_table
+from triplemill.scale.groups import top_per_group
+from triplemill.scale.pinning import Workspace, pin
 from triplemill.session import shuffle_partitions
 
-_ANSWERS = "block long, id long, vector array<long>, floor long, hits array<struct<id: long, score: long>>"
+# After each wave, a query has seen this many times as many shards as before it.
+_WAVE_GROWTH = 16
+
+_HITS = "query_id long, match_id long, score long"
 
 
 def quantise(vector: Column, scale: int = 1024) -> Column:
@@ -45,31 +50,36 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked, stored = pin_all(_usable(queries, key, vector), _usable(rows, key, vector))
-    blocks, shards = math.ceil(asked.rows / block_rows) or 1, math.ceil(stored.rows / shard_rows) or 1
-    # A search is small in bytes and long in time, so its partitions are fixed in number and never coalesced.
-    partitions = min(blocks * shards, shuffle_partitions(rows.sparkSession))
-    home = F.col("block") % shards
+    with Workspace(rows.sparkSession) as workspace:
+        asked, stored = (workspace.pin(_usable(side, key, vector)) for side in (queries, rows))
+        blocks, shards = math.ceil(asked.rows / block_rows) or 1, math.ceil(stored.rows / shard_rows) or 1
+        in_blocks = asked.frame.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+        in_shards = stored.frame.withColumn("shard", F.pmod(F.xxhash64("id"), shards))
 
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+        best, wave = literal_table(rows.sparkSession, [], f"{_HITS}, rank int"), range(1)
+        while wave:
+            floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("id", "floor")
+            hits = _search_tiles(in_blocks.join(floors, "id", "left"), in_shards, range(blocks), wave, k)
+            merged = top_per_group(best.drop("rank").union(hits), ["query_id"], [F.desc("score"), "match_id"], k)
+            best, wave = workspace.pin(merged).frame, range(wave.stop, min(shards, wave.stop * _WAVE_GROWTH))
+        return pin(best.select("query_id", "rank", "match_id", "score")).frame
 
-    def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(asking, shard, k)
 
-    def answers(asking: DataFrame, visited: Column) -> DataFrame:
-        copies = stored.frame.withColumn("shard", F.pmod(F.xxhash64("id"), shards)).withColumn("block", each(blocks))
-        tile = ("block", "shard")
-        left, right = (side.where(visited).repartition(partitions, *tile).groupBy(*tile) for side in (asking, copies))
-        return left.cogroup(right).applyInArrow(search, _ANSWERS)
+def _search_tiles(queries: DataFrame, rows: DataFrame, blocks: range, shards: range, k: int) -> DataFrame:
+    """The hits of each block of queries in each of these shards."""
 
-    in_blocks = asked.frame.withColumns({"block": F.pmod(F.xxhash64("id"), blocks), "floor": F.lit(None).cast("long")})
-    first = pin(answers(in_blocks.withColumn("shard", home), F.col("shard") == home)).frame
-    others = answers(first.drop("hits").withColumn("shard", each(shards)), F.col("shard") != home)
+    def each(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 
-    hits = first.union(others).select(F.col("id").alias("query_id"), F.inline("hits").alias("match_id", "score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id"))
-    return hits.select("query_id", rank.alias("rank"), "match_id", "score").where(F.col("rank") <= k)
+    def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search_shard(asking, shard, k)
+
+    visited = rows.where(F.col("shard").between(shards[0], shards[-1]))
+    sides = queries.withColumn("shard", each(shards)), visited.withColumn("block", each(blocks))
+    # A search is small in bytes and long in time, so its partitions are fixed in number and never coalesced.
+    partitions = min(len(blocks) * len(shards), shuffle_partitions(rows.sparkSession))
+    left, right = (side.repartition(partitions, "block", "shard").groupBy("block", "shard") for side in sides)
+    return left.cogroup(right).applyInArrow(search, _HITS)
 
 
 def _usable(frame: DataFrame, key: str, vector: str) -> DataFrame:
@@ -79,20 +89,15 @@ def _usable(frame: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def _search_shard(asking: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    """The queries again, with their hits in this shard and, where those are k, the last score as their floor."""
+    """For each query, the ``k`` best rows of a shard, as far as they reach its floor."""
     ids, scores = np.zeros((len(asking), k), np.int64), np.full((len(asking), k), -np.inf)
     if len(asking) and len(shard):
         queries, vectors = _exact_matrices(asking["vector"], shard["vector"])
         floors = np.array([-math.inf if floor is None else floor for floor in asking["floor"].to_pylist()], object)
         ids, scores = KDTree(shard["id"].to_numpy(), vectors).search(asking["id"].to_numpy(), queries, k, floors)
     found = scores > -np.inf
-    scores = np.where(found, scores, 0).astype(np.int64)
-    hits = pa.StructArray.from_arrays([ids[found], scores[found]], ["id", "score"])
-    return (
-        asking.select(["block", "id", "vector"])
-        .append_column("floor", pa.array(scores[:, -1], mask=~found[:, -1]))
-        .append_column("hits", pa.ListArray.from_arrays(offsets_of(found.sum(axis=1)), hits))
-    )
+    query_ids = asking["id"].to_numpy().repeat(found.sum(axis=1))
+    return pa.table({"query_id": query_ids, "match_id": ids[found], "score": scores[found].astype(np.int64)})
 
 
 def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
