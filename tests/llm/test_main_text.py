@@ -25,6 +25,9 @@ PAGES = [
     f"<article>{BODY.replace('<p>Short', ADVERT + '<p>Short')}{COMMENTS}</article>",
     f'<div class="q7">{LINKS}</div><div class="z2">{BODY}</div><div class="k9">{LINKS}</div>',
     f"<html><head><title>Bare</title></head><body>{BODY}",
+    f'<form id="page"><div id="menu">{LINKS}</div><div>{BODY}</div><div id="footer">Imprint</div></form>',
+    f'<div class="has-sidebar">{BODY}<div class="sidebar">{prose(9, 30)}</div></div>',
+    f"<div>{LINKS}</div><div>{BODY}</div><div><h3>Letters</h3>{COMMENTS.replace('comment', 'c4')}</div>",
 ]
 
 
@@ -62,6 +65,12 @@ def test_a_block_knows_its_path_and_its_links():
     assert second.path == first.path - {".one", "a"}
 
 
+def test_the_names_of_frames_are_left_out_and_what_lies_beyond_is_apart():
+    title, text, note = leaf_blocks("<form><main class=with-ads><h1>Title</h1><p><b>Some text</main><div><p>Note</div>")
+    assert (title.path, text.path, note.path) == ({"main", "h1"}, {"main", "p", "b"}, {"(apart)", "div", "p"})
+    assert [(block.up, block.down) for block in (title, text, note)] == [(0, 3), (1, 1), (2, 2)]
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     network, batch = BlockLabeller(), PageBatch([leaf_blocks(page) for page in ["", *PAGES]])
     network.weights = {name: weights.astype(float) for name, weights in network.weights.items()}
@@ -71,8 +80,8 @@ def test_the_gradient_is_the_slope_of_the_loss():
         return -np.log(np.where(truth, network.predict(batch), 1 - network.predict(batch))).sum()
 
     for name in network.weights:
-        before, gradient = loss(), network.gradients(batch, truth)[name]
-        network.weights[name][batch.cells if name == "path" else slice(None)] += 1e-7 * gradient
+        before, (rows, gradient) = loss(), network.gradients(batch, truth)[name]
+        network.weights[name][rows] += 1e-7 * gradient
         assert (loss() - before) / 1e-7 == pytest.approx((gradient**2).sum(), rel=1e-3), name
 
 

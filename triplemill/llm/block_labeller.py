@@ -9,17 +9,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from triplemill.llm.arrays import hash_strings, lockstep, offsets_of, owners, sigmoid
 from triplemill.llm.html_blocks import Block
 from triplemill.llm.lstm import LstmPass
 from triplemill.llm.tokens import split_words
 
-_PATH_CELLS, _WORD_CELLS, _MEASURES = 1 << 16, 32, 3
+_CELLS, _MEASURES = 1 << 16, 7
 _WIDTH, _HIDDEN = 16, 16
 
 _PAGES_PER_STEP = 24
-_LEARNING_RATES = {"path": 0.25, "text": 0.06, "forwards": 0.06, "backwards": 0.06, "output": 0.06}
+_LEARNING_RATES = {"path": 0.25, "words": 0.06, "measures": 0.1, "forwards": 0.1, "backwards": 0.1, "output": 0.1}
 
 
 class PageBatch:
@@ -33,28 +34,28 @@ class PageBatch:
         paths: dict[frozenset[str], int] = {}
         self.path_of_block = np.array([paths.setdefault(block.path, len(paths)) for block in blocks], int)
         self.paths, self.path_of_step = len(paths), owners(offsets_of([len(path) for path in paths]))
-        cells = [zlib.crc32(step.encode()) % _PATH_CELLS for path in paths for step in sorted(path)]
-        self.cells, self.cell_of_step = np.unique(np.array(cells, int), return_inverse=True)
-
-        words, offsets = split_words(pa.array([block.text for block in blocks], pa.string()))
-        lengths = np.diff(offsets)
-        places = owners(offsets) * _WORD_CELLS + (hash_strings(words) % _WORD_CELLS).astype(int)
-        counts = np.bincount(places, minlength=len(blocks) * _WORD_CELLS).reshape(-1, _WORD_CELLS)
-        measures = np.log1p(lengths.clip(0, 100)) / 2 - 1, [block.link_share for block in blocks]
+        step_cells = np.array([zlib.crc32(step.encode()) % _CELLS for path in paths for step in sorted(path)], int)
+
+        words, offsets = split_words(pc.ascii_lower(pa.array([block.text for block in blocks], pa.string())))
+        self.block_of_word, self.lengths = owners(offsets), np.diff(offsets).astype(np.float32)[:, None]
+        self.cells = {"path": step_cells, "words": (hash_strings(words) % _CELLS).astype(int)}
+
+        link_shares, ups, downs = np.array([block[2:] for block in blocks]).reshape(-1, 3).T
         sentence_ends = [block.text[-1] in ".!?" for block in blocks]
-        self.text = np.column_stack([counts / (lengths[:, None] + 4), *measures, sentence_ends]).astype(np.float32)
+        size, way = np.log1p(self.lengths.clip(0, 100)) / 2 - 1, (ups > 1, ups > 2, downs > 1, downs > 2)
+        self.measures = np.column_stack([size, link_shares, sentence_ends, *way]).astype(np.float32)
 
 
 class BlockLabeller:
-    """The weights of the network. A step of a path that training never saw adds nothing to a block's vector."""
+    """The weights of the network. A word, or step of a path, that training never saw adds nothing to a vector."""
 
     def __init__(self, seed: int = 0):
         random = np.random.default_rng(seed)
         recurrent = (_WIDTH + _HIDDEN + 1, 4 * _HIDDEN)
-        shapes = {"text": (_WORD_CELLS + _MEASURES, _WIDTH), "forwards": recurrent, "backwards": recurrent}
+        shapes = {"measures": (_MEASURES, _WIDTH), "forwards": recurrent, "backwards": recurrent}
         shapes["output"] = (2 * _HIDDEN + _WIDTH + 1,)
         self.weights = {name: random.normal(0, 0.15, shape).astype(np.float32) for name, shape in shapes.items()}
-        self.weights["path"] = np.zeros((_PATH_CELLS, _WIDTH), np.float32)
+        self.weights |= {name: np.zeros((_CELLS, _WIDTH), np.float32) for name in ("path", "words")}
 
     def predict(self, batch: PageBatch) -> np.ndarray:
         """For each block, the probability that it is main content."""
@@ -66,14 +67,13 @@ class BlockLabeller:
         batches = [(PageBatch(pages[part]), np.concatenate(labels[part])) for part in parts]
         squares = {name: np.full_like(weights, 0.01) for name, weights in self.weights.items()}
         for batch, truth in batches * epochs:
-            for name, gradient in self.gradients(batch, truth).items():
-                rows = batch.cells if name == "path" else slice(None)
+            for name, (rows, gradient) in self.gradients(batch, truth).items():
                 squares[name][rows] += gradient**2
                 self.weights[name][rows] -= _LEARNING_RATES[name] * gradient / np.sqrt(squares[name][rows])
         return self
 
-    def gradients(self, batch: PageBatch, truth: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of the summed cross-entropy. That for paths has a row for each of the batch's cells."""
+    def gradients(self, batch: PageBatch, truth: np.ndarray) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+        """For each array of weights, the rows that the batch uses and their gradient of the summed cross-entropy."""
         vectors, passes, joined = self._forward(batch)
         errors = sigmoid(joined @ self.weights["output"]) - truth.astype(joined.dtype)
         found = {"output": errors @ joined}
@@ -82,19 +82,26 @@ class BlockLabeller:
             found[name], input_errors = lstm.gradients(output_errors)
             vector_errors = vector_errors + input_errors
         vector_errors *= 1 - vectors**2
-        by_path = _sum_rows(vector_errors, batch.path_of_block, batch.paths)
-        by_cell = _sum_rows(by_path[batch.path_of_step], batch.cell_of_step, len(batch.cells))
-        return {**found, "text": batch.text.T @ vector_errors, "path": by_cell}
+        found["measures"] = batch.measures.T @ vector_errors
+        by_use = {
+            "path": _sum_rows(vector_errors, batch.path_of_block, batch.paths)[batch.path_of_step],
+            "words": (vector_errors / batch.lengths)[batch.block_of_word],
+        }
+        gradients = {name: (slice(None), gradient) for name, gradient in found.items()}
+        for name, cells in batch.cells.items():
+            rows, row_of_use = np.unique(cells, return_inverse=True)
+            gradients[name] = rows, _sum_rows(by_use[name], row_of_use, len(rows))
+        return gradients
 
     def _forward(self, batch: PageBatch) -> tuple[np.ndarray, dict[str, LstmPass], np.ndarray]:
-        paths = _sum_rows(self.weights["path"][batch.cells[batch.cell_of_step]], batch.path_of_step, batch.paths)
-        vectors = np.tanh(paths[batch.path_of_block] + batch.text @ self.weights["text"])
+        steps, words = (self.weights[name].take(cells, axis=0) for name, cells in batch.cells.items())
+        paths = _sum_rows(steps, batch.path_of_step, batch.paths)[batch.path_of_block]
+        texts = _sum_rows(words, batch.block_of_word, len(paths)) / batch.lengths
+        vectors = np.tanh(paths + texts + batch.measures @ self.weights["measures"])
         passes = {name: LstmPass(self.weights[name], vectors, steps) for name, steps in batch.directions.items()}
         bias = np.ones((len(vectors), 1), vectors.dtype)
         return vectors, passes, np.hstack([*(lstm.outputs for lstm in passes.values()), vectors, bias])
 
 
 def _sum_rows(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    sums = np.zeros((count, rows.shape[1]), rows.dtype)
-    np.add.at(sums, groups, rows)
-    return sums
+    return np.stack([np.bincount(groups, column, count) for column in rows.T], axis=1).astype(rows.dtype)

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements that do not interrupt a block of text.
@@ -30,6 +31,12 @@ _ENDED_BY = {
 # These enclose every block, and their classes describe the page as a whole.
 _PAGE = frozenset(["html", "head", "body"])
 
+# An element that holds the title and this share of the other text frames the page. Its name describes the layout,
+# as in "has-sidebar", so only these tags count for a frame. What lies outside the innermost frame is marked as apart.
+_FRAMED_SHARE = 0.3
+_FRAME_TAGS = frozenset(["article", "main"])
+_APART = frozenset(["(apart)"])
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
 
 # Python refuses to convert a decimal number of thousands of digits, and eight are beyond Unicode already.
@@ -37,14 +44,17 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
-    """A block's text, its tag path, and the share of its characters that lie in links.
+    """A block's text, its tag path, the share of its characters that lie in links, and the way from the block before.
 
-    The path holds the tag of each enclosing element and, after a dot, each word of their classes, ids and roles.
+    The path holds the tag of each enclosing element and, after a dot, each word of their classes, ids and roles. The
+    way leads ``up`` out of some block elements and ``down`` into others.
     """
 
     text: str
     path: frozenset[str]
     link_share: float
+    up: int
+    down: int
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -53,23 +63,82 @@ def leaf_blocks(html: str) -> list[Block]:
     # The last tag flushes all text. A comment or tag that never ends stays unread, as it does in a browser.
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "</html>")
     reader.end_block()
-    return reader.blocks
+    elements, leaves = reader.elements, reader.leaves
+    paths, earlier = _paths(elements, _frames(elements, leaves)), [0, *(leaf.element for leaf in leaves)]
+    return [
+        Block(leaf.text, paths[leaf.element], leaf.link_share, *_way(elements, before, leaf.element))
+        for leaf, before in zip(leaves, earlier, strict=False)
+    ]
 
 
 class _Element(NamedTuple):
+    """Elements are numbered as they start. Number 0 is the page."""
+
+    number: int
+    parent: int
     tag: str
-    path: frozenset[str]
+    steps: set[str]
     unseen: bool
+    linked: bool
     block_tag: str
 
 
+class _Leaf(NamedTuple):
+    text: str
+    element: int
+    link_share: float
+
+    @property
+    def prose(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
+
+def _frames(elements: list[_Element], leaves: list[_Leaf]) -> list[int]:
+    """The elements that frame the page, from the innermost. The title is the longest heading of the first level."""
+    headings = [leaf for leaf in leaves if elements[leaf.element].block_tag == "h1"]
+    title = max(headings, key=lambda leaf: leaf.prose, default=None)
+    around = [title.element if title else 0]
+    while around[-1]:
+        around.append(elements[around[-1]].parent)
+    rings = {number: ring for ring, number in enumerate(around)}
+    for element in elements:
+        rings.setdefault(element.number, rings[element.parent])
+    prose = [0.0] * len(around)
+    for leaf in leaves:
+        prose[rings[leaf.element]] += 0 if leaf is title else leaf.prose
+    held = list(accumulate(prose))
+    return [number for number, own in zip(around, held, strict=True) if own > _FRAMED_SHARE * held[-1]] or [0]
+
+
+def _paths(elements: list[_Element], frames: list[int]) -> list[frozenset[str]]:
+    paths, outer_frames = [frozenset()] * len(elements), set(frames[1:])
+    for element in elements:
+        inherited = paths[element.parent]
+        path = inherited if element.steps <= inherited else inherited | element.steps
+        if element.number in outer_frames:
+            path = path & _FRAME_TAGS | _APART
+        paths[element.number] = path & _FRAME_TAGS if element.number == frames[0] else path
+    return paths
+
+
+def _way(elements: list[_Element], start: int, end: int) -> tuple[int, int]:
+    up = down = 0
+    while start != end:
+        if start > end:
+            up, start = up + (elements[start].tag not in _INLINE), elements[start].parent
+        else:
+            down, end = down + (elements[end].tag not in _INLINE), elements[end].parent
+    return up, down
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open = [_Element("", frozenset(), False, "")]
+        self.leaves: list[_Leaf] = []
+        self.elements = [_Element(0, 0, "", set(), False, False, "")]
+        self._open = self.elements.copy()
         self._open_tags: Counter[str] = Counter()
-        self._pieces: list[tuple[str, frozenset[str]]] = []
+        self._pieces: list[tuple[str, _Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag not in _INLINE and tag not in _UNSEEN
@@ -89,8 +158,9 @@ class _BlockReader(HTMLParser):
             if value and name in ("class", "id", "role"):
                 steps.update(f".{word.lower()}" for word in _NAME_WORD.findall(value))
             unseen = unseen or name == "hidden" or (name == "style" and "display:none" in str(value).replace(" ", ""))
-        path = parent.path if steps <= parent.path else parent.path | steps
-        self._open.append(_Element(tag, path, unseen, parent.block_tag if tag in _INLINE else tag))
+        linked, block_tag = parent.linked or tag == "a", parent.block_tag if tag in _INLINE else tag
+        self.elements.append(_Element(len(self.elements), parent.number, tag, steps, unseen, linked, block_tag))
+        self._open.append(self.elements[-1])
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -101,19 +171,19 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
-            self._pieces.append((data, self._open[-1].path))
+            self._pieces.append((data, self._open[-1]))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...]>`` like a comment. Some versions of Python would fail on keywords they do not know."""
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        """Make a block of the text read since the last one. It takes the path of its longest piece."""
+        """Make a leaf of the text read since the last one. It belongs to the element of its longest piece."""
         pieces, self._pieces = self._pieces, []
         if pieces and (words := "".join(data for data, _ in pieces).split()):
-            sized = [(len(data.strip()), path) for data, path in pieces]
-            link_share = sum(size for size, path in sized if "a" in path) / sum(size for size, _ in sized)
-            self.blocks.append(Block(" ".join(words), max(sized, key=lambda piece: piece[0])[1], link_share))
+            sized = [(len(data.strip()), element) for data, element in pieces]
+            link_share = sum(size for size, element in sized if element.linked) / sum(size for size, _ in sized)
+            self.leaves.append(_Leaf(" ".join(words), max(sized, key=lambda piece: piece[0])[1].number, link_share))
 
     def _close(self, tag: str) -> None:
         closed = None

@@ -21,7 +21,7 @@ _INVENTED_ARTICLES = 50
 
 
 def train_labeller(
-    pages: DataFrame, html: str = "html", max_examples: int = 200, layouts: int = 1500, epochs: int = 3
+    pages: DataFrame, html: str = "html", max_examples: int = 200, layouts: int = 2000, epochs: int = 4
 ) -> BlockLabeller:
     """Fit a labeller without hand-made labels.
 

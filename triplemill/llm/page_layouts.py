@@ -1,7 +1,7 @@
 """Set articles into random page layouts, which gives training pages whose main content is known.
 
 The layouts vary in markup (landmark elements, classes, or neither) and in what surrounds and interrupts the article.
-The furniture is written in the words of other articles, so that vocabulary alone does not give it away.
+But for an occasional cue, the furniture is written in the words of other articles, so that no topic gives it away.
 """
 
 import random
@@ -26,6 +26,21 @@ _PARTS = {
     "neutral": ("section", "block body box col container content grid inner item layout page row text wrap wrapper"),
 }
 
+# Words that give a part away, in English, German, French and Spanish.
+_CUES = {
+    "menu": "about accueil contact home inicio kontakt login menu next previous startseite",
+    "footer": "© © © copyright datenschutz derechos droits impressum privacy reserved. rights terms",
+    "sidebar": "archive categories popular recommended related tags trending",
+    "notice": "accept accepter aceptar akzeptieren consent cookie cookies cookies. javascript",
+    "advert": "advertisement advertisement: anzeige buy publicidad publicité sponsored sponsored:",
+    "form": "abonnieren e-mail email newsletter password search submit subscribe suscríbete",
+    "sharing": "compartir follow partager print share teilen tweet",
+    "comments": "ago antworten comentarios comment commentaires comments kommentare replies reply says: wrote:",
+}
+
+# How a site marks its parts: the chance of a landmark element, and that of a telling class.
+_MARKUP = [(0.9, 1), (0.5, 1), (0.5, 1), (0, 1), (0, 1), (0, 0.8), (1, 0), (0.6, 0), (0, 0), (0, 0)]
+
 # The parts that may stand before, within and after an article, each with its chance of doing so.
 _BEFORE = {"notice": 0.3, "header": 0.6, "menu": 0.8, "form": 0.15, "advert": 0.4, "sidebar": 0.25}
 _WITHIN = {"advert": 0.06, "sidebar": 0.03, "sharing": 0.02, "form": 0.02, "notice": 0.01}
@@ -64,7 +79,7 @@ def is_furniture(step: str) -> bool:
 class _Layout:
     def __init__(self, words: Sequence[str], draw: random.Random):
         self._words, self._draw = words, draw
-        self._landmarks, self._classes = draw.choice([(0.9, 1), (0.5, 1), (0.5, 1), (0, 1), (0, 1), (0, 0.8), (0, 0)])
+        self._landmarks, self._classes = draw.choice(_MARKUP)
 
     def page(self, article: Sequence[str]) -> str:
         if self._chance(0.05):
@@ -74,53 +89,74 @@ class _Layout:
         main = self._wrap("article", self._article(article) + "".join(after[:inside]))
         beside = self._draw.randint(inside, len(after))
         middle = self._perhaps_in(self._draw.choice(["neutral", "article"]), main + "".join(after[inside:beside]))
-        return self._perhaps_in("neutral", "".join([*self._some(_BEFORE), middle, *after[beside:]]))
+        bands = "".join(self._some(_BEFORE)), middle, "".join(after[beside:])
+        return self._perhaps_in("neutral", "".join(self._perhaps_in("neutral", band) for band in bands))
 
     def _article(self, article: Sequence[str]) -> str:
         heading, *paragraphs = (_MARK + escape(text) for text in article)
-        title = self._draw.choice(["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", "<p>{}</p>", "<header><h1>{}</h1></header>"])
-        plain = self._draw.choice(["<p>{}</p>"] * 4 + ["<p>{}", "<div>{}</div>"])
-        others = "<p><b>{}</b></p>|<p><em>{}</em></p>|<p><span>{}</span></p>|<blockquote>{}</blockquote>|<pre>{}</pre>"
-        forms = [plain] * 24 + [*others.split("|"), "<ul><li>{}</li></ul>", "<table><tr><td>{}</td></tr></table>"]
+        titles = ["<h1>{}</h1>"] * 9 + ["<h2>{}</h2>", "<h2>{}</h2>", "<p>{}</p>", "<header><h1>{}</h1></header>"]
+        plain = self._draw.choice(["<p>{}</p>"] * 8 + ["<p>{}", "<div>{}</div>"] * 2 + ["<div><p>{}</p></div>"])
+        inline = [f"<p><{tag}>{{}}</{tag}></p>" for tag in ("b", "em", "i", "span", "strong")]
+        quoted = ["<blockquote>{}</blockquote>", "<blockquote><p>{}</p></blockquote>", "<pre><code>{}</code></pre>"]
+        forms = [plain] * 32 + [*inline, *quoted, "<ul><li>{}</li></ul>", "<section><p>{}</p></section>"]
         body = []
         for paragraph in paragraphs:
             if self._chance(0.1):
                 body.append("<{0}>{1}</{0}>".format(self._draw.choice(["h2", "h3"]), _MARK + self._text(2, 7)))
             if self._chance(0.05):
                 body.append(self._list(lambda: _MARK + self._text(2, 10)))
+            if self._chance(0.03):
+                body.append(self._table(lambda: _MARK + self._text(1, 4)))
             link = f" <a>{self._text(1, 3)}</a> {self._text(1, 6)}." if self._chance(0.15) else ""
             body.append(self._draw.choice(forms).format(paragraph + link))
-            body.extend(self._some(_WITHIN) if self._classes == 1 else ())
-        return title.format(heading) + self._perhaps_in("article", "".join(body))
+            body.extend(self._some({part: chance for part, chance in _WITHIN.items() if self._is_marked(part)}))
+        head = self._draw.choice(titles).format(heading)
+        if body and self._chance(0.12):
+            head = f"<div>{head}{body.pop(0)}</div>"
+        return head + self._perhaps_in("article", "".join(body))
+
+    def _is_marked(self, part: str) -> bool:
+        return self._classes == 1 or (self._landmarks == 1 and bool(_PARTS[part][0]))
 
     def _some(self, chances: dict[str, float]) -> list[str]:
-        return [self._wrap(part, self._furniture(part)) for part, chance in chances.items() if self._chance(chance)]
+        parts = [self._wrap(part, self._furniture(part)) for part, chance in chances.items() if self._chance(chance)]
+        return self._draw.sample(parts, len(parts)) if parts and self._chance(0.3) else parts
 
     def _furniture(self, part: str) -> str:
+        def text(least: int, most: int) -> str:
+            words = self._text(least, most).split() or [""]
+            if part in _CUES and self._chance(0.3):
+                words[self._draw.randrange(len(words))] = self._draw.choice(_CUES[part].split())
+            return " ".join(words)
+
         def link(most: int) -> str:
-            return f"<a>{self._text(1, most)}</a>"
+            return f"<a>{text(1, most)}</a>"
 
         def prose(most: int) -> str:
-            form = self._draw.choice(["<p>{}.</p>", "<p>{}.</p>", "<div>{}.</div>", "{}.", "{}"])
-            return form.format(self._text(3, most))
+            return paragraph.format(text(3, most))
 
-        def comment() -> str:
-            author = self._draw.choice(["", f"<div>{link(2)}</div>", f"<b>{self._text(1, 2)}</b>"])
-            return self._wrap(self._draw.choice(["comments", "comments", "neutral", "article"]), author + prose(60))
+        def comments() -> str:
+            author = self._draw.choice(["", "", "<div><a>{}</a></div>", "<b>{}</b>", "<span>{}</span>", "<p>{}</p>"])
+            said = [author.format(text(1, 3)) + prose(60) for _ in range(self._draw.randint(1, 8))]
+            holder = self._wrap(self._draw.choice(["comments", "comments", "neutral", "article"]), "{}")
+            return "".join(map(holder.format, said))
 
-        heading = "<{0}>{1}</{0}>".format(self._draw.choice(["h2", "h3", "h4"]), self._text(1, 3)) * self._chance(0.5)
+        paragraph = self._draw.choice(["<p>{}.</p>", "<p>{}.</p>", "<p>{}</p>", "<div>{}.</div>", "{}.", "{}"])
+        heading = "<{0}>{1}</{0}>".format(self._draw.choice(["h2", "h3", "h4"]), text(1, 3)) * self._chance(0.5)
         match part:
             case "menu" | "sharing":
                 return self._list(lambda: link(2)) if self._chance(0.7) else " | ".join(link(2) for _ in range(4))
             case "header":
                 return self._draw.choice([link(3), f"<h1>{link(3)}</h1>", prose(8), link(3) + prose(12)])
             case "sidebar":
-                return heading + self._draw.choice([self._list(lambda: link(9)), prose(50), link(8) + prose(30)])
+                links = self._list(lambda: link(9))
+                return heading + self._draw.choice([links, links + prose(40), prose(50), link(8) + prose(30)])
             case "comments":
-                return heading + "".join(comment() for _ in range(self._draw.randint(1, 5)))
+                return heading + comments()
             case "form":
-                return f"{heading}{prose(15) * self._chance(0.5)}<label>{self._text(1, 4)}</label><button>OK</button>"
-        return prose(30) + self._draw.choice(["", "", "", link(3), "<button>OK</button>", self._list(lambda: link(2))])
+                return f"{heading}{prose(15) * self._chance(0.5)}<label>{text(1, 4)}</label><button>OK</button>"
+        controls = self._draw.choice(["", "", "", link(3), "<button>OK</button>", self._list(lambda: link(2))])
+        return prose(30) + controls if self._chance(0.7) else controls + prose(30)
 
     def _wrap(self, part: str, html: str) -> str:
         landmarks, names = (choices.split() for choices in _PARTS[part])
@@ -139,6 +175,10 @@ class _Layout:
         items = "".join(f"<li>{item()}</li>" for _ in range(self._draw.randint(2, 6)))
         return f"<{tag}>{items}</{tag}>"
 
+    def _table(self, cell: Callable[[], str]) -> str:
+        rows = ("".join(f"<{tag}>{cell()}" for _ in range(3)) for tag in (self._draw.choice(["th", "td"]), "td"))
+        return f"<table><tr>{'<tr>'.join(rows)}</table>"
+
     def _text(self, least: int, most: int) -> str:
         count = self._draw.randint(least, most)
         start = self._draw.randint(0, max(0, len(self._words) - count))
