@@ -102,7 +102,9 @@ def components(texts: dict[int, str | None], width: int = 5, percent: int = 80)
 def top_inner_products(queries: dict[int, list[int]], rows: dict[int, list[int]], k: int) -> set[tuple[int, ...]]:
     found = set()
     for query_id, query in queries.items():
-        scores = {key: sum(map(math.prod, zip(query, row, strict=False))) for key, row in rows.items() if key != query_id}
+        scores = {
+            key: sum(map(math.prod, zip(query, row, strict=False))) for key, row in rows.items() if key != query_id
+        }
         best = sorted(scores, key=lambda key: (-scores[key], key))[:k]
         found |= {(query_id, rank, key, scores[key]) for rank, key in enumerate(best, 1)}
     return found

@@ -17,12 +17,16 @@ from triplemill.llm.toxicity import ToxicityModel, score_toxicity
 from triplemill.scale.frames import literal_table
 
 OPERATORS = {
-    "bpe": lambda _: partial(bpe.round_trip, codec=bpe.BytePairCodec.from_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))),
+    "bpe": lambda _: partial(
+        bpe.round_trip, codec=bpe.BytePairCodec.from_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
+    ),
     "personal data": lambda _: partial(find_personal_data, tagger=train_tagger(max_examples=100)),
     "secrets": lambda _: partial(find_secrets, limits={10: 0.05}),
     "quality": lambda docs: partial(judge_quality, references=fit_references(docs)),
     "likelihood": lambda docs: partial(score_likelihood, model=train_masked_model(docs, phases=1)),
-    "main text": lambda docs: partial(extract_main_text, labeller=train_labeller(docs, "text", layouts=50), html="text"),
+    "main text": lambda docs: partial(
+        extract_main_text, labeller=train_labeller(docs, "text", layouts=50), html="text"
+    ),
     "toxicity": lambda _: partial(score_toxicity, model=ToxicityModel({"one": 1.0})),
 }
 
@@ -37,7 +41,9 @@ def test_rows_and_other_columns_are_kept_without_a_shuffle(spark, odd_documents,
     nulls = literal_table(spark, [(None,) * 5] * 2, DOCUMENTS)
     # These bytes are corrupted on purpose: they are not UTF-8.
     broken = nulls.withColumn("text", F.unhex(F.lit("61FFE2")).cast("string"))
-    clashing = odd_documents.union(nulls).union(broken).withColumns(dict.fromkeys([*added, "words", "_key"], F.lit("mine")))
+    clashing = odd_documents.union(nulls).union(broken).withColumns(
+        dict.fromkeys([*added, "words", "_key"], F.lit("mine"))
+    )
     result = operator(clashing)
     rows = result.collect()
     assert result.columns == clashing.columns and len(rows) == len(ODD_TEXTS) + 4

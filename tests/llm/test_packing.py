@@ -46,7 +46,9 @@ def test_the_encoder_gives_the_ids_of_the_library(name):
 def test_every_token_is_placed_once_within_the_limits(sizes, limits, min_cut):
     examples = [Piece(number, 0, prompt + answer, answer) for number, (prompt, answer) in enumerate(sizes)]
     sequences = list(fill_sequences(examples, limits, min_cut))
-    assert all((np.sum([piece.demand for piece in sequence], axis=0) <= astuple(limits)).all() for sequence in sequences)
+    assert all(
+        (np.sum([piece.demand for piece in sequence], axis=0) <= astuple(limits)).all() for sequence in sequences
+    )
 
     def tokens(pieces: list[Piece]) -> list[tuple[int, int, bool]]:
         return sorted((own, start + at, at >= size - loss) for own, start, size, loss in pieces for at in range(size))

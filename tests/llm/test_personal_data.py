@@ -70,7 +70,9 @@ def test_held_out_lines_are_tagged_well(tagger):
 
 
 def test_pattern_spans_equal_those_of_plain_expressions(spark, tagger):
-    parts = [*"aab..@@--  +(1290\n_😀", "255", "256", "4111111111111111", "+44 20 7946 0000", "10.0.0.1", "x@example.org"]
+    parts = [
+        *"aab..@@--  +(1290\n_😀", "255", "256", "4111111111111111", "+44 20 7946 0000", "10.0.0.1", "x@example.org"
+    ]
     texts = ["".join(random.Random(seed).choices(parts, k=25)) for seed in range(400)]
     texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "0001.02.3.4", "4111 1111 1111 1112"]
     found = column(find_personal_data(documents(spark, texts), tagger), "personal_spans")
@@ -88,7 +90,9 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_the_rest(spark, tagger):
         prose(1, 2000): [],
     }
     found = column(find_personal_data(documents(spark, list(cases)), tagger), "personal_spans")
-    values = [[(span.kind, text[span.start : span.end]) for span in own] for text, own in zip(cases, found, strict=True)]
+    values = [
+        [(span.kind, text[span.start : span.end]) for span in own] for text, own in zip(cases, found, strict=True)
+    ]
     assert values == list(cases.values())
 
 
@@ -105,6 +109,10 @@ def test_redaction_replaces_overlapping_spans_once(spark, tagger):
 
 
 def test_a_tagger_learns_a_new_kind_from_a_labelled_table(spark):
-    rows = [(f"{cue} {n} here", [("badge", 6, 9)] * (cue == "badge")) for n in range(100, 300) for cue in ("badge", "floor")]
-    table = literal_table(spark, [*rows, (None, None)], "line string, spans array<struct<kind: string, start: int, end: int>>")
+    rows = [
+        (f"{cue} {n} here", [("badge", 6, 9)] * (cue == "badge")) for n in range(100, 300) for cue in ("badge", "floor")
+    ]
+    table = literal_table(
+        spark, [*rows, (None, None)], "line string, spans array<struct<kind: string, start: int, end: int>>"
+    )
     assert train_tagger(table).tag(["badge 777 here", "floor 777 here"]) == [[("badge", 6, 9)], []]

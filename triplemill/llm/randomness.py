@@ -56,7 +56,8 @@ def randomness_tests(token: Column) -> Column:
         centred = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, encoding.alphabet) - middle)
         return let(centred, lambda symbols: scores(encoding, symbols))
 
-    return let(let(_encoding(token), tested), lambda found: found.withField("p_value", _p_value(found, F.length(token))))
+    scored = let(_encoding(token), tested)
+    return let(scored, lambda found: found.withField("p_value", _p_value(found, F.length(token))))
 
 
 def _encoding(token: Column) -> Column:
@@ -78,7 +79,8 @@ def _class_chi_squared(token: Column, shares: Column) -> Column:
 def _uniformity_score(token: Column, alphabet: Column) -> Column:
     """Pearson's statistic over all symbols, made normal by the cube root of Wilson and Hilferty."""
     length, size = F.octet_length(token), F.length(alphabet)
-    squares = F.transform(F.split(alphabet, ""), lambda symbol: (length - F.octet_length(F.replace(token, symbol))) ** 2)
+    symbols = F.split(alphabet, "")
+    squares = F.transform(symbols, lambda symbol: (length - F.octet_length(F.replace(token, symbol))) ** 2)
     chi_squared, variance = _total(squares) * size / length - length, 2 / (9 * (size - 1))
     return (F.cbrt(chi_squared / (size - 1)) - 1 + variance) / F.sqrt(variance)
 

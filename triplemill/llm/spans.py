@@ -60,10 +60,7 @@ def redact(text: Column, spans: Column, placeholder: str) -> Column:
 
     def in_order(ordered: Column) -> Column:
         # A substring is sought from the start of its text each time, while a slice of an array is not.
-        return let(
-            _running(ordered.end, F.greatest),
-            lambda covered: let(F.split(text, ""), lambda characters: rewritten(ordered, covered, characters)),
-        )
+        return let(ordered, _running(ordered.end, F.greatest), F.split(text, ""), rewritten)
 
     bounds = F.transform(spans, lambda span: F.struct(span.start.alias("start"), span.end.alias("end")))
     return F.when(F.size(spans) > 0, let(F.sort_array(bounds), in_order)).otherwise(text)
@@ -76,4 +73,4 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
         stride = F.call_function("shiftleft", F.lit(1), power)
         return F.transform(totals, lambda own, at: combine(own, F.coalesce(F.get(totals, at - stride), F.lit(0))))
 
-    return let(numbers, lambda bound: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound)).cast("int")), bound, widen))
+    return let(numbers, lambda own: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(own)).cast("int")), own, widen))
