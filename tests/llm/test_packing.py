@@ -89,6 +89,18 @@ def test_prompts_bear_no_loss_and_sequences_are_padded(spark, encoder):
     assert [tuple(segment) for segment in sequence.segments] == [(0, 8, 2, "a", 0), (8, 2, 2, "b", 0)]
 
 
+def test_whole_exchanges_are_packed_close_to_the_bound_of_the_tightest_limit(spark, encoder, corpus_dir):
+    turns = spark.read.parquet(f"{corpus_dir}/conversations.parquet")
+    asked = turns.selectExpr("*", "lag(text) OVER (PARTITION BY conv_id ORDER BY turn) AS question")
+    exchanges, limits = asked.where("role = 'assistant'").coalesce(1), Limits(4096, 9, 3300)
+    pieces = pack_examples(exchanges, encoder, 1, limits, key="conv_id", prompt="question").collect()
+    used = defaultdict(lambda: np.zeros(3))
+    for piece in pieces:
+        used[piece.sequence_id] += piece.length, 1, piece.loss_tokens
+    shares = np.array(list(used.values())) / astuple(limits)
+    assert len(pieces) == exchanges.count() and shares.max() <= 1 and shares.mean(axis=0).max() > 0.9
+
+
 def test_rows_with_null_or_repeated_keys_are_all_packed(spark, encoder):
     rows = literal_table(spark, [(None, "a", 0), (1, "a", 0), (1, "a", 0)], "doc_id long, text string, start int")
     assert sorted(str(row.example_id) for row in pack_examples(rows, encoder, 1).collect()) == ["1", "1", "None"]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from triplemill.llm.arrays import list_offsets, offsets_of, runs
+from triplemill.llm.arrays import list_offsets, runs
 from triplemill.llm.columns import text_of
 from triplemill.llm.word_cache import ID_LISTS, WordCache, spell_bytes
 from triplemill.scale.frames import with_column_once
@@ -29,6 +29,10 @@ from triplemill.scale.frames import with_column_once
 _POOL_EXAMPLES = 2048
 _POOL_TOKENS = 4 << 20
 
+# The dot product is divided by this power of a piece's size. At 0 the largest would always go first, and leave small
+# ones that run out of segments; at 1 large ones would be left over.
+_SIZE_DISCOUNT = 0.8
+
 # A byte-level tokenizer writes a byte as its Latin-1 character, or if that is not visible, as the next from U+0100.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_LETTERS = "".join(chr(0x100 + _INVISIBLE_BYTES.index(n) if n in _INVISIBLE_BYTES else n) for n in range(256))
@@ -134,7 +138,10 @@ def pack_examples(
 
 
 def assemble_sequences(pieces: DataFrame, tokens: int, pad_id: int) -> DataFrame:
-    """One row per sequence: its ``ids``, padded to ``tokens``, and the ``segments`` that masks are made from."""
+    """One row per sequence: its ``ids``, padded to ``tokens``, and the ``segments`` that masks are made from.
+
+    Pass saved pieces: a task that is run again on rows in another order would fill its sequences differently.
+    """
     segment = F.struct("offset", "length", "loss_tokens", "example_id", "start")
     joined = F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)")
     padded = F.rpad(joined, tokens * _ID_FORMAT.itemsize, F.lit(np.array(pad_id, _ID_FORMAT).tobytes()))
@@ -149,19 +156,23 @@ def fill_sequences(examples: list[Piece], limits: Limits, min_cut: int | None =
     demands = np.array([piece.demand for piece in waiting], float).reshape(-1, 3).T.copy()
     # Demands count as shares of their limit, and more so the more sequences that limit alone would call for.
     weights = demands.sum(axis=1) / capacity / capacity / capacity
-    unplaced = np.ones(len(waiting), bool)
 
+    def discount(demand: np.ndarray) -> np.ndarray:
+        return (weights @ np.square(demand)) ** (-_SIZE_DISCOUNT / 2)
+
+    discounts, unplaced = discount(demands), np.ones(len(waiting), bool)
     while unplaced.any():
         sequence, free = [], capacity.copy()
         while free[0] and free[1]:
             fits = unplaced & (demands[0] <= free[0]) & (demands[2] <= free[2])
-            chosen = int(((weights * free) @ demands * (fits if fits.any() else unplaced)).argmax())
+            chosen = int(((weights * free) @ demands * discounts * (fits if fits.any() else unplaced)).argmax())
             head, rest = waiting[chosen].cut(int(free[0]), int(free[2]))
             if not unplaced[chosen] or (rest.length and not (min_cut and head.length >= min_cut)):
                 break
             sequence.append(head)
             free -= head.demand
             waiting[chosen], demands[:, chosen], unplaced[chosen] = rest, rest.demand, rest.length > 0
+            discounts[chosen] = discount(demands[:, chosen]) if rest.length else 0
         yield sequence
 
 
