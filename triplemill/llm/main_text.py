@@ -13,6 +13,7 @@ from triplemill.llm.block_labeller import BlockLabeller, PageBatch
 from triplemill.llm.columns import text_of, with_computed
 from triplemill.llm.html_blocks import Block, leaf_blocks
 from triplemill.llm.page_layouts import invented_article, is_furniture, labelled_page
+from triplemill.llm.sampling import fetch, hashed_sample
 
 # Only pages up to this size are fetched as examples, and a layout takes at most this many blocks of an article.
 _MAX_EXAMPLE_BYTES = 200_000
@@ -25,14 +26,13 @@ def train_labeller(
 ) -> BlockLabeller:
     """Fit a labeller without hand-made labels.
 
-    Up to ``max_examples`` pages that have an ``article`` element are chosen by hash and labelled by their own markup.
-    Their articles, and invented ones, are also set into random ``layouts``, from which the labeller learns pages that
-    lack such markup. An empty table therefore gives a usable labeller too.
+    Up to ``max_examples`` pages are chosen by hash, and those that have an ``article`` element are labelled by their
+    own markup. Their articles, and invented ones, are also set into random ``layouts``, from which the labeller
+    learns pages that lack such markup. An empty table therefore gives a usable labeller too.
     """
-    source = pages.select(text_of(html).alias("html"))
-    marked = source.where(F.col("html").contains("<article") & (F.octet_length("html") <= _MAX_EXAMPLE_BYTES))
-    chosen = marked.withColumn("lot", F.xxhash64("html")).orderBy("lot").take(max_examples)
-    sample = [leaf_blocks(row.html) for row in chosen]
+    chosen = hashed_sample(pages.select(text_of(html).alias("html")), max_examples)
+    marked = chosen.where(F.col("html").contains("<article") & (F.octet_length("html") <= _MAX_EXAMPLE_BYTES))
+    sample = [leaf_blocks(row.html) for row in fetch(marked, max_examples)]
     examples = [(blocks, labels) for blocks in sample if any(labels := _labels_by_markup(blocks))]
 
     draw = random.Random(0)
