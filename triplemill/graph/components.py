@@ -7,6 +7,7 @@ over many tasks like any others, and no task ever needs a whole component.
 
 import sys
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import count
 
 import numpy as np
@@ -31,12 +32,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame) -> Pinned:
-    """``(node, component)`` for two columns of non-null ids of one type. A component is named by its smallest id."""
+    """``(node, component)`` for two columns of non-null ids of one type. A component is named by its smallest id.
+
+    Only the result stays in the working space, until the caller releases it.
+    """
     local, layers = _merge_in_tasks(edges), []
     for iteration in count():
         roots = local.frame.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("largest"))
-        layer = pin(roots, disputed=F.count_if(F.col("component") != F.col("largest")))
-        layers.append(layer.view(layer.frame.drop("largest")))
+        layer = pin_as_table(roots, disputed=F.count_if(F.col("component") != F.col("largest")))
+        layers.append(replace(layer, frame=layer.frame.drop("largest")))
         with local:
             if not layer.metrics["disputed"]:
                 break
@@ -47,8 +51,9 @@ def connected_components(edges: DataFrame) -> Pinned:
 
     labels = layers.pop()
     for layer in reversed(layers):
-        merged = balanced_join(layer.frame, labels.renamed("component", "merged"), "component", "left")
-        labels = pin(merged.select("node", F.coalesce("merged", "component").alias("component")))
+        with layer, labels:
+            merged = balanced_join(layer.frame, labels.renamed("component", "merged"), "component", "left")
+            labels = pin_as_table(merged.select("node", F.coalesce("merged", "component").alias("component")))
     return labels
 
 
