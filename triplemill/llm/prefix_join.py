@@ -35,7 +35,7 @@ class PrefixJoin:
 
     def __init__(self, sets: Pinned, percent: int, workspace: Workspace):
         self._sets = sets.view(sets.frame.where(F.size("shared") > 0))
-        self._percent, self._pin = percent, workspace.pin
+        self._percent, self._workspace, self._pin = percent, workspace, workspace.pin
         needed = F.expr(f"(size * {percent} + 99) div 100")
         prefix = F.slice("shared", 1, (F.size("shared") - needed + 1).cast("int"))
         prefixes = self._sets.frame.select("key", "size", F.size("shared").alias("length"), prefix.alias("prefix"))
@@ -59,7 +59,7 @@ class PrefixJoin:
         verdicts, postings, cost = [], self._postings.frame, None
         for turn in count():
             verdicts.append(self._verify(self._candidates(self._with_leaders(postings, turn)), verdicts))
-            labels = _connect(verdicts)
+            labels = self._connect(verdicts)
             unsettled, earlier_cost = self._unsettled(postings, labels), cost
             postings, cost = unsettled.frame, unsettled.metrics["cost"] or 0
             if cost <= _PAIRS_PER_POSTING * self._postings.rows or (earlier_cost and 2 * cost > earlier_cost):
@@ -67,7 +67,7 @@ class PrefixJoin:
         if not cost:
             return labels
         verdicts.append(self._verify(self._candidates(self._across_components(postings)), verdicts))
-        return _connect(verdicts) if verdicts[-1].metrics["links"] else labels
+        return self._connect(verdicts) if verdicts[-1].metrics["links"] else labels
 
     def _may_link(self, size: Column, remain: Column, other_size: Column, other_remain: Column) -> Column:
         """The positional filter: the sets share at most the tokens that remain in both."""
@@ -124,6 +124,10 @@ class PrefixJoin:
         hosts = unsettled.select(*_POSTING, "in_main", "component")
         return tiled_join(self._pin(hosts), self._pin(visitors), ["token", "in_main"])
 
+    def _connect(self, verdicts: list[Pinned]) -> Pinned:
+        links = union_all(part.frame.where("linked").select("a", "b") for part in verdicts)
+        return self._workspace.enter_context(connected_components(links))
+
     def _verify(self, pairs: DataFrame, earlier: Sequence[Pinned] = ()) -> Pinned:
         for verdicts in earlier:
             pairs = pairs.join(verdicts.frame.select("a", "b"), ["a", "b"], "left_anti")
@@ -148,10 +152,6 @@ def _as_partner(postings: DataFrame, *keys: str) -> DataFrame:
     return postings.select("token", *keys, F.struct(*fields).alias("other"))
 
 
-def _connect(verdicts: list[Pinned]) -> Pinned:
-    return connected_components(union_all(part.frame.where("linked").select("a", "b") for part in verdicts))
-
-
 def _verdicts(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Intersect each pair that passes the suffix filter. For the others, the intersection is the filter's bound."""
 
