@@ -63,15 +63,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply all stages to the documents, and return the last table.
 
-    Each stage is written as Parquet under its name in ``out``, or else in the shared working space, and the next one
-    reads it from there. A lost executor therefore never costs more than part of one stage.
+    Each stage is written as Parquet, and the next one reads it from there, so a lost executor never costs more than
+    part of one stage. The tables stay under their names in ``out``. Without it they go to the shared working space,
+    where each is removed once the next is complete.
     """
-    out = out or ScratchFolder(spark, "corpus").path
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), filesystem.join(out, name)
+        result, scratch = stage(spark, docs, sf_dir), ScratchFolder(spark, name)
+        path = filesystem.join(out, name) if out else scratch.path
         write_table(result, path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        if earlier:
+            earlier.remove()
+        docs, earlier = spark.read.schema(result.schema).parquet(path), scratch
     return docs
 
 
