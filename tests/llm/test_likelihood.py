@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.samples import column, documents
 from triplemill.llm.likelihood import score_likelihood, train_masked_model
-from triplemill.llm.window_network import WindowNetwork
+from triplemill.llm.window_network import VOCABULARY_SIZE, WindowNetwork
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,14 @@ def test_held_out_text_is_predicted_from_both_sides(spark):
     assert natural < math.log(20) / 4 and shuffled > math.log(40) and unknown > math.log(40)
 
 
+def test_the_vocabulary_holds_the_commonest_tokens_of_all_rows(spark):
+    words = [f"w{number}" for number in range(50_000)]
+    texts = [" ".join(words[:end]) for end in (50_000, 40_000, 20_000, 10)]
+    model = train_masked_model(documents(spark, texts), epochs=0)
+    tied = sorted(words[20_000:40_000])[: VOCABULARY_SIZE - 20_001]
+    assert set(model.vocabulary.to_pylist()) == {"", *words[:20_000], *tied}
+
+
 def test_texts_without_tokens_score_zero_even_with_an_empty_corpus(spark, odd_documents):
     rows = sorted(score_likelihood(odd_documents, train_masked_model(documents(spark, []))).collect())
     assert [(row.n_tokens, row.pseudo_log_likelihood, row.nats_per_token) for row in rows[:2]] == [(0, 0.0, None)] * 2

@@ -7,6 +7,7 @@ copy of the network on its share of the rows, and Spark averages the copies. A l
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from triplemill.llm.arrays import owners, runs, text_bytes
 from triplemill.llm.columns import text_of, with_computed
 from triplemill.llm.tokens import Tokens, split_words_and_marks
 from triplemill.llm.window_network import VOCABULARY_SIZE, WindowNetwork
+from triplemill.scale.pinning import Workspace
 
 # No token is empty, so the empty string can stand for all tokens outside the vocabulary.
 _UNKNOWN = ""
@@ -90,14 +92,26 @@ def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") ->
 
 def _unigram_model(texts: DataFrame) -> MaskedModel:
     partial_counts = texts.mapInArrow(_count_tokens, "token string, uses long")
-    totals = partial_counts.groupBy("token").agg(F.sum("uses").alias("uses"))
-    counts = dict(totals.orderBy(F.desc("uses"), "token").take(VOCABULARY_SIZE))
+    with Workspace(texts.sparkSession) as workspace:
+        counts = _commonest(workspace.pin(partial_counts.groupBy("token").agg(F.sum("uses").alias("uses"))).frame)
     all_tokens = counts.pop(_UNKNOWN, 0)
     counts[_UNKNOWN] = all_tokens - sum(counts.values()) + 1
     vocabulary = sorted(counts, key=lambda token: (-counts[token], token))
     return MaskedModel(pa.array(vocabulary), WindowNetwork(np.array([counts[token] for token in vocabulary])))
 
 
+def _commonest(totals: DataFrame) -> dict[str, int]:
+    """The tokens that fill the vocabulary, ties going to the smaller one.
+
+    Each task would send a whole vocabulary of candidates, so a histogram first tells which tokens are too rare.
+    """
+    by_bits = dict(totals.groupBy(F.length(F.bin("uses"))).count().collect())
+    commonest_first = sorted(by_bits, reverse=True)
+    reached = zip(commonest_first, accumulate(map(by_bits.get, commonest_first)), strict=True)
+    least = next((2 ** (bits - 1) for bits, tokens in reached if tokens >= VOCABULARY_SIZE), 0)
+    return dict(totals.where(F.col("uses") >= least).orderBy(F.desc("uses"), "token").take(VOCABULARY_SIZE))
+
+
 def _trained(model: MaskedModel, texts: DataFrame) -> MaskedModel:
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(model.network.counts, model.network.weights)
