@@ -3,6 +3,7 @@
 import gzip
 import json
 from collections import Counter
+from functools import partial
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -13,16 +14,16 @@ from triplemill import cli, schemas
 from triplemill.operators import tables
 from triplemill.operators.names import build_names
 from triplemill.operators.timeline import events_between
-from triplemill.operators.triples import include_predicates, select_prefixes
+from triplemill.operators.triples import exclude_lines, include_predicates, select_prefixes
 from triplemill.plans.build import Build, StepReport, save_facts, save_triples
 from triplemill.rules import RuleBook, default_rules
 from triplemill.scale import pinning
 from triplemill.scale.joins import balanced_join
 from triplemill.scale.pinning import pin
 from triplemill.session import VOCABULARY_PREFIX
-from triplemill.sources.dump import read_dump
+from triplemill.sources.dump import copy_dump, read_dump
 from triplemill.sources.rule_lists import read_rule_book
-from triplemill.sources.tables import read_numbered, read_table
+from triplemill.sources.tables import counted, read_numbered, read_table
 from triplemill.sources.versions import MissingInputError, superseded
 from triplemill.vocabulary import DEFAULT_VOCABULARY
 
@@ -138,12 +139,16 @@ def test_other_readers_see_only_the_latest_build(spark, dump, tmp_path):
     assert bag(spark.read.parquet(people)) == bag(spark.read.parquet(people, recursiveFileLookup=True)) == PEOPLE
 
 
-def test_excluded_lines_of_one_large_file_are_not_shuffled(spark, dump, tmp_path):
-    frames, shuffled = type(spark.range(0)), []
-    repartition = frames.repartition
-    with patch.object(frames, "repartition", lambda frame, *keys: shuffled.append(frame) or repartition(frame, *keys)):
-        Build(spark, str(tmp_path), default_rules()).run_step(1, dump)
-    assert all(frame.count() == len(DUMP) - 1 for frame in shuffled)
+def test_one_large_file_is_filtered_by_several_tasks_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "dump.gz").write_bytes(gzip.compress("\n".join(DUMP * 50).encode()))
+    keep = partial(exclude_lines, rules=default_rules()["exclude"])
+    with (
+        patch("triplemill.sources.dump.counted", wraps=counted) as written,
+        patch("pyspark.SparkContext.defaultParallelism", 8),
+    ):
+        copied = copy_dump(spark, str(tmp_path / "dump.gz"), str(tmp_path / "out"), keep, lines_per_file=100)
+    assert copied == 50 * (len(DUMP) - 1) and "Exchange" not in plan_of(written.call_args.args[0])
+    assert len({file.name.split("-")[1] for file in (tmp_path / "out").rglob("*.gz")}) == 8
 
 
 def test_facts_are_not_saved_in_order_to_join_a_large_dictionary(huge):

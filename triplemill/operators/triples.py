@@ -90,10 +90,9 @@ def _equals_any(term: Column, rules: tuple[str, ...]) -> Column:
 
 @column_function
 def _states_any(line: Column, rules: tuple[str, ...]) -> Column:
-    """Whether a line is a triple with one of the predicates. It is read only up to its second tab."""
-    # In a line that has no second tab, the field runs on into the added line feed, and so equals no rule.
-    first_two = F.substring_index(F.concat(line, F.lit("\n")), "\t", 2)
-    return _equals_any(F.substring_index(first_two, "\t", -1), rules)
+    """Whether a line is a triple with one of the predicates."""
+    # In a line that has no second tab, the second field is the added line feed or runs on into it, so it is no rule.
+    return _equals_any(F.split(F.concat(line, F.lit("\n\t\n")), "\t", 3)[1], rules)
 
 
 @column_function

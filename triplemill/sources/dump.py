@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.scale.frames import literal_table
+from triplemill.scale.frames import literal_table, union_all
 from triplemill.scale.ordering import Order, number_blocks
 from triplemill.scale.pinning import pin
 from triplemill.sources import filesystem
@@ -28,8 +28,10 @@ _MIN_LINES_PER_FILE = 100_000
 _MAX_LINES_PER_FILE = 8_000_000
 _BYTES_PER_FEW_LINES = 32
 
-# A gzip file that is this many times a core's share of the input holds up the whole job.
+# A gzip file that is this many times a core's share of the input holds up the whole job, so several tasks share it.
+# Each of them has to inflate all of it, and with more readers than this, that is nearly all they do.
 _OVERSIZED_SHARES = 4
+_MOST_READERS = 8
 
 _REMEDY = "check the path of the dump"
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
@@ -89,9 +91,9 @@ def copy_dump(
 ) -> int:
     """Copy the lines that ``keep`` leaves of a dump as gzip text, byte for byte, and return their number.
 
-    Each run of consecutive lines gets a subfolder, and the paths ascend in dump order, so no global sort is
-    needed, and evenly sized files are not shuffled at all. If one gzip file is oversized, its reader inflates and
-    filters, and only the lines that stay are dealt out to all tasks for compressing.
+    Each run of consecutive lines gets a subfolder, and the paths ascend in dump order, so no line is shuffled. If a
+    gzip file is oversized, a few tasks take its runs in turn. Each inflates the whole file, which is cheap, but
+    filters and compresses only its own runs.
     """
     source = resolve(spark, source, _REMEDY)
     total, largest = _sizes(spark, source)
@@ -100,8 +102,9 @@ def copy_dump(
     # The offset gives all run numbers the same count of digits, so that their folders sort by name.
     run = F.call_function("div", "pos", F.lit(max(length, 2))) + 10**18
 
-    lines = keep(_read_bytes_as_lines(spark, source))
-    kept, observation = counted(lines.repartition(run) if largest >= _OVERSIZED_SHARES * per_core else lines)
+    lines, shares = _read_bytes_as_lines(spark, source), largest // max(per_core, 1)
+    readers = min(shares, _MOST_READERS) if shares >= _OVERSIZED_SHARES else 1
+    kept, observation = counted(union_all(keep(lines.where(run % readers == turn)) for turn in range(readers)))
     ordered = kept.withColumn("run", run).sortWithinPartitions("run", "pos").select("run", "line")
     ordered.write.partitionBy("run").options(**_FAST_GZIP).text(str(target), lineSep="\n")
     return observation.get["rows"]
