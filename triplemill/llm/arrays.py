@@ -18,6 +18,12 @@ def runs(sizes: Sequence[int], limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
 
 
+def release_memory() -> None:
+    """Hand back what earlier tasks of this worker have freed. NumPy and Arrow cannot reuse each other's leftovers."""
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(sizes: Sequence[int]) -> np.ndarray:
     """Where each sequence starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from triplemill.llm.arrays import runs
+from triplemill.llm.arrays import release_memory, runs
 from triplemill.scale.frames import with_column_once
 
 
@@ -50,6 +50,7 @@ def with_computed(frame: DataFrame, source: Column, compute: Callable[[pa.Array]
 
     @F.arrow_udf(struct)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             sizes = batch.value_lengths() if pa.types.is_list(batch.type) else pc.binary_length(batch)
             for run in runs(sizes.to_numpy()):

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.arrays import firsts, list_offsets, owners, runs
+from triplemill.llm.arrays import SLICE_BYTES, firsts, list_offsets, owners, runs
 from triplemill.llm.columns import with_computed
 from triplemill.llm.tokens import split_words_and_marks
 
@@ -104,7 +104,8 @@ def _doses(texts: pa.Array) -> _Doses:
 
 def _sum_doses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for run in runs(pc.binary_length(batch["text"]).to_numpy()):
+        # Each token is held once more for each of its stems, so the slices are that much smaller.
+        for run in runs(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES // len(_STEM_LENGTHS)):
             entries, text_numbers, entry_numbers, amounts = _doses(batch["text"][run])
             toxic = batch["toxic"][run].to_numpy(zero_copy_only=False)[text_numbers]
             parts = {"documents": toxic, "toxic": amounts * toxic, "clean": amounts * ~toxic}

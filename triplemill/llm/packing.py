@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from triplemill.llm.arrays import list_offsets, runs
+from triplemill.llm.arrays import list_offsets, release_memory, runs
 from triplemill.llm.columns import text_of
 from triplemill.llm.word_cache import ID_LISTS, WordCache, spell_bytes
 from triplemill.scale.frames import with_column_once
@@ -126,11 +126,13 @@ def pack_examples(
     rows = with_column_once(rows, "partition", F.spark_partition_id())
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         packed = 0
         for pool in _pools(_tokenised(batches, encoder, end_id)):
             whole = [Piece(number, 0, len(example.ids), example.loss_tokens) for number, example in enumerate(pool)]
             sequences = list(fill_sequences(whole, limits, min_cut))
-            yield _piece_rows(pool, sequences, first_id=(pool[0].partition << 33) + packed)
+            for run in runs([limits.tokens * _ID_FORMAT.itemsize] * len(sequences)):
+                yield _piece_rows(pool, sequences[run], first_id=(pool[0].partition << 33) + packed + run.start)
             packed += len(sequences)
 
     fields = StructType.fromDDL(", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"]))

@@ -4,15 +4,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplemill.llm.arrays import SLICE_BYTES
 from triplemill.session import apply_defaults
 from triplemill.sources import filesystem
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
+# On its way to Python a batch is copied several times outside the heap, so Spark's 64 MB would strain an executor.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES)}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``pages`` or ``embeddings``."""
-    apply_defaults(spark)
+    apply_defaults(spark, _SMALL_BATCHES)
     return spark.read.parquet(filesystem.join(data_dir, f"{name}.parquet"))
 
 
