@@ -64,6 +64,20 @@ def test_the_vocabulary_holds_the_commonest_tokens_of_all_rows(spark):
     assert set(model.vocabulary.to_pylist()) == {"", *words[:20_000], *tied}
 
 
+@pytest.mark.parametrize("session", ["spark", "huge"])
+def test_rare_tokens_are_scored_by_their_own_counts(request, session):
+    spark = request.getfixturevalue(session)
+    common = " ".join(f"w{number}" for number in range(VOCABULARY_SIZE - 1))
+    model = train_masked_model(documents(spark, [common] * 12 + ["listen " * 11 + "silent"]), epochs=0)
+    texts = ["listen", "silent", "w1 listen silent listen", "tsilne", None, *["listen"] * 40]
+    scored = score_likelihood(documents(spark, texts).drop("doc_id"), model).collect()
+    found = {row.text: row.pseudo_log_likelihood for row in scored}
+    w1, listen, silent = (math.log(uses / (12 * VOCABULARY_SIZE + 1)) for uses in (12, 11, 1))
+    assert len(scored) == len(texts) and len(set(scored)) == len(found)
+    assert [found[text] for text in texts[:3]] == pytest.approx([listen, silent, w1 + 2 * listen + silent], abs=1e-4)
+    assert found["tsilne"] < silent and found[None] == 0
+
+
 def test_texts_without_tokens_score_zero_even_with_an_empty_corpus(spark, odd_documents):
     rows = sorted(score_likelihood(odd_documents, train_masked_model(documents(spark, []))).collect())
     assert [(row.n_tokens, row.pseudo_log_likelihood, row.nats_per_token) for row in rows[:2]] == [(0, 0.0, None)] * 2

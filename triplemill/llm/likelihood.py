@@ -3,10 +3,15 @@
 The score is the sum, over all tokens, of the log-probability of the token given its neighbours on both sides. Both
 the vocabulary and the network come from the whole corpus. In each phase of training, every task improves its own
 copy of the network on its share of the rows, and Spark averages the copies. A lost task just trains again.
+
+The network predicts the commonest tokens one by one, and all rarer ones as a class. The count of every token stays in
+a table, from which a join gives each rare token its exact share of that class. The class has one use to spare, which
+the tokens that the corpus lacks share by their spelling.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -17,11 +22,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.arrays import owners, runs, text_bytes
-from triplemill.llm.columns import text_of, with_computed
+from triplemill.llm.arrays import offsets_of, owners, runs, text_bytes
+from triplemill.llm.columns import text_of, unused_name, with_computed
 from triplemill.llm.tokens import Tokens, split_words_and_marks
 from triplemill.llm.window_network import VOCABULARY_SIZE, WindowNetwork
-from triplemill.scale.pinning import Workspace
+from triplemill.scale.joins import balanced_join
+from triplemill.scale.pinning import pin
 
 # No token is empty, so the empty string can stand for all tokens outside the vocabulary.
 _UNKNOWN = ""
@@ -29,15 +35,17 @@ _UNKNOWN = ""
 # Copies of the network are averaged in parts of this many weights, so that many tasks share the work.
 _WEIGHTS_PER_PART = 128
 
-_RESULT = "n_tokens long, pseudo_log_likelihood double, nats_per_token double"
+# Logarithms on a binary grid add up to the same sum in any order, so scores do not depend on the order of a shuffle.
+_STEPS_PER_NAT = 2.0**24
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The tokens in order of frequency, and the network that predicts their ranks."""
+    """The commonest tokens in order, the network that predicts their ranks, and the ``uses`` of every ``token``."""
 
     vocabulary: pa.Array
     network: WindowNetwork
+    counts: DataFrame | None
 
     @property
     def unknown_id(self) -> int:
@@ -48,15 +56,16 @@ class MaskedModel:
         """The id of each token."""
         return pc.index_in(tokens.values, self.vocabulary).fill_null(self.unknown_id).to_numpy()
 
-    def log_probabilities(self, tokens: Tokens) -> np.ndarray:
-        """Of each token, given its window. An unknown one is also spelled out, in the bytes of the known ones."""
-        ids = self.ids(tokens)
-        found, unknown = self.network.log_probabilities(ids, tokens.offsets), ids == self.unknown_id
+    def spelled(self, tokens: pa.Array) -> np.ndarray:
+        """The log-probability of spelling out each token in the bytes of the vocabulary."""
         uses = np.append(np.bincount(text_bytes(self.vocabulary)[0], minlength=256) + 1, len(self.vocabulary))
         *by_byte, at_end = np.log(uses / uses.sum())
-        data, offsets = text_bytes(tokens.values.filter(unknown))
-        found[unknown] += np.add.reduceat(np.take(by_byte, data), offsets[:-1]) + at_end
-        return found
+        data, offsets = text_bytes(tokens)
+        return np.add.reduceat(np.take(by_byte, data), offsets[:-1]) + at_end
+
+    def for_tasks(self) -> "MaskedModel":
+        """The part of the model that is of bounded size and can be sent to tasks."""
+        return replace(self, counts=None)
 
 
 def train_masked_model(
@@ -69,7 +78,8 @@ def train_masked_model(
     rows = docs.select(text_of(text).alias("text"), F.pmod(F.xxhash64(key), phases).alias("phase"))
     model = _unigram_model(rows.select("text"))
     for step in range(epochs * phases):
-        model = _trained(model, rows.where(F.col("phase") == step % phases).select("text"))
+        texts = rows.where(F.col("phase") == step % phases).select("text")
+        model = replace(model, network=_trained(model.for_tasks(), texts))
     return model
 
 
@@ -79,25 +89,58 @@ def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     Fewer nats per token mean a more predictable text. A null or empty text has no tokens, a log-likelihood of 0 and
     null nats per token.
     """
+    local = model.for_tasks()
+    digest, n_rare, mean_share = map(unused_name, ("digest", "n_rare", "mean_share"))
 
     def score(texts: pa.Array) -> dict:
         tokens = split_words_and_marks(texts)
-        lengths, each = np.diff(tokens.offsets), model.log_probabilities(tokens)
-        totals = np.bincount(owners(tokens.offsets), each, len(texts)).astype(float)
-        per_token = pa.array(-totals / lengths.clip(1), mask=lengths == 0)
-        return {"n_tokens": lengths, "pseudo_log_likelihood": totals, "nats_per_token": per_token}
-
-    return with_computed(docs, text_of(text), score, _RESULT)
+        ids, owner = local.ids(tokens), owners(tokens.offsets)
+        totals = np.bincount(owner, local.network.log_probabilities(ids, tokens.offsets), len(texts)).astype(float)
+        rare = np.bincount(owner[ids == local.unknown_id], minlength=len(texts))
+        return {"n_tokens": np.diff(tokens.offsets), "pseudo_log_likelihood": totals, n_rare: rare}
+
+    # A text is known by its digest, because the rows need not have a unique key.
+    keyed = docs.withColumn(digest, F.unhex(F.substring(F.sha2(text_of(text), 256), 1, 32)))
+    shares = _mean_log_shares(keyed.select(F.col(digest).alias("digest"), text_of(text).alias("text")), model)
+    scored = with_computed(keyed, text_of(text), score, f"n_tokens long, pseudo_log_likelihood double, {n_rare} long")
+    joined = balanced_join(scored, shares.toDF(digest, mean_share), digest, "left", profile=keyed)
+    total = F.col("pseudo_log_likelihood") + F.col(n_rare) * F.zeroifnull(mean_share)
+    results = {"pseudo_log_likelihood": total, "nats_per_token": F.try_divide(-total, "n_tokens")}
+    return joined.withColumns(results).drop(digest, n_rare, mean_share)
+
+
+def _mean_log_shares(texts: DataFrame, model: MaskedModel) -> DataFrame:
+    """For each ``digest``, the mean log-share of the text's rare tokens in their class. Copies do not move a mean."""
+    local = model.for_tasks()
+
+    # A token makes one row per slice of texts, however often it stands there, so none is a hot key.
+    def rare_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in runs(pc.binary_length(batch["text"]).to_numpy()):
+                tokens = split_words_and_marks(batch["text"][run])
+                is_rare = local.ids(tokens) == local.unknown_id
+                rare = tokens.values.filter(is_rare).dictionary_encode()
+                distinct, numbers = rare.dictionary, rare.indices.to_numpy()
+                users = batch["digest"][run].take(owners(tokens.offsets)[is_rare][np.argsort(numbers, kind="stable")])
+                digests = pa.ListArray.from_arrays(offsets_of(np.bincount(numbers)), users)
+                yield pa.record_batch({"token": distinct, "spelled": local.spelled(distinct), "digests": digests})
+
+    wanted = texts.mapInArrow(rare_tokens, "token string, spelled double, digests array<binary>")
+    log_share = F.coalesce(F.log("uses"), "spelled") - math.log(model.network.counts[model.unknown_id])
+    on_grid = (F.rint(log_share * _STEPS_PER_NAT) / _STEPS_PER_NAT).alias("log_share")
+    found = wanted.join(model.counts, "token", "left").select("digests", on_grid)
+    return found.select(F.explode("digests").alias("digest"), "log_share").groupBy("digest").agg(F.avg("log_share"))
 
 
 def _unigram_model(texts: DataFrame) -> MaskedModel:
     partial_counts = texts.mapInArrow(_count_tokens, "token string, uses long")
-    with Workspace(texts.sparkSession) as workspace:
-        counts = _commonest(workspace.pin(partial_counts.groupBy("token").agg(F.sum("uses").alias("uses"))).frame)
+    totals = pin(partial_counts.groupBy("token").agg(F.sum("uses").alias("uses"))).frame
+    counts = _commonest(totals)
     all_tokens = counts.pop(_UNKNOWN, 0)
     counts[_UNKNOWN] = all_tokens - sum(counts.values()) + 1
     vocabulary = sorted(counts, key=lambda token: (-counts[token], token))
-    return MaskedModel(pa.array(vocabulary), WindowNetwork(np.array([counts[token] for token in vocabulary])))
+    network = WindowNetwork(np.array([counts[token] for token in vocabulary]))
+    return MaskedModel(pa.array(vocabulary), network, totals)
 
 
 def _commonest(totals: DataFrame) -> dict[str, int]:
@@ -112,7 +155,7 @@ def _commonest(totals: DataFrame) -> dict[str, int]:
     return dict(totals.where(F.col("uses") >= least).orderBy(F.desc("uses"), "token").take(VOCABULARY_SIZE))
 
 
-def _trained(model: MaskedModel, texts: DataFrame) -> MaskedModel:
+def _trained(model: MaskedModel, texts: DataFrame) -> WindowNetwork:
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(model.network.counts, model.network.weights)
         squares, seen = np.ones_like(network.weights), 0
@@ -128,9 +171,9 @@ def _trained(model: MaskedModel, texts: DataFrame) -> MaskedModel:
     copies = texts.mapInArrow(train_copy, "start long, tokens double, weights array<float>")
     means = dict(copies.groupBy("start").agg(Summarizer.mean(array_to_vector("weights"), F.col("tokens"))).collect())
     if not means:
-        return model
+        return model.network
     weights = np.concatenate([means[start].toArray() for start in sorted(means)])
-    return MaskedModel(model.vocabulary, WindowNetwork(model.network.counts, weights))
+    return WindowNetwork(model.network.counts, weights)
 
 
 def _tokens_of(batch: pa.RecordBatch) -> Iterator[Tokens]:
