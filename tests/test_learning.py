@@ -162,6 +162,21 @@ def test_duplicates_find_each_other_among_namesakes(spark, namesakes):
     assert {("m.p", "m.q"), ("m.q", "m.p"), ("m.r", "m.s"), ("m.s", "m.r")} <= found
 
 
+@pytest.mark.parametrize("session", ["spark", "huge"])
+def test_near_duplicates_find_each_other_in_a_crowded_block(request, session):
+    # These people are made up for the test. One pair differs by a typo, the other also in the precision of a date.
+    people = {f"m.{'az'[n % 2]}{n}x": (f"{n}" * 5, "1950") for n in range(40)}
+    people |= {"m.p": ("Quincy", "1950"), "m.q": ("Quincey", "1950")}
+    people |= {"m.r": ("Bartholomew", "1950"), "m.s": ("Bartholomeu", "1950-03-02")}
+    facts = {ids.BIRTH_PLACE: ns("m.town"), ids.NATIONALITY: ns("m.land")}
+    lines = [line(id_, TITLE, f'"John_{name}_Smith"') for id_, (name, _) in people.items()]
+    lines += [line(id_, ids.BIRTH_DATE, f'"{born}"') for id_, (_, born) in people.items()]
+    lines += [line(id_, *fact) for id_ in people for fact in facts.items()]
+    triples = triples_frame(request.getfixturevalue(session), lines)
+    found = {row[:2] for row in rows(match_duplicate_people(triples, min_score=0, max_share=1).predictions)}
+    assert {("m.p", "m.q"), ("m.q", "m.p"), ("m.r", "m.s"), ("m.s", "m.r")} <= found
+
+
 def test_clusters_explain_much_of_the_variety(data):
     people = data.table("people_facts")
     clustered, shapes = rows(cluster_subjects(people)), defaultdict(set)

@@ -1,14 +1,12 @@
 """Find people who are entered twice, with a Fellegi-Sunter model learned from known merges.
 
 People with identical records are paired directly, and go on as one record. Records are then put into blocks: by
-every combination of two or more key attributes, and by their whole name with every combination of facts. All pairs
-within a block are compared. A crowded block is thereby split by further attributes: its members meet in the smaller
-blocks of those who also agree on one of them. A block that fixes every attribute holds a single record.
+every two key attributes, and by their whole name. All pairs within a block are compared, however large it is. The
+work on a crowded block grows with the square of its size, and is cut into tiles that many tasks share.
 """
 
 import math
 from collections import Counter
-from collections.abc import Collection
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +20,7 @@ from triplemill.operators.cleaning import classify_objects
 from triplemill.operators.names import names_with_fallback
 from triplemill.operators.triples import extract_links, predicate_in, predicate_under
 from triplemill.scale.frames import with_column_once
-from triplemill.scale.joins import balanced_join
+from triplemill.scale.joins import balanced_join, tiled_join
 from triplemill.scale.ordering import number_rows
 from triplemill.scale.pinning import Pinned, pin
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -40,9 +38,6 @@ _KEY_ATTRIBUTES = ("given_name", "family_name", "born", "died", "birth_place", "
 _NAMES = ("name", "given_name", "family_name")
 _ATTRIBUTES = (*_NAMES, *_FACTS)
 
-# A block with more records than this is compared in its parts.
-_SMALL_BLOCK = 12
-
 # How two values of an attribute compare, and how many merges are imagined to have shown each outcome before
 # any is seen. The imagined ones keep a model sensible that has only a handful to learn from.
 _PRIOR_MERGES = {"same": 3.0, "close": 0.5, "unknown": 1.4, "different": 0.1}
@@ -116,21 +111,15 @@ def _candidates(people: Pinned) -> DataFrame:
 
     mask = F.col("mask")
     chosen = (F.when(F.getbit(mask, F.lit(bit)) == 1, F.col("record")[name]) for bit, name in enumerate(_ATTRIBUTES))
-    members = records.withColumn("mask", F.explode(masks)).select("first", F.xxhash64(mask, *chosen).alias("block"))
-    small = members.groupBy("block").count().where(F.col("count").between(2, _SMALL_BLOCK)).select("block")
-    blocks = balanced_join(members, small, "block", "left_semi").groupBy("block")
-    casts = blocks.agg(F.sort_array(F.collect_list("first")).alias("ids")).select("ids").distinct()
-    pairs = casts.withColumn("id", F.explode("ids")).select("id", F.explode("ids").alias("match_id"))
-    return pairs.where("id < match_id").union(twins)
+    block = F.xxhash64(mask, *chosen).alias("block")
+    members = pin(records.withColumn("mask", F.explode(masks)).select("first", block))
+    pairs = tiled_join(members.renamed("id", "block"), members.renamed("match_id", "block"), "block")
+    return pairs.where("id < match_id").select("id", "match_id").union(twins)
 
 
 def _block_masks() -> list[int]:
     """The attributes that each kind of block fixes, as bits in the order of the attributes."""
-
-    def subsets(names: Collection[str], smallest: int) -> list[tuple[str, ...]]:
-        return [chosen for size in range(smallest, len(names) + 1) for chosen in combinations(names, size)]
-
-    kinds = subsets(_KEY_ATTRIBUTES, 2) + [("name", *facts) for facts in subsets(_FACTS, 0)]
+    kinds = [*combinations(_KEY_ATTRIBUTES, 2), ("name",)]
     return [sum(1 << _ATTRIBUTES.index(name) for name in kind) for kind in kinds]
 
 
