@@ -1,6 +1,7 @@
 """Quality counts, distances and verdicts. The junk is made up for the tests."""
 
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,14 @@ def test_copies_of_junk_that_outnumber_a_language_change_no_verdict(spark):
     assert column(judge_quality(documents(spark, CLEAN + JUNK[:1] * 200)), "kept") == [True] * 60 + [False] * 200
 
 
+def test_junk_with_ordinary_characters_is_rejected_for_lack_of_common_words(spark, references):
+    shifted = str.maketrans(string.ascii_lowercase, string.ascii_lowercase[1:] + "a")
+    junk = [prose(200, words).translate(shifted) for words in (50, 200, 2000)]
+    rows = sorted(judge_quality(documents(spark, CLEAN + junk), references).collect())
+    assert all(row.character_distance < 0.1 for row in rows)
+    assert [row.kept for row in rows] == [True] * len(CLEAN) + [False] * len(junk)
+
+
 @pytest.mark.parametrize("lang", [None, "rare"])
 def test_a_language_without_references_is_judged_by_its_characters(spark, references, lang):
     rows = sorted(judge_quality(documents(spark, [CLEAN[0], JUNK[1]], lang), references).collect())

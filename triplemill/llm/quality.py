@@ -51,6 +51,7 @@ class QualityRules:
     max_word_distance: float = 0.6
     common_words: int = 16
     min_reference_documents: int = 20
+    max_relative_word_distance: float = 0.6
 
 
 @dataclass(frozen=True)
@@ -89,9 +90,10 @@ def judge_quality(
     (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in three-word windows that occur
     twice or more). ``base_failed`` marks a text that is too short to be judged, as null and empty ones are, or mostly
     repeats. Any other is kept if its ``character_distance`` and ``word_distance``, each as a share of its limit and
-    squared, add up to at most 1. Limits are wider for shorter texts. A language that is null or has no references is
-    held to the character shares of the whole corpus. A distance that lacks a reference or a text is null, and counts
-    as 0.
+    squared, add up to at most 1. A text with fewer common words than usual must also stay within a share,
+    ``max_relative_word_distance``, of the word distance of a text without any. Limits are wider for shorter texts. A
+    language that is null or has no references is held to the character shares of the whole corpus. A distance that
+    lacks a reference or a text is null, and counts as 0.
     """
     references = references or fit_references(docs, rules, text, lang)
     names = {role: unused_name(role) for role in ("lang", "usual", "text", "words", "rare", "windows", "ranks", "uses")}
@@ -120,7 +122,7 @@ def judge_quality(
         )
 
     measured = let(_character_histogram(whole, rare), measures)
-    judged = let(measured, lambda found: _with_verdict(found, rules))
+    judged = let(measured, lambda found: _with_verdict(found, _distance_if_lacking(uses, words, usual.shares), rules))
     return with_fields(prepared, judged).drop(*names.values())
 
 
@@ -140,8 +142,18 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
     return F.sqrt(F.abs(total(terms)))
 
 
-def _with_verdict(measures: Column, rules: QualityRules) -> Column:
-    def share_used(distance: Column, limit: float, bins: int) -> Column:
+def _distance_if_lacking(uses: Column, words: Column, shares: Column) -> Column:
+    """The word distance that a text would have without any common word; null unless it has fewer than usual.
+
+    Most words of any text are not common ones, so this is far below 1, and differs between languages.
+    """
+    others = F.element_at(shares, -1)
+    distance = jensen_shannon_distance(F.lit([0.0, 1.0]), F.array(1 - others, others))
+    return F.when(F.element_at(uses, -1) > others * F.size(words), distance)
+
+
+def _with_verdict(measures: Column, lacking: Column, rules: QualityRules) -> Column:
+    def share_used(distance: Column, limit: float | Column, bins: int) -> Column:
         allowed = limit**2 + _CHANCE_DIVERGENCE * bins / F.greatest(measures.n_words, F.lit(1))
         return F.zeroifnull(distance * distance / allowed)
 
@@ -149,7 +161,9 @@ def _with_verdict(measures: Column, rules: QualityRules) -> Column:
     failed = (measures.n_words < rules.min_words) | repetitive
     by_characters = share_used(measures.character_distance, rules.max_character_distance, len(CHARACTER_CLASSES))
     by_words = share_used(measures.word_distance, rules.max_word_distance, rules.common_words)
-    return measures.withField("base_failed", failed).withField("kept", ~failed & (by_characters + by_words <= 1))
+    by_lack = share_used(measures.word_distance, rules.max_relative_word_distance * lacking, rules.common_words)
+    kept = ~failed & (by_characters + by_words <= 1) & (by_lack <= 1)
+    return measures.withField("base_failed", failed).withField("kept", kept)
 
 
 def _character_references(rows: DataFrame, rules: QualityRules) -> Pinned:
