@@ -34,9 +34,11 @@ _SMALLEST_P = 1e-30
 def discovery_limits(docs: DataFrame, false_discovery_rate: float = 0.05, text: str = "text") -> dict[int, float]:
     """For each band of token lengths that has discoveries, the largest p-value that is one.
 
-    All candidates of all rows count. A band spans half a doubling, so there are at most 62.
+    Each distinct candidate of all rows is one test, so repeating a token moves no limit. A band spans half a doubling,
+    so there are at most 62.
     """
-    tokens = docs.select(F.explode(F.regexp_extract_all(text_of(text), F.lit(_CANDIDATE), 0)).alias("token"))
+    candidates = F.regexp_extract_all(text_of(text), F.lit(_CANDIDATE), 0)
+    tokens = docs.select(F.explode(candidates).alias("token")).distinct()
     histogram = tokens.select(_band(tokens.token).alias("band"), _p_value(tokens.token).alias("p")).groupBy("band", "p")
     band = Window.partitionBy("band")
     share_as_small = F.sum("count").over(band.orderBy("p")) / F.sum("count").over(band)
