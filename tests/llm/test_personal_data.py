@@ -96,6 +96,23 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_the_rest(spark, tagger):
     assert values == list(cases.values())
 
 
+def test_single_upper_case_and_uncased_names_are_found(spark, tagger):
+    texts = ["my name is Anna", "Dear JOHN SMITH", "my name is 山田太郎", "my name is أحمد حسن", "READ THIS", "今日は晴れ"]
+    redacted = column(redact_personal_data(documents(spark, texts), tagger, placeholder="#"), "text")
+    assert redacted == ["my name is #", "Dear #", "my name is #", "my name is #", *texts[-2:]]
+
+
+def test_labelled_spans_of_plain_words_are_learned():
+    words = prose(2, 400).lower().replace(".", "").split()
+    examples = [
+        (f"{cue} {word} here", [("alias", 6, 6 + len(word))] * (cue == "alias"))
+        for word in words
+        for cue in ("alias", "about")
+    ]
+    tagger = SemiMarkovTagger(["alias"]).fit(examples)
+    assert tagger.tag(["alias fox here", "about fox here"]) == [[("alias", 6, 9)], []]
+
+
 def test_long_runs_take_linear_time(spark, tagger):
     texts = ["a" * 300_000 + " x@example.org", "7" * 100_000 + " 10.0.0.1", "0" * 9000 + ".1.1.1"]
     found = column(find_personal_data(documents(spark, texts), tagger), "personal_spans")

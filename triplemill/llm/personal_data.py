@@ -16,7 +16,7 @@ from triplemill.llm.columns import text_of, with_computed
 from triplemill.llm.personal_data_examples import KINDS, labelled_lines
 from triplemill.llm.sampling import fetch, hashed_sample
 from triplemill.llm.semi_crf import SemiMarkovTagger, Span
-from triplemill.llm.span_features import ANCHOR, luhn_sum
+from triplemill.llm.span_features import luhn_sum
 from triplemill.llm.spans import redact
 
 _CHARACTERS_AT_A_TIME = 400_000
@@ -70,19 +70,18 @@ def find_personal_data(docs: DataFrame, tagger: SemiMarkovTagger, text: str = "t
     order = {kind: place for place, kind in enumerate(dict.fromkeys([*PATTERNS, *tagger.kinds]))}
 
     def find(texts: pa.Array) -> dict:
-        # No pattern or entity holds a line feed, and each holds an anchor.
+        # No pattern or entity holds a line feed.
         split = pc.split_pattern(texts, "\n")
         lines, offsets = split.flatten(), list_offsets(split)
         text_numbers, lengths = owners(offsets), pc.utf8_length(lines).to_numpy()
         positions = offsets_of(lengths + 1)
-        anchored = np.flatnonzero(pc.match_substring_regex(lines, ANCHOR))
         # Lines are tagged in step with each other, which wastes least when they are of like length.
-        anchored = anchored[np.argsort(lengths[anchored])]
+        by_length = np.argsort(lengths)
 
         found = [[] for _ in range(len(texts))]
-        for run in runs(lengths[anchored], _CHARACTERS_AT_A_TIME):
-            chosen = lines.take(anchored[run]).to_pylist()
-            for number, line, entities in zip(anchored[run], chosen, tagger.tag(chosen), strict=True):
+        for run in runs(lengths[by_length], _CHARACTERS_AT_A_TIME):
+            chosen = lines.take(by_length[run]).to_pylist()
+            for number, line, entities in zip(by_length[run], chosen, tagger.tag(chosen), strict=True):
                 shift = positions[number] - positions[offsets[text_numbers[number]]]
                 for kind, start, end, by_pattern in _spans_of_line(line, entities):
                     found[text_numbers[number]].append((kind, start + shift, end + shift, by_pattern))

@@ -15,7 +15,8 @@ _FORMS = {
     "card": "<card>",
     "phone": "+% (%##) ###-####|+%# %## ### ####|+%# % ## ## ## ##|+%#########|(%##) ###-####|%##-###-####"
     "|%##.###.####|0%# #### ####|0% ## ## ## ##",
-    "name": "<given> <Word>|<given> <Word>|<given> ^. <Word>|<Word> <Word>",
+    "name": "<given> <Word>|<given> <Word>|<given> ^. <Word>|<Word> <Word>|<given>|<Word>|<WORD> <WORD>"
+    "|<uncased>|<uncased> <uncased>",
     "address": "%# <Word> <street>|%## <Word> <street>|%### <Word> <Word> <street>|% <Word> <street>",
     "birth_date": "19##-0%-1#|1#/0%/19##|2#.0%.19##|% <month> 19##|<month> 1#, 19##",
     "national_id": "%##-##-####",
@@ -42,6 +43,7 @@ _LOOK_ALIKES = (
     "|<not_card>|<not_card>|<not_card>|<octet>.9##.<octet>.<octet>|3##.<octet>.<octet>.<octet>|<hex>|<word>=<hex>"
     "|^^^^#^^#^^^##^^^^^#^|<word>#|@<word>|%# <word>|%# <Word>|<Word> <Word>|<Word> <Word>|the <Word> <Word>,"
     "|<Word> <Word> <Word>|^^^ <Word> <Word> <Word>,|<Word> <Word> <Word> <Word> <Word> <Word>|^. <Word>"
+    "|<Word>|<WORD>|<WORD> <WORD>|<WORD> <WORD> <WORD>|<uncased>|<uncased> <uncased>|<uncased> <uncased> <uncased>"
 )
 
 _LISTS = {
@@ -59,6 +61,9 @@ KINDS = tuple(_FORMS)
 _FIELD = re.compile(r"<(\w+)>|[#%^]")
 _CHARACTERS = {"#": string.digits, "%": string.digits[1:], "^": string.ascii_uppercase}
 
+# Words of all scripts without case have one shape, so one script teaches them all.
+_IDEOGRAPHS = range(0x4E00, 0x9FA6)
+
 
 def labelled_lines(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Lines of filler words with a mix of personal data and look-alikes, each with its spans."""
@@ -88,9 +93,11 @@ def _expand(choices: str, draw: random.Random) -> str:
         match found[1]:
             case None:
                 return draw.choice(_CHARACTERS[found[0]])
-            case "word" | "Word":
+            case "word" | "Word" | "WORD":
                 word = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8)))
-                return word if found[1] == "word" else word.title()
+                return {"word": word, "Word": word.title(), "WORD": word.upper()}[found[1]]
+            case "uncased":
+                return "".join(map(chr, draw.choices(_IDEOGRAPHS, k=draw.randint(2, 3))))
             case "octet":
                 return str(draw.randrange(256))
             case "hex":

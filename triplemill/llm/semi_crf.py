@@ -68,7 +68,7 @@ class SemiMarkovTagger:
     def fit(self, examples: Examples, epochs: int = 1) -> "SemiMarkovTagger":
         """Maximise the conditional likelihood of labelled lines by Adagrad.
 
-        A span that is too long, has no anchor or does not consist of whole tokens is taken as no entity.
+        A span that is too long or does not consist of whole tokens is taken as no entity.
         """
         weight_squares, transition_squares = np.ones_like(self.weights), np.ones_like(self.transitions)
         for start in [*range(0, len(examples), _LINES_PER_STEP)] * epochs:

@@ -3,7 +3,6 @@
 import zlib
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +13,6 @@ from triplemill.llm.arrays import mix, offsets_of, owners
 MAX_TOKENS = 14
 FEATURE_CELLS = 1 << 17
 
-# A digit, an at sign in any spelling, or a capitalised word after a title or another such word.
-ANCHOR = r"[0-9@]|[\[(]at[\])]|(?:\p{Lu}\p{Ll}+|(?:\p{Lu}|Mrs?|Ms|Dr|Prof)\.) \p{Lu}\p{Ll}"
-
-_ANCHOR = regex.compile(ANCHOR)
 _TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}]+|\S")
 
 
@@ -43,7 +38,8 @@ class _Traits(NamedTuple):
     def of(cls, token: str) -> "_Traits":
         number = token if token.isascii() and token.isdigit() else ""
         if is_word := token.isalpha():
-            shape = exact = "X" if token.isupper() else "Xx" if token.istitle() else "x"
+            plain = "uncased" if token.lower() == token.upper() else "x"
+            shape = exact = "X" if token.isupper() else "Xx" if token.istitle() else plain
         elif token.isalnum():
             shape = "0" if number else "X0" if token.isupper() else "x0"
             exact = shape if shape == "x0" else f"{shape} {len(token)}"
@@ -72,25 +68,17 @@ class LineTokens:
         self._traits = _Traits(*table.T[:, distinct])
         self._latest_word = np.maximum.accumulate(np.where(self._traits.is_word, np.arange(len(self)), -1))
 
-        self._is_anchor = np.zeros(len(self), bool)
-        for line, (first, end) in zip(lines, pairwise(self.offsets), strict=True):
-            anchor_ends = [found.end() for found in _ANCHOR.finditer(line, overlapped=True)]
-            self._is_anchor[first + np.searchsorted(self.ends[first:end], anchor_ends)] = True
-
     def __len__(self) -> int:
         return len(self.starts)
 
     def candidates(self, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which lengths an entity that ends at each of these tokens can have, and the feature cells of each.
 
-        An entity lies within one line, has at most :data:`MAX_TOKENS` tokens, and holds an :data:`ANCHOR`.
+        An entity lies within one line and has at most :data:`MAX_TOKENS` tokens.
         """
         members = lasts[:, None] - np.arange(MAX_TOKENS)
-        within_line = members >= self.offsets[self._line[lasts], None]
-        members = members.clip(0)
-        possible = within_line & (self._is_anchor[members].cumsum(axis=1) > 0)
-        some = possible.any(axis=1)
-        features = self._features(members[some], possible[some])
+        possible = members >= self.offsets[self._line[lasts], None]
+        features = self._features(members.clip(0), possible)
         seeds = np.arange(len(features), dtype=np.uint64)[:, None] << 40
         cells = [reduce(mix, parts, seed) % FEATURE_CELLS for seed, parts in zip(seeds, features, strict=True)]
         return possible, np.stack(cells, axis=1).astype(np.intp)
