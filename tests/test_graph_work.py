@@ -11,6 +11,7 @@ from triplemill.graph.films import degrees_of_separation
 from triplemill.graph.patterns import Pattern, match_pattern
 from triplemill.graph.rank import page_rank
 from triplemill.scale.frames import concurrently, literal_table
+from triplemill.scale.joins import tiled_join
 from triplemill.sources.scratch import shared_root
 
 
@@ -54,6 +55,20 @@ def test_a_pattern_matches_like_trying_every_binding_in_any_order(huge):
     assert expected and concurrently(huge, *(lambda order=order: matches(order) for order in orders)) == [expected] * 3
 
 
+def test_a_pattern_is_joined_in_its_stated_order(spark, monkeypatch):
+    added = []
+
+    def recording(matches, pairs, on):
+        added.append(pairs.frame.columns)
+        return tiled_join(matches, pairs, on)
+
+    monkeypatch.setattr("triplemill.graph.patterns.tiled_join", recording)
+    links = [tuple(link) for link in ("apb", "aqc", "aqd", "are", "csf", "bte")]
+    found = match_pattern(literal_table(spark, links, LINKS), Pattern(["xpy", "zsv", "xqz", "xrw", "ytw"]))
+    assert rows(found.select(*"xyzwv")) == [tuple("abcef")]
+    assert added == [["x", "z"], ["z", "v"], ["x", "w"]]
+
+
 def test_a_pattern_that_falls_apart_is_refused(spark):
     with pytest.raises(ValueError, match="shares no variable"):
         match_pattern(literal_table(spark, [("a", "p", "b")], LINKS), Pattern(["xpy", "upv"]))

@@ -29,7 +29,8 @@ class Pattern:
     """Links that are ``required``, ``optional`` or ``absent``, and pairs of variables that must be ``different``.
 
     Each link is a subject variable, a predicate and an object variable. The required ones must hang together, and
-    every other link must touch them. A further variable of an absent link stands for any id.
+    every other link must touch them. A further variable of an absent link stands for any id. Required links are
+    joined in their order, so state selective ones first: pair people by their films before their country.
     """
 
     required: Sequence[Sequence[str]]
@@ -63,29 +64,18 @@ def match_pattern(links: DataFrame, pattern: Pattern) -> DataFrame:
 
 
 def _match_required(stated: Pinned, required: list[Link], workspace: Workspace) -> DataFrame:
-    """Add the link that branches least each time, so that people are paired by their films, not by their country."""
-    branching = _branching(stated.frame)
-
-    def growth(link: Link) -> float:
-        bound = [end for end, variable in enumerate((link.subject, link.object)) if variable in matches.columns]
-        return float("inf") if not bound else 0 if len(bound) == 2 else branching.get((link.predicate, bound[0]), 0)
-
+    """Join the links in their stated order. One waits until an end is bound, and is a filter as soon as both are."""
     first, *remaining = required
-    matches = _pairs(stated, first).frame
-    pinned = stated.view(matches)
+    matches = _pairs(stated, first)
     while remaining:
-        remaining.remove(link := min(remaining, key=growth))
-        pinned = workspace.pin(tiled_join(pinned, _pairs(stated, link), _shared(link, matches)))
-        matches = pinned.frame
-    return matches
-
-
-def _branching(links: DataFrame) -> dict[tuple[str, int], float]:
-    """For each predicate and end (0 subject, 1 object): how many links share that end with a typical link."""
-    ends = links.select("predicate", F.posexplode(F.array("subject", "object")).alias("end", "id"))
-    count = F.col("count").cast("double")
-    typical = ends.groupBy(*ends.columns).count().groupBy("predicate", "end").agg(F.sum(count * count) / F.sum(count))
-    return {(predicate, end): size for predicate, end, size in typical.collect()}
+        bound = set(matches.frame.columns)
+        closing = [link for link in remaining if link.variables <= bound]
+        touching = [link for link in remaining if link.variables & bound]
+        remaining.remove(link := (closing or touching or remaining)[0])
+        pairs, on = _pairs(stated, link), _shared(link, matches.frame)
+        joined = balanced_join(matches.frame, pairs, on, "left_semi") if closing else tiled_join(matches, pairs, on)
+        matches = workspace.pin(joined)
+    return matches.frame
 
 
 def _pairs(stated: Pinned, link: Link) -> Pinned:
