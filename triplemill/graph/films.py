@@ -93,7 +93,7 @@ def degrees_of_separation(credits: DataFrame, origin: str) -> DataFrame:
     with ResidentSide(credits, "person") as by_person, ResidentSide(credits, "film") as by_film, fixed_plans:
         for degrees in count(1):
             films = by_person.join(people, "left_semi").groupBy("film").agg(F.min("person").alias("via"))
-            level = _newcomers(by_film.shuffle_join(films), people.union(behind).frame)
+            level = _newcomers(by_film.join(films), people.union(behind).frame)
             behind, people = people, pin_at(level, filesystem.join(table, f"degrees={degrees}"))
             if not people.rows:
                 break

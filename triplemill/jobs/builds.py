@@ -14,7 +14,9 @@ from triplemill.operators import cleaning, differences, tables, timeline
 from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
 from triplemill.operators.triples import exclude_predicates
 from triplemill.plans import build
+from triplemill.plans.stage import staged
 from triplemill.scale.frames import union_all
+from triplemill.scale.pinning import pin_all
 from triplemill.sources import rule_lists
 from triplemill.sources.names import read_names
 from triplemill.sources.tables import read_numbered, read_table
@@ -82,8 +84,9 @@ def build_events(spark: SparkSession, data_dir: str, out: str | None = None, sta
     """
     data = Catalog(spark, data_dir, stage)
     out = data.output(out, "events-unsorted")
-    events = tables.build_events(data.filtered_triples, data.names, data.rules["dates"], data.vocabulary)
-    build.save_events(events, out)
+    routed = tables.route_triples(data.filtered_triples, dates=data.rules["dates"], vocabulary=data.vocabulary)
+    with staged(routed) as saved:
+        build.save_events(saved.events(), out)
     return read_table(spark, out, schemas.EVENTS)
 
 
@@ -101,7 +104,8 @@ def named_month_from_dump(
     """Tell what happened in a month and to whom, straight from the dump and without saving a table."""
     data = Catalog(spark, data_dir)
     dated = tables.date_facts(data.filtered_triples, data.rules["dates"], data.vocabulary)
-    return tables.name_events(timeline.events_between(dated, start, end), data.names).dropna(subset="subject_name")
+    month, names = pin_all(timeline.events_between(dated, start, end), data.names)
+    return tables.name_events(month.frame, names.frame).dropna(subset="subject_name")
 
 
 def clean_statements(spark: SparkSession, data_dir: str, max_chars: int = MAX_LITERAL_CHARS) -> DataFrame:
@@ -145,6 +149,7 @@ def export_rule_lists(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def _build_domain(data: Catalog, prefixes: Sequence[str], language: str | None, max_chars: int, out: str) -> DataFrame:
-    facts = tables.build_domain(data.filtered_triples, data.names, prefixes, language, max_chars, data.vocabulary)
-    build.save_facts(facts, out)
+    routed = tables.route_triples(data.filtered_triples, [prefixes], (), True, language, max_chars, data.vocabulary)
+    with staged(routed) as saved:
+        build.save_facts(saved.facts(), out)
     return read_table(data.spark, out, schemas.FACTS)

@@ -3,11 +3,15 @@
 Results keep ``pos`` wherever a row stands for one line, so that two steps can be joined and compared.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from triplemill.jobs.catalog import Catalog
 from triplemill.operators import cleaning, names, triples
 from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
+from triplemill.plans.stage import staged
+from triplemill.scale.pinning import pin
 
 _STATEMENT = ("pos", "subject", "predicate", "object")
 
@@ -96,18 +100,18 @@ def decode_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_subject_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the name of every statement's subject."""
-    data = Catalog(spark, data_dir)
-    subjects = _statements(data).select("pos", "subject")
-    named = names.join_subject_names(subjects, names.build_names(data.triples, data.vocabulary))
-    return named.select("pos", "subject", "subject_name")
+    return _named(Catalog(spark, data_dir), names.join_subject_names, "subject", "subject_name")
 
 
 def join_object_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the name of every statement's object, if that is an entity."""
-    data = Catalog(spark, data_dir)
-    objects = _statements(data).select("pos", "object_id")
-    named = names.join_object_names(objects, names.build_names(data.triples, data.vocabulary))
-    return named.select("pos", "object_id", "object_name")
+    return _named(Catalog(spark, data_dir), names.join_object_names, "object_id", "object_name")
+
+
+def _named(data: Catalog, join: Callable[[names.Statements, DataFrame], DataFrame], *columns: str) -> DataFrame:
+    everything = _statements(data).selectExpr("0 AS target", "pos", "subject", "object_id")
+    with staged(everything, names.build_names(data.triples, data.vocabulary)) as stage:
+        return pin(join(stage.statements, stage.names).select("pos", *columns)).frame
 
 
 def _statements(data: Catalog) -> DataFrame:

@@ -1,5 +1,10 @@
 """Derive a name for each entity, join the names to facts, and find where naming goes wrong."""
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from operator import attrgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +13,33 @@ from triplemill.functions.escapes import decode_literal, decode_title
 from triplemill.functions.text import null_if_empty, without_qualifier
 from triplemill.operators.cleaning import ENGLISH
 from triplemill.scale.frames import union_all, with_column_once
-from triplemill.scale.joins import KeyProfile, Profile, balanced_join
+from triplemill.scale.joins import balanced_join
 from triplemill.scale.ordering import top_rows
 from triplemill.scale.pinning import Pinned, as_pinned, pin
+from triplemill.scale.skew import hot_values
 from triplemill.vocabulary import DEFAULT_VOCABULARY, OBJECT_NAME, Vocabulary, bracketed
 
 
+@dataclass(frozen=True)
+class Statements:
+    """Rows to be named, and for each of their id columns the ``hot`` ids, whose rows would overload a task.
+
+    The rows of hot subjects are read from ``splits``: the same rows, which unlike ``rows`` are never bucketed.
+    """
+
+    rows: DataFrame
+    splits: DataFrame
+    hot: Mapping[str, Sequence[str]]
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Statements":
+        """Filter the rows or change their other columns."""
+        return Statements(step(self.rows), step(self.splits), self.hot)
+
+    def where(self, condition: Column) -> "Statements":
+        """Some of the rows."""
+        return self.transform(lambda rows: rows.where(condition))
+
+
 def is_title(vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     """Whether a triple gives an entity a literal title, in any language."""
     return (
@@ -44,25 +70,35 @@ def build_names(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY)
     return decode_titles(first_title(select_titles(triples, vocabulary)))
 
 
-def join_subject_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
-    """Add ``subject_name``, null where the subject has no name."""
-    return _name_subjects(statements, as_pinned(names))
+def join_subject_names(statements: DataFrame | Statements, names: DataFrame) -> DataFrame:
+    """Add ``subject_name`` from the dictionary ``(id, name)``, null where the subject has no name.
+
+    Ordinary subjects are named by a plain join, which needs no exchange if both sides come from a stage. The rows of
+    hot subjects stay in the tasks that read them, and their few names are sent there.
+    """
+    statements, names = _sampled(statements, "subject"), names.toDF("subject", "subject_name")
+    if not (hot := statements.hot["subject"]):
+        return statements.rows.join(names, "subject", "left")
+    is_hot = F.col("subject").isin(hot)
+    ordinary = statements.rows.where(~is_hot | F.isnull("subject")).join(names, "subject", "left")
+    return ordinary.union(_name_in_place(statements.splits.where(is_hot), names, hot))
 
 
-def join_object_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
-    """Add ``object_name`` by ``object_id``, null where the object is no entity or has no name."""
-    return _name_objects(statements, as_pinned(names))
+def join_object_names(statements: DataFrame | Statements, names: DataFrame) -> DataFrame:
+    """Add ``object_name`` by ``object_id``, null where the object is no entity or has no name.
+
+    Literals and the links to hot objects are not shuffled. For the other links the dictionary is cut down to the ids
+    that they use, and adaptive execution picks the join by the size of what is left.
+    """
+    return _name_objects(_sampled(statements, "object_id"), names, attrgetter("splits"))
 
 
-def join_names(statements: DataFrame, names: DataFrame | Pinned) -> DataFrame:
+def join_names(statements: DataFrame | Statements, names: DataFrame) -> DataFrame:
     """Add both ``subject_name`` and ``object_name``.
 
-    With a dictionary too large to broadcast, one sample of the two id columns finds the hot keys of both joins.
-    The statements are not saved for that, so they should come from a table that is cheap to read again.
+    Neither side is saved, and each is read several times, so they should come from a stage or other saved tables.
     """
-    names = as_pinned(names)
-    ids = KeyProfile(statements.select(F.explode(F.array("subject", "object_id")).alias("id")).dropna(), "id")
-    return _name_subjects(_name_objects(statements, names, ids), names, ids)
+    return _name_objects(_sampled(statements, "subject", "object_id"), names, partial(join_subject_names, names=names))
 
 
 def replace_names(
@@ -166,15 +202,24 @@ def most_cited_unnamed(links: DataFrame, names: DataFrame, k: int = 100) -> Data
     return top_rows(unnamed, [F.desc("referrers"), "id"], k)
 
 
-def _name_subjects(statements: DataFrame, names: Pinned, profile: Profile = None) -> DataFrame:
-    return balanced_join(statements, names.renamed("subject", "subject_name"), "subject", "left", profile)
+def _sampled(statements: DataFrame | Statements, *ids: str) -> Statements:
+    if isinstance(statements, Statements):
+        return statements
+    return Statements(statements, statements, hot_values(statements, *ids))
+
+
+def _name_objects(statements: Statements, names: DataFrame, prepare: Callable[[Statements], DataFrame]) -> DataFrame:
+    """``prepare`` is applied to each part of the statements while its rows are still where they were read."""
+    names, hot = names.toDF("object_id", "object_name"), statements.hot["object_id"]
+    stays = F.isnull("object_id") | F.col("object_id").isin(hot)
+    moving = statements.where(~stays)
+    # The exchange that the hint asks for is where adaptive execution measures the names in use.
+    used = names.join(moving.splits.select("object_id").distinct(), "object_id", "left_semi")
+    moved = prepare(moving).join(used.hint("rebalance", "object_id"), "object_id", "left")
+    return union_all([moved, _name_in_place(prepare(statements.where(stays)), names, hot)])
 
 
-def _name_objects(statements: DataFrame, names: Pinned, profile: Profile = None) -> DataFrame:
-    names = names.renamed("object_id", "object_name")
-    if names.fits_broadcast:
-        return balanced_join(statements, names, "object_id", "left")
-    # Literals are the longest objects and never get a name, so they go around the shuffle.
-    is_entity = F.col("object_id").isNotNull()
-    named = balanced_join(statements.where(is_entity), names, "object_id", "left", profile)
-    return union_all([named, statements.where(~is_entity)])
+def _name_in_place(rows: DataFrame, names: DataFrame, hot: Sequence[str]) -> DataFrame:
+    """Broadcast the names of the hot ids, of which there are at most four for each shuffle partition."""
+    key = names.columns[0]
+    return rows.join(F.broadcast(names.where(F.col(key).isin(hot))), key, "left")

@@ -1,6 +1,8 @@
 """Assemble the fact and event tables from triples and names."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +12,56 @@ from triplemill.functions.escapes import decode_literal
 from triplemill.functions.text import unix_newlines
 from triplemill.operators import cleaning
 from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
-from triplemill.operators.names import is_title, join_names, join_subject_names
+from triplemill.operators.names import Statements, is_title, join_names, join_subject_names
 from triplemill.operators.triples import include_predicates, predicate_in, predicate_under, select_prefixes
 from triplemill.rules import RuleBook, default_rules
-from triplemill.scale.pinning import Pinned
 from triplemill.schemas import EVENT_COLUMNS, FACT_COLUMNS
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
+# The targets of routed triples, besides the prefix lists, which are numbered from 0.
+TITLES, DATES = -2, -1
+
+
+def route_triples(
+    triples: DataFrame,
+    domains: Sequence[Sequence[str]] = (),
+    dates: Sequence[str] = (),
+    titles: bool = True,
+    language: str | None = ENGLISH,
+    max_chars: int = MAX_LITERAL_CHARS,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+) -> DataFrame:
+    """Select and clean the statements of several tables in one pass, with a row for each ``target`` of a triple.
+
+    The targets are the prefix lists in ``domains``, whose rows are those of :func:`clean_facts`, and ``DATES`` and
+    ``TITLES``, whose ``object`` is the literal's raw text. Only titles keep their ``pos``, and an entity is only in
+    ``object_id``.
+    """
+    selected = {TITLES: is_title(vocabulary) & F.lit(titles), DATES: predicate_in(dates)}
+    selected |= enumerate(map(predicate_under, domains))
+    statements = cleaning.classify_objects(triples.where(reduce(operator.or_, selected.values())), vocabulary)
+    targets = F.array(*(F.when(test, target) for target, test in selected.items()))
+    routed = cleaning.valid_objects(statements).withColumn("target", F.explode(targets)).dropna(subset="target")
+
+    is_fact, kind = F.col("target") >= 0, F.col("object_kind")
+    kept = routed.where(F.when(is_fact, cleaning.in_language(F.col("lang"), language)).otherwise(kind == "literal"))
+    cleaned = cleaning.clean_literals(kept.withColumn("object_kind", F.when(is_fact, kind)), max_chars)
+    return cleaning.shorten_ids(cleaned, vocabulary).select(
+        "target",
+        F.when(F.col("target") == TITLES, F.col("pos")).alias("pos"),
+        "subject",
+        "predicate",
+        F.when(F.isnull("object_id"), F.col("object")).alias("object"),
+        "object_id",
+        "truncated",
+    )
+
+
+def name_facts(facts: DataFrame | Statements, names: DataFrame) -> DataFrame:
+    """Complete cleaned or routed facts to rows of a fact table, and say whether each was ``truncated``."""
+    named = join_names(facts, names).withColumn("object", F.coalesce("object_id", "object"))
+    return cleaning.empty_to_null(named.select(*FACT_COLUMNS, "truncated"))
+
 
 def clean_facts(
     triples: DataFrame,
@@ -36,7 +81,7 @@ def clean_facts(
 
 def build_domain(
     triples: DataFrame,
-    names: DataFrame | Pinned,
+    names: DataFrame,
     prefixes: Sequence[str],
     language: str | None = ENGLISH,
     max_chars: int = MAX_LITERAL_CHARS,
@@ -44,24 +89,20 @@ def build_domain(
 ) -> DataFrame:
     """The named facts under a list of predicate prefixes, one per triple, and whether each was ``truncated``.
 
-    ``language=None`` keeps the literals of all languages.
+    ``language=None`` keeps the literals of all languages. Both inputs are read several times; for a dump that has
+    still to be parsed, ``plans.stage`` gives the same rows from one pass.
     """
     facts = clean_facts(select_prefixes(triples, prefixes), language, max_chars, vocabulary)
-    narrow = facts.select("subject", "predicate", "object", "object_id", "truncated")
-    return cleaning.empty_to_null(join_names(narrow, names).select(*FACT_COLUMNS, "truncated"))
+    return name_facts(facts.select("subject", "predicate", "object", "object_id", "truncated"), names)
 
 
-def build_people(
-    triples: DataFrame, names: DataFrame | Pinned, vocabulary: Vocabulary = DEFAULT_VOCABULARY
-) -> DataFrame:
+def build_people(triples: DataFrame, names: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The English facts under the built-in people prefixes."""
     prefixes = default_rules(vocabulary)["people"]
     return build_domain(triples, names, prefixes, vocabulary=vocabulary).select(*FACT_COLUMNS)
 
 
-def build_locations(
-    triples: DataFrame, names: DataFrame | Pinned, vocabulary: Vocabulary = DEFAULT_VOCABULARY
-) -> DataFrame:
+def build_locations(triples: DataFrame, names: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """The English facts under the built-in location prefixes."""
     prefixes = default_rules(vocabulary)["locations"]
     return build_domain(triples, names, prefixes, vocabulary=vocabulary).select(*FACT_COLUMNS)
@@ -80,14 +121,14 @@ def date_facts(
     )
 
 
-def name_events(dated: DataFrame, names: DataFrame | Pinned) -> DataFrame:
+def name_events(dated: DataFrame | Statements, names: DataFrame) -> DataFrame:
     """Complete date facts to rows of the events table."""
     return cleaning.empty_to_null(join_subject_names(dated, names).select(*EVENT_COLUMNS))
 
 
 def build_events(
     triples: DataFrame,
-    names: DataFrame | Pinned,
+    names: DataFrame,
     predicates: Sequence[str],
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
 ) -> DataFrame:

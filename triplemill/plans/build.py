@@ -15,20 +15,15 @@ from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
 from triplemill.operators.names import build_names
 from triplemill.operators.repair import repair_lines
 from triplemill.operators.reports import row_report
-from triplemill.operators.triples import (
-    exclude_lines,
-    exclude_predicates,
-    parse_triples,
-    predicate_in,
-    predicate_under,
-)
+from triplemill.operators.triples import exclude_lines, exclude_predicates, parse_triples
+from triplemill.plans.stage import Stage, staged
 from triplemill.rules import RuleBook
-from triplemill.scale.frames import concurrently
-from triplemill.scale.pinning import Pinned, pin_as_table
+from triplemill.scale.frames import concurrently, counted
+from triplemill.scale.pinning import pin_as_table
 from triplemill.sources import filesystem
 from triplemill.sources.dump import copy_dump, read_dump
 from triplemill.sources.names import Layout, read_names, write_names
-from triplemill.sources.tables import counted, read_table, write_sorted, write_table
+from triplemill.sources.tables import read_table, write_sorted, write_table
 from triplemill.sources.versions import publishing, replacing, retire
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -137,19 +132,13 @@ class Build:
 
     def release(self, filtered: DataFrame) -> None:
         """Build and publish the three tables from filtered triples, which are read once."""
-        listed = predicate_in([self.vocabulary.title, *self.rules["dates"]])
-        prefixed = predicate_under([*self.rules["people"], *self.rules["locations"]])
-        with (
-            pin_as_table(filtered.where(listed | prefixed)) as stage,
-            pin_as_table(build_names(stage.frame, self.vocabulary)) as names,
-        ):
-            if not names.rows:
-                log.warning("no entity has a title under %s: %s", self.vocabulary.title, _NOTHING_MATCHED)
+        with self._staged(filtered, ("people", "locations"), self.rules["dates"]) as stage:
             concurrently(
                 self.spark,
-                partial(self._save_domain, "people", stage.frame, names),
-                partial(self._save_domain, "locations", stage.frame, names),
-                partial(self._save_timeline, stage.frame, names),
+                lambda: save_facts(stage.facts(0), self.path("people"), replacing),
+                lambda: save_facts(stage.facts(1), self.path("locations"), replacing),
+                partial(self._save_timeline, stage),
+                partial(self._expect_names, stage),
             )
 
     def run_step(self, step: int, dump: str | None = None, names: DataFrame | None = None) -> StepReport:
@@ -173,13 +162,15 @@ class Build:
             return report
         if step == 5:
             names = self._saved_names() if names is None else names
-            return save_events(self._events(self._filtered_triples(), names), target)
+            with self._staged(self._filtered_triples(), (), self.rules["dates"], names) as stage:
+                return save_events(stage.events(), target)
         return self.run_domain(STEPS[step], names)
 
     def run_domain(self, domain: str, names: DataFrame | None = None) -> StepReport:
         """After steps 1 and 2, build the fact table of any prefix list, in a folder named after the list."""
         names = self._saved_names() if names is None else names
-        return self._save_domain(domain, self._filtered_triples(), names)
+        with self._staged(self._filtered_triples(), [domain], (), names) as stage:
+            return save_facts(stage.facts(), self.path(domain), replacing)
 
     def read(self, table: str) -> DataFrame:
         """Read one of the saved :data:`TABLES`."""
@@ -195,15 +186,19 @@ class Build:
     def _filtered_triples(self) -> DataFrame:
         return parse_triples(read_dump(self.spark, self.path("filtered"), "run step 1 (filter the dump) first"))
 
-    def _events(self, triples: DataFrame, names: DataFrame | Pinned) -> DataFrame:
-        return tables.build_events(triples, names, self.rules["dates"], self.vocabulary)
+    def _staged(
+        self, triples: DataFrame, domains: Sequence[str], dates: Sequence[str], names: DataFrame | None = None
+    ) -> AbstractContextManager[Stage]:
+        lists = [self.rules[domain] for domain in domains]
+        settings = self.language, self.max_chars, self.vocabulary
+        return staged(tables.route_triples(triples, lists, dates, names is None, *settings), names)
 
-    def _save_domain(self, domain: str, triples: DataFrame, names: DataFrame | Pinned) -> StepReport:
-        facts = tables.build_domain(triples, names, self.rules[domain], self.language, self.max_chars, self.vocabulary)
-        return save_facts(facts, self.path(domain), replacing)
+    def _expect_names(self, stage: Stage) -> None:
+        if stage.names.isEmpty():
+            log.warning("no entity has a title under %s: %s", self.vocabulary.title, _NOTHING_MATCHED)
 
-    def _save_timeline(self, triples: DataFrame, names: Pinned) -> StepReport:
-        with pin_as_table(self._events(triples, names)) as unsorted:
+    def _save_timeline(self, stage: Stage) -> StepReport:
+        with pin_as_table(stage.events()) as unsorted:
             return save_sorted_events(unsorted.frame, self.path("events"), replacing)
 
 

@@ -151,7 +151,7 @@ class DomainTable(PatchedTable):
 
     def _facts(self, triples: DataFrame, names: Pinned) -> DataFrame:
         selected = select_prefixes(triples, self.rules[self.domain])
-        named = naming.join_names(clean_facts(selected, self.language, self.max_chars, self.vocabulary), names)
+        named = naming.join_names(clean_facts(selected, self.language, self.max_chars, self.vocabulary), names.frame)
         keys = [*schemas.STATEMENT_COLUMNS, F.col("subject").alias("subject_id"), "object_id"]
         return empty_to_null(named.select(*schemas.FACT_COLUMNS, *keys), *schemas.FACT_COLUMNS)
 

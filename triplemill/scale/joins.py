@@ -1,17 +1,17 @@
 """Joins in which no key, however hot, lands on a single task.
 
-A side is broadcast only after its size has been measured. Beyond that size, adaptive execution chooses the join,
+A table that is already saved is broadcast if its files are small. Otherwise adaptive execution chooses the join,
 unless there are hot keys. Their rows are dealt out over several tasks, and their partners copied to each of them.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from triplemill.scale.frames import union_all
-from triplemill.scale.pinning import Pinned, as_pinned
+from triplemill.scale.pinning import Pinned, as_pinned, frame_of
 from triplemill.scale.skew import hot_keys, hot_rectangles, with_ways
 from triplemill.session import shuffle_partitions
 
@@ -65,17 +65,20 @@ class SkewedSide:
 
     def join(self, table: DataFrame | Pinned, how: str = "inner") -> DataFrame:
         """Join a table that has few rows per key. ``how`` is inner, left, left_semi or left_anti."""
-        table = as_pinned(table)
-        if table.fits_broadcast:
+        if isinstance(table, Pinned) and table.fits_broadcast:
             return self.rows.join(F.broadcast(table.frame), self.on, how)
-        return self.shuffle_join(table.frame, how)
+        if self._hot is None:
+            return self._for_shuffle().join(frame_of(table), self.on, how)
+        return _salted_join(self._for_shuffle(), self._copies(frame_of(table)), self._shuffle_keys, how).drop("_salt")
+
+    def cogroup(self, table: DataFrame) -> PandasCogroupedOps:
+        """Pair the rows of each key with all its rows in ``table``. A hot key makes several such pairs."""
+        return self._salted.groupBy(*self._shuffle_keys).cogroup(self._copies(table).groupBy(*self._shuffle_keys))
 
-    def shuffle_join(self, partners: DataFrame, how: str = "inner") -> DataFrame:
-        """Like :meth:`join`, for a table that is neither saved nor measured."""
+    def _copies(self, table: DataFrame) -> DataFrame:
         if self._hot is None:
-            return self._for_shuffle().join(partners, self.on, how)
-        copies = with_ways(partners, self._hot, self.on).withColumn("_salt", _each_way("_ways"))
-        return _salted_join(self._for_shuffle(), copies, self._shuffle_keys, how).drop("_salt", "_ways")
+            return table
+        return with_ways(table, self._hot, self.on).withColumn("_salt", _each_way("_ways")).drop("_ways")
 
     def _for_shuffle(self) -> DataFrame:
         return self._salted

@@ -1,7 +1,4 @@
-"""Compute a frame once, keep it on shared storage, and learn its size on the way.
-
-A pinned frame survives the loss of any executor, and its measured size decides whether it is broadcast.
-"""
+"""Compute a frame once, and keep it on shared storage, where it survives the loss of any executor."""
 
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -9,38 +6,41 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
-from triplemill.scale.frames import concurrently
+from triplemill.scale.frames import concurrently, counted
 from triplemill.session import broadcast_limit, overriding
+from triplemill.sources import filesystem
 from triplemill.sources.scratch import ScratchFolder, shared_root
 
-# What a hash table spends on an entry, and a row on a field, besides the variable-length data.
-_ROW_OVERHEAD = 32
-_FIELD_OVERHEAD = 8
+# Repeated values take almost no room in a file, so its size alone does not bound a table.
+MAX_BROADCAST_ROWS = 1_000_000
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Pinned:
-    """A materialized frame with its row count, its size in memory and any further aggregates asked for."""
+    """A saved frame with its row count, the paths of its files and any further aggregates asked for."""
 
     frame: DataFrame
     rows: int
-    size: int
+    paths: tuple[str, ...]
     metrics: dict[str, Any]
     folder: ScratchFolder | None = None
 
+    @property
+    def size(self) -> int:
+        """The bytes of its files."""
+        return sum(filesystem.size(self.frame.sparkSession, path) for path in self.paths)
+
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the frame is small enough to be sent to every executor."""
-        return self.size <= broadcast_limit(self.frame.sparkSession)
+        """Whether its rows and its files are few and small enough to be sent to every executor."""
+        return self.rows <= MAX_BROADCAST_ROWS and self.size <= broadcast_limit(self.frame.sparkSession)
 
     def view(self, frame: DataFrame) -> "Pinned":
         """Wrap some of this frame's rows and columns, for which the measurements hold as upper bounds."""
-        return Pinned(frame, self.rows, self.size, self.metrics)
+        return Pinned(frame, self.rows, self.paths, self.metrics)
 
     def renamed(self, *names: str) -> "Pinned":
         """The same rows under other column names."""
@@ -48,7 +48,7 @@ class Pinned:
 
     def union(self, other: "Pinned") -> "Pinned":
         """The rows of both frames, with their measurements added up."""
-        return Pinned(self.frame.union(other.frame), self.rows + other.rows, self.size + other.size, {})
+        return Pinned(self.frame.union(other.frame), self.rows + other.rows, self.paths + other.paths, {})
 
     def release(self) -> None:
         """Remove the table written by :func:`pin_as_table`. Spark's cleaner looks after checkpoints."""
@@ -65,8 +65,9 @@ class Pinned:
 def pin(frame: DataFrame, **metrics: Column) -> Pinned:
     """Checkpoint a frame reliably. ``metrics`` are aggregates that are computed in the same pass."""
     shared_root(frame.sparkSession)
-    observed, observation = _observe(frame, metrics)
-    return _pinned(observed.checkpoint(), observation)
+    observed, observation = counted(frame, **metrics)
+    saved = observed.checkpoint()
+    return _pinned(saved, saved._jdf.logicalPlan().rdd().getCheckpointFile().get(), observation)
 
 
 def pin_as_table(frame: DataFrame, **metrics: Column) -> Pinned:
@@ -81,9 +82,10 @@ def pin_as_table(frame: DataFrame, **metrics: Column) -> Pinned:
 
 def pin_at(frame: DataFrame, path: str, **metrics: Column) -> Pinned:
     """Like :func:`pin_as_table`, at a new path that stays in the caller's charge."""
-    observed, observation = _observe(frame, metrics)
-    observed.write.parquet(path)
-    return _pinned(frame.sparkSession.read.schema(frame.schema).parquet(path), observation)
+    observed, observation = counted(frame, **metrics)
+    # Without dictionaries a long value takes room each time it occurs, as it does in memory.
+    observed.write.option("parquet.enable.dictionary", False).parquet(path)
+    return _pinned(frame.sparkSession.read.schema(frame.schema).parquet(path), path, observation)
 
 
 class Workspace(ExitStack):
@@ -116,35 +118,11 @@ def as_pinned(table: DataFrame | Pinned) -> Pinned:
     return table if isinstance(table, Pinned) else pin(table)
 
 
-def _observe(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    payloads = filter(None, (_payload(f"`{field.name}`", field.dataType) for field in frame.schema))
-    row_size = " + ".join(["0L", *(f"coalesce({payload}, 0)" for payload in payloads)])
-    observed = frame.observe(
-        observation,
-        F.count("*").alias("_rows"),
-        F.expr(f"sum({row_size})").alias("_payload"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    )
-    return observed, observation
+def frame_of(table: DataFrame | Pinned) -> DataFrame:
+    """The rows of a table, pinned or not."""
+    return table.frame if isinstance(table, Pinned) else table
 
 
-def _pinned(frame: DataFrame, observation: Observation) -> Pinned:
+def _pinned(frame: DataFrame, path: str, observation: Observation) -> Pinned:
     metrics = dict(observation.get)
-    rows, payload = metrics.pop("_rows"), metrics.pop("_payload") or 0
-    size = payload + rows * (_ROW_OVERHEAD + _FIELD_OVERHEAD * len(frame.columns))
-    return Pinned(frame, rows, size, metrics)
-
-
-def _payload(column: str, data_type: DataType) -> str | None:
-    """SQL for the bytes that a value takes beyond its slot in the row; None for types of fixed width."""
-    match data_type:
-        case StringType() | BinaryType():
-            return f"octet_length({column})"
-        case ArrayType(elementType=StringType()):
-            return f"octet_length(concat_ws(space({_FIELD_OVERHEAD}), {column}))"
-        case ArrayType(elementType=NumericType()):
-            return f"array_size({column}) * {_FIELD_OVERHEAD}"
-        case ArrayType() | MapType() | StructType():
-            return f"octet_length(cast({column} AS string))"
-    return None
+    return Pinned(frame, metrics.pop("rows"), (path,), metrics)

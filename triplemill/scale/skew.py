@@ -21,11 +21,16 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Each hot key of a table with the number of ``_ways`` to split it; None if there is none."""
-    minimum = min_hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / minimum)
-    sample = rows.sample(fraction, seed=0).groupBy(F.struct(*keys).alias("_key"))
-    hot, share = _overloaded(sample.agg(F.count("*").alias("load")), minimum * fraction)
-    return None if hot is None else hot.select("_key", F.ceil(F.col("load") / share).cast("int").alias("_ways"))
+    return _hot_in(rows.sample(_sampled_share(rows), seed=0), keys)
+
+
+def hot_values(rows: DataFrame, *columns: str) -> dict[str, list]:
+    """The hot values of each of some columns of one type, from a single sample. Null is not among them."""
+    sample = rows.sample(_sampled_share(rows), seed=0)
+    values = sample.select(F.posexplode(F.array(*columns)).alias("place", "value")).dropna()
+    hot = _hot_in(values, values.columns)
+    found = [] if hot is None else sorted(hot.select("_key.*").collect())
+    return {name: [value for place, value in found if columns[place] == name] for name in columns}
 
 
 def hot_rectangles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -52,6 +57,16 @@ def with_ways(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame
     return marked.drop("_key").fillna(1, hot.columns[1:])
 
 
+def _sampled_share(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_hot_key_rows(rows.sparkSession))
+
+
+def _hot_in(sample: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    loads = sample.groupBy(F.struct(*keys).alias("_key")).agg(F.count("*").alias("load"))
+    hot, share = _overloaded(loads, min_hot_key_rows(sample.sparkSession) * _sampled_share(sample))
+    return None if hot is None else hot.select("_key", F.ceil(F.col("load") / share).cast("int").alias("_ways"))
+
+
 def _overloaded(loads: DataFrame, minimum: float) -> tuple[DataFrame | None, float]:
     """The rows of ``(_key, load, ...)`` whose load is more than a task's share, and that share."""
     # Small keys are lumped together without a key, so that they count in the total but are not saved.

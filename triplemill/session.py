@@ -72,14 +72,24 @@ def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, so that they reach no other query."""
+    session = spark.newSession()
+    fresh = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if fresh.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The measured size in bytes up to which a table is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    """The size of its files, in bytes, up to which a pinned table is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(10 * 1024 * 1024)))
 
 
 def min_hot_key_rows(spark: SparkSession) -> int:

@@ -8,11 +8,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.scale.frames import literal_table, union_all
+from triplemill.scale.frames import counted, literal_table, union_all
 from triplemill.scale.ordering import Order, number_blocks
 from triplemill.scale.pinning import pin
-from triplemill.sources import filesystem
-from triplemill.sources.tables import counted, in_file_order
+from triplemill.session import session_with
+from triplemill.sources.byte_order_marks import BYTE_ORDER_MARK, marked_files
+from triplemill.sources.tables import in_file_order
 from triplemill.sources.versions import resolve
 
 # A position holds the number of its file and split above a counter of lines. Where files are split, the counter has
@@ -20,7 +21,8 @@ from triplemill.sources.versions import resolve
 _POSITION_BITS = 63
 _COUNTER_BITS = 33
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Spark puts no second split into a task if opening a file seems this costly.
+_ONE_SPLIT_PER_TASK = {"spark.sql.files.openCostInBytes": str(2**40), "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
 
 # Gzip cannot be split, so a copy is cut into files of bounded length for its later readers. Within these
 # bounds the length is chosen to give every core a few files, at about a dozen compressed bytes per line.
@@ -118,25 +120,33 @@ def _sizes(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def _read_bytes_as_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(pos, shard, line)`` with every byte of each line.
+    """``(pos, shard, line)`` with every byte of each line, from a single scan.
 
-    Hadoop's line reader drops a byte order mark at the start of a file, so that is put back. The rare dump that
-    has one is scanned a second time, to find the first line of each such file.
+    Hadoop's line reader drops a byte order mark at the start of a file, so that is put back. The rare dump that has
+    one is read with a task for each split, which makes the first line of a file the one whose counter is 0.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    text = _read_text(spark, path)
     uris = text.inputFiles()
     files = sorted(uri.encode() for uri in uris) or [b""]
     file_bits = _POSITION_BITS - (len(files) - 1).bit_length()
-    lines = _with_positions(text, files, file_bits)
-    marked = set(filesystem.starting_with(spark, uris, _BYTE_ORDER_MARK.encode()))
-    if not marked:
-        return lines
-
-    number = F.shiftright("pos", file_bits)
-    in_marked_file = number.isin([n for n, file in enumerate(files) if file.decode() in marked])
-    firsts = lines.where(in_marked_file).groupBy(number.alias("marked")).agg(F.min("pos").alias("pos"))
-    line = F.when(F.col("marked").isNull(), F.col("line")).otherwise(F.concat(F.lit(_BYTE_ORDER_MARK), "line"))
-    return lines.join(F.broadcast(firsts), "pos", "left").select("pos", "shard", line.alias("line"))
+    if not (marked := marked_files(spark, path, uris)):
+        return _with_positions(text, files, file_bits)
+
+    lines = _with_positions(_read_text(session_with(spark, _ONE_SPLIT_PER_TASK), path), files, file_bits)
+    firsts = ", ".join(f"{number << file_bits}L" for number, file in enumerate(files) if file.decode() in marked)
+    line = F.when(F.expr(f"pos IN ({firsts})"), F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    # As bytes, even ill-formed text passes from one session to the other unchanged.
+    restored = _as_planned(lines.withColumn("line", line.cast("binary")), spark)
+    return restored.withColumn("line", F.col("line").cast("string"))
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+
+
+def _as_planned(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """Hand a frame to another session with the tasks that its own has planned. The rows never leave the JVM."""
+    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema()), spark)
 
 
 def _with_positions(text: DataFrame, files: Sequence[bytes], file_bits: int) -> DataFrame:

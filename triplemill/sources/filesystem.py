@@ -1,16 +1,11 @@
 """File operations through the session's Hadoop settings, so any path that Spark can read works here too."""
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from itertools import compress
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_OPEN_FILES = 64
-
 
 def join(folder: str, *names: str) -> str:
     """Append names to a local path or URI."""
@@ -30,6 +25,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def input_file_names(frame: DataFrame) -> list[str]:
     """The names of the files behind a frame, including those of zero bytes, which scans skip."""
     return [unquote(uri.rpartition("/")[2]) for uri in frame.inputFiles()]
@@ -66,21 +67,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def starting_with(spark: SparkSession, uris: Sequence[str], prefix: bytes) -> list[str]:
-    """The files whose content, once decompressed, starts with some bytes. No more than those is read."""
-    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
-    as_path, codecs = hadoop.fs.Path, hadoop.io.compress.CompressionCodecFactory(settings)
-
-    def starts(uri: str) -> bool:
-        location = as_path(unquote(uri))
-        raw, codec = location.getFileSystem(settings).open(location), codecs.getCodec(location)
-        with closing(codec.createInputStream(raw) if codec and raw.available() else raw) as stream:
-            return all(stream.read() == byte for byte in prefix)
-
-    with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        return list(compress(uris, (pool.map if len(uris) > _OPEN_FILES else map)(starts, uris)))
-
-
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

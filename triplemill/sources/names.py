@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from triplemill import schemas
 from triplemill.functions.escapes import REPLACEMENT_CHARACTER
-from triplemill.scale.frames import literal_table, with_column_once
+from triplemill.scale.frames import counted, literal_table, with_column_once
 from triplemill.scale.pinning import pin
 from triplemill.sources.dump import read_dump, write_dump
-from triplemill.sources.tables import counted, read_table, write_table
+from triplemill.sources.tables import read_table, write_table
 from triplemill.sources.versions import resolve
 
 # "json" is one record per line. "object" is an entry per line, in files that together make one JSON object.

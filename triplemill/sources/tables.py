@@ -2,10 +2,11 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triplemill.scale.frames import counted
 from triplemill.scale.ordering import Order, number_blocks
 from triplemill.session import shuffle_partitions
 from triplemill.sources.versions import resolve
@@ -57,10 +58,3 @@ def in_file_order(frame: DataFrame, order: Order) -> DataFrame:
     if shuffle_partitions(frame.sparkSession) > MAX_ORDERED_FILES:
         ranges = [MAX_ORDERED_FILES, *ranges]
     return tagged.repartitionByRange(*ranges).sortWithinPartitions(*order).drop("_source")
-
-
-def counted(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Let the action that writes a frame also count its ``rows`` and compute further ``metrics``."""
-    observation = Observation()
-    named = (metric.alias(name) for name, metric in metrics.items())
-    return frame.observe(observation, F.count("*").alias("rows"), *named), observation

@@ -69,7 +69,7 @@ class EventAppender(StreamingJob):
         return BatchTables(self.spark, self._path("events"))
 
     def _writers(self) -> Mapping[str, DataStreamWriter]:
-        names = as_pinned(self.names)
+        names = as_pinned(self.names).frame
 
         def append(lines: DataFrame, batch_id: int) -> None:
             triples = exclude_predicates(parse_triples(lines), self.rules["exclude"])
