@@ -56,6 +56,35 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_steps(frame: DataFrame) -> Iterator:
+    """The nodes of the plan that adaptive execution ended with, once a frame has been collected."""
+    pending = [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        yield (node := pending.pop())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+
+
+def shuffled_rows(frame: DataFrame, by: str = "", holding: str = "") -> int:
+    """How many rows a collected frame sent through the shuffles that are ``by`` one column and hold another."""
+    return sum(
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in executed_steps(frame)
+        if node.nodeName() == "Exchange" and by in node.outputPartitioning().toString()
+        if holding in node.output().toString()
+    )
+
+
+def largest_share(frame: DataFrame) -> float:
+    """The share of a frame's rows that its largest task has."""
+    sizes = Counter(rows(frame.selectExpr("spark_partition_id()")))
+    return max(sizes.values()) / sizes.total()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a while."""

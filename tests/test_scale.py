@@ -2,15 +2,16 @@
 
 from collections import Counter
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import bag, plan_of, rows, settings
+from tests.support import bag, largest_share, plan_of, rows, settings
 from triplemill.scale.groups import OrderedGroups, top_per_group
-from triplemill.scale.joins import ResidentSide, balanced_join, tiled_join
+from triplemill.scale.joins import ResidentSide, SkewedSide, balanced_join, tiled_join
 from triplemill.scale.ordering import number_rows, running_max, running_min, running_sum, scan_in_order
 from triplemill.scale.pinning import pin, pin_as_table
 from triplemill.session import BROADCAST_BYTES, MIN_HOT_KEY_ROWS
@@ -25,11 +26,6 @@ def skewed_rows(spark, count):
     return spark.range(0, count // 2, 1, 16).select(key.alias("key"), F.explode(F.array("id", "id")).alias("value"))
 
 
-def largest_share(frame) -> float:
-    sizes = Counter(rows(frame.select(F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_joins_equal_a_plain_join(huge, how):
     facts, table = skewed_rows(huge, 600), huge.range(200).selectExpr("id % 100 AS key", "id AS name")
@@ -51,13 +47,32 @@ def test_balanced_join_spreads_a_hot_key_that_comes_as_one_block_or_as_copies(hu
             assert largest_share(balanced_join(facts, huge.range(5).toDF("key"), "key")) < 0.25
 
 
-def test_a_table_is_broadcast_only_up_to_the_measured_limit(spark):
-    table = pin(spark.range(100).selectExpr("id AS key", "repeat('é', 500) AS name"))
-    assert table.rows == 100
-    assert 100_000 < table.size < 110_000
+@pytest.mark.parametrize("save", [pin, pin_as_table])
+def test_a_table_is_broadcast_only_up_to_the_measured_limit(spark, save):
+    table = save(spark.range(1000).selectExpr("id AS key", "unhex(sha2(string(id), 512)) AS name"))
+    assert table.rows == 1000
+    files = Path(table.paths[0].removeprefix("file:")).iterdir()
+    assert 64_000 < table.size == sum(file.stat().st_size for file in files)
     for limit, expected in ((table.size, "BroadcastHashJoin"), (table.size - 1, "SortMergeJoin")):
         with settings(spark, {BROADCAST_BYTES: str(limit)}):
             assert expected in plan_of(balanced_join(skewed_rows(spark, 60), table, "key"))
+    with patch("triplemill.scale.pinning.MAX_BROADCAST_ROWS", 999):
+        assert not table.fits_broadcast
+
+
+def test_a_table_that_is_not_saved_is_left_to_adaptive_execution(spark):
+    joined = balanced_join(skewed_rows(spark, 60), spark.range(10).toDF("key"), "key")
+    assert "SortMergeJoin" in plan_of(joined) and "ExistingRDD" not in plan_of(joined)
+    assert joined.collect() and "BroadcastHashJoin" in plan_of(joined)
+
+
+def test_a_hot_key_is_cogrouped_in_parts_that_each_see_all_its_partners(huge):
+    facts, table = skewed_rows(huge, 6000).dropna(), huge.range(1500).selectExpr("id % 500 AS key")
+    with settings(huge, MANY_TASKS):
+        groups = SkewedSide(facts, "key").cogroup(table)
+        sizes = rows(groups.applyInArrow(lambda a, b: pa.table({"a": [len(a)], "b": [len(b)]}), "a long, b long"))
+    assert sum(own for own, _ in sizes) == 4000 and max(sizes)[0] < 1000
+    assert {partners for _, partners in sizes} == {3}
 
 
 def test_a_resident_side_is_not_shuffled_again(huge):

@@ -35,25 +35,24 @@ def marked_files(spark: SparkSession, path: str, uris: Sequence[str]) -> set[str
     if not uris:
         return set()
     if all(map(reachable, uris)):
-        listed = literal_table(spark, [(unquote(uri), None) for uri in uris], "path string, head binary")
+        listed = literal_table(spark, [(uri, None) for uri in uris], "uri string, head binary")
         tasks = ceil(len(uris) / _FILES_PER_TASK)
-        files = listed.repartition(tasks, "path") if tasks > 1 else listed.coalesce(1)
+        files = listed.repartition(tasks, "uri") if tasks > 1 else listed.coalesce(1)
     else:
         contents = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        files = contents.select("path", F.substring("content", 1, _HEAD_BYTES).alias("head"))
-    marked = {row.path for row in files.mapInArrow(_keep_marked, "path string").collect()}
-    return {uri for uri in uris if unquote(uri) in marked}
+        files = contents.select(F.input_file_name(), F.substring("content", 1, _HEAD_BYTES)).toDF("uri", "head")
+    return {row.uri for row in files.mapInArrow(_keep_marked, "uri string").collect()}
 
 
 def _keep_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.select(["path"]).filter([_is_marked(**file) for file in batch.to_pylist()])
+        yield batch.select(["uri"]).filter([_is_marked(**file) for file in batch.to_pylist()])
 
 
-def _is_marked(path: str, head: bytes | None) -> bool:
-    codec, mark = _CODECS.get(splitext(path)[1]), BYTE_ORDER_MARK.encode()
+def _is_marked(uri: str, head: bytes | None) -> bool:
+    codec, mark = _CODECS.get(splitext(uri)[1]), BYTE_ORDER_MARK.encode()
     if head is None:
-        store, location = locate(path)
+        store, location = locate(unquote(uri))
         with store.open_input_stream(location, compression=None) as file:
             head = file.read(_HEAD_BYTES if codec else len(mark))
     try:
