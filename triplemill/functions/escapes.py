@@ -40,13 +40,17 @@ def decode_literal(raw: Column) -> Column:
     return _decode_tokens(raw, "\\", _LITERAL_TOKEN, _literal_token)
 
 
+@column_function
+def decode_key(key: Column) -> Column:
+    """Read each ``$XXXX`` as a UTF-16 unit. A surrogate without a partner gives U+FFFD."""
+    return _decode_tokens(key, "$", _TITLE_TOKEN, _title_token)
+
+
 @column_function
 def decode_title(raw: Column) -> Column:
     """Turn a title key into a name: literal escapes first, then ``$XXXX`` units, then ``_`` as a space."""
     # The one-element array binds the decoded text to a variable, so that it is computed only once.
-    decoded = F.transform(
-        F.array(decode_literal(raw)), lambda key: _decode_tokens(key, "$", _TITLE_TOKEN, _title_token)
-    )
+    decoded = F.transform(F.array(decode_literal(raw)), decode_key)
     return F.replace(F.get(decoded, 0), F.lit("_"), F.lit(" "))
 
 

@@ -12,16 +12,19 @@ from triplemill.vocabulary import DEFAULT_VOCABULARY, REPLACED_BY, Vocabulary
 def resolve_replaced_ids(links: DataFrame) -> DataFrame:
     """``(id, current_id, hops)`` for each replaced id; both are null if its chain runs into a loop.
 
-    An id's first replacement by ``pos`` counts. Each pointer takes over its target's in every iteration, so
-    a chain of n ids takes about log2(n) of them. Once an iteration settles no id, the rest are looping.
+    An id's first replacement by ``pos`` counts.
     """
-    successors = (
-        links.where(F.col("predicate") == REPLACED_BY)
-        .groupBy(F.col("subject").alias("id"))
-        .agg(F.min_by("object", "pos").alias("target"))
-        .withColumns({"hops": F.lit(1).cast("long"), "settled": F.lit(False)})
-    )
-    pointers, settled = pin_as_table(successors), 0
+    replaced = links.where(F.col("predicate") == REPLACED_BY).groupBy(F.col("subject").alias("id"))
+    return follow_pointers(replaced.agg(F.min_by("object", "pos").alias("target")))
+
+
+def follow_pointers(successors: DataFrame) -> DataFrame:
+    """Follow ``(id, target)``, one row per id, to the end of each chain, as in :func:`resolve_replaced_ids`.
+
+    Each pointer takes over its target's in every iteration, so a chain of n ids takes about log2(n) of them. Once an
+    iteration settles no id, the rest are looping.
+    """
+    pointers, settled = pin_as_table(successors.selectExpr("id", "target", "1L AS hops", "false AS settled")), 0
     while settled < pointers.rows:
         onward = pointers.renamed("target", "next_target", "next_hops", "next_settled")
         jumped = balanced_join(pointers.frame, onward, "target", "left").select(

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplemill.functions.text import null_if_empty
-from triplemill.graph import ancestry, components, encoding, films, patterns, rank, redirects
+from triplemill.graph import ancestry, components, encoding, films, patterns, rank, redirects, topics
 from triplemill.jobs.catalog import Catalog
+from triplemill.operators import keys
 from triplemill.operators.names import build_names
 from triplemill.operators.triples import extract_links
-from triplemill.plans.exports import export_graph, export_table
+from triplemill.plans.exports import export_graph, export_lines, export_table
 from triplemill.scale.joins import balanced_join
+from triplemill.scale.pinning import pin, pin_as_table
+from triplemill.sources import filesystem
 
 # Actors directed by a compatriot who is not their parent, with the film's genres if it has any.
 COMPATRIOT_FILMS = {
@@ -68,6 +71,30 @@ def merge_replaced_entities(spark: SparkSession, data_dir: str, out: str | None
     return export_table(merged, data.output(out, "consolidated"))
 
 
+def build_key_crosswalk(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save the table from outside keys to current ids, so that other datasets can be joined to the graph.
+
+    It goes to ``crosswalk`` under ``out``, and the key triples that cannot be used go to ``unusable``.
+    """
+    data = Catalog(spark, data_dir)
+    out, names = data.output(out, "keys"), build_names(data.triples, data.vocabulary)
+    with pin_as_table(keys.parse_keys(data.triples, data.vocabulary)) as parsed:
+        unusable = parsed.frame.select(*data.triples.columns, "problem").dropna(subset="problem")
+        export_table(unusable, filesystem.join(out, "unusable"))
+        crosswalk = keys.key_crosswalk(parsed.frame, resolve_replaced_ids(spark, data_dir), names)
+        return export_table(crosswalk, filesystem.join(out, "crosswalk"))
+
+
+def extract_topic_dump(
+    spark: SparkSession, data_dir: str, out: str | None = None, types: tuple | list = ("film.actor", "film.film")
+) -> DataFrame:
+    """Save a gzip dump of the entities of some types, their nameless nodes, and the titles of all that they mention."""
+    data = Catalog(spark, data_dir)
+    extract = pin(topics.extract_topics(data.lines, types, data.rules["exclude"], data.vocabulary)).frame
+    export_lines(extract, data.output(out, "topics"), gzip=True)
+    return extract
+
+
 def match_graph_pattern(
     spark: SparkSession, data_dir: str, pattern: dict | None = None, named: str = "film"
 ) -> DataFrame:

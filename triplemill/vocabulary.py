@@ -31,6 +31,7 @@ def bracketed(uri: str) -> str:
 DEFAULT_VOCABULARY = Vocabulary()
 
 # Short ids of the predicates that the jobs interpret.
+OBJECT_KEY = "type.object.key"
 OBJECT_NAME = "type.object.name"
 OBJECT_TYPE = "type.object.type"
 TYPE_INSTANCE = "type.type.instance"
