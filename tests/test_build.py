@@ -2,29 +2,30 @@
 
 import gzip
 import json
+import shutil
 from collections import Counter
 from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import TITLE, bag, line, ns, plan_of, rows, settings, triples_frame
+from tests.support import TITLE, bag, line, ns, plan_of, rows, settings, shuffled_rows, triples_frame
 from triplemill import cli, schemas
 from triplemill.operators import tables
 from triplemill.operators.names import build_names
 from triplemill.operators.timeline import events_between
 from triplemill.operators.triples import exclude_lines, include_predicates, select_prefixes
 from triplemill.plans.build import Build, StepReport, save_facts, save_triples
+from triplemill.plans.inspection import inspect_build
 from triplemill.rules import RuleBook, default_rules
-from triplemill.scale import pinning
-from triplemill.scale.joins import balanced_join
-from triplemill.scale.pinning import pin
+from triplemill.scale.frames import counted
 from triplemill.session import VOCABULARY_PREFIX
 from triplemill.sources.dump import copy_dump, read_dump
 from triplemill.sources.rule_lists import read_rule_book
-from triplemill.sources.tables import counted, read_numbered, read_table
-from triplemill.sources.versions import MissingInputError, superseded
+from triplemill.sources.tables import read_numbered, read_table
+from triplemill.sources.versions import MissingInputError, incoming_path
 from triplemill.vocabulary import DEFAULT_VOCABULARY
 
 QUOTE, BORN, START, END = (
@@ -153,9 +154,8 @@ def test_one_large_file_is_filtered_by_several_tasks_without_a_shuffle(spark, tm
 
 def test_facts_are_not_saved_in_order_to_join_a_large_dictionary(huge):
     triples = triples_frame(huge, DUMP)
-    names = pin(build_names(triples))
-    with patch("triplemill.scale.pinning._observe", wraps=pinning._observe) as saved:
-        assert bag(tables.build_people(triples, names)) == PEOPLE
+    with patch("triplemill.scale.pinning.counted", wraps=counted) as saved:
+        assert bag(tables.build_people(triples, build_names(triples))) == PEOPLE
     assert [call.args[0].columns for call in saved.call_args_list] == [["_key", "load"]]
 
 
@@ -178,12 +178,53 @@ def test_steps_run_alone_and_resume_after_a_stop(spark, dump, tmp_path):
     assert [build.run_step(step).rows for step in (4, 5, 6, 5, 6)] == [2, 7, 7, 7, 7]
     with pytest.raises(MissingInputError, match="step 5"):
         build.run_step(6)
-    assert len(superseded(spark, build.path("events-unsorted"))) == 2
+    assert not list((tmp_path / "events-unsorted").iterdir())
     assert_tables_are_right(spark, tmp_path)
-    saved = "".join(part.read_text(encoding="utf-8") for part in sorted(tmp_path.glob("names/*/part-*")))
+    saved = "".join(part.read_text(encoding="utf-8") for part in sorted(tmp_path.glob("names/part-*")))
     assert json.loads(saved) == {"m.a": "Zoë Lane", "m.b": "Port Town", "m.c": ""}
 
 
+def test_inspection_finds_what_a_rebuild_and_a_crash_left_behind(spark, dump, tmp_path):
+    out, later = tmp_path / "out", tmp_path / "later.gz"
+    later.write_bytes(gzip.compress("\n".join(DUMP[:4]).encode()))
+    earlier, build = (Build(spark, str(out), default_rules()) for _ in range(2))
+    for step in (1, 2, 3, 5):
+        earlier.run_step(step, dump)
+    for step in (6, 1, 2):
+        build.run_step(step, str(later))
+    (crashed := Path(incoming_path(build.path("people")))).mkdir()
+    (crashed / "part-00000.parquet").write_bytes(b"PAR1")
+
+    def files() -> dict[Path, int]:
+        return {path: path.stat().st_size for path in out.rglob("*") if path.is_file()}
+
+    before, report = files(), rows(inspect_build(spark, str(out)))
+    assert files() == before
+    assert [row[:4] for row in report] == [
+        ("filtered", "filtered", 4, ("_superseded/filtered/v000001",)),
+        ("names", "names", 1, ("_superseded/names/v000001",)),
+        ("people", "people", 9, (crashed.name,)),
+        ("locations", None, 0, ()),
+        ("unsorted_events", None, 0, ("events-unsorted/v000001",)),
+        ("events", "events", 7, ()),
+    ]
+    assert [row.value for row in spark.read.text(str(out / "filtered")).collect()] == DUMP[:4]
+    for path in (path for row in report for path in row[3]):
+        shutil.rmtree(out / path)
+    assert sum(before.values()) - sum(files().values()) == sum(row[4] for row in report)
+    assert rows(inspect_build(spark, str(out))) == [(*row[:3], (), 0) for row in report]
+
+
+def test_a_step_that_fails_keeps_the_last_output_and_leaves_nothing_behind(spark, dump, tmp_path):
+    build, damaged = Build(spark, str(tmp_path / "out"), default_rules()), tmp_path / "damaged.gz"
+    damaged.write_bytes(Path(dump).read_bytes()[:-20])
+    build.run_step(1, dump)
+    with pytest.raises(Exception, match="damaged.gz"):
+        build.run_step(1, str(damaged))
+    assert read_dump(spark, build.path("filtered")).count() == 32
+    assert not [path for path in (tmp_path / "out").glob("filtered.*/**/*") if path.is_file()]
+
+
 def test_unknown_steps_and_missing_dumps_are_refused(spark, tmp_path):
     build = Build(spark, str(tmp_path), default_rules())
     with pytest.raises(ValueError, match="unknown step 7"):
@@ -210,9 +251,9 @@ def test_a_few_facts_are_named_from_a_dictionary_too_large_to_broadcast(huge):
 
 def test_only_entities_are_shuffled_to_find_object_names(huge):
     triples = triples_frame(huge, DUMP)
-    with patch("triplemill.operators.names.balanced_join", wraps=balanced_join) as join:
-        assert bag(tables.build_people(triples, build_names(triples))) == PEOPLE
-    assert {call.args[2]: call.args[0].count() for call in join.call_args_list} == {"object_id": 2, "subject": 9}
+    people = tables.build_people(triples, build_names(triples))
+    assert bag(people) == PEOPLE
+    assert shuffled_rows(people, by="object_id", holding="predicate") == 2
 
 
 def test_literals_are_cut_after_decoding_and_counted(spark, tmp_path):
@@ -245,7 +286,8 @@ def test_filters_reach_the_parquet_scan(spark, dump, built, tmp_path):
         ("check {built} people --subject m.a", ["|people|9   |4         |1       |", "22.2", "Port Town"]),
         ("events {built} 1986-03 1986-04 --named-only", ["1986-03-15"]),
         ("sql {built} SELECT(min(date))FROM(events)", ["-0044"]),
-        ("path {built}/filtered", ["filtered/v000001"]),
+        ("inspect {built}", ["|filtered       |filtered |32  |[]", "|names          |NULL     |0   |[]"]),
+        ("path {built}/filtered", ["/filtered\n"]),
         ("path {built}/people", ["/people\n"]),
         ("count {dump}", ["|33 |"]),
         ("histogram {dump} --save {tmp}", [QUOTE]),

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import random
 from collections import Counter
 from datetime import datetime
 from functools import partial
@@ -18,6 +19,7 @@ from triplemill.operators.patches import last_patches, unusable_patches
 from triplemill.operators.tables import build_events
 from triplemill.rules import default_rules
 from triplemill.scale.frames import literal_table
+from triplemill.session import WHOLE_UPLOAD_BYTES
 from triplemill.sources.names import parse_name_entries
 from triplemill.streaming.patches import PatchRates, PatchState
 from triplemill.streaming.shards import EventAppender, FirstTitles, PredicateCounts
@@ -120,7 +122,38 @@ def test_uploads_are_loaded_or_quarantined_exactly_once(spark, tmp_path):
         ("resent", "loaded", 4, 2, 1),
     ]
     assert sorted(rows(job.triples())) == [(name, 1, ns("m.a"), ns("x.y"), "1") for name in ("a", "resent")]
-    assert rows(job.quarantine().drop("problem")) == [("cut", content[:-5])]
+    assert rows(job.quarantine().drop("problem")) == [("cut", 1, content[:-5])]
+
+
+def test_hidden_names_are_taken_in_once_if_they_are_final(spark, tmp_path, caplog):
+    content, landing = gzip.compress(line("m.a", "x.y", "1").encode()), tmp_path / "landing"
+    (landing / "more" / "_temporary").mkdir(parents=True)
+    delivery = {"_b.gz": content, "_k=v": content, "more/.cut": content[:-1], "more/_temporary/_c": content, "_0": b""}
+    for name, data in delivery.items():
+        (landing / name).write_bytes(data)
+    job = partial(UploadIngest, spark, str(landing), str(tmp_path / "out"), ())
+    job().catch_up()
+    assert "files wait" in caplog.text and job().passed_over().count() == 2
+
+    job(hidden_names=True).catch_up()
+    (landing / ".late").write_bytes(content)
+    job(hidden_names=True).catch_up()
+    loaded = [(name, "loaded", 1, 1, 1) for name in (".late", "_b.gz", "_k=v")]
+    assert sorted(rows(job().result())) == [(".cut", "damaged", 0, 0, 0), *loaded]
+    assert job().triples().count() == 3 and job().passed_over().isEmpty()
+
+
+def test_a_large_damaged_upload_is_quarantined_whole_in_pieces(spark, tmp_path):
+    # Noise that is made up for the test, in a gzip file that is cut off on purpose.
+    content = gzip.compress(random.Random(0).randbytes(9_000_000), 0)[:-1]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "large").write_bytes(content)
+    job = UploadIngest(spark, str(tmp_path / "landing"), str(tmp_path / "out"), ())
+    with settings(spark, {WHOLE_UPLOAD_BYTES: "1000"}):
+        job.catch_up()
+    pieces = sorted(rows(job.quarantine().select("piece", "content")))
+    assert len(pieces) == 3 and b"".join(piece for _, piece in pieces) == content
+    assert rows(job.result()) == [("large", "damaged", 0, 0, 0)]
 
 
 def test_a_running_job_picks_up_files_as_they_arrive(huge, tmp_path):

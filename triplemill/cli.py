@@ -18,13 +18,14 @@ from triplemill.operators.cleaning import ENGLISH, MAX_LITERAL_CHARS
 from triplemill.operators.triples import include_lines, parse_triples
 from triplemill.plans.build import RELEASED_TABLES, STEPS, Build, read_built, save_repaired_dump
 from triplemill.plans.exports import export_histogram, export_lines, export_table
+from triplemill.plans.inspection import inspect_build
 from triplemill.plans.loading import load_dump
 from triplemill.rules import RuleBook, default_rules
 from triplemill.scale.pinning import pin
 from triplemill.session import create_session, session_vocabulary
 from triplemill.sources.dump import read_beginning, read_dump
 from triplemill.sources.names import read_names
-from triplemill.sources.rule_lists import read_rule_book, write_rule_lists
+from triplemill.sources.rule_lists import as_rule_lines, read_rule_book, write_rule_lists
 from triplemill.sources.versions import MissingInputError, resolve
 from triplemill.streaming.patches import PatchRates, PatchState
 from triplemill.streaming.shards import EventAppender, FirstTitles, PredicateCounts
@@ -63,7 +64,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
-    """Build the people, locations and events tables, or run one step of that."""
+    """Build the people, locations and events tables, or run some steps of that."""
     language = None if args.all_languages else ENGLISH
     build = Build(spark, args.out, _rules(spark, args), session_vocabulary(spark), language, args.max_chars)
     names = read_names(spark, args.names, "object") if args.names else None
@@ -72,7 +73,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]
             raise ValueError(f"there is no list {args.domain}.txt among the rules")
         build.run_domain(args.domain, names)
     elif args.step is not None:
-        build.run_step(args.step, args.dump, names)
+        for step in args.step:
+            build.run_step(step, args.dump, names)
     elif args.dump is None or args.names:
         raise ValueError("a whole build needs --dump, and takes its names from there")
     else:
@@ -108,9 +110,14 @@ def _path(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
     yield from ()
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
+    """Show where each output of a build lies, and what earlier runs have left that can be deleted."""
+    yield inspect_build(spark, args.out)
+
+
 def _export_rules(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame]:
     """Write the rule lists as text files, to be edited and passed back with --rules."""
-    write_rule_lists(spark, _rules(spark, args).lists, args.folder)
+    write_rule_lists(as_rule_lines(spark, _rules(spark, args)), args.folder)
     yield from ()
 
 
@@ -199,7 +206,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> Iterator[DataFrame
     """Process the files that have arrived in a landing folder since the last run."""
     kind, inputs = STREAMS[args.name], []
     if kind is UploadIngest:
-        inputs = [_rules(spark, args)["exclude"]]
+        inputs = [_rules(spark, args)["exclude"], args.hidden_names]
     elif kind is EventAppender:
         if args.names is None:
             raise ValueError("appending events needs --names")
@@ -246,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--dump", help="the raw dump: a file, a folder or a glob")
     part = build.add_mutually_exclusive_group()
     part.add_argument("--domain", help="after steps 1 and 2, build a table for the prefix list of this name")
-    part.add_argument("--step", type=int, help=", ".join(f"{step} {name}" for step, name in STEPS.items()))
+    part.add_argument("--step", type=int, nargs="+", help=", ".join(f"{step} {name}" for step, name in STEPS.items()))
     build.add_argument("--rules", help=rules_help)
     build.add_argument("--names", help="for steps 3 to 5, a JSON object of names to use instead of step 2's")
     build.add_argument("--all-languages", action="store_true", help="keep literals that are not English")
@@ -260,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     events.add_argument("--named-only", action="store_true", help="leave out subjects without a name")
 
     add("sql", _sql, "out", "query")
+    add("inspect", _inspect, "out")
     add("path", _path, "output")
     add("rules", _export_rules, "folder").add_argument("--rules", help=rules_help)
     add("vocabulary", _vocabulary, "dump").add_argument("--rules", help=rules_help)
@@ -299,6 +307,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("out")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, at an interval such as "1 minute"')
     stream.add_argument("--files-per-batch", type=int, help="the most files to take at a time")
+    stream.add_argument("--hidden-names", action="store_true", help="for uploads, take names with a leading . or _ too")
     stream.add_argument("--rules", help=rules_help)
     stream.add_argument("--names", help="for events, a JSON object of names")
     return parser

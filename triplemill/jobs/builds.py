@@ -144,7 +144,7 @@ def export_rule_lists(spark: SparkSession, data_dir: str, out: str | None = None
     """Write each rule list as a clean text file, to be edited and handed back to the build; return their lines."""
     data = Catalog(spark, data_dir)
     out = data.output(out, "rules")
-    rule_lists.write_rule_lists(spark, rule_lists.ordered_lists(data.table("rule_lines")), out)
+    rule_lists.write_rule_lists(data.table("rule_lines"), out)
     return rule_lists.read_rule_lines(spark, out)
 
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,22 +23,25 @@ from triplemill.scale.pinning import pin_as_table
 from triplemill.sources import filesystem
 from triplemill.sources.dump import copy_dump, read_dump
 from triplemill.sources.names import Layout, read_names, write_names
+from triplemill.sources.scratch import OwnFolder
 from triplemill.sources.tables import read_table, write_sorted, write_table
-from triplemill.sources.versions import publishing, replacing, retire
+from triplemill.sources.versions import MissingInputError, current_version, publishing, replacing, retire
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 log = logging.getLogger(__name__)
 
 _NOTHING_MATCHED = "if the dump uses other namespaces than the settings and rules, `triplemill vocabulary` shows which"
 
+UNSORTED_EVENTS = "events-unsorted"
+
 # The folder that each step writes.
-STEPS = {1: "filtered", 2: "names", 3: "people", 4: "locations", 5: "events-unsorted", 6: "events"}
+STEPS = {1: "filtered", 2: "names", 3: "people", 4: "locations", 5: UNSORTED_EVENTS, 6: "events"}
 
 # The schema of each table, and what to do if it is missing.
 TABLES = {
     "people": (schemas.FACTS, "run step 3 (people) first"),
     "locations": (schemas.FACTS, "run step 4 (locations) first"),
-    "events-unsorted": (schemas.EVENTS, "run step 5 (unsorted events) first"),
+    UNSORTED_EVENTS: (schemas.EVENTS, "run step 5 (unsorted events) first"),
     "events": (schemas.EVENTS, "run step 5 (unsorted events) and step 6 (sort events) first"),
 }
 RELEASED_TABLES = ("people", "locations", "events")
@@ -63,8 +66,8 @@ def save_triples(lines: DataFrame, excluded: Sequence[str], path: str) -> StepRe
 
 
 def save_filtered_dump(spark: SparkSession, dump: str, excluded: Sequence[str], path: str) -> StepReport:
-    """Copy a dump as gzip text without the lines of the excluded predicates."""
-    with publishing(spark, path) as folder:
+    """Copy a dump as gzip text without the lines of the excluded predicates, and swap it in at ``path``."""
+    with replacing(spark, path) as folder:
         return _logged(path, copy_dump(spark, dump, folder, partial(exclude_lines, rules=excluded)))
 
 
@@ -74,9 +77,9 @@ def save_repaired_dump(spark: SparkSession, dump: str, path: str) -> StepReport:
         return _logged(path, copy_dump(spark, dump, folder, repair_lines))
 
 
-def save_names(names: DataFrame, path: str, layout: Layout = "parquet") -> StepReport:
+def save_names(names: DataFrame, path: str, layout: Layout = "parquet", publish: Publisher = publishing) -> StepReport:
     """Save the name dictionary."""
-    with publishing(names.sparkSession, path) as folder:
+    with publish(names.sparkSession, path) as folder:
         return _logged(path, write_names(names, folder, layout))
 
 
@@ -102,7 +105,10 @@ def save_sorted_events(events: DataFrame, path: str, publish: Publisher = publis
 
 def read_built(spark: SparkSession, out: str, table: str) -> DataFrame:
     """Read a table of the build in ``out``. If it is missing, the error names the step to run."""
-    return read_table(spark, filesystem.join(out, table), *TABLES[table])
+    path, (schema, remedy) = filesystem.join(out, table), TABLES[table]
+    if table == UNSORTED_EVENTS and not current_version(spark, path):
+        raise MissingInputError(f"{path} is missing, used up or incomplete: {remedy}")
+    return read_table(spark, path, schema, remedy)
 
 
 @dataclass(frozen=True)
@@ -110,8 +116,8 @@ class Build:
     """A build into the folder ``out``, run as a whole or one step at a time.
 
     ``rules`` supplies the lists ``exclude``, ``people``, ``locations`` and ``dates``. Every output replaces
-    its predecessor only once it is complete, so any step can be repeated after a stop. A finished table always lies
-    directly in ``out/NAME``, where any Parquet reader finds exactly its latest rows.
+    its predecessor only once it is complete, so any step can be repeated after a stop. The filtered dump, the names
+    and each finished table lie directly in ``out/NAME``, where any reader finds exactly the latest version.
     """
 
     spark: SparkSession
@@ -120,6 +126,7 @@ class Build:
     vocabulary: Vocabulary = DEFAULT_VOCABULARY
     language: str | None = ENGLISH
     max_chars: int = MAX_LITERAL_CHARS
+    _own_unsorted: list[OwnFolder] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def run(self, dump: str) -> DataFrame:
         """Build everything, and return ``(file, rows)`` as counted from the three saved tables.
@@ -146,6 +153,7 @@ class Build:
 
         Step 2 saves the names as one JSON object. Steps 3 to 5 use it, unless they are given other ``names``.
         Step 6 retires the unsorted events once the sorted ones are saved, so it cannot be repeated without step 5.
+        It removes those that step 5 of this same build wrote, and leaves an earlier run's to their owner.
         """
         if step not in STEPS:
             raise ValueError(f"unknown step {step!r}: use 1 to {len(STEPS)}")
@@ -155,15 +163,17 @@ class Build:
                 raise ValueError("step 1 needs the path of the raw dump")
             return save_filtered_dump(self.spark, dump, self.rules["exclude"], target)
         if step == 2:
-            return save_names(build_names(self._filtered_triples(), self.vocabulary), target, "object")
+            return save_names(build_names(self._filtered_triples(), self.vocabulary), target, "object", replacing)
         if step == 6:
-            report = save_sorted_events(self.read("events-unsorted"), target, replacing)
-            retire(self.spark, self.path("events-unsorted"))
+            report = save_sorted_events(self.read(UNSORTED_EVENTS), target, replacing)
+            retire(self.spark, self.path(UNSORTED_EVENTS))
+            while self._own_unsorted:
+                self._own_unsorted.pop().remove()
             return report
         if step == 5:
             names = self._saved_names() if names is None else names
             with self._staged(self._filtered_triples(), (), self.rules["dates"], names) as stage:
-                return save_events(stage.events(), target)
+                return self._save_unsorted(stage.events(), target)
         return self.run_domain(STEPS[step], names)
 
     def run_domain(self, domain: str, names: DataFrame | None = None) -> StepReport:
@@ -193,6 +203,13 @@ class Build:
         settings = self.language, self.max_chars, self.vocabulary
         return staged(tables.route_triples(triples, lists, dates, names is None, *settings), names)
 
+    def _save_unsorted(self, events: DataFrame, path: str) -> StepReport:
+        with publishing(self.spark, path) as folder:
+            own = OwnFolder(self.spark, folder)
+            report = _logged(path, write_table(events, folder)["rows"])
+        self._own_unsorted.append(own)
+        return report
+
     def _expect_names(self, stage: Stage) -> None:
         if stage.names.isEmpty():
             log.warning("no entity has a title under %s: %s", self.vocabulary.title, _NOTHING_MATCHED)

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplemill import schemas
 from triplemill.plans.exports import export_table
 from triplemill.rules import RuleBook
-from triplemill.scale.frames import literal_table
 from triplemill.sources import filesystem
 from triplemill.sources.dump import read_shards
-from triplemill.vocabulary import bracketed
+from triplemill.sources.rule_lists import as_rule_lines
 
 
 def load_dump(spark: SparkSession, dump: str, rules: RuleBook, data_dir: str) -> DataFrame:
@@ -17,7 +15,5 @@ def load_dump(spark: SparkSession, dump: str, rules: RuleBook, data_dir: str) ->
     Unlike gzip text, the table can be split among tasks, and each line has a position that never changes.
     """
     lines = export_table(read_shards(spark, dump), filesystem.join(data_dir, "dump_lines.parquet"))
-    listed = [(name, bracketed(rule)) for name, entries in rules.lists.items() for rule in entries]
-    rule_lines = literal_table(spark, [(number, *rule) for number, rule in enumerate(listed)], schemas.RULE_LINES)
-    export_table(rule_lines.coalesce(1), filesystem.join(data_dir, "rule_lines.parquet"))
+    export_table(as_rule_lines(spark, rules).coalesce(1), filesystem.join(data_dir, "rule_lines.parquet"))
     return lines

@@ -1,6 +1,5 @@
 """File operations through the session's Hadoop settings, so any path that Spark can read works here too."""
 
-from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +24,16 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path made absolute and given its scheme, as :func:`glob` spells it."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
     filesystem, location = locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    return _raw(filesystem).getContentSummary(location).getLength()
 
 
 def input_file_names(frame: DataFrame) -> list[str]:
@@ -44,13 +49,10 @@ def input_paths(frame: DataFrame) -> DataFrame:
     return DataFrame(uris, spark).select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
 
 
-def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Create a small or empty file, failing if the path exists."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, failing if the path exists."""
     filesystem, location = locate(spark, path)
-    # A local checksum file would make the file unreadable once someone has edited it.
-    stream = (filesystem.getRaw() if filesystem.getScheme() == "file" else filesystem).create(location, False)
-    with closing(stream):
-        stream.write(content)
+    _raw(filesystem).create(location, False).close()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -71,3 +73,8 @@ def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _raw(filesystem):
+    """The local file system as it is, without the checksum files that Hadoop adds and then hides."""
+    return filesystem.getRaw() if filesystem.getUri().getScheme() == "file" else filesystem

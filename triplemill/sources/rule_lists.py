@@ -1,15 +1,24 @@
 """Load and write hand-edited rule lists: one URI per line, bare, with a leading ``<``, or in ``<>``."""
 
+import sys
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from triplemill import schemas
 from triplemill.functions.text import trim_space
 from triplemill.rules import RuleBook
+from triplemill.scale.frames import literal_table
 from triplemill.sources import filesystem
+from triplemill.sources.task_files import locate
 from triplemill.sources.versions import resolve
+from triplemill.vocabulary import bracketed
 
 # Rules become part of a job's filters. More than this is a data file given by mistake.
 MAX_RULES = 100_000
@@ -19,6 +28,9 @@ _SPELLINGS = {"exclude": "<{}>", "people": "<{}", "locations": "<{}", "media": "
 
 _REMEDY = "check the path of the rule lists"
 
+# Ship the task-side writer with the job, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``NAME.txt`` file, or a folder of them, as ``(list_name, rule, copies)``."""
@@ -41,14 +53,27 @@ def read_rule_lines(spark: SparkSession, path: str) -> DataFrame:
     return files.select(_list_name(), lines).selectExpr("list_name", "index + 1L AS line_no", "line")
 
 
-def write_rule_lists(spark: SparkSession, lists: Mapping[str, Sequence[str]], folder: str) -> None:
-    """Write each list as ``NAME.txt``, which :func:`read_rule_book` accepts. No existing file is replaced."""
+def write_rule_lists(rule_lines: DataFrame, folder: str) -> None:
+    """Write the distinct rules of each list, in order of ``line_id``, as a ``NAME.txt`` for :func:`read_rule_book`.
+
+    Spark orders the rules, and tasks stream them into the files. A list of blank lines gives an empty file. A folder
+    that holds rule lists already is refused, so that no one's edits are overwritten.
+    """
+    spark, name = rule_lines.sparkSession, F.col("list_name")
+    if filesystem.exists(spark, filesystem.join(folder, "*.txt")):
+        raise ValueError(f"{folder} holds rule lists already")
+    if unreadable := rule_lines.where(name.rlike("^[._]|/")).first():
+        raise ValueError(f"the list {unreadable.list_name!r} has no name that a readable file could have")
     filesystem.make_folder(spark, folder)
-    for name, rules in lists.items():
-        if "/" in name or name.startswith((".", "_")):
-            raise ValueError(f"the list {name!r} has no name that a readable file could have")
-        text = "".join(_SPELLINGS.get(name, "{}").format(rule) + "\n" for rule in rules)
-        filesystem.touch(spark, filesystem.join(folder, f"{name}.txt"), text.encode())
+    firsts = rule_lines.groupBy(name, _rule()).agg(F.min("line_id").alias("line_id"))
+    ordered = firsts.repartition(name).sortWithinPartitions(name, "line_id")
+    ordered.foreachPartition(partial(_write_lists, filesystem.qualified(spark, folder)))
+
+
+def as_rule_lines(spark: SparkSession, rules: RuleBook) -> DataFrame:
+    """Rule lists as a table of their lines. An empty list is one blank line."""
+    listed = [(name, line) for name, entries in rules.lists.items() for line in [*map(bracketed, entries)] or [""]]
+    return literal_table(spark, [(number, *line) for number, line in enumerate(listed)], schemas.RULE_LINES)
 
 
 def parse_rules(rule_lines: DataFrame) -> DataFrame:
@@ -56,14 +81,6 @@ def parse_rules(rule_lines: DataFrame) -> DataFrame:
     return rule_lines.select("list_name", _rule()).where(F.col("rule") != "")
 
 
-def ordered_lists(rule_lines: DataFrame) -> dict[str, list[str]]:
-    """The distinct rules of each list in order of ``line_id``. A list of blank lines is empty, but is there."""
-    lists = defaultdict(dict)
-    for _, list_name, rule in sorted(_few(rule_lines.select("line_id", "list_name", _rule()))):
-        lists[list_name].setdefault(rule)
-    return {name: list(filter(None, rules)) for name, rules in lists.items()}
-
-
 def to_rule_book(rules: DataFrame) -> RuleBook:
     """Turn a table of ``list_name`` and ``rule`` into settings for jobs."""
     lists = defaultdict(list)
@@ -72,6 +89,13 @@ def to_rule_book(rules: DataFrame) -> RuleBook:
     return RuleBook(lists)
 
 
+def _write_lists(folder: str, rows: Iterator[Row]) -> None:
+    for name, listed in groupby(rows, attrgetter("list_name")):
+        store, location = locate(f"{folder}/{name}.txt")
+        with store.open_output_stream(location) as file:
+            file.writelines(f"{_SPELLINGS.get(name, '{}').format(row.rule)}\n".encode() for row in listed if row.rule)
+
+
 def _few(rules: DataFrame) -> list[tuple]:
     rows = rules.limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:

@@ -28,12 +28,14 @@ def shared_root(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-class ScratchFolder:
-    """A new, uniquely named path in the working space, and the only kind that the library removes."""
+class OwnFolder:
+    """A path that did not exist when this run took it to write to, and the only kind that the library removes."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
+    def __init__(self, spark: SparkSession, path: str):
+        if filesystem.exists(spark, path):
+            raise FileExistsError(f"{path} exists already")
         self._spark = spark
-        self._path = filesystem.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+        self._path = path
 
     @property
     def path(self) -> str:
@@ -46,6 +48,13 @@ class ScratchFolder:
         store.delete(location, True)
 
 
+class ScratchFolder(OwnFolder):
+    """A new, uniquely named path in the working space."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, filesystem.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}"))
+
+
 def _local_folder(spark: SparkSession) -> str:
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")

@@ -2,7 +2,7 @@
 
 Each write goes to a new numbered subfolder, which counts only once a marker file is in it. Readers take the
 newest marked one. So a crash leaves the last good output in place, and a job can read what it is replacing.
-Tables that other tools read are swapped in at a fixed path instead, and their earlier versions are kept beside it.
+What other tools read is swapped in at a fixed path instead, and its earlier versions are kept beside it.
 """
 
 import uuid
@@ -12,10 +12,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from triplemill.sources import filesystem
+from triplemill.sources.scratch import OwnFolder
 
 MARKER = "_PUBLISHED"
 _RETIRED = "_RETIRED"
 _ARCHIVE = "_superseded"
+_INCOMING = ".incoming-"
 _DIGITS = 6
 VERSION_PATTERN = "v" + "[0-9]" * _DIGITS
 
@@ -37,13 +39,30 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new folder, which becomes ``path`` itself if the block succeeds.
 
     Any reader of the path, recursive or not, then finds just the new files. What was there becomes the newest of
-    the :func:`earlier_releases`. The swap is two renames, between which the path is missing for a moment.
+    the :func:`earlier_releases`. The swap is two renames, between which the path is missing for a moment. If the
+    block fails, the new folder is removed; only a process that is killed leaves it among the :func:`leftovers`.
     """
-    incoming = f"{filesystem.join(path)}.incoming-{uuid.uuid4().hex}"
-    yield incoming
+    incoming = OwnFolder(spark, incoming_path(path))
+    try:
+        yield incoming.path
+    except Exception:
+        incoming.remove()
+        raise
     if filesystem.exists(spark, path):
         filesystem.rename(spark, path, _next_version(spark, _archive_of(path)))
-    filesystem.rename(spark, incoming, path)
+    filesystem.rename(spark, incoming.path, path)
+
+
+def incoming_path(path: str) -> str:
+    """A new name beside ``path`` for its successor while that is being written."""
+    return f"{filesystem.join(path)}{_INCOMING}{uuid.uuid4().hex}"
+
+
+def leftovers(spark: SparkSession, path: str) -> list[str]:
+    """Every folder with superseded, retired or incomplete data of an output. Readers of ``path`` need none of them."""
+    incomplete = filesystem.glob(spark, f"{filesystem.join(path)}{_INCOMING}{'[0-9a-f]' * 32}")
+    versions = set(_all_versions(spark, path)) - {current_version(spark, path)}
+    return sorted([*earlier_releases(spark, path), *incomplete, *versions])
 
 
 def earlier_releases(spark: SparkSession, path: str) -> list[str]:
@@ -52,9 +71,10 @@ def earlier_releases(spark: SparkSession, path: str) -> list[str]:
 
 
 def retire(spark: SparkSession, path: str) -> None:
-    """Withdraw the current version, so that readers find none until the next is published."""
-    if current := current_version(spark, path):
-        filesystem.touch(spark, filesystem.join(current, _RETIRED))
+    """Withdraw all versions, so that readers find none until the next is published, even if some are deleted."""
+    for version in _all_versions(spark, path):
+        if not filesystem.exists(spark, marker := filesystem.join(version, _RETIRED)):
+            filesystem.touch(spark, marker)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
