@@ -1,6 +1,7 @@
 """Slow, plain versions of the exact operators, to compare them with."""
 
 import base64
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
@@ -108,3 +109,72 @@ def top_inner_products(queries: dict[int, list[int]], rows: dict[int, list[int]]
         best = sorted(scores, key=lambda key: (-scores[key], key))[:k]
         found |= {(query_id, rank, key, scores[key]) for rank, key in enumerate(best, 1)}
     return found
+
+
+def hex_digest(text: str) -> str:
+    """SHA-256 in lower-case hex."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def archive_rows(pages: list[tuple]) -> list[tuple]:
+    """The report on an archive of ``(page_id, url, html)`` with distinct ids."""
+    payloads = {page_id: (html or "").encode() for page_id, _, html in sorted(pages, key=lambda page: page[0])}
+    last = {payload: page_id for page_id, payload in payloads.items()}
+    rows = []
+    for page_id, payload in payloads.items():
+        kind = ("revisit", last[payload]) if len(payload) >= 1000 and last[payload] != page_id else ("response", None)
+        rows.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    return rows
+
+
+def trie_rows(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The report on the trie of some lists of ``(role, text)``, from every prefix of every conversation."""
+    members, children, leaves, saved = {}, Counter(), Counter(), Counter()
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv_id)
+    children.update(node[:-1] for node in members if node)
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(node[-1][1]) if node else 0
+    rows = []
+    for node, ids in members.items():
+        ends = hex_digest(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node)))
+        parent = members[node[:-1]][0] if node else None
+        rows.append((ids[0], len(node), parent, len(ids), children[node], leaves[node], saved[node], ends))
+    return sorted(rows, key=lambda row: row[:2])
+
+
+def merkle_leaf(doc_id, text, lang, source, n_chars) -> str:
+    """The leaf of a document."""
+    fields = (doc_id, source, lang, n_chars, text)
+    return hex_digest("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def merkle_tree(leaves: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, built level by level, and for each leaf the siblings before and after its path."""
+    proofs, level, span = [[] for _ in leaves], leaves, 1
+    while len(level) > 1:
+        runs = [level[start : start + arity] for start in range(0, len(level), arity)]
+        for leaf, proof in enumerate(proofs):
+            run, place = divmod(leaf // span, arity)
+            proof.append(("".join(runs[run][:place]), "".join(runs[run][place + 1 :])))
+        level, span = [hex_digest("".join(run)) for run in runs], span * arity
+    return level[0], proofs
+
+
+def audit_rows(released: list[tuple], received: list[tuple], arity: int = 8) -> list[tuple]:
+    """The audit of documents with distinct ids against the manifest of the released ones."""
+    languages = sorted({row[2] for row in released}, key=lambda lang: (lang is not None, (lang or "").encode()))
+    shards = [sorted(row for row in released if row[2] == lang) for lang in languages]
+    trees = [merkle_tree([merkle_leaf(*row) for row in shard], arity) for shard in shards]
+    (root, upper), now, rows = merkle_tree([tree[0] for tree in trees], arity), {row[0]: row for row in received}, []
+    for shard, (subroot, proofs), above in zip(shards, trees, upper, strict=True):
+        for row, proof in zip(shard, proofs, strict=True):
+            folded = merkle_leaf(*now[row[0]])
+            for before, after in proof + above:
+                folded = hex_digest(before + folded + after)
+            siblings = hex_digest("".join(map("".join, proof + above)))
+            rows.append((row[0], merkle_leaf(*row), subroot, root, siblings, folded, folded == root))
+    return sorted(rows)

@@ -3,23 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.llm import bpe, personal_data, secret_scan
+from triplemill.llm import bpe, personal_data, secret_scan, warc
+from triplemill.llm.digests import joined_sha256
 from triplemill.llm.likelihood import score_likelihood, train_masked_model
 from triplemill.llm.main_text import extract_main_text, train_labeller
+from triplemill.llm.manifest import write_manifest
 from triplemill.llm.near_duplicates import near_duplicate_groups
 from triplemill.llm.packing import Limits, load_encoder, pack_examples
+from triplemill.llm.prefix_trie import build_prefix_trie
 from triplemill.llm.quality import judge_quality
 from triplemill.llm.spans import describe_spans
 from triplemill.llm.tables import read_corpus_table, vocabulary_path
 from triplemill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from triplemill.llm.vector_search import quantise, top_inner_products
 from triplemill.scale.joins import balanced_join
+from triplemill.scale.pinning import pin
+from triplemill.sources.scratch import ScratchFolder
 
 TOXIC_FROM = 0.5
 
 _END_OF_DOCUMENT = 1
 _SMALLEST_CUT = 8
 _QUERY_EVERY = 100
+_MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # What nearest_embeddings returns, in DuckDB's dialect.
 NEAREST_EMBEDDINGS_SQL = """
@@ -112,12 +118,48 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), score.alias("score"), predicted, clauses)
 
 
+def archive_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write every page to a WARC archive, and report on each record and its full payload as they are read back."""
+    pages, out = read_corpus_table(spark, data_dir, "pages"), out or ScratchFolder(spark, "archive").path
+    warc.write_archive(warc.warc_records(pages), out)
+    measured = warc.read_archive(spark, out).select(
+        "record_id",
+        "record_type",
+        "refers_to",
+        F.col("key").cast(pages.schema["page_id"].dataType).alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+    )
+    resolved = warc.with_response(pin(measured).frame, "page_id", "payload_bytes", "payload_digest")
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("response.page_id")).alias("refers_to")
+    return resolved.select("page_id", "response.payload_bytes", "response.payload_digest", "record_type", refers_to)
+
+
+def prefix_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie of some conversations, each with a digest of the ids of those that end there."""
+    nodes, endings = build_prefix_trie(turns, conversations)
+    ids = F.col("conv_ids")
+    ends = joined_sha256(endings, "node_id", ids[0], F.concat_ws(",", ids.cast("array<string>")), ",")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    counts = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+    return nodes.join(ends, "node_id", "left").select("conv_id", "depth", "parent_conv_id", *counts, digest)
+
+
+def manifest_audit(released: DataFrame, received: DataFrame, out: str | None = None) -> DataFrame:
+    """Write the manifest of the released documents, with a tree per language, and check each received one by it."""
+    out = out or ScratchFolder(released.sparkSession, "manifest").path
+    checked = write_manifest(released, out, "doc_id", "lang", _MANIFEST_FIELDS).verify(received)
+    siblings = F.concat_ws("", F.transform("proof", lambda step: F.concat(step["before"], step["after"])))
+    digest = F.when(F.isnotnull("proof"), F.sha2(siblings, 256)).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model that the folder's labels teach. A fifth of the documents is held out for measuring."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
     toxic = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return train_toxicity(balanced_join(documents, toxic, "doc_id"))
+    return train_toxicity(balanced_join(documents, pin(toxic), "doc_id"))
 
 
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

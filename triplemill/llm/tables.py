@@ -15,7 +15,7 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BY
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels``, ``pages`` or ``embeddings``."""
+    """``documents``, ``labels``, ``pages``, ``conversations`` or ``embeddings``."""
     apply_defaults(spark, _SMALL_BATCHES)
     return spark.read.parquet(filesystem.join(data_dir, f"{name}.parquet"))
 
