@@ -1,13 +1,17 @@
 """Blocks of a page, the recurrent labeller, and extraction from pages that are made up for the tests."""
 
 import random
+from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.llm.samples import column, documents, prose
+from triplemill.llm.arrays import lockstep
 from triplemill.llm.block_labeller import BlockLabeller, PageBatch
 from triplemill.llm.html_blocks import leaf_blocks
+from triplemill.llm.lstm import LstmPass
 from triplemill.llm.main_text import extract_main_text, train_labeller
 from triplemill.llm.page_layouts import invented_article, labelled_page
 
@@ -26,6 +30,7 @@ PAGES = [
     f'<div class="q7">{LINKS}</div><div class="z2">{BODY}</div><div class="k9">{LINKS}</div>',
     f"<html><head><title>Bare</title></head><body>{BODY}",
     f'<form id="page"><div id="menu">{LINKS}</div><div>{BODY}</div><div id="footer">Imprint</div></form>',
+    f"<nav>{LINKS}</nav><article><header>{BODY.replace('</h1>', '</h1></header>')}</article>",
     f'<div class="has-sidebar">{BODY}<div class="sidebar">{prose(9, 30)}</div></div>',
     f"<div>{LINKS}</div><div>{BODY}</div><div><h3>Letters</h3>{COMMENTS.replace('comment', 'c4')}</div>",
 ]
@@ -61,16 +66,39 @@ def test_blocks_hold_the_visible_text(html, texts):
 
 def test_a_block_knows_its_path_and_its_links():
     first, second = leaf_blocks('<ul class="mainMenu top-bar"><li id=one><a>abc</a>d<li>e</ul>')
-    assert first.path == {"ul", ".main", ".menu", ".top", ".bar", "li", ".one", "a"} and first.link_share == 0.75
+    assert first.path == {"ul", ".main", ".menu", ".top", ".bar", "li", ".one", "a", "(unframed)"}
+    assert first.link_share == 0.75
     assert second.path == first.path - {".one", "a"}
 
 
-def test_the_names_of_frames_are_left_out_and_what_lies_beyond_is_apart():
-    title, text, note = leaf_blocks("<form><main class=with-ads><h1>Title</h1><p><b>Some text</main><div><p>Note</div>")
-    assert (title.path, text.path, note.path) == ({"main", "h1"}, {"main", "p", "b"}, {"(apart)", "div", "p"})
+def test_paths_are_whole_and_frames_only_add_marks():
+    title, text, note = leaf_blocks("<form><main class=with-ads><h1>Title</h1><p><b>Some text</main><nav><p>Note</nav>")
+    frames = {"form", "main", ".with-ads"}
+    assert (title.path, text.path) == (frames | {"h1", "(title)"}, frames | {"p", "b"})
+    assert note.path == {"form", "nav", "p", "(apart)", "(unframed)"}
     assert [(block.up, block.down) for block in (title, text, note)] == [(0, 3), (1, 1), (2, 2)]
 
 
+def test_of_equally_good_titles_the_first_frames_the_page():
+    blocks = leaf_blocks("<div><h1>One</h1><p>text</div><div><h1>Two</h1><p>text</div>")
+    assert ["(apart)" in block.path for block in blocks] == [False, False, True, True]
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_the_recurrent_layer_equals_a_loop_over_each_sequence(backwards):
+    draw, offsets = np.random.default_rng(0), np.array([0, 3, 3, 10, 11])
+    weights, inputs = draw.normal(size=(5 + 2 + 1, 4 * 2)), draw.normal(size=(11, 5))
+    outputs = LstmPass(weights, inputs, lockstep(offsets, backwards)).outputs
+    for start, end in pairwise(offsets):
+        output = cell = np.zeros(2)
+        for row in range(start, end)[:: -1 if backwards else 1]:
+            *gates, candidate = (np.concatenate([inputs[row], output, [1]]) @ weights).reshape(4, 2)
+            admit, keep, emit = 1 / (1 + np.exp(-np.array(gates)))
+            cell = admit * np.tanh(candidate) + keep * cell
+            output = emit * np.tanh(cell)
+            assert outputs[row] == pytest.approx(output)
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     network, batch = BlockLabeller(), PageBatch([leaf_blocks(page) for page in ["", *PAGES]])
     network.weights = {name: weights.astype(float) for name, weights in network.weights.items()}
@@ -103,6 +131,29 @@ def test_the_article_is_found_in_any_markup(spark, labeller):
     assert extracted(spark, labeller, PAGES) == ["\n\n".join(ARTICLE)] * len(PAGES)
 
 
+@pytest.mark.parametrize("paragraphs", [1, 2, 12, 200])
+def test_furniture_with_a_title_of_its_own_is_dropped_whatever_its_size(spark, labeller, paragraphs):
+    rival = "<h1>A heading that is much longer than that of the article</h1>"
+    rival += "".join(f"<p>{prose(seed, 50)}</p>" for seed in range(10, 10 + paragraphs))
+    furniture = [
+        f"{{}}<aside>{rival}</aside>",
+        f'<div class="sidebar">{rival}</div>{{}}',
+        f'{{}}<section id="comments">{rival}</section>',
+        f"<header><h1>The Daily Gazette of the Northern Rivers</h1></header>{{}}<footer>{rival}</footer>",
+    ]
+    holders = ["<article>{}</article>", '<div class="post">{}</div>', "<div>{}</div>"]
+    bodies = [BODY, BODY.replace("h1", "h2")]
+    pages = [around.format(holder.format(body)) for around in furniture for holder in holders for body in bodies]
+    assert extracted(spark, labeller, pages) == ["\n\n".join(ARTICLE)] * len(pages)
+
+
+def test_large_pages_are_examples_too_and_are_set_into_layouts_whole(spark):
+    page = f"<article><p>{'<p>'.join(prose(seed, 1000) for seed in range(40))}</article>"
+    with patch.object(BlockLabeller, "fit") as fit:
+        train_labeller(documents(spark, [page]), html="text", layouts=200)
+    assert len(page) > 200_000 and sum(sum(labels) >= 40 for labels in fit.call_args.args[1]) > 1
+
+
 def test_nothing_is_capped_and_missing_pages_are_empty(spark, labeller):
     paragraphs = [prose(seed, 30) for seed in range(3000)]
     long_page = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}</article>"

@@ -3,9 +3,11 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
+from triplemill.llm.page_parts import ARTICLE, FURNITURE
+
 # Elements that do not interrupt a block of text.
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong "
@@ -31,13 +33,15 @@ _ENDED_BY = {
 # These enclose every block, and their classes describe the page as a whole.
 _PAGE = frozenset(["html", "head", "body"])
 
-# An element that holds the title and this share of the other text frames the page. Its name describes the layout,
-# as in "has-sidebar", so only these tags count for a frame. What lies outside the innermost frame is marked as apart.
+# An element that holds the title and this share of the other text frames the page, and its name may describe the
+# layout and not itself. Marks show the labeller the title, the furniture that is no frame, and what lies outside the
+# innermost frame. They are added to a path, from which nothing is ever taken.
 _FRAMED_SHARE = 0.3
-_FRAME_TAGS = frozenset(["article", "main"])
-_APART = frozenset(["(apart)"])
+_TITLE, _UNFRAMED, _APART = frozenset(["(title)"]), frozenset(["(unframed)"]), frozenset(["(apart)"])
+_CONTENT_TAGS = frozenset(["article", "main"])
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
+# A word of a class name. One that says what an element has, as in "no-sidebar", keeps its modifier.
+_NAME_WORD = re.compile(r"(?:(?:has|no|with|without)[-_]?)?[A-Z]?[a-z]{2,}|[A-Z]{2,}")
 
 # Python refuses to convert a decimal number of thousands of digits, and eight are beyond Unicode already.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -64,9 +68,13 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html) + "</html>")
     reader.end_block()
     elements, leaves = reader.elements, reader.leaves
-    paths, earlier = _paths(elements, _frames(elements, leaves)), [0, *(leaf.element for leaf in leaves)]
+    paths, earlier = _paths(elements), [0, *(leaf.element for leaf in leaves)]
+    title = _title(elements, leaves, paths)
+    marked = _with_marks(elements, paths, _frames(elements, leaves, title))
+    if title:
+        marked[title.element] |= _TITLE
     return [
-        Block(leaf.text, paths[leaf.element], leaf.link_share, *_way(elements, before, leaf.element))
+        Block(leaf.text, marked[leaf.element], leaf.link_share, *_way(elements, before, leaf.element))
         for leaf, before in zip(leaves, earlier, strict=False)
     ]
 
@@ -93,10 +101,28 @@ class _Leaf(NamedTuple):
         return len(self.text) * (1 - self.link_share)
 
 
-def _frames(elements: list[_Element], leaves: list[_Leaf]) -> list[int]:
-    """The elements that frame the page, from the innermost. The title is the longest heading of the first level."""
-    headings = [leaf for leaf in leaves if elements[leaf.element].block_tag == "h1"]
-    title = max(headings, key=lambda leaf: leaf.prose, default=None)
+def _title(elements: list[_Element], leaves: list[_Leaf], paths: list[frozenset[str]]) -> _Leaf | None:
+    """Of the headings in the least furniture, the longest first-level one, or else the only second-level one.
+
+    Headings in an article come before others, and of equal ones the first counts.
+    """
+
+    def furniture(leaf: _Leaf) -> int:
+        path = paths[leaf.element]
+        return len(path & FURNITURE) - ("header" in path and not ARTICLE.isdisjoint(path))
+
+    def in_article(leaf: _Leaf) -> bool:
+        return not _CONTENT_TAGS.isdisjoint(paths[leaf.element])
+
+    levels = [[leaf for leaf in leaves if elements[leaf.element].block_tag == tag] for tag in ("h1", "h2")]
+    least = min(map(furniture, chain(*levels, filter(in_article, leaves))), default=0)
+    first_level, second_level = ([leaf for leaf in level if furniture(leaf) == least] for level in levels)
+    only = second_level[0] if len(second_level) == 1 else None
+    return max(first_level, key=lambda leaf: (in_article(leaf), leaf.prose), default=only)
+
+
+def _frames(elements: list[_Element], leaves: list[_Leaf], title: _Leaf | None) -> list[int]:
+    """The elements that frame the page, from the innermost."""
     around = [title.element if title else 0]
     while around[-1]:
         around.append(elements[around[-1]].parent)
@@ -110,17 +136,23 @@ def _frames(elements: list[_Element], leaves: list[_Leaf]) -> list[int]:
     return [number for number, own in zip(around, held, strict=True) if own > _FRAMED_SHARE * held[-1]] or [0]
 
 
-def _paths(elements: list[_Element], frames: list[int]) -> list[frozenset[str]]:
-    paths, outer_frames = [frozenset()] * len(elements), set(frames[1:])
+def _paths(elements: list[_Element]) -> list[frozenset[str]]:
+    paths = [frozenset()] * len(elements)
     for element in elements:
         inherited = paths[element.parent]
-        path = inherited if element.steps <= inherited else inherited | element.steps
-        if element.number in outer_frames:
-            path = path & _FRAME_TAGS | _APART
-        paths[element.number] = path & _FRAME_TAGS if element.number == frames[0] else path
+        paths[element.number] = inherited if element.steps <= inherited else inherited | element.steps
     return paths
 
 
+def _with_marks(elements: list[_Element], paths: list[frozenset[str]], frames: list[int]) -> list[frozenset[str]]:
+    marks = {**dict.fromkeys(frames, _APART), frames[0]: frozenset()}
+    for element in elements:
+        if element.number not in marks:
+            inherited = marks[element.parent]
+            marks[element.number] = inherited if FURNITURE.isdisjoint(element.steps) else inherited | _UNFRAMED
+    return [path | marks[number] if marks[number] else path for number, path in enumerate(paths)]
+
+
 def _way(elements: list[_Element], start: int, end: int) -> tuple[int, int]:
     up = down = 0
     while start != end:

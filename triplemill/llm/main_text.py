@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from triplemill.llm.block_labeller import BlockLabeller, PageBatch
 from triplemill.llm.columns import text_of, with_computed
 from triplemill.llm.html_blocks import Block, leaf_blocks
-from triplemill.llm.page_layouts import invented_article, is_furniture, labelled_page
+from triplemill.llm.page_layouts import invented_article, labelled_page
+from triplemill.llm.page_parts import FURNITURE
 from triplemill.llm.sampling import fetch, hashed_sample
 
-# Only pages up to this size are fetched as examples, and a layout takes at most this many blocks of an article.
-_MAX_EXAMPLE_BYTES = 200_000
-_MAX_ARTICLE_BLOCKS = 12
 _INVENTED_ARTICLES = 50
 
 
@@ -31,12 +29,12 @@ def train_labeller(
     learns pages that lack such markup. An empty table therefore gives a usable labeller too.
     """
     chosen = hashed_sample(pages.select(text_of(html).alias("html")), max_examples)
-    marked = chosen.where(F.col("html").contains("<article") & (F.octet_length("html") <= _MAX_EXAMPLE_BYTES))
+    marked = chosen.where(F.col("html").contains("<article"))
     sample = [leaf_blocks(row.html) for row in fetch(marked, max_examples)]
     examples = [(blocks, labels) for blocks in sample if any(labels := _labels_by_markup(blocks))]
 
     draw = random.Random(0)
-    articles = [[block.text for block in compress(*example)][:_MAX_ARTICLE_BLOCKS] for example in examples]
+    articles = [[block.text for block in compress(*example)] for example in examples]
     articles += [invented_article(draw) for _ in range(_INVENTED_ARTICLES)]
     for _ in range(layouts):
         examples.append(labelled_page(draw.choice(articles), " ".join(draw.choice(articles)).split(), draw))
@@ -48,7 +46,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html: str = "ht
     """Add the main ``text`` of each whole page: the blocks labelled as content, in order, joined by blank lines.
 
     ``n_blocks`` and ``n_kept_blocks`` count the blocks read and kept. Broken markup is read as far as it goes. A
-    page that is null, empty or without content gives the empty text.
+    page that is null, empty or without content gives the empty text, and an empty table stays empty. Of equally
+    good titles the first is taken to be the page's.
     """
 
     def extract(sources: pa.Array) -> dict:
@@ -64,7 +63,6 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller, html: str = "ht
 
 def _labels_by_markup(blocks: Sequence[Block]) -> list[bool]:
     """Content is what lies in an article and in no furniture. The heading in an article's own header is content."""
-    furniture = {step for step in frozenset().union(*(block.path for block in blocks)) if is_furniture(step)}
-    around_headings = furniture - {"header", ".header"}
+    around_headings = FURNITURE - {"header", ".header"}
     paths = [block.path for block in blocks]
-    return ["article" in path and not path & (around_headings if "h1" in path else furniture) for path in paths]
+    return ["article" in path and not path & (around_headings if "h1" in path else FURNITURE) for path in paths]

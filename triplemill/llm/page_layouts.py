@@ -10,21 +10,7 @@ from collections.abc import Callable, Sequence
 from html import escape
 
 from triplemill.llm.html_blocks import Block, leaf_blocks
-
-# For each part of a page: the landmark elements that can hold it, and the class names that sites give it.
-_PARTS = {
-    "menu": ("nav", "breadcrumb breadcrumbs links main-menu menu nav navbar navigation pager pagination tabs toolbar"),
-    "header": ("header", "brand hdr head header logo masthead site-header top top-bar topbar"),
-    "footer": ("footer", "bottom colophon contentinfo copyright foot footer ftr imprint legal site-footer"),
-    "sidebar": ("aside", "aside complementary more popular rail recommended related related-posts side sidebar widget"),
-    "notice": ("dialog", "alert consent cookie cookie-banner cookies disclaimer gdpr modal notice overlay popup"),
-    "advert": ("aside", "ad ad-slot ads adsense advert advertisement advertising banner promo sponsor sponsored"),
-    "form": ("form", "form login newsletter search signup subscribe"),
-    "sharing": ("aside", "follow share sharing social social-links tags"),
-    "comments": ("", "comment comment-list comments discussion feedback replies reply responses thread"),
-    "article": ("article main", "article article-body content entry entry-content main post post-body story text"),
-    "neutral": ("section", "block body box col container content grid inner item layout page row text wrap wrapper"),
-}
+from triplemill.llm.page_parts import PARTS
 
 # Words that give a part away, in English, German, French and Spanish.
 _CUES = {
@@ -46,6 +32,18 @@ _BEFORE = {"notice": 0.3, "header": 0.6, "menu": 0.8, "form": 0.15, "advert": 0.
 _WITHIN = {"advert": 0.06, "sidebar": 0.03, "sharing": 0.02, "form": 0.02, "notice": 0.01}
 _AFTER = {"sharing": 0.2, "advert": 0.2, "comments": 0.45, "form": 0.25, "sidebar": 0.4, "footer": 0.8, "notice": 0.2}
 
+# The parts that may have a first-level heading of their own, each with its chance.
+_TITLED = {"header": 0.5, "sidebar": 0.25, "comments": 0.25, "footer": 0.25}
+
+# Elements around an article whose names describe the layout and not themselves.
+_FRAMES = [
+    "<form>{}</form>",
+    '<form id="page">{}</form>',
+    '<div class="has-sidebar">{}</div>',
+    '<div class="content with-ads">{}</div>',
+    '<div class="no-sidebar">{}</div>',
+]
+
 # A character for private use marks the text of the article until the page has been cut into blocks.
 _MARK = chr(0xE000)
 
@@ -67,15 +65,6 @@ def invented_article(draw: random.Random) -> list[str]:
     return [sentence(), *paragraphs]
 
 
-def is_furniture(step: str) -> bool:
-    """Whether a step of a tag path names anything but an article or a neutral container."""
-    return any(
-        step in tags.split() or step.removeprefix(".") in names.split()
-        for part, (tags, names) in _PARTS.items()
-        if part not in ("article", "neutral")
-    )
-
-
 class _Layout:
     def __init__(self, words: Sequence[str], draw: random.Random):
         self._words, self._draw = words, draw
@@ -83,18 +72,24 @@ class _Layout:
 
     def page(self, article: Sequence[str]) -> str:
         if self._chance(0.05):
-            return self._article(article)
+            return self._article(article, in_marked_element=False)
+        marked = self._is_marked("article")
+        if marked and self._chance(0.12):
+            before, after = self._some({"header": 1}), self._some(dict.fromkeys(["comments", "sidebar", "footer"], 0.5))
+            return "".join([*before, self._wrap("article", self._article(article, marked)), *after])
         after = self._some(_AFTER)
         inside = self._draw.randint(0, len(after)) if self._classes == 1 and self._chance(0.4) else 0
-        main = self._wrap("article", self._article(article) + "".join(after[:inside]))
+        main = self._wrap("article", self._article(article, marked) + "".join(after[:inside]))
         beside = self._draw.randint(inside, len(after))
         middle = self._perhaps_in(self._draw.choice(["neutral", "article"]), main + "".join(after[inside:beside]))
         bands = "".join(self._some(_BEFORE)), middle, "".join(after[beside:])
-        return self._perhaps_in("neutral", "".join(self._perhaps_in("neutral", band) for band in bands))
+        frame = self._draw.choice(_FRAMES) if self._chance(0.15) else "{}"
+        return frame.format(self._perhaps_in("neutral", "".join(self._perhaps_in("neutral", band) for band in bands)))
 
-    def _article(self, article: Sequence[str]) -> str:
+    def _article(self, article: Sequence[str], in_marked_element: bool) -> str:
         heading, *paragraphs = (_MARK + escape(text) for text in article)
-        titles = ["<h1>{}</h1>"] * 9 + ["<h2>{}</h2>", "<h2>{}</h2>", "<p>{}</p>", "<header><h1>{}</h1></header>"]
+        titles = ["<h1>{}</h1>"] * 9 + ["<h2>{}</h2>"] * 4 + ["<p>{}</p>"]
+        titles += ["<header><h1>{}</h1></header>"] * 2 * in_marked_element
         plain = self._draw.choice(["<p>{}</p>"] * 8 + ["<p>{}", "<div>{}</div>"] * 2 + ["<div><p>{}</p></div>"])
         inline = [f"<p><{tag}>{{}}</{tag}></p>" for tag in ("b", "em", "i", "span", "strong")]
         quoted = ["<blockquote>{}</blockquote>", "<blockquote><p>{}</p></blockquote>", "<pre><code>{}</code></pre>"]
@@ -116,7 +111,7 @@ class _Layout:
         return head + self._perhaps_in("article", "".join(body))
 
     def _is_marked(self, part: str) -> bool:
-        return self._classes == 1 or (self._landmarks == 1 and bool(_PARTS[part][0]))
+        return self._classes == 1 or (self._landmarks == 1 and bool(PARTS[part][0]))
 
     def _some(self, chances: dict[str, float]) -> list[str]:
         parts = [self._wrap(part, self._furniture(part)) for part, chance in chances.items() if self._chance(chance)]
@@ -143,6 +138,10 @@ class _Layout:
 
         paragraph = self._draw.choice(["<p>{}.</p>", "<p>{}.</p>", "<p>{}</p>", "<div>{}.</div>", "{}.", "{}"])
         heading = "<{0}>{1}</{0}>".format(self._draw.choice(["h2", "h3", "h4"]), text(1, 3)) * self._chance(0.5)
+        if self._is_marked(part) and self._chance(_TITLED.get(part, 0)):
+            # Only its markup tells such a part from an article.
+            count = 0 if part == "header" else self._draw.choice([1, 2, 3, 6, 16])
+            return f"<h1>{text(1, 12)}</h1>" + "".join(f"<p>{text(3, 60)}.</p>" for _ in range(count))
         match part:
             case "menu" | "sharing":
                 return self._list(lambda: link(2)) if self._chance(0.7) else " | ".join(link(2) for _ in range(4))
@@ -159,7 +158,7 @@ class _Layout:
         return prose(30) + controls if self._chance(0.7) else controls + prose(30)
 
     def _wrap(self, part: str, html: str) -> str:
-        landmarks, names = (choices.split() for choices in _PARTS[part])
+        landmarks, names = (choices.split() for choices in PARTS[part])
         tag = self._draw.choice(landmarks) if landmarks and self._chance(self._landmarks) else None
         name = self._draw.choice(names) if self._chance(self._classes) else ""
         attribute = "" if tag and self._chance(0.7) else f' class="{name}"'
