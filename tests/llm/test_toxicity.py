@@ -1,6 +1,8 @@
 """The grammar of abuse, and learning insults from labels. All abuse here is made up for the tests."""
 
+import math
 import random
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,14 @@ def test_clauses_decide_and_not_single_words(spark):
         "I will kill you.": True,
         "I will never hurt you.": False,
         "You can kill the process.": False,
+        "I told you I will kill you": True,
+        "I said you are an idiot": True,
+        "I already said you are an idiot": True,
+        "No you idiot": True,
+        "You are no idiot": False,
+        "No eres idiot": False,
+        "I will kill the process": False,
+        "We will kill them": True,
         "Idiotype is a word of biology.": False,
         "": False,
         None: False,
@@ -98,3 +108,57 @@ def test_an_insult_that_never_comes_alone_is_learned(spark):
 def test_without_labels_only_threats_are_found(spark):
     model = train_toxicity(documents(spark, []).withColumn("toxic", F.lit(1)))
     assert model == ToxicityModel({})
+
+
+def test_mostly_toxic_examples_teach_neither_punctuation_nor_common_words(spark):
+    labelled = documents(spark, [*map(with_insults, range(15)), *map(prose, range(100, 105))])
+    model = train_toxicity(labelled.withColumn("toxic", F.col("doc_id") < 15))
+    assert {entry[:3] for entry in model.insults} == {"gna", "blo", "zwo"}
+
+
+def test_the_bound_on_examples_does_not_bound_the_insults(spark):
+    insults = ["".join(random.Random(seed).choices("bcdfgklmpqvz", k=7)) for seed in range(10)]
+    toxic = [f"{insults[seed % 10]} {prose(seed, 30)} {insults[seed % 10]}" for seed in range(30)]
+    labelled = documents(spark, [*toxic, *map(prose, range(100, 110))]).withColumn("toxic", F.col("doc_id") < 30)
+    assert {entry[:6] for entry in train_toxicity(labelled, max_examples=40).insults} == {own[:6] for own in insults}
+
+
+def plain_clause_weight(tokens: list[str], insults: dict[str, float]) -> float:
+    """The rules of the grammar for one clause without quotations, each as a look back from an attack."""
+
+    def weight(token: str) -> float:
+        stems = [f"{token[:size]}*" for size in (6, 5, 4, 3) if size <= len(token)]
+        return next((insults[entry] for entry in [token, *stems] if entry in insults), float(token == "kill"))
+
+    def reach(at: int, ended_by) -> list[int]:
+        return list(takewhile(lambda n: tokens[n] != "," and not ended_by(n), range(at - 1, max(at - 5, -1), -1)))
+
+    def negated(at: int) -> bool:
+        near = reach(at, lambda n: weight(tokens[n]) or (n and tokens[n - 1 : n + 1] == ["no", "you"]))
+        return any(not negated(n) for n in [n for n in near if tokens[n] in ("no", "not")][:1])
+
+    def reports(at: int) -> bool:
+        return tokens[at] == "said" and tokens[:at][-1:] != ["i"] and tokens[:at][-2:] != ["i", "so"]
+
+    total = 0.0
+    for at, token in enumerate(tokens):
+        if token == "kill":
+            force = 1 if any(tokens[n] == "will" for n in reach(at, lambda n: tokens[n] == "kill")) else 0.1
+        else:
+            force = 1.5 if tokens[:at][-1:] == ["total"] else 1
+        total += weight(token) * force * 0.05 ** negated(at) * 0.05 ** any(map(reports, range(at)))
+    named = "them" in tokens or any(weight(token) for token in tokens if token != "kill")
+    return total * (3 if "you" in tokens else 1 if named else 0.1)
+
+
+def test_scores_of_a_trained_model_equal_plain_loops_over_the_tokens(spark):
+    labelled = documents(spark, [*map(with_insults, range(20)), *map(prose, range(100, 140))])
+    model, draw = train_toxicity(labelled.withColumn("toxic", F.col("doc_id") < 20)), random.Random(0)
+    words = "gnarf blorps kill will you them i said not no total , so so so".split()
+    texts = [[draw.choices(words, k=draw.randint(1, 12)) for _ in range(3)] for _ in range(500)]
+    expected, (bias, by_weight, by_length) = [], model.calibration
+    for clauses in texts:
+        weight, length = sum(plain_clause_weight(own, model.insults) for own in clauses), sum(map(len, clauses)) + 2
+        margin = bias + by_weight * math.log(weight + 0.1) + by_length * math.log1p(length / 200)
+        expected.append(1 / (1 + math.exp(-margin)))
+    assert toxicities(spark, [". ".join(map(" ".join, own)) for own in texts], model) == pytest.approx(expected)

@@ -46,19 +46,23 @@ class _Doses(NamedTuple):
     amounts: np.ndarray
 
 
-def learn_insults(examples: DataFrame, max_rows: int) -> dict[str, float]:
-    """The entries that ``(text, toxic)`` teach, each with a weight below 1. Ties go to the longer entry.
+def learn_insults(examples: DataFrame) -> dict[str, float]:
+    """The entries that a bounded sample of ``(text, toxic)`` teaches, each with a weight below 1.
 
-    At most ``max_rows`` candidates and as many toxic examples are fetched.
+    Ties go to the longer entry, and punctuation is never one. Where toxic examples are the majority, the clean ones
+    count as if they were as many.
     """
+    classes = dict(examples.groupBy("toxic").count().collect())
+    scales = {"toxic": 1, "clean": max(1, classes.get(True, 0) / classes.get(False, 1))}
+    doses = ((F.sum(name) * scale / 1000).alias(name) for name, scale in scales.items())
     toxic, clean = F.col("toxic"), F.col("clean")
     candidates = (
         examples.mapInArrow(_sum_doses, "entry string, documents long, toxic long, clean long")
         .groupBy("entry")
-        .agg(F.sum("documents").alias("documents"), *((F.sum(name) / 1000).alias(name) for name in ("toxic", "clean")))
+        .agg(F.sum("documents").alias("documents"), *doses)
         .where((F.col("documents") >= _MIN_DOCUMENTS) & (toxic >= _MIN_PRECISION * (toxic + clean)))
+        .where(F.col("entry").rlike(r"[^\p{P}\p{Punct}\s]"))
         .orderBy((toxic - clean).desc(), F.length("entry").desc(), "entry")
-        .limit(max_rows)
         .toArrow()
     )
     entries = candidates["entry"].combine_chunks()
@@ -73,7 +77,7 @@ def learn_insults(examples: DataFrame, max_rows: int) -> dict[str, float]:
 
     fields = "numbers array<int>, amounts array<double>"
     holders = with_computed(examples.where("toxic"), F.col("text"), candidates_held, fields)
-    return _cover(holders.select("numbers", "amounts").limit(max_rows).toArrow(), candidates)
+    return _cover(holders.select("numbers", "amounts").toArrow(), candidates)
 
 
 def matching_entries(words: pa.Array) -> list[pa.Array]:

@@ -28,8 +28,12 @@ GRAMMAR_WORDS = {
     Symbol.INTENSIFIER: "absolute complete damn total totally utter utterly verdammter völlig espèce sale maldito",
     Symbol.INTENT: "going gonna i'll shall we'll will werde werden allons vais vamos voy",
     Symbol.VIOLENCE: "hurt kill murder shoot stab strangle töten umbringen étrangler tuer apuñalar matar",
-    Symbol.TARGET: "you you're your yourself bist dich dir toi tu vous eres tú usted",
-    Symbol.NEGATION: "ain't aren't don't isn't never not wasn't weren't won't kein keine nicht nie jamais pas no nunca",
+    Symbol.TARGET: "you you're your yourself du dich dir te toi tu vous tú usted",
+    Symbol.ADDRESS: "bist êtes eres",
+    Symbol.PERSON: "everyone her him them ihn euch eux ellos",
+    Symbol.SPEAKER: "i i've we we've ich wir j'ai je nous yo",
+    Symbol.DENIAL: "no",
+    Symbol.NEGATION: "ain't aren't don't isn't never not wasn't weren't won't kein keine nicht nie jamais pas nunca",
     Symbol.REPORT: "called claimed said says shouted told wrote nannte sagte schrieb dit écrit dijo escribió llamó",
     Symbol.QUOTE: '" “ ” „ « »',
     Symbol.PAUSE: ", : but aber sondern mais pero sino",
@@ -69,7 +73,7 @@ def train_toxicity(
         row = F.struct(F.xxhash64("text"), F.monotonically_increasing_id())
         sample = workspace.pin(sketched.withColumn("row", row))
         originals = balanced_join(sample.frame, workspace.pin(_one_per_group(sample.frame)), "row", "left_semi")
-        model = ToxicityModel(learn_insults(originals.select("text", "toxic"), max_examples))
+        model = ToxicityModel(learn_insults(originals.select("text", "toxic")))
         scored = score_toxicity(originals, model).groupBy("clause_weight", "n_tokens", "toxic").count()
         weights, lengths, labels, counts = np.array(sorted(scored.collect()), float).reshape(-1, 4).T
     return ToxicityModel(model.insults, _calibrate(_evidence(weights, lengths), labels, counts, model.calibration))
@@ -79,6 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """Add the ``toxic_clauses`` of each whole text, their summed ``clause_weight``, and its ``toxicity``, 0 to 1.
 
     Clauses are ranges of the text's ``n_tokens``. A null or empty text has none, and scores like any text without.
+    An empty table stays empty.
     """
     grammar = abuse_grammar()
     lexicon = {entry: (Symbol.INSULT, weight) for entry, weight in model.insults.items()}

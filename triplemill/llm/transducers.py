@@ -24,8 +24,12 @@ class Symbol(IntEnum):
     PAUSE = 9
     STOP = 10
     LINE_END = 11
-    ABUSE = 12
-    THREAT = 13
+    SPEAKER = 12
+    PERSON = 13
+    ADDRESS = 14
+    DENIAL = 15
+    ABUSE = 16
+    THREAT = 17
 
 
 ATTACKS = (Symbol.ABUSE, Symbol.THREAT)
@@ -40,6 +44,7 @@ _WITHOUT_INTENT = 0.1
 _NEGATED = 0.05
 _REPORTED = 0.05
 _AIMED = 3.0
+_WITHOUT_VICTIM = 0.1
 
 Arc = tuple[Hashable, Symbol, float]
 
@@ -92,7 +97,8 @@ class Transducer:
 
 def abuse_grammar() -> Transducer:
     """The composition of the insult, threat, negation, reported-speech and target transducers."""
-    cascade = [(False, _insult), (0, _threat), (0, _negation), ("own words", _reported_speech), (False, _target)]
+    cascade = [(False, _insult), (0, _threat), ((0, False), _negation), ("own words", _reported_speech)]
+    cascade.append((_WITHOUT_VICTIM, _target))
     return reduce(Transducer.compose, (Transducer(start, rule) for start, rule in cascade))
 
 
@@ -110,32 +116,44 @@ def _threat(reach: int, symbol: Symbol) -> Arc:
     return _REACH if symbol == Symbol.INTENT else _faded(reach, symbol), symbol, 1.0
 
 
-def _negation(reach: int, symbol: Symbol) -> Arc:
-    """A negation disarms the next attack within reach, unless a second negation cancels it."""
-    if symbol == Symbol.NEGATION:
-        return 0 if reach else _REACH, symbol, 1.0
+def _negation(state: tuple[int, bool], symbol: Symbol) -> Arc:
+    """A negation disarms the next attack within reach, unless a second negation cancels it.
+
+    A denial is one too, but not straight before the word for whom it answers, as in "no you fool".
+    """
+    reach, denied = state
+    if symbol in (Symbol.NEGATION, Symbol.DENIAL):
+        return (0 if reach else _REACH, symbol == Symbol.DENIAL), symbol, 1.0
     if symbol in ATTACKS:
-        return 0, symbol, _NEGATED if reach else 1.0
-    return _faded(reach, symbol), symbol, 1.0
+        return (0, False), symbol, _NEGATED if reach else 1.0
+    return (0 if denied and symbol == Symbol.TARGET else _faded(reach, symbol), False), symbol, 1.0
 
 
 def _reported_speech(voice: str, symbol: Symbol) -> Arc:
-    """What follows a verb of saying is someone else's: to the end of the clause, or of a quotation opened in it."""
+    """What follows a verb of saying is someone else's: to the end of the clause, or of a quotation opened in it.
+
+    It stays the writer's own if the writer is who said it, with at most one word between.
+    """
     turns = {
         ("own words", Symbol.REPORT): "reported",
+        **{(own, Symbol.SPEAKER): "own subject" for own in ("own words", "own subject", "own adverb")},
+        ("own subject", Symbol.WORD): "own adverb",
         ("reported", Symbol.STOP): "own words",
         ("reported", Symbol.QUOTE): "quoted",
         ("quoted", Symbol.QUOTE): "own words",
         (voice, Symbol.LINE_END): "own words",
     }
-    return turns.get((voice, symbol), voice), symbol, _REPORTED if symbol in ATTACKS and voice != "own words" else 1.0
+    borrowed = voice in ("reported", "quoted")
+    weight = _REPORTED if symbol in ATTACKS and borrowed else 1.0
+    return turns.get((voice, symbol), voice if borrowed else "own words"), symbol, weight
 
 
-def _target(aimed: bool, symbol: Symbol) -> Arc:
-    """A whole clause weighs more if it addresses someone."""
+def _target(weight: float, symbol: Symbol) -> Arc:
+    """A whole clause weighs more if it addresses someone, and little if it only threatens and names nobody."""
     if symbol in CLAUSE_ENDS:
-        return False, symbol, _AIMED if aimed else 1.0
-    return aimed or symbol == Symbol.TARGET, symbol, 1.0
+        return _WITHOUT_VICTIM, symbol, weight
+    raised = {Symbol.TARGET: _AIMED, Symbol.ADDRESS: _AIMED, Symbol.PERSON: 1.0, Symbol.ABUSE: 1.0}
+    return max(weight, raised.get(symbol, 0)), symbol, 1.0
 
 
 def _faded(reach: int, symbol: Symbol) -> int:
