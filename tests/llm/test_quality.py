@@ -1,15 +1,17 @@
 """Quality counts, distances and verdicts. The junk is made up for the tests."""
 
 import random
+import re
 import string
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, column, documents, prose
-from triplemill.llm.quality import fit_references, jensen_shannon_distance, judge_quality
+from triplemill.llm.quality import QualityRules, fit_references, jensen_shannon_distance, judge_quality
 from triplemill.scale.frames import literal_table
 
 CLEAN = [prose(seed, 60 + 10 * seed) for seed in range(60)]
@@ -79,5 +81,53 @@ def test_a_language_without_references_is_judged_by_its_characters(spark, refere
     assert [(row.kept, row.word_distance) for row in rows] == [(True, None), (False, None)]
 
 
-def test_without_any_references_only_the_counts_reject(spark):
+def test_a_text_with_nothing_to_compare_it_with_is_rejected_only_by_its_counts(spark):
     assert column(judge_quality(documents(spark, [JUNK[0], "too short"])), "kept") == [True, False]
+
+
+@pytest.mark.parametrize("clean", [6, 17, 20])
+def test_small_languages_are_tested_by_characters_and_by_words(spark, clean):
+    shifted = str.maketrans(string.ascii_lowercase, string.ascii_lowercase[1:] + "a")
+    texts = [*CLEAN[-clean:], JUNK[1], prose(200, 500).translate(shifted)]
+    assert column(judge_quality(documents(spark, texts)), "kept") == [True] * clean + [False] * 2
+
+
+def test_near_copies_of_junk_that_outnumber_a_language_change_no_verdict(spark):
+    words = JUNK[0].split()
+    near = [" ".join([*words[:place], f"{place}$$$", *words[place + 1 :]]) for place in range(0, 180, 3)]
+    assert column(judge_quality(documents(spark, CLEAN[:40] + near)), "kept") == [True] * 40 + [False] * 60
+
+
+def test_references_and_verdicts_equal_plain_python(spark):
+    texts = [*CLEAN[:30], *(f"{text} {JUNK[n % 4][: 40 * n]}" for n, text in enumerate(CLEAN[:3] * 10))]
+    table = documents(spark, texts).withColumn("w", F.split(F.trim("text"), " "))
+    lowest = "array_min(transform(w, (x, n) -> hash(x, get(w, n + 1), get(w, n + 2))))"
+    folds = np.array(column(table.withColumn("fold", F.expr(f"pmod({lowest}, 3)")), "fold"))
+    classes = "[a-z]", " ", "[A-Z]", "[0-9]", "[.]", "!", "[$|]"
+    characters = np.array([[len(re.findall(pattern, text)) for pattern in classes] for text in texts])
+    shares = (characters / characters.sum(axis=1, keepdims=True)).round(3)
+    usual_characters = np.median([np.median(shares[folds == fold], axis=0) for fold in range(3)], axis=0)
+    uses = [Counter(text.split()) for text in texts]
+    vocabulary = sorted(set().union(*uses))
+    shares = np.array([[own[word] / own.total() for word in vocabulary] for own in uses])
+    sums = np.array([shares[folds == fold].sum(axis=0) for fold in range(3)])
+    common = np.argsort(-np.median(sums, axis=0), kind="stable")[:16]
+    usual = np.median(sums[:, common] / np.bincount(folds)[:, None], axis=0)
+
+    def kept(number: int) -> bool:
+        def used(found: float, limit: float, bins: int) -> float:
+            return found**2 / (limit**2 * (1 + 3 / 60) + bins / (8 * np.log(2) * uses[number].total()))
+
+        own = shares[number, common]
+        words = distance([*own, 1 - own.sum()], [*usual, 1 - usual.sum()])
+        lack = used(words, 0.6 * distance([0, 1], [usual.sum(), 1 - usual.sum()]), 16) * (own.sum() < usual.sum())
+        return used(distance(characters[number], usual_characters), 0.25, 7) + used(words, 0.6, 16) <= 1 >= lack
+
+    verdicts = column(judge_quality(table), "kept")
+    assert verdicts == list(map(kept, range(60))) and 30 < sum(verdicts) < 60
+
+
+def test_of_equally_common_words_the_first_count(spark):
+    texts = [" ".join(random.Random(seed).sample("dcba", 4)) for seed in range(30)]
+    (usual,) = fit_references(documents(spark, texts), QualityRules(common_words=2)).languages.frame.collect()
+    assert usual.words == ["a", "b"]

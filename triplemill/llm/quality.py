@@ -2,7 +2,7 @@
 
 A document has two histograms: its characters by class, and its words by the commonest words of its language. Each is
 compared with a reference by Jensen-Shannon distance, which runs from 0 (equal) to 1 (nothing in common). References
-are medians over the whole corpus, so neither junk nor a large group of copies moves them.
+are medians over the whole corpus, so neither junk nor a large group of copies or near copies moves them.
 """
 
 import math
@@ -34,32 +34,37 @@ _RARER_CLASSES = {
 }
 CHARACTER_CLASSES = ("letter", *_RARER_CLASSES, "symbol")
 
-# Shares are taken within folds of the corpus, and the median fold counts. All copies of a text lie in one fold.
+# Shares are taken within folds of the corpus, and the median fold counts. A text's lowest shingle hash picks its fold,
+# so all its copies and most of its near copies lie in the same one.
 _FOLDS = 3
 
+# Doubt about a reference, counted in documents. With n of its own, a language's character shares are drawn towards
+# those of the corpus in the ratio of this to n, and its squared limits are wider by that ratio.
+_DOUBT = 3
+
 # A histogram of n words in k bins diverges by about k / (8 n ln 2) by chance, which is allowed on top of each limit.
 _CHANCE_DIVERGENCE = 1 / (8 * math.log(2))
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a document must meet, and what a language needs to get references of its own."""
+    """What a document must meet."""
 
     min_words: int = 50
     max_repeated_percent: int = 50
     max_character_distance: float = 0.25
     max_word_distance: float = 0.6
     common_words: int = 16
-    min_reference_documents: int = 20
     max_relative_word_distance: float = 0.6
 
 
 @dataclass(frozen=True)
 class References:
-    """The usual histograms: a table with a row per language, and the character shares of the whole corpus."""
+    """The usual histograms: a table with a row per language, and the character shares of all ``documents``."""
 
     languages: Pinned
     characters: list[float] | None
+    documents: int
     common_words: int
 
 
@@ -68,13 +73,18 @@ def fit_references(
 ) -> References:
     """Derive the references from all rows that have any text."""
     rows = docs.select(F.col(lang).cast("string").alias("lang"), text_of(text).alias("text"))
-    rows = rows.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
-    characters, words = concurrently(
-        docs.sparkSession, lambda: _character_references(rows, rules), lambda: pin(_word_references(rows, rules))
+    words = F.col("words")
+    hashes = F.transform(words, lambda word, place: F.hash(*_window(words, word, place)))
+    lowest = F.zeroifnull(F.array_min(hashes))
+    rows = rows.withColumn("words", _words(F.col("text"))).withColumn("fold", F.pmod(lowest, _FOLDS))
+    characters, common = concurrently(
+        docs.sparkSession, lambda: _character_references(rows), lambda: pin(_word_references(rows, rules))
     )
-    own = characters.frame.where(F.col("lang").isNotNull()).select("lang", "characters")
-    languages = pin(balanced_join(own, words, "lang", "left"))
-    return References(languages, characters.metrics["overall"], rules.common_words)
+    overall, documents = F.lit(characters.metrics["overall"]).cast("array<double>"), F.col("documents")
+    drawn = F.zip_with("characters", overall, lambda own, usual: own + (usual - own) * _DOUBT / (documents + _DOUBT))
+    own = characters.frame.where(F.col("lang").isNotNull()).select("lang", drawn.alias("characters"), "documents")
+    languages = pin(balanced_join(own, common, "lang", "left"))
+    return References(languages, characters.metrics["overall"], characters.metrics["all"] or 0, rules.common_words)
 
 
 def judge_quality(
@@ -91,14 +101,15 @@ def judge_quality(
     twice or more). ``base_failed`` marks a text that is too short to be judged, as null and empty ones are, or mostly
     repeats. Any other is kept if its ``character_distance`` and ``word_distance``, each as a share of its limit and
     squared, add up to at most 1. A text with fewer common words than usual must also stay within a share,
-    ``max_relative_word_distance``, of the word distance of a text without any. Limits are wider for shorter texts. A
-    language that is null or has no references is held to the character shares of the whole corpus. A distance that
-    lacks a reference or a text is null, and counts as 0.
+    ``max_relative_word_distance``, of the word distance of a text without any. Limits are wider for shorter texts,
+    and for references from fewer documents. A language that is null or has no references is held to the character
+    shares of the whole corpus. A distance that lacks a reference or a text is null, and counts as 0. Of equally common
+    words the first by code point is the commoner, and an empty table stays empty.
     """
     references = references or fit_references(docs, rules, text, lang)
     names = {role: unused_name(role) for role in ("lang", "usual", "text", "words", "rare", "windows", "ranks", "uses")}
     _, usual, whole, words, rare, windows, ranks, uses = map(F.col, names.values())
-    table = references.languages.frame.select("lang", F.struct("characters", "words", "shares"))
+    table = references.languages.frame.select("lang", F.struct("characters", "words", "shares", "documents"))
     rows = docs.withColumn(names["lang"], F.col(lang).cast("string"))
     # Sorting and counting are steps of their own, because Spark compiles them only outside of lambdas.
     prepared = (
@@ -122,7 +133,9 @@ def judge_quality(
         )
 
     measured = let(_character_histogram(whole, rare), measures)
-    judged = let(measured, lambda found: _with_verdict(found, _distance_if_lacking(uses, words, usual.shares), rules))
+    lacking = _distance_if_lacking(uses, words, usual.shares)
+    leeway = 1 + _DOUBT / F.coalesce(usual.documents, F.lit(references.documents or 1))
+    judged = let(measured, lambda found: _with_verdict(found, lacking, leeway, rules))
     return with_fields(prepared, judged).drop(*names.values())
 
 
@@ -152,9 +165,9 @@ def _distance_if_lacking(uses: Column, words: Column, shares: Column) -> Column:
     return F.when(F.element_at(uses, -1) > others * F.size(words), distance)
 
 
-def _with_verdict(measures: Column, lacking: Column, rules: QualityRules) -> Column:
+def _with_verdict(measures: Column, lacking: Column, leeway: Column, rules: QualityRules) -> Column:
     def share_used(distance: Column, limit: float | Column, bins: int) -> Column:
-        allowed = limit**2 + _CHANCE_DIVERGENCE * bins / F.greatest(measures.n_words, F.lit(1))
+        allowed = leeway * limit**2 + _CHANCE_DIVERGENCE * bins / F.greatest(measures.n_words, F.lit(1))
         return F.zeroifnull(distance * distance / allowed)
 
     repetitive = 100 * measures.n_repeat_words > rules.max_repeated_percent * measures.n_words
@@ -166,7 +179,7 @@ def _with_verdict(measures: Column, lacking: Column, rules: QualityRules) -> Col
     return measures.withField("base_failed", failed).withField("kept", kept)
 
 
-def _character_references(rows: DataFrame, rules: QualityRules) -> Pinned:
+def _character_references(rows: DataFrame) -> Pinned:
     whole = F.col("text")
     histogram = let(F.regexp_replace(whole, _PLAIN, ""), lambda rare: _character_histogram(whole, rare))
     counted = with_fields(rows, F.struct(histogram.alias("classes"), F.length(whole).alias("size"))).where("size > 0")
@@ -180,13 +193,12 @@ def _character_references(rows: DataFrame, rules: QualityRules) -> Pinned:
     medians = folds.groupBy("lang", "is_overall").agg(
         F.array(*map(F.median, CHARACTER_CLASSES)).alias("characters"), F.sum("documents").alias("documents")
     )
-    enough = medians.where(F.col("documents") >= rules.min_reference_documents)
-    return pin(enough, overall=F.max(F.when(F.col("is_overall"), F.col("characters"))))
+    return pin(medians, overall=F.max(F.when(F.col("is_overall"), F.col("characters"))), all=F.max("documents"))
 
 
 def _word_references(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """Per language its commonest ``words`` without a comma, and their ``shares`` followed by that of all others."""
-    split = rows.where(F.col("lang").isNotNull()).select("lang", "fold", _words(F.col("text")).alias("words"))
+    split = rows.where(F.col("lang").isNotNull())
     # Each document weighs the same. It also adds the empty word with its whole weight, which makes that the total.
     sized = split.select("lang", "fold", F.size("words").alias("size"), F.array_append("words", "").alias("words"))
     uses = sized.select("lang", "fold", "size", F.explode_outer("words").alias("word"))
