@@ -56,6 +56,40 @@ def test_held_out_text_is_predicted_from_both_sides(spark):
     assert natural < math.log(20) / 4 and shuffled > math.log(40) and unknown > math.log(40)
 
 
+def test_every_token_of_the_vocabulary_is_a_context_of_its_own():
+    counts = np.ones(VOCABULARY_SIZE, int)
+    network = WindowNetwork(counts, np.random.default_rng(0).normal(0, 0.5, len(WindowNetwork(counts).weights)))
+    ids = np.column_stack(np.broadcast_arrays(1, 2, np.arange(VOCABULARY_SIZE), 3, 4))
+    around = network.log_probabilities(ids.ravel(), np.arange(0, ids.size + 1, 5)).reshape(-1, 5)[:, [0, 1, 3, 4]]
+    assert len(np.unique(around.round(4), axis=0)) == VOCABULARY_SIZE
+
+
+def plain_log_likelihood(model, words: list[str]) -> float:
+    """A loop over the tokens and the digits of their ids, for a vocabulary whose tokens all own their embeddings."""
+    counts, ids = model.network.counts, [model.vocabulary.to_pylist().index(word) for word in words]
+    table, hidden, outputs = np.split(model.network.weights.astype(float), [-32 * 16 - 16 * 40, -16 * 40])
+    total, padded = 0.0, table.reshape(-1, 8)[[-1, -1, *ids, -1, -1]]
+    for at, token in enumerate(ids):
+        layer = padded[[at, at + 1, at + 3, at + 4]].ravel() @ hidden.reshape(32, 16)
+        logits = 2 * np.arcsinh(layer / (1 + abs(layer)) @ outputs.reshape(16, 40)).reshape(5, 8)
+        for own, width in zip(logits, (8**4, 8**3, 8**2, 8, 1), strict=True):
+            first = token - token % (8 * width)
+            odds = np.exp(own) * [counts[first + digit * width :][:width].sum() for digit in range(8)]
+            total += math.log(odds[token // width % 8] / odds.sum())
+    return total
+
+
+def test_a_trained_model_scores_like_a_plain_loop_however_its_input_was_split(spark, monkeypatch):
+    monkeypatch.setattr("triplemill.llm.likelihood._GROUP_TOKENS", 10_000)
+    texts = [paired_words(seed) for seed in range(200)]
+    docs = documents(spark, list(map(" ".join, texts)))
+    whole, split = (train_masked_model(docs.repartition(count), phases=3) for count in (1, 32))
+    assert (whole.network.weights == split.network.weights).all()
+    found = column(score_likelihood(docs.repartition(32), split), "pseudo_log_likelihood")
+    assert found[:3] == pytest.approx([plain_log_likelihood(whole, words) for words in texts[:3]], rel=1e-5)
+    assert min(found) > -500 * math.log(40)
+
+
 def test_the_vocabulary_holds_the_commonest_tokens_of_all_rows(spark):
     words = [f"w{number}" for number in range(50_000)]
     texts = [" ".join(words[:end]) for end in (50_000, 40_000, 20_000, 10)]

@@ -1,8 +1,9 @@
 """Score documents by masked pseudo-likelihood (Salazar, Liang, Nguyen and Kirchhoff, 2020).
 
 The score is the sum, over all tokens, of the log-probability of the token given its neighbours on both sides. Both
-the vocabulary and the network come from the whole corpus. In each phase of training, every task improves its own
-copy of the network on its share of the rows, and Spark averages the copies. A lost task just trains again.
+the vocabulary and the network come from the whole corpus. Hashes deal the rows into phases and groups, and order them.
+In each phase a copy of the network is trained on every group, and Spark averages the copies exactly. So the model does
+not depend on how the input is partitioned, and a lost task just trains again.
 
 The network predicts the commonest tokens one by one, and all rarer ones as a class. The count of every token stays in
 a table, from which a join gives each rare token its exact share of that class. The class has one use to spare, which
@@ -12,31 +13,32 @@ the tokens that the corpus lacks share by their spelling.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.arrays import offsets_of, owners, runs, text_bytes
+from triplemill.llm.arrays import from_bytes, offsets_of, owners, runs, text_bytes
+from triplemill.llm.batches import rows_of
 from triplemill.llm.columns import text_of, unused_name, with_computed
 from triplemill.llm.tokens import Tokens, split_words_and_marks
 from triplemill.llm.window_network import VOCABULARY_SIZE, WindowNetwork
 from triplemill.scale.joins import balanced_join
-from triplemill.scale.pinning import pin
+from triplemill.scale.pinning import Workspace, pin
+from triplemill.session import shuffle_partitions
 
 # No token is empty, so the empty string can stand for all tokens outside the vocabulary.
 _UNKNOWN = ""
 
-# Copies of the network are averaged in parts of this many weights, so that many tasks share the work.
-_WEIGHTS_PER_PART = 128
+# A copy of the network is trained on about this many tokens, of which it takes in the second number at a time.
+_GROUP_TOKENS, _SLICE_TOKENS = 500_000, 200_000
 
-# Logarithms on a binary grid add up to the same sum in any order, so scores do not depend on the order of a shuffle.
-_STEPS_PER_NAT = 2.0**24
+# Numbers on a binary grid add up to the same sum in any order, so nothing depends on the order of a shuffle.
+_GRID = 2.0**24
 
 
 @dataclass(frozen=True)
@@ -69,25 +71,37 @@ class MaskedModel:
 
 
 def train_masked_model(
-    docs: DataFrame, phases: int = 3, epochs: int = 1, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, phases: int = 6, epochs: int = 1, key: str = "doc_id", text: str = "text"
 ) -> MaskedModel:
     """Train on every token of every row, ``epochs`` times, averaging the copies ``phases`` times per epoch.
 
-    A hash of its key assigns each row to one phase. Without any token, the model only knows how to spell.
+    A hash of its key and text gives each row its place. Without any token, the model only knows how to spell.
     """
-    rows = docs.select(text_of(text).alias("text"), F.pmod(F.xxhash64(key), phases).alias("phase"))
+    rows = docs.select(text_of(text).alias("text"), F.xxhash64(key, text).alias("place"))
     model = _unigram_model(rows.select("text"))
-    for step in range(epochs * phases):
-        texts = rows.where(F.col("phase") == step % phases).select("text")
-        model = replace(model, network=_trained(model.for_tasks(), texts))
-    return model
+    local, network = model.for_tasks(), model.network
+    groups, squares = math.ceil(network.counts.sum() / phases / _GROUP_TOKENS), np.ones_like(network.weights)
+
+    def encode(texts: pa.Array) -> dict:
+        tokens = split_words_and_marks(texts)
+        return {"ids": from_bytes(local.ids(tokens).astype(np.uint16), 2 * tokens.offsets, pa.binary())}
+
+    if not epochs:
+        return model
+    with Workspace(docs.sparkSession) as workspace:
+        lot = F.pmod("place", phases * groups).alias("lot")
+        encoded = workspace.pin(with_computed(rows, F.col("text"), encode, "ids binary").select(lot, "place", "ids"))
+        for step in range(epochs * phases):
+            lots = encoded.frame.where(F.col("lot") % phases == step % phases)
+            network, squares = _trained(network, squares, lots, groups)
+    return replace(model, network=network)
 
 
 def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") -> DataFrame:
     """Add the ``n_tokens`` of each whole text, its ``pseudo_log_likelihood`` in nats, and ``nats_per_token``.
 
     Fewer nats per token mean a more predictable text. A null or empty text has no tokens, a log-likelihood of 0 and
-    null nats per token.
+    null nats per token. An empty table stays empty.
     """
     local = model.for_tasks()
     digest, n_rare, mean_share = map(unused_name, ("digest", "n_rare", "mean_share"))
@@ -103,7 +117,7 @@ def score_likelihood(docs: DataFrame, model: MaskedModel, text: str = "text") ->
     keyed = docs.withColumn(digest, F.unhex(F.substring(F.sha2(text_of(text), 256), 1, 32)))
     shares = _mean_log_shares(keyed.select(F.col(digest).alias("digest"), text_of(text).alias("text")), model)
     scored = with_computed(keyed, text_of(text), score, f"n_tokens long, pseudo_log_likelihood double, {n_rare} long")
-    joined = balanced_join(scored, shares.toDF(digest, mean_share), digest, "left", profile=keyed)
+    joined = balanced_join(scored, pin(shares.toDF(digest, mean_share)), digest, "left", profile=keyed)
     total = F.col("pseudo_log_likelihood") + F.col(n_rare) * F.zeroifnull(mean_share)
     results = {"pseudo_log_likelihood": total, "nats_per_token": F.try_divide(-total, "n_tokens")}
     return joined.withColumns(results).drop(digest, n_rare, mean_share)
@@ -127,7 +141,7 @@ def _mean_log_shares(texts: DataFrame, model: MaskedModel) -> DataFrame:
 
     wanted = texts.mapInArrow(rare_tokens, "token string, spelled double, digests array<binary>")
     log_share = F.coalesce(F.log("uses"), "spelled") - math.log(model.network.counts[model.unknown_id])
-    on_grid = (F.rint(log_share * _STEPS_PER_NAT) / _STEPS_PER_NAT).alias("log_share")
+    on_grid = (F.rint(log_share * _GRID) / _GRID).alias("log_share")
     found = wanted.join(model.counts, "token", "left").select("digests", on_grid)
     return found.select(F.explode("digests").alias("digest"), "log_share").groupBy("digest").agg(F.avg("log_share"))
 
@@ -155,25 +169,36 @@ def _commonest(totals: DataFrame) -> dict[str, int]:
     return dict(totals.where(F.col("uses") >= least).orderBy(F.desc("uses"), "token").take(VOCABULARY_SIZE))
 
 
-def _trained(model: MaskedModel, texts: DataFrame) -> WindowNetwork:
-    def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = WindowNetwork(model.network.counts, model.network.weights)
-        squares, seen = np.ones_like(network.weights), 0
-        for batch in batches:
-            for tokens in _tokens_of(batch):
-                network.train(model.ids(tokens), tokens.offsets, squares)
-                seen += len(tokens.values)
-        if seen:
-            starts = np.arange(0, len(network.weights), _WEIGHTS_PER_PART)
-            parts = pa.ListArray.from_arrays(np.append(starts, len(network.weights)), network.weights)
-            yield pa.record_batch({"start": starts, "tokens": np.full(len(starts), float(seen)), "weights": parts})
-
-    copies = texts.mapInArrow(train_copy, "start long, tokens double, weights array<float>")
-    means = dict(copies.groupBy("start").agg(Summarizer.mean(array_to_vector("weights"), F.col("tokens"))).collect())
-    if not means:
-        return model.network
-    weights = np.concatenate([means[start].toArray() for start in sorted(means)])
-    return WindowNetwork(model.network.counts, weights)
+def _trained(
+    network: WindowNetwork, squares: np.ndarray, lots: DataFrame, groups: int
+) -> tuple[WindowNetwork, np.ndarray]:
+    """The mean of the copies that groups of ``(lot, place, ids)`` train, and the geometric mean of their squares."""
+
+    def train_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
+            copy, own_squares = WindowNetwork(network.counts, network.weights), squares.copy()
+            while texts := _next_slice(rows):
+                copy.train(np.concatenate(texts), offsets_of(list(map(len, texts))), own_squares)
+            state = np.rint(np.append(copy.weights, np.log(own_squares)) * _GRID).astype(np.int64)
+            yield pa.record_batch({"index": np.arange(len(state)), "value": state})
+
+    # A group is small in bytes and long in time, so the partitions are fixed in number and never coalesced.
+    partitions = min(groups, 4 * shuffle_partitions(lots.sparkSession))
+    ordered = lots.repartition(partitions, "lot").sortWithinPartitions("lot", "place", "ids")
+    copies = ordered.mapInArrow(train_copies, "index long, value long")
+    means = copies.groupBy("index").agg((F.sum("value") / F.count("*") / _GRID).alias("mean")).toArrow()
+    if not len(means):
+        return network, squares
+    weights, log_squares = np.split(means.sort_by("index")["mean"].to_numpy().astype(np.float32), 2)
+    return WindowNetwork(network.counts, weights), np.exp(log_squares)
+
+
+def _next_slice(rows: Iterator[tuple]) -> list[np.ndarray]:
+    texts, tokens = [], 0
+    while tokens < _SLICE_TOKENS and (row := next(rows, None)):
+        texts.append(np.frombuffer(row[-1], np.uint16))
+        tokens += len(texts[-1]) + 1
+    return texts
 
 
 def _tokens_of(batch: pa.RecordBatch) -> Iterator[Tokens]:

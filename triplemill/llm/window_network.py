@@ -20,12 +20,17 @@ _SAME_DIGIT = np.eye(_DIGITS, dtype=np.float32).repeat(_BASE, axis=0)
 _NEIGHBOURS = (-2, -1, 1, 2)
 _RADIUS = max(_NEIGHBOURS)
 
-# As context, the commonest tokens have an embedding each, rarer ones one per band of ranks, and text edges the last.
-_OWN_EMBEDDINGS, _BAND = 2048, 1024
-_EDGE = _OWN_EMBEDDINGS + VOCABULARY_SIZE // _BAND
+# An embedding consists of two halves. The commonest tokens and the edge of a text own both. Any other token takes one
+# by the quotient and one by the remainder of its id (Shi, Mudigere, Naumov and Yang, 2020), so no two are alike.
+_OWN_EMBEDDINGS, _DIVISOR = 2048, 256
+_EDGE = VOCABULARY_SIZE
+_SHARED = np.stack(np.divmod(np.arange(_OWN_EMBEDDINGS, VOCABULARY_SIZE), _DIVISOR), axis=1) + _OWN_EMBEDDINGS
+_ROWS = np.vstack([np.arange(_OWN_EMBEDDINGS)[:, None].repeat(2, axis=1), _SHARED, [_OWN_EMBEDDINGS + _DIVISOR] * 2])
+_HALVES = (2 * _ROWS + [0, 1]).astype(np.int16)
 
 _EMBEDDING, _HIDDEN = 8, 16
-_SHAPES = ((_EDGE + 1, _EMBEDDING), (len(_NEIGHBOURS) * _EMBEDDING, _HIDDEN), (_HIDDEN, _DIGITS * _BASE))
+_TABLE = int(_HALVES.max()) + 1, _EMBEDDING // 2
+_SHAPES = (_TABLE, (len(_NEIGHBOURS) * _EMBEDDING, _HIDDEN), (_HIDDEN, _DIGITS * _BASE))
 
 _BATCH_TOKENS = 1536
 _LEARNING_RATE = 0.1
@@ -72,8 +77,8 @@ class WindowNetwork:
         errors.ravel()[self._true_outputs(targets)] -= 2
         errors /= roots
         hidden_errors = errors @ output_weights.T * np.square(1 - np.abs(hidden))
-        input_errors = (hidden_weights @ hidden_errors.T).reshape(len(_NEIGHBOURS), _EMBEDDING, -1).transpose(1, 0, 2)
-        used = windows.T.ravel()
+        input_errors = (hidden_weights @ hidden_errors.T).reshape(-1, _TABLE[1], len(targets)).transpose(1, 0, 2)
+        used = _HALVES.take(windows, axis=0).reshape(len(targets), -1).T.ravel().astype(np.intp)
         by_embedding = [np.bincount(used, own.ravel(), len(embeddings)) for own in input_errors.astype(float, "C")]
         parts = np.stack(by_embedding, axis=1), inputs.T @ hidden_errors, hidden.T @ errors
         return np.concatenate([part.ravel() for part in parts], dtype=np.float32)
@@ -81,7 +86,7 @@ class WindowNetwork:
     def _forward(self, layers: list[np.ndarray], windows: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The inputs, the hidden layer, the square roots, the odds of each value of each digit, and their totals."""
         embeddings, hidden_weights, output_weights = layers
-        inputs = embeddings.take(windows, axis=0).reshape(len(windows), -1)
+        inputs = embeddings.take(_HALVES.take(windows, axis=0), axis=0).reshape(len(windows), -1)
         hidden = inputs @ hidden_weights
         hidden /= 1 + np.abs(hidden)
         odds = hidden @ output_weights
@@ -109,8 +114,8 @@ def _initial_weights() -> np.ndarray:
 
 
 def _windows(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each token, the embedding numbers of its neighbours within its own text."""
+    """For each token, the ids of its neighbours within its own text."""
     places = np.arange(len(ids)) + _RADIUS * (owners(offsets) + 1)
-    stream = np.full(len(ids) + _RADIUS * len(offsets), _EDGE, np.int16)
-    stream[places] = np.minimum(ids, _OWN_EMBEDDINGS + ids // _BAND)
+    stream = np.full(len(ids) + _RADIUS * len(offsets), _EDGE, np.uint16)
+    stream[places] = ids
     return np.stack([stream.take(places + step) for step in _NEIGHBOURS], axis=1)
