@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm import plain
+from tests.support import shuffled_rows
 from triplemill.llm.kdtree import KDTree
 from triplemill.llm.vector_search import quantise, top_inner_products
 from triplemill.scale.frames import literal_table
@@ -46,6 +47,21 @@ def test_floors_from_earlier_waves_keep_the_hits_of_many_shards_few(spark, monke
     assert len(hits) == 4 and sum(hits) < 150 * len(queries)
 
 
+def test_each_vector_is_sent_to_its_tree_once_however_many_blocks_there_are(spark, monkeypatch):
+    sent = []
+
+    def counted(candidates, *arguments):
+        candidates.collect()
+        sent.append(shuffled_rows(candidates, holding="vector"))
+        return top_per_group(candidates, *arguments)
+
+    monkeypatch.setattr("triplemill.llm.vector_search.top_per_group", counted)
+    rows = dict(enumerate(np.random.default_rng(0).integers(-99, 99, (300, 4)).tolist()))
+    table = literal_table(spark, rows.items(), VECTORS).selectExpr("*", "1 AS id", "2 AS shard", "3 AS floor")
+    found = top_inner_products(table, table, k=2, shard_rows=60, block_rows=5).collect()
+    assert set(map(tuple, found)) == plain.top_inner_products(rows, rows, 2) and sum(sent) == len(rows)
+
+
 def test_boxes_and_floors_spare_most_rows():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 3)).astype(float)
     ids, queries = np.arange(len(vectors)), vectors[:50]

@@ -1,15 +1,19 @@
 """Exact top-k search by inner product, with one KD-tree per shard of the vectors.
 
-Rows are dealt into shards and queries into blocks by a hash of their id, so equal vectors make no hot task. Each
-block searches the shards in growing waves. The k-th score that a query has so far is its floor in the next wave,
-where it prunes boxes and keeps weaker rows out of the shuffle. A query therefore gets only a few hits per wave,
-however many shards there are.
+Rows are dealt into shards by a hash of their id, so equal vectors make no hot task. One task builds the tree of a
+shard, once, and passes the queries by it in blocks, which it reads from the shared working space. The shards are
+searched in growing waves. The k-th score that a query has so far is its floor in the next wave, where it prunes boxes
+and keeps weaker rows out of the shuffle. So a query gets only a few hits per wave, however many shards there are.
 """
 
 import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +22,14 @@ from triplemill.scale.frames import literal_table
 from triplemill.scale.groups import top_per_group
 from triplemill.scale.pinning import Workspace, pin
 from triplemill.session import shuffle_partitions
+from triplemill.sources.task_files import locate
 
 # After each wave, a query has seen this many times as many shards as before it.
 _WAVE_GROWTH = 16
 
+# By default a shard's vectors take this much memory.
+_SHARD_BYTES = 32 << 20
+
 _HITS = "query_id long, match_id long, score long"
 
 
@@ -38,7 +46,7 @@ def top_inner_products(
     k: int = 10,
     key: str = "vec_id",
     vector: str = "vector",
-    shard_rows: int = 8192,
+    shard_rows: int | None = None,
     block_rows: int = 4096,
 ) -> DataFrame:
     """``(query_id, rank, match_id, score)``: for each query, the ``k`` rows with the highest inner product.
@@ -46,67 +54,74 @@ def top_inner_products(
     Both tables have an integer ``key`` and a ``vector`` of integers. A query does not match its own key, ties go to
     the smaller key, and with fewer rows it gets them all. Rows with a null key, vector or component take no part.
     A repeated key counts once, with its smallest vector. Shorter vectors are filled up with zeros. Scores are exact;
-    one that is to be returned and exceeds 64 bits is an error.
+    one that is to be returned and exceeds 64 bits is an error. Other columns are ignored, whatever their names, and
+    if either table is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     with Workspace(rows.sparkSession) as workspace:
-        asked, stored = (workspace.pin(_usable(side, key, vector)) for side in (queries, rows))
-        blocks, shards = math.ceil(asked.rows / block_rows) or 1, math.ceil(stored.rows / shard_rows) or 1
-        in_blocks = asked.frame.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+        extents = {"width": F.max(F.size("vector")), "low": F.min(F.array_min("vector"))}
+        extents["high"] = F.max(F.array_max("vector"))
+        sides = asked, stored = [workspace.pin(_usable(side, key, vector), **extents) for side in (queries, rows)]
+        width = max(side.metrics["width"] or 1 for side in sides)
+        largest = width * math.prod(max(side.metrics["high"] or 0, -(side.metrics["low"] or 0)) for side in sides)
+        search = _Search(k, block_rows, width, np.float64 if largest < 2**53 else object)
+        shards = math.ceil(stored.rows / (shard_rows or _SHARD_BYTES // (8 * width) or 1)) or 1
         in_shards = stored.frame.withColumn("shard", F.pmod(F.xxhash64("id"), shards))
 
         best, wave = literal_table(rows.sparkSession, [], f"{_HITS}, rank int"), range(1)
         while wave:
             floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("id", "floor")
-            hits = _search_tiles(in_blocks.join(floors, "id", "left"), in_shards, range(blocks), wave, k)
-            merged = top_per_group(best.drop("rank").union(hits), ["query_id"], [F.desc("score"), "match_id"], k)
-            best, wave = workspace.pin(merged).frame, range(wave.stop, min(shards, wave.stop * _WAVE_GROWTH))
+            with workspace.pin(asked.frame.join(floors, "id", "left")) as floored:
+                hits = _search_shards(search, floored.frame.inputFiles(), in_shards, wave)
+                merged = top_per_group(best.drop("rank").union(hits), ["query_id"], [F.desc("score"), "match_id"], k)
+                best, wave = workspace.pin(merged).frame, range(wave.stop, min(shards, wave.stop * _WAVE_GROWTH))
         return pin(best.select("query_id", "rank", "match_id", "score")).frame
 
 
-def _search_tiles(queries: DataFrame, rows: DataFrame, blocks: range, shards: range, k: int) -> DataFrame:
-    """The hits of each block of queries in each of these shards."""
+@dataclass(frozen=True)
+class _Search:
+    """``number`` is the fastest type in which all products of vectors of this ``width`` are exact."""
 
-    def each(numbers: range) -> Column:
-        return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
+    k: int
+    block_rows: int
+    width: int
+    number: type
 
-    def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(asking, shard, k)
+    def hits(self, shard: pa.Table, query_files: Sequence[str]) -> Iterator[pa.RecordBatch]:
+        """For each query, the ``k`` best rows of a shard, as far as they reach its floor."""
+        tree = KDTree(shard["id"].to_numpy(), self._matrix(shard["vector"].combine_chunks()))
+        for store, location in map(locate, map(unquote, query_files)):
+            with store.open_input_file(location) as file:
+                for block in pq.ParquetFile(file).iter_batches(self.block_rows, use_threads=False):
+                    yield self._hits_of_block(tree, block)
+
+    def _hits_of_block(self, tree: KDTree, block: pa.RecordBatch) -> pa.RecordBatch:
+        floors = np.array([-math.inf if floor is None else floor for floor in block["floor"].to_pylist()], object)
+        ids, scores = tree.search(block["id"].to_numpy(), self._matrix(block["vector"]), self.k, floors)
+        found = scores > -np.inf
+        asking = block["id"].to_numpy().repeat(found.sum(axis=1))
+        return pa.record_batch({"query_id": asking, "match_id": ids[found], "score": scores[found].astype(np.int64)})
+
+    def _matrix(self, vectors: pa.ListArray) -> np.ndarray:
+        matrix = np.zeros((len(vectors), self.width), np.int64)
+        matrix[np.arange(self.width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+        return matrix.astype(self.number)
+
+
+def _search_shards(search: _Search, query_files: Sequence[str], rows: DataFrame, shards: range) -> DataFrame:
+    """The hits of all queries in each of these shards."""
+
+    def hits(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return search.hits(pa.Table.from_batches(shard), query_files)
 
-    visited = rows.where(F.col("shard").between(shards[0], shards[-1]))
-    sides = queries.withColumn("shard", each(shards)), visited.withColumn("block", each(blocks))
     # A search is small in bytes and long in time, so its partitions are fixed in number and never coalesced.
-    partitions = min(len(blocks) * len(shards), shuffle_partitions(rows.sparkSession))
-    left, right = (side.repartition(partitions, "block", "shard").groupBy("block", "shard") for side in sides)
-    return left.cogroup(right).applyInArrow(search, _HITS)
+    partitions = min(len(shards), shuffle_partitions(rows.sparkSession))
+    visited = rows.where(F.col("shard").between(shards[0], shards[-1]))
+    return visited.repartition(partitions, "shard").groupBy("shard").applyInArrow(hits, _HITS)
 
 
 def _usable(frame: DataFrame, key: str, vector: str) -> DataFrame:
     rows = frame.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
     whole = F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     return rows.where(whole).groupBy("id").agg(F.min("vector").alias("vector"))
-
-
-def _search_shard(asking: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    """For each query, the ``k`` best rows of a shard, as far as they reach its floor."""
-    ids, scores = np.zeros((len(asking), k), np.int64), np.full((len(asking), k), -np.inf)
-    if len(asking) and len(shard):
-        queries, vectors = _exact_matrices(asking["vector"], shard["vector"])
-        floors = np.array([-math.inf if floor is None else floor for floor in asking["floor"].to_pylist()], object)
-        ids, scores = KDTree(shard["id"].to_numpy(), vectors).search(asking["id"].to_numpy(), queries, k, floors)
-    found = scores > -np.inf
-    query_ids = asking["id"].to_numpy().repeat(found.sum(axis=1))
-    return pa.table({"query_id": query_ids, "match_id": ids[found], "score": scores[found].astype(np.int64)})
-
-
-def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Two columns of vectors as equally wide matrices, of the fastest type in which their products are exact."""
-    lists = [column.combine_chunks() for column in columns]
-    lengths = [vectors.value_lengths().to_numpy() for vectors in lists]
-    width = max(1, *(int(own.max()) for own in lengths))
-    matrices = [np.zeros((len(own), width), np.int64) for own in lengths]
-    for matrix, vectors, own in zip(matrices, lists, lengths, strict=True):
-        matrix[np.arange(width) < own[:, None]] = vectors.flatten().to_numpy()
-    largest = width * math.prod(max(int(matrix.max()), -int(matrix.min())) for matrix in matrices)
-    return [matrix.astype(np.float64 if largest < 2**53 else object) for matrix in matrices]
