@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import plain
-from tests.llm.samples import DOCUMENTS, prose
+from tests.llm.samples import DOCUMENTS, ODD_TEXTS, prose
 from triplemill.llm import jobs
 from triplemill.llm.tables import vocabulary_path
 from triplemill.scale.frames import literal_table
@@ -142,6 +142,28 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert decode(np.frombuffer(ids, "<u4").tolist()[:-1]) == redacted[31]
 
 
+@pytest.mark.parametrize(
+    ("stage", "dropped"),
+    [("toxicity", []), ("quality", [None, *range(9)]), ("near_duplicates", [4, 9]), ("secrets", []), ("packing", [])],
+)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, stage, dropped):
+    """The rows have nulls in every column, empty and very long texts, a tie, a repeat and clashing columns."""
+    literal_table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    literal_table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(key, text, "en", "test", None) for key, text in enumerate([*ODD_TEXTS, *map(prose, range(1, 30))])]
+    rows += [(None,) * 5, rows[9]]
+    clashing = dict.fromkeys(["toxicity", "kept", "n_words", "key", "secret_spans", "ids", "start"], F.lit("mine"))
+    apply, table = dict(corpus_pipeline.STAGES)[stage], literal_table(spark, rows, DOCUMENTS).withColumns(clashing)
+
+    result, ids = apply(spark, table, str(tmp_path)), Counter(row[0] for row in rows) - Counter(dropped)
+    if stage == "packing":
+        assert Counter(row.doc_id for row in result.where("start = 0").collect()) == ids
+    else:
+        found = list(map(tuple, result.collect()))
+        assert Counter(row[0] for row in found) == ids and set(found) <= set(rows)
+    assert apply(spark, literal_table(spark, [], DOCUMENTS), str(tmp_path)).isEmpty()
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     literal_table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     literal_table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")

@@ -105,3 +105,23 @@ def test_rows_with_null_or_repeated_keys_are_all_packed(spark, encoder):
     rows = literal_table(spark, [(None, "a", 0), (1, "a", 0), (1, "a", 0)], "doc_id long, text string, start int")
     assert sorted(str(row.example_id) for row in pack_examples(rows, encoder, 1).collect()) == ["1", "1", "None"]
     assert pack_examples(rows.limit(0), encoder, 1).isEmpty()
+
+
+def test_each_piece_is_the_one_that_a_plain_dot_product_picks():
+    draw, capacity = random.Random(0), (100, 6, 60)
+    lengths = [draw.randint(1, 60) for _ in range(80)]
+    waiting = [Piece(number, 0, length, draw.randint(0, length)) for number, length in enumerate(lengths)]
+    needed = [sum(piece.demand[limit] for piece in waiting) / capacity[limit] for limit in range(3)]
+
+    def alignment(a: tuple, b: tuple) -> float:
+        return sum(weight * (x / most) * (y / most) for weight, x, y, most in zip(needed, a, b, capacity, strict=True))
+
+    for sequence in list(fill_sequences(waiting, Limits(*capacity))):
+        free, expected = capacity, []
+        while fitting := [piece for piece in waiting if all(np.less_equal(piece.demand, free))]:
+            scores = [alignment(own.demand, free) / alignment(own.demand, own.demand) ** 0.4 for own in fitting]
+            expected.append(fitting[scores.index(max(scores))])
+            waiting.remove(expected[-1])
+            free = np.subtract(free, expected[-1].demand)
+        assert sequence == expected
+    assert not waiting

@@ -1,7 +1,7 @@
 """Operators that prepare text for training language models. Nothing else in the library depends on them.
 
 Unless an operator says otherwise, it keeps every row and column of its input, treats a null text as an empty one,
-and replaces an input column that has the name of one of its results.
+and replaces an input column that has the name of one of its results. An empty table gives an empty result.
 """
 
 import sys

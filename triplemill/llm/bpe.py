@@ -85,7 +85,7 @@ class BytePairCodec:
 
 
 def encode(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
-    """Add the ``ids`` of each whole text. A null or empty text has none."""
+    """Add the ``ids`` of each whole text. A null or empty text has none, and an empty table stays empty."""
     return with_computed(docs, text_of(text), lambda texts: {"ids": codec.encode(texts)}, "ids array<int>")
 
 

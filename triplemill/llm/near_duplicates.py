@@ -43,7 +43,8 @@ def near_duplicate_groups(
     """For each row its ``key``, its ``n_shingles``, and as ``component_id`` the smallest key that links lead to.
 
     A text with too few words is one shingle. One without words, or null, has none and links with nothing, not even
-    its copies. Each repeated row gives a row. A null key is never the smallest, unless its group has no other.
+    its copies. Each repeated row gives a row. A null key is never the smallest, unless its group has no other. An
+    empty table gives no rows.
     """
     with Workspace(docs.sparkSession) as workspace:
         rows = _grouped_rows(docs, similarity, key, text, workspace)

@@ -115,7 +115,8 @@ def pack_examples(
     A piece has its row's ``key`` as ``example_id``, its ``start`` and ``length`` within the ``example_tokens``, its
     ``loss_tokens``, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian 32-bit integers.
     Sequence ids are unique but not consecutive. Null texts are empty, and so give just the end id. Rows with a
-    null or repeated key are packed like any others. Of equally good pieces the earlier is placed first.
+    null or repeated key are packed like any others. Of equally good pieces the earlier is placed first. An empty
+    table gives no pieces.
     """
     rows = examples.select(
         F.col(key).alias("key"),

@@ -51,7 +51,8 @@ def find_secrets(docs: DataFrame, limits: Mapping[int, float] | None = None, tex
 
     The kinds are ``assign`` (a name such as password with a value of 12 or more characters), ``access`` (a cloud
     access key), ``hex`` (16 or more hex digits), which may overlap each other, and ``random`` for a discovery that
-    none of those covers. ``limits`` default to the :func:`discovery_limits` of these rows.
+    none of those covers. ``limits`` default to the :func:`discovery_limits` of these rows. An empty table stays
+    empty.
     """
     limits = discovery_limits(docs, text=text) if limits is None else limits
     whole = unused_name("text")
