@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences: filter, deduplicate, redact and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
-before it kept. All but the last return the columns of the documents table and leave out any others. An empty table
-gives an empty table. Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
+before it kept. All but the last return the columns of the documents table and leave out any others, whatever their
+names. Texts of any length are read whole, and an empty table gives an empty table.
+
+Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
 import argparse
