@@ -5,6 +5,7 @@ Weights are whole numbers, which makes every sum, and so every prediction, indep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from triplemill.learning.holdout import Learned, is_held_out
 from triplemill.scale.groups import top_per_group
@@ -16,7 +17,7 @@ SMOOTHING = 4.0
 
 _SCALE = 1_000_000
 
-# A feature that every case has. Its weights are the priors, so every label is scored for every case.
+# A feature that every case has. Its weights are what each label starts with.
 _CONSTANT = ""
 
 
@@ -30,7 +31,7 @@ def classify(entities: Pinned, features: DataFrame, labels: DataFrame) -> Learne
     constant = entities.frame.select("case", F.lit(_CONSTANT))
     features, labelled = pin_all(features.union(constant).distinct(), balanced_join(labels, entities, "id", "left"))
     model = _train(features, labelled.frame.where(~is_held_out("id")))
-    guesses = pin(_best_labels(tiled_join(features, model, "feature")))
+    guesses = pin(_best_labels(_scores(features, pin(model))))
     predictions = balanced_join(entities.frame, guesses, "case", "left").select(
         "id", is_held_out("id").alias("held_out"), "label", F.zeroifnull("confidence").alias("confidence")
     )
@@ -48,8 +49,23 @@ def _train(features: Pinned, labelled: DataFrame) -> DataFrame:
     return lifts.union(priors.frame.select(F.lit(_CONSTANT), "label", _whole(F.log("share"))))
 
 
-def _best_labels(evidence: DataFrame) -> DataFrame:
-    scores = evidence.groupBy("case", "label").agg(F.sum("weight").alias("score"))
+def _scores(features: Pinned, model: Pinned) -> DataFrame:
+    """``(case, label, score)`` for the labels seen with a feature of the case, and for the two that start highest.
+
+    No feature lowers a score, so no other label can come first or second.
+    """
+    is_constant = F.col("feature") == _CONSTANT
+    starts = pin(model.frame.where(is_constant).groupBy("label").agg(F.sum("weight").alias("start")))
+    favourites = [row.label for row in starts.frame.orderBy(F.desc("start"), "label").take(2)]
+    listed = F.explode(F.lit(favourites).cast(ArrayType(starts.frame.schema["label"].dataType)))
+    seen = tiled_join(features.view(features.frame.where(~is_constant)), model, "feature")
+    favoured = features.frame.where(is_constant).select("case", listed, F.lit(0))
+    evidence = seen.select("case", "label", "weight").union(favoured)
+    lifts = pin(evidence.groupBy("case", "label").agg(F.sum("weight").alias("lift"))).frame
+    return balanced_join(lifts, starts, "label").withColumn("score", F.col("start") + F.col("lift"))
+
+
+def _best_labels(scores: DataFrame) -> DataFrame:
     finalists = top_per_group(scores, ["case"], [F.desc("score"), "label"], 2)
     odds_against = F.when(F.count("*") == 2, F.exp((F.min("score") - F.max("score")) / _SCALE)).otherwise(0.0)
     return finalists.groupBy("case").agg(
