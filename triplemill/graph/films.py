@@ -15,7 +15,7 @@ from triplemill.scale.frames import literal_table, union_all
 from triplemill.scale.groups import top_per_group
 from triplemill.scale.joins import ResidentSide, balanced_join
 from triplemill.scale.pinning import pin, pin_all, pin_as_table, pin_at
-from triplemill.session import overriding
+from triplemill.session import session_with
 from triplemill.sources import filesystem
 from triplemill.sources.scratch import ScratchFolder
 from triplemill.vocabulary import FILM_CREDITS
@@ -84,13 +84,13 @@ def degrees_of_separation(credits: DataFrame, origin: str) -> DataFrame:
     A breadth-first search that alternates between people and films. Of several people who are one degree
     closer, the smallest id is named. Each degree is written once, as one more partition of the result.
     """
-    spark, credits = credits.sparkSession, pin(credits).frame
-    table = ScratchFolder(spark, "degrees").path
-    start = literal_table(spark, [(origin, None)], "person string, via string")
-    behind = people = pin_at(start, filesystem.join(table, "degrees=0"))
+    spark, saved = credits.sparkSession, pin_as_table(credits)
     # Both sides stay in place, so there is nothing to adapt, and a whole step can run as one job.
-    fixed_plans = overriding(spark, "spark.sql.adaptive.enabled", "false")
-    with ResidentSide(credits, "person") as by_person, ResidentSide(credits, "film") as by_film, fixed_plans:
+    fixed_plans = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    credits, table = fixed_plans.read.schema(credits.schema).parquet(*saved.paths), ScratchFolder(spark, "degrees").path
+    start = literal_table(fixed_plans, [(origin, None)], "person string, via string")
+    behind = people = pin_at(start, filesystem.join(table, "degrees=0"))
+    with saved, ResidentSide(credits, "person") as by_person, ResidentSide(credits, "film") as by_film:
         for degrees in count(1):
             films = by_person.join(people, "left_semi").groupBy("film").agg(F.min("person").alias("via"))
             level = _newcomers(by_film.join(films), people.union(behind).frame)
