@@ -2,6 +2,8 @@
 
 import math
 import random
+import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -29,7 +31,7 @@ def random_tagger():
 
 
 def all_segmentations(tagger: SemiMarkovTagger, line: str) -> dict[tuple, float]:
-    tokens = LineTokens([line])
+    tokens = LineTokens(line)
     scores = tagger.segment_scores(*tokens.candidates(np.arange(len(tokens))))
 
     def continuations(first: int, previous: int):
@@ -53,6 +55,61 @@ def test_dynamic_programming_agrees_with_trying_every_segmentation(random_tagger
         assert random_tagger.gradient([(line, found)]).loss == pytest.approx(loss, abs=1e-9)
 
 
+def unpruned(tagger: SemiMarkovTagger, line: str) -> list[tuple]:
+    """The textbook recurrence, with every span of the line scored in full."""
+    tokens = LineTokens(line, tagger.vocabulary)
+    scores = tagger.segment_scores(*tokens.candidates(np.arange(len(tokens))))
+    best, choices = np.full((len(tokens) + 1, len(tagger.transitions)), -np.inf), []
+    best[0, 0] = 0
+    for last, own in enumerate(scores):
+        firsts = np.arange(last, -1, -1)[: len(own)]
+        options = (best[firsts, :, None] + tagger.transitions + own[: len(firsts), None]).reshape(-1, best.shape[1])
+        best[last + 1] = options.max(axis=0)
+        choices.append(options.argmax(axis=0))
+    spans, last, label = [], len(tokens) - 1, best[-1].argmax()
+    while last >= 0:
+        back, previous = divmod(choices[last][label], best.shape[1])
+        spans += [(tagger.kinds[label - 1], tokens.starts[last - back], tokens.ends[last])] if label else []
+        last, label = last - back - 1, previous
+    return spans[::-1]
+
+
+@pytest.mark.parametrize("window", [7, 300, 100_000])
+def test_bounds_and_windows_change_no_segmentation(tagger, random_tagger, window):
+    lines = [line for line, _ in labelled_lines(120, seed=5)]
+    lines += ["", " " * 40, " ".join(lines[:60]), prose(3), "é" * 50 + " 7"]
+    with patch("triplemill.llm.semi_crf._CHARACTERS_AT_A_TIME", window):
+        assert tagger.tag(lines) == [unpruned(tagger, line) for line in lines]
+        # Random weights make entities of plain words, which tie wherever a run of like words can be cut in two ways.
+        for line, found in zip(lines, random_tagger.tag(lines), strict=True):
+            if found != (best := unpruned(random_tagger, line)):
+                ours, theirs = (random_tagger.gradient([(line, spans)]).loss for spans in (found, best))
+                assert ours == pytest.approx(theirs, abs=1e-9)
+
+
+def test_ties_leave_tokens_outside_and_then_go_to_the_earlier_kind():
+    even = SemiMarkovTagger(["x", "y"])
+    assert even.tag(["a b 7"]) == [[]]
+    even.weights[:] = 1
+    assert even.tag(["a"]) == [[("x", 0, 1)]]
+
+
+def test_a_line_of_ten_megabytes_takes_little_memory(tagger):
+    line = f"{prose(4, 2000)} " * 900 + "call me at (212) 555-0142"
+    tracemalloc.start()
+    found = tagger.tag([line])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(line) > 10**7 and peak < 30 << 20 and found == [[("phone", len(line) - 14, len(line))]]
+
+
+def test_a_tagger_that_has_seen_the_prose_of_a_corpus_marks_none_of_it(spark, corpus_dir):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    found = find_personal_data(docs, train_tagger(prose=docs)).selectExpr("text", "inline(personal_spans)")
+    added = [row.text[row.start : row.end] for row in found.where("NOT by_pattern").collect()]
+    assert [value for value in added if not any(map(str.isdigit, value))] == []
+
+
 def test_the_gradient_is_the_slope_of_the_loss(random_tagger):
     examples = [("call 12-34 now", [("x", 5, 10)]), ("7 b", [("y", 0, 3)])]
     loss, cells, by_cell, by_transition = random_tagger.gradient(examples)
@@ -87,6 +144,10 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_the_rest(spark, tagger):
         "write to ada [at] example [dot] org soon": [("email", "ada [at] example [dot] org")],
         "born on 1984-03-12, SSN 987-65-4320": [("birth_date", "1984-03-12"), ("national_id", "987-65-4320")],
         "released on 2021-03-12 under the General Public License, version 3.": [],
+        "Contact Sarah Connor for details": [("name", "Sarah Connor")],
+        "12 rue de la Paix": [("address", "12 rue de la Paix")],
+        "IBAN FR14 2004 1010 0505 0001 3M02 606": [("bank_account", "FR14 2004 1010 0505 0001 3M02 606")],
+        "they signed The Treaty in spring": [],
         prose(1, 2000): [],
     }
     found = column(find_personal_data(documents(spark, list(cases)), tagger), "personal_spans")

@@ -63,7 +63,7 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list the personal data in every document."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    found = personal_data.find_personal_data(documents, personal_data.train_tagger())
+    found = personal_data.find_personal_data(documents, personal_data.train_tagger(prose=documents))
     spans = F.col("personal_spans")
     return _span_report(found, spans, F.filter(spans, lambda span: span.by_pattern), tuple(personal_data.PATTERNS))
 

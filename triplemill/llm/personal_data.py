@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.arrays import list_offsets, offsets_of, owners, runs
+from triplemill.llm.arrays import list_offsets, offsets_of, owners
 from triplemill.llm.columns import text_of, with_computed
 from triplemill.llm.personal_data_examples import KINDS, labelled_lines
 from triplemill.llm.sampling import fetch, hashed_sample
@@ -19,7 +19,8 @@ from triplemill.llm.semi_crf import SemiMarkovTagger, Span
 from triplemill.llm.span_features import luhn_sum
 from triplemill.llm.spans import redact
 
-_CHARACTERS_AT_A_TIME = 400_000
+_PHRASE = r"(?<!\S)\S{1,40}+(?: \S{1,40}+){0,3}(?!\S)"
+_PHRASES_PER_TEXT = 20
 _RESULT = "personal_spans array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
 
@@ -45,15 +46,19 @@ PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 }
 
 
-def train_tagger(labelled: DataFrame | None = None, max_examples: int = 8000, epochs: int = 1) -> SemiMarkovTagger:
+def train_tagger(
+    labelled: DataFrame | None = None, max_examples: int = 12_000, epochs: int = 1, prose: DataFrame | None = None
+) -> SemiMarkovTagger:
     """Fit a tagger on at most ``max_examples`` lines.
 
     ``labelled`` has a ``line`` and its ``spans``, of which a sample is chosen by hash. Without it, the lines are
     generated, and teach the four kinds of :data:`PATTERNS` in looser spellings as well as names, street addresses,
-    dates of birth, national ids and bank accounts.
+    dates of birth, national ids and bank accounts. Given a table of ``prose``, the words around those values come
+    from a sample of its ``text``, so that the tagger learns what is ordinary there.
     """
     if labelled is None:
-        return SemiMarkovTagger(KINDS).fit(labelled_lines(max_examples), epochs)
+        phrases = () if prose is None else _sample_phrases(prose, max_examples)
+        return SemiMarkovTagger(KINDS).fit(labelled_lines(max_examples, phrases=phrases), epochs)
     lines = labelled.select(text_of("line").alias("line"), "spans")
     sample = fetch(hashed_sample(lines, max_examples), max_examples)
     examples = [(row.line, [(span.kind, span.start, span.end) for span in row.spans or ()]) for row in sample]
@@ -65,26 +70,13 @@ def find_personal_data(docs: DataFrame, tagger: SemiMarkovTagger, text: str = "t
     """Add the ``personal_spans`` of each whole text, ordered by kind and then by start. A null text has none.
 
     Spans found ``by_pattern`` are the leftmost, non-overlapping matches of each of the :data:`PATTERNS` that pass
-    its test. The tagger adds those of its entities that overlap none of them.
+    its test. The tagger adds those of its entities that overlap none of them, and in a tie leaves tokens unmarked.
+    Lines of any length are tagged in bounded memory, and an empty table stays empty.
     """
     order = {kind: place for place, kind in enumerate(dict.fromkeys([*PATTERNS, *tagger.kinds]))}
 
     def find(texts: pa.Array) -> dict:
-        # No pattern or entity holds a line feed.
-        split = pc.split_pattern(texts, "\n")
-        lines, offsets = split.flatten(), list_offsets(split)
-        text_numbers, lengths = owners(offsets), pc.utf8_length(lines).to_numpy()
-        positions = offsets_of(lengths + 1)
-        # Lines are tagged in step with each other, which wastes least when they are of like length.
-        by_length = np.argsort(lengths)
-
-        found = [[] for _ in range(len(texts))]
-        for run in runs(lengths[by_length], _CHARACTERS_AT_A_TIME):
-            chosen = lines.take(by_length[run]).to_pylist()
-            for number, line, entities in zip(by_length[run], chosen, tagger.tag(chosen), strict=True):
-                shift = positions[number] - positions[offsets[text_numbers[number]]]
-                for kind, start, end, by_pattern in _spans_of_line(line, entities):
-                    found[text_numbers[number]].append((kind, start + shift, end + shift, by_pattern))
+        found = map(_with_entities, _matches(texts), tagger.tag(texts.to_pylist()))
         return {"personal_spans": [sorted(spans, key=lambda span: (order[span[0]], span[1])) for spans in found]}
 
     return with_computed(docs, text_of(text), find, _RESULT)
@@ -98,13 +90,30 @@ def redact_personal_data(
     return found.withColumn(text, redact(F.col(text), F.col("personal_spans"), placeholder))
 
 
-def _spans_of_line(line: str, entities: list[Span]) -> list[tuple[str, int, int, bool]]:
-    matched = sorted(
-        (*match.span(), kind)
-        for kind, (pattern, passes) in PATTERNS.items()
-        for match in pattern.finditer(line)
-        if passes(match[0])
-    )
+def _sample_phrases(prose: DataFrame, count: int) -> list[str]:
+    """At most so many runs of a few words, without the digits and signs that would suggest personal data."""
+    texts = hashed_sample(prose.select(text_of("text").alias("text")), count // _PHRASES_PER_TEXT + 1)
+    phrases = texts.select(F.explode(F.regexp_extract_all("text", F.lit(_PHRASE), 0)).alias("phrase"))
+    return [row.phrase for row in fetch(phrases.where(~F.col("phrase").rlike("[0-9@]")), count)]
+
+
+def _matches(texts: pa.Array) -> list[list[tuple[int, int, str]]]:
+    """``(start, end, kind)`` of each text's matches. None holds a line feed, and each has a digit or an at sign."""
+    split = pc.split_pattern(texts, "\n")
+    lines, offsets = split.flatten(), list_offsets(split)
+    text_numbers, positions = owners(offsets), offsets_of(pc.utf8_length(lines).to_numpy() + 1)
+    chosen = np.flatnonzero(pc.match_substring_regex(lines, "[0-9@]"))
+    shifts = positions[chosen] - positions[offsets[text_numbers[chosen]]]
+
+    found = [[] for _ in range(len(texts))]
+    for number, shift, line in zip(text_numbers[chosen], shifts.tolist(), lines.take(chosen).to_pylist(), strict=True):
+        for kind, (pattern, passes) in PATTERNS.items():
+            matches = (match for match in pattern.finditer(line) if passes(match[0]))
+            found[number] += ((match.start() + shift, match.end() + shift, kind) for match in matches)
+    return [sorted(spans) for spans in found]
+
+
+def _with_entities(matched: list[tuple[int, int, str]], entities: list[Span]) -> list[tuple[str, int, int, bool]]:
     starts, covered = [span[0] for span in matched], list(accumulate((span[1] for span in matched), max, initial=0))
     added = [(kind, start, end, False) for kind, start, end in entities if covered[bisect_left(starts, end)] <= start]
     return [(kind, start, end, True) for start, end, kind in matched] + added

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+from collections.abc import Sequence
 
 from triplemill.llm.semi_crf import Span
 from triplemill.llm.span_features import luhn_sum
@@ -17,10 +18,12 @@ _FORMS = {
     "|%##.###.####|0%# #### ####|0% ## ## ## ##",
     "name": "<given> <Word>|<given> <Word>|<given> ^. <Word>|<Word> <Word>|<given>|<Word>|<WORD> <WORD>"
     "|<uncased>|<uncased> <uncased>",
-    "address": "%# <Word> <street>|%## <Word> <street>|%### <Word> <Word> <street>|% <Word> <street>",
+    "address": "%# <Word> <street>|%## <Word> <street>|%### <Word> <Word> <street>|% <Word> <street>"
+    "|%# <rue> <Word>|%# <rue> de la <Word>|% <rue> du <Word>|Calle <Word> %#|<Word> Straße %#",
     "birth_date": "19##-0%-1#|1#/0%/19##|2#.0%.19##|% <month> 19##|<month> 1#, 19##",
     "national_id": "%##-##-####",
-    "bank_account": "DE## #### #### #### #### ##|GB## ^^^^ #### #### #### ##|DE####################",
+    "bank_account": "DE## #### #### #### #### ##|GB## ^^^^ #### #### #### ##|DE####################"
+    "|FR## #### #### #### #### #### ###|FR## #### #### #### #### #^## ###|ES## #### #### #### #### ####",
 }
 
 # What leads up to a value of each kind. Where one choice is empty, the value may also stand without a cue.
@@ -44,12 +47,16 @@ _LOOK_ALIKES = (
     "|^^^^#^^#^^^##^^^^^#^|<word>#|@<word>|%# <word>|%# <Word>|<Word> <Word>|<Word> <Word>|the <Word> <Word>,"
     "|<Word> <Word> <Word>|^^^ <Word> <Word> <Word>,|<Word> <Word> <Word> <Word> <Word> <Word>|^. <Word>"
     "|<Word>|<WORD>|<WORD> <WORD>|<WORD> <WORD> <WORD>|<uncased>|<uncased> <uncased>|<uncased> <uncased> <uncased>"
+    "|<Common>|<Common> <Word>|The <Word>|signed The <Word>|signed the <Word> <Word>|<word> at <word> the <domain>"
 )
 
 _LISTS = {
     "user": "<word>|<word>.<word>|<word>.##|<word>_<word>|<word>##",
     "domain": "com|org|net|de|fr|es",
-    "given": "Ahmed|Anna|Carlos|David|Emma|Hans|James|Jane|Jean|John|Laura|Li|Maria|Mary|Michael|Peter|Priya|Sarah",
+    "given": "Ahmed|Ali|Alice|Ana|Andrew|Anna|Antonio|Barbara|Carlos|Carmen|Charles|Claire|Daniel|David|Elizabeth|Emma"
+    "|Fatima|George|Hans|Ivan|James|Jane|Jean|Jennifer|John|José|Joseph|Juan|Julia|Karen|Klaus|Laura|Linda|Luis|Maria"
+    "|Marie|Mary|Michael|Mohammed|Olga|Paul|Peter|Pierre|Priya|Richard|Robert|Sarah|Sophie|Susan|Thomas|William",
+    "rue": "rue|rue|avenue|boulevard",
     "street": "Avenue|Ave|Boulevard|Drive|Lane|Road|Rd|Street|St",
     "month": "January|February|March|April|May|June|July|August|September|October|November|December",
     "filler": "<word>|<word>|<word>|<word>|<word>|<word>|<word>,|<word>.|<word>. <Word>|<common>|<common>|<common>",
@@ -65,22 +72,25 @@ _CHARACTERS = {"#": string.digits, "%": string.digits[1:], "^": string.ascii_upp
 _IDEOGRAPHS = range(0x4E00, 0x9FA6)
 
 
-def labelled_lines(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """Lines of filler words with a mix of personal data and look-alikes, each with its spans."""
+def labelled_lines(count: int, seed: int = 0, phrases: Sequence[str] = ()) -> list[tuple[str, list[Span]]]:
+    """Lines with a mix of personal data and look-alikes, each with its spans. Half of the filler is ``phrases``."""
     draw = random.Random(seed)
-    return [_labelled_line(draw) for _ in range(count)]
+    return [_labelled_line(draw, phrases) for _ in range(count)]
 
 
-def _labelled_line(draw: random.Random) -> tuple[str, list[Span]]:
+def _labelled_line(draw: random.Random, phrases: Sequence[str]) -> tuple[str, list[Span]]:
     def filler(least: int) -> str:
+        if phrases and draw.random() < 0.5:
+            return f"{draw.choice(phrases)} "
         return "".join(_expand("<filler> ", draw) for _ in range(draw.randint(least, 2)))
 
     line, spans = filler(0), []
     for remaining in reversed(range(draw.randint(1, 2))):
-        if draw.random() < 0.5:
-            kind = draw.choice(KINDS)
-            line += f"{_expand(_CUES[kind], draw)} ".lstrip()
-            value = _expand(_FORMS[kind], draw)
+        if (chance := draw.random()) < 0.55:
+            # A full name that starts with a common given name needs no cue.
+            kind = draw.choice(KINDS) if chance < 0.5 else "name"
+            line += f"{_expand(_CUES[kind], draw)} ".lstrip() if chance < 0.5 else ""
+            value = _expand(_FORMS[kind] if chance < 0.5 else "<given> <Word>", draw)
             spans.append((kind, len(line), len(line) + len(value)))
         else:
             value = _expand(_LOOK_ALIKES, draw)
@@ -96,6 +106,8 @@ def _expand(choices: str, draw: random.Random) -> str:
             case "word" | "Word" | "WORD":
                 word = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 8)))
                 return {"word": word, "Word": word.title(), "WORD": word.upper()}[found[1]]
+            case "Common":
+                return _expand("<common>", draw).title()
             case "uncased":
                 return "".join(map(chr, draw.choices(_IDEOGRAPHS, k=draw.randint(2, 3))))
             case "octet":

@@ -3,29 +3,65 @@
 A line is cut into segments, each either one token outside any entity or an entity of a bounded number of tokens.
 An entity is scored by features of its whole span, such as its shape, its number of digits and its check digit, which
 a tagger of single tokens cannot see. Dynamic programming then chooses all boundaries and types together.
+
+Tagging is exact, yet few spans are scored in full. How a span opens and closes is scored once per token, and the rest
+is at most the sum of the largest weights. If even that could not beat leaving its tokens outside, whatever stands next
+to them, then no best segmentation holds the span.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+import heapq
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from triplemill.llm.arrays import lockstep, offsets_of, runs
-from triplemill.llm.span_features import FEATURE_CELLS, MAX_TOKENS, LineTokens
+from triplemill.llm import arrays
+from triplemill.llm.arrays import lockstep, offsets_of
+from triplemill.llm.span_features import (
+    CELLS_PER_FEATURE,
+    FEATURE_CELLS,
+    MAX_TOKENS,
+    WHOLE_FEATURES,
+    WORD_FEATURES,
+    LineTokens,
+    windows,
+)
 
 _IMPOSSIBLE = -1e9
 _OUTSIDE = 0
+_FIRST_WHOLE_CELL = FEATURE_CELLS - WHOLE_FEATURES * CELLS_PER_FEATURE
+
+# Text is scored this much at a time, which bounds the memory for a line of any length.
+_CHARACTERS_AT_A_TIME = 100_000
+# Bounds are summed in single precision, so they are given far more room than that can be off.
+_ROUNDING = 1e-3
 
-# Spans are scored for about this many tokens at a time, which bounds the memory for a line of any length.
-_TOKENS_AT_A_TIME = 4096
 _LINES_PER_STEP = 32
-_LEARNING_RATE = 0.4
+# Each word is seen far less often than a shape, so its weights take longer steps.
+_LEARNING_RATE, _WORD_LEARNING_RATE = 0.4, 1.5
+_MIN_WORD_COUNT = 4
+# No weight of a whole-span feature is trained above this, which keeps their bound tight. They may fall freely.
+_WEIGHT_CEILING = 0.1
 
 Span = tuple[str, int, int]
 Examples = Sequence[tuple[str, Sequence[Span]]]
 
 
+class _Contender(NamedTuple):
+    """An entity that some best segmentation may hold. Tokens and characters are counted through all lines."""
+
+    line: int
+    first: int
+    last: int
+    label: int
+    score: float
+    ends_line: bool
+    start: int
+    end: int
+
+
 class Gradient(NamedTuple):
     """The negative log-likelihood, and its gradient for the feature cells in use and for the transitions."""
 
@@ -36,52 +72,50 @@ class Gradient(NamedTuple):
 
 
 class SemiMarkovTagger:
-    """Holds a weight per feature cell and entity type, and one per pair of neighbouring labels."""
+    """Holds a weight per feature cell and entity type, one per pair of neighbouring labels, and the known words."""
 
     def __init__(self, kinds: Sequence[str]):
         self.kinds = tuple(kinds)
+        self.vocabulary = np.zeros(0, np.uint64)
         self.weights = np.zeros((FEATURE_CELLS, len(kinds)), np.float32)
         self.transitions = np.zeros((len(kinds) + 1, len(kinds) + 1))
 
-    def tag(self, lines: Sequence[str]) -> list[list[Span]]:
-        """The entities of the best segmentation of each line, as ``(kind, start, end)`` in order."""
-        tokens = LineTokens(lines)
-        entering, best = np.empty((2, len(tokens), len(self.transitions)))
-        lengths, before = np.empty((2, *best.shape), np.int16)
-        for step, (lasts, scores) in enumerate(self._scored_steps(tokens)):
-            arrivals = self._arrivals(best, lasts, step)
-            entering[lasts], before[lasts] = arrivals.max(axis=1), arrivals.argmax(axis=1)
-            options = _endings(entering, scores, lasts, step)
-            best[lasts], lengths[lasts] = options.max(axis=1), options.argmax(axis=1)
-
-        def traced(begin: int, end: int) -> list[Span]:
-            spans, last, label = [], end - 1, best[end - 1].argmax() if end > begin else _OUTSIDE
-            while last >= begin:
-                first = last - int(lengths[last, label])
-                if label != _OUTSIDE:
-                    spans.append((self.kinds[label - 1], int(tokens.starts[first]), int(tokens.ends[last])))
-                last, label = first - 1, before[first, label]
-            return spans[::-1]
-
-        return [traced(begin, end) for begin, end in pairwise(tokens.offsets.tolist())]
+    def tag(self, texts: Sequence[str]) -> list[list[Span]]:
+        """The entities of the best segmentation of each text's lines, as ``(kind, start, end)`` in order.
+
+        In a tie, tokens stay outside. Of entities that tie, the one that ends first wins, then the one that starts
+        first, and then the earlier kind.
+        """
+        starts, found = offsets_of([len(text) + 1 for text in texts]), [[] for _ in texts]
+        for _, contenders in groupby(self._contenders("\n".join(texts)), attrgetter("line")):
+            for entity in self._best_path(contenders):
+                number = np.searchsorted(starts, entity.start, "right") - 1
+                shift = int(starts[number])
+                found[number].append((self.kinds[entity.label - 1], entity.start - shift, entity.end - shift))
+        return found
 
     def fit(self, examples: Examples, epochs: int = 1) -> "SemiMarkovTagger":
         """Maximise the conditional likelihood of labelled lines by Adagrad.
 
         A span that is too long or does not consist of whole tokens is taken as no entity.
         """
+        words, counts = np.unique(self._tokens(examples).words, return_counts=True)
+        self.vocabulary = words[counts >= _MIN_WORD_COUNT]
         weight_squares, transition_squares = np.ones_like(self.weights), np.ones_like(self.transitions)
         for start in [*range(0, len(examples), _LINES_PER_STEP)] * epochs:
             _, cells, by_cell, by_transition = self.gradient(examples[start : start + _LINES_PER_STEP])
+            by_cell[cells % CELLS_PER_FEATURE == 0] = 0
             weight_squares[cells] += by_cell**2
             transition_squares += by_transition**2
-            self.weights[cells] -= _LEARNING_RATE * by_cell / np.sqrt(weight_squares[cells])
+            rates = np.where(np.isin(cells // CELLS_PER_FEATURE, WORD_FEATURES), _WORD_LEARNING_RATE, _LEARNING_RATE)
+            moved = self.weights[cells] - rates[:, None] * by_cell / np.sqrt(weight_squares[cells])
+            self.weights[cells] = np.where(cells[:, None] < _FIRST_WHOLE_CELL, moved, moved.clip(max=_WEIGHT_CEILING))
             self.transitions -= _LEARNING_RATE * by_transition / np.sqrt(transition_squares)
         return self
 
     def gradient(self, examples: Examples) -> Gradient:
         """How much more often the model expects each feature and transition than the labels have it."""
-        tokens = LineTokens([line for line, _ in examples])
+        tokens = self._tokens(examples)
         possible, cells = tokens.candidates(np.arange(len(tokens)))
         scores = self.segment_scores(possible, cells)
         loss, segments, transitions = self._expectations(tokens, scores)
@@ -101,6 +135,86 @@ class SemiMarkovTagger:
         scores[possible, 1:] = sum(self.weights.take(column, axis=0) for column in cells.T)
         return scores
 
+    def _contenders(self, text: str) -> Iterator[_Contender]:
+        """Every span and label that no bound rules out, line by line."""
+        moves = self.transitions
+        # The most that transitions can gain from an entity of each length, over its tokens being outside.
+        entering, leaving = (moves[:, 1:] - moves[:, :1]).max(axis=0), (moves[1:] - moves[:1]).max(axis=1).clip(0)
+        bonus = entering + leaving - np.arange(MAX_TOKENS)[:, None] * moves[_OUTSIDE, _OUTSIDE]
+        largest = self.weights[_FIRST_WHOLE_CELL:].reshape(WHOLE_FEATURES, CELLS_PER_FEATURE, -1).max(axis=1)
+        room = (bonus + largest.sum(axis=0) + _ROUNDING).astype(self.weights.dtype)
+
+        passed = lines_passed = counted = 0
+        for offset, tokens, owned in windows(text, self.vocabulary, _CHARACTERS_AT_A_TIME):
+            lines_passed, counted = lines_passed + text.count("\n", counted, offset), offset
+            shift, passed = passed - owned.start, passed + len(owned)
+            first, last, scores = self._within_reach(tokens, owned, room)
+            if not len(first):
+                continue
+            scores = scores + self._summed(tokens.whole(first, last))
+            spans, kinds = np.nonzero(scores + bonus[last - first] > 0)
+            first, last, line = first[spans], last[spans], tokens.lines[last[spans]]
+            places = line + lines_passed, first + shift, last + shift
+            extents = tokens.offsets[line + 1] == last + 1, tokens.starts[first] + offset, tokens.ends[last] + offset
+            columns = (*places, kinds + 1, scores[spans, kinds], *extents)
+            yield from map(_Contender, *(column.tolist() for column in columns))
+
+    def _within_reach(self, tokens: LineTokens, owned: range, room: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The first and last tokens of the spans whose opening and closing leave them a chance, and those scores."""
+        opening, closing = self._summed(tokens.opening), self._summed(tokens.closing)
+        # The best opening for each last token, with the room of its length. Room changes evenly with the length, so
+        # each pass can double the lengths that are covered.
+        best = opening + room[0]
+        for back in (1 << power for power in range((MAX_TOKENS - 1).bit_length())):
+            np.maximum(best[back:], best[:-back] + (room[back, 0] - room[0, 0]), out=best[back:])
+        hopeful = np.flatnonzero(best + closing > 0) // len(self.kinds)
+        lasts = hopeful[arrays.firsts(hopeful) & (hopeful >= owned.start) & (hopeful < owned.stop)]
+
+        firsts, possible = tokens.firsts(lasts)
+        scores = opening.take(firsts, axis=0, mode="clip") + closing[lasts, None]
+        chosen = np.nonzero(possible & (scores + room > 0).any(axis=2))
+        return firsts[chosen], lasts[chosen[0]], scores[chosen]
+
+    def _summed(self, cells: np.ndarray) -> np.ndarray:
+        total = self.weights.take(cells[0], axis=0)
+        for feature in cells[1:]:
+            total += self.weights.take(feature, axis=0)
+        return total
+
+    def _best_path(self, contenders: Iterable[_Contender]) -> list[_Contender]:
+        """Viterbi's recurrence over one line, in gains over leaving all tokens outside, so gaps cost no steps."""
+        moves = (self.transitions - self.transitions[_OUTSIDE, _OUTSIDE]).tolist()
+        # A path is its gain and a linked list of its entities. It is free once an outside token can follow it.
+        free, waiting, ending_at = (0.0, None), [], {}
+
+        def release(before: float) -> tuple:
+            best = free
+            while waiting and waiting[0][0] < before:
+                last, _, path = heapq.heappop(waiting)
+                ending_at.pop(last, None)
+                best = path if path[0] > best[0] else best
+            return best
+
+        for entity in sorted(contenders):
+            gain, earlier = free = release(entity.first - 1)
+            gain += moves[_OUTSIDE][entity.label]
+            for touching, chain in ending_at.get(entity.first - 1, ()):
+                if touching + moves[chain[0].label][entity.label] > gain:
+                    gain, earlier = touching + moves[chain[0].label][entity.label], chain
+            gain, chain = gain + entity.score - (entity.last - entity.first) * self.transitions[0, 0], (entity, earlier)
+            ending_at.setdefault(entity.last, []).append((gain, chain))
+            left = gain if entity.ends_line else gain + moves[entity.label][_OUTSIDE]
+            heapq.heappush(waiting, (entity.last, entity, (left, chain)))
+
+        entities, (_, chain) = [], release(np.inf)
+        while chain:
+            entity, chain = chain
+            entities.append(entity)
+        return entities[::-1]
+
+    def _tokens(self, examples: Examples) -> LineTokens:
+        return LineTokens("\n".join(line.replace("\n", " ") for line, _ in examples), self.vocabulary)
+
     def _expectations(self, tokens: LineTokens, scores: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """Forward and backward passes: the log-partition, and how often each segment and transition is expected."""
         steps = lockstep(tokens.offsets)
@@ -131,23 +245,17 @@ class SemiMarkovTagger:
         arrivals[:, _OUTSIDE] = self.transitions[_OUTSIDE]
         return arrivals
 
-    def _scored_steps(self, tokens: LineTokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        steps = lockstep(tokens.offsets)
-        sizes = [len(lasts) for lasts in steps]
-        for run in runs(sizes, _TOKENS_AT_A_TIME):
-            scores = self.segment_scores(*tokens.candidates(np.concatenate(steps[run])))
-            yield from zip(steps[run], np.split(scores, offsets_of(sizes[run])[1:-1]), strict=True)
-
     def _labelled_segments(
         self, tokens: LineTokens, examples: Examples, possible: np.ndarray
     ) -> Iterator[tuple[int, int, int, int]]:
         """The last token, length less one, previous label and label of each true segment."""
-        for (_, spans), (first, end) in zip(examples, pairwise(tokens.offsets.tolist()), strict=True):
-            ending_at = dict(zip(tokens.ends[first:end].tolist(), range(first, end), strict=True))
+        shifts = offsets_of([len(line) + 1 for line, _ in examples]).tolist()
+        for (_, spans), shift, (first, end) in zip(examples, shifts, pairwise(tokens.offsets.tolist()), strict=False):
+            ending_at = dict(zip((tokens.ends[first:end] - shift).tolist(), range(first, end), strict=True))
             entities = {start: (ending_at.get(stop, -1), self.kinds.index(kind) + 1) for kind, start, stop in spans}
             previous = _OUTSIDE
             while first < end:
-                last, label = entities.get(int(tokens.starts[first]), (-1, _OUTSIDE))
+                last, label = entities.get(int(tokens.starts[first]) - shift, (-1, _OUTSIDE))
                 if not (0 <= last - first < MAX_TOKENS and possible[last, last - first]):
                     last, label = first, _OUTSIDE
                 yield last, last - first, previous, label

@@ -1,19 +1,30 @@
-"""The candidate entities of lines of text, and the features of each one's whole span."""
+"""The tokens of lines of text, and the features of a candidate entity: of its opening, its closing and all of it."""
 
-import zlib
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from triplemill.llm.arrays import mix, offsets_of, owners
-
 MAX_TOKENS = 14
-FEATURE_CELLS = 1 << 17
 
-_TOKEN = regex.compile(r"[\p{L}\p{M}\p{N}]+|\S")
+# Each feature is hashed into cells of its own. Those of the opening come first, then the closing, then the whole span.
+# A feature that does not apply, as of an unknown word, falls into its first cell.
+CELLS_PER_FEATURE = 1 << 14
+_OPENING, _CLOSING, WHOLE_FEATURES = 9, 4, 6
+FEATURE_CELLS = (_OPENING + _CLOSING + WHOLE_FEATURES) * CELLS_PER_FEATURE
+
+# The places among all features of those that tell words apart.
+WORD_FEATURES = (4, 5, 6, 7, 8, 12)
+
+# A cue is a word at most this many tokens back. No feature looks further than two cues back or than this ahead.
+_REACH = 4
+
+_ALPHANUMERIC, _BLANK = regex.compile(r"[\p{L}\p{M}\p{N}]*"), regex.compile(r"\s")
+_UPPER, _LOWER, _UNCASED, _DIGIT, _MARK = 1, 2, 4, 8, 16
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def luhn_sum(digits: str, shift: int = 0) -> int:
@@ -21,110 +32,170 @@ def luhn_sum(digits: str, shift: int = 0) -> int:
     return sum(sum(divmod(int(digit) << (place & 1), 10)) for place, digit in enumerate(reversed(digits), shift))
 
 
-class _Traits(NamedTuple):
-    """What features know of a token. Words, shapes and marks are hashes."""
-
-    word: int
-    shape: int
-    exact_shape: int
-    mark: int
-    digits: int
-    luhn_even: int
-    luhn_odd: int
-    over_255: int
-    is_word: int
-
-    @classmethod
-    def of(cls, token: str) -> "_Traits":
-        number = token if token.isascii() and token.isdigit() else ""
-        if is_word := token.isalpha():
-            plain = "uncased" if token.lower() == token.upper() else "x"
-            shape = exact = "X" if token.isupper() else "Xx" if token.istitle() else plain
-        elif token.isalnum():
-            shape = "0" if number else "X0" if token.isupper() else "x0"
-            exact = shape if shape == "x0" else f"{shape} {len(token)}"
-        else:
-            shape = exact = token[0]
-        word, shape, exact = (zlib.crc32(text.encode()) for text in (token.lower(), shape, exact))
-        mark = word * (token in ("@", "+", "at"))
-        over_255 = len(number) > 3 or int(number or 0) > 255
-        return cls(word, shape, exact, mark, len(number), luhn_sum(number), luhn_sum(number, 1), over_255, is_word)
-
-
 class LineTokens:
-    """The tokens of several lines, end to end: runs of letters and digits, and single marks."""
-
-    def __init__(self, lines: Sequence[str]):
-        tokens = [list(_TOKEN.finditer(line)) for line in lines]
-        self.offsets = offsets_of([len(own) for own in tokens])
-        self.starts, self.ends = np.array([token.span() for own in tokens for token in own], int).reshape(-1, 2).T
-        self._line = owners(self.offsets)
-        self._spaced = self.starts != np.roll(self.ends, 1)
-        self._spaced[self.offsets[self._line]] = True
-
-        numbers: dict[str, int] = {}
-        distinct = [numbers.setdefault(token[0], len(numbers)) for own in tokens for token in own]
-        table = np.array([_Traits.of(token) for token in numbers], np.uint64).reshape(-1, len(_Traits._fields))
-        self._traits = _Traits(*table.T[:, distinct])
-        self._latest_word = np.maximum.accumulate(np.where(self._traits.is_word, np.arange(len(self)), -1))
+    """The tokens of a text: runs of letters and digits, and single marks. No feature looks beyond a token's line.
+
+    Features tell apart the words whose hashes are in ``vocabulary``, and know all others by their shape alone.
+    """
+
+    def __init__(self, text: str, vocabulary: np.ndarray = np.zeros(0, np.uint64)):
+        self._codes = codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
+        kinds, lowered = (table.take(codes) for table in _character_tables(codes))
+        joins = (kinds > 0) & (kinds < _MARK)
+        joined = np.concatenate([[False], joins[:-1] & joins[1:], [False]])[: len(codes) + 1]
+        self.starts = np.flatnonzero((kinds > 0) & ~joined[:-1])
+        self.ends = np.flatnonzero((kinds > 0) & ~joined[1:]) + 1
+        breaks = np.searchsorted(self.starts, np.flatnonzero(codes == ord("\n")))
+        self.offsets = np.concatenate([[0], breaks, [len(self)]])
+        self.lines = np.repeat(np.arange(len(breaks) + 1), np.diff(self.offsets))
+
+        powers, inverses = _powers(len(codes))
+        self.words = np.add.reduceat(lowered * powers, self.starts) * inverses[self.starts]
+        self._known = (pc.index_in(self.words, pa.array(vocabulary)).fill_null(-1).to_numpy() + 1).astype(np.uint64)
+        self._holds = holds = np.bitwise_or.reduceat(kinds, self.starts)
+        # A mark is its own shape. Other tokens have the kinds of their characters, and whether the first is a capital.
+        shapes = np.where(holds == _MARK, codes[self.starts] + 2 * _MARK, holds + _MARK * (kinds[self.starts] & _UPPER))
+        self._shapes = shapes.astype(np.uint64)
+        self._spaced = (self.starts != np.roll(self.ends, 1)).astype(np.uint64)
 
     def __len__(self) -> int:
         return len(self.starts)
 
     def candidates(self, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which lengths an entity that ends at each of these tokens can have, and the feature cells of each.
-
-        An entity lies within one line and has at most :data:`MAX_TOKENS` tokens.
-        """
-        members = lasts[:, None] - np.arange(MAX_TOKENS)
-        possible = members >= self.offsets[self._line[lasts], None]
-        features = self._features(members.clip(0), possible)
-        seeds = np.arange(len(features), dtype=np.uint64)[:, None] << 40
-        cells = [reduce(mix, parts, seed) % FEATURE_CELLS for seed, parts in zip(seeds, features, strict=True)]
-        return possible, np.stack(cells, axis=1).astype(np.intp)
-
-    def _features(self, members: np.ndarray, possible: np.ndarray) -> list[Sequence[np.ndarray]]:
-        """The parts of each feature. A row of ``members`` lists tokens backwards; each of its prefixes is a span."""
-        traits, steps_back = self._traits, np.broadcast_to(np.arange(MAX_TOKENS, dtype=np.uint64), members.shape)
-        first, last = members[possible], (members + np.arange(MAX_TOKENS))[possible]
-        line_start, line_end = self.offsets[self._line[first]], self.offsets[self._line[first] + 1]
-        inner_gaps = np.roll(self._spaced[members], 1, axis=1) & (steps_back > 0)
+        """Which lengths an entity that ends at each of these tokens can have, and all feature cells of each."""
+        firsts, possible = self.firsts(lasts)
+        first, last = firsts[possible], np.broadcast_to(lasts[:, None], possible.shape)[possible]
+        return possible, np.concatenate([self.opening[:, first], self.closing[:, last], self.whole(first, last)]).T
+
+    def firsts(self, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first token of each span of up to :data:`MAX_TOKENS` that ends at these, and if it is on their line."""
+        firsts = lasts[:, None] - np.arange(MAX_TOKENS)
+        return firsts, firsts >= self.offsets[self.lines[lasts], None]
+
+    @cached_property
+    def opening(self) -> np.ndarray:
+        """By feature and token, the cells of any entity that starts there."""
+        shape, known, near = self._shapes, self._known, self._neighbours
+        cue_at = self._word_before()
+        words = np.append(known, np.uint64(0))
+        cue, earlier_cue = words[cue_at], words[np.append(cue_at, -1)[cue_at]]
+        features = [
+            (near[-1], near[0]),
+            (shape, near[1]),
+            (shape, near[1], near[2]),
+            (shape, near[1], near[2], near[3], near[4]),
+            _if_known(known, shape),
+            _if_known(self._shifted(known, 1), shape),
+            _if_known(cue),
+            _if_known(cue, near[-1], shape),
+            _if_known(earlier_cue, cue),
+        ]
+        return _cells(features, 0)
+
+    @cached_property
+    def closing(self) -> np.ndarray:
+        """By feature and token, the cells of any entity that ends there."""
+        shape, near = self._shapes, self._neighbours
+        features = [(shape, near[1]), (shape, near[1], near[2]), (near[-2], near[-1], near[0])]
+        return _cells([*features, _if_known(self._known, shape)], _OPENING)
+
+    def whole(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """By feature and span, the cells for its length, run of shapes, digits, check digit and marks."""
+        powers, inverses = _powers(len(self))
 
         def total(values: np.ndarray) -> np.ndarray:
-            return values.cumsum(axis=1, dtype=np.uint64)[possible]
+            sums = np.cumsum(values, dtype=np.uint64)
+            return sums[last] - sums[first] + values[first]
 
         def pattern(shapes: np.ndarray) -> np.ndarray:
-            return total(mix(shapes[members] << 8 | steps_back << 1, inner_gaps))
-
-        def at(values: np.ndarray, token: np.ndarray) -> np.ndarray:
-            return values.take(token, mode="clip") * ((token >= line_start) & (token < line_end))
-
-        def word_before(token: np.ndarray) -> np.ndarray:
-            return np.where(token > 0, self._latest_word.take(token - 1, mode="clip"), -1)
-
-        digits = traits.digits[members]
-        odd = (digits.cumsum(axis=1) - digits) % 2 == 1
-        luhn = total(np.where(odd, traits.luhn_odd[members], traits.luhn_even[members])) % 10 == 0
-        checked = luhn & (total(digits) > 12)
-        shape, cue = pattern(traits.shape), word_before(first)
-        earlier_cue = at(traits.word, word_before(cue))
-        left = at(traits.shape, first - 1), self._spaced[first], traits.shape[first]
-        right = traits.shape[last], at(self._spaced, last + 1), at(traits.shape, last + 1)
-        return [
-            [steps_back[possible]],
-            [shape],
-            [pattern(traits.exact_shape), checked],
-            [shape, total(traits.over_255[members]) > 0],
-            [total(digits), checked, total(traits.is_word[members]) > 0],
-            [total(traits.mark[members]), total(inner_gaps)],
-            [traits.word[first] * traits.is_word[first]],
-            [traits.word[last] * traits.is_word[last]],
-            left,
-            [*left, at(self._spaced, first - 1)],
-            right,
-            [*right, at(self._spaced, last + 2), at(traits.shape, last + 2)],
-            [at(traits.word, cue)],
-            [at(traits.word, cue), shape],
-            [at(traits.word, cue), earlier_cue],
-            [earlier_cue, shape],
+            return total((2 * shapes + self._spaced) * powers) * inverses[first] - self._spaced[first]
+
+        sizes, has_digit = (self.ends - self.starts).astype(np.uint64), self._holds & _DIGIT > 0
+        exact_shapes = self._shapes + (sizes << 32) * (has_digit & (self._holds & _LOWER == 0))
+        hundreds = (self._codes.take(self.starts[:, None] + np.arange(3), mode="clip") - ord("0")) @ [100, 10, 1]
+        over_255 = has_digit & ((sizes > 3) | ((sizes == 3) & (hundreds > 255)))
+        telling_marks = self._shapes * np.isin(self._codes[self.starts], [ord("@"), ord("+")])
+        shape, (digits, checked) = pattern(self._shapes), self._digits(first, last)
+        features = [
+            (last - first + 1,),
+            (shape,),
+            (pattern(exact_shapes), checked),
+            (shape, total(over_255) > 0),
+            (digits, checked, total(self._holds < _DIGIT) > 0),
+            (total(telling_marks), total(self._spaced) - self._spaced[first] + 1),
         ]
+        return _cells(features, _OPENING + _CLOSING)
+
+    @cached_property
+    def _neighbours(self) -> dict[int, np.ndarray]:
+        """The shape of the token at each distance, and whether a space comes before it."""
+        symbols = 2 * self._shapes + self._spaced
+        return {distance: self._shifted(symbols, distance) for distance in range(-2, _REACH + 1)}
+
+    def _shifted(self, values: np.ndarray, distance: int) -> np.ndarray:
+        own, other = slice(0, max(len(self) - abs(distance), 0)), slice(abs(distance), None)
+        own, other = (own, other) if distance > 0 else (other, own)
+        shifted = np.zeros_like(values)
+        np.copyto(shifted[own], values[other], where=self.lines[own] == self.lines[other])
+        return shifted
+
+    def _word_before(self) -> np.ndarray:
+        places = np.arange(len(self))
+        latest = np.append(-1, np.maximum.accumulate(np.where(self._holds < _DIGIT, places, -1)))[:-1]
+        return np.where(latest >= np.maximum(places - _REACH, self.offsets[self.lines]), latest, -1)
+
+    def _digits(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many digits each span has, and whether they are as many as a card's and end in its check digit."""
+        places = np.flatnonzero((self._codes >= ord("0")) & (self._codes <= ord("9")))
+        begin, end = np.searchsorted(places, self.starts[first]), np.searchsorted(places, self.ends[last])
+        values = self._codes[places] - ord("0")
+        terms = np.where(np.arange(len(places)) % 2 == [[0], [1]], 2 * values - 9 * (values > 4), values)
+        sums = np.pad(terms.cumsum(axis=1), ((0, 0), (1, 0)))
+        return end - begin, (end - begin > 12) & ((sums[end % 2, end] - sums[end % 2, begin]) % 10 == 0)
+
+
+def windows(text: str, vocabulary: np.ndarray, characters: int) -> Iterator[tuple[int, LineTokens, range]]:
+    """Tokenise a text about so many characters at a time: where each window starts, its tokens, and which it owns.
+
+    Windows overlap so that a span which ends at an owned token has the features that it has in the whole text.
+    """
+    start = end = done = 0
+    while end < len(text):
+        end = _ALPHANUMERIC.match(text, min(end + characters, len(text))).end()
+        tokens = LineTokens(text[start:end], vocabulary)
+        owned = range(done, len(tokens) if end == len(text) else max(done, len(tokens) - _REACH))
+        yield start, tokens, owned
+        dropped = max(0, owned.stop - MAX_TOKENS - 2 * _REACH)
+        start, done = start + (int(tokens.starts[dropped]) if len(tokens) else end - start), owned.stop - dropped
+
+
+def _character_tables(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kind and the lower case of each character that occurs. White space has neither."""
+    counts = np.bincount(codes)
+    kinds, lowered = np.zeros(len(counts), np.uint8), np.zeros(len(counts), np.uint64)
+    for character in map(chr, np.flatnonzero(counts).tolist()):
+        if not _BLANK.match(character):
+            cased = _UPPER if character.isupper() else _LOWER if character.islower() else _UNCASED
+            kind = _DIGIT if "0" <= character <= "9" else cased if _ALPHANUMERIC.fullmatch(character) else _MARK
+            kinds[ord(character)], lowered[ord(character)] = kind, ord(character.lower()[0])
+    return kinds, lowered
+
+
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of a polynomial hash modulo 2**64, and their inverses, which undo where a stretch starts."""
+    return tuple(np.full(count, factor, np.uint64).cumprod() for factor in (_MULTIPLIER, pow(_MULTIPLIER, -1, 2**64)))
+
+
+def _if_known(word: np.ndarray, *context: np.ndarray) -> list[np.ndarray]:
+    return [word, *(part * (word > 0) for part in context)]
+
+
+def _cells(features: Sequence[Sequence[np.ndarray]], first_feature: int) -> np.ndarray:
+    cells = np.zeros((len(features), len(features[0][0])), np.uint64)
+    for number, (state, parts) in enumerate(zip(cells, features, strict=True), first_feature):
+        for part in parts:
+            state += part.astype(np.uint64, copy=False)
+            state *= np.uint64(_MULTIPLIER)
+        state >>= 65 - CELLS_PER_FEATURE.bit_length()
+        state += number * CELLS_PER_FEATURE
+    return cells.view(np.int64)
