@@ -52,6 +52,6 @@ def staged(routed: DataFrame, names: DataFrame | None = None) -> Iterator[Stage]
         hot, dictionary = concurrently(
             routed.sparkSession,
             lambda: hot_values(table.splits, "subject", "object_id"),
-            lambda: tables.enter_context(bucketed(names, "id")),
+            lambda: tables.enter_context(bucketed(names, "id", unique=True)),
         )
         yield Stage(Statements(table.buckets, table.splits, hot), dictionary.buckets)

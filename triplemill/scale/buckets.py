@@ -24,18 +24,19 @@ class BucketedTable:
 
 
 @contextmanager
-def bucketed(frame: DataFrame, key: str, *folders: str) -> Iterator[BucketedTable]:
+def bucketed(frame: DataFrame, key: str, *folders: str, unique: bool = False) -> Iterator[BucketedTable]:
     """Save a frame in the working space with one bucket of ``key`` per shuffle partition, until the block ends.
 
     ``folders`` are columns to partition the files by. Adaptive execution has several tasks write an oversized bucket.
-    Spark keeps the layout in its catalog, so the table is listed in the current database while it exists.
+    A ``unique`` key makes none, so rows that are already partitioned by it are written where they are. Spark keeps the
+    layout in its catalog, so the table is listed in the current database while it exists.
     """
     spark = frame.sparkSession
     count = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     folder, name = ScratchFolder(spark, "bucketed"), f"triplemill_{uuid.uuid4().hex}"
     try:
-        writer = frame.hint("rebalance", count, key).write.partitionBy(*folders).bucketBy(count, key)
-        writer.saveAsTable(name, "parquet", path=folder.path)
+        placed = frame.repartition(count, key) if unique else frame.hint("rebalance", count, key)
+        placed.write.partitionBy(*folders).bucketBy(count, key).saveAsTable(name, "parquet", path=folder.path)
         table = spark.table(name)
         yield BucketedTable(table, spark.read.schema(table.schema).parquet(folder.path))
     finally:

@@ -35,6 +35,9 @@ _BYTES_PER_FEW_LINES = 32
 _OVERSIZED_SHARES = 4
 _MOST_READERS = 8
 
+# A task that may keep a file open for each of its runs writes the lines as they come. Otherwise it would sort them all.
+_NO_SORT_TO_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": str(2**31 - 1)}
+
 _REMEDY = "check the path of the dump"
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
@@ -93,9 +96,9 @@ def copy_dump(
 ) -> int:
     """Copy the lines that ``keep`` leaves of a dump as gzip text, byte for byte, and return their number.
 
-    Each run of consecutive lines gets a subfolder, and the paths ascend in dump order, so no line is shuffled. If a
-    gzip file is oversized, a few tasks take its runs in turn. Each inflates the whole file, which is cheap, but
-    filters and compresses only its own runs.
+    Each run of consecutive lines gets a subfolder, and the paths ascend in dump order, so no line is shuffled or
+    sorted. If a gzip file is oversized, a few tasks take its runs in turn. Each inflates the whole file, which is
+    cheap, but filters and compresses only its own runs.
     """
     source = resolve(spark, source, _REMEDY)
     total, largest = _sizes(spark, source)
@@ -104,11 +107,10 @@ def copy_dump(
     # The offset gives all run numbers the same count of digits, so that their folders sort by name.
     run = F.call_function("div", "pos", F.lit(max(length, 2))) + 10**18
 
-    lines, shares = _read_bytes_as_lines(spark, source), largest // max(per_core, 1)
+    lines, shares = _read_bytes_as_lines(session_with(spark, _NO_SORT_TO_WRITE), source), largest // max(per_core, 1)
     readers = min(shares, _MOST_READERS) if shares >= _OVERSIZED_SHARES else 1
     kept, observation = counted(union_all(keep(lines.where(run % readers == turn)) for turn in range(readers)))
-    ordered = kept.withColumn("run", run).sortWithinPartitions("run", "pos").select("run", "line")
-    ordered.write.partitionBy("run").options(**_FAST_GZIP).text(str(target), lineSep="\n")
+    kept.select(run.alias("run"), "line").write.partitionBy("run").options(**_FAST_GZIP).text(str(target), lineSep="\n")
     return observation.get["rows"]
 
 
