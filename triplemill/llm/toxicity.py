@@ -28,7 +28,7 @@ GRAMMAR_WORDS = {
     Symbol.INTENSIFIER: "absolute complete damn total totally utter utterly verdammter völlig espèce sale maldito",
     Symbol.INTENT: "going gonna i'll shall we'll will werde werden allons vais vamos voy",
     Symbol.VIOLENCE: "hurt kill murder shoot stab strangle töten umbringen étrangler tuer apuñalar matar",
-    Symbol.TARGET: "you you're your yourself du dich dir te toi tu vous tú usted",
+    Symbol.TARGET: "you you're your yourself dich dir toi tu vous tú usted",
     Symbol.ADDRESS: "bist êtes eres",
     Symbol.PERSON: "everyone her him them ihn euch eux ellos",
     Symbol.SPEAKER: "i i've we we've ich wir j'ai je nous yo",
