@@ -1,6 +1,5 @@
 """The recipes for huge and skewed tables give plain Spark's results, and really do spread the work."""
 
-from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock, patch
 
