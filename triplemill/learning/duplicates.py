@@ -1,10 +1,11 @@
 """Find people who are entered twice, with a Fellegi-Sunter model learned from known merges.
 
 People with identical records are paired directly, and go on as one record. Records are then put into blocks: by
-every two key attributes, and by their whole name. All pairs within a block are compared, however large it is. The
-work on a crowded block grows with the square of its size, and is cut into tiles that many tasks share.
+every two key attributes, and by their whole name. The model learns to tell merges from typical pairs of a block.
+:mod:`triplemill.learning.blocking` then finds each record's best match in all its blocks, however crowded they are.
 """
 
+import logging
 import math
 from collections import Counter
 from itertools import combinations
@@ -15,16 +16,20 @@ from pyspark.sql import functions as F
 from triplemill import vocabulary as ids
 from triplemill.functions import terms
 from triplemill.functions.text import fold_name, null_if_empty, without_qualifier
+from triplemill.learning.blocking import SMALL_CELL, contenders, typical_pairs
 from triplemill.learning.holdout import Learned, is_held_out
+from triplemill.learning.typos import close_texts, is_close
 from triplemill.operators.cleaning import classify_objects
 from triplemill.operators.names import names_with_fallback
 from triplemill.operators.triples import extract_links, predicate_in, predicate_under
-from triplemill.scale.frames import with_column_once
+from triplemill.scale.frames import counted, with_column_once
 from triplemill.scale.joins import balanced_join, tiled_join
 from triplemill.scale.ordering import number_rows
 from triplemill.scale.pinning import Pinned, pin
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
+log = logging.getLogger(__name__)
+
 _FACTS = {
     "born": ids.BIRTH_DATE,
     "died": ids.DEATH_DATE,
@@ -36,19 +41,29 @@ _FACTS = {
 }
 _KEY_ATTRIBUTES = ("given_name", "family_name", "born", "died", "birth_place", "nationality")
 _NAMES = ("name", "given_name", "family_name")
+_DATES = ("born", "died")
 _ATTRIBUTES = (*_NAMES, *_FACTS)
 
+# The year, the month and the day of a date that is more precise than they are.
+_COARSER_DATES = (r"^-?[0-9]+(?=-)", r"^-?[0-9]+-[0-9]+(?=-)", r"^-?[0-9]+-[0-9]+-[0-9]+(?=T)")
+
 # How two values of an attribute compare, and how many merges are imagined to have shown each outcome before
 # any is seen. The imagined ones keep a model sensible that has only a handful to learn from.
 _PRIOR_MERGES = {"same": 3.0, "close": 0.5, "unknown": 1.4, "different": 0.1}
 
 
 def match_duplicate_people(
-    triples: DataFrame, min_score: float = 0.05, max_share: float = 0.2, vocabulary: Vocabulary = DEFAULT_VOCABULARY
+    triples: DataFrame,
+    min_score: float = 0.05,
+    max_share: float = 0.2,
+    vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    small_cell: int = SMALL_CELL,
 ) -> Learned:
     """``(id, match_id, score)``: each person's likeliest duplicate, if it scores at least ``min_score``.
 
     The result is a queue for people to check, so it holds the best matches of at most ``max_share`` of everyone.
+    Of equally likely matches the smallest id is given. ``small_cell`` is how many alike records are compared directly
+    rather than split further; it has no effect on the result.
     """
     named = [vocabulary.namespace + name for name in (ids.OBJECT_NAME, ids.REPLACED_BY, *_FACTS.values())]
     personal = predicate_under([vocabulary.namespace + ids.PERSON_PREFIX])
@@ -56,12 +71,17 @@ def match_duplicate_people(
     people = _records(relevant, personal, vocabulary)
     merges = _known_merges(relevant, people, vocabulary)
 
-    compared = _compare(_candidates(people), merges.where(~is_held_out("id")), people)
-    scored = compared.withColumn("score", _fit(compared))
+    records, members, twins = _blocks(people)
+    taught = _with_records(merges.where(~is_held_out("id")), people)
+    score = _fit(typical_pairs(records, members).union(twins), taught)
+
+    pairs, comparisons = counted(contenders(records, members, _keys, small_cell).union(twins).union(taught))
+    scored = with_column_once(pairs, "score", score)
     best = scored.groupBy("id").agg(
         F.min_by("match_id", F.struct(-F.col("score"), "match_id")).alias("match_id"), F.max("score").alias("score")
     )
     matches = pin(best.where(F.col("score") >= min_score))
+    log.info("compared %d pairs of %d people", comparisons.get["rows"], people.rows)
     room = math.ceil(people.rows * max_share - 1e-9)
     if matches.rows > room:
         ranked = number_rows(matches.frame, [F.desc("score"), "id"], "rank")
@@ -73,7 +93,7 @@ def match_duplicate_people(
 
 
 def _records(triples: DataFrame, personal: Column, vocabulary: Vocabulary) -> Pinned:
-    """One row per person, with an ``id`` and one value for each attribute."""
+    """One row per person, with an ``id`` and a ``record`` of one value for each attribute."""
     values = (
         F.min(F.when(F.col("p") == vocabulary.term(predicate), null_if_empty("object"))).alias(name)
         for name, predicate in _FACTS.items()
@@ -87,7 +107,8 @@ def _records(triples: DataFrame, personal: Column, vocabulary: Vocabulary) -> Pi
     named = facts.where("is_person").join(names_with_fallback(triples, vocabulary), "id", "left")
     bare_name = F.regexp_replace(fold_name(without_qualifier("name")), r",? (i{2,3}|iv|[js]r\.?)\z", "")
     words = {"given_name": F.substring_index("name", " ", 1), "family_name": F.substring_index("name", " ", -1)}
-    return pin(with_column_once(named, "name", bare_name).withColumns(words).select("id", *_ATTRIBUTES))
+    described = with_column_once(named, "name", bare_name).withColumns(words)
+    return pin(described.select("id", F.struct(*_ATTRIBUTES).alias("record")))
 
 
 def _known_merges(triples: DataFrame, people: Pinned, vocabulary: Vocabulary) -> DataFrame:
@@ -98,23 +119,24 @@ def _known_merges(triples: DataFrame, people: Pinned, vocabulary: Vocabulary) ->
     return pin(merges.select("id", "match_id").distinct()).frame
 
 
-def _candidates(people: Pinned) -> DataFrame:
-    """``(id, match_id)``: each person with the first of their identical records, and all pairs in each block."""
-    persons = people.frame.select("id", F.struct(*_ATTRIBUTES).alias("record"))
+def _blocks(people: Pinned) -> tuple[Pinned, Pinned, DataFrame]:
+    """The distinct records under their first ids, their places in blocks, and the pairs of each with its copies."""
     lacking = sum(F.col("record")[name].isNull().cast("int") * (1 << bit) for bit, name in enumerate(_ATTRIBUTES))
-    distinct = persons.groupBy("record").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    records = pin(distinct.withColumn("lacking", lacking)).frame
+    distinct = people.frame.groupBy("record").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    records = pin(distinct.withColumn("lacking", lacking))
     masks = F.filter(F.lit(_block_masks()), lambda mask: mask.bitwiseAND(F.col("lacking")) == 0)
 
-    repeated = records.where((F.col("copies") > 1) & (F.size(masks) > 0)).select("record", "first")
-    twins = balanced_join(persons, repeated, "record").where("id <> first").select("id", "first")
+    repeated = records.frame.where((F.col("copies") > 1) & (F.size(masks) > 0)).selectExpr("record", "id AS match_id")
+    twins = balanced_join(people.frame, repeated, "record").where("id <> match_id")
 
     mask = F.col("mask")
     chosen = (F.when(F.getbit(mask, F.lit(bit)) == 1, F.col("record")[name]) for bit, name in enumerate(_ATTRIBUTES))
-    block = F.xxhash64(mask, *chosen).alias("block")
-    members = pin(records.withColumn("mask", F.explode(masks)).select("first", block))
-    pairs = tiled_join(members.renamed("id", "block"), members.renamed("match_id", "block"), "block")
-    return pairs.where("id < match_id").select("id", "match_id").union(twins)
+    place = F.xxhash64(mask, *chosen).alias("block"), "lacking", F.bitwise_not(mask).alias("free")
+    return (
+        records.view(records.frame.select("id", "record")),
+        pin(records.frame.withColumn("mask", F.explode(masks)).select("id", *place)),
+        _both_ways(twins.withColumn("match_record", F.col("record"))),
+    )
 
 
 def _block_masks() -> list[int]:
@@ -123,40 +145,69 @@ def _block_masks() -> list[int]:
     return [sum(1 << _ATTRIBUTES.index(name) for name in kind) for kind in kinds]
 
 
-def _compare(candidates: DataFrame, merges: DataFrame, people: Pinned) -> DataFrame:
-    """``(id, match_id, merged, outcomes)`` for candidates and merges in both directions."""
-    flagged = candidates.withColumn("merged", F.lit(False)).union(merges.withColumn("merged", F.lit(True)))
-    both_ways = flagged.select(F.stack(F.lit(2), "id", "match_id", "match_id", "id").alias("id", "match_id"), "merged")
-    pairs = records = pin(both_ways.groupBy("id", "match_id").agg(F.bool_or("merged").alias("merged"))).frame
-    for end in ("id", "match_id"):
-        side = people.renamed(end, *(f"{end}_{name}" for name in _ATTRIBUTES))
-        records = balanced_join(records, side, end, profile=pairs)
-    outcomes = F.array(*(_outcome(name, F.col(f"id_{name}"), F.col(f"match_id_{name}")) for name in _ATTRIBUTES))
-    return pin(records.select("id", "match_id", "merged", outcomes.alias("outcomes"))).frame
+def _keys(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys that each record has, and those of all values that are the same as its own or close to them."""
+
+    def values(names: tuple[str, ...]) -> DataFrame:
+        cells = [cell for name in names for cell in (F.lit(_ATTRIBUTES.index(name)), F.col("record")[name])]
+        return records.select("id", F.stack(F.lit(len(names)), *cells).alias("kind", "text")).dropna()
+
+    def keys(rows: DataFrame, relation: str, value: str) -> DataFrame:
+        return rows.select("id", F.col("kind").alias("attribute"), F.xxhash64(F.lit(relation), value).alias("key"))
+
+    own, names = keys(values(_ATTRIBUTES), "is", "text"), values(_NAMES)
+    periods = values(_DATES).withColumn("period", F.explode(_coarser(F.col("text"))))
+    misspelt = tiled_join(names, close_texts(names.drop("id")), ["kind", "text"])
+    finer = keys(values(_DATES), "within", "text")
+    return (
+        own.union(keys(periods, "within", "period")),
+        own.union(keys(misspelt, "is", "other")).union(keys(periods, "is", "period")).union(finer),
+    )
+
+
+def _coarser(date: Column) -> Column:
+    return F.array_remove(F.array(*(F.regexp_extract(date, pattern, 0) for pattern in _COARSER_DATES)), "")
+
+
+def _with_records(pairs: DataFrame, people: Pinned) -> DataFrame:
+    with_own = balanced_join(pairs, people, "id")
+    return _both_ways(balanced_join(with_own, people.renamed("match_id", "match_record"), "match_id", profile=pairs))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    one, other = ("id", "record"), ("match_id", "match_record")
+    return pairs.select(F.stack(F.lit(2), *one, *other, *other, *one).alias(*one, *other))
 
 
-def _outcome(attribute: str, a: Column, b: Column) -> Column:
-    outcome = F.when(a.isNull() | b.isNull(), "unknown").when(a == b, "same")
+def _by_outcome(attribute: str, results: dict[str, float | str]) -> Column:
+    """The entry of ``results`` for how the two records of a pair compare on an attribute."""
+    a, b = F.col("record")[attribute], F.col("match_record")[attribute]
+    result = F.when(a.isNull() | b.isNull(), results["unknown"]).when(a == b, results["same"])
     if attribute in _NAMES:
-        outcome = outcome.when(F.levenshtein(a, b, 2) >= 0, "close")
-    elif attribute in ("born", "died"):
-        outcome = outcome.when(a.startswith(b) | b.startswith(a), "close")
-    return outcome.otherwise("different")
+        result = result.when(is_close(a, b), results["close"])
+    elif attribute in _DATES:
+        for fine, coarse in ((a, b), (b, a)):
+            result = result.when(fine.startswith(coarse) & F.array_contains(_coarser(fine), coarse), results["close"])
+    return result.otherwise(results["different"])
 
 
-def _fit(compared: DataFrame) -> Column:
+def _fit(typical: DataFrame, merges: DataFrame) -> Column:
     """Count outcomes among merged and other pairs, a few dozen numbers, and turn them into a score."""
-    tally = compared.select("merged", F.posexplode("outcomes")).groupBy("merged", "pos", "col").count().collect()
+    outcomes = F.array(*(_by_outcome(name, {outcome: outcome for outcome in _PRIOR_MERGES}) for name in _ATTRIBUTES))
+    flagged = typical.withColumn("merged", F.lit(False)).union(merges.withColumn("merged", F.lit(True)))
+    pairs = flagged.groupBy("id", "match_id", outcomes.alias("outcomes")).agg(F.bool_or("merged").alias("merged"))
+    tally = pairs.select("merged", F.posexplode("outcomes")).groupBy("merged", "pos", "col").count().collect()
     seen = Counter({(merged, attribute, outcome): n for merged, attribute, outcome, n in tally})
     merged = sum(seen[True, 0, outcome] + prior for outcome, prior in _PRIOR_MERGES.items())
     others = sum(seen[False, 0, outcome] + 1 for outcome in _PRIOR_MERGES)
 
-    def weights(attribute: int) -> list[float]:
-        return [
-            math.log((seen[True, attribute, outcome] + prior) / merged * others / (seen[False, attribute, outcome] + 1))
+    def weights(at: int) -> dict[str, float]:
+        ratios = {
+            outcome: math.log((seen[True, at, outcome] + prior) / merged * others / (seen[False, at, outcome] + 1))
             for outcome, prior in _PRIOR_MERGES.items()
-        ]
+        }
+        # Agreeing never counts for less than differing, which the search relies on.
+        return ratios | {"different": min(ratios["same"], ratios["close"], ratios["different"])}
 
-    outcomes = F.lit(list(_PRIOR_MERGES))
-    evidence = (F.map_from_arrays(outcomes, F.lit(weights(n)))[F.get("outcomes", n)] for n in range(len(_ATTRIBUTES)))
+    evidence = (_by_outcome(name, weights(at)) for at, name in enumerate(_ATTRIBUTES))
     return 1 / (1 + F.exp(-sum(evidence, F.lit(math.log(merged / others)))))
