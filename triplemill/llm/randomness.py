@@ -2,8 +2,9 @@
 
 The token's encoding is the smallest known alphabet that holds it. Were it drawn at random from that alphabet, each
 test would give a standard normal score, or a chi-squared one, whatever its length. Names, paths and words have
-structure instead, so their squared scores grow with their length. The p-value is the chance that an ordinary token
-of the same length shows as little structure as this one; a short token can therefore never get a small one.
+structure instead, so their squared scores grow with their length. The excess says how much more structure a token
+shows than is expected of an ordinary one of its length, in standard deviations. The p-value is the chance of so little
+under that expectation, which is a cautious one; :mod:`triplemill.llm.secret_scan` corrects it from the corpus.
 """
 
 import math
@@ -30,16 +31,19 @@ ENCODINGS = {
     "mixed base64": _BASE62 + "+/-_",
 }
 
-# A short token has few of each symbol, so uniformity is also tested on these classes of symbols.
+# A short token has few of each symbol, so uniformity and runs are also tested on these classes of symbols.
 _CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[^0-9A-Za-z]")
 
 # The sum of squared scores that a random token typically has, and what each character of an ordinary one adds.
-_STRUCTURE_BY_CHANCE = 4.0
+STRUCTURE_BY_CHANCE = 4.5
 _STRUCTURE_PER_CHARACTER = 0.8
 
+# How the runs score and the serial score of uniform symbols correlate. What they share must count only once.
+_RUNS_WITH_SERIAL = -0.75
+
 
 def randomness_tests(token: Column) -> Column:
-    """A struct of the ``encoding``, the score of each test and the ``p_value``, for two or more characters."""
+    """For two or more characters: the ``encoding``, each test's score, ``structure``, ``excess`` and ``p_value``."""
 
     def scores(encoding: Column, symbols: Column) -> Column:
         size = F.length(encoding.alphabet)
@@ -48,6 +52,7 @@ def randomness_tests(token: Column) -> Column:
             _class_chi_squared(token, encoding.shares).alias("class_chi_squared"),
             _uniformity_score(token, encoding.alphabet).alias("uniformity"),
             _runs_score(symbols).alias("runs"),
+            _class_runs_score(token, encoding.shares).alias("class_runs"),
             _serial_score(symbols, size).alias("serial_correlation"),
         )
 
@@ -57,7 +62,7 @@ def randomness_tests(token: Column) -> Column:
         return let(centred, lambda symbols: scores(encoding, symbols))
 
     scored = let(_encoding(token), tested)
-    return let(scored, lambda found: found.withField("p_value", _p_value(found, F.length(token))))
+    return let(scored, lambda found: _summed_up(found, F.length(token)))
 
 
 def _encoding(token: Column) -> Column:
@@ -90,18 +95,32 @@ def _runs_score(symbols: Column) -> Column:
     return -_total(F.transform(_neighbour_products(symbols), lambda x: F.signum(x))) / F.sqrt(F.size(symbols) - 1)
 
 
+def _class_runs_score(token: Column, shares: Column) -> Column:
+    """How many more runs of one class of symbols there are than chance gives. Words make few and long ones."""
+    runs = F.regexp_count(token, F.lit("|".join(f"{members}++" for members in _CLASSES)))
+    two_alike, three_alike = (sum(shares[index] ** power for index in range(len(_CLASSES))) for power in (2, 3))
+    pairs = F.length(token) - 1
+    variance = pairs * two_alike * (1 - two_alike) + 2 * (pairs - 1) * (three_alike - two_alike**2)
+    return (runs - 1 - pairs * (1 - two_alike)) / F.sqrt(variance)
+
+
 def _serial_score(symbols: Column, size: Column) -> Column:
     """The correlation of each symbol with the next, in standard errors."""
     return _total(_neighbour_products(symbols)) / ((size * size - 1) / 12) / F.sqrt(F.size(symbols) - 1)
 
 
-def _p_value(scores: Column, length: Column) -> Column:
+def _summed_up(scores: Column, length: Column) -> Column:
+    own_serial = (scores.serial_correlation - _RUNS_WITH_SERIAL * scores.runs) / math.sqrt(1 - _RUNS_WITH_SERIAL**2)
+    # Only too few runs of classes speak for words. Too many come with rare classes, which are already counted.
+    normal = scores.uniformity, scores.runs, own_serial, F.least(scores.class_runs, F.lit(0.0))
+    structure = sum((score**2 for score in normal), scores.class_chi_squared)
     # The root of a non-central chi-squared variable is nearly normal, with a variance of one.
-    structure = scores.class_chi_squared + scores.uniformity**2 + scores.runs**2 + scores.serial_correlation**2
-    return let(F.sqrt(structure) - F.sqrt(_STRUCTURE_BY_CHANCE + _STRUCTURE_PER_CHARACTER * length), _normal_cdf)
+    excess = F.sqrt(structure) - F.sqrt(STRUCTURE_BY_CHANCE + _STRUCTURE_PER_CHARACTER * length)
+    summed = scores.withField("structure", structure)
+    return let(excess, lambda own: summed.withField("excess", own).withField("p_value", normal_cdf(own)))
 
 
-def _normal_cdf(z: Column) -> Column:
+def normal_cdf(z: Column) -> Column:
     """By the approximation of Börjesson and Sundberg, which stays within 0.3% of either tail."""
     tail = F.exp(-z * z / 2) / math.sqrt(2 * math.pi) / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
     return F.when(z < 0, tail).otherwise(1 - tail)

@@ -1,17 +1,18 @@
 """Find credentials: by their known forms, and as tokens too random to be anything else. No Python runs in a task.
 
-Every encoded-looking token of the corpus goes through :mod:`triplemill.llm.randomness`. The procedure of Benjamini
-and Hochberg then sets one limit on p-values for each band of lengths, so that the many short look-alikes do not
-raise the bar for long keys, and long keys do not lower it for short look-alikes.
+Every encoded-looking token of the corpus goes through :mod:`triplemill.llm.randomness`. For each band of lengths, the
+scores of ordinary tokens are fitted from the corpus, and the procedure of Benjamini and Hochberg sets a limit against
+them. So the many short look-alikes do not raise the bar for long keys, nor do long keys lower it for short look-alikes.
 """
 
 from collections.abc import Callable, Mapping
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplemill.llm.columns import text_of, unused_name, with_fields
-from triplemill.llm.randomness import randomness_tests
+from triplemill.llm.columns import let, text_of, unused_name, with_fields
+from triplemill.llm.randomness import STRUCTURE_BY_CHANCE, normal_cdf, randomness_tests
 from triplemill.llm.spans import drop_covered, find_matches, redact
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -26,24 +27,44 @@ _CANDIDATE = rf"(?<!{_SYMBOL})(?={_SYMBOL}{{16}})(?!(?:[A-Z]?[a-z]++|[A-Z]++|[0-
 KNOWN_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
 
-# P-values are rounded up to a grid, on which a corpus of any size has a small histogram.
-_STEPS_PER_DECADE = 20
-_SMALLEST_P = 1e-30
+# Excesses are rounded up to a grid, on which a corpus of any size has a small histogram.
+_STEPS_PER_DEVIATION = 50
+_EXCESS_RANGE = (-12.0, 6.0)
+
+# Only the least structured ordinary tokens can be taken for keys, so the fit goes through these two quantiles.
+_LOW, _HIGH = 0.05, 0.25
+
+# Rulers or serial numbers may fill a band. Within these ranges they cannot make plain names look random.
+_LOW_QUANTILE_RANGE = (NormalDist().inv_cdf(_LOW), 1.0)
+_DEVIATION_RANGE = (1.0, 1.5)
+
+# The cautious expectation weighs as much as this many ordinary tokens of the corpus.
+_PRIOR_TOKENS = 100
 
 
 def discovery_limits(docs: DataFrame, false_discovery_rate: float = 0.05, text: str = "text") -> dict[int, float]:
-    """For each band of token lengths that has discoveries, the largest p-value that is one.
+    """For each band of token lengths that has discoveries, the largest uncorrected p-value that is one.
 
     Each distinct candidate of all rows is one test, so repeating a token moves no limit. A band spans half a doubling,
-    so there are at most 62.
+    so there are at most 62. The fewer ordinary tokens it has, the less its p-values are corrected.
     """
     candidates = F.regexp_extract_all(text_of(text), F.lit(_CANDIDATE), 0)
     tokens = docs.select(F.explode(candidates).alias("token")).distinct()
-    histogram = tokens.select(_band(tokens.token).alias("band"), _p_value(tokens.token).alias("p")).groupBy("band", "p")
+    tested = tokens.select(_band(tokens.token).alias("band"), F.inline(F.array(randomness_tests(tokens.token))))
+    histogram = tested.groupBy("band", _on_grid(tested.excess).alias("excess")).agg(
+        F.count("*").alias("tokens"), F.count_if(tested.structure <= STRUCTURE_BY_CHANCE).alias("featureless")
+    )
     band = Window.partitionBy("band")
-    share_as_small = F.sum("count").over(band.orderBy("p")) / F.sum("count").over(band)
-    ranked = histogram.count().withColumn("allowed", false_discovery_rate * share_as_small)
-    return dict(ranked.where(F.col("p") <= F.col("allowed")).groupBy("band").agg(F.max("p")).collect())
+    ranked = histogram.select(
+        "band",
+        "excess",
+        F.sum("tokens").over(band.orderBy("excess")).alias("rank"),
+        F.sum("tokens").over(band).alias("tests"),
+        # About half of all random tokens are featureless, and hardly any ordinary one.
+        F.least(2 * F.sum("featureless").over(band), F.sum("tokens").over(band)).alias("random"),
+    )
+    discoveries = _with_corrected_p(ranked).where(F.col("p") <= false_discovery_rate * F.col("rank") / F.col("tests"))
+    return dict(discoveries.groupBy("band").agg(F.max(normal_cdf(F.col("excess")))).collect())
 
 
 def find_secrets(docs: DataFrame, limits: Mapping[int, float] | None = None, text: str = "text") -> DataFrame:
@@ -98,6 +119,29 @@ def _band(token: Column) -> Column:
     return F.floor(2 * F.log2(F.length(token) + 0.5)).cast("int")
 
 
+def _with_corrected_p(ranked: DataFrame) -> DataFrame:
+    """Add ``p`` under a normal law fitted to the band's ordinary tokens: all but the ``random`` lowest."""
+    ordinary, standard = F.col("tests") - F.col("random"), NormalDist().inv_cdf
+
+    def quantile(share: float) -> Column:
+        reached = F.when(F.col("rank") >= F.col("random") + share * ordinary, F.col("excess"))
+        seen = F.min(reached).over(Window.partitionBy("band"))
+        return (ordinary * seen + _PRIOR_TOKENS * standard(share)) / (ordinary + _PRIOR_TOKENS)
+
+    fitted = ranked.withColumns({"low": quantile(_LOW), "high": quantile(_HIGH)})
+    deviation = _within((fitted.high - fitted.low) / (standard(_HIGH) - standard(_LOW)), *_DEVIATION_RANGE)
+    above_low = (fitted.excess - _within(fitted.low, *_LOW_QUANTILE_RANGE)) / deviation
+    # Ordinary tokens that look more random than expected cannot be told from keys, so no p-value is raised.
+    return fitted.withColumn("p", let(F.least(standard(_LOW) + above_low, fitted.excess), normal_cdf))
+
+
 def _p_value(token: Column) -> Column:
-    exact = F.greatest(randomness_tests(token).p_value, F.lit(_SMALLEST_P))
-    return F.pow(10.0, F.ceil(F.log10(exact) * _STEPS_PER_DECADE) / _STEPS_PER_DECADE)
+    return let(_on_grid(randomness_tests(token).excess), normal_cdf)
+
+
+def _on_grid(excess: Column) -> Column:
+    return F.ceil(_within(excess, *_EXCESS_RANGE) * _STEPS_PER_DEVIATION) / _STEPS_PER_DEVIATION
+
+
+def _within(value: Column, lowest: float, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
