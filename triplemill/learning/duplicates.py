@@ -201,13 +201,18 @@ def _fit(typical: DataFrame, merges: DataFrame) -> Column:
     merged = sum(seen[True, 0, outcome] + prior for outcome, prior in _PRIOR_MERGES.items())
     others = sum(seen[False, 0, outcome] + 1 for outcome in _PRIOR_MERGES)
 
+    def weight(at: int, *pooled: str) -> float:
+        in_merges = sum(seen[True, at, outcome] + _PRIOR_MERGES[outcome] for outcome in pooled) / merged
+        in_others = sum(seen[False, at, outcome] + 1 for outcome in pooled) / others
+        return math.log(in_merges / in_others)
+
     def weights(at: int) -> dict[str, float]:
-        ratios = {
-            outcome: math.log((seen[True, at, outcome] + prior) / merged * others / (seen[False, at, outcome] + 1))
-            for outcome, prior in _PRIOR_MERGES.items()
-        }
-        # Agreeing never counts for less than differing, which the search relies on.
-        return ratios | {"different": min(ratios["same"], ratios["close"], ratios["different"])}
+        # The search needs agreeing to count no less than differing. Where it would, the two are taken as one outcome.
+        own, pooled = {outcome: weight(at, outcome) for outcome in _PRIOR_MERGES}, ["different"]
+        for outcome in sorted(("same", "close"), key=own.get):
+            if own[outcome] < weight(at, *pooled):
+                pooled.append(outcome)
+        return own | dict.fromkeys(pooled, weight(at, *pooled))
 
     evidence = (_by_outcome(name, weights(at)) for at, name in enumerate(_ATTRIBUTES))
     return 1 / (1 + F.exp(-sum(evidence, F.lit(math.log(merged / others)))))
