@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -78,7 +79,12 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     fresh = session.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
         if fresh.get(key) != value:
-            session.conf.set(key, value)
+            try:
+                session.conf.set(key, value)
+            except AnalysisException as error:
+                # A builder can leave options of the whole application in a session, where they have no effect.
+                if key in settings or error.getCondition() != "CANNOT_MODIFY_CONFIG":
+                    raise
     return session
 
 
