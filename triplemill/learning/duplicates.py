@@ -22,7 +22,7 @@ from triplemill.learning.typos import close_texts, is_close
 from triplemill.operators.cleaning import classify_objects
 from triplemill.operators.names import names_with_fallback
 from triplemill.operators.triples import extract_links, predicate_in, predicate_under
-from triplemill.scale.frames import counted, with_column_once
+from triplemill.scale.frames import counted, union_all, with_column_once
 from triplemill.scale.joins import balanced_join, tiled_join
 from triplemill.scale.ordering import number_rows
 from triplemill.scale.pinning import Pinned, pin
@@ -61,6 +61,7 @@ def match_duplicate_people(
 ) -> Learned:
     """``(id, match_id, score)``: each person's likeliest duplicate, if it scores at least ``min_score``.
 
+    Someone in a merge that the model learns from is known to have a duplicate, and needs no such score.
     The result is a queue for people to check, so it holds the best matches of at most ``max_share`` of everyone.
     Of equally likely matches the smallest id is given. ``small_cell`` is how many alike records are compared directly
     rather than split further; it has no effect on the result.
@@ -75,12 +76,15 @@ def match_duplicate_people(
     taught = _with_records(merges.where(~is_held_out("id")), people)
     score = _fit(typical_pairs(records, members).union(twins), taught)
 
-    pairs, comparisons = counted(contenders(records, members, _keys, small_cell).union(twins).union(taught))
+    searched = contenders(records, members, _keys, small_cell)
+    pairs, comparisons = counted(union_all([searched, twins, taught.withColumn("known", F.lit(True))]))
     scored = with_column_once(pairs, "score", score)
     best = scored.groupBy("id").agg(
-        F.min_by("match_id", F.struct(-F.col("score"), "match_id")).alias("match_id"), F.max("score").alias("score")
+        F.min_by("match_id", F.struct(-F.col("score"), "match_id")).alias("match_id"),
+        F.max("score").alias("score"),
+        F.bool_or("known").alias("known"),
     )
-    matches = pin(best.where(F.col("score") >= min_score))
+    matches = pin(best.where((F.col("score") >= min_score) | F.col("known")).drop("known"))
     log.info("compared %d pairs of %d people", comparisons.get["rows"], people.rows)
     room = math.ceil(people.rows * max_share - 1e-9)
     if matches.rows > room:
