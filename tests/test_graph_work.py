@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from tests.support import LINKS, bag, rows
+from triplemill.graph.ancestry import lineages
 from triplemill.graph.films import degrees_of_separation
 from triplemill.graph.patterns import Pattern, match_pattern
 from triplemill.graph.rank import page_rank
 from triplemill.scale.frames import concurrently, literal_table
 from triplemill.scale.joins import tiled_join
+from triplemill.scale.pinning import pin_as_table
 from triplemill.sources.scratch import shared_root
 
 
@@ -24,6 +26,31 @@ def test_page_rank_leaves_nothing_but_its_result(spark):
     assert sum(score for _, score, _, _ in rows(scores)) == pytest.approx(1)
 
 
+def test_lineages_equal_a_plain_search_through_forks_and_loops(huge):
+    draw = random.Random(5)
+    steps = {(draw.randrange(12), draw.randrange(12)) for _ in range(20)} | {(leaf, 0) for leaf in range(20, 60)}
+    starts = [*range(0, 60, 2), 0, 0, 99]
+    expected = {(start, start) for start in starts}
+    while more := {(start, end) for start, via in expected for step, end in steps if step == via} - expected:
+        expected |= more
+    found = lineages(literal_table(huge, zip(starts), "id long"), literal_table(huge, steps, "a long, b long"))
+    assert bag(found.frame) == dict.fromkeys(expected, 1)
+
+
+def test_a_lineage_along_a_long_loop_saves_no_more_rows_than_there_are_steps(spark, monkeypatch):
+    saved = []
+
+    def recording(frame):
+        saved.append(pin_as_table(frame))
+        return saved[-1]
+
+    monkeypatch.setattr("triplemill.graph.ancestry.pin_as_table", recording)
+    found = lineages(spark.range(1), spark.range(250).selectExpr("id", "(id + 1) % 250 AS parent"))
+    assert bag(found.frame) == {(0, node): 1 for node in range(250)}
+    assert max(table.rows for table in saved) == 250 and len(saved) < 20
+    assert [table for table in saved if Path(table.paths[0].removeprefix("file:")).exists()] == [found]
+
+
 def test_a_degree_of_separation_takes_fewer_than_three_jobs(spark):
     chain = [(f"p{film + step}", f"f{film}") for film in range(40) for step in (0, 1)]
     spark.sparkContext.setJobGroup("chain", "a chain of films")

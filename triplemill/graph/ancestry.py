@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill import vocabulary as ids
-from triplemill.operators.facts import pairs_of, shown_names, two_way_pairs
+from triplemill.operators.facts import pairs_of, rows_of, shown_names, two_way_pairs
 from triplemill.scale.frames import concurrently
 from triplemill.scale.joins import balanced_join, tiled_join
 from triplemill.scale.pinning import Pinned, pin, pin_as_table
@@ -29,6 +29,25 @@ def transitive_closure(steps: DataFrame) -> Pinned:
     return paths
 
 
+def lineages(starts: DataFrame, steps: DataFrame) -> Pinned:
+    """Pair each node in ``starts`` with itself and all that distinct steps reach from it, as ``(node, ancestor)``.
+
+    No closure is built. The pairs are extended by the walks of exactly 1, 2, 4, ... steps, of which a chain, a loop or
+    a tree has only one per node. Once a length adds no pair, no greater one can.
+    """
+    found = pin_as_table(starts.toDF("node").distinct().withColumn("ancestor", F.col("node")))
+    walks = pin_as_table(steps)
+    while walks.rows:
+        with found as known:
+            found = pin_as_table(known.frame.union(_extended(known, walks)).distinct())
+        if found.rows == known.rows:
+            break
+        with walks as halves:
+            walks = pin_as_table(_extended(halves, halves).distinct())
+    walks.release()
+    return found
+
+
 def place_ancestors(locations: DataFrame) -> DataFrame:
     """Every ``ancestor`` that a ``place`` lies in, whichever of the two states the containment."""
     closure = transitive_closure(two_way_pairs(locations, ids.CONTAINED_BY, ids.CONTAINS))
@@ -54,18 +73,17 @@ def ancestor_counts(people: DataFrame) -> DataFrame:
 
 def births_by_region(people: DataFrame, locations: DataFrame) -> DataFrame:
     """Per place: the distinct people ``born_here``, and those ``born_within`` it at any depth."""
-    closure, births, names = concurrently(
+    containers, births, names = concurrently(
         people.sparkSession,
-        lambda: transitive_closure(pairs_of(locations, ids.CONTAINED_BY)),
+        lambda: lineages(rows_of(people, ids.BIRTH_PLACE).select("object"), pairs_of(locations, ids.CONTAINED_BY)),
         lambda: _birth_groups(people),
         lambda: pin(shown_names(locations).toDF("place", "name")),
     )
-    direct = births.frame.select(F.col("node").alias("place"), "group", "people", F.col("people").alias("here"))
-    inherited = tiled_join(births, closure, "node").select("ancestor", "group", "people", F.lit(0))
+    here = F.when(F.col("ancestor") == F.col("node"), F.col("people")).otherwise(0)
     regions = (
-        direct.union(inherited)
-        .groupBy("place", "group")
-        .agg(F.max("people").alias("people"), F.max("here").alias("here"))
+        tiled_join(births, containers, "node")
+        .groupBy(F.col("ancestor").alias("place"), "group")
+        .agg(F.max("people").alias("people"), F.max(here).alias("here"))
         .groupBy("place")
         .agg(F.sum("here").alias("born_here"), F.sum("people").alias("born_within"))
     )
@@ -73,6 +91,11 @@ def births_by_region(people: DataFrame, locations: DataFrame) -> DataFrame:
     return named.select("place", "name", "born_here", "born_within")
 
 
+def _extended(pairs: Pinned, walks: Pinned) -> DataFrame:
+    """``(node, ancestor)`` for each pair followed by each walk that begins where it ends."""
+    return tiled_join(pairs.renamed("node", "via"), walks.renamed("via", "ancestor"), "via").select("node", "ancestor")
+
+
 def _birth_groups(people: DataFrame) -> Pinned:
     """``(node, group, people)``, such that every person is in exactly one group.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from triplemill import vocabulary as ids
 from triplemill.functions import terms
-from triplemill.graph.ancestry import transitive_closure
+from triplemill.graph.ancestry import lineages
 from triplemill.learning.bayes import classify
 from triplemill.learning.holdout import Learned, is_held_out
 from triplemill.operators.facts import pairs_of, rows_of, subjects_under, two_way_pairs
@@ -42,11 +42,12 @@ def predict_nationalities(people: DataFrame, locations: DataFrame) -> Learned:
     """Give every person a nationality, from their places and what contains those, their languages and their kin."""
     labels = pairs_of(people, ids.NATIONALITY).toDF("id", "label")
     parents = two_way_pairs(people, ids.PARENTS, ids.CHILDREN)
+    whereabouts = rows_of(people, ids.BIRTH_PLACE, ids.DEATH_PLACE, ids.PLACES_LIVED)
     regions, persons, stays, kin, known = concurrently(
         people.sparkSession,
-        lambda: transitive_closure(two_way_pairs(locations, ids.CONTAINED_BY, ids.CONTAINS)),
+        lambda: lineages(whereabouts.select("object"), two_way_pairs(locations, ids.CONTAINED_BY, ids.CONTAINS)),
         lambda: pin(subjects_under(people, ids.PERSON_PREFIX).selectExpr("subject AS id", "subject AS case")),
-        lambda: pin(rows_of(people, ids.BIRTH_PLACE, ids.DEATH_PLACE, ids.PLACES_LIVED).distinct()),
+        lambda: pin(whereabouts.distinct()),
         lambda: pin(parents.select(F.stack(F.lit(2), "subject", "object", "object", "subject"))),
         lambda: pin(labels.where(~is_held_out("id"))),
     )
@@ -55,7 +56,6 @@ def predict_nationalities(people: DataFrame, locations: DataFrame) -> Learned:
     languages = rows_of(people, ids.LANGUAGES).withColumnRenamed("subject", "id")
     features = union_all(
         [
-            _feature(stays.frame, "predicate", "node"),
             _feature(tiled_join(stays, regions, "node"), "predicate", "ancestor"),
             _feature(languages, "predicate", "object"),
             _feature(relatives, F.lit("relative"), "label"),
