@@ -15,7 +15,15 @@ from tests.llm.samples import ODD_TEXTS, prose
 from tests.support import bag, plan_of, rows
 from triplemill.llm import jobs
 from triplemill.llm.seekable_zstd import FrameReader, FrameWriter
-from triplemill.llm.warc import Layout, read_archive, read_index, warc_records, with_response, write_archive
+from triplemill.llm.warc import (
+    Layout,
+    fetch_pages,
+    read_archive,
+    read_index,
+    warc_records,
+    with_response,
+    write_archive,
+)
 from triplemill.scale.frames import literal_table
 
 PAGES = "page_id long, url string, html string"
@@ -88,6 +96,16 @@ def test_every_payload_comes_back_and_stray_bundles_are_ignored(spark, archive):
     assert sorted(found) == [(page_id, url, html or "") for page_id, url, html in ROWS]
 
 
+def test_fetched_revisits_get_the_payload_of_a_response_that_was_not_asked_for(huge, archive):
+    listed = rows(read_archive(huge, str(archive)).selectExpr("record_id", "bigint(key)", "record_type"))
+    chosen = {record_id: key for record_id, key, kind in listed if kind == "revisit" or key < 0}
+    wanted = literal_table(huge, zip([*chosen, *chosen, None, "unknown"]), "record_id string")
+    fetched = fetch_pages(huge, str(archive), wanted.selectExpr("*", "1 AS payload", "2 AS refers_to"))
+    expected = [(page_id, html or "") for page_id, _, html in ROWS if page_id in chosen.values()]
+    assert sorted(rows(fetched.selectExpr("bigint(key)", "string(payload)"))) == expected and len(expected) > 32
+    assert not rows(fetch_pages(huge, str(archive), wanted.where("record_id = 'unknown'")))
+
+
 def test_wanted_records_are_read_without_touching_other_frames(spark, tmp_path):
     write_archive(warc_records(literal_table(spark, ROWS[-30:], PAGES).coalesce(1)), str(tmp_path), Layout(6000))
     (bundle,) = tmp_path.glob("bundles/*")

@@ -117,6 +117,19 @@ def read_archive(spark: SparkSession, path: str, wanted: DataFrame | None = None
     )
 
 
+def fetch_pages(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """Like :func:`read_archive` for a table of ``wanted`` records, but a revisit has the payload of its response.
+
+    Only the frames of those records and responses are read. Unknown and null ids give no row, and a repeated id counts
+    once. The payload is null if the response of a revisit is not in the archive.
+    """
+    records = pin(read_archive(spark, path, wanted)).frame
+    revisits = records.where(F.isnotnull("refers_to")).drop("payload")
+    responses = read_archive(spark, path, revisits.selectExpr("refers_to AS record_id"))
+    payloads = responses.groupBy(F.col("record_id").alias("refers_to")).agg(F.any_value("payload").alias("payload"))
+    return records.where(F.isnull("refers_to")).unionByName(balanced_join(revisits, payloads, "refers_to", "left"))
+
+
 def with_response(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``response``, a struct of ``columns`` of the record that holds the payload: itself, or what it revisits.
 
