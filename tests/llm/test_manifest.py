@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS
-from tests.support import rows
+from tests.support import bag, rows
 from triplemill.llm.jobs import manifest_audit
 from triplemill.llm.manifest import Geometry, Manifest, write_manifest
 from triplemill.llm.postorder import Shape
@@ -74,6 +74,20 @@ def test_repeated_null_and_unknown_keys(huge, tmp_path):
     assert sorted(rows(checked), key=repr) == sorted(expected, key=repr)
 
 
+def test_lost_doubled_and_altered_rows_are_told_apart(spark, tmp_path):
+    def table(texts: list[tuple]):
+        documents = literal_table(spark, [(key, text, "en", None, None) for key, text in texts], DOCUMENTS)
+        return documents.selectExpr("*", "1 AS surplus", "2 AS digest")
+
+    released = [(None, None), (1, "same"), (2, "lost"), (3, "doubled"), (4, "Altered"), *[(5, "copy")] * 3]
+    received = [(1, "same"), *[(3, "doubled")] * 2, (4, "altered"), (5, "copy"), (6, "added")]
+    manifest = write_manifest(table(released), str(tmp_path), "doc_id", "lang", FIELDS)
+    expected = [(None, 1, 0), (2, 1, 0), (3, 0, 1), (4, 1, 1), (5, 2, 0), (6, 0, 1)]
+    assert bag(manifest.reconcile(table(received))) == dict.fromkeys(expected, 1)
+    assert not rows(manifest.reconcile(table(released[::-1])))
+    assert sum(missing for _, missing, _ in rows(manifest.reconcile(table([])))) == len(released)
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark, tmp_path, count):
     with pytest.raises(MissingInputError):

@@ -97,6 +97,18 @@ class Manifest:
         verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified")
         return results.select(F.col("key").alias(self.key), "leaf", "subroot", "root", "proof", "folded_root", verified)
 
+    def reconcile(self, rows: DataFrame) -> DataFrame:
+        """``(key, missing, unexpected)`` for each key whose rows are not exactly those recorded; none for a true copy.
+
+        Proofs vouch only for the rows that are there, and each copy of a row verifies. Here a lost row is ``missing``,
+        an added or doubled one is ``unexpected``, and an altered one is both. Null is a key like any other.
+        """
+        received = rows.select(F.col(self.key), _leaf(self.fields), F.lit(1)).toDF("key", "digest", "surplus")
+        both = received.union(self.entries.select("key", "digest", F.lit(-1)))
+        unmatched = both.groupBy("key", "digest").agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
+        missing, unexpected = (F.sum(F.greatest(sign * F.col("surplus"), F.lit(0))) for sign in (-1, 1))
+        return unmatched.groupBy("key").agg(missing, unexpected).toDF(self.key, "missing", "unexpected")
+
     def _locate(self, rows: DataFrame) -> DataFrame:
         """``(key, claim, tree, index, leaves)``. A key is joined as a struct, which makes null a key like any other."""
         claims = pin(rows.select(F.struct(F.col(self.key).alias("key")), _leaf(self.fields)).toDF("id", "claim")).frame
