@@ -9,7 +9,7 @@ from triplemill.operators.names import build_names
 from triplemill.operators.triples import exclude_predicates, extract_links, parse_triples
 from triplemill.plans.build import TABLES as BUILT_TABLES
 from triplemill.rules import RuleBook
-from triplemill.session import apply_defaults, session_vocabulary
+from triplemill.session import apply_defaults, session_for_input, session_vocabulary
 from triplemill.sources import filesystem
 from triplemill.sources.rule_lists import parse_rules, to_rule_book
 from triplemill.sources.scratch import ScratchFolder
@@ -35,14 +35,17 @@ TABLES = {
 class Catalog:
     """Opens a data folder, and offers the views of it that many jobs start from.
 
-    ``stage`` is a saved table of the filtered triples, to be read in place of the dump.
+    ``stage`` is a saved table of the filtered triples, to be read in place of the dump. Tables are read in
+    ``self.spark``, whose tasks are sized for the largest of them; the settings for that reach no other query.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, stage: str | None = None):
         apply_defaults(spark)
-        self.spark = spark
         self.data_dir = data_dir
         self.stage = stage
+        paths = filter(None, [stage, *map(self.path, TABLES)])
+        sizes = (sum(filesystem.size(spark, found) for found in filesystem.glob(spark, path)) for path in paths)
+        self.spark = session_for_input(spark, max(sizes, default=0))
         self.vocabulary = session_vocabulary(spark)
 
     def path(self, name: str) -> str:

@@ -11,6 +11,7 @@ from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 BROADCAST_BYTES = "spark.triplemill.broadcastBytes"
 MIN_HOT_KEY_ROWS = "spark.triplemill.minHotKeyRows"
+TASK_INPUT_BYTES = "spark.triplemill.taskInputBytes"
 WHOLE_UPLOAD_BYTES = "spark.triplemill.wholeUploadBytes"
 VOCABULARY_PREFIX = "spark.triplemill.vocabulary."
 
@@ -24,6 +25,11 @@ SQL_DEFAULTS = {
 _BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCASTS = {_BY_ESTIMATE: "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB"}
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Shuffle files take at least this many times the room that the same triples take in a table.
+_SHUFFLE_GROWTH = 2
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -88,6 +94,27 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def session_for_input(spark: SparkSession, size: int) -> SparkSession:
+    """A session in which more input, ``size`` bytes of compressed files, makes more tasks instead of larger ones.
+
+    A task that groups or sorts triples needs some forty times their stored size. Spark cuts scans and merges shuffle
+    partitions by stored size, and never adds a shuffle partition, so all three are fitted to the input here. Settings
+    that already make smaller tasks stay, and the given session is returned as it is if the input is small.
+    """
+    share = task_input_limit(spark)
+    tasks = -(-size // share)
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return spark
+    partitions = max(tasks, shuffle_partitions(spark))
+    limits = {
+        "spark.sql.files.maxPartitionBytes": share,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLE_GROWTH * share,
+    }
+    sizes = {key: str(min(limit, _bytes_setting(spark, key))) for key, limit in limits.items()}
+    counts = dict.fromkeys(("spark.sql.shuffle.partitions", _INITIAL_PARTITIONS), str(partitions))
+    return session_with(spark, sizes | counts)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
@@ -103,6 +130,11 @@ def min_hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_HOT_KEY_ROWS, "10000"))
 
 
+def task_input_limit(spark: SparkSession) -> int:
+    """How many bytes of a large table's files make the work of one task."""
+    return int(spark.conf.get(TASK_INPUT_BYTES, str(8 * 1024 * 1024)))
+
+
 def whole_upload_limit(spark: SparkSession) -> int:
     """The size in bytes up to which an uploaded file is read in one piece."""
     return int(spark.conf.get(WHOLE_UPLOAD_BYTES, str(64 * 1024 * 1024)))
@@ -110,7 +142,7 @@ def whole_upload_limit(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    adaptive = spark.conf.get(_INITIAL_PARTITIONS, None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -118,3 +150,7 @@ def session_vocabulary(spark: SparkSession) -> Vocabulary:
     """The default vocabulary, with each URI that ``spark.triplemill.vocabulary.FIELD`` sets replaced."""
     uris = asdict(DEFAULT_VOCABULARY)
     return Vocabulary(**{name: spark.conf.get(VOCABULARY_PREFIX + name, uri) for name, uri in uris.items()})
+
+
+def _bytes_setting(spark: SparkSession, key: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(key))
