@@ -11,6 +11,7 @@ from triplemill.scale.frames import union_all
 from triplemill.scale.groups import OrderedGroups
 from triplemill.scale.joins import balanced_join
 from triplemill.scale.pinning import Pinned, as_pinned, pin
+from triplemill.scale.sieve import sift
 from triplemill.schemas import STATEMENT_COLUMNS
 
 STATEMENT = list(STATEMENT_COLUMNS)
@@ -47,12 +48,16 @@ def last_patches(patches: DataFrame) -> DataFrame:
 
 
 def split_changes(table: DataFrame, last: DataFrame | Pinned) -> tuple[DataFrame, DataFrame]:
-    """The rows of a table with ``s``, ``p`` and ``o`` that are not deleted, and the adds that it lacks."""
+    """The rows of a table with ``s``, ``p`` and ``o`` that are not deleted, and the adds that it lacks.
+
+    Where the patches are too many to broadcast, only the rows that one of them may concern are shuffled.
+    """
     last = as_pinned(last)
-    marked = balanced_join(table, last.view(last.frame.select(*STATEMENT, "present")), STATEMENT, "left")
-    kept = marked.where(F.coalesce("present", F.lit(True))).select(*table.columns)
-    held = marked.where("present").select(*STATEMENT).distinct()
-    return kept, last.frame.where("present").join(held, STATEMENT, "left_anti").drop("present")
+    if last.fits_broadcast:
+        return _join_changes(table, last)
+    concerned, untouched = sift(table, last, STATEMENT)
+    kept, added = _join_changes(pin(concerned).frame, last)
+    return untouched.union(kept), added
 
 
 def apply_patches(triples: DataFrame, last: DataFrame | Pinned) -> DataFrame:
@@ -103,6 +108,13 @@ def editor_impact(triples: DataFrame, patches: DataFrame) -> DataFrame:
     )
 
 
+def _join_changes(table: DataFrame, last: Pinned) -> tuple[DataFrame, DataFrame]:
+    marked = balanced_join(table, last.view(last.frame.select(*STATEMENT, "present")), STATEMENT, "left")
+    kept = marked.where(F.coalesce("present", F.lit(True))).select(*table.columns)
+    held = marked.where("present").select(*STATEMENT).distinct()
+    return kept, last.frame.where("present").join(held, STATEMENT, "left_anti").drop("present")
+
+
 def _edit_log(triples: DataFrame, usable: DataFrame) -> tuple[DataFrame, OrderedGroups]:
     """Each distinct patch with whether it was ``effective``, and the order of the patches of a statement."""
     edits = pin(usable.distinct()).frame
