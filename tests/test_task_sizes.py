@@ -25,6 +25,7 @@ SHARES = 6
 
 GROUPING_JOBS = [
     "regroup_dump",
+    "merge_replaced_entities",
 ]
 
 
