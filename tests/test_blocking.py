@@ -6,12 +6,13 @@ import string
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import TITLE, bag, line, ns, rows, triples_frame
+from tests.support import TITLE, bag, line, ns, rows, shuffled_rows, triples_frame
 from triplemill import vocabulary as ids
 from triplemill.learning import duplicates
 from triplemill.learning.duplicates import match_duplicate_people
-from triplemill.learning.typos import close_texts
+from triplemill.learning.typos import close_texts, letter_bits, may_be_close
 from triplemill.scale.frames import concurrently, literal_table
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
@@ -43,6 +44,23 @@ def test_close_texts_are_those_of_all_pairs(spark):
     assert sorted(rows(found)) == sorted(duckdb.execute(ALL_CLOSE_PAIRS, {"texts": texts}).fetchall())
 
 
+def test_letters_rule_out_most_names_but_no_close_one(spark):
+    draw = random.Random(2)
+    names = ["".join(draw.choices(string.ascii_lowercase + "éж漢😀 ", k=9)) for _ in range(40)]
+    texts = sorted({form for name in names for form in (name, name[2:], f"x{name}y", f"qz{name[2:]}", "")})
+    pairs = literal_table(spark, [(0, a, b) for a in texts for b in texts], "kind int, a string, b string")
+    passed = set(rows(pairs.where(may_be_close(letter_bits(F.col("a")), letter_bits(F.col("b"))))))
+    assert passed >= set(duckdb.execute(ALL_CLOSE_PAIRS, {"texts": texts}).fetchall())
+    assert len(passed) < len(texts) ** 2 / 10
+
+
+def test_pairs_that_score_too_low_are_dropped_before_the_shuffle(spark):
+    columns = "id % 1000 AS id", "id AS match_id", "if(id = 1005, 0.9d, id / 1e6) AS score", "id % 1000 = 7 AS known"
+    best = duplicates._best_matches(spark.range(3000).selectExpr(*columns), 0.05)
+    assert sorted(rows(best)) == [(5, 1005, 0.9), (7, 2007, 2007 / 1e6)]
+    assert shuffled_rows(best) <= 4
+
+
 def test_splitting_crowded_blocks_changes_no_match(spark):
     draw = random.Random(1)
     facts = {

@@ -18,7 +18,7 @@ from triplemill.functions import terms
 from triplemill.functions.text import fold_name, null_if_empty, without_qualifier
 from triplemill.learning.blocking import SMALL_CELL, contenders, typical_pairs
 from triplemill.learning.holdout import Learned, is_held_out
-from triplemill.learning.typos import close_texts, is_close
+from triplemill.learning.typos import close_texts, is_close, letter_bits, may_be_close
 from triplemill.operators.cleaning import classify_objects
 from triplemill.operators.names import names_with_fallback
 from triplemill.operators.triples import extract_links, predicate_in, predicate_under
@@ -26,6 +26,7 @@ from triplemill.scale.frames import counted, union_all, with_column_once
 from triplemill.scale.joins import balanced_join, tiled_join
 from triplemill.scale.ordering import number_rows
 from triplemill.scale.pinning import Pinned, pin
+from triplemill.session import overriding
 from triplemill.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,10 @@ _COARSER_DATES = (r"^-?[0-9]+(?=-)", r"^-?[0-9]+-[0-9]+(?=-)", r"^-?[0-9]+-[0-9]
 # any is seen. The imagined ones keep a model sensible that has only a handful to learn from.
 _PRIOR_MERGES = {"same": 3.0, "close": 0.5, "unknown": 1.4, "different": 0.1}
 
+# Fused with its join, the comparison of two records makes a method too long for the JVM to compile. Under this limit
+# Spark generates short methods for such a step instead.
+_COMPILABLE_METHODS = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
 
 def match_duplicate_people(
     triples: DataFrame,
@@ -74,17 +79,19 @@ def match_duplicate_people(
 
     records, members, twins = _blocks(people)
     taught = _with_records(merges.where(~is_held_out("id")), people)
-    score = _fit(typical_pairs(records, members).union(twins), taught)
-
-    searched = contenders(records, members, _keys, small_cell)
-    pairs, comparisons = counted(union_all([searched, twins, taught.withColumn("known", F.lit(True))]))
-    scored = with_column_once(pairs, "score", score)
-    best = scored.groupBy("id").agg(
-        F.min_by("match_id", F.struct(-F.col("score"), "match_id")).alias("match_id"),
-        F.max("score").alias("score"),
-        F.bool_or("known").alias("known"),
-    )
-    matches = pin(best.where((F.col("score") >= min_score) | F.col("known")).drop("known"))
+    known = pin(taught.select("id", F.lit(True).alias("known")).distinct())
+
+    # The flag travels inside the record, so that a pair can be dropped in the task that forms it.
+    flagged = balanced_join(records.frame, known, "id", "left")
+    seekers = pin(flagged.select("id", F.col("record").withField("known", F.col("known")).alias("record")))
+    searched = contenders(seekers, members, _keys, small_cell).withColumn("known", F.col("record.known"))
+    direct = union_all([balanced_join(twins, known, "id", "left"), taught.withColumn("known", F.lit(True))])
+    with overriding(triples.sparkSession, *_COMPILABLE_METHODS):
+        score = _fit(typical_pairs(records, members).union(twins), taught)
+        columns = "id", "match_id", score.alias("score"), "known"
+        # No filter is pushed below the count, so each score is computed once.
+        scored, comparisons = counted(searched.select(*columns).union(direct.select(*columns)))
+        matches = pin(_best_matches(scored, min_score))
     log.info("compared %d pairs of %d people", comparisons.get["rows"], people.rows)
     room = math.ceil(people.rows * max_share - 1e-9)
     if matches.rows > room:
@@ -96,8 +103,15 @@ def match_duplicate_people(
     return Learned(matches.frame, found.agg(F.count("*").alias("held_out"), recall.alias("recall")).first().asDict())
 
 
+def _best_matches(scored: DataFrame, min_score: float) -> DataFrame:
+    """Nearly all pairs score too low to be given, and are dropped before the sort that finds each person's best."""
+    return scored.where((F.col("score") >= min_score) | F.col("known")).groupBy("id").agg(
+        F.min_by("match_id", F.struct(-F.col("score"), "match_id")).alias("match_id"), F.max("score").alias("score")
+    )
+
+
 def _records(triples: DataFrame, personal: Column, vocabulary: Vocabulary) -> Pinned:
-    """One row per person, with an ``id`` and a ``record`` of one value for each attribute."""
+    """One row per person, with an ``id`` and a ``record`` of one value per attribute and the letters of each name."""
     values = (
         F.min(F.when(F.col("p") == vocabulary.term(predicate), null_if_empty("object"))).alias(name)
         for name, predicate in _FACTS.items()
@@ -112,7 +126,8 @@ def _records(triples: DataFrame, personal: Column, vocabulary: Vocabulary) -> Pi
     bare_name = F.regexp_replace(fold_name(without_qualifier("name")), r",? (i{2,3}|iv|[js]r\.?)\z", "")
     words = {"given_name": F.substring_index("name", " ", 1), "family_name": F.substring_index("name", " ", -1)}
     described = with_column_once(named, "name", bare_name).withColumns(words)
-    return pin(described.select("id", F.struct(*_ATTRIBUTES).alias("record")))
+    letters = (letter_bits(F.col(name)).alias(f"{name}_letters") for name in _NAMES)
+    return pin(described.select("id", F.struct(*_ATTRIBUTES, *letters).alias("record")))
 
 
 def _known_merges(triples: DataFrame, people: Pinned, vocabulary: Vocabulary) -> DataFrame:
@@ -183,12 +198,13 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.stack(F.lit(2), *one, *other, *other, *one).alias(*one, *other))
 
 
-def _by_outcome(attribute: str, results: dict[str, float | str]) -> Column:
+def _by_outcome(attribute: str, results: dict[str, float]) -> Column:
     """The entry of ``results`` for how the two records of a pair compare on an attribute."""
     a, b = F.col("record")[attribute], F.col("match_record")[attribute]
     result = F.when(a.isNull() | b.isNull(), results["unknown"]).when(a == b, results["same"])
     if attribute in _NAMES:
-        result = result.when(is_close(a, b), results["close"])
+        letters = (F.col(side)[f"{attribute}_letters"] for side in ("record", "match_record"))
+        result = result.when(may_be_close(*letters) & is_close(a, b), results["close"])
     elif attribute in _DATES:
         for fine, coarse in ((a, b), (b, a)):
             result = result.when(fine.startswith(coarse) & F.array_contains(_coarser(fine), coarse), results["close"])
@@ -197,11 +213,18 @@ def _by_outcome(attribute: str, results: dict[str, float | str]) -> Column:
 
 def _fit(typical: DataFrame, merges: DataFrame) -> Column:
     """Count outcomes among merged and other pairs, a few dozen numbers, and turn them into a score."""
-    outcomes = F.array(*(_by_outcome(name, {outcome: outcome for outcome in _PRIOR_MERGES}) for name in _ATTRIBUTES))
+    # The outcomes of a pair are shuffled as one number, with two bits for each attribute.
+    kinds = list(_PRIOR_MERGES)
+    outcomes = sum(
+        _by_outcome(name, {outcome: code << 2 * at for code, outcome in enumerate(kinds)})
+        for at, name in enumerate(_ATTRIBUTES)
+    )
+    codes = F.array(*(F.shiftright("outcomes", 2 * at).bitwiseAND(3) for at in range(len(_ATTRIBUTES))))
     flagged = typical.withColumn("merged", F.lit(False)).union(merges.withColumn("merged", F.lit(True)))
     pairs = flagged.groupBy("id", "match_id", outcomes.alias("outcomes")).agg(F.bool_or("merged").alias("merged"))
-    tally = pairs.select("merged", F.posexplode("outcomes")).groupBy("merged", "pos", "col").count().collect()
-    seen = Counter({(merged, attribute, outcome): n for merged, attribute, outcome, n in tally})
+    patterns = pairs.groupBy("merged", "outcomes").count().select("merged", "count", F.posexplode(codes))
+    tally = patterns.groupBy("merged", "pos", "col").agg(F.sum("count")).collect()
+    seen = Counter({(merged, attribute, kinds[code]): n for merged, attribute, code, n in tally})
     merged = sum(seen[True, 0, outcome] + prior for outcome, prior in _PRIOR_MERGES.items())
     others = sum(seen[False, 0, outcome] + 1 for outcome in _PRIOR_MERGES)
 

@@ -21,6 +21,19 @@ def is_close(a: Column, b: Column) -> Column:
     return F.levenshtein(a, b, MAX_EDITS).between(0, F.least(_allowed_edits(a), _allowed_edits(b)))
 
 
+def letter_bits(text: Column) -> Column:
+    """A number with one of its 64 bits set for each character of a text, for :func:`may_be_close`."""
+    one = F.lit(1).cast("long")
+    bits = F.transform(F.split(text, ""), lambda letter: F.call_function("shiftleft", one, F.ascii(letter) % 64))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda seen, bit: seen.bitwiseOR(bit))
+
+
+def may_be_close(a_bits: Column, b_bits: Column) -> Column:
+    """A quick test that all close texts pass, since an edit brings in at most one character and takes out one."""
+    shared = F.bit_count(a_bits.bitwiseAND(b_bits))
+    return F.greatest(F.bit_count(a_bits), F.bit_count(b_bits)) - shared <= MAX_EDITS
+
+
 def close_texts(texts: DataFrame) -> DataFrame:
     """``(kind, text, other)``: all ordered pairs of different rows ``(kind, text)`` of one kind that are close.
 
