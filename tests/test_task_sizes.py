@@ -26,6 +26,7 @@ SHARES = 6
 GROUPING_JOBS = [
     "regroup_dump",
     "merge_replaced_entities",
+    "predicate_profile",
 ]
 
 
