@@ -27,6 +27,7 @@ GROUPING_JOBS = [
     "regroup_dump",
     "merge_replaced_entities",
     "predicate_profile",
+    "infer_type_schema",
 ]
 
 
