@@ -28,6 +28,7 @@ GROUPING_JOBS = [
     "merge_replaced_entities",
     "predicate_profile",
     "infer_type_schema",
+    "entity_embeddings",
 ]
 
 
