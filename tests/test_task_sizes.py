@@ -29,6 +29,7 @@ GROUPING_JOBS = [
     "predicate_profile",
     "infer_type_schema",
     "entity_embeddings",
+    "related_entities",
 ]
 
 
