@@ -30,6 +30,7 @@ GROUPING_JOBS = [
     "infer_type_schema",
     "entity_embeddings",
     "related_entities",
+    "most_cited_unnamed",
 ]
 
 
