@@ -31,6 +31,7 @@ GROUPING_JOBS = [
     "entity_embeddings",
     "related_entities",
     "most_cited_unnamed",
+    "predicate_rollup",
 ]
 
 
