@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from triplemill.scale.groups import OrderedGroups, top_per_group
 from triplemill.scale.joins import balanced_join, tiled_join
 from triplemill.scale.pinning import Pinned, Workspace, pin
+from triplemill.session import hashing_small_partitions
 
 MIN_CONFIDENCE = 0.1
 
@@ -36,7 +37,7 @@ def predict_links(links: DataFrame, k: int = 3, min_confidence: float = MIN_CONF
     object with more links, then to the smaller id. A proposal is likely if its rule holds in at least
     ``min_confidence`` of all cases and of the comparable ones; with 0, every rule that ever held makes proposals.
     """
-    with Workspace(links.sparkSession) as workspace:
+    with Workspace(links.sparkSession) as workspace, hashing_small_partitions(links.sparkSession):
         links = workspace.pin(links.select(*_LINK).where("subject <> object").distinct())
         backwards = F.concat(F.lit("^"), "predicate")
         both_ways = F.stack(F.lit(2), *_LINK, "object", backwards, "subject").alias("start", "step", "end")
@@ -47,31 +48,35 @@ def predict_links(links: DataFrame, k: int = 3, min_confidence: float = MIN_CONF
         steps = workspace.pin(with_degrees.select(*steps.columns, "degree"))
 
         values = ways.renamed("subject", "predicate", "values")
-        successes = workspace.pin(_successes(links, steps, _triangles(steps, degrees, workspace), values))
-        rated = _rated_paths(_paths(steps, ways), successes, values, min_confidence, workspace)
+        successes = workspace.pin(_successes(links, steps, _triangles(steps, workspace), values))
+        rated = _rated_paths(steps, ways, successes, values, min_confidence, workspace)
 
         # Of the ways on, the subject itself and its stated values may be the first, and k more can be proposed.
         needed = F.sequence(F.lit(1).cast("long"), F.least("ways", F.col("values") + k + 1))
-        ends = workspace.pin(_ranked_ends(steps.frame, degrees.frame))
         places = rated.withColumn("place", F.explode(needed))
-        reached = workspace.pin(balanced_join(places, ends, ["middle", "second", "place"]))
-        unstated = balanced_join(reached.frame.where("subject <> object"), links, _LINK, "left_anti")
+        reached = balanced_join(places, _ranked_ends(steps.frame, degrees.frame), ["middle", "second", "place"])
         path = F.rtrim(F.concat_ws(" ", "first", "second"))
-        proposals = unstated.groupBy(*_LINK, "degree").agg(
-            F.max("score").alias("score"), F.min_by(path, F.struct(-F.col("score"), path)).alias("rule")
+        best = reached.where("subject <> object").groupBy(*_LINK).agg(
+            F.min(F.struct((-F.col("score")).alias("loss"), path.alias("rule"), "degree")).alias("best")
         )
+        # Each link now occurs once on either side, so none is hot.
+        unstated = best.join(links.frame, _LINK, "left_anti")
+        proposals = unstated.select(*_LINK, "best.rule", "best.degree", (-F.col("best.loss")).alias("score"))
         top = top_per_group(proposals, ["subject", "predicate"], [F.desc("score"), F.desc("degree"), "object"], k)
         return pin(top.select("subject", "predicate", "rank", "object", "score", "rule")).frame
 
 
-def _triangles(steps: Pinned, degrees: Pinned, workspace: Workspace) -> DataFrame:
+def _triangles(steps: Pinned, workspace: Workspace) -> DataFrame:
     """``(subject, middle, object)`` for every three entities linked with each other, in all six orders.
 
     A triangle is found from its corner with the fewest links, so the neighbours of a hub are never paired up.
     """
-    ends = balanced_join(steps.frame, degrees.renamed("start", "own_degree"), "start")
-    rising = F.struct("own_degree", "start") < F.struct("degree", "end")
-    upward = workspace.pin(ends.where(rising).select("start", "end").distinct())
+    # Linked entities have a step each way, and the two together tell both degrees.
+    ascends = F.col("start") < F.col("end")
+    rising = F.max(F.when(~ascends, F.col("degree"))) <= F.max(F.when(ascends, F.col("degree")))
+    pairs = steps.frame.groupBy(F.least("start", "end").alias("low"), F.greatest("start", "end").alias("high"))
+    oriented = pairs.agg(rising.alias("rising")).selectExpr("if(rising, low, high) start", "if(rising, high, low) end")
+    upward = workspace.pin(oriented)
     corners = tiled_join(upward.renamed("a", "b"), upward.renamed("a", "c"), "a")
     closed = balanced_join(corners, upward.renamed("b", "c"), ["b", "c"], "left_semi")
     orders = (corner for order in permutations("abc") for corner in order)
@@ -96,20 +101,25 @@ def _paths(steps: Pinned, ways: Pinned) -> DataFrame:
     first = steps.frame.drop("degree").toDF("subject", "first", "middle")
     onward = balanced_join(first, ways.renamed("middle", "second", "ways"), "middle")
     paths = onward.unionByName(first.withColumns({"second": F.lit(_STAY), "ways": F.lit(1)}))
-    turns_back = F.expr("concat('^', first) = second OR concat('^', second) = first")
+    # The lengths rule out most paths before any text is built.
+    one_apart = F.abs(F.octet_length("first") - F.octet_length("second")) == 1
+    turns_back = one_apart & F.expr("concat('^', first) = second OR concat('^', second) = first")
     return paths.withColumn("cases", F.col("ways") - turns_back.cast("int")).where("cases > 0")
 
 
 def _rated_paths(
-    paths: DataFrame, successes: Pinned, values: Pinned, min_confidence: float, workspace: Workspace
+    steps: Pinned, ways: Pinned, successes: Pinned, values: Pinned, min_confidence: float, workspace: Workspace
 ) -> DataFrame:
     """The paths with each predicate that they make likely, the subject's stated ``values``, and the ``score``."""
-    only, several = F.col("only"), F.col("several")
+    paths, only, several = _paths(steps, ways), F.col("only"), F.col("several")
     totals = workspace.pin(paths.groupBy("first", "second").agg(F.sum(F.col("cases").cast("double")).alias("total")))
     rules = balanced_join(successes.frame, totals, ["first", "second"])
     likely = workspace.pin(rules.where((only + several) / (F.col("total") + _IMAGINED_FAILURES) >= min_confidence))
     implied = balanced_join(paths, likely, ["first", "second"])
-    applied = workspace.pin(balanced_join(implied, values, ["subject", "predicate"], "left").fillna(0, "values")).frame
+    # A first step starts at most one path per rule, so hot subjects show without following the paths once more.
+    begun = balanced_join(steps.frame.selectExpr("start AS subject", "step AS first"), likely, "first")
+    stated = balanced_join(implied, values, ["subject", "predicate"], "left", profile=begun)
+    applied = workspace.pin(stated.fillna(0, "values")).frame
 
     # A second birthplace is far less likely than a first, so rules are rated apart for the two situations.
     has_value = F.col("values") > 0

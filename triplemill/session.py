@@ -1,7 +1,7 @@
 """Spark sessions and the settings that the library reads from them."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
@@ -79,6 +79,12 @@ def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def hashing_small_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, join without sorting wherever every partition of one side is measured to be small."""
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return overriding(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", small)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like the given one but for some settings, so that they reach no other query."""
     session = spark.newSession()
