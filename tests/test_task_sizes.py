@@ -32,6 +32,7 @@ GROUPING_JOBS = [
     "related_entities",
     "most_cited_unnamed",
     "predicate_rollup",
+    "dangling_references",
 ]
 
 
