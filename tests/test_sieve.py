@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import bag, shuffled_rows
 from triplemill.operators.patches import apply_patches
+from triplemill.plans.merges import TripleTable
 from triplemill.scale.pinning import pin
 from triplemill.scale.sieve import sift
 
@@ -36,3 +37,13 @@ def test_a_feed_too_large_to_broadcast_does_not_shuffle_the_dump(huge):
     patched = apply_patches(*triples_and_patches(huge))
     assert sorted(row.s for row in patched.collect()) == patched_subjects()
     assert shuffled_rows(patched) < 400
+
+
+def test_merging_a_large_feed_does_not_shuffle_the_saved_table(huge, tmp_path):
+    (triples, last), table = triples_and_patches(huge), TripleTable(huge, str(tmp_path / "triples"))
+    table.save(triples)
+    merged = table._merged(last)["triples"]
+    assert merged.collect() and shuffled_rows(merged) < 400
+    for _ in range(2):
+        table.merge_state(last)
+        assert sorted(row.s for row in table.read().collect()) == patched_subjects()

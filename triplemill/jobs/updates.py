@@ -14,13 +14,13 @@ from triplemill.sources.versions import current_version
 def apply_patches(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the patch feed into the triple table at ``out``, which is first saved from the dump if it is new."""
     data = Catalog(spark, data_dir)
-    return _merge_feed(data, merges.TripleTable(spark, data.output(out, "triples")))
+    return _merge_feed(data, merges.TripleTable(data.spark, data.output(out, "triples")))
 
 
 def merge_people_patches(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the patch feed, title changes included, into the people table at ``out``, building it if it is new."""
     data = Catalog(spark, data_dir)
-    table = merges.DomainTable(spark, data.output(out, "people"), data.rules, "people", data.vocabulary)
+    table = merges.DomainTable(data.spark, data.output(out, "people"), data.rules, "people", data.vocabulary)
     return _merge_feed(data, table)
 
 
