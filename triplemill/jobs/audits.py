@@ -29,7 +29,7 @@ def check_vocabulary(
 
 def regroup_dump(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save a repaired dump, with each subject's statements together and without repeats."""
-    data = Catalog(spark, data_dir)
+    data = Catalog(spark, data_dir, grouping=True)
     repaired = blocks.regroup_statements(data.triples)
     export_lines(repaired, data.output(out, "regrouped"), order=None, gzip=True)
     return repaired

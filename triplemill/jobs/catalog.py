@@ -9,11 +9,11 @@ from triplemill.operators.names import build_names
 from triplemill.operators.triples import exclude_predicates, extract_links, parse_triples
 from triplemill.plans.build import TABLES as BUILT_TABLES
 from triplemill.rules import RuleBook
-from triplemill.session import apply_defaults, session_for_input, session_vocabulary
+from triplemill.session import apply_defaults, session_for_input, session_vocabulary, task_input_limit
 from triplemill.sources import filesystem
 from triplemill.sources.rule_lists import parse_rules, to_rule_book
 from triplemill.sources.scratch import ScratchFolder
-from triplemill.sources.tables import read_table
+from triplemill.sources.tables import in_slices, read_table
 
 _SUPPLIED = "put the table into the data folder"
 
@@ -37,15 +37,21 @@ class Catalog:
 
     ``stage`` is a saved table of the filtered triples, to be read in place of the dump. Tables are read in
     ``self.spark``, whose tasks are sized for the largest of them; the settings for that reach no other query.
+
+    ``grouping`` is for jobs that group most triples by keys that rarely repeat, so that a task holds all it is given.
+    Their tasks stay small however the dump is stored, at the price of decoding large row groups several times.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, stage: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, stage: str | None = None, grouping: bool = False):
         apply_defaults(spark)
         self.data_dir = data_dir
         self.stage = stage
-        paths = filter(None, [stage, *map(self.path, TABLES)])
-        sizes = (sum(filesystem.size(spark, found) for found in filesystem.glob(spark, path)) for path in paths)
-        self.spark = session_for_input(spark, max(sizes, default=0))
+        self.grouping = grouping
+        self._sizes = {
+            path: sum(filesystem.size(spark, found) for found in filesystem.glob(spark, path))
+            for path in filter(None, [stage, *map(self.path, TABLES)])
+        }
+        self.spark = session_for_input(spark, max(self._sizes.values()), grouping)
         self.vocabulary = session_vocabulary(spark)
 
     def path(self, name: str) -> str:
@@ -73,12 +79,12 @@ class Catalog:
     @cached_property
     def triples(self) -> DataFrame:
         """All triples of the dump."""
-        return parse_triples(self.lines)
+        return self._triples_of("dump_lines")
 
     @cached_property
     def next_triples(self) -> DataFrame:
         """All triples of the later dump."""
-        return parse_triples(self.table("next_dump_lines").select("pos", "line"))
+        return self._triples_of("next_dump_lines")
 
     @cached_property
     def filtered_triples(self) -> DataFrame:
@@ -106,3 +112,9 @@ class Catalog:
     def facts(self) -> DataFrame:
         """The people and locations tables together."""
         return self.fact_tables["people"].union(self.fact_tables["locations"])
+
+    def _triples_of(self, name: str) -> DataFrame:
+        lines = self.table(name)
+        if self.grouping and self._sizes[self.path(name)] > task_input_limit(self.spark):
+            lines = in_slices(lines)
+        return parse_triples(lines.select("pos", "line"))

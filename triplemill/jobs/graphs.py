@@ -66,7 +66,7 @@ def resolve_replaced_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_replaced_entities(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the graph with the facts and mentions of replaced entities moved to their successors, without repeats."""
-    data = Catalog(spark, data_dir)
+    data = Catalog(spark, data_dir, grouping=True)
     merged = redirects.merge_replaced_entities(data.triples, resolve_replaced_ids(spark, data_dir), data.vocabulary)
     return export_table(merged, data.output(out, "consolidated"))
 

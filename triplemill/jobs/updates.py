@@ -57,7 +57,7 @@ def editor_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the statements to add and to delete so that the dump becomes the later one."""
-    data = Catalog(spark, data_dir)
+    data = Catalog(spark, data_dir, grouping=True)
     return differences.diff_statements(data.triples, data.next_triples).drop("pos")
 
 

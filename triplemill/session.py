@@ -1,5 +1,6 @@
 """Spark sessions and the settings that the library reads from them."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict
@@ -30,6 +31,9 @@ _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum
 # Shuffle files take at least this many times the room that the same triples take in a table.
 _SHUFFLE_GROWTH = 2
 
+# The same for triples that grouping has cut down to a pair of ids and a count.
+_GROUPED_GROWTH = 0.5
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -100,21 +104,24 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
-def session_for_input(spark: SparkSession, size: int) -> SparkSession:
+def session_for_input(spark: SparkSession, size: int, grouping: bool = False) -> SparkSession:
     """A session in which more input, ``size`` bytes of compressed files, makes more tasks instead of larger ones.
 
     A task that groups or sorts triples needs some forty times their stored size. Spark cuts scans and merges shuffle
     partitions by stored size, and never adds a shuffle partition, so all three are fitted to the input here. Settings
     that already make smaller tasks stay, and the given session is returned as it is if the input is small.
+
+    Grouped rows are short in a shuffle file but not in memory, so for ``grouping`` fewer partitions are merged.
     """
     share = task_input_limit(spark)
     tasks = -(-size // share)
     if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
         return spark
     partitions = max(tasks, shuffle_partitions(spark))
+    growth = _GROUPED_GROWTH if grouping else _SHUFFLE_GROWTH
     limits = {
         "spark.sql.files.maxPartitionBytes": share,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLE_GROWTH * share,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": math.ceil(growth * share),
     }
     sizes = {key: str(min(limit, _bytes_setting(spark, key))) for key, limit in limits.items()}
     counts = dict.fromkeys(("spark.sql.shuffle.partitions", _INITIAL_PARTITIONS), str(partitions))

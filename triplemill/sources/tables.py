@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from triplemill.scale.frames import counted
+from triplemill.scale.frames import counted, union_all
 from triplemill.scale.ordering import Order, number_blocks
-from triplemill.session import shuffle_partitions
+from triplemill.session import shuffle_partitions, task_input_limit
 from triplemill.sources.versions import resolve
 
 ROW_GROUP_BYTES = 64 * 1024 * 1024
@@ -17,6 +17,9 @@ SORTED_ROW_GROUP_ROWS = 122_880
 # Spark numbers part files with five digits, so more of them would not sort by name.
 MAX_ORDERED_FILES = 100_000
 
+# Neighbouring rows tend to share their keys, so a slice takes this many of them at a time.
+_RUN_ROWS = 256
+
 
 def write_table(
     frame: DataFrame, path: str, row_group_rows: int | None = None, **metrics: Column
@@ -51,6 +54,24 @@ def read_numbered(spark: SparkSession, path: str, schema: str | StructType) -> D
     return number_blocks(rows.withColumns(position), "row_no").select("row_no", *rows.columns)
 
 
+def in_slices(table: DataFrame) -> DataFrame:
+    """The rows of a frame from :func:`read_table`, with each large row group shared among several tasks.
+
+    However small its splits, Spark gives a whole row group to one task, and if that task groups the rows it holds them
+    all. Here each of several tasks decodes the row group and keeps its own slice, which needs no shuffle.
+    """
+    share = task_input_limit(table.sparkSession)
+    large = table.select("_metadata.*").where(F.col("file_size") >= 2 * share)
+    splits = large.groupBy("file_path", "file_size", "file_block_start").count()
+    fullest = F.max("count") / F.sum("count") * F.col("file_size")
+    files = splits.groupBy("file_path", "file_size").agg(F.floor(fullest / share).alias("slices"))
+    slices = files.agg(F.max("slices")).first()[0] or 1
+    if slices == 1:
+        return table
+    turn = F.floor(F.col("_metadata.row_index") / _RUN_ROWS) % slices
+    return union_all(table.where(turn == number) for number in range(slices))
+
+
 def in_file_order(frame: DataFrame, order: Order) -> DataFrame:
     """Sort a frame for writing. Rows that tie may span files, so a hot value makes no oversized file."""
     ranges = [*order, "_source"]
