@@ -25,6 +25,7 @@ SLICED_JOBS = [
     "predicate_profile",
     "infer_type_schema",
     "entity_embeddings",
+    "related_entities",
 ]
 
 
