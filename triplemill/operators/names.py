@@ -198,7 +198,9 @@ def most_cited_unnamed(links: DataFrame, names: DataFrame, k: int = 100) -> Data
         F.sum(F.when(by_predicate, F.col("n"))).alias("links"),
         F.min(F.when(by_predicate, F.struct(-F.col("n"), "predicate")))["predicate"].alias("top_predicate"),
     )
-    unnamed = balanced_join(cited, names.where(F.col("name") != "").select("id"), "id", "left_anti")
+    # With the named ids saved, no task sorts both titles and tallies, and the links are tallied only once.
+    named = pin(names.where(F.col("name") != "").select("id"))
+    unnamed = balanced_join(cited, named, "id", "left_anti", profile=named.frame)
     return top_rows(unnamed, [F.desc("referrers"), "id"], k)
 
 
