@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_graph import write_tables
-from tests.support import bag, largest_share, line, ns
+from tests.support import bag, executed_steps, largest_share, line, ns, triples_frame
 from triplemill import vocabulary as ids
 from triplemill.cli import JOBS
 from triplemill.jobs import catalog
+from triplemill.operators.profiling import predicate_rollup
 from triplemill.operators.triples import parse_triples
 from triplemill.session import TASK_INPUT_BYTES, session_for_input, session_with
 from triplemill.sources import tables
@@ -27,6 +28,7 @@ SLICED_JOBS = [
     "entity_embeddings",
     "related_entities",
     "most_cited_unnamed",
+    "predicate_rollup",
 ]
 
 
@@ -72,3 +74,18 @@ def test_grouped_rows_are_merged_into_smaller_partitions_at_any_size(spark):
     for gigabytes in (1, 6):
         sized = session_for_input(spark, gigabytes * 2**30, grouping=True)
         assert int(sized.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) == 2**22
+
+
+def test_the_rollup_does_not_copy_subjects_to_every_level(spark):
+    # As text, the predicate of the domain a.b sorts between the two of the type a.b.
+    lines = [line(f"m.0a0{n}", predicate, '"x"') for n in range(100) for predicate in ("a.b.a", "a.b.c.d", "a.b.z")]
+    rollup = predicate_rollup(triples_frame(spark, lines))
+    assert {row for row in bag(rollup) if row[0] < 3} == {
+        (0, None, None, None, 300, 100),
+        (1, "a", None, None, 200, 100),
+        (1, "a.b", None, None, 100, 100),
+        (2, "a", "b", None, 200, 100),
+        (2, "a.b", "c", None, 100, 100),
+    }
+    counters = [step.metrics().get("numOutputRows") for step in executed_steps(rollup)]
+    assert max(counter.get().value() for counter in counters if counter.isDefined()) == len(lines)

@@ -140,28 +140,38 @@ def discover_date_predicates(
 
 def predicate_rollup(triples: DataFrame, vocabulary: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Triples and distinct subjects per ``domain.type.property`` (level 3), type (2), domain (1) and in all (0)."""
-    usage = triples.where(terms.in_namespace("p", vocabulary)).groupBy("p", "s").count()
-    # A subject now has one row per predicate. With those in one task, all four levels count it there.
-    split = with_column_once(usage.repartition("s"), "parts", F.split(terms.local_id("p", vocabulary), r"\."))
+    local = triples.where(terms.in_namespace("p", vocabulary))
+    usage = local.groupBy(terms.local_id("p", vocabulary).alias("predicate"), "s").count()
+    split = with_column_once(usage, "parts", F.split("predicate", r"\."))
     path = {
         "domain": F.array_join(F.slice("parts", 1, F.size("parts") - 2), "."),
         "type_name": F.element_at("parts", -2),
         "property": F.element_at("parts", -1),
     }
+    # A subject now has one row per predicate. In order of their paths, it counts anew from the level at which a row
+    # parts from the one before. So only the sums per predicate are copied to the four levels, not the subjects' rows.
+    previous = {name: F.lag(name).over(Window.partitionBy("s").orderBy(*path)) for name in ("domain", "type_name")}
+    new_from = (
+        F.when(previous["domain"].isNull(), 0)
+        .when(previous["domain"] != F.col("domain"), 1)
+        .when(previous["type_name"] != F.col("type_name"), 2)
+        .otherwise(3)
+    )
     masks = {name: F.when(F.col("level") > depth, F.col(name)) for depth, name in enumerate(path)}
-    per_subject = (
+    per_level = (
         split.where(F.size("parts") >= 3)
         .withColumns(path)
+        .withColumn("new_from", new_from)
+        .groupBy("new_from", *path)
+        .agg(F.sum("count").alias("triples"), F.count("s").alias("subjects"))
         .withColumn("level", F.explode(F.lit([0, 1, 2, 3])))
         .withColumns(masks)
-        .groupBy("s", "level", *path)
-        .agg(F.sum("count").alias("count"))
     )
-    empty_total = literal_table(triples.sparkSession, [(0, 0)], "level int, count bigint")
+    empty_total = literal_table(triples.sparkSession, [(0, 0)], "level int, triples bigint")
     return (
-        union_all([per_subject, empty_total])
+        union_all([per_level, empty_total])
         .groupBy("level", *path)
-        .agg(F.sum("count").alias("triples"), F.count("s").alias("subjects"))
+        .agg(*_sums("triples"), _sum_if(F.col("new_from") <= F.col("level"), "subjects").alias("subjects"))
     )
 
 
